@@ -1,0 +1 @@
+"""Row-level expressions. All of them are built-in Spark functions and run in generated code."""

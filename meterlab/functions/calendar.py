@@ -1,0 +1,23 @@
+"""SQL expressions over local timestamps. None of them depends on the session's time zone."""
+
+from __future__ import annotations
+
+
+def calendar_parts(ts: str) -> dict[str, str]:
+    """The calendar features of a timestamp; weeks start on Monday, which is day 0."""
+    return {
+        "is_weekday": f"int(weekday({ts}) < 5)",
+        "hour": f"hour({ts})",
+        "day_of_week": f"weekday({ts})",
+        "month": f"month({ts})",
+    }
+
+
+def seconds_between(start: str, end: str) -> str:
+    """Seconds on the wall clock from ``start`` to ``end``, as an exact decimal."""
+    return f"CAST(({end}) - ({start}) AS DECIMAL(18, 6))"
+
+
+def month_start(ts: str) -> str:
+    """The first day of the timestamp's month."""
+    return f"trunc(date({ts}), 'month')"

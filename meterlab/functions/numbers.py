@@ -1,0 +1,37 @@
+"""Numbers from dirty text. Null is the only missing value: NaN and infinity never come out."""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+UNSIGNED_NUMBER = r"[0-9]+(?:\.[0-9]+)?"
+WHOLE_DECIMAL = r"^ *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
+
+
+def finite(column: Column | str) -> Column:
+    """The number itself, or null for NaN and infinity."""
+    below_infinity = F.nullif(F.nanvl(column, F.lit(math.inf)), F.lit(math.inf))
+    return F.nullif(below_infinity, F.lit(-math.inf))
+
+
+def first_number(column: Column | str, signed: bool = False) -> Column:
+    """The first decimal in the text: ``12.5 kWh`` is 12.5 and ``1,234.5`` is 1.
+
+    A hyphen directly before it counts only if ``signed``, so by default ``-5.2`` is 5.2.
+    """
+    return _matched_number(column, f"-?{UNSIGNED_NUMBER}" if signed else UNSIGNED_NUMBER)
+
+
+def strict_number(column: Column | str) -> Column:
+    """The text as a number if all of it is a decimal, with optional sign and exponent.
+
+    A plain cast is not enough, since it also accepts ``25f``, ``1d`` and ``NaN``.
+    """
+    return _matched_number(column, WHOLE_DECIMAL)
+
+
+def _matched_number(column: Column | str, pattern: str) -> Column:
+    return finite(F.regexp_substr(column, F.lit(pattern)).try_cast("double"))

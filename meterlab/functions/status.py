@@ -1,0 +1,16 @@
+"""Device states."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# States in which a meter's values cannot be trusted.
+FAULTY_STATUSES = ("Error", "Disconnected", "Power Failure")
+
+
+def is_faulty(column: str = "status", statuses: Sequence[str] = FAULTY_STATUSES) -> Column:
+    """Whether the status is exactly one of ``statuses``; a null status is not faulty."""
+    return F.col(column).isin(*statuses).eqNullSafe(True)

@@ -1,0 +1,41 @@
+"""The daily job: raw records to each home's daily consumption and weather."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+
+from meterlab.jobs.reporting import report_counts
+from meterlab.operators.counts import home_counts
+from meterlab.operators.daily import downsample_dense
+from meterlab.operators.series import aggregate
+from meterlab.plans.audits import homes_without_result
+from meterlab.plans.cleaning import daily_clean_readings
+from meterlab.plans.profiles import valid_days
+from meterlab.runtime import concurrently
+from meterlab.sources.store import publish
+
+
+def run_daily(
+    raw: DataFrame, output: str, homes: DataFrame | None = None, run_time: datetime | None = None, fill_scope: str = "table"
+) -> DataFrame:
+    """Replace the table ``profile`` and return it; without ``homes`` it covers the whole fleet.
+
+    Also writes ``missing_homes``, the requested homes without readings or valid days, and ``run_report``.
+    """
+    spark = raw.sparkSession
+    cleaned = daily_clean_readings(raw, run_time, fill_scope).rows
+
+    def write_profile() -> DataFrame:
+        profile = publish(downsample_dense(valid_days(cleaned, homes)), f"{output}/profile")
+        requested = (cleaned if homes is None else homes).select("home_id").dropna().distinct()
+        missing = homes_without_result(requested, home_counts(cleaned, "n_records"), profile, "no_valid_days")
+        publish(missing, f"{output}/missing_homes")
+        return profile
+
+    def write_report() -> None:
+        counts = aggregate(cleaned, [], rows_fetched="count(*)", failed_timestamps="count_if(ts_source = 'fallback')")
+        report_counts(spark, output, **counts.first().asDict())
+
+    return concurrently(spark, write_profile, write_report)[0]

@@ -1,0 +1,30 @@
+"""What a job tells its operator."""
+
+from __future__ import annotations
+
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
+
+from meterlab.operators.counts import home_counts
+from meterlab.sources.store import publish
+
+log = logging.getLogger("meterlab")
+
+
+def report_counts(spark: SparkSession, output: str, **counts: int) -> None:
+    """Log a run's counts and publish them as the one-row table ``run_report``."""
+    log.info("%s: %s", output, ", ".join(f"{name}={count}" for name, count in counts.items()))
+    row = spark.range(0, 1, 1, 1).selectExpr(*(f"{count}L AS {name}" for name, count in counts.items()))
+    publish(row, f"{output}/run_report")
+
+
+def report_skipped(cleaned: DataFrame, min_rows: int, output: str, requested: DataFrame | None = None) -> int:
+    """Publish ``skipped_homes``, those with fewer than ``min_rows`` cleaned rows, and return their number.
+
+    A ``requested`` home without any row is listed with 0.
+    """
+    sizes = home_counts(cleaned)
+    if requested is not None:
+        sizes = requested.select("home_id").dropna().distinct().join(sizes, "home_id", "left").fillna({"n_rows": 0})
+    return publish(sizes.where(f"n_rows < {min_rows}"), f"{output}/skipped_homes").count()

@@ -1,0 +1 @@
+"""Random regression forests (Breiman, 2001), stored as one row per tree."""

@@ -1,0 +1,69 @@
+"""Fitting one forest per home, with the work spread by home and by batch of trees."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from meterlab.models.forest.large import grow_large_forests
+from meterlab.models.forest.settings import SEED, SETTING, TREE_FIGURES, TREE_SCHEMA, growth_plan, max_block_rows
+from meterlab.models.forest.trees import Block, Rule, TargetScale, scramble, tree_rows
+from meterlab.models.groups import Batches, Columns, map_blocks, matrix, records
+from meterlab.operators.counts import home_counts
+from meterlab.operators.series import derive
+from meterlab.runtime import materialize, task_count
+
+# A task grows about this many rows times trees, but never so few trees that copying the rows dominates.
+WORK_PER_TASK = 300_000
+MIN_TREES_PER_TASK = 12
+
+# Trees compare features in single precision, which halves the shuffles and ignores rounding noise.
+SINGLE_PRECISION_X = "transform(x, value -> float(greatest(least(value, 3.4e38D), -3.4e38D))) AS x"
+
+
+def fit_forest(train: DataFrame, features: Sequence[str], settings: DataFrame, seed: int = SEED) -> DataFrame:
+    """Grow the forest that ``settings`` names for each home; one row per tree, with its setting.
+
+    ``train`` has the array ``x`` of ``features``, the target ``y`` and ``sample_no``, which numbers a home's
+    rows from 0. It is read several times, so checkpoint it first. The same seed gives the same trees
+    on any cluster.
+    """
+    sized = materialize(home_counts(train, "n_train").join(settings.selectExpr("home_id", *SETTING), "home_id"))
+    plans = derive(growth_plan(sized, len(features), "n_train"), seed=f"xxhash64({seed}L, home_id)", n_rows="n_train")
+    rows = train.selectExpr("home_id", "sample_no", SINGLE_PRECISION_X, "y")
+    fits_in_task = f"n_rows <= {max_block_rows(train.sparkSession)}"
+
+    def grow(block: pa.RecordBatch, tasks: Batches) -> Iterator[Columns]:
+        for task in records(tasks):
+            for nodes, scale in grow_share(matrix(block["x"]), block["y"].to_numpy(), task):
+                yield tree_rows(nodes, scale)
+
+    trees = run_tasks(rows, plans.where(fits_in_task), [], grow, TREE_SCHEMA).drop("share")
+    large = plans.where(f"NOT {fits_in_task}")
+    if not large.isEmpty():
+        trees = trees.unionByName(grow_large_forests(rows, large, len(features), "home_id"))
+
+    described = trees.join(sized, "home_id").withColumn("features", F.lit(list(features)))
+    return described.selectExpr("home_id", "tree", "features", "nodes", "n_train", *TREE_FIGURES, *SETTING)
+
+
+def run_tasks(rows: DataFrame, plans: DataFrame, plan_keys: list[str], function, schema: str) -> DataFrame:
+    """Divide each plan's trees into shares, and call ``function`` with the home's rows and one share."""
+    shares = f"least(ceil(n_rows * n_trees / {WORK_PER_TASK}), greatest(1, n_trees DIV {MIN_TREES_PER_TASK}))"
+    tasks = derive(plans, shares=f"int({shares})").selectExpr("*", "explode(sequence(0, shares - 1)) AS share")
+    keys = ["home_id", *plan_keys, "share"]
+    copies = rows.join(tasks.selectExpr(*keys), "home_id")
+    return map_blocks(copies, tasks, keys, function, schema, task_count(rows.sparkSession, waves=3), ["sample_no"])
+
+
+def grow_share(x: np.ndarray, y: np.ndarray, task: dict) -> Iterator[tuple[np.ndarray, TargetScale]]:
+    """Grow a task's share of the trees, in batches."""
+    scale = TargetScale(y.min(), y.max())
+    trees = np.arange(task["share"], task["n_trees"], task["shares"])
+    keys = scramble(np.full(len(trees), task["seed"]), trees)
+    for nodes in Block(x, scale.encode(y)).grow_trees(keys, trees, task["n_draws"], Rule.of(task)):
+        yield nodes, scale

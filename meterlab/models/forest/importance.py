@@ -1,0 +1,140 @@
+"""Which features a forest relies on."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from meterlab.models.forest.scoring import padded_matrix, stored_trees, trees_for_blocks
+from meterlab.models.forest.settings import SEED
+from meterlab.models.forest.trees import Links
+from meterlab.models.groups import Batches, Columns, map_blocks
+from meterlab.operators.evaluation import r_squared
+from meterlab.operators.ordering import order_series
+from meterlab.operators.series import Series, aggregate, derive
+from meterlab.runtime import max_group_rows, task_count
+
+
+def impurity_importance(trees: DataFrame) -> DataFrame:
+    """Each feature's share of a tree's drop in squared error, averaged over the home's trees that have any.
+
+    One row per home and listed feature, with ``n_splits`` and ``importance``.
+    """
+    total_gain = "aggregate(nodes.gain, 0D, (total, gain) -> total + coalesce(gain, 0D))"
+    totals = trees.selectExpr("home_id", "features", "nodes.feature AS used", "nodes.gain AS gain", f"{total_gain} AS total")
+    # Every tree lists each feature once without a gain, so unused features appear and trees get counted.
+    entries = totals.selectExpr(
+        "home_id",
+        "features",
+        "total",
+        "inline(arrays_zip(concat(used, transform(features, (name, place) -> place)), gain)) AS (place, split_gain)",
+    )
+    shares = aggregate(
+        entries.where("place IS NOT NULL"),
+        ["home_id", "features[place] AS feature"],
+        n_splits="count(split_gain)",
+        importance="try_divide(sum(try_divide(split_gain, total)), count_if(split_gain IS NULL AND total > 0))",
+    )
+    return shares.fillna({"importance": 0.0})
+
+
+def permutation_importance(
+    test: DataFrame, trees: DataFrame, features: Sequence[str], repeats: int = 10, seed: int = SEED
+) -> DataFrame:
+    """The mean drop in a home's R² when one feature is shuffled among its ``test`` rows.
+
+    ``test`` has ``row_id``, the array ``x`` of ``features`` and the target ``y``. Spark does the shuffling,
+    by numbering the rows in ``repeats`` hash orders; the row at each position then borrows one feature
+    at a time from the rows at the same position in the other orders.
+    """
+    spark = test.sparkSession
+    names, block_rows = list(features), max(1, max_group_rows(spark) // (repeats + 1))
+    orders = Series.of(test.selectExpr("home_id", "row_id", "x", "y"), order=["row_id"])
+    orders = orders.join(trees.select("home_id").distinct(), "home_id", "left_semi")
+    orders = orders.transform(lambda df: df.selectExpr("*", f"explode(sequence(0, {repeats})) AS repeat"))
+    orders = derive(orders, draw=f"if(repeat = 0, 0L, xxhash64({seed}L, repeat, row_id))")
+    placed = order_series(orders.regroup(["home_id", "repeat"], ["draw", "row_id"]), "place").rows
+    blocks = placed.selectExpr("home_id", f"(place - 1) DIV {block_rows} AS _block", "repeat", "place", "x", "y")
+
+    homes = aggregate(test, ["home_id"], n_test="count(*)", variance="var_pop(y)")
+    spans = homes.selectExpr("home_id", f"explode(array(0L, (n_test - 1) DIV {block_rows})) AS _block")
+
+    def errors(block: pa.RecordBatch, batches: Batches) -> Iterator[Columns]:
+        n = len(block) // (repeats + 1)
+        stacked, y = padded_matrix(block["x"]), block["y"].to_numpy()[:n]
+        base, change, n_trees = np.zeros(n), np.zeros((len(names), repeats, n)), 0
+        for links, values in stored_trees(batches, names, n):
+            _add_votes(links, values, stacked[:n], stacked[n:], base, change)
+            n_trees += len(links.roots)
+        residual = y - base / n_trees
+        yield {
+            "feature": np.repeat(names, repeats),
+            "repeat": np.tile(np.arange(repeats), len(names)),
+            "base": np.full(len(names) * repeats, np.square(residual).sum()),
+            "extra": (np.square(residual - change / n_trees) - np.square(residual)).sum(axis=2).ravel(),
+        }
+
+    parts = map_blocks(
+        blocks,
+        trees_for_blocks(spans, trees, "home_id"),
+        ["home_id", "_block"],
+        errors,
+        "feature STRING, repeat INT, base DOUBLE, extra DOUBLE",
+        task_count(spark, waves=2),
+        ["repeat", "place", "_tree"],
+    )
+    sums = aggregate(parts, ["home_id", "feature", "repeat"], base="sum(base)", extra="sum(extra)")
+    scored = derive(
+        sums.join(homes, "home_id"),
+        base_r2=r_squared("base / n_test", "variance"),
+        shuffled_r2=r_squared("(base + extra) / n_test", "variance"),
+    )
+    return aggregate(
+        scored, ["home_id", "feature", "n_test"], base_r2="max(base_r2)", importance="avg(base_r2 - shuffled_r2)"
+    )
+
+
+def _add_votes(
+    links: Links, values: np.ndarray, x: np.ndarray, donors: np.ndarray, base: np.ndarray, change: np.ndarray
+) -> None:
+    """Add the trees' outputs to ``base``, and what each borrowed feature changes about them to ``change``.
+
+    A path can only change from its first split on the shuffled feature, so it is walked again from there.
+    """
+    n, repeats = len(x), len(donors) // len(x)
+    node, row = links.roots.repeat(n), np.tile(np.arange(n), len(links.roots))
+    first_split, walking = np.full((x.shape[1], len(node)), -1, np.int32), np.arange(len(node))
+    while len(walking := walking[links.feature[node[walking]] >= 0]):
+        at = node[walking]
+        feature = links.feature[at]
+        is_first = first_split[feature, walking] < 0
+        first_split[feature[is_first], walking[is_first]] = at[is_first]
+        node[walking] = links.children.take(2 * at + (x[row[walking], feature] > links.threshold[at]))
+    base += values[node].reshape(-1, n).sum(axis=0)
+
+    mixed = np.tile(x, (repeats, 1))
+    for feature in range(len(change)):
+        paths, original = np.flatnonzero(first_split[feature] >= 0), mixed[:, feature].copy()
+        mixed[:, feature] = donors[:, feature]
+        rows = (row[paths, None] + n * np.arange(repeats)).ravel()
+        leaves = links.descend(mixed, first_split[feature, paths].repeat(repeats).astype(np.int64), rows)
+        moved = values[leaves] - values[node[paths]].repeat(repeats)
+        change[feature] += np.bincount(rows, moved, repeats * n).reshape(repeats, n)
+        mixed[:, feature] = original
+
+
+def rank_features(importances: DataFrame, value: str = "feature_importance", by: str = "home_id") -> DataFrame:
+    """Add ``importance_rank``: 1 for the highest ``value`` of each group, ties by feature name."""
+    return derive(importances, importance_rank=f"row_number() OVER (PARTITION BY {by} ORDER BY {value} DESC, feature)")
+
+
+def importance_report(impurity: DataFrame, information: DataFrame, permutation: DataFrame) -> DataFrame:
+    """The three measures side by side for every home and feature, ranked by the impurity measure."""
+    key = ["home_id", "feature"]
+    joined = information.join(impurity.selectExpr(*key, "importance AS feature_importance"), key).join(
+        permutation.selectExpr(*key, "importance AS permutation_importance"), key
+    )
+    return rank_features(joined.selectExpr(*key, "n_rows", "feature_importance", "mutual_info", "permutation_importance"))

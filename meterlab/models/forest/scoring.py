@@ -1,0 +1,74 @@
+"""Applying stored forests. Rows stay in bounded blocks, and each block sees its home's trees stream past."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+from meterlab.models.forest.trees import Links
+from meterlab.models.groups import Batches, Columns, map_blocks, matrix
+from meterlab.operators.series import aggregate, derive, quoted
+from meterlab.runtime import max_group_rows, replicate, task_count
+
+# Rows times trees that are walked at once.
+PATHS_PER_STEP = 1 << 18
+
+
+def predict_forest(rows: DataFrame, trees: DataFrame, features: Sequence[str], forest: str = "home_id") -> DataFrame:
+    """Add ``predicted``, the mean over the home's trees, and ``n_trees`` to the rows that have a forest.
+
+    ``rows`` has the array ``x`` of ``features``, which is dropped, and ``sample_no``. Trees name their own
+    features; one that is not in ``features`` counts as 0.
+    """
+    kept = {name: data_type for name, data_type in rows.dtypes if name not in (forest, "x")}
+
+    def score(block: pa.RecordBatch, batches: Batches) -> Iterator[Columns]:
+        x = padded_matrix(block["x"])
+        total, n_trees, lowest, highest = np.zeros(len(x)), 0, np.inf, -np.inf
+        for links, values in stored_trees(batches, features, len(x)):
+            total += values[links.leaves(x)].sum(axis=0)
+            n_trees += len(links.roots)
+            lowest, highest = min(lowest, values.min()), max(highest, values.max())
+        # Rounding must not carry a mean outside the values that were averaged.
+        predicted = np.clip(total / n_trees, lowest, highest)
+        yield {name: block[name] for name in kept} | {"n_trees": np.full(len(x), n_trees), "predicted": predicted}
+
+    spark = rows.sparkSession
+    blocks = derive(rows, _block=f"sample_no DIV {max(1, max_group_rows(spark) // 4)}")
+    schema = ", ".join([*(f"{quoted(name)} {kept[name]}" for name in kept), "n_trees INT", "predicted DOUBLE"])
+    visitors = trees_for_blocks(blocks, trees, forest)
+    return map_blocks(blocks, visitors, [forest, "_block"], score, schema, task_count(spark), ["_tree"]).drop("_block")
+
+
+def trees_for_blocks(blocks: DataFrame, trees: DataFrame, forest: str) -> DataFrame:
+    """A copy of each tree for every ``_block`` of its forest's rows."""
+    spans = aggregate(blocks, [forest], _first="min(_block)", _blocks="max(_block) - min(_block) + 1")
+    named = trees.selectExpr(forest, "tree AS _tree", "features AS _features", "nodes AS _nodes")
+    copies = replicate(named.join(spans, forest), "_blocks", "_block")
+    return derive(copies, _block="_first + _block").drop("_first", "_blocks")
+
+
+def padded_matrix(x: pa.Array) -> np.ndarray:
+    """Feature arrays as a matrix, with a last column of zeros that stands for unknown features."""
+    return np.pad(matrix(x), ((0, 0), (0, 1)))
+
+
+def stored_trees(batches: Batches, features: Sequence[str], n_rows: int) -> Iterator[tuple[Links, np.ndarray]]:
+    """The links and node values of stored trees, few enough at a time to walk ``n_rows`` rows through each."""
+    step, known = max(1, PATHS_PER_STEP // n_rows), pa.array(features, pa.string())
+    for trees in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
+        nodes, sizes = trees["_nodes"].flatten(), trees["_nodes"].value_lengths().to_numpy()
+        n_names = trees["_features"].value_lengths().to_numpy()
+        column = pc.index_in(trees["_features"].flatten(), known).fill_null(len(known)).to_numpy()
+        named, left, right = (nodes.field(name).fill_null(-1).to_numpy() for name in ("feature", "left", "right"))
+
+        feature, is_split = np.full(len(nodes), -1), named >= 0
+        feature[is_split] = column[(named + (np.cumsum(n_names) - n_names).repeat(sizes))[is_split]]
+        roots = np.cumsum(sizes) - sizes
+        children = np.column_stack([left, right]) + roots.repeat(sizes)[:, None]
+        threshold, values = (nodes.field(name).to_numpy(zero_copy_only=False) for name in ("threshold", "value"))
+        yield Links(roots, feature, threshold, children), values

@@ -1,0 +1,79 @@
+"""Forest settings: the search space, the grid around a winner, and what a setting means for growth."""
+
+from __future__ import annotations
+
+import itertools
+import math
+import random
+
+from pyspark.sql import DataFrame, SparkSession
+
+from meterlab.models.forest.trees import UNLIMITED_DEPTH
+from meterlab.operators.series import derive
+from meterlab.runtime import max_group_rows
+from meterlab.schemas import FOREST_SETTING, TREE_NODES
+
+SEED = 42
+
+# Values that the random search draws from. None is unlimited depth, or a full-size bootstrap sample.
+SEARCH_SPACE = {
+    "n_trees": (100, 200, 300),
+    "max_depth": (10, 15, 20, None),
+    "min_split": (5, 10),
+    "min_leaf": (2, 4),
+    "max_features": ("sqrt", "log2"),
+    "max_samples": (0.7, 0.8, None),
+}
+SETTING = tuple(SEARCH_SPACE)
+
+# The grid around a winner: steps in trees and depth, the fewest trees, and the bootstrap shares.
+TREE_STEP, DEPTH_STEP, FEWEST_TREES, GRID_SAMPLES = 50, 5, 50, (0.7, 0.8)
+
+TREE_FIGURES = ("n_draws", "depth", "n_leaves", "smallest_leaf", "root_value")
+TREE_SCHEMA = (
+    f"tree INT, nodes {TREE_NODES}, n_draws BIGINT, depth INT, n_leaves BIGINT, smallest_leaf BIGINT, root_value DOUBLE"
+)
+
+
+def max_block_rows(spark: SparkSession) -> int:
+    """The most rows that one task grows trees on. Three row numbers must fit in one 64-bit sort key."""
+    return min(max_group_rows(spark), 2**20)
+
+
+def with_settings(homes: DataFrame, settings: list[dict]) -> DataFrame:
+    """Give every home each of a fixed list of settings, numbered from 1 by ``candidate``."""
+    rows = ", ".join(
+        f"struct({number}, {', '.join('NULL' if setting[name] is None else repr(setting[name]) for name in SETTING)})"
+        for number, setting in enumerate(settings, 1)
+    )
+    return homes.selectExpr("*", f"inline(CAST(array({rows}) AS ARRAY<STRUCT<candidate INT, {FOREST_SETTING}>>))")
+
+
+def draw_settings(space: dict[str, tuple] = SEARCH_SPACE, n_iter: int = 20, seed: int = SEED) -> list[dict]:
+    """Up to ``n_iter`` distinct settings, drawn uniformly from all combinations in ``space``."""
+    combinations = [dict(zip(space, values)) for values in itertools.product(*space.values())]
+    return random.Random(seed).sample(combinations, min(n_iter, len(combinations)))
+
+
+def refine_grid(best: DataFrame) -> DataFrame:
+    """Expand each home's setting into its distinct neighbours, numbered from 1 by ``candidate``."""
+    trees = f"array(greatest({FEWEST_TREES}, n_trees - {TREE_STEP}), n_trees, n_trees + {TREE_STEP})"
+    grid = f"""flatten(transform(sort_array(array_distinct({trees})), trees ->
+        flatten(transform(array_distinct(array(max_depth, max_depth + {DEPTH_STEP})), depth ->
+            transform(array({', '.join(f'{share}D' for share in GRID_SAMPLES)}), share ->
+                named_struct('n_trees', trees, 'max_depth', depth, 'max_samples', share))))))"""
+    points = best.selectExpr("home_id", "min_split", "min_leaf", "max_features", f"posexplode({grid}) AS (place, point)")
+    return points.selectExpr("*", "point.*").selectExpr("home_id", "place + 1 AS candidate", *SETTING)
+
+
+def growth_plan(settings: DataFrame, n_features: int, n_rows: str) -> DataFrame:
+    """Resolve settings to plain numbers: ``n_draws`` of ``n_rows`` rows, ``n_tried`` features and a finite depth."""
+    tried = f"""CASE max_features WHEN 'sqrt' THEN {math.isqrt(n_features)}
+                WHEN 'log2' THEN {max(1, n_features.bit_length() - 1)}
+                ELSE raise_error('max_features must be sqrt or log2') END"""
+    return derive(
+        settings,
+        n_draws=f"greatest(1L, bigint(round(coalesce(max_samples, 1D) * ({n_rows}))))",
+        n_tried=tried,
+        max_depth=f"coalesce(max_depth, {UNLIMITED_DEPTH})",
+    )

@@ -1,0 +1 @@
+"""One small recurrent network per home, stored as a row with its weights."""

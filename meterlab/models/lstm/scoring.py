@@ -1,0 +1,58 @@
+"""Applying stored networks. Inputs and outputs are on the home's 0..1 scale."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from meterlab.models.groups import Batches, Columns, map_blocks, matrix
+from meterlab.models.lstm.network import Network
+from meterlab.models.lstm.training import FLAT_X, MAX_SHARD_SEQUENCES
+from meterlab.operators.series import aggregate, derive, quoted
+from meterlab.runtime import max_group_rows, replicate, task_count
+
+MODEL = ("home_id", "size(features) AS _inputs", "units AS _units", "weights AS _weights")
+
+
+def predict_lstm(sequences: DataFrame, models: DataFrame) -> DataFrame:
+    """Add ``predicted`` to the sequences whose home has a network. They need ``sample_no``; ``x`` is dropped."""
+    kept = {name: data_type for name, data_type in sequences.dtypes if name not in ("home_id", "x")}
+
+    def score(block: pa.RecordBatch, visitors: Batches) -> Iterator[Columns]:
+        network, weights, x = _unpack(block, next(visitors))
+        yield {name: block[name] for name in kept} | {"predicted": network.predict(weights, x)}
+
+    spark = sequences.sparkSession
+    block = f"sample_no DIV {min(MAX_SHARD_SEQUENCES, max_group_rows(spark))} AS _block"
+    blocks = sequences.selectExpr("home_id", *map(quoted, kept), FLAT_X, block)
+    spans = aggregate(blocks, ["home_id"], _first="min(_block)", _blocks="max(_block) - min(_block) + 1")
+    copies = replicate(models.selectExpr(*MODEL).join(spans, "home_id"), "_blocks", "_block")
+    schema = ", ".join([*(f"{quoted(name)} {kept[name]}" for name in kept), "predicted DOUBLE"])
+    visitors = derive(copies, _block="_first + _block")
+    return map_blocks(blocks, visitors, ["home_id", "_block"], score, schema, task_count(spark), ["sample_no"]).drop("_block")
+
+
+def forecast_lstm(starts: DataFrame, models: DataFrame, steps: int = 1) -> DataFrame:
+    """The network's next ``steps`` outputs (``step``, ``scaled``) after each home's one sequence ``x``.
+
+    Every output becomes the first input of the following step; the other inputs keep their last value.
+    """
+
+    def roll_forward(block: pa.RecordBatch, visitors: Batches) -> Iterator[Columns]:
+        network, weights, x = _unpack(block, next(visitors))
+        length = x.shape[1]
+        path = np.pad(x, ((0, 0), (0, steps), (0, 0)), mode="edge")
+        for step in range(steps):
+            path[:, length + step, 0] = network.predict(weights, path[:, step : length + step])
+        yield {"step": np.arange(1, steps + 1), "scaled": path[0, length:, 0]}
+
+    inputs, partitions = starts.selectExpr("home_id", FLAT_X), task_count(starts.sparkSession)
+    return map_blocks(inputs, models.selectExpr(*MODEL), ["home_id"], roll_forward, "step INT, scaled DOUBLE", partitions)
+
+
+def _unpack(block: pa.RecordBatch, model: pa.RecordBatch) -> tuple[Network, np.ndarray, np.ndarray]:
+    network = Network(model["_inputs"][0].as_py(), tuple(model["_units"][0].as_py()))
+    return network, matrix(model["_weights"])[0], matrix(block["x"]).reshape(len(block), -1, network.n_inputs)

@@ -1,0 +1,120 @@
+"""Training one network per home.
+
+A home of ordinary size trains in one task, exactly as it would on one machine. A larger home is
+dealt into shards that each run an epoch from the same weights, after which the shards' weights are
+averaged (McDonald, Hall and Mann, 2010). Every sequence is used once per epoch either way.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from meterlab.models.groups import Batches, Columns, list_column, map_blocks, map_groups, matrix
+from meterlab.models.lstm.network import Network
+from meterlab.operators.series import aggregate, derive
+from meterlab.runtime import materialize, max_group_rows, replicate, task_count
+
+EPOCHS = 10
+# Training is so costly per row that shards are far smaller than other groups.
+MAX_SHARD_SEQUENCES = 4096
+# Shards that one task averages.
+FAN_IN = 256
+
+MODEL_SCHEMA = (
+    "home_id STRING, features ARRAY<STRING>, units ARRAY<INT>, n_sequences BIGINT, "
+    "weights ARRAY<FLOAT>, epoch_loss ARRAY<DOUBLE>"
+)
+PROGRESS_SCHEMA = "n_sequences BIGINT, state ARRAY<FLOAT>, epoch_loss ARRAY<DOUBLE>"
+FLAT_X = "CAST(flatten(x) AS ARRAY<FLOAT>) AS x"
+
+
+def fit_lstm(
+    sequences: DataFrame, features: Sequence[str], network: Network = Network(), epochs: int = EPOCHS, seed: int = 42
+) -> DataFrame:
+    """One row per home with its trained ``weights`` and the mean loss of each epoch.
+
+    ``sequences`` has ``x`` (steps of ``features``), the target ``y``, and ``sample_no`` and ``n_samples`` as
+    `number_samples` gives them.
+    """
+    if len(features) != network.n_inputs:
+        raise ValueError(f"The network takes {network.n_inputs} inputs, not {len(features)}.")
+    spark = sequences.sparkSession
+    shard_size = min(MAX_SHARD_SEQUENCES, max_group_rows(spark))
+    rows = materialize(
+        sequences.selectExpr(
+            "home_id",
+            "sample_no",
+            f"ceil(n_samples / {shard_size}) AS shards",
+            f"shiftrightunsigned(xxhash64({seed}L, home_id), 1) AS seed",
+            FLAT_X,
+            "float(y) AS y",
+        )
+    )
+
+    def train_whole(batches: Batches) -> Iterator[Columns]:
+        yield _train(network, pa.concat_batches(list(batches)), None, [], epochs, final=True)
+
+    whole = derive(rows.where("shards = 1"), shard="0L").repartition(task_count(spark, waves=6), "home_id")
+    models = map_groups(whole, ["home_id"], train_whole, PROGRESS_SCHEMA, ["sample_no"])
+    most_shards = rows.agg(F.max("shards")).first()[0] or 1
+    if most_shards > 1:
+        models = models.unionByName(_train_in_shards(materialize(rows.where("shards > 1")), network, epochs, most_shards))
+    described = models.withColumns({"features": F.lit(list(features)), "units": F.lit(list(network.units))})
+    return described.selectExpr("home_id", "features", "units", "n_sequences", "state AS weights", "epoch_loss")
+
+
+def _train_in_shards(rows: DataFrame, network: Network, epochs: int, most_shards: int) -> DataFrame:
+    shards = derive(rows, shard="sample_no % shards")
+    progress = aggregate(rows, ["home_id"], shards="max(shards)").selectExpr(
+        "*", "CAST(NULL AS ARRAY<FLOAT>) AS state", "CAST(array() AS ARRAY<DOUBLE>) AS epoch_loss"
+    )
+    schema = f"shards BIGINT, {PROGRESS_SCHEMA}"
+
+    def train_shard(block: pa.RecordBatch, visitors: Batches) -> Iterator[Columns]:
+        start = next(visitors)
+        state = matrix(start["state"]).reshape(3, -1).copy() if start["state"][0].is_valid else None
+        losses = start["epoch_loss"][0].as_py()
+        yield {"shards": [1]} | _train(network, block, state, losses, 1, final=len(losses) == epochs - 1)
+
+    for _ in range(epochs):
+        copies = replicate(progress, "shards", "shard")
+        partitions = task_count(rows.sparkSession)
+        progress = map_blocks(shards, copies, ["home_id", "shard"], train_shard, schema, partitions, ["sample_no"])
+        for _ in range(math.ceil(math.log(most_shards, FAN_IN))):
+            merged = derive(progress, shard=f"shard DIV {FAN_IN}").repartition("home_id", "shard")
+            progress = map_groups(merged, ["home_id", "shard"], _average, schema, ["n_sequences", "epoch_loss"])
+        progress = materialize(progress.drop("shard"))
+    return progress.drop("shards")
+
+
+def _train(
+    network: Network, block: pa.RecordBatch, state: np.ndarray | None, losses: list[float], epochs: int, final: bool
+) -> Columns:
+    """Go on from ``state`` for some epochs. The ``final`` state is the weights alone, without Adam's moments."""
+    x, y = matrix(block["x"]).reshape(len(block), -1, network.n_inputs), block["y"].to_numpy()
+    seed, shard = block["seed"][0].as_py(), block["shard"][0].as_py()
+    if state is None:
+        state = np.pad(network.initial_weights(np.random.default_rng(seed))[None], ((0, 2), (0, 0)))
+    for epoch in range(len(losses), len(losses) + epochs):
+        random = np.random.default_rng([seed, shard, epoch + 1])
+        losses = [*losses, network.run_epoch(state, epoch * math.ceil(len(y) / network.batch), x, y, random)]
+    kept = state[:1] if final else state.reshape(1, -1)
+    return {"n_sequences": [len(y)], "state": list_column(kept), "epoch_loss": [losses]}
+
+
+def _average(batches: Batches) -> Iterator[Columns]:
+    parts = pa.concat_batches(list(batches))
+    sizes = parts["n_sequences"].to_numpy()
+    state, losses = (np.average(matrix(parts[name]), axis=0, weights=sizes)[None] for name in ("state", "epoch_loss"))
+    yield {
+        "shards": [parts["shards"].to_numpy().sum()],
+        "n_sequences": [sizes.sum()],
+        "state": list_column(state.astype(np.float32)),
+        "epoch_loss": list_column(losses),
+    }

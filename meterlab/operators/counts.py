@@ -1,0 +1,31 @@
+"""Counts that account for a run."""
+
+from __future__ import annotations
+
+import functools
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from meterlab.operators.series import aggregate
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """Stack tables that have the same columns."""
+    return functools.reduce(lambda left, right: left.unionByName(right), frames)
+
+
+def home_counts(df: DataFrame, name: str = "n_rows") -> DataFrame:
+    """One row per home with its number of rows."""
+    return aggregate(df, ["home_id"], **{name: "count(*)"})
+
+
+def quality_counts(stages: dict[str, DataFrame]) -> DataFrame:
+    """One row per named stage with its ``n_rows`` and ``n_homes``; an empty stage has zeros."""
+    return union_all(
+        aggregate(home_counts(rows), [], n_rows="coalesce(sum(n_rows), 0L)", n_homes="count(home_id)").select(
+            F.lit(stage).alias("stage"), "*"
+        )
+        for stage, rows in stages.items()
+    )

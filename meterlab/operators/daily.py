@@ -1,0 +1,56 @@
+"""Consumption and weather per home and day."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from meterlab.operators.series import aggregate, derive
+
+DAILY_MEASURES = ("daily_consumption", "temperature", "humidity")
+
+
+def daily_consumption(readings: DataFrame) -> DataFrame:
+    """The register's range and the mean weather of each home and day. Works on streams too.
+
+    Use between the last reading of one day and the first of the next is not counted.
+    """
+    return aggregate(
+        readings,
+        ["home_id", "date(ts) AS day"],
+        n_readings="count(*)",
+        daily_consumption="max(reading) - min(reading)",
+        temperature="avg(temperature)",
+        humidity="avg(humidity)",
+    )
+
+
+def daily_energy(intervals: DataFrame) -> DataFrame:
+    """The summed interval consumption (``kwh``) and mean temperature of each home and day."""
+    return aggregate(intervals, ["home_id", "date(ts) AS day"], kwh="sum(energy)", temperature="avg(temperature)")
+
+
+def downsample_dense(daily: DataFrame, threshold: int = 400, days: int = 10) -> DataFrame:
+    """Average the homes with more than ``threshold`` daily rows into bins of ``days`` days.
+
+    Bins start at the home's first day and are labelled by their start; empty ones have null
+    measures. ``span_days`` is 1 for the other homes. The calendar bounds a home's daily rows, so
+    plain windows are safe here.
+    """
+    home = "OVER (PARTITION BY home_id)"
+    sized = derive(daily, span_days=f"if(count(*) {home} > {threshold}, {days}, 1)", _first=f"min(day) {home}")
+    bins = aggregate(
+        derive(sized, day="date_sub(day, datediff(day, _first) % span_days)"),
+        ["home_id", "day", "span_days"],
+        **{measure: f"avg({measure})" for measure in DAILY_MEASURES},
+    )
+    reach = "coalesce(datediff(lead(day) OVER (PARTITION BY home_id ORDER BY day), day) - 1, 0)"
+    return (
+        derive(bins, _reach=reach)
+        .selectExpr("*", "explode(sequence(0, if(span_days > 1, _reach, 0), span_days)) AS _offset")
+        .selectExpr(
+            "home_id",
+            "date_add(day, _offset) AS day",
+            "span_days",
+            *(f"if(_offset = 0, {measure}, NULL) AS {measure}" for measure in DAILY_MEASURES),
+        )
+    )

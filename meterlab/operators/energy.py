@@ -1,0 +1,64 @@
+"""Consumption from a cumulative register, and its repair."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from meterlab.operators.ordering import order_series
+from meterlab.operators.series import Running, Series, aggregate, derive, first_known, per_home
+
+# A meter that reports this many readings in a row without consumption counts as stuck.
+MIN_ZERO_RUN = 10
+
+
+@per_home
+def meter_delta(series: Series, column: str = "reading", name: str = "energy") -> Series:
+    """Add the register's rise since the home's previous row: 0 if either value is missing, negative if it fell."""
+    return series.look_back(1, **{name: f"coalesce({column} - lag({column}) OVER ({{series}}), 0D)"})
+
+
+@per_home
+def mask_zero_runs(
+    series: Series, min_len: int = MIN_ZERO_RUN, scope: str = "leading", column: str = "energy"
+) -> Series:
+    """Turn runs of at least ``min_len`` zeros into nulls: only a home's ``leading`` run, or ``all`` of them."""
+    if scope not in ("leading", "all"):
+        raise ValueError(f"scope must be 'leading' or 'all', not {scope!r}.")
+    moving = f"if({column} <=> 0D, NULL, _at)"
+    numbered = order_series(series.totals(_size="count(*)"), "_at")
+    if scope == "leading":
+        bounded = derive(numbered.totals(_end=f"min({moving})"), _start="0L")
+    else:
+        bounded = numbered.running(_start=Running("last", moving), _end=Running("last", moving, backward=True))
+    end = "coalesce(_end, _size + 1)"
+    masked = f"if(_at < {end} AND {end} - coalesce(_start, 0) > {min_len}, NULL, {column})"
+    return derive(bounded, **{column: masked}).drop("_size", "_at", "_start", "_end")
+
+
+@per_home
+def smooth(series: Series, column: str = "energy", size: int = 3) -> Series:
+    """Replace ``column`` by its mean over this row and up to ``size`` - 1 earlier ones."""
+    mean = f"avg({column}) OVER ({{series}} ROWS BETWEEN {size - 1} PRECEDING AND CURRENT ROW)"
+    return series.look_back(size, **{column: mean})
+
+
+def stretches(series: Series, condition: str, **first_values: str) -> DataFrame:
+    """One row per maximal stretch of consecutive rows of a home that meet ``condition``.
+
+    Gives ``first_row_id``, ``start_ts``, ``end_ts``, ``n_rows``, ``is_leading``, the time of the row
+    that ended the stretch (``next_ts``, null while it is open), and the named values of its first row.
+    """
+    flagged = derive(series, _inside=f"({condition}) <=> true")
+    # A stretch and the row that ends it have seen the same number of rows outside any stretch.
+    grouped = flagged.running(_stretch=Running("sum", "if(_inside, NULL, 1L)", exclusive=True))
+    firsts = {"first_row_id": "row_id", **first_values}
+    found = aggregate(
+        grouped.rows,
+        [*series.keys, "_stretch"],
+        **{name: first_known(f"if(_inside, {value}, NULL)", series.order) for name, value in firsts.items()},
+        start_ts="min(ts)",
+        end_ts="max(ts) FILTER (WHERE _inside)",
+        n_rows="count_if(_inside)",
+        next_ts="max(ts) FILTER (WHERE NOT _inside)",
+    )
+    return derive(found.where("n_rows > 0"), is_leading="_stretch IS NULL").drop("_stretch")

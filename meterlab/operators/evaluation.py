@@ -1,0 +1,74 @@
+"""Accuracy measures and the tables behind the usual charts. Inputs have ``actual`` and ``predicted``."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from meterlab.operators.ordering import order_series
+from meterlab.operators.series import Rows, Running, Series, aggregate, derive, per_home
+from meterlab.schemas import ROW_KEYS
+
+# A variance or mean squared error below this is rounding noise.
+NEGLIGIBLE = 1e-12
+METRICS = ("mae", "rmse", "r2")
+REPORT_COLUMNS = (*ROW_KEYS, "sample_no", "actual", "predicted", "residual", "cum_actual", "cum_predicted")
+
+
+def root_mean_square(error: str) -> str:
+    """SQL aggregate for the root of the mean squared ``error``."""
+    return f"sqrt(avg(({error}) * ({error})))"
+
+
+def r_squared(mse: str, variance: str) -> str:
+    """SQL for 1 - MSE / variance. A constant target scores 1 if it is predicted exactly, else 0."""
+    return f"if({variance} < {NEGLIGIBLE}, if({mse} < {NEGLIGIBLE}, 1D, 0D), 1 - {mse} / {variance})"
+
+
+def regression_metrics(predictions: DataFrame, by: Sequence[str] = ("home_id",), **extra: str) -> DataFrame:
+    """``n_test``, ``mae``, ``rmse`` and ``r2`` per group, followed by any ``extra`` SQL aggregates."""
+    error = "(actual - predicted)"
+    return aggregate(
+        predictions,
+        by,
+        n_test="count(*)",
+        mae=f"avg(abs({error}))",
+        rmse=root_mean_square(error),
+        r2=r_squared(f"avg({error} * {error})", "var_pop(actual)"),
+        **extra,
+    ).transform(_ordered_errors)
+
+
+def _ordered_errors(metrics: DataFrame) -> DataFrame:
+    """With equal errors the two means differ only by rounding, which must not put MAE above RMSE."""
+    return derive(metrics, mae="least(mae, rmse)")
+
+
+@per_home
+def actual_vs_predicted(predictions: Series) -> Series:
+    """Number each home's predictions from 0, in time order, as ``sample_no``."""
+    return derive(order_series(predictions, "sample_no"), sample_no="sample_no - 1")
+
+
+def residuals(predictions: Rows) -> Rows:
+    """Add ``residual``, actual minus predicted."""
+    return derive(predictions, residual="actual - predicted")
+
+
+@per_home
+def cumulative_comparison(predictions: Series) -> Series:
+    """Add each home's running totals, ``cum_actual`` and ``cum_predicted``."""
+    return predictions.running(cum_actual=Running("sum", "actual"), cum_predicted=Running("sum", "predicted"))
+
+
+@per_home
+def prediction_report(predictions: Series) -> Series:
+    """Numbered predictions with their residuals and running totals."""
+    narrow = predictions.selectExpr(*ROW_KEYS, "actual", "predicted")
+    return residuals(cumulative_comparison(actual_vs_predicted(narrow))).selectExpr(*REPORT_COLUMNS)
+
+
+def mark_best(scores: DataFrame, order: str) -> DataFrame:
+    """Add ``is_best``, true for the first of each home's few alternatives in the SQL ``order``."""
+    return derive(scores, is_best=f"row_number() OVER (PARTITION BY home_id ORDER BY {order}) = 1")

@@ -1,0 +1,56 @@
+"""Choosing homes and rows."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from meterlab.functions.status import FAULTY_STATUSES, is_faulty
+from meterlab.operators.series import Rows, Series, per_home
+
+Homes = DataFrame | Sequence[str] | str | None
+
+
+def filter_homes(df: DataFrame, homes: Homes) -> DataFrame:
+    """Keep one home, a list of homes, or the homes of a table with a ``home_id`` column.
+
+    Keys match as exact text, so a null key never matches. ``None`` keeps every row.
+    """
+    if homes is None:
+        return df
+    if isinstance(homes, DataFrame):
+        return df.join(homes.select("home_id").distinct(), "home_id", "left_semi")
+    return df.where(F.col("home_id").isin([homes] if isinstance(homes, str) else list(homes)))
+
+
+def missing_homes(requested: DataFrame, df: DataFrame) -> DataFrame:
+    """The rows of ``requested`` whose home does not occur in ``df``."""
+    return requested.join(df.select("home_id").distinct(), "home_id", "left_anti")
+
+
+def drop_faulty(data: Rows, statuses: Sequence[str] = FAULTY_STATUSES) -> Rows:
+    """Drop rows whose status is exactly one of ``statuses``. Without a status column nothing is dropped."""
+    return data.where(~is_faulty(statuses=statuses)) if "status" in data.columns else data
+
+
+def filter_months(df: DataFrame, last: int = 10) -> DataFrame:
+    """Keep the days from January to month ``last`` of every year."""
+    return df.where(f"month(day) <= {last}")
+
+
+def filter_consumption(data: Rows, column: str, allow_zero: bool) -> Rows:
+    """Keep rows with positive consumption, and those with none if ``allow_zero``."""
+    return data.where(f"{column} {'>=' if allow_zero else '>'} 0")
+
+
+def drop_incomplete(data: Rows, columns: Sequence[str]) -> Rows:
+    """Drop rows that lack any of ``columns``."""
+    return data.transform(lambda df: df.dropna(subset=list(columns)))
+
+
+@per_home
+def require_min_rows(series: Series, n: int) -> Series:
+    """Drop the homes with fewer than ``n`` rows."""
+    return series.totals(_size="count(*)").where(f"_size >= {n}").drop("_size")

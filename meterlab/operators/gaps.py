@@ -1,0 +1,77 @@
+"""Filling missing values."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import replace
+
+from meterlab.operators.ordering import order_series
+from meterlab.operators.series import Rows, Running, Series, aggregate, derive, first_known, last_known, per_home
+
+
+def fill_constants(data: Rows, values: dict[str, float | str]) -> Rows:
+    """Replace each named column's nulls by its constant."""
+    return data.transform(lambda df: df.fillna(values))
+
+
+@per_home
+def fill_within_home(series: Series, columns: Sequence[str], backward: bool = True) -> Series:
+    """Give each null its home's nearest earlier value or, if ``backward``, else the nearest later one."""
+    forward = {column: Running("last", column) for column in columns}
+    if not backward:
+        return series.running(**forward)
+    firsts = {f"_first_{column}": first_known(column, series.order) for column in columns}
+    filled = series.totals(**firsts).running(**forward)
+    return derive(filled, **{column: f"coalesce({column}, _first_{column})" for column in columns}).drop(*firsts)
+
+
+@per_home
+def fill_across_homes(series: Series, columns: Sequence[str], backward: bool = True, by: str = "home_id") -> Series:
+    """Fill as if the whole table were one series, sorted by ``by`` (nulls last) and then by time.
+
+    A home's leading gap takes the last value of the homes before it. The table is never sorted as
+    a whole: only a one-row summary per home is, and each home gets a seed row to fill from.
+    ``by`` may be finer than the series' key, as the raw key is when null keys are given a label.
+    """
+    homes = tuple(dict.fromkeys([*series.keys, by]))
+    ends = aggregate(
+        series.rows,
+        homes,
+        **{f"_last_{column}": last_known(column, series.order) for column in columns},
+        **{f"_first_{column}": first_known(column, series.order) for column in columns if backward},
+    )
+    neighbours = Series.whole(derive(ends, _keyless=f"{by} IS NULL"), ["_keyless", by]).running(
+        **{f"_last_{column}": Running("last", f"_last_{column}", exclusive=True) for column in columns},
+        **{f"_first_{column}": Running("last", f"_first_{column}", backward=True) for column in columns if backward},
+    )
+    inherited = "coalesce(_last_{0}, _first_{0}) AS {0}" if backward else "_last_{0} AS {0}"
+    seeds = neighbours.rows.selectExpr(*homes, *map(inherited.format, columns), "false AS _is_reading")
+
+    seeded = derive(series, _is_reading="true").unionByName(seeds, allowMissingColumns=True)
+    # Partitioning by the series' own key lets later windows share this shuffle.
+    seeded = replace(seeded, short=seeded.short.repartition(*series.keys))
+    seeded = seeded.regroup(homes, ["_is_reading", *series.order])
+    filled = fill_within_home(seeded, columns, backward=False).where("_is_reading").drop("_is_reading")
+    return filled.regroup(series.keys, series.order)
+
+
+@per_home
+def interpolate(series: Series, columns: str | Sequence[str]) -> Series:
+    """Bridge nulls by a straight line between the home's known values, by row position.
+
+    Nulls at either end take the nearest value, and a home without any value gets 0.
+    """
+    columns = [columns] if isinstance(columns, str) else columns
+    known = "if({0} IS NULL, NULL, named_struct('at', _at, 'value', {0}))".format
+    anchors = {
+        **{f"_before_{column}": Running("last", known(column)) for column in columns},
+        **{f"_after_{column}": Running("last", known(column), backward=True) for column in columns},
+    }
+
+    def bridged(column: str) -> str:
+        before, after = f"_before_{column}", f"_after_{column}"
+        line = f"{before}.value + ({after}.value - {before}.value) * try_divide(_at - {before}.at, {after}.at - {before}.at)"
+        return f"coalesce({column}, {line}, {before}.value, {after}.value, 0D)"
+
+    anchored = order_series(series, "_at").running(**anchors)
+    return derive(anchored, **{column: bridged(column) for column in columns}).drop("_at", *anchors)

@@ -1,0 +1,44 @@
+"""Positions within a home, and the chronological splits that follow from them."""
+
+from __future__ import annotations
+
+from meterlab.operators.series import Rows, Running, Series, derive, per_home
+
+TRAIN_SHARE = 0.8
+FOLDS = 3
+
+
+@per_home
+def order_series(series: Series, name: str = "seq") -> Series:
+    """Add each row's position in its home, from 1."""
+    return series.running(**{name: Running("sum", "1L")})
+
+
+@per_home
+def number_samples(series: Series) -> Series:
+    """Number each home's rows from 0 (``sample_no``) and count them (``n_samples``)."""
+    return derive(order_series(series.totals(n_samples="count(*)"), "sample_no"), sample_no="sample_no - 1")
+
+
+def chrono_split(data: Rows, train: float = TRAIN_SHARE) -> Rows:
+    """Add ``split``: the first ``n_train`` = floor(``train`` * n) rows of a home train, and the rest test.
+
+    Rows are numbered first, unless they come from `number_samples`.
+    """
+    numbered = data if "sample_no" in data.columns else number_samples(data)
+    sized = derive(numbered, n_train=f"bigint(floor(n_samples * {train}))")
+    return derive(sized, split="if(sample_no < n_train, 'train', 'test')")
+
+
+def assign_folds(data: Rows, k: int = FOLDS) -> Rows:
+    """Add ``fold``, cutting each home's train rows into ``k`` contiguous folds numbered from 1.
+
+    The first n mod ``k`` folds get one extra row. Rows that `chrono_split` did not mark for training
+    get null; without a split, all rows train.
+    """
+    split = data if "n_train" in data.columns else chrono_split(data, train=1)
+    size, larger = f"(n_train DIV {k})", f"(n_train % {k})"
+    fold = f"""CASE WHEN split != 'train' THEN NULL
+                    WHEN sample_no < {larger} * ({size} + 1) THEN sample_no DIV ({size} + 1)
+                    ELSE (sample_no - {larger}) DIV {size} END"""
+    return derive(split, fold=f"int({fold}) + 1")

@@ -1,0 +1,99 @@
+"""From the text of feed records to typed columns."""
+
+from __future__ import annotations
+
+import string
+from collections.abc import Callable
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
+
+from meterlab.functions.numbers import finite, strict_number
+from meterlab.operators.series import derive
+from meterlab.schemas import FEED_MEMBERS, MEASURES, OPTIONAL_COLUMNS, TEXT_COLUMNS
+
+MONTHS = (
+    "january february march april may june july august september october november december"
+).split()
+_MONTH_NAME = "|".join(f"{month}|{month[:3]}" for month in MONTHS)
+
+DAY_FIRST_DATE = rf"[0-9]{{1,2}}([-/. ])(?:[0-9]{{1,2}}|{_MONTH_NAME})\1(?:[0-9]{{4}}|[0-9]{{2}})"
+YEAR_FIRST_DATE = r"[0-9]{4}([-/. ])[0-9]{1,2}\2[0-9]{1,2}"
+CLOCK_24_HOURS = r"(?:[01]?[0-9]|2[0-3])(?::[0-5][0-9]){1,2}"
+CLOCK_12_HOURS = r"(?:0?[1-9]|1[0-2])(?::[0-5][0-9]){1,2} ?[ap]m"
+
+
+def conform(df: DataFrame) -> DataFrame:
+    """Rename feed members to the text columns, add absent optional ones as null, and add ``home_id``."""
+    named = df.withColumnsRenamed(FEED_MEMBERS)
+    present = set(named.columns)
+    missing = [column for column in TEXT_COLUMNS if column not in present and column not in OPTIONAL_COLUMNS]
+    if missing:
+        raise ValueError(f"The records lack required columns: {', '.join(missing)}.")
+    text = {column: f"string({column if column in present else 'NULL'})" for column in TEXT_COLUMNS}
+    return derive(named, **text, home_id="string(home_raw)")
+
+
+def parse_timestamps(
+    df: DataFrame, fallback_ts: datetime | None = None, date_only: bool = True, iso_dates: bool = False
+) -> DataFrame:
+    """Add ``ts`` from ``date_raw`` and ``time_raw``, and ``ts_source`` to say how it was found.
+
+    Dates are day first, even after a leading year, and day and month swap when the month exceeds 12:
+    ``2024-03-04`` is 3 April and ``01/13/2024`` is 13 January. An empty time is midnight.
+
+    Args:
+        df: Records with the two text columns.
+        fallback_ts: Time given to unreadable records (source ``fallback``); by default, now.
+        date_only: Whether a valid date with an invalid time gives its midnight (source ``date``).
+        iso_dates: Read a date with a leading year as year-month-day, without swapping.
+    """
+    fallback = f"TIMESTAMP_NTZ '{(fallback_ts or datetime.now()).isoformat(' ')}'"
+    split = derive(
+        df,
+        _date=rf"""if(trim(date_raw) RLIKE r'^(?i:{DAY_FIRST_DATE}|{YEAR_FIRST_DATE})\z',
+                      split(translate(trim(date_raw), '-. ', '///'), '/'), NULL)""",
+        _clock=rf"""CASE WHEN trim(time_raw) = '' THEN array('0', '0')
+                         WHEN trim(time_raw) RLIKE r'^(?i:{CLOCK_24_HOURS}|{CLOCK_12_HOURS})\z'
+                         THEN split(btrim(time_raw, ' AaPpMm'), ':') END""",
+    )
+    month_name = f"translate(left(_date[1], 3), '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+    fields = derive(
+        split,
+        _year_first="length(_date[0]) = 4",
+        _middle=f"""if(length(_date[1]) <= 2, int(_date[1]),
+                       find_in_set({month_name}, '{",".join(month[:3] for month in MONTHS)}'))""",
+        _hour="""CASE WHEN contains(time_raw, 'P') OR contains(time_raw, 'p') THEN int(_clock[0]) % 12 + 12
+                      WHEN contains(time_raw, 'A') OR contains(time_raw, 'a') THEN int(_clock[0]) % 12
+                      ELSE int(_clock[0]) END""",
+    )
+    parts = derive(
+        fields,
+        _year="if(_year_first, int(_date[0]), int(_date[2]) + if(length(_date[2]) = 2, 2000, 0))",
+        _month="if(_year_first, int(_date[2]), _middle)",
+        _day="if(_year_first, _middle, int(_date[0]))",
+    )
+    swapped = "_year_first OR _month > 12" if iso_dates else "_month > 12"
+    usable = "_year > 0" if date_only else "_year > 0 AND _clock IS NOT NULL"
+    parsed = derive(
+        parts,
+        _parsed=f"""if({usable}, try_make_timestamp_ntz(
+            _year, if({swapped}, _day, _month), if({swapped}, _month, _day),
+            coalesce(_hour, 0), coalesce(int(_clock[1]), 0), coalesce(int(get(_clock, 2)), 0)), NULL)""",
+    )
+    return derive(
+        parsed,
+        ts=f"coalesce(_parsed, {fallback})",
+        ts_source="CASE WHEN _parsed IS NULL THEN 'fallback' WHEN _clock IS NULL THEN 'date' ELSE 'full' END",
+    ).drop("_date", "_clock", "_year_first", "_middle", "_hour", "_year", "_month", "_day", "_parsed")
+
+
+def parse_measures(df: DataFrame, parser: Callable[[str], Column] = strict_number) -> DataFrame:
+    """Add ``reading``, ``temperature`` and ``humidity``, each read from its text by ``parser``."""
+    return df.withColumns({measure: parser(f"{measure}_raw") for measure in MEASURES})
+
+
+def usable_readings(readings: DataFrame) -> DataFrame:
+    """Typed readings that have a home and a time, with NaN and infinite numbers turned into null."""
+    placed = readings.where("home_id IS NOT NULL AND ts IS NOT NULL")
+    return placed.withColumns({measure: finite(measure) for measure in MEASURES})

@@ -1,0 +1,43 @@
+"""Min-max scaling with one scaler per home."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from meterlab.operators.series import Rows, aggregate, derive
+
+SCALER_SCHEMA = "home_id STRING, feature STRING, n_rows BIGINT, data_min DOUBLE, data_max DOUBLE"
+
+
+def fit_minmax(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per home and column with its lowest and highest value, and the home's row count."""
+    ranges = ", ".join(
+        f"struct('{column}' AS feature, count(*) AS n_rows, "
+        f"double(min({column})) AS data_min, double(max({column})) AS data_max)"
+        for column in columns
+    )
+    return aggregate(df, ["home_id"], _ranges=f"array({ranges})").selectExpr("home_id", "inline(_ranges)")
+
+
+def apply_minmax(data: Rows, scalers: DataFrame, columns: Sequence[str]) -> Rows:
+    """Scale ``columns`` to the home's 0..1 range; a constant column becomes 0. Homes without a scaler drop out."""
+    bounds = {}
+    for column in columns:
+        bounds[f"_min_{column}"] = f"max(data_min) FILTER (WHERE feature = '{column}')"
+        bounds[f"_span_{column}"] = f"max(data_max - data_min) FILTER (WHERE feature = '{column}')"
+    joined = data.join(aggregate(scalers, ["home_id"], **bounds), "home_id")
+    scaled = "({0} - _min_{0}) / if(_span_{0} = 0, 1D, _span_{0})".format
+    return derive(joined, **{column: scaled(column) for column in columns}).drop(*bounds)
+
+
+def invert_minmax(data: Rows, scalers: DataFrame, feature: str, /, **columns: str) -> Rows:
+    """Add the named columns, each a scaled value of ``feature`` in its original unit, and that scaler's bounds."""
+    bounds = scalers.where(f"feature = '{feature}'").selectExpr("home_id", "data_min", "data_max")
+    return derive(data.join(bounds, "home_id"), **{name: unscaled(scaled) for name, scaled in columns.items()})
+
+
+def unscaled(value: str) -> str:
+    """SQL for a scaled value in its original unit, in a row that has the scaler's bounds."""
+    return f"data_min + {value} * (data_max - data_min)"

@@ -1,0 +1 @@
+"""Recipes that compose the operators into cleaned tables, model inputs and reports."""

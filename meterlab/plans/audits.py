@@ -1,0 +1,157 @@
+"""Accounting for raw records: what is wrong with them, and which homes the jobs will leave out."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+
+from meterlab.functions.status import is_faulty
+from meterlab.operators.counts import home_counts, union_all
+from meterlab.operators.daily import daily_consumption
+from meterlab.operators.features import HISTORY
+from meterlab.operators.filters import drop_faulty, filter_homes, missing_homes
+from meterlab.operators.records import conform, parse_measures, parse_timestamps
+from meterlab.operators.series import aggregate, derive
+from meterlab.plans.cleaning import (
+    daily_clean_readings,
+    forest_clean_energy,
+    labelled,
+    linear_clean_energy,
+    lstm_clean_energy,
+)
+from meterlab.plans.profiles import valid_days
+from meterlab.plans.samples import min_rows
+from meterlab.runtime import concurrently, materialize, spread
+from meterlab.schemas import MEASURES, TEXT_COLUMNS
+from meterlab.sources.tables import requested_homes
+
+
+def home_quality_counts(raw: DataFrame) -> DataFrame:
+    """Per home, how many records came and how many have a bad time, a bad number, a fault or an earlier copy."""
+    # Equal records are counted before they are parsed, which also keeps a flood of copies off any one task.
+    distinct = aggregate(conform(raw), TEXT_COLUMNS, copies="count(*)")
+    parsed = parse_measures(parse_timestamps(labelled(distinct))).withColumn("is_faulty", is_faulty())
+    flaws = {
+        "n_date_only": "ts_source = 'date'",
+        "n_fallback": "ts_source = 'fallback'",
+        **{f"n_bad_{measure}": f"{measure} IS NULL" for measure in MEASURES},
+        "n_faulty": "is_faulty",
+    }
+    counts = {name: f"sum(if({flaw}, copies, 0))" for name, flaw in flaws.items()}
+    return aggregate(parsed, ["home_id"], n_records="sum(copies)", **counts, n_repeats="sum(copies - 1)")
+
+
+def homes_without_result(requested: DataFrame, record_counts: DataFrame, result: DataFrame, reason: str) -> DataFrame:
+    """The ``requested`` homes that are not in ``result``, for ``reason`` or for having no records at all."""
+    absent = missing_homes(requested, result).join(record_counts, "home_id", "left")
+    return absent.selectExpr(
+        "home_id", f"if(n_records IS NULL, 'no_readings', '{reason}') AS reason", "coalesce(n_records, 0L) AS n_records"
+    )
+
+
+def unserved_requests(raw: DataFrame, requests: DataFrame, run_time: datetime | None = None) -> DataFrame:
+    """The homes on the ``daily`` and ``forest`` lists that will get no result, and why."""
+    daily = daily_clean_readings(raw, run_time).rows
+    records = conform(raw)
+    trainable = home_counts(drop_faulty(records)).where(f"n_rows >= {min_rows('forest')}")
+    lists = {"daily": (daily, valid_days(daily), "no_valid_days"), "forest": (records, trainable, "too_few_rows")}
+    return union_all(
+        homes_without_result(requested_homes(requests, name), home_counts(rows, "n_records"), result, reason).selectExpr(
+            f"'{name}' AS list_name", "*"
+        )
+        for name, (rows, result, reason) in lists.items()
+    )
+
+
+def training_eligibility(raw: DataFrame, forest_homes: DataFrame, run_time: datetime | None = None) -> DataFrame:
+    """Per home and model, the samples that training would get and the rows still lacking.
+
+    Only the sequence recipe drops rows by their values, so it is the only one that has to run.
+    """
+    kept = {
+        "linear": home_counts(labelled(raw)),
+        "forest": filter_homes(home_counts(drop_faulty(conform(raw))), forest_homes),
+        "lstm": home_counts(lstm_clean_energy(raw, run_time).rows),
+    }
+    return union_all(
+        sizes.selectExpr(
+            "home_id",
+            f"'{model}' AS model",
+            "n_rows",
+            f"greatest(n_rows - {HISTORY}, 0L) AS n_samples",
+            f"n_rows >= {min_rows(model)} AS eligible",
+            f"greatest({min_rows(model)} - n_rows, 0L) AS rows_short",
+        )
+        for model, sizes in kept.items()
+    )
+
+
+def run_quality_counts(raw: DataFrame, requests: DataFrame, run_time: datetime | None = None) -> DataFrame:
+    """One row per job: rows fetched, selected and cleaned, failed timestamps, and homes cleaned and served."""
+    daily_homes, forest_homes = (requested_homes(requests, name) for name in ("daily", "forest"))
+
+    def count_records() -> DataFrame:
+        parsed = parse_timestamps(labelled(spread(raw)), run_time).withColumn("is_faulty", is_faulty())
+        homes = aggregate(
+            parsed,
+            ["home_id", "home_raw"],
+            n="count(*)",
+            fallback="count_if(ts_source = 'fallback')",
+            untimed="count_if(ts_source != 'full')",
+            sound="count_if(NOT is_faulty)",
+        )
+        listed = homes.join(daily_homes.selectExpr("home_id", "true AS daily"), "home_id", "left").join(
+            forest_homes.selectExpr("home_id AS home_raw", "true AS forest"), "home_raw", "left"
+        )
+        return materialize(listed)
+
+    homes, daily, sequence = concurrently(
+        raw.sparkSession,
+        count_records,
+        lambda: valid_days(daily_clean_readings(raw, run_time).rows, daily_homes),
+        lambda: home_counts(lstm_clean_energy(raw, run_time).rows),
+    )
+    # What each home adds to each job; the two recipes that had to run supply the rest.
+    shares = homes.selectExpr(
+        "home_id",
+        "n",
+        """stack(4, 'daily', if(daily, n, 0), fallback, n,
+                    'linear', n, fallback, n,
+                    'forest', if(forest, n, 0), if(forest, fallback, 0), if(forest, sound, 0),
+                    'lstm', n, untimed, 0L) AS (job, selected, failed, cleaned)""",
+    )
+    for more in (
+        daily.selectExpr("home_id", "'daily' AS job", "true AS has_days"),
+        sequence.selectExpr("home_id", "'lstm' AS job", "n_rows AS cleaned"),
+        raw.sparkSession.sql("SELECT explode(array('daily', 'linear', 'forest', 'lstm')) AS job"),
+    ):
+        shares = shares.unionByName(more, allowMissingColumns=True)
+    sums = {name: f"coalesce(sum({name}), 0L)" for name in ("n", "selected", "failed", "cleaned")}
+    enough = " ".join(f"WHEN '{model}' THEN cleaned >= {min_rows(model)}" for model in ("linear", "forest", "lstm"))
+    return aggregate(
+        aggregate(shares, ["job", "home_id"], has_days="any(has_days)", **sums),
+        ["job"],
+        rows_fetched="sum(n)",
+        rows_selected="sum(selected)",
+        failed_timestamps="sum(failed)",
+        rows_cleaned="sum(cleaned)",
+        homes_cleaned="count_if(cleaned > 0)",
+        homes_done=f"count_if(CASE job {enough} ELSE has_days END)",
+    )
+
+
+def cleaning_comparison(raw: DataFrame, forest_homes: DataFrame, run_time: datetime | None = None) -> DataFrame:
+    """Each home's total consumption under each job's cleaning, and how far these totals lie apart."""
+    daily, linear, forest, sequence = concurrently(
+        raw.sparkSession,
+        lambda: daily_consumption(daily_clean_readings(raw, run_time).rows).selectExpr("*", "daily_consumption AS energy"),
+        lambda: linear_clean_energy(raw, run_time).rows,
+        lambda: forest_clean_energy(raw, forest_homes, run_time).rows,
+        lambda: lstm_clean_energy(raw, run_time).rows,
+    )
+    cleaned = {"daily": daily, "linear": linear, "forest": forest, "lstm": sequence}
+    stacked = union_all(rows.selectExpr("home_id", f"'{job}' AS job", "energy") for job, rows in cleaned.items())
+    totals = {f"{job}_kwh": f"sum(energy) FILTER (WHERE job = '{job}')" for job in cleaned}
+    homes = aggregate(stacked, ["home_id"], n_records="count_if(job = 'linear')", **totals)
+    return derive(homes, spread_kwh=f"greatest({', '.join(totals)}) - least({', '.join(totals)})")

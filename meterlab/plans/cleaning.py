@@ -1,0 +1,123 @@
+"""The cleaning recipe of each job.
+
+The four recipes for raw text differ on purpose, and the order of their steps changes the result.
+They keep resent records, and ``ts_source`` says how each row's time was found.
+"""
+
+from __future__ import annotations
+
+import functools
+from collections.abc import Sequence
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+
+from meterlab.functions.calendar import seconds_between
+from meterlab.functions.numbers import first_number, strict_number
+from meterlab.operators.energy import mask_zero_runs, meter_delta, smooth
+from meterlab.operators.filters import Homes, drop_faulty, filter_consumption, filter_homes
+from meterlab.operators.gaps import fill_across_homes, fill_constants, fill_within_home, interpolate
+from meterlab.operators.quantiles import clip_outliers
+from meterlab.operators.records import conform, parse_measures, parse_timestamps, usable_readings
+from meterlab.operators.series import Series, derive
+from meterlab.runtime import materialize, spread
+from meterlab.schemas import MEASURES, ROW_KEYS, UNKNOWN, WEATHER
+
+# What the sequence job assumes for a missing register (kWh), temperature (Celsius) and humidity (percent).
+SEQUENCE_DEFAULTS = {"reading": 0.0, "temperature": 25.0, "humidity": 50.0}
+
+
+def labelled(raw: DataFrame) -> DataFrame:
+    """Raw records with a ``home_id`` that is never null: records without a home belong to ``Unknown``."""
+    return fill_constants(conform(raw), {"home_id": UNKNOWN})
+
+
+def daily_clean_readings(raw: DataFrame, run_time: datetime | None = None, fill_scope: str = "table") -> Series:
+    """Lenient numbers, forward-filled registers, and registers clamped to fences pooled over all homes.
+
+    ``fill_scope="home"`` stops a home's leading gap from taking the previous home's register.
+    """
+    parsed = parse_measures(parse_timestamps(labelled(spread(raw)), run_time), first_number)
+    filled = _fill(_stored_series(parsed), ["reading"], fill_scope, backward=False)
+    return clip_outliers(filled.checkpoint(), "reading")
+
+
+def linear_clean_energy(raw: DataFrame, run_time: datetime | None = None, fill_scope: str = "table") -> Series:
+    """Strict numbers, fills in both directions, and register differences clamped to pooled fences."""
+    parsed = parse_measures(parse_timestamps(labelled(spread(raw)), run_time), strict_number)
+    filled = _fill(_stored_series(parsed), MEASURES, fill_scope)
+    return clip_outliers(meter_delta(filled).checkpoint(), "energy")
+
+
+def forest_clean_energy(
+    raw: DataFrame,
+    homes: Homes = None,
+    run_time: datetime | None = None,
+    fill_scope: str = "table",
+    zero_runs: str = "leading",
+) -> Series:
+    """The requested homes without their faulty rows; energy is clamped, repaired at idle starts, and smoothed."""
+    selected = filter_homes(conform(spread(raw)).where("home_id IS NOT NULL"), homes)
+    parsed = parse_measures(parse_timestamps(selected, run_time), strict_number)
+    filled = fill_within_home(_fill(_stored_series(parsed, "status"), WEATHER, fill_scope), ["reading"])
+    clamped = clip_outliers(meter_delta(drop_faulty(filled).drop("status")).drop("reading").checkpoint(), "energy")
+    return smooth(interpolate(mask_zero_runs(clamped, scope=zero_runs), "energy"))
+
+
+def lstm_clean_energy(raw: DataFrame, run_time: datetime | None = None) -> Series:
+    """Constant fills and register differences, clamped to pooled fences; negative consumption is then dropped."""
+
+    def parse(records: DataFrame) -> DataFrame:
+        timed = parse_timestamps(spread(records), run_time, date_only=False)
+        return parse_measures(timed, strict_number).selectExpr(*ROW_KEYS, "ts_source", *MEASURES)
+
+    filled = fill_constants(Series.of(labelled(raw)).transform(parse), SEQUENCE_DEFAULTS)
+    clamped = clip_outliers(meter_delta(filled).drop("reading").checkpoint(), "energy")
+    return filter_consumption(clamped, "energy", allow_zero=True)
+
+
+def typed_records(raw: DataFrame) -> DataFrame:
+    """Raw records with standard year-first dates and signed numbers; nothing is filled or dropped.
+
+    ``reason`` is null for a record that can be placed, else ``no_home`` or ``bad_date``.
+    """
+    timed = parse_timestamps(conform(spread(raw)), iso_dates=True)
+    parsed = parse_measures(timed, functools.partial(first_number, signed=True))
+    return derive(parsed, reason="CASE WHEN home_id IS NULL THEN 'no_home' WHEN ts_source = 'fallback' THEN 'bad_date' END")
+
+
+def home_series(readings: DataFrame, *columns: str) -> Series:
+    """The usable typed readings as one series per home, with only ``columns`` beside the row's keys."""
+    return Series.of(usable_readings(readings).selectExpr(*ROW_KEYS, *columns))
+
+
+def interval_energy(readings: DataFrame, *columns: str) -> Series:
+    """Typed readings with the time (``gap_seconds``) and consumption since the previous one, uncleaned."""
+    previous = home_series(readings, "reading", *columns).look_back(
+        1, _ts="lag(ts) OVER ({series})", _reading="lag(reading) OVER ({series})"
+    )
+    return derive(
+        previous, gap_seconds=f"double({seconds_between('_ts', 'ts')})", energy="coalesce(reading - _reading, 0D)"
+    ).drop("_ts", "_reading")
+
+
+def home_clean_energy(readings: DataFrame) -> Series:
+    """Clean typed readings with each home's own fills and fences, so that no home affects another."""
+    filled = fill_within_home(home_series(readings, *MEASURES, "status"), MEASURES)
+    trusted = drop_faulty(fill_constants(filled, dict.fromkeys(WEATHER, 0.0))).drop("status")
+    deltas = derive(meter_delta(trusted, name="raw_energy"), energy="raw_energy").drop("reading")
+    return clip_outliers(deltas, "energy", by=["home_id"])
+
+
+def _stored_series(parsed: DataFrame, *extra: str) -> Series:
+    return Series.of(materialize(parsed.selectExpr(*ROW_KEYS, "home_raw", "ts_source", *MEASURES, *extra)))
+
+
+def _fill(series: Series, columns: Sequence[str], scope: str, backward: bool = True) -> Series:
+    if scope == "table":
+        filled = fill_across_homes(series, columns, backward, by="home_raw")
+    elif scope == "home":
+        filled = fill_within_home(series, columns, backward)
+    else:
+        raise ValueError(f"fill_scope must be 'table' or 'home', not {scope!r}.")
+    return fill_constants(filled.drop("home_raw"), dict.fromkeys(columns, 0.0))

@@ -1,0 +1,59 @@
+"""From samples and fitted forests to predictions, hold-out metrics and importances."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from meterlab.models.forest.importance import importance_report, impurity_importance, permutation_importance
+from meterlab.models.forest.scoring import predict_forest
+from meterlab.models.information import mutual_information
+from meterlab.operators.evaluation import regression_metrics, root_mean_square
+from meterlab.plans.samples import ForestSamples
+from meterlab.runtime import materialize
+from meterlab.schemas import ROW_KEYS
+
+
+@dataclass(frozen=True)
+class ForestData:
+    """The checkpointed samples that every stage of a forest job reads."""
+
+    samples: DataFrame
+    features: list[str]
+
+    @classmethod
+    def of(cls, samples: ForestSamples) -> ForestData:
+        narrow = samples.series.selectExpr(*ROW_KEYS, "sample_no", "n_train", "split", "fold", "lag_1", "x", "y")
+        with_baseline = narrow.totals(train_mean="avg(if(split = 'train', y, NULL))")
+        return cls(materialize(with_baseline.rows), samples.features)
+
+    @property
+    def train(self) -> DataFrame:
+        return self.samples.where("split = 'train'")
+
+    @property
+    def test(self) -> DataFrame:
+        return self.samples.where("split = 'test'")
+
+    def predictions(self, trees: DataFrame) -> DataFrame:
+        """The test rows with ``actual`` and ``predicted``."""
+        return predict_forest(self.test.drop("split", "fold").withColumnRenamed("y", "actual"), trees, self.features)
+
+    def importances(self, trees: DataFrame) -> DataFrame:
+        """Three measures per home and feature. Mutual information uses all rows, permutation the test rows."""
+        return importance_report(
+            impurity_importance(trees),
+            mutual_information(self.samples, self.features),
+            permutation_importance(self.test, trees, self.features),
+        )
+
+
+def holdout_metrics(predictions: DataFrame) -> DataFrame:
+    """Each home's test errors, beside those of predicting its mean train energy or its previous reading."""
+    return regression_metrics(
+        predictions,
+        ["home_id", "n_train"],
+        baseline_rmse=root_mean_square("actual - train_mean"),
+        lag_1_rmse=root_mean_square("actual - lag_1"),
+    )

@@ -1,0 +1,37 @@
+"""Daily consumption beside the weather."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+
+from meterlab.operators.daily import daily_consumption, downsample_dense
+from meterlab.operators.filters import Homes, filter_consumption, filter_homes, filter_months
+from meterlab.operators.gaps import fill_within_home
+from meterlab.operators.quantiles import clip_outliers
+from meterlab.operators.series import Series
+from meterlab.plans.cleaning import daily_clean_readings, typed_records
+from meterlab.runtime import materialize
+from meterlab.schemas import MEASURES, ROW_KEYS
+
+
+def valid_days(readings: DataFrame, homes: Homes = None) -> DataFrame:
+    """The days from January to October on which the register of one of ``homes`` moved."""
+    days = filter_months(daily_consumption(readings))
+    return filter_homes(filter_consumption(days, "daily_consumption", allow_zero=False), homes)
+
+
+def daily_profile(raw: DataFrame, homes: Homes = None, run_time: datetime | None = None) -> DataFrame:
+    """Each home's valid days, in 10-day bins for long histories.
+
+    All homes are cleaned before ``homes`` are picked, because fills and fences span the whole fleet.
+    """
+    return downsample_dense(valid_days(daily_clean_readings(raw, run_time).rows, homes))
+
+
+def independent_daily_profile(raw: DataFrame) -> DataFrame:
+    """The daily profile with each home's own fills and fences, so a home with a high register is not flattened."""
+    typed = materialize(typed_records(raw).selectExpr(*ROW_KEYS, *MEASURES, "reason"))
+    filled = fill_within_home(Series.of(typed.where("reason IS NULL").drop("reason")), ["reading"])
+    return downsample_dense(valid_days(clip_outliers(filled, "reading", by=["home_id"]).rows))

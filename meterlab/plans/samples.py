@@ -1,0 +1,114 @@
+"""Model inputs: cleaned series turned into numbered samples with a chronological split."""
+
+from __future__ import annotations
+
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from meterlab.operators.features import (
+    DIFF_PERIODS,
+    HISTORY,
+    LINEAR_FEATURES,
+    attach_region,
+    feature_matrix,
+    interactions,
+    linear_features,
+    observed_categories,
+    one_hot,
+    sequences,
+)
+from meterlab.operators.ordering import assign_folds, chrono_split, number_samples
+from meterlab.operators.scaling import apply_minmax, fit_minmax
+from meterlab.operators.series import Series, derive
+
+# Fewest samples that a home needs for a model of each kind.
+MIN_SAMPLES = {"linear": 50, "forest": 50, "lstm": 100}
+
+CAUSAL_FEATURES = (*LINEAR_FEATURES, *(f"past_diff_{period}" for period in DIFF_PERIODS))
+SEQUENCE_FEATURES = ("energy", "temperature", "humidity")
+
+
+class ForestSamples(NamedTuple):
+    """Samples whose array ``x`` holds the ``features``; the region flags make that list depend on the data."""
+
+    series: Series
+    features: list[str]
+
+
+def min_rows(model: str) -> int:
+    """Fewest cleaned rows that a home needs for a ``linear``, ``forest`` or ``lstm`` model."""
+    return HISTORY + MIN_SAMPLES[model]
+
+
+def linear_samples(cleaned: Series, periods: tuple[int, ...] = (), causal: bool = False) -> Series:
+    """The rows with a full history, their features and their split, for the homes with enough of them."""
+    return chrono_split(_samples(cleaned, periods, causal).where(f"n_samples >= {MIN_SAMPLES['linear']}"))
+
+
+def home_samples(cleaned: Series) -> Series:
+    """Samples of every home, with differences that do not contain the target, and folds.
+
+    Homes with too few samples to train on stay, with the split ``small``.
+    """
+    split = chrono_split(_samples(cleaned, DIFF_PERIODS, causal=True))
+    return assign_folds(derive(split, split=f"if(n_samples < {MIN_SAMPLES['linear']}, 'small', split)"))
+
+
+def forest_samples(
+    cleaned: Series,
+    regions: DataFrame,
+    temperature_region: str = "Hills",
+    weekday_region: str = "Plains",
+    causal: bool = False,
+) -> ForestSamples:
+    """The linear samples plus differences, region flags, two regional interactions and folds.
+
+    ``region_temp`` is the temperature in ``temperature_region`` and ``region_weekday`` the weekday flag
+    in ``weekday_region``; both are 0 elsewhere. ``causal`` keeps the target out of the differences.
+    """
+    names = observed_categories(attach_region(cleaned.rows.select("home_id").distinct(), regions), "region")
+    located = attach_region(assign_folds(linear_samples(cleaned, DIFF_PERIODS, causal)), regions)
+    flagged = one_hot(located, "region", names, packed_as="region_flags")
+    flagged = one_hot(flagged, "region", [temperature_region], packed_as="_temperature_flag")
+    flagged = one_hot(flagged, "region", [weekday_region], packed_as="_weekday_flag")
+    products = {
+        "region_temp": ("temperature", "_temperature_flag[0]"),
+        "region_weekday": ("is_weekday", "_weekday_flag[0]"),
+    }
+    table = interactions(flagged, products).drop("_temperature_flag", "_weekday_flag")
+
+    differences = [f"{'past_' if causal else ''}diff_{period}" for period in DIFF_PERIODS]
+    named = [*LINEAR_FEATURES, *differences, *products]
+    packed = feature_matrix(table, named).withColumns(
+        {"x": F.expr("concat(x, CAST(region_flags AS ARRAY<DOUBLE>))"), "region_names": F.lit(names).cast("array<string>")}
+    )
+    return ForestSamples(packed, [*named, *(f"region_{name}" for name in names)])
+
+
+def causal_forest_samples(cleaned: Series) -> ForestSamples:
+    """`home_samples` as forest inputs. No feature contains the row's own energy, so scores are forecast accuracy."""
+    return ForestSamples(feature_matrix(home_samples(cleaned), CAUSAL_FEATURES), list(CAUSAL_FEATURES))
+
+
+def sequence_scalers(cleaned: Series) -> DataFrame:
+    """The min-max scalers of the homes with enough rows for a sequence model."""
+    return fit_minmax(cleaned.rows, SEQUENCE_FEATURES).where(f"n_rows >= {min_rows('lstm')}")
+
+
+def sequence_samples(cleaned: Series, scalers: DataFrame) -> Series:
+    """Scaled input sequences ``x`` with the next energy ``y``, for the homes in ``scalers``."""
+    scaled = apply_minmax(cleaned.drop("ts_source"), scalers, SEQUENCE_FEATURES)
+    windows = sequences(number_samples(scaled), SEQUENCE_FEATURES).drop(*SEQUENCE_FEATURES)
+    return _after_history(windows)
+
+
+def _samples(cleaned: Series, periods: tuple[int, ...], causal: bool) -> Series:
+    # Numbering comes first because the rows are narrow then.
+    return _after_history(linear_features(number_samples(cleaned.drop("ts_source")), periods, causal))
+
+
+def _after_history(numbered: Series) -> Series:
+    complete = numbered.where(f"sample_no >= {HISTORY}")
+    return derive(complete, sample_no=f"sample_no - {HISTORY}", n_samples=f"n_samples - {HISTORY}")

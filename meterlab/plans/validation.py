@@ -1,0 +1,59 @@
+"""Measuring models on rows that they were not fitted on."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from meterlab.models.linear import predict_linear, solve, summarize
+from meterlab.models.lstm.network import Network
+from meterlab.models.lstm.scoring import predict_lstm
+from meterlab.models.lstm.training import EPOCHS, fit_lstm
+from meterlab.operators.evaluation import METRICS, regression_metrics, root_mean_square
+from meterlab.operators.ordering import FOLDS, chrono_split
+from meterlab.operators.scaling import invert_minmax, unscaled
+from meterlab.operators.series import Series, derive
+from meterlab.plans.samples import SEQUENCE_FEATURES, sequence_samples, sequence_scalers
+from meterlab.runtime import materialize
+
+
+def cross_validate_linear(samples: Series, folds: int = FOLDS) -> DataFrame:
+    """Per home and fold, the errors on that fold of a model fitted on the home's other folds."""
+    train = samples.where("split = 'train'").checkpoint()
+    others = f"array_remove(sequence(1, {folds}), fold)"
+    metrics = _refit_and_score(train, "fold", others, n_train="max(n_train)")
+    return metrics.selectExpr("home_id", "fold", "n_train - n_test AS n_fit", "n_test AS n_held", *METRICS)
+
+
+def backtest_linear(samples: Series, first_percent: int = 50, step: int = 10) -> DataFrame:
+    """Per home and ``train_percent``, the errors on the next ``step`` percent of a model fitted on the rows before."""
+    # The highest multiple of the step whose share of the home's rows ends before this row.
+    percent = f"int((100 * (sample_no + 1) - 1) DIV (n_samples * {step})) * {step}"
+    sliced = derive(samples, train_percent=f"greatest({percent}, {first_percent - step})").checkpoint()
+    later = f"filter(sequence({first_percent}, 99, {step}), percent -> percent > train_percent)"
+    metrics = _refit_and_score(sliced, "train_percent", later, n_fit="min(sample_no)", first_ts="min(ts)")
+    return metrics.selectExpr("home_id", "train_percent", "n_fit", "n_test AS n_held", "first_ts", *METRICS)
+
+
+def holdout_lstm(cleaned: Series, network: Network = Network(), epochs: int = EPOCHS) -> DataFrame:
+    """Per home, the errors in kWh of a network trained on its earlier sequences, beside predicting their mean."""
+    scalers = materialize(sequence_scalers(cleaned))
+    split = chrono_split(sequence_samples(cleaned, scalers)).totals(mean_y="avg(if(split = 'train', y, NULL))")
+    samples = materialize(invert_minmax(split, scalers, "energy", actual="y", train_mean="mean_y").rows)
+    train = derive(samples.where("split = 'train'"), n_samples="n_train")
+    outputs = predict_lstm(samples.where("split = 'test'"), fit_lstm(train, SEQUENCE_FEATURES, network, epochs))
+    return regression_metrics(
+        derive(outputs, predicted=unscaled("predicted")),
+        ["home_id", "n_train"],
+        baseline_rmse=root_mean_square("actual - train_mean"),
+    )
+
+
+def _refit_and_score(samples: Series, part: str, used_for: str, /, **extra: str) -> DataFrame:
+    """Score each ``part`` of a home by a model of the parts that list it in the SQL array ``used_for``.
+
+    Each part's rows are summarised once, however many fits use them.
+    """
+    key = ["home_id", part]
+    summaries = derive(summarize(samples.rows, by=key), **{part: f"explode({used_for})"})
+    scored = predict_linear(samples, solve(summaries, by=key), on=key).rows
+    return regression_metrics(scored.withColumnRenamed("energy", "actual"), key, **extra)

@@ -1,0 +1,5 @@
+"""Ready-made queries. Each takes a session and a folder of ``<table>.parquet`` inputs and returns a DataFrame.
+
+Queries that run a job write its tables to a fresh folder under ``spark.checkpoint.dir``. The folder ``sql``
+states most results a second time in plain DuckDB SQL, which the tests compare with the queries.
+"""

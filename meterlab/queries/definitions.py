@@ -1,0 +1,39 @@
+"""Plain SQL definitions of the queries, in DuckDB's dialect.
+
+Each file in ``sql`` is one SELECT over the input tables and over the definitions that its
+``-- uses:`` line names. ``a(b=c)`` there means the definition ``a`` with ``c`` in place of its input ``b``.
+The definitions favour clarity over scale, and serve as the specification in the tests.
+"""
+
+from __future__ import annotations
+
+import re
+from importlib import resources
+
+FOLDER = resources.files(__package__) / "sql"
+
+
+def names() -> set[str]:
+    """The names of all definitions, including steps that only other definitions use."""
+    return {file.name.removesuffix(".sql") for file in FOLDER.iterdir() if file.name.endswith(".sql")}
+
+
+def statement(name: str) -> str:
+    """One self-contained statement for the named definition."""
+    return _select(name, {})
+
+
+def _select(name: str, steps: dict[str, str]) -> str:
+    _add_step(name, steps)
+    return "WITH " + ",\n".join(f"{step} AS (\n{text}\n)" for step, text in steps.items()) + f"\nSELECT * FROM {name}"
+
+
+def _add_step(name: str, steps: dict[str, str]) -> None:
+    text = (FOLDER / f"{name}.sql").read_text(encoding="utf-8").strip()
+    uses = "".join(re.findall(r"^-- uses: (.*)", text, re.MULTILINE))
+    for used, replaced, replacement in re.findall(r"(\w+)(?:\((\w+)=(\w+)\))?", uses):
+        if replaced:
+            steps[used] = _select(used, {replaced: statement(replacement)})
+        elif used not in steps:
+            _add_step(used, steps)
+    steps[name] = text

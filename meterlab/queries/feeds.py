@@ -1,0 +1,42 @@
+"""Queries over the log of feed responses."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from meterlab.jobs.feeds import fetch_snapshot, ingest_responses, merge_responses, newest_per_feed, refresh_profile
+from meterlab.queries.inputs import RUN_TIME, feed_responses
+from meterlab.runtime import scratch_path, spread
+from meterlab.sources.connector import recorded_transport
+from meterlab.sources.envelope import open_envelopes
+from meterlab.streaming.job import deliveries
+
+
+def feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A verdict for every response, so that outages and broken exports show before a job uses them."""
+    opened = open_envelopes(spread(feed_responses(spark, data_dir)))
+    return opened.selectExpr("response_id", "feed_url", "verdict", "n_records")
+
+
+def feed_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the records of the accepted responses as text, and quarantine the other responses."""
+    return ingest_responses(feed_responses(spark, data_dir), scratch_path(spark, "ingest"))
+
+
+def feed_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge overlapping snapshots, load by load, into one row per reading with its latest correction."""
+    output = scratch_path(spark, "merge")
+    for load in deliveries(feed_responses(spark, data_dir), "response_id", count=2):
+        readings = merge_responses(load, output)
+    return readings
+
+
+def feed_to_daily_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily profile of every home, straight from each feed's newest accepted snapshot."""
+    return refresh_profile(feed_responses(spark, data_dir), scratch_path(spark, "feed-profile"), RUN_TIME)
+
+
+def feed_fetch_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the connector over all feeds, each answering with its newest logged response, and return their records."""
+    feeds = newest_per_feed(feed_responses(spark, data_dir)).select("feed_url", "http_status", "body")
+    return fetch_snapshot(feeds, scratch_path(spark, "fetch"), recorded_transport)

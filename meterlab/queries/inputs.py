@@ -1,0 +1,46 @@
+"""The inputs that several queries start from."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from meterlab.operators.features import attach_region
+from meterlab.operators.filters import filter_homes
+from meterlab.operators.series import Rows, Series
+from meterlab.plans.cleaning import home_clean_energy
+from meterlab.plans.samples import home_samples
+from meterlab.sources.tables import read_table, requested_homes
+
+# The time given to records with an unreadable date. It is fixed so that query results are repeatable.
+RUN_TIME = datetime(2024, 2, 1)
+
+
+def raw_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "raw_readings")
+
+
+def meter_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "meter_readings")
+
+
+def feed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "feed_responses")
+
+
+def home_list(spark: SparkSession, data_dir: str, list_name: str) -> DataFrame:
+    return requested_homes(read_table(spark, data_dir, "home_requests"), list_name)
+
+
+def with_region(data: Rows, data_dir: str) -> Rows:
+    return attach_region(data, read_table(data.sparkSession, data_dir, "home_regions"))
+
+
+def cleaned_homes(spark: SparkSession, data_dir: str, homes: DataFrame | None = None) -> Series:
+    """The typed fleet, cleaned home by home. Homes are independent, so ``homes`` can be picked first."""
+    return home_clean_energy(filter_homes(meter_readings(spark, data_dir), homes))
+
+
+def home_features(spark: SparkSession, data_dir: str, homes: DataFrame | None = None) -> Series:
+    return home_samples(cleaned_homes(spark, data_dir, homes))

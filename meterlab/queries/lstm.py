@@ -1,0 +1,56 @@
+"""Queries that prepare, train, evaluate and apply the recurrent networks."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from meterlab.jobs.lstm import SequenceStores, forecast_from_store, run_lstm
+from meterlab.operators.series import Series
+from meterlab.plans.cleaning import lstm_clean_energy
+from meterlab.plans.samples import sequence_samples, sequence_scalers
+from meterlab.plans.validation import holdout_lstm
+from meterlab.queries.inputs import RUN_TIME, raw_readings
+from meterlab.runtime import scratch_path
+from meterlab.schemas import ROW_KEYS
+from meterlab.sources.store import save_scalers
+
+
+def lstm_scaler_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and store the min-max scaler of every home with enough rows for a network, and read them back."""
+    return save_scalers(sequence_scalers(_cleaned(spark, data_dir)), scratch_path(spark, "scalers"))
+
+
+def lstm_sequence_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each home's scaled series cut into 24-step inputs, each with the next energy as its target."""
+    cleaned = _cleaned(spark, data_dir)
+    return sequence_samples(cleaned, sequence_scalers(cleaned)).rows.selectExpr(*ROW_KEYS, "x", "y")
+
+
+def lstm_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the sequence job: train and store one network and scaler per home, and give its losses."""
+    return run_lstm(raw_readings(spark, data_dir), _new_stores(spark), RUN_TIME)
+
+
+def lstm_holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors in kWh of each home's network on a chronological hold-out, as for the other two models."""
+    return holdout_lstm(_cleaned(spark, data_dir))
+
+
+def lstm_next_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The consumption of each home's next reading, from its stored network and scaler."""
+    forecast = forecast_from_store(raw_readings(spark, data_dir), _new_stores(spark), 1, RUN_TIME)
+    return forecast.selectExpr("home_id", "last_row_id", "last_ts", "data_min", "data_max", "scaled", "predicted")
+
+
+def lstm_recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each home's next 24 readings, from feeding its stored network's outputs back in as history."""
+    forecast = forecast_from_store(raw_readings(spark, data_dir), _new_stores(spark), 24, RUN_TIME)
+    return forecast.selectExpr("home_id", "step", "ts", "scaled", "predicted", "cum_predicted")
+
+
+def _cleaned(spark: SparkSession, data_dir: str) -> Series:
+    return lstm_clean_energy(raw_readings(spark, data_dir), RUN_TIME)
+
+
+def _new_stores(spark: SparkSession) -> SequenceStores:
+    return SequenceStores.under(spark, scratch_path(spark, "lstm"))

@@ -1,0 +1,106 @@
+"""Queries that follow each typed meter through time: consumption, gaps, faults and coverage."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from meterlab.functions.status import is_faulty
+from meterlab.operators import daily, gaps
+from meterlab.operators.energy import MIN_ZERO_RUN, mask_zero_runs, smooth, stretches
+from meterlab.operators.ordering import order_series
+from meterlab.operators.quantiles import with_quantiles
+from meterlab.operators.records import usable_readings
+from meterlab.operators.series import Running, aggregate, derive
+from meterlab.plans.cleaning import home_series, interval_energy
+from meterlab.plans.samples import CAUSAL_FEATURES
+from meterlab.queries.inputs import cleaned_homes, home_features, meter_readings
+from meterlab.schemas import MEASURES, ROW_KEYS, WEATHER
+
+# Clamping that changes a value by less than this many kWh is rounding.
+JUMP_TOLERANCE = 1e-6
+
+
+def meter_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each home's readings in time order, with the time and consumption since the previous one."""
+    deltas = order_series(interval_energy(meter_readings(spark, data_dir)))
+    return deltas.rows.selectExpr(*ROW_KEYS, "seq", "reading", "gap_seconds", "energy")
+
+
+def fill_within_home(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing registers and weather filled from the same home's neighbouring readings."""
+    n_missing = " + ".join(f"int({measure} IS NULL)" for measure in MEASURES)
+    series = derive(home_series(meter_readings(spark, data_dir), *MEASURES, "status"), missing_before=n_missing)
+    filled = gaps.fill_within_home(series, MEASURES).rows
+    return filled.selectExpr(*ROW_KEYS, *MEASURES, "status", f"missing_before - ({n_missing}) AS n_filled")
+
+
+def interpolate_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing registers and weather bridged by straight lines between the home's known values."""
+    bridged = gaps.interpolate(home_series(meter_readings(spark, data_dir), *MEASURES), MEASURES)
+    return bridged.rows.selectExpr(*ROW_KEYS, *MEASURES)
+
+
+def zero_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every long stretch without consumption, the sign of a stuck meter or an empty home."""
+    runs = stretches(interval_energy(meter_readings(spark, data_dir)), "energy = 0").where(f"n_rows >= {MIN_ZERO_RUN}")
+    return runs.selectExpr(
+        "first_row_id", "home_id", "start_ts", "end_ts", "n_rows", "is_leading", "next_ts IS NULL AS is_open"
+    )
+
+
+def repair_zero_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consumption with every long run of zeros replaced by interpolated values, and then smoothed."""
+    deltas = interval_energy(meter_readings(spark, data_dir)).selectExpr(*ROW_KEYS, "energy", "energy AS repaired")
+    masked = derive(mask_zero_runs(deltas, scope="all", column="repaired"), masked="repaired IS NULL")
+    smoothed = smooth(derive(gaps.interpolate(masked, "repaired"), smoothed="repaired"), "smoothed")
+    return smoothed.rows.selectExpr(*ROW_KEYS, "energy", "masked", "repaired", "smoothed")
+
+
+def fault_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consecutive faulty readings as episodes with a start, an end and a time of recovery."""
+    flagged = home_series(meter_readings(spark, data_dir), "status").withColumns({"is_faulty": is_faulty()})
+    # Only a fault's own status is needed, which keeps long messages out of the shuffle.
+    episodes = stretches(derive(flagged, status="if(is_faulty, status, NULL)"), "is_faulty", first_status="status")
+    return episodes.selectExpr(
+        "first_row_id", "home_id", "first_status", "start_ts", "end_ts", "n_rows", "next_ts AS recovered_ts"
+    )
+
+
+def home_clean_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Interval consumption cleaned with each home's own fills and fences."""
+    return cleaned_homes(spark, data_dir).rows.selectExpr(*ROW_KEYS, *WEATHER, "raw_energy", "energy")
+
+
+def register_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register rollbacks and jumps, which clamping would otherwise hide from meter maintenance."""
+    kind = f"CASE WHEN raw_energy < 0 THEN 'rollback' WHEN raw_energy - energy > {JUMP_TOLERANCE} THEN 'jump' END"
+    judged = cleaned_homes(spark, data_dir).rows.selectExpr(*ROW_KEYS, f"{kind} AS kind", "raw_energy", "energy")
+    return judged.where("kind IS NOT NULL")
+
+
+def home_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features for scoring and retraining the typed fleet; none of them contains the target."""
+    return home_features(spark, data_dir).rows.selectExpr(*ROW_KEYS, "energy", *CAUSAL_FEATURES, "split", "fold")
+
+
+def daily_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every home's consumption and mean weather for each day, uncleaned."""
+    return daily.daily_consumption(usable_readings(meter_readings(spark, data_dir)))
+
+
+def home_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long and how regularly each home has reported, which matters because lags count readings."""
+    pauses = interval_energy(meter_readings(spark, data_dir)).selectExpr(*ROW_KEYS, "nullif(gap_seconds, 0D) AS pause")
+    by_arrival = with_quantiles(pauses, "pause", {"median_pause": 0.5}).regroup(["home_id"], ["row_id"])
+    return aggregate(
+        by_arrival.running(latest_so_far=Running("max", "ts")).rows,
+        ["home_id"],
+        n_readings="count(*)",
+        n_times="count(pause) + 1",
+        n_days="count(DISTINCT date(ts))",
+        first_ts="min(ts)",
+        last_ts="max(ts)",
+        median_gap_seconds="max(median_pause)",
+        max_gap_seconds="max(pause)",
+        n_late="count_if(ts < latest_so_far)",
+    )

@@ -1,0 +1,95 @@
+"""Queries over raw feed records: parsing, each job's cleaning, the daily profile and audits."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from meterlab.functions.numbers import first_number, strict_number
+from meterlab.jobs.daily import run_daily
+from meterlab.jobs.feeds import conform_records
+from meterlab.operators import records
+from meterlab.plans import audits, cleaning
+from meterlab.plans.profiles import independent_daily_profile
+from meterlab.queries.inputs import RUN_TIME, home_list, raw_readings
+from meterlab.runtime import scratch_path, spread
+from meterlab.schemas import MEASURES, ROW_KEYS, WEATHER
+from meterlab.sources.tables import read_table
+
+
+def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record's day-first timestamp, and which fallback it needed."""
+    parsed = records.parse_timestamps(spread(raw_readings(spark, data_dir)), RUN_TIME)
+    return parsed.selectExpr("row_id", "ts", "ts_source")
+
+
+def parse_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record's register and weather, read both as the first number found and as a strict number."""
+    parsers = {"first": first_number, "strict": strict_number}
+    numbers = [parse(f"{name}_raw").alias(f"{name}_{way}") for way, parse in parsers.items() for name in MEASURES]
+    return spread(raw_readings(spark, data_dir)).select("row_id", *numbers)
+
+
+def conform_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw records as a typed table with standard dates and signed numbers; the unplaceable are quarantined."""
+    return conform_records(raw_readings(spark, data_dir), scratch_path(spark, "conform"))
+
+
+def daily_clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily job's cleaned registers."""
+    return cleaning.daily_clean_readings(raw_readings(spark, data_dir), RUN_TIME).rows.selectExpr(*ROW_KEYS, *MEASURES)
+
+
+def linear_clean_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The linear job's cleaned interval consumption."""
+    cleaned = cleaning.linear_clean_energy(raw_readings(spark, data_dir), RUN_TIME)
+    return cleaned.rows.selectExpr(*ROW_KEYS, *MEASURES, "energy")
+
+
+def forest_clean_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forest job's cleaned and smoothed interval consumption, for the homes on its list."""
+    cleaned = cleaning.forest_clean_energy(raw_readings(spark, data_dir), home_list(spark, data_dir, "forest"), RUN_TIME)
+    return cleaned.rows.selectExpr(*ROW_KEYS, *WEATHER, "energy")
+
+
+def lstm_clean_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sequence job's cleaned, never negative interval consumption."""
+    cleaned = cleaning.lstm_clean_energy(raw_readings(spark, data_dir), RUN_TIME)
+    return cleaned.rows.selectExpr(*ROW_KEYS, *WEATHER, "energy")
+
+
+def daily_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the daily job: daily consumption beside mean weather for the homes on its list."""
+    homes = home_list(spark, data_dir, "daily")
+    return run_daily(raw_readings(spark, data_dir), scratch_path(spark, "daily"), homes, RUN_TIME)
+
+
+def daily_profile_per_home(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily profile of every home with its own fills and fences, so high registers do not vanish."""
+    return independent_daily_profile(raw_readings(spark, data_dir))
+
+
+def home_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per home, its records and those with bad times, bad numbers, faults or repeats."""
+    return audits.home_quality_counts(raw_readings(spark, data_dir))
+
+
+def run_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per job, the rows fetched, selected and cleaned, the failed timestamps and the homes served."""
+    requests = read_table(spark, data_dir, "home_requests")
+    return audits.run_quality_counts(raw_readings(spark, data_dir), requests, RUN_TIME)
+
+
+def training_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per home and model, how many samples training would get and whether they are enough."""
+    return audits.training_eligibility(raw_readings(spark, data_dir), home_list(spark, data_dir, "forest"), RUN_TIME)
+
+
+def missing_homes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requested homes that the daily or forest job gives no result for, and why."""
+    requests = read_table(spark, data_dir, "home_requests")
+    return audits.unserved_requests(raw_readings(spark, data_dir), requests, RUN_TIME)
+
+
+def cleaning_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the four jobs' cleaning rules disagree about each home's total consumption."""
+    return audits.cleaning_comparison(raw_readings(spark, data_dir), home_list(spark, data_dir, "forest"), RUN_TIME)

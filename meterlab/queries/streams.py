@@ -1,0 +1,58 @@
+"""The streaming jobs, each backfilled from its archived table in several batches with a restart between them."""
+
+from __future__ import annotations
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from meterlab.queries.inputs import RUN_TIME, feed_responses, meter_readings, raw_readings
+from meterlab.sources.tables import read_table
+from meterlab.streaming import arrivals, summaries
+from meterlab.streaming.job import replay
+
+
+def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land feed responses as they arrive, and give each feed's health."""
+    return replay(feed_responses(spark, data_dir), "response_id", summaries.feed_ingest_job).selectExpr(
+        "feed_url",
+        "n_responses",
+        "n_rejected",
+        "n_records",
+        "newest.verdict AS last_verdict",
+        "newest_ok.fetched_at AS last_ok_at",
+        "newest_ok.n_records AS last_ok_records",
+    )
+
+
+def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily counts of bad values and faults per region, kept as raw records arrive."""
+    regions = read_table(spark, data_dir, "home_regions")
+    job = partial(summaries.quality_monitor_job, regions=regions, run_time=RUN_TIME)
+    return replay(raw_readings(spark, data_dir), "row_id", job)
+
+
+def stream_daily_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily consumption and weather, kept current as readings arrive; late ones correct their day."""
+    return replay(meter_readings(spark, data_dir), "row_id", summaries.daily_consumption_job)
+
+
+def stream_home_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current row per home with its latest status and last good register."""
+    return replay(meter_readings(spark, data_dir), "row_id", summaries.home_state_job)
+
+
+def stream_meter_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Interval consumption emitted as each reading arrives, with those too late to use marked."""
+    return replay(meter_readings(spark, data_dir), "row_id", arrivals.meter_deltas_job)
+
+
+def stream_stuck_meters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One alert as soon as a home has reported ten readings in a row without consumption."""
+    return replay(meter_readings(spark, data_dir), "row_id", arrivals.stuck_meters_job)
+
+
+def stream_linear_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arriving readings scored by their home's deployed linear model, on features built as they come."""
+    job = partial(arrivals.linear_scoring_job, models=read_table(spark, data_dir, "deployed_linear"))
+    return replay(meter_readings(spark, data_dir), "row_id", job)

@@ -1,0 +1,115 @@
+"""Fetching many authenticated feeds in parallel, from the executors."""
+
+from __future__ import annotations
+
+import base64
+import http.client
+import os
+import urllib.error
+import urllib.request
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, field
+from datetime import datetime
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+from meterlab.runtime import materialize, task_count
+from meterlab.sources.envelope import accepted_records
+
+TIMEOUT_SECONDS = 30
+
+# Takes a feed's row, the request headers and the timeout; returns the HTTP status and the body.
+Transport = Callable[[dict, dict[str, str], float], tuple[int | None, str | None]]
+
+
+@dataclass(frozen=True)
+class Credentials:
+    """A user and password for HTTP Basic authentication."""
+
+    user: str
+    password: str = field(repr=False)
+
+    @classmethod
+    def configured(cls, spark: SparkSession) -> Credentials | None:
+        """From ``spark.meterlab.feed.user`` and ``.password``, or ``METERLAB_FEED_USER`` and ``_PASSWORD``."""
+        user, password = (
+            spark.conf.get(f"spark.meterlab.feed.{name}", None) or os.environ.get(f"METERLAB_FEED_{name.upper()}")
+            for name in ("user", "password")
+        )
+        return cls(user, password or "") if user else None
+
+    def headers(self) -> dict[str, str]:
+        token = base64.b64encode(f"{self.user}:{self.password}".encode()).decode()
+        return {"Authorization": f"Basic {token}"}
+
+
+def http_transport(feed: dict, headers: dict[str, str], timeout: float) -> tuple[int | None, str | None]:
+    """GET the feed's address. A timeout or a broken connection gives no status."""
+    try:
+        request = urllib.request.Request(feed["feed_url"])
+        for name, value in headers.items():
+            # Credentials must not follow a redirect to another host.
+            request.add_unredirected_header(name, value)
+        with urllib.request.urlopen(request, timeout=timeout) as response:
+            return response.status or 200, response.read().decode("utf-8-sig", errors="replace")
+    except urllib.error.HTTPError as error:
+        return error.code, None
+    except (OSError, ValueError, http.client.HTTPException):
+        return None, None
+
+
+def recorded_transport(feed: dict, headers: dict[str, str], timeout: float) -> tuple[int | None, str | None]:
+    """Answer with the ``http_status`` and ``body`` in the feed's own row, to replay a log without a network."""
+    return feed["http_status"], feed["body"]
+
+
+def fetch_feeds(
+    feeds: DataFrame,
+    auth: Credentials | None = None,
+    timeout: float = TIMEOUT_SECONDS,
+    transport: Transport = http_transport,
+) -> DataFrame:
+    """Fetch each distinct ``feed_url`` and return the answers in the shape of the response log.
+
+    A failing feed does not affect the others. The answers are checkpointed, so later steps and
+    lost executors do not repeat finished requests. ``auth`` defaults to the configured credentials.
+    """
+    spark = feeds.sparkSession
+    auth = auth or Credentials.configured(spark)
+    headers = auth.headers() if auth else {}
+    answer = pa.schema([("feed_url", pa.string()), ("http_status", pa.int32()), ("body", pa.string())])
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for feed in batch.to_pylist():
+                status, body = transport(feed, headers, timeout)
+                yield pa.record_batch([[feed["feed_url"]], [status], [body]], schema=answer)
+
+    fetched_at = f"TIMESTAMP_NTZ '{datetime.now().isoformat(' ')}'"
+    answers = (
+        feeds.repartition(task_count(spark), "feed_url")
+        .dropDuplicates(["feed_url"])
+        .mapInArrow(fetch, "feed_url STRING, http_status INT, body STRING")
+    )
+    return materialize(
+        answers.selectExpr(
+            f"xxhash64(feed_url, {fetched_at}) AS response_id",
+            "feed_url",
+            f"{fetched_at} AS fetched_at",
+            "http_status",
+            "body",
+        )
+    )
+
+
+def read_feed(
+    spark: SparkSession,
+    urls: Sequence[str],
+    auth: Credentials | None = None,
+    timeout: float = TIMEOUT_SECONDS,
+    transport: Transport = http_transport,
+) -> DataFrame:
+    """Raw readings straight from the feeds at ``urls``; any failed feed is an error."""
+    feeds = spark.createDataFrame(pa.table({"feed_url": pa.array(urls, pa.string())}))
+    return accepted_records(fetch_feeds(feeds, auth, timeout, transport), order=["feed_url"])

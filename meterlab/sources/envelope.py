@@ -1,0 +1,99 @@
+"""Feed responses: JSON envelopes of the form ``{"data": [record, ...]}``."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from meterlab.operators.ordering import order_series
+from meterlab.operators.series import Series, derive, quoted
+from meterlab.runtime import materialize, spread
+from meterlab.schemas import FEED_MEMBERS, TEXT_COLUMNS
+
+RECORD = "STRUCT<" + ", ".join(f"{quoted(member)}: STRING" for member in FEED_MEMBERS) + ">"
+STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+NUMERIC_MEMBER = rf'("(?:{"|".join(FEED_MEMBERS)})"\s*+:\s*+)({JSON_NUMBER})(?=\s*+[,}}])'
+
+
+class FeedError(RuntimeError):
+    """A response that a job depends on failed validation."""
+
+
+def open_envelopes(responses: DataFrame) -> DataFrame:
+    """Add each response's ``verdict`` and, if that is ``ok``, its ``records``. Works on streams too.
+
+    The other verdicts, in order of precedence: ``bad_status`` unless the HTTP status is 200,
+    ``bad_json`` unless the body is exactly one JSON value, and ``no_data`` unless that value is an
+    object with an array named ``data``.
+    """
+    # Quoting numbers keeps their text; the JSON reader would turn 12345678.5 into 1.23456785E7.
+    prepared = derive(
+        responses,
+        _text=f"""if(http_status = 200, regexp_replace(body, r'{NUMERIC_MEMBER}', '$1"$2"'), NULL)""",
+        _seal="string(xxhash64(body))",
+    )
+    # The reader also ignores whatever follows the first value. In an array that ends with a seal,
+    # the body is one value exactly if the seal comes out as the second element.
+    sealed = """concat('[', _text, ',{"_seal":"', _seal, '"}]')"""
+    parsed = derive(
+        prepared, _pair=f"from_json({sealed}, 'ARRAY<STRUCT<data: ARRAY<{RECORD}>, _seal: STRING>>', {STRICT_JSON})"
+    )
+    typical = derive(parsed, _records="if(size(_pair) = 2 AND get(_pair, 1)._seal = _seal, _pair[0].data, NULL)")
+
+    # Only bodies that are not a plain array of objects are parsed again, element by element.
+    loose = derive(typical, _values=f"if(_records IS NULL, from_json({sealed}, 'ARRAY<STRING>', {STRICT_JSON}), NULL)")
+    judged = derive(loose, _well_formed="(size(_values) = 2 AND contains(get(_values, 1), _seal)) <=> true")
+    mixed = f"""zip_with(
+        from_json(_text, 'data ARRAY<STRING>', {STRICT_JSON}).data,
+        coalesce(try_variant_get(try_parse_json(_text), '$.data', 'ARRAY<VARIANT>'), array()),
+        (element, typed) -> if(schema_of_variant(typed) <=> 'STRING', NULL, from_json(element, '{RECORD}')))"""
+    opened = derive(judged, records=f"if(_well_formed, {mixed}, _records)")
+    verdict = """CASE WHEN NOT http_status <=> 200 THEN 'bad_status' WHEN records IS NOT NULL THEN 'ok'
+                      WHEN _well_formed THEN 'no_data' ELSE 'bad_json' END"""
+    return derive(opened, verdict=verdict, n_records="bigint(array_size(records))").drop(
+        "_text", "_seal", "_pair", "_records", "_values", "_well_formed"
+    )
+
+
+def feed_records(opened: DataFrame, keep: Sequence[str] = ("response_id", "feed_url", "fetched_at")) -> DataFrame:
+    """One row of text columns per record of the accepted responses, numbered from 0 by ``record_no``."""
+    # The outer form stops the optimizer from adding a filter that would parse each body again.
+    exploded = opened.selectExpr(*keep, "posexplode_outer(records) AS (record_no, record)")
+    members = [f"record.{quoted(member)} AS {column}" for member, column in FEED_MEMBERS.items()]
+    return exploded.where("record_no IS NOT NULL").selectExpr(keep[0], "record_no", *keep[1:], *members)
+
+
+def read_response_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Saved JSON responses, one per file, in the shape of the response log.
+
+    A file's ``response_id`` is a hash of its path and content, so it is the same in every run.
+    """
+    return spark.read.text(paths if isinstance(paths, str) else list(paths), wholetext=True).selectExpr(
+        "xxhash64(_metadata.file_path, value) AS response_id",
+        "_metadata.file_path AS feed_url",
+        "CAST(_metadata.file_modification_time AS TIMESTAMP_NTZ) AS fetched_at",
+        "200 AS http_status",
+        "value AS body",
+    )
+
+
+def accepted_records(responses: DataFrame, order: Sequence[str] = ("response_id",)) -> DataFrame:
+    """The records of ``responses`` as raw readings, or `FeedError` if any response is rejected.
+
+    ``row_id`` follows the responses' ``order``, then the position within the response.
+    """
+    opened = materialize(open_envelopes(spread(responses)).drop("body"))
+    rejected = opened.where("verdict != 'ok'").select("feed_url", "verdict").first()
+    if rejected:
+        raise FeedError(f"The response of {rejected.feed_url} was rejected: {rejected.verdict}.")
+    ranks = order_series(Series.whole(opened.select(*{"response_id", *order}), order), "_rank").rows
+    records = feed_records(opened.join(ranks.select("response_id", "_rank"), "response_id"), ["_rank"])
+    return records.select(F.expr("shiftleft(_rank - 1, 31) + record_no AS row_id"), *TEXT_COLUMNS)
+
+
+def read_envelope(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Raw readings from JSON files, in the order of their paths; a file without records in ``data`` is an error."""
+    return accepted_records(read_response_files(spark, paths), order=["feed_url"])

@@ -1,0 +1,23 @@
+"""Parquet inputs, always read with their declared schema: a column absent from the files is null."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from meterlab.schemas import TABLES
+
+
+def read_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Read the file or folder at ``path`` as the named kind of table."""
+    return spark.read.schema(TABLES[table]).parquet(path)
+
+
+def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Read ``<table>.parquet`` from a folder of tables."""
+    return read_parquet(spark, f"{data_dir}/{table}.parquet", table)
+
+
+def requested_homes(requests: DataFrame, list_name: str) -> DataFrame:
+    """The distinct, non-null homes on one request list."""
+    return requests.where(F.col("list_name") == list_name).select("home_id").dropna().distinct()

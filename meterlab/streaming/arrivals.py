@@ -1,0 +1,103 @@
+"""Results that depend on the order of arrival, each emitted once and never revised.
+
+A reading is ``on_time`` if it is later than every earlier arrival of its home, a ``repeat`` if it has
+the latest time again, and ``late`` otherwise. Only on-time readings move a home forward.
+
+A home's state is its last few on-time rows, kept in the table ``recent``. Each batch puts them in
+front of its new rows and runs the same windows as the batch jobs, so a home that floods a batch is
+split like any other large home, where a per-key state function would get it in one task.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from meterlab.models.linear import predict_linear
+from meterlab.operators.energy import MIN_ZERO_RUN
+from meterlab.operators.features import HISTORY, linear_features
+from meterlab.operators.filters import filter_homes
+from meterlab.operators.records import usable_readings
+from meterlab.operators.series import Running, Series, derive, last_rows
+from meterlab.runtime import concurrently
+from meterlab.schemas import MEASURES, ROW_KEYS, WEATHER
+from meterlab.sources.store import Store
+from meterlab.streaming.job import StreamJob
+
+ROW_SCHEMA = "row_id BIGINT, home_id STRING, ts TIMESTAMP_NTZ"
+RECENT_SCHEMA = f"{ROW_SCHEMA}, reading DOUBLE, temperature DOUBLE, humidity DOUBLE, energy DOUBLE"
+ON_TIME = "arrival = 'on_time'"
+
+
+def meter_deltas_job(readings: DataFrame, output: str) -> StreamJob:
+    """Append to ``deltas`` each reading's ``arrival`` and, if it is on time, the consumption since the last such."""
+
+    def emit(series: Series) -> Series:
+        return series.where("is_new").selectExpr(*ROW_KEYS, "arrival", "energy")
+
+    deltas = Store(readings.sparkSession, f"{output}/deltas", f"{ROW_SCHEMA}, arrival STRING, energy DOUBLE")
+    return _following_homes(readings, output, 1, emit, deltas)
+
+
+def stuck_meters_job(readings: DataFrame, output: str, run_length: int = MIN_ZERO_RUN) -> StreamJob:
+    """Append to ``alerts`` the reading at which a home has gone ``run_length`` on-time readings without consumption."""
+
+    def emit(series: Series) -> Series:
+        run = f"OVER ({{series}} ROWS BETWEEN {run_length - 1} PRECEDING AND CURRENT ROW)"
+        runs = series.where(ON_TIME).look_back(
+            run_length,
+            zeros=f"count_if(energy = 0) {run}",
+            start_ts=f"min(ts) {run}",
+            before_run=f"lag(energy, {run_length}) OVER ({{series}})",
+        )
+        return runs.where(f"is_new AND zeros = {run_length} AND NOT before_run <=> 0D").selectExpr(*ROW_KEYS, "start_ts")
+
+    alerts = Store(readings.sparkSession, f"{output}/alerts", f"{ROW_SCHEMA}, start_ts TIMESTAMP_NTZ")
+    return _following_homes(readings, output, run_length, emit, alerts)
+
+
+def linear_scoring_job(readings: DataFrame, output: str, models: DataFrame) -> StreamJob:
+    """Append to ``predictions`` each on-time reading with a full history, scored by its home's linear model."""
+
+    def emit(series: Series) -> Series:
+        samples = linear_features(series.where(ON_TIME)).where(f"is_new AND lag_{HISTORY} IS NOT NULL")
+        return predict_linear(samples, models).selectExpr(*ROW_KEYS, "energy AS actual", "predicted")
+
+    scores = Store(readings.sparkSession, f"{output}/predictions", f"{ROW_SCHEMA}, actual DOUBLE, predicted DOUBLE")
+    return _following_homes(readings, output, HISTORY, emit, scores)
+
+
+def continue_series(batch: DataFrame, recent: DataFrame) -> Series:
+    """A batch's usable rows behind their homes' ``recent`` ones, with ``is_new``, ``arrival`` and ``energy``.
+
+    Missing weather takes the home's latest on-time value, or else 0.
+    """
+    new = usable_readings(batch).selectExpr(*ROW_KEYS, *MEASURES, "true AS is_new", "row_id AS turn")
+    # Recent rows were all on time, so their order of arrival is that of their times.
+    old = derive(filter_homes(recent, new), is_new="false", turn="row_number() OVER (PARTITION BY home_id ORDER BY ts)")
+    series = Series.of(new, order=["is_new", "turn"]).unionByName(old, allowMissingColumns=True)
+    # The previous on-time row is the first to arrive with the latest time so far.
+    previous = series.running(_last=Running("max", "struct(ts, NOT is_new, ~turn, reading)", exclusive=True))
+    arrival = "CASE WHEN _last IS NULL OR ts > _last.ts THEN 'on_time' WHEN ts = _last.ts THEN 'repeat' ELSE 'late' END"
+    energy = f"CASE WHEN NOT is_new THEN energy WHEN {ON_TIME} THEN coalesce(reading - _last.reading, 0D) END"
+    judged = derive(derive(previous, arrival=arrival), energy=energy).drop("_last")
+    filled = judged.running(**{name: Running("last", f"if({ON_TIME}, {name}, NULL)") for name in WEATHER})
+    return derive(filled, **{name: f"coalesce({name}, 0D)" for name in WEATHER})
+
+
+def _following_homes(
+    readings: DataFrame, output: str, memory: int, emit: Callable[[Series], Series], result: Store
+) -> StreamJob:
+    recent = Store(readings.sparkSession, f"{output}/recent", RECENT_SCHEMA, ["home_id"])
+
+    def write_batch(batch: DataFrame, number: int) -> None:
+        series = continue_series(batch, recent.read(before=number)).checkpoint()
+        on_time = series.where(ON_TIME).rows.selectExpr(*ROW_KEYS, *MEASURES, "energy")
+        concurrently(
+            batch.sparkSession,
+            lambda: result.upsert(emit(series).rows, number),
+            lambda: recent.upsert(last_rows(on_time, memory, ["home_id"], ["ts"]), number),
+        )
+
+    return StreamJob(readings, write_batch, result, output)

@@ -1,0 +1,76 @@
+"""Running a streaming job, on a live inbox or over an archived table."""
+
+from __future__ import annotations
+
+import itertools
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from meterlab.runtime import scratch_path
+from meterlab.sources.store import Store
+
+
+@dataclass(frozen=True)
+class StreamJob:
+    """A stream with its sink. Every write carries the batch number, so a restart loses and doubles nothing.
+
+    Attributes:
+        stream: The rows that each batch hands to ``write_batch``.
+        write_batch: Writes one batch, given its number.
+        result: The job's main table.
+        output: The folder of its tables and of the stream's checkpoint, which belong together.
+    """
+
+    stream: DataFrame
+    write_batch: Callable[[DataFrame, int], None]
+    result: Store
+    output: str
+
+    def start(self, **trigger: bool | str) -> StreamingQuery:
+        """Start or resume the job, with the arguments of ``DataStreamWriter.trigger``."""
+        writer = self.stream.writeStream.outputMode("update").foreachBatch(self.write_batch)
+        return writer.option("checkpointLocation", f"{self.output}/checkpoint").trigger(**trigger).start()
+
+    def catch_up(self) -> DataFrame:
+        """Process everything that has arrived, stop, and return the main table."""
+        self.start(availableNow=True).awaitTermination()
+        return self.result.read()
+
+
+def read_inbox(spark: SparkSession, path: str, schema: str, max_files: int | None = None) -> DataFrame:
+    """The Parquet files arriving in ``path``, oldest first and at most ``max_files`` per batch."""
+    options = {"maxFilesPerTrigger": max_files} if max_files else {}
+    return spark.readStream.schema(schema).options(**options).parquet(path)
+
+
+def deliveries(table: DataFrame, order: str, count: int) -> list[DataFrame]:
+    """All of ``table`` as up to ``count`` consecutive ranges of the never-null column ``order``, of similar size."""
+    shares = [part / count for part in range(1, count)]
+    cuts = sorted(set(table.agg(F.percentile_approx(order, shares, 100)).first()[0] or []))
+    parts = []
+    for low, high in itertools.pairwise([None, *cuts, None]):
+        above = table if low is None else table.where(F.col(order) > low)
+        parts.append(above if high is None else above.where(F.col(order) <= high))
+    return parts
+
+
+def replay(
+    table: DataFrame, order: str, build: Callable[[DataFrame, str], StreamJob], output: str | None = None, count: int = 3
+) -> DataFrame:
+    """Backfill a job from an archived table, and return its main table.
+
+    The rows reach an inbox unchanged, in ``count`` deliveries by ``order``. The job stops after each
+    delivery and resumes from its checkpoint for the next.
+    """
+    spark = table.sparkSession
+    output = output or scratch_path(spark, "stream")
+    job = None
+    for delivery in deliveries(table, order, count):
+        delivery.write.mode("append").parquet(f"{output}/inbox")
+        job = job or build(read_inbox(spark, f"{output}/inbox", table.schema.toNullable().toDDL()), output)
+        result = job.catch_up()
+    return result

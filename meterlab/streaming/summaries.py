@@ -1,0 +1,127 @@
+"""Summaries that do not depend on the order of arrival.
+
+Every row counts however late it is, so there is no watermark, and the state has one entry per
+result row. Use the RocksDB state store for a large fleet.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+
+from meterlab.functions.status import is_faulty
+from meterlab.jobs.feeds import RECENCY, rejected, validated
+from meterlab.operators.daily import daily_consumption
+from meterlab.operators.features import attach_region
+from meterlab.operators.records import conform, parse_measures, parse_timestamps, usable_readings
+from meterlab.operators.series import aggregate
+from meterlab.runtime import concurrently, spread
+from meterlab.sources.envelope import feed_records
+from meterlab.sources.store import Store
+from meterlab.streaming.job import StreamJob
+
+QUALITY_COUNTS = {
+    "n_records": "count(*)",
+    "n_bad_time": "count_if(ts_source != 'full')",
+    "n_bad_reading": "count_if(reading IS NULL)",
+    "n_bad_weather": "count_if(temperature IS NULL OR humidity IS NULL)",
+    "n_faulty": "count_if(is_faulty)",
+}
+RESPONSE = "STRUCT<fetched_at: TIMESTAMP_NTZ, response_id: BIGINT, verdict: STRING, n_records: BIGINT>"
+HEALTH_SCHEMA = (
+    f"feed_url STRING, n_responses BIGINT, n_rejected BIGINT, n_records BIGINT, newest {RESPONSE}, newest_ok {RESPONSE}"
+)
+
+
+def daily_consumption_job(readings: DataFrame, output: str) -> StreamJob:
+    """Keep ``daily_consumption`` current; a late reading corrects its own day."""
+    return _upserting(daily_consumption(usable_readings(readings)), ["home_id", "day"], output, "daily_consumption")
+
+
+def home_state_job(readings: DataFrame, output: str) -> StreamJob:
+    """Keep ``home_state``: each home's latest status, and its latest register that was not faulty."""
+    latest = aggregate(
+        usable_readings(readings).withColumn("is_faulty", is_faulty()),
+        ["home_id"],
+        n_readings="count(*)",
+        latest="max(struct(ts, row_id, status))",
+        good="max(struct(ts, row_id, reading)) FILTER (WHERE reading IS NOT NULL AND NOT is_faulty)",
+    )
+    state = latest.selectExpr(
+        "home_id",
+        "n_readings",
+        "latest.ts AS last_ts",
+        "latest.status AS last_status",
+        "good.ts AS good_ts",
+        "good.reading AS good_reading",
+    )
+    return _upserting(state, ["home_id"], output, "home_state")
+
+
+def quality_monitor_job(raw: DataFrame, output: str, regions: DataFrame, run_time: datetime | None = None) -> StreamJob:
+    """Keep ``quality``: daily counts of bad values and faults per region.
+
+    Records with an unreadable date count on the day of ``run_time``, by default the day they are processed.
+    """
+    spark, key = raw.sparkSession, ["region", "day"]
+    schema = ", ".join(["region STRING", "day DATE", *(f"{name} BIGINT" for name in QUALITY_COUNTS)])
+    quality = Store(spark, f"{output}/quality", schema, key)
+
+    def write_batch(batch: DataFrame, number: int) -> None:
+        parsed = parse_measures(parse_timestamps(conform(spread(batch)), run_time)).withColumn("is_faulty", is_faulty())
+        # Counting per home first keeps a very large home out of the join with the regions.
+        counts = attach_region(aggregate(parsed, ["home_id", "date(ts) AS day"], **QUALITY_COUNTS), regions)
+        both = counts.drop("home_id").unionByName(quality.read(before=number))
+        quality.upsert(aggregate(both, key, **{name: f"sum({name})" for name in QUALITY_COUNTS}), number)
+
+    return StreamJob(raw, write_batch, quality, output)
+
+
+def feed_ingest_job(responses: DataFrame, output: str) -> StreamJob:
+    """Add accepted records to ``landing`` and rejected responses to ``quarantine``, and keep ``feed_health``.
+
+    A feed's health has its counts, its ``newest`` response and its ``newest_ok`` one.
+    """
+    health = Store(responses.sparkSession, f"{output}/feed_health", HEALTH_SCHEMA, ["feed_url"])
+
+    def write_batch(batch: DataFrame, number: int) -> None:
+        opened = validated(spread(batch))
+        response = f"struct({', '.join(RECENCY)}, verdict, n_records)"
+        arrived = opened.selectExpr(
+            "feed_url",
+            "1L AS n_responses",
+            "bigint(verdict != 'ok') AS n_rejected",
+            "coalesce(n_records, 0L) AS n_records",
+            f"{response} AS newest",
+            f"if(verdict = 'ok', {response}, NULL) AS newest_ok",
+        )
+        updated = aggregate(
+            arrived.unionByName(health.read(before=number).join(arrived, "feed_url", "left_semi")),
+            ["feed_url"],
+            **{name: f"sum({name})" for name in ("n_responses", "n_rejected", "n_records")},
+            **{name: f"max({name})" for name in ("newest", "newest_ok")},
+        )
+        records, failures = feed_records(opened), rejected(opened)
+        concurrently(
+            batch.sparkSession,
+            lambda: Store.like(records, f"{output}/landing").upsert(records, number),
+            lambda: Store.like(failures, f"{output}/quarantine").upsert(failures, number),
+            lambda: health.upsert(updated, number),
+        )
+
+    return StreamJob(responses, write_batch, health, output)
+
+
+def _upserting(changes: DataFrame, key: Sequence[str], output: str, name: str) -> StreamJob:
+    table = Store.like(changes, f"{output}/{name}", key)
+
+    def write_batch(batch: DataFrame, number: int) -> None:
+        if number >= table.next_version():
+            table.upsert(batch, number)
+        else:
+            # The table has this batch from before a stop, but Spark commits its state only if it runs.
+            batch.write.format("noop").mode("append").save()
+
+    return StreamJob(changes, write_batch, table, output)

@@ -1,37 +1,46 @@
-"""Numbers from dirty text. Null is the only missing value: NaN and infinity never come out."""
+"""Numbers from dirty text. Null is the only missing value: NaN and infinity never come out.
 
-from __future__ import annotations
+Each function takes a column name or SQL expression. Clean values, nearly all of them, are read
+by a guarded cast, which costs a fraction of a regular expression.
+"""
 
-import math
+from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 UNSIGNED_NUMBER = r"[0-9]+(?:\.[0-9]+)?"
-WHOLE_DECIMAL = r"^ *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 
 
-def finite(column: Column | str) -> Column:
+def finite(number: str) -> Column:
     """The number itself, or null for NaN and infinity."""
-    below_infinity = F.nullif(F.nanvl(column, F.lit(math.inf)), F.lit(math.inf))
-    return F.nullif(below_infinity, F.lit(-math.inf))
+    # Spark orders NaN above infinity.
+    return F.expr(f"if(abs({number}) < double('inf'), {number}, NULL)")
 
 
-def first_number(column: Column | str, signed: bool = False) -> Column:
+def first_number(text: str, signed: bool = False) -> Column:
     """The first decimal in the text: ``12.5 kWh`` is 12.5 and ``1,234.5`` is 1.
 
     A hyphen directly before it counts only if ``signed``, so by default ``-5.2`` is 5.2.
     """
-    return _matched_number(column, f"-?{UNSIGNED_NUMBER}" if signed else UNSIGNED_NUMBER)
+    plain = f"{text} BETWEEN '0' AND ':' AND {_ends_in_number(text)} AND {_lacks(text, 'xXeE')}"
+    found = f"regexp_substr({text}, r'{'-?' if signed else ''}{UNSIGNED_NUMBER}')"
+    return finite(f"coalesce(if({plain}, try_cast({text} AS DOUBLE), NULL), double({found}))")
 
 
-def strict_number(column: Column | str) -> Column:
-    """The text as a number if all of it is a decimal, with optional sign and exponent.
+def strict_number(text: str) -> Column:
+    """The text as a number if all of it, spaces aside, is a decimal with optional sign and exponent.
 
-    A plain cast is not enough, since it also accepts ``25f``, ``1d`` and ``NaN``.
+    A bare cast would also accept tabs and line breaks around it, ``25f``, ``0x1p3`` and ``NaN``.
     """
-    return _matched_number(column, WHOLE_DECIMAL)
+    trimmed = f"trim({text})"
+    plain = f"{trimmed} >= '+' AND {_ends_in_number(trimmed)} AND {_lacks(text, 'xX')}"
+    return finite(f"if({plain}, try_cast({text} AS DOUBLE), NULL)")
+
+
+def _ends_in_number(text: str) -> str:
+    return f"contains('0123456789.', substr({text}, -1))"
 
 
-def _matched_number(column: Column | str, pattern: str) -> Column:
-    return finite(F.regexp_substr(column, F.lit(pattern)).try_cast("double"))
+def _lacks(text: str, letters: str) -> str:
+    return " AND ".join(f"NOT contains({text}, '{letter}')" for letter in letters)

@@ -12,6 +12,7 @@ hold the best split.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -22,6 +23,7 @@ from meterlab.models.forest.settings import TREE_SCHEMA, max_block_rows
 from meterlab.models.forest.trees import (
     NODE,
     Block,
+    FeatureOrders,
     Links,
     Rule,
     TargetScale,
@@ -29,7 +31,6 @@ from meterlab.models.forest.trees import (
     new_nodes,
     scramble,
     tree_rows,
-    tried_features,
 )
 from meterlab.models.groups import Batches, Columns, map_blocks, map_groups, matrix, records
 from meterlab.operators.series import aggregate, derive
@@ -66,11 +67,12 @@ def grow_large_forests(rows: DataFrame, plans: DataFrame, n_features: int, fores
     def visit(nodes: DataFrame, state: str, visitor: LeafVisitor, schema: str) -> DataFrame:
         return _visit_leaves(blocks, nodes, forest, block_rows, state, visitor, schema)
 
+    tally = functools.partial(_tally, FeatureOrders(n_features))
     while not top.where("state = 'open'").isEmpty():
-        cells = materialize(_bounded_cells(visit(top, "open", _tally, TALLY_SCHEMA), top, forest))
+        cells = materialize(_bounded_cells(visit(top, "open", tally, TALLY_SCHEMA), top, forest))
         promising = aggregate(cells.where("promising"), [forest, "key"], cells="collect_list(array(feature, cell))")
         asked = top.drop("cells").join(promising, [forest, "key"], "left")
-        values = visit(derive(asked, cells="coalesce(cells, array())"), "open", _tally, TALLY_SCHEMA)
+        values = visit(derive(asked, cells="coalesce(cells, array())"), "open", tally, TALLY_SCHEMA)
         top = materialize(_apply_splits(top, cells, _best_splits(values, cells, forest), forest, n_features, limit))
 
     return _finish(visit(top, "ready", _pack, PIECE_SCHEMA), top, forest, n_features)
@@ -124,9 +126,11 @@ def _visit_leaves(
     return map_blocks(blocks, copies, [forest, "block"], route, schema, partitions, ["sample_no"]).drop("block")
 
 
-def _tally(tree: dict, node: dict, x: np.ndarray, y: np.ndarray, counts: np.ndarray) -> Iterator[Columns]:
+def _tally(
+    orders: FeatureOrders, tree: dict, node: dict, x: np.ndarray, y: np.ndarray, counts: np.ndarray
+) -> Iterator[Columns]:
     """Sums per cell of each tried feature or, if the node lists ``cells``, per value within those."""
-    for feature in tried_features(np.array([node["key"]]), x.shape[1], node["skipped"], tree["n_tried"])[:, 0]:
+    for feature in orders.tried(np.array([node["key"]]), node["skipped"], tree["n_tried"])[:, 0]:
         # Adding zero turns -0.0 into 0.0, so that equal values share a cell.
         values = x[:, feature] + np.float32(0)
         cell = values.view(np.int32) >> CELL_SHIFT

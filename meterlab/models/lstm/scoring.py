@@ -43,10 +43,10 @@ def forecast_lstm(starts: DataFrame, models: DataFrame, steps: int = 1) -> DataF
 
     def roll_forward(block: pa.RecordBatch, visitors: Batches) -> Iterator[Columns]:
         network, weights, x = _unpack(block, next(visitors))
-        length = x.shape[1]
+        length, buffers = x.shape[1], {}
         path = np.pad(x, ((0, 0), (0, steps), (0, 0)), mode="edge")
         for step in range(steps):
-            path[:, length + step, 0] = network.predict(weights, path[:, step : length + step])
+            path[:, length + step, 0] = network.predict(weights, path[:, step : length + step], buffers)
         yield {"step": np.arange(1, steps + 1), "scaled": path[0, length:, 0]}
 
     inputs, partitions = starts.selectExpr("home_id", FLAT_X), task_count(starts.sparkSession)

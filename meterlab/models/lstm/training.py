@@ -101,9 +101,10 @@ def _train(
     seed, shard = block["seed"][0].as_py(), block["shard"][0].as_py()
     if state is None:
         state = np.pad(network.initial_weights(np.random.default_rng(seed))[None], ((0, 2), (0, 0)))
+    steps, buffers = math.ceil(len(y) / network.batch), {}
     for epoch in range(len(losses), len(losses) + epochs):
         random = np.random.default_rng([seed, shard, epoch + 1])
-        losses = [*losses, network.run_epoch(state, epoch * math.ceil(len(y) / network.batch), x, y, random)]
+        losses = [*losses, network.run_epoch(state, epoch * steps, x, y, random, buffers)]
     kept = state[:1] if final else state.reshape(1, -1)
     return {"n_sequences": [len(y)], "state": list_column(kept), "epoch_loss": [losses]}
 

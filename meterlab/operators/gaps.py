@@ -40,7 +40,7 @@ def fill_across_homes(series: Series, columns: Sequence[str], backward: bool = T
         **{f"_last_{column}": last_known(column, series.order) for column in columns},
         **{f"_first_{column}": first_known(column, series.order) for column in columns if backward},
     )
-    neighbours = Series.whole(derive(ends, _keyless=f"{by} IS NULL"), ["_keyless", by]).running(
+    neighbours = Series.whole(derive(ends, _keyless=f"{by} IS NULL"), ["_keyless", by], series.is_small).running(
         **{f"_last_{column}": Running("last", f"_last_{column}", exclusive=True) for column in columns},
         **{f"_first_{column}": Running("last", f"_first_{column}", backward=True) for column in columns if backward},
     )

@@ -5,10 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from meterlab.operators.series import MAX_LONG_SERIES, Rows, Series, aggregate, as_frame, derive, join_summary
-from meterlab.runtime import max_group_rows, small_table
+from meterlab.runtime import collect_summary, max_group_rows
 
 QUARTILES = {"q1": 0.25, "q3": 0.75}
 FENCE_WIDTH = 3.0
@@ -28,7 +27,8 @@ def select_quantiles(df: DataFrame, column: str, quantiles: dict[str, float], by
     """
     values = df.selectExpr(*by, f"double({column}) AS _value").where("_value IS NOT NULL AND NOT isnan(_value)")
     values = derive(values, _home_cell=FIRST_CELL)
-    limit, max_brackets = max_group_rows(df.sparkSession), 4 * len(quantiles) * MAX_LONG_SERIES
+    spark = df.sparkSession
+    limit, max_brackets = max_group_rows(spark), 4 * len(quantiles) * MAX_LONG_SERIES
     target = [*by, "_home_cell", "_name", "_side", "_fraction", "_rank"]
 
     ranks = ", ".join(
@@ -39,15 +39,17 @@ def select_quantiles(df: DataFrame, column: str, quantiles: dict[str, float], by
     )
     cells = _histogram(derive(values, _cell="_home_cell"), by)
     cells = cells.selectExpr("*", "_cell AS _home_cell", f"inline(array({ranks}))")
-    brackets = small_table(_cell_of_rank(cells, target), max_brackets)
+    brackets = collect_summary(_cell_of_rank(cells, target), max_brackets)
 
-    while not brackets.where("_low < _high").isEmpty():
-        inside = join_summary(values, brackets, [*by, "_home_cell"]).where("_value BETWEEN _low AND _high")
+    while brackets["_low"] != brackets["_high"]:
+        inside = join_summary(values, spark.createDataFrame(brackets), [*by, "_home_cell"])
+        inside = inside.where("_value BETWEEN _low AND _high")
         finer = f"floor((_value - _low) / (_high - _low) * {CELLS_PER_PASS})"
         cells = _histogram(derive(inside, _cell=f"if(_count <= {limit} OR _low = _high, _value, {finer})"), target)
-        brackets = small_table(_cell_of_rank(cells, target), max_brackets)
+        brackets = collect_summary(_cell_of_rank(cells, target), max_brackets)
 
-    ends = aggregate(brackets.coalesce(1), [*by, "_name", "_fraction"], low="min(_low)", high="max(_low)")
+    found = spark.createDataFrame(brackets).coalesce(1)
+    ends = aggregate(found, [*by, "_name", "_fraction"], low="min(_low)", high="max(_low)")
     between = "if(low = high, low, (1 - _fraction) * low + _fraction * high)"
     result = aggregate(ends, by, **{name: f"max(if(_name = '{name}', {between}, NULL))" for name in quantiles})
     return result.dropna(subset=list(quantiles))
@@ -68,25 +70,30 @@ def _cell_of_rank(cells: DataFrame, target: Sequence[str]) -> DataFrame:
     return derive(holding, _rank="_rank - _below").selectExpr(*target, "_count", "_low", "_high")
 
 
-def exact_quantiles(df: DataFrame, column: str, quantiles: dict[str, float], by: Sequence[str] = ()) -> DataFrame:
+def exact_quantiles(data: Rows, column: str, quantiles: dict[str, float], by: Sequence[str] = ()) -> DataFrame:
     """Exact quantiles for any number of groups of any size; one row per group with a value."""
+
+    def in_one_task(values: DataFrame) -> DataFrame:
+        packed = aggregate(values, by, _quantiles=f"percentile({column}, {_levels(quantiles)})")
+        return _unpack(packed.where("_quantiles IS NOT NULL"), quantiles)
+
+    values = as_frame(data).where(f"{column} IS NOT NULL AND NOT isnan({column})")
+    if isinstance(data, Series) and data.is_small:
+        return in_one_task(values)
     if not by:
-        return select_quantiles(df, column, quantiles)
-    groups = Series.of(df.where(f"{column} IS NOT NULL AND NOT isnan({column})"), by, [column])
-    small = aggregate(groups.short, by, **{name: f"percentile({column}, {p}D)" for name, p in quantiles.items()})
-    return small if groups.long is None else small.unionByName(select_quantiles(groups.long, column, quantiles, by))
+        return select_quantiles(values, column, quantiles)
+    groups = Series.of(values, by, [column])
+    if groups.long is None:
+        return in_one_task(values)
+    return in_one_task(groups.short).unionByName(select_quantiles(groups.long, column, quantiles, by))
 
 
 def approx_quantiles(
     df: DataFrame, column: str, quantiles: dict[str, float], by: Sequence[str] = (), accuracy: int = SKETCH_ACCURACY
 ) -> DataFrame:
     """Quantiles with a rank error of 1/``accuracy`` from a single scan, and the exact count ``n_values``."""
-    points = ", ".join(f"{p}D" for p in quantiles.values())
-    sketch = aggregate(
-        df, by, n_values=f"count({column})", _sketch=f"percentile_approx({column}, array({points}), {accuracy})"
-    )
-    named = [f"_sketch[{position}] AS {name}" for position, name in enumerate(quantiles)]
-    return sketch.where("n_values > 0").selectExpr(*by, "n_values", *named)
+    sketch = f"percentile_approx({column}, {_levels(quantiles)}, {accuracy})"
+    return _unpack(aggregate(df, by, n_values=f"count({column})", _quantiles=sketch).where("n_values > 0"), quantiles)
 
 
 def with_quantiles(series: Series, column: str, quantiles: dict[str, float]) -> Series:
@@ -97,9 +104,7 @@ def with_quantiles(series: Series, column: str, quantiles: dict[str, float]) ->
         every_key = rows.selectExpr(*series.keys).distinct().unionByName(found, allowMissingColumns=True)
         return aggregate(every_key, series.keys, _quantiles=f"array({', '.join(f'max({q})' for q in quantiles)})")
 
-    points = ", ".join(f"{p}D" for p in quantiles.values())
-    packed = series.totals(summarize, _quantiles=f"percentile({column}, array({points}))")
-    return derive(packed, **{name: f"_quantiles[{i}]" for i, name in enumerate(quantiles)}).drop("_quantiles")
+    return _unpack(series.totals(summarize, _quantiles=f"percentile({column}, {_levels(quantiles)})"), quantiles)
 
 
 def with_fences(data: Rows, k: float = FENCE_WIDTH) -> Rows:
@@ -115,12 +120,11 @@ def clamped(column: str) -> str:
     )
 
 
-def iqr_fences(
-    df: DataFrame, column: str, k: float = FENCE_WIDTH, by: Sequence[str] = (), exact: bool = True
-) -> DataFrame:
+def iqr_fences(data: Rows, column: str, k: float = FENCE_WIDTH, by: Sequence[str] = (), exact: bool = True) -> DataFrame:
     """Quartiles and fences of ``column``, over all rows together unless ``by`` is given."""
-    quartiles = (exact_quantiles if exact else approx_quantiles)(df, column, QUARTILES, by)
-    return with_fences(quartiles.selectExpr(*by, *QUARTILES), k)
+    if exact:
+        return with_fences(exact_quantiles(data, column, QUARTILES, by), k)
+    return with_fences(approx_quantiles(as_frame(data), column, QUARTILES, by).drop("n_values"), k)
 
 
 def clip_outliers(data: Rows, column: str, k: float = FENCE_WIDTH, by: Sequence[str] = ()) -> Rows:
@@ -129,10 +133,10 @@ def clip_outliers(data: Rows, column: str, k: float = FENCE_WIDTH, by: Sequence[
     Pooled fences scan ``data`` more than once, so checkpoint it first if it is costly to compute.
     """
     if not by:
-        fences = iqr_fences(as_frame(data), column, k).first()
+        fences = iqr_fences(data, column, k).first()
         if fences is None:
             return data
-        fenced = data.withColumns({name: F.lit(fences[name]) for name in ("lower_fence", "upper_fence")})
+        fenced = derive(data, **{name: f"double('{fences[name]!r}')" for name in ("lower_fence", "upper_fence")})
     elif isinstance(data, Series):
         if tuple(by) != data.keys:
             raise ValueError(f"A series keyed by {data.keys} cannot be clamped by {tuple(by)}.")
@@ -140,3 +144,11 @@ def clip_outliers(data: Rows, column: str, k: float = FENCE_WIDTH, by: Sequence[
     else:
         return clip_outliers(Series.of(data, by, [column]), column, k, by).rows
     return derive(fenced, **{column: clamped(column)}).drop("lower_fence", "upper_fence")
+
+
+def _levels(quantiles: dict[str, float]) -> str:
+    return f"array({', '.join(f'{p}D' for p in quantiles.values())})"
+
+
+def _unpack(data: Rows, quantiles: dict[str, float]) -> Rows:
+    return derive(data, **{name: f"_quantiles[{place}]" for place, name in enumerate(quantiles)}).drop("_quantiles")

@@ -48,44 +48,17 @@ def parse_timestamps(
         date_only: Whether a valid date with an invalid time gives its midnight (source ``date``).
         iso_dates: Read a date with a leading year as year-month-day, without swapping.
     """
-    fallback = f"TIMESTAMP_NTZ '{(fallback_ts or datetime.now()).isoformat(' ')}'"
-    split = derive(
-        df,
-        _date=rf"""if(trim(date_raw) RLIKE r'^(?i:{DAY_FIRST_DATE}|{YEAR_FIRST_DATE})\z',
-                      split(translate(trim(date_raw), '-. ', '///'), '/'), NULL)""",
-        _clock=rf"""CASE WHEN trim(time_raw) = '' THEN array('0', '0')
-                         WHEN trim(time_raw) RLIKE r'^(?i:{CLOCK_24_HOURS}|{CLOCK_12_HOURS})\z'
-                         THEN split(btrim(time_raw, ' AaPpMm'), ':') END""",
-    )
-    month_name = f"translate(left(_date[1], 3), '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
-    fields = derive(
-        split,
-        _year_first="length(_date[0]) = 4",
-        _middle=f"""if(length(_date[1]) <= 2, int(_date[1]),
-                       find_in_set({month_name}, '{",".join(month[:3] for month in MONTHS)}'))""",
-        _hour="""CASE WHEN contains(time_raw, 'P') OR contains(time_raw, 'p') THEN int(_clock[0]) % 12 + 12
-                      WHEN contains(time_raw, 'A') OR contains(time_raw, 'a') THEN int(_clock[0]) % 12
-                      ELSE int(_clock[0]) END""",
-    )
-    parts = derive(
-        fields,
-        _year="if(_year_first, int(_date[0]), int(_date[2]) + if(length(_date[2]) = 2, 2000, 0))",
-        _month="if(_year_first, int(_date[2]), _middle)",
-        _day="if(_year_first, _middle, int(_date[0]))",
-    )
-    swapped = "_year_first OR _month > 12" if iso_dates else "_month > 12"
-    usable = "_year > 0" if date_only else "_year > 0 AND _clock IS NOT NULL"
-    parsed = derive(
-        parts,
-        _parsed=f"""if({usable}, try_make_timestamp_ntz(
-            _year, if({swapped}, _day, _month), if({swapped}, _month, _day),
-            coalesce(_hour, 0), coalesce(int(_clock[1]), 0), coalesce(int(get(_clock, 2)), 0)), NULL)""",
-    )
-    return derive(
+    fields = _time_field(_date_fields(df, iso_dates))
+    usable = "_year > 0" if date_only else "_year > 0 AND _hhmmss IS NOT NULL"
+    clock = "coalesce(_hhmmss, 0)"
+    made = f"try_make_timestamp_ntz(_year, _month, _day, {clock} DIV 10000, {clock} DIV 100 % 100, {clock} % 100)"
+    parsed = derive(fields, _parsed=f"if({usable}, {made}, NULL)")
+    timed = derive(
         parsed,
-        ts=f"coalesce(_parsed, {fallback})",
-        ts_source="CASE WHEN _parsed IS NULL THEN 'fallback' WHEN _clock IS NULL THEN 'date' ELSE 'full' END",
-    ).drop("_date", "_clock", "_year_first", "_middle", "_hour", "_year", "_month", "_day", "_parsed")
+        ts=f"coalesce(_parsed, TIMESTAMP_NTZ '{(fallback_ts or datetime.now()).isoformat(' ')}')",
+        ts_source="CASE WHEN _parsed IS NULL THEN 'fallback' WHEN _hhmmss IS NULL THEN 'date' ELSE 'full' END",
+    )
+    return timed.drop(*set(parsed.columns) - set(df.columns))
 
 
 def parse_measures(df: DataFrame, parser: Callable[[str], Column] = strict_number) -> DataFrame:
@@ -97,3 +70,40 @@ def usable_readings(readings: DataFrame) -> DataFrame:
     """Typed readings that have a home and a time, with NaN and infinite numbers turned into null."""
     placed = readings.where("home_id IS NOT NULL AND ts IS NOT NULL")
     return placed.withColumns({measure: finite(measure) for measure in MEASURES})
+
+
+def _date_fields(df: DataFrame, iso_dates: bool) -> DataFrame:
+    """Add ``_year``, ``_month`` and ``_day``. One pattern validates the text; cheap string functions cut it up."""
+    valid = derive(df, _date=_trimmed_if_matches("date_raw", f"{DAY_FIRST_DATE}|{YEAR_FIRST_DATE}"))
+    # The first field has one, two or four digits, and every separator sorts before digits and letters.
+    separator = "least(substr(_date, 2, 1), substr(_date, 3, 1), substr(_date, 5, 1))"
+    fields = derive(
+        valid,
+        _first=f"substring_index(_date, {separator}, 1)",
+        _second=f"substring_index(substring_index(_date, {separator}, 2), {separator}, -1)",
+        _third=f"substring_index(_date, {separator}, -1)",
+    )
+    short_name = f"translate(left(_second, 3), '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+    named_month = f"find_in_set({short_name}, '{','.join(month[:3] for month in MONTHS)}')"
+    year_first = "length(_first) = 4"
+    numbers = derive(
+        fields,
+        _year=f"if({year_first}, int(_first), int(_third) + if(length(_third) = 2, 2000, 0))",
+        _middle=f"if(_second < 'A', int(_second), {named_month})",
+        _outer=f"int(if({year_first}, _third, _first))",
+    )
+    month_in_middle = f"if({year_first}, {'true' if iso_dates else '_outer > 12'}, _middle <= 12)"
+    return derive(numbers, _month=f"if({month_in_middle}, _middle, _outer)", _day=f"if({month_in_middle}, _outer, _middle)")
+
+
+def _time_field(df: DataFrame) -> DataFrame:
+    """Add ``_hhmmss``, the time on the 24-hour clock as one number: 2:30 PM is 143000."""
+    valid = derive(df, _time=_trimmed_if_matches("time_raw", f"{CLOCK_24_HOURS}|{CLOCK_12_HOURS}|"))
+    split = derive(valid, _clock="if(substr(_time, -1) > '9', left(_time, length(_time) - 2), _time)")
+    number = derive(split, _hhmmss="if(_clock = '', 0, int(replace(_clock, ':')) * if(length(_clock) < 7, 100, 1))")
+    afternoon = "if(substr(_time, -2, 1) IN ('P', 'p'), 120000, 0)"
+    return derive(number, _hhmmss=f"if(_clock = _time, _hhmmss, _hhmmss % 120000 + {afternoon})")
+
+
+def _trimmed_if_matches(column: str, pattern: str) -> str:
+    return rf"if({column} RLIKE r'^ *+(?i:{pattern}) *\z', trim({column}), NULL)"

@@ -74,6 +74,7 @@ class Series:
         order: Columns that order a series, without ties.
         is_long: SQL predicate over the keys that tells the two parts apart.
         stored: Whether ``long`` is cheap to read twice, as every windowed step does.
+        is_small: Whether all series together are known to fit in one task.
     """
 
     short: DataFrame
@@ -82,30 +83,29 @@ class Series:
     order: tuple[str, ...]
     is_long: str = "false"
     stored: bool = False
+    is_small: bool = False
 
     @classmethod
     def of(cls, df: DataFrame, keys: Sequence[str] = ("home_id",), order: Sequence[str] = ("ts", "row_id")) -> Series:
         """Find the long series with one pre-aggregated count over the key columns."""
-        digest = f"xxhash64({', '.join(keys)})"
-        longest = (
-            df.groupBy(F.expr(f"{digest} AS digest"))
-            .count()
-            .where(f"count > {max_group_rows(df.sparkSession)}")
-            .orderBy(F.desc("count"))
-            .take(MAX_LONG_SERIES)
-        )
-        if not longest:
-            return cls(df, None, tuple(keys), tuple(order))
-        is_long = f"{digest} IN ({', '.join(f'{row.digest}L' for row in longest)})"
+        digest, limit = f"xxhash64({', '.join(keys)})", max_group_rows(df.sparkSession)
+        sizes = aggregate(df, [f"{digest} AS digest"], size="count(*)")
+        longest = sizes.orderBy(F.desc("size")).take(MAX_LONG_SERIES)
+        too_long = [f"{row.digest}L" for row in longest if row.size > limit]
+        if not too_long:
+            is_small = len(longest) < MAX_LONG_SERIES and sum(row.size for row in longest) <= limit
+            return cls(df, None, tuple(keys), tuple(order), is_small=is_small)
+        is_long = f"{digest} IN ({', '.join(too_long)})"
         return cls(df.where(f"NOT {is_long}"), df.where(is_long), tuple(keys), tuple(order), is_long)
 
     @classmethod
-    def whole(cls, df: DataFrame, order: Sequence[str]) -> Series:
-        """All of ``df`` as a single series."""
-        df = materialize(df)
-        if df.count() <= max_group_rows(df.sparkSession):
-            return cls(df, None, (), tuple(order))
-        return cls(df.limit(0), df, (), tuple(order), "true")
+    def whole(cls, df: DataFrame, order: Sequence[str], is_small: bool = False) -> Series:
+        """All of ``df`` as a single series. Its rows are counted, unless it is known to fit in a task."""
+        if not is_small:
+            df = materialize(df)
+            if df.count() > max_group_rows(df.sparkSession):
+                return cls(df.limit(0), df, (), tuple(order), "true", stored=True)
+        return cls(df.coalesce(1), None, (), tuple(order), is_small=True)
 
     @property
     def rows(self) -> DataFrame:

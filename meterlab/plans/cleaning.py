@@ -7,10 +7,10 @@ They keep resent records, and ``ts_source`` says how each row's time was found.
 from __future__ import annotations
 
 import functools
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from meterlab.functions.calendar import seconds_between
 from meterlab.functions.numbers import first_number, strict_number
@@ -20,7 +20,7 @@ from meterlab.operators.gaps import fill_across_homes, fill_constants, fill_with
 from meterlab.operators.quantiles import clip_outliers
 from meterlab.operators.records import conform, parse_measures, parse_timestamps, usable_readings
 from meterlab.operators.series import Series, derive
-from meterlab.runtime import materialize, spread
+from meterlab.runtime import spread, task_count
 from meterlab.schemas import MEASURES, ROW_KEYS, UNKNOWN, WEATHER
 
 # What the sequence job assumes for a missing register (kWh), temperature (Celsius) and humidity (percent).
@@ -37,15 +37,13 @@ def daily_clean_readings(raw: DataFrame, run_time: datetime | None = None, fill_
 
     ``fill_scope="home"`` stops a home's leading gap from taking the previous home's register.
     """
-    parsed = parse_measures(parse_timestamps(labelled(spread(raw)), run_time), first_number)
-    filled = _fill(_stored_series(parsed), ["reading"], fill_scope, backward=False)
+    filled = _fill(_parsed(labelled(raw), run_time, first_number), ["reading"], fill_scope, backward=False)
     return clip_outliers(filled.checkpoint(), "reading")
 
 
 def linear_clean_energy(raw: DataFrame, run_time: datetime | None = None, fill_scope: str = "table") -> Series:
     """Strict numbers, fills in both directions, and register differences clamped to pooled fences."""
-    parsed = parse_measures(parse_timestamps(labelled(spread(raw)), run_time), strict_number)
-    filled = _fill(_stored_series(parsed), MEASURES, fill_scope)
+    filled = _fill(_parsed(labelled(raw), run_time, strict_number), MEASURES, fill_scope)
     return clip_outliers(meter_delta(filled).checkpoint(), "energy")
 
 
@@ -57,21 +55,17 @@ def forest_clean_energy(
     zero_runs: str = "leading",
 ) -> Series:
     """The requested homes without their faulty rows; energy is clamped, repaired at idle starts, and smoothed."""
-    selected = filter_homes(conform(spread(raw)).where("home_id IS NOT NULL"), homes)
-    parsed = parse_measures(parse_timestamps(selected, run_time), strict_number)
-    filled = fill_within_home(_fill(_stored_series(parsed, "status"), WEATHER, fill_scope), ["reading"])
+    selected = filter_homes(conform(raw).where("home_id IS NOT NULL"), homes)
+    parsed = _parsed(selected, run_time, strict_number, keep=["status"])
+    filled = fill_within_home(_fill(parsed, WEATHER, fill_scope), ["reading"])
     clamped = clip_outliers(meter_delta(drop_faulty(filled).drop("status")).drop("reading").checkpoint(), "energy")
     return smooth(interpolate(mask_zero_runs(clamped, scope=zero_runs), "energy"))
 
 
 def lstm_clean_energy(raw: DataFrame, run_time: datetime | None = None) -> Series:
     """Constant fills and register differences, clamped to pooled fences; negative consumption is then dropped."""
-
-    def parse(records: DataFrame) -> DataFrame:
-        timed = parse_timestamps(spread(records), run_time, date_only=False)
-        return parse_measures(timed, strict_number).selectExpr(*ROW_KEYS, "ts_source", *MEASURES)
-
-    filled = fill_constants(Series.of(labelled(raw)).transform(parse), SEQUENCE_DEFAULTS)
+    parsed = _parsed(labelled(raw), run_time, strict_number, date_only=False)
+    filled = fill_constants(parsed.drop("home_raw"), SEQUENCE_DEFAULTS)
     clamped = clip_outliers(meter_delta(filled).drop("reading").checkpoint(), "energy")
     return filter_consumption(clamped, "energy", allow_zero=True)
 
@@ -109,13 +103,24 @@ def home_clean_energy(readings: DataFrame) -> Series:
     return clip_outliers(deltas, "energy", by=["home_id"])
 
 
-def _stored_series(parsed: DataFrame, *extra: str) -> Series:
-    return Series.of(materialize(parsed.selectExpr(*ROW_KEYS, "home_raw", "ts_source", *MEASURES, *extra)))
+def _parsed(
+    records: DataFrame,
+    run_time: datetime | None,
+    parser: Callable[[str], Column],
+    date_only: bool = True,
+    keep: Sequence[str] = (),
+) -> Series:
+    series = Series.of(records)
+    if series.is_small:
+        # A small table has too few file splits to keep the cores busy with parsing.
+        series = series.transform(lambda df: df.repartition(task_count(df.sparkSession), "home_id"))
+    parsed = series.transform(lambda df: parse_measures(parse_timestamps(df, run_time, date_only), parser))
+    return parsed.selectExpr(*ROW_KEYS, "home_raw", "ts_source", *MEASURES, *keep)
 
 
 def _fill(series: Series, columns: Sequence[str], scope: str, backward: bool = True) -> Series:
     if scope == "table":
-        filled = fill_across_homes(series, columns, backward, by="home_raw")
+        filled = fill_across_homes(series.checkpoint(), columns, backward, by="home_raw")
     elif scope == "home":
         filled = fill_within_home(series, columns, backward)
     else:

@@ -9,9 +9,9 @@ WITH text AS (
 ), numbers AS (
   SELECT row_id, length(f.a) = 4 AS year_first,
     CASE WHEN f.gap1 != f.gap2 THEN NULL
-         WHEN year_first AND length(f.c) <= 2 THEN f.a::INT
-         WHEN length(f.a) <= 2 AND length(f.c) = 4 THEN f.c::INT
-         WHEN length(f.a) <= 2 AND length(f.c) = 2 THEN 2000 + f.c::INT END AS y,
+         WHEN year_first AND length(f.c) <= 2 THEN TRY_CAST(f.a AS INT)
+         WHEN length(f.a) <= 2 AND length(f.c) = 4 THEN TRY_CAST(f.c AS INT)
+         WHEN length(f.a) <= 2 AND length(f.c) = 2 THEN 2000 + TRY_CAST(f.c AS INT) END AS y,
     TRY_CAST(if(year_first, f.b, f.a) AS INT) AS d,
     if(year_first, TRY_CAST(f.c AS INT), coalesce(TRY_CAST(f.b AS INT), month(try_strptime(f.b, ['%B', '%b'])))) AS m,
     TRY_CAST(clock.h AS INT) AS h,

@@ -10,6 +10,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import urlparse
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,12 +76,12 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def small_table(df: DataFrame, max_rows: int) -> DataFrame:
-    """Evaluate a summary into a local table that is safe to broadcast, or fail if it exceeds ``max_rows``."""
+def collect_summary(df: DataFrame, max_rows: int) -> pa.Table:
+    """Collect a summary whose size is bounded by design, and fail if it has more than ``max_rows`` rows."""
     table = df.coalesce(1).limit(max_rows + 1).toArrow()
     if table.num_rows > max_rows:
         raise ValueError(f"Expected a summary of at most {max_rows} rows.")
-    return df.sparkSession.createDataFrame(table, df.schema)
+    return table
 
 
 def lookup_table(df: DataFrame) -> DataFrame:

@@ -10,8 +10,11 @@ from meterlab.jobs.reporting import report_counts, report_skipped
 from meterlab.models.forest.fitting import fit_forest
 from meterlab.models.forest.search import grid_search, tune_forest
 from meterlab.models.forest.settings import SEARCH_SPACE, SETTING
+from meterlab.operators.counts import home_counts
 from meterlab.operators.evaluation import METRICS, prediction_report
 from meterlab.operators.filters import filter_homes
+from meterlab.operators.records import conform
+from meterlab.operators.series import aggregate
 from meterlab.plans.cleaning import forest_clean_energy, home_clean_energy
 from meterlab.plans.forests import ForestData, holdout_metrics
 from meterlab.plans.samples import causal_forest_samples, forest_samples, min_rows
@@ -49,11 +52,12 @@ def run_forest(
         return publish(metrics.selectExpr(*columns), f"{output}/metrics")
 
     def write_counts() -> None:
+        selected = filter_homes(home_counts(conform(raw)).dropna(), homes)
         report_counts(
             spark,
             output,
             rows_fetched=raw.count(),
-            rows_selected=filter_homes(raw.selectExpr("home_raw AS home_id").dropna(), homes).count(),
+            rows_selected=aggregate(selected, [], n="coalesce(sum(n_rows), 0)").first().n,
             rows_cleaned=cleaned.rows.count(),
             homes_skipped=report_skipped(cleaned.rows, min_rows("forest"), output, homes),
             homes_trained=trees.where("tree = 0").count(),
@@ -73,7 +77,7 @@ def refit_forests(readings: DataFrame, settings: DataFrame, output: str) -> Data
 
     Configured homes with too few typed readings keep their old forest and are listed in ``skipped_homes``.
     """
-    cleaned = home_clean_energy(filter_homes(readings, settings))
+    cleaned = home_clean_energy(readings, settings)
 
     def write_models() -> DataFrame:
         data = ForestData.of(causal_forest_samples(cleaned))
@@ -87,7 +91,7 @@ def refit_forests(readings: DataFrame, settings: DataFrame, output: str) -> Data
 
 def retune_forests(readings: DataFrame, settings: DataFrame, output: str) -> DataFrame:
     """Score the grid around each home's setting, store the best forest in ``models``, and return the ``scores``."""
-    data = ForestData.of(causal_forest_samples(home_clean_energy(filter_homes(readings, settings))))
+    data = ForestData.of(causal_forest_samples(home_clean_energy(readings, settings)))
     scores = publish(grid_search(data.train, data.features, settings), f"{output}/scores")
     save_models(fit_forest(data.train, data.features, scores.where("is_best")), f"{output}/models")
     return scores

@@ -15,7 +15,7 @@ from meterlab.models.forest.trees import Block, Rule, TargetScale, scramble, tre
 from meterlab.models.groups import Batches, Columns, map_blocks, matrix, records
 from meterlab.operators.counts import home_counts
 from meterlab.operators.series import derive
-from meterlab.runtime import materialize, task_count
+from meterlab.runtime import materialize
 
 # A task grows about this many rows times trees, but never so few trees that copying the rows dominates.
 WORK_PER_TASK = 300_000
@@ -56,8 +56,10 @@ def run_tasks(rows: DataFrame, plans: DataFrame, plan_keys: list[str], function,
     shares = f"least(ceil(n_rows * n_trees / {WORK_PER_TASK}), greatest(1, n_trees DIV {MIN_TREES_PER_TASK}))"
     tasks = derive(plans, shares=f"int({shares})").selectExpr("*", "explode(sequence(0, shares - 1)) AS share")
     keys = ["home_id", *plan_keys, "share"]
-    copies = rows.join(tasks.selectExpr(*keys), "home_id")
-    return map_blocks(copies, tasks, keys, function, schema, task_count(rows.sparkSession, waves=3), ["sample_no"])
+    # Larger homes have no plan here; the filter keeps their rows out of the shuffle.
+    rows = rows.where(f"sample_no < {max_block_rows(rows.sparkSession)}")
+    copies = rows.join(tasks.selectExpr(*keys).hint("shuffle_hash"), "home_id")
+    return map_blocks(copies, tasks, keys, function, schema, ["sample_no"], waves=2)
 
 
 def grow_share(x: np.ndarray, y: np.ndarray, task: dict) -> Iterator[tuple[np.ndarray, TargetScale]]:

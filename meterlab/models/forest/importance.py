@@ -15,7 +15,7 @@ from meterlab.models.groups import Batches, Columns, map_blocks
 from meterlab.operators.evaluation import r_squared
 from meterlab.operators.ordering import order_series
 from meterlab.operators.series import Series, aggregate, derive
-from meterlab.runtime import max_group_rows, task_count
+from meterlab.runtime import max_group_rows
 
 
 def impurity_importance(trees: DataFrame) -> DataFrame:
@@ -24,14 +24,11 @@ def impurity_importance(trees: DataFrame) -> DataFrame:
     One row per home and listed feature, with ``n_splits`` and ``importance``.
     """
     total_gain = "aggregate(nodes.gain, 0D, (total, gain) -> total + coalesce(gain, 0D))"
-    totals = trees.selectExpr("home_id", "features", "nodes.feature AS used", "nodes.gain AS gain", f"{total_gain} AS total")
-    # Every tree lists each feature once without a gain, so unused features appear and trees get counted.
-    entries = totals.selectExpr(
-        "home_id",
-        "features",
-        "total",
-        "inline(arrays_zip(concat(used, transform(features, (name, place) -> place)), gain)) AS (place, split_gain)",
-    )
+    # Every tree also lists each feature once without a gain, so unused features appear and trees get counted.
+    places = "concat(nodes.feature, transform(features, (name, place) -> place))"
+    entries = trees.selectExpr(
+        "home_id", "features", f"{total_gain} AS total", f"{places} AS places", "nodes.gain AS gains"
+    ).selectExpr("home_id", "features", "total", "inline(arrays_zip(places, gains)) AS (place, split_gain)")
     shares = aggregate(
         entries.where("place IS NOT NULL"),
         ["home_id", "features[place] AS feature"],
@@ -50,13 +47,10 @@ def permutation_importance(
     by numbering the rows in ``repeats`` hash orders; the row at each position then borrows one feature
     at a time from the rows at the same position in the other orders.
     """
-    spark = test.sparkSession
-    names, block_rows = list(features), max(1, max_group_rows(spark) // (repeats + 1))
-    orders = Series.of(test.selectExpr("home_id", "row_id", "x", "y"), order=["row_id"])
-    orders = orders.join(trees.select("home_id").distinct(), "home_id", "left_semi")
-    orders = orders.transform(lambda df: df.selectExpr("*", f"explode(sequence(0, {repeats})) AS repeat"))
-    orders = derive(orders, draw=f"if(repeat = 0, 0L, xxhash64({seed}L, repeat, row_id))")
-    placed = order_series(orders.regroup(["home_id", "repeat"], ["draw", "row_id"]), "place").rows
+    names, block_rows = list(features), max(1, max_group_rows(test.sparkSession) // (repeats * len(features)))
+    homes = Series.of(test.selectExpr("home_id", "row_id", "x", "y"), order=["row_id"])
+    orders = derive(homes.repeat(repeats + 1, "repeat"), draw=f"if(repeat = 0, 0L, xxhash64({seed}L, repeat, row_id))")
+    placed = order_series(orders.reorder("draw", "row_id"), "place").rows
     blocks = placed.selectExpr("home_id", f"(place - 1) DIV {block_rows} AS _block", "repeat", "place", "x", "y")
 
     homes = aggregate(test, ["home_id"], n_test="count(*)", variance="var_pop(y)")
@@ -83,7 +77,6 @@ def permutation_importance(
         ["home_id", "_block"],
         errors,
         "feature STRING, repeat INT, base DOUBLE, extra DOUBLE",
-        task_count(spark, waves=2),
         ["repeat", "place", "_tree"],
     )
     sums = aggregate(parts, ["home_id", "feature", "repeat"], base="sum(base)", extra="sum(extra)")

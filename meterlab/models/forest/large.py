@@ -122,8 +122,7 @@ def _visit_leaves(
         is_wanted=f"any(state = '{state}')",
     )
     copies = replicate(trees.where("is_wanted"), f"ceil(n_rows / {block_rows})", "block")
-    partitions = task_count(blocks.sparkSession, waves=2)
-    return map_blocks(blocks, copies, [forest, "block"], route, schema, partitions, ["sample_no"]).drop("block")
+    return map_blocks(blocks, copies, [forest, "block"], route, schema, ["sample_no"], waves=2).drop("block")
 
 
 def _tally(

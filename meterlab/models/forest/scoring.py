@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from meterlab.models.forest.trees import Links
 from meterlab.models.groups import Batches, Columns, map_blocks, matrix
 from meterlab.operators.series import aggregate, derive, quoted
-from meterlab.runtime import max_group_rows, replicate, task_count
+from meterlab.runtime import max_group_rows, replicate
 
 # Rows times trees that are walked at once.
 PATHS_PER_STEP = 1 << 18
@@ -37,11 +37,10 @@ def predict_forest(rows: DataFrame, trees: DataFrame, features: Sequence[str], f
         predicted = np.clip(total / n_trees, lowest, highest)
         yield {name: block[name] for name in kept} | {"n_trees": np.full(len(x), n_trees), "predicted": predicted}
 
-    spark = rows.sparkSession
-    blocks = derive(rows, _block=f"sample_no DIV {max(1, max_group_rows(spark) // 4)}")
+    blocks = derive(rows, _block=f"sample_no DIV {max(1, max_group_rows(rows.sparkSession) // 4)}")
     schema = ", ".join([*(f"{quoted(name)} {kept[name]}" for name in kept), "n_trees INT", "predicted DOUBLE"])
     visitors = trees_for_blocks(blocks, trees, forest)
-    return map_blocks(blocks, visitors, [forest, "_block"], score, schema, task_count(spark), ["_tree"]).drop("_block")
+    return map_blocks(blocks, visitors, [forest, "_block"], score, schema, ["_tree"]).drop("_block")
 
 
 def trees_for_blocks(blocks: DataFrame, trees: DataFrame, forest: str) -> DataFrame:

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
+from meterlab.runtime import task_count
+
 Batches = Iterator[pa.RecordBatch]
 Columns = dict[str, np.ndarray | pa.Array | list]
 
@@ -19,6 +21,17 @@ ROWS_PER_OUTPUT_BATCH = 10_000
 BYTES_PER_OUTPUT_BATCH = 8 << 20
 
 
+def whole_groups(df: DataFrame, keys: Sequence[str], waves: int | None = None) -> DataFrame:
+    """Bring each group into one partition, and keep the cores busy however few bytes there are.
+
+    For training, give the ``waves`` of tasks to run: partitions then get equal numbers of rows, which
+    costs a sampling pass over ``df`` but leaves no straggler from large groups that hash alike.
+    """
+    if waves is None:
+        return df.repartition(task_count(df.sparkSession), *keys)
+    return df.repartitionByRange(task_count(df.sparkSession, waves), *keys)
+
+
 def map_groups(
     df: DataFrame,
     keys: Sequence[str],
@@ -28,8 +41,8 @@ def map_groups(
 ) -> DataFrame:
     """Call ``function`` on each group within a partition, and prefix the columns it yields with the keys.
 
-    Unlike ``applyInArrow``, the group arrives in ``order`` and nothing is shuffled: repartition by the
-    keys first for whole groups, or don't for a partial aggregation.
+    Unlike ``applyInArrow``, the group arrives in ``order`` and nothing is shuffled: call `whole_groups`
+    first, or don't for a partial aggregation.
     """
     key_fields = [StructField(key, df.schema[key].dataType) for key in keys]
     result = StructType([*key_fields, *StructType.fromDDL(schema)])
@@ -58,13 +71,13 @@ def map_blocks(
     keys: Sequence[str],
     function: Callable[[pa.RecordBatch, Batches], Iterable[Columns]],
     schema: str,
-    partitions: int,
     order: Sequence[str] = (),
+    waves: int | None = None,
 ) -> DataFrame:
     """Call ``function`` with each bounded block of ``rows`` and a stream of the ``visitors`` with the same keys.
 
     Only the block is held in memory, so a forest of any size can pass over it tree by tree. Keys that
-    lack either side give nothing.
+    lack either side give nothing. ``waves`` is as for `whole_groups`.
     """
 
     def visit(batches: Batches) -> Iterable[Columns]:
@@ -78,7 +91,7 @@ def map_blocks(
     both = rows.selectExpr("*", "false AS _is_visitor").unionByName(
         visitors.selectExpr("*", "true AS _is_visitor"), allowMissingColumns=True
     )
-    return map_groups(both.repartition(partitions, *keys), keys, visit, schema, ["_is_visitor", *order])
+    return map_groups(whole_groups(both, keys, waves), keys, visit, schema, ["_is_visitor", *order])
 
 
 def matrix(column: pa.Array) -> np.ndarray:

@@ -14,9 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlab.models.groups import Batches, Columns, map_blocks, map_groups, matrix
+from meterlab.models.groups import Batches, Columns, map_blocks, map_groups, matrix, whole_groups
 from meterlab.operators.series import MAX_SEGMENTS, Running, Series, aggregate, derive, join_summary
-from meterlab.runtime import materialize, max_group_rows, task_count
+from meterlab.runtime import materialize, max_group_rows
 
 # Size of the noise that breaks ties, relative to the scaled values.
 NOISE = 1e-10
@@ -99,8 +99,7 @@ def _crowding_in_memory(homes: Series, n_features: int, k: int, seed: int) -> Da
     shares = derive(homes.short, width=width).selectExpr("*", f"explode(sequence(0, {n_features - 1}, width)) AS first")
     shares = derive(shares, x="slice(x, first + 1, width)", seed=f"shiftrightunsigned(xxhash64({seed}L, home_id), 1)")
     keys = ["home_id", "first"]
-    spread = shares.repartition(task_count(shares.sparkSession, waves=2), *keys)
-    return map_groups(spread, keys, estimate, "place INT, n_rows BIGINT, crowding DOUBLE", ["row_id"]).drop("first")
+    return map_groups(whole_groups(shares, keys), keys, estimate, "place INT, n_rows BIGINT, crowding DOUBLE", ["row_id"]).drop("first")
 
 
 def _jittered(values: np.ndarray, random: np.random.Generator) -> np.ndarray:
@@ -186,7 +185,7 @@ def _radii(points: DataFrame, k: int) -> DataFrame:
     columns = slabs.where("axis = 0").drop("axis", "value")
     extents = aggregate(columns, ["pair", "slab"], low="min(u)", high="max(u)")
     visits = join_summary(bounds.where("NOT is_final"), extents, ["pair"]).where("low - u <= radius AND u - high <= radius")
-    found = map_blocks(columns, visits.selectExpr(*point, "slab"), ["pair", "slab"], search_visited, schema, task_count(spark))
+    found = map_blocks(columns, visits.selectExpr(*point, "slab"), ["pair", "slab"], search_visited, schema)
     ranked = derive(found, place="row_number() OVER (PARTITION BY pair, row_id ORDER BY radius)")
     settled = bounds.where("is_final").selectExpr(*point, "radius")
     return settled.unionByName(ranked.where(f"place = {k + 1}").selectExpr(*point, "radius"))

@@ -12,7 +12,7 @@ from meterlab.models.groups import Batches, Columns, map_blocks, matrix
 from meterlab.models.lstm.network import Network
 from meterlab.models.lstm.training import FLAT_X, MAX_SHARD_SEQUENCES
 from meterlab.operators.series import aggregate, derive, quoted
-from meterlab.runtime import max_group_rows, replicate, task_count
+from meterlab.runtime import max_group_rows, replicate
 
 MODEL = ("home_id", "size(features) AS _inputs", "units AS _units", "weights AS _weights")
 
@@ -25,14 +25,13 @@ def predict_lstm(sequences: DataFrame, models: DataFrame) -> DataFrame:
         network, weights, x = _unpack(block, next(visitors))
         yield {name: block[name] for name in kept} | {"predicted": network.predict(weights, x)}
 
-    spark = sequences.sparkSession
-    block = f"sample_no DIV {min(MAX_SHARD_SEQUENCES, max_group_rows(spark))} AS _block"
+    block = f"sample_no DIV {min(MAX_SHARD_SEQUENCES, max_group_rows(sequences.sparkSession))} AS _block"
     blocks = sequences.selectExpr("home_id", *map(quoted, kept), FLAT_X, block)
     spans = aggregate(blocks, ["home_id"], _first="min(_block)", _blocks="max(_block) - min(_block) + 1")
     copies = replicate(models.selectExpr(*MODEL).join(spans, "home_id"), "_blocks", "_block")
     schema = ", ".join([*(f"{quoted(name)} {kept[name]}" for name in kept), "predicted DOUBLE"])
     visitors = derive(copies, _block="_first + _block")
-    return map_blocks(blocks, visitors, ["home_id", "_block"], score, schema, task_count(spark), ["sample_no"]).drop("_block")
+    return map_blocks(blocks, visitors, ["home_id", "_block"], score, schema, ["sample_no"]).drop("_block")
 
 
 def forecast_lstm(starts: DataFrame, models: DataFrame, steps: int = 1) -> DataFrame:
@@ -49,8 +48,8 @@ def forecast_lstm(starts: DataFrame, models: DataFrame, steps: int = 1) -> DataF
             path[:, length + step, 0] = network.predict(weights, path[:, step : length + step], buffers)
         yield {"step": np.arange(1, steps + 1), "scaled": path[0, length:, 0]}
 
-    inputs, partitions = starts.selectExpr("home_id", FLAT_X), task_count(starts.sparkSession)
-    return map_blocks(inputs, models.selectExpr(*MODEL), ["home_id"], roll_forward, "step INT, scaled DOUBLE", partitions)
+    inputs = starts.selectExpr("home_id", FLAT_X)
+    return map_blocks(inputs, models.selectExpr(*MODEL), ["home_id"], roll_forward, "step INT, scaled DOUBLE")
 
 
 def _unpack(block: pa.RecordBatch, model: pa.RecordBatch) -> tuple[Network, np.ndarray, np.ndarray]:

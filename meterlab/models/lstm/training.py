@@ -15,10 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlab.models.groups import Batches, Columns, list_column, map_blocks, map_groups, matrix
+from meterlab.models.groups import Batches, Columns, list_column, map_blocks, map_groups, matrix, whole_groups
 from meterlab.models.lstm.network import Network
 from meterlab.operators.series import aggregate, derive
-from meterlab.runtime import materialize, max_group_rows, replicate, task_count
+from meterlab.runtime import materialize, max_group_rows, replicate
 
 EPOCHS = 10
 # Training is so costly per row that shards are far smaller than other groups.
@@ -60,7 +60,7 @@ def fit_lstm(
     def train_whole(batches: Batches) -> Iterator[Columns]:
         yield _train(network, pa.concat_batches(list(batches)), None, [], epochs, final=True)
 
-    whole = derive(rows.where("shards = 1"), shard="0L").repartition(task_count(spark, waves=6), "home_id")
+    whole = whole_groups(derive(rows.where("shards = 1"), shard="0L"), ["home_id"], waves=4)
     models = map_groups(whole, ["home_id"], train_whole, PROGRESS_SCHEMA, ["sample_no"])
     most_shards = rows.agg(F.max("shards")).first()[0] or 1
     if most_shards > 1:
@@ -84,8 +84,7 @@ def _train_in_shards(rows: DataFrame, network: Network, epochs: int, most_shards
 
     for _ in range(epochs):
         copies = replicate(progress, "shards", "shard")
-        partitions = task_count(rows.sparkSession)
-        progress = map_blocks(shards, copies, ["home_id", "shard"], train_shard, schema, partitions, ["sample_no"])
+        progress = map_blocks(shards, copies, ["home_id", "shard"], train_shard, schema, ["sample_no"], waves=1)
         for _ in range(math.ceil(math.log(most_shards, FAN_IN))):
             merged = derive(progress, shard=f"shard DIV {FAN_IN}").repartition("home_id", "shard")
             progress = map_groups(merged, ["home_id", "shard"], _average, schema, ["n_sequences", "epoch_loss"])

@@ -25,6 +25,11 @@ def filter_homes(df: DataFrame, homes: Homes) -> DataFrame:
     return df.where(F.col("home_id").isin([homes] if isinstance(homes, str) else list(homes)))
 
 
+def series_of_homes(df: DataFrame, homes: Homes) -> Series:
+    """`filter_homes` and `Series.of` in one, which keeps a very large home out of the join's shuffle."""
+    return Series.of(df, among=homes) if isinstance(homes, DataFrame) else Series.of(filter_homes(df, homes))
+
+
 def missing_homes(requested: DataFrame, df: DataFrame) -> DataFrame:
     """The rows of ``requested`` whose home does not occur in ``df``."""
     return requested.join(df.select("home_id").distinct(), "home_id", "left_anti")

@@ -45,14 +45,13 @@ def fill_across_homes(series: Series, columns: Sequence[str], backward: bool = T
         **{f"_first_{column}": Running("last", f"_first_{column}", backward=True) for column in columns if backward},
     )
     inherited = "coalesce(_last_{0}, _first_{0}) AS {0}" if backward else "_last_{0} AS {0}"
-    seeds = neighbours.rows.selectExpr(*homes, *map(inherited.format, columns), "false AS _is_reading")
+    seeds = neighbours.rows.selectExpr(*homes, *map(inherited.format, columns), "true AS _is_seed")
 
-    seeded = derive(series, _is_reading="true").unionByName(seeds, allowMissingColumns=True)
-    # Partitioning by the series' own key lets later windows share this shuffle.
+    # A seed has no time, so it sorts first. Partitioning by the series' own key lets later windows share the shuffle.
+    seeded = series.prepend(seeds)
     seeded = replace(seeded, short=seeded.short.repartition(*series.keys))
-    seeded = seeded.regroup(homes, ["_is_reading", *series.order])
-    filled = fill_within_home(seeded, columns, backward=False).where("_is_reading").drop("_is_reading")
-    return filled.regroup(series.keys, series.order)
+    filled = seeded.running(*homes[len(series.keys) :], **{column: Running("last", column) for column in columns})
+    return filled.where("_is_seed IS NULL").drop("_is_seed")
 
 
 @per_home

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from meterlab.operators.series import MAX_LONG_SERIES, Rows, Series, aggregate, as_frame, derive, join_summary
-from meterlab.runtime import collect_summary, max_group_rows
+from meterlab.runtime import collect_summary, materialize, max_group_rows
 
 QUARTILES = {"q1": 0.25, "q3": 0.75}
 FENCE_WIDTH = 3.0
@@ -73,19 +73,20 @@ def _cell_of_rank(cells: DataFrame, target: Sequence[str]) -> DataFrame:
 def exact_quantiles(data: Rows, column: str, quantiles: dict[str, float], by: Sequence[str] = ()) -> DataFrame:
     """Exact quantiles for any number of groups of any size; one row per group with a value."""
 
-    def in_one_task(values: DataFrame) -> DataFrame:
-        packed = aggregate(values, by, _quantiles=f"percentile({column}, {_levels(quantiles)})")
+    def in_one_task(df: DataFrame) -> DataFrame:
+        packed = aggregate(df, by, _quantiles=_percentile(column, quantiles))
         return _unpack(packed.where("_quantiles IS NOT NULL"), quantiles)
 
-    values = as_frame(data).where(f"{column} IS NOT NULL AND NOT isnan({column})")
-    if isinstance(data, Series) and data.is_small:
-        return in_one_task(values)
+    is_series = isinstance(data, Series)
+    if is_series and data.is_small:
+        return in_one_task(data.rows)
     if not by:
-        return select_quantiles(values, column, quantiles)
-    groups = Series.of(values, by, [column])
+        return select_quantiles(as_frame(data), column, quantiles)
+    groups = data if is_series and data.keys == tuple(by) else Series.of(as_frame(data), by, [column])
     if groups.long is None:
-        return in_one_task(values)
-    return in_one_task(groups.short).unionByName(select_quantiles(groups.long, column, quantiles, by))
+        return in_one_task(groups.short)
+    large = materialize(groups.long.selectExpr(*by, column))
+    return in_one_task(groups.short).unionByName(select_quantiles(large, column, quantiles, by))
 
 
 def approx_quantiles(
@@ -101,10 +102,9 @@ def with_quantiles(series: Series, column: str, quantiles: dict[str, float]) ->
 
     def summarize(rows: DataFrame) -> DataFrame:
         found = select_quantiles(rows, column, quantiles, series.keys)
-        every_key = rows.selectExpr(*series.keys).distinct().unionByName(found, allowMissingColumns=True)
-        return aggregate(every_key, series.keys, _quantiles=f"array({', '.join(f'max({q})' for q in quantiles)})")
+        return found.selectExpr(*series.keys, f"array({', '.join(quantiles)}) AS _quantiles")
 
-    return _unpack(series.totals(summarize, _quantiles=f"percentile({column}, {_levels(quantiles)})"), quantiles)
+    return _unpack(series.totals(summarize, _quantiles=_percentile(column, quantiles)), quantiles)
 
 
 def with_fences(data: Rows, k: float = FENCE_WIDTH) -> Rows:
@@ -146,6 +146,10 @@ def clip_outliers(data: Rows, column: str, k: float = FENCE_WIDTH, by: Sequence[
     return derive(fenced, **{column: clamped(column)}).drop("lower_fence", "upper_fence")
 
 
+def _percentile(column: str, quantiles: dict[str, float]) -> str:
+    return f"percentile(nanvl({column}, NULL), {_levels(quantiles)})"
+
+
 def _levels(quantiles: dict[str, float]) -> str:
     return f"array({', '.join(f'{p}D' for p in quantiles.values())})"
 

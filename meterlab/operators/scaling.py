@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from meterlab.operators.features import observed_categories
 from meterlab.operators.series import Rows, aggregate, derive
 
 SCALER_SCHEMA = "home_id STRING, feature STRING, n_rows BIGINT, data_min DOUBLE, data_max DOUBLE"
@@ -21,8 +22,12 @@ def fit_minmax(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return aggregate(df, ["home_id"], _ranges=f"array({ranges})").selectExpr("home_id", "inline(_ranges)")
 
 
-def apply_minmax(data: Rows, scalers: DataFrame, columns: Sequence[str]) -> Rows:
-    """Scale ``columns`` to the home's 0..1 range; a constant column becomes 0. Homes without a scaler drop out."""
+def apply_minmax(data: Rows, scalers: DataFrame, columns: Sequence[str] | None = None) -> Rows:
+    """Scale ``columns``, by default all that have scalers, to the home's 0..1 range.
+
+    A constant column becomes 0. Homes without a scaler drop out.
+    """
+    columns = observed_categories(scalers, "feature") if columns is None else columns
     bounds = {}
     for column in columns:
         bounds[f"_min_{column}"] = f"max(data_min) FILTER (WHERE feature = '{column}')"

@@ -18,7 +18,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlab.runtime import materialize, max_group_rows
+from meterlab.runtime import concurrently, materialize, max_group_rows
 
 SEGMENT = "_segment"
 WHOLE_FRAME = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
@@ -27,6 +27,8 @@ WHOLE_FRAME = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 # under 1/MAX_LONG_SERIES of the rows, and a plain window handles it exactly.
 MAX_LONG_SERIES = 10_000
 MAX_SEGMENTS = 50_000
+# Cuts come from a sample, so segments aim well below the limit.
+SEGMENTS_PER_LIMIT = 2
 
 
 @dataclass(frozen=True)
@@ -73,6 +75,7 @@ class Series:
         keys: Columns that identify a series; null is a key like any other.
         order: Columns that order a series, without ties.
         is_long: SQL predicate over the keys that tells the two parts apart.
+        long_rows: About how many rows ``long`` has, which decides the number of segments.
         stored: Whether ``long`` is cheap to read twice, as every windowed step does.
         is_small: Whether all series together are known to fit in one task.
     """
@@ -82,29 +85,45 @@ class Series:
     keys: tuple[str, ...]
     order: tuple[str, ...]
     is_long: str = "false"
-    stored: bool = False
+    long_rows: int = 0
+    stored: bool = True
     is_small: bool = False
 
     @classmethod
-    def of(cls, df: DataFrame, keys: Sequence[str] = ("home_id",), order: Sequence[str] = ("ts", "row_id")) -> Series:
-        """Find the long series with one pre-aggregated count over the key columns."""
+    def of(
+        cls,
+        df: DataFrame,
+        keys: Sequence[str] = ("home_id",),
+        order: Sequence[str] = ("ts", "row_id"),
+        among: DataFrame | None = None,
+    ) -> Series:
+        """Find the long series with one pre-aggregated count over the key columns.
+
+        ``df`` is read again afterwards, so it should be a scan or a checkpoint. With ``among``, only the
+        series whose keys occur in that table are kept.
+        """
         digest, limit = f"xxhash64({', '.join(keys)})", max_group_rows(df.sparkSession)
         sizes = aggregate(df, [f"{digest} AS digest"], size="count(*)")
+        if among is not None:
+            sizes = sizes.join(among.selectExpr(f"{digest} AS digest"), "digest", "left_semi")
         longest = sizes.orderBy(F.desc("size")).take(MAX_LONG_SERIES)
-        too_long = [f"{row.digest}L" for row in longest if row.size > limit]
-        if not too_long:
+        too_long = {f"{row.digest}L": row.size for row in longest if row.size > limit}
+        if too_long:
+            is_long = f"{digest} IN ({', '.join(too_long)})"
+            parts = df.where(f"NOT {is_long}"), df.where(is_long)
+            series = cls(*parts, tuple(keys), tuple(order), is_long, sum(too_long.values()))
+        else:
             is_small = len(longest) < MAX_LONG_SERIES and sum(row.size for row in longest) <= limit
-            return cls(df, None, tuple(keys), tuple(order), is_small=is_small)
-        is_long = f"{digest} IN ({', '.join(too_long)})"
-        return cls(df.where(f"NOT {is_long}"), df.where(is_long), tuple(keys), tuple(order), is_long)
+            series = cls(df, None, tuple(keys), tuple(order), is_small=is_small)
+        return series if among is None else series.join(among.selectExpr(*keys).distinct(), list(keys), "left_semi")
 
     @classmethod
     def whole(cls, df: DataFrame, order: Sequence[str], is_small: bool = False) -> Series:
         """All of ``df`` as a single series. Its rows are counted, unless it is known to fit in a task."""
         if not is_small:
             df = materialize(df)
-            if df.count() > max_group_rows(df.sparkSession):
-                return cls(df.limit(0), df, (), tuple(order), "true", stored=True)
+            if (size := df.count()) > max_group_rows(df.sparkSession):
+                return cls(df.limit(0), df, (), tuple(order), "true", size)
         return cls(df.coalesce(1), None, (), tuple(order), is_small=True)
 
     @property
@@ -122,9 +141,10 @@ class Series:
 
     # Row-wise steps mirror the DataFrame methods, so row-wise operators accept either type.
 
-    def transform(self, step: Callable[[DataFrame], DataFrame]) -> Series:
-        """Apply a step that looks at one row at a time."""
-        return replace(self, short=step(self.short), long=None if self.long is None else step(self.long))
+    def transform(self, step: Callable[[DataFrame], DataFrame], costly: bool = False) -> Series:
+        """Apply a step that looks at one row at a time. A ``costly`` one is never run twice on the long series."""
+        long = None if self.long is None else step(self.long)
+        return replace(self, short=step(self.short), long=long, stored=self.stored and not costly)
 
     def where(self, condition: Column | str) -> Series:
         return self.transform(lambda df: df.where(condition))
@@ -141,40 +161,48 @@ class Series:
     def join(self, table: DataFrame, on: str | list[str], how: str = "inner") -> Series:
         """Join a table that has a fixed number of rows per series, without moving the long series."""
         long = None if self.long is None else self.long.join(F.broadcast(table.where(self.is_long)), on, how)
-        return replace(self, short=self.short.join(table, on, how), long=long)
+        return replace(self, short=self.short.join(table.hint("shuffle_hash"), on, how), long=long)
 
-    def unionByName(self, rows: DataFrame, allowMissingColumns: bool = False) -> Series:
-        """Add a few rows to each series."""
-        short = self.short.unionByName(rows.where(f"NOT {self.is_long}"), allowMissingColumns)
+    def prepend(self, rows: DataFrame) -> Series:
+        """Add a few rows that sort before all others of their series; columns that either side lacks are null."""
+        short = self.short.unionByName(rows.where(f"NOT {self.is_long}"), allowMissingColumns=True)
         if self.long is None:
             return replace(self, short=short)
-        long = self.long.drop(SEGMENT).unionByName(rows.where(self.is_long), allowMissingColumns)
-        return replace(self, short=short, long=long, stored=False)
+        first = rows.where(self.is_long).withColumn(SEGMENT, F.lit(0))
+        return replace(self, short=short, long=self._segments().unionByName(first, allowMissingColumns=True), stored=True)
+
+    def repeat(self, times: int, name: str) -> Series:
+        """Each series ``times`` times over, as separate series that the new key ``name`` numbers from 0."""
+        copies = self.drop(SEGMENT).selectExpr("*", f"explode(sequence(0, {times - 1})) AS {name}")
+        return replace(copies, keys=(*self.keys, name), long_rows=times * self.long_rows, is_small=False)
 
-    def regroup(self, keys: Sequence[str], order: Sequence[str]) -> Series:
-        """The same rows in another order, or divided further; ``keys`` must include those given to `of`."""
-        return replace(self.drop(SEGMENT), keys=tuple(keys), order=tuple(order))
+    def reorder(self, *order: str) -> Series:
+        """The same series in another order."""
+        return replace(self.drop(SEGMENT), order=order)
 
     def checkpoint(self) -> Series:
         """Compute the rows once, for plans that read them several times."""
-        long = None if self.long is None else materialize(self.long)
-        return replace(self, short=materialize(self.short), long=long, stored=True)
+        if self.long is None:
+            return replace(self, short=materialize(self.short))
+        short, long = concurrently(self.sparkSession, lambda: materialize(self.short), lambda: materialize(self.long))
+        return replace(self, short=short, long=long, stored=True)
 
     # Windowed steps take SQL text and add or replace one column per keyword.
 
-    def running(self, **aggregates: Running) -> Series:
-        """Add aggregates that run from the start, or the end, of each series."""
-        short = derive(self.short, **{name: run.over(self.keys, self.order) for name, run in aggregates.items()})
+    def running(self, *within: str, **aggregates: Running) -> Series:
+        """Add aggregates that run from either end of each series, separately for each value of ``within``."""
+        keys = (*self.keys, *within)
+        short = derive(self.short, **{name: run.over(keys, self.order) for name, run in aggregates.items()})
         if self.long is None:
             return replace(self, short=short)
-        rows, piece = self._segments(), (*self.keys, SEGMENT)
+        rows, piece = self._segments(), (*keys, SEGMENT)
         summary = aggregate(rows, piece, **{f"_in_{name}": run.of_segment(self.order) for name, run in aggregates.items()})
         carried = {
-            f"_in_{name}": replace(run, value=f"_in_{name}", exclusive=True).over(self.keys, [SEGMENT])
+            f"_in_{name}": replace(run, value=f"_in_{name}", exclusive=True).over(keys, [SEGMENT])
             for name, run in aggregates.items()
         }
-        local = derive(rows, **{name: run.over(piece, self.order) for name, run in aggregates.items()})
-        joined = join_summary(local, derive(summary, **carried), piece)
+        local = derive(self._one_task_each(rows), **{name: run.over(piece, self.order) for name, run in aggregates.items()})
+        joined = join_summary(local, derive(summary.coalesce(1), **carried), piece)
         long = derive(joined, **{name: run.merge(name, f"_in_{name}") for name, run in aggregates.items()})
         return replace(self, short=short, long=long.drop(*carried), stored=False)
 
@@ -184,7 +212,7 @@ class Series:
         Write ``{series}`` for the partitioning and order: ``lag(x) OVER ({series})``.
         """
 
-        def evaluate(df: DataFrame, partition: Sequence[str]) -> DataFrame:
+        def evaluate(df: DataFrame, partition: Sequence[str], how: str = "inner") -> DataFrame:
             window = _window(partition, self.order)
             return derive(df, **{name: text.format(series=window) for name, text in windows.items()})
 
@@ -192,7 +220,7 @@ class Series:
         if self.long is None:
             return replace(self, short=short)
         rows = self._segments()
-        padded = rows.unionByName(self._overlap(rows, reach), allowMissingColumns=True)
+        padded = self._one_task_each(rows.unionByName(self._overlap(rows, reach), allowMissingColumns=True))
         long = evaluate(padded, (*self.keys, SEGMENT)).where("_borrowed IS NULL").drop("_borrowed")
         return replace(self, short=short, long=long, stored=False)
 
@@ -200,30 +228,39 @@ class Series:
         """Add aggregates of each whole series to all its rows.
 
         For aggregates that do not combine map-side, ``summarize`` computes the same columns for the
-        long series, one row per key.
+        long series, with at most one row per key.
         """
         whole = f"OVER ({_window(self.keys, self.order)} {WHOLE_FRAME})"
         short = derive(self.short, **{name: f"{text} {whole}" for name, text in aggregates.items()})
         if self.long is None:
             return replace(self, short=short)
-        rows = self._segments()
-        summary = summarize(rows) if summarize else aggregate(rows, self.keys, **aggregates)
-        return replace(self, short=short, long=join_summary(rows.drop(*aggregates), summary, self.keys), stored=True)
+        rows = self.long if self.stored else materialize(self.long)
+        summary = materialize(summarize(rows) if summarize else aggregate(rows, self.keys, **aggregates))
+        long = join_summary(rows.drop(*aggregates), summary, self.keys, "left")
+        return replace(self, short=short, long=long, stored=True)
+
+    @property
+    def _segment_count(self) -> int:
+        wanted = math.ceil(SEGMENTS_PER_LIMIT * self.long_rows / max_group_rows(self.sparkSession))
+        return min(wanted, MAX_SEGMENTS)
 
     def _segments(self) -> DataFrame:
         """The long rows with their segment, checkpointed so that every reader sees the same cuts."""
         rows = self.long if self.stored else materialize(self.long)
         if SEGMENT in rows.columns:
             return rows
-        wanted = math.ceil(2 * rows.count() / max_group_rows(self.sparkSession))
-        ranges = rows.repartitionByRange(min(max(wanted, 1), MAX_SEGMENTS), *self.keys, *self.order)
+        ranges = rows.repartitionByRange(self._segment_count, *self.keys, *self.order)
         return materialize(ranges.withColumn(SEGMENT, F.spark_partition_id()))
 
+    def _one_task_each(self, segments: DataFrame) -> DataFrame:
+        """Hashing, or adaptive coalescing, could put the segments of a series back into one task."""
+        return segments.repartitionById(self._segment_count, SEGMENT)
+
     def _overlap(self, rows: DataFrame, reach: int) -> DataFrame:
         """Copies of the ``reach`` rows before each segment, even if they lie several segments back."""
         fields = [column for column in rows.columns if column != SEGMENT]
         series = _window(self.keys, self.order)
-        tails = last_rows(rows, reach, (*self.keys, SEGMENT), self.order)
+        tails = last_rows(rows, reach, (*self.keys, SEGMENT), self.order).coalesce(1)
         before = f"OVER ({series} ROWS BETWEEN {reach} PRECEDING AND 1 PRECEDING)"
         return (
             tails.selectExpr(
@@ -273,11 +310,11 @@ def last_rows(df: DataFrame, count: int, by: Sequence[str], order: Sequence[str]
     return derive(df, _age=f"row_number() OVER ({newest_first})").where(f"_age <= {count}").drop("_age")
 
 
-def join_summary(df: DataFrame, summary: DataFrame, on: Sequence[str]) -> DataFrame:
+def join_summary(df: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Broadcast a summary of bounded size onto its rows; null keys match each other."""
     renamed = summary.withColumnsRenamed({column: f"_on_{column}" for column in on})
     condition = F.expr(" AND ".join(f"{column} <=> _on_{column}" for column in on))
-    return df.join(F.broadcast(renamed), condition).drop(*(f"_on_{column}" for column in on))
+    return df.join(F.broadcast(renamed), condition, how).drop(*(f"_on_{column}" for column in on))
 
 
 def first_known(value: str, order: Sequence[str]) -> str:

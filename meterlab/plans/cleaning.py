@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from meterlab.functions.calendar import seconds_between
 from meterlab.functions.numbers import first_number, strict_number
 from meterlab.operators.energy import mask_zero_runs, meter_delta, smooth
-from meterlab.operators.filters import Homes, drop_faulty, filter_consumption, filter_homes
+from meterlab.operators.filters import Homes, drop_faulty, filter_consumption, series_of_homes
 from meterlab.operators.gaps import fill_across_homes, fill_constants, fill_within_home, interpolate
 from meterlab.operators.quantiles import clip_outliers
 from meterlab.operators.records import conform, parse_measures, parse_timestamps, usable_readings
@@ -37,13 +37,13 @@ def daily_clean_readings(raw: DataFrame, run_time: datetime | None = None, fill_
 
     ``fill_scope="home"`` stops a home's leading gap from taking the previous home's register.
     """
-    filled = _fill(_parsed(labelled(raw), run_time, first_number), ["reading"], fill_scope, backward=False)
+    filled = _fill(_parsed(Series.of(labelled(raw)), run_time, first_number), ["reading"], fill_scope, backward=False)
     return clip_outliers(filled.checkpoint(), "reading")
 
 
 def linear_clean_energy(raw: DataFrame, run_time: datetime | None = None, fill_scope: str = "table") -> Series:
     """Strict numbers, fills in both directions, and register differences clamped to pooled fences."""
-    filled = _fill(_parsed(labelled(raw), run_time, strict_number), MEASURES, fill_scope)
+    filled = _fill(_parsed(Series.of(labelled(raw)), run_time, strict_number), MEASURES, fill_scope)
     return clip_outliers(meter_delta(filled).checkpoint(), "energy")
 
 
@@ -55,7 +55,7 @@ def forest_clean_energy(
     zero_runs: str = "leading",
 ) -> Series:
     """The requested homes without their faulty rows; energy is clamped, repaired at idle starts, and smoothed."""
-    selected = filter_homes(conform(raw).where("home_id IS NOT NULL"), homes)
+    selected = series_of_homes(conform(raw).where("home_id IS NOT NULL"), homes)
     parsed = _parsed(selected, run_time, strict_number, keep=["status"])
     filled = fill_within_home(_fill(parsed, WEATHER, fill_scope), ["reading"])
     clamped = clip_outliers(meter_delta(drop_faulty(filled).drop("status")).drop("reading").checkpoint(), "energy")
@@ -64,7 +64,7 @@ def forest_clean_energy(
 
 def lstm_clean_energy(raw: DataFrame, run_time: datetime | None = None) -> Series:
     """Constant fills and register differences, clamped to pooled fences; negative consumption is then dropped."""
-    parsed = _parsed(labelled(raw), run_time, strict_number, date_only=False)
+    parsed = _parsed(Series.of(labelled(raw)), run_time, strict_number, date_only=False)
     filled = fill_constants(parsed.drop("home_raw"), SEQUENCE_DEFAULTS)
     clamped = clip_outliers(meter_delta(filled).drop("reading").checkpoint(), "energy")
     return filter_consumption(clamped, "energy", allow_zero=True)
@@ -80,9 +80,9 @@ def typed_records(raw: DataFrame) -> DataFrame:
     return derive(parsed, reason="CASE WHEN home_id IS NULL THEN 'no_home' WHEN ts_source = 'fallback' THEN 'bad_date' END")
 
 
-def home_series(readings: DataFrame, *columns: str) -> Series:
+def home_series(readings: DataFrame, *columns: str, homes: Homes = None) -> Series:
     """The usable typed readings as one series per home, with only ``columns`` beside the row's keys."""
-    return Series.of(usable_readings(readings).selectExpr(*ROW_KEYS, *columns))
+    return series_of_homes(usable_readings(readings).selectExpr(*ROW_KEYS, *columns), homes)
 
 
 def interval_energy(readings: DataFrame, *columns: str) -> Series:
@@ -95,26 +95,25 @@ def interval_energy(readings: DataFrame, *columns: str) -> Series:
     ).drop("_ts", "_reading")
 
 
-def home_clean_energy(readings: DataFrame) -> Series:
+def home_clean_energy(readings: DataFrame, homes: Homes = None) -> Series:
     """Clean typed readings with each home's own fills and fences, so that no home affects another."""
-    filled = fill_within_home(home_series(readings, *MEASURES, "status"), MEASURES)
+    filled = fill_within_home(home_series(readings, *MEASURES, "status", homes=homes), MEASURES)
     trusted = drop_faulty(fill_constants(filled, dict.fromkeys(WEATHER, 0.0))).drop("status")
     deltas = derive(meter_delta(trusted, name="raw_energy"), energy="raw_energy").drop("reading")
     return clip_outliers(deltas, "energy", by=["home_id"])
 
 
 def _parsed(
-    records: DataFrame,
+    series: Series,
     run_time: datetime | None,
     parser: Callable[[str], Column],
     date_only: bool = True,
     keep: Sequence[str] = (),
 ) -> Series:
-    series = Series.of(records)
     if series.is_small:
         # A small table has too few file splits to keep the cores busy with parsing.
         series = series.transform(lambda df: df.repartition(task_count(df.sparkSession), "home_id"))
-    parsed = series.transform(lambda df: parse_measures(parse_timestamps(df, run_time, date_only), parser))
+    parsed = series.transform(lambda df: parse_measures(parse_timestamps(df, run_time, date_only), parser), costly=True)
     return parsed.selectExpr(*ROW_KEYS, "home_raw", "ts_source", *MEASURES, *keep)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterlab.functions.calendar import month_start
 from meterlab.functions.status import is_faulty
+from meterlab.operators import quantiles
 from meterlab.operators.daily import daily_consumption, daily_energy
 from meterlab.operators.evaluation import NEGLIGIBLE
 from meterlab.operators.features import calendar_features
@@ -19,10 +20,10 @@ from meterlab.operators.quantiles import (
 )
 from meterlab.operators.records import usable_readings
 from meterlab.operators.series import Series, aggregate, derive, join_summary
-from meterlab.plans.cleaning import interval_energy
+from meterlab.plans.cleaning import home_series, interval_energy
 from meterlab.queries.inputs import cleaned_homes, meter_readings, with_region
 from meterlab.runtime import lookup_table, materialize
-from meterlab.schemas import MEASURES, WEATHER
+from meterlab.schemas import MEASURES, ROW_KEYS, WEATHER
 
 FENCED_MEASURES = (*MEASURES, "energy")
 # A value this close to a fence is on it.
@@ -46,6 +47,13 @@ def pooled_iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.selectExpr("measure", "n_values", *QUARTILES, "lower_fence", "upper_fence", "n_below", "n_above")
 
 
+def clip_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Temperatures clamped to the exact fences of their region and month of the year, which tames sensor codes."""
+    located = with_region(home_series(meter_readings(spark, data_dir), "temperature"), data_dir).rows
+    seasons = located.selectExpr(*ROW_KEYS, "region", "temperature AS reported", "temperature", "month(ts) AS month")
+    return quantiles.clip_outliers(materialize(seasons), "temperature", by=["region", "month"]).drop("month")
+
+
 def approx_iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fleet-wide quartiles and fences estimated in a single pass."""
     return with_fences(approx_quantiles(_measure_values(_measures(spark, data_dir)), "value", QUARTILES, ["measure"]))

@@ -31,7 +31,7 @@ from meterlab.queries.inputs import (
 )
 from meterlab.runtime import materialize, scratch_path
 from meterlab.schemas import ROW_KEYS
-from meterlab.sources.store import write_report
+from meterlab.sources import store
 from meterlab.sources.tables import read_table
 
 
@@ -65,7 +65,7 @@ def forest_importance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three measures of feature importance for each home's tuned forest, as read back from the CSV report."""
     data = ForestData.of(_requested_samples(spark, data_dir))
     trees = materialize(tune_forest(data.train, data.features))
-    return write_report(materialize(data.importances(trees)), scratch_path(spark, "importances"))
+    return store.write_report(materialize(data.importances(trees)), scratch_path(spark, "importances"))
 
 
 def refine_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,6 +109,11 @@ def impurity_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return importance.rank_features(shares, "round(importance, 9)")
 
 
+def write_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the deployed forests' ranked importances as a CSV report, and read it back."""
+    return store.write_report(materialize(impurity_importance(spark, data_dir)), scratch_path(spark, "importances"))
+
+
 def region_feature_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deployed forests' importances averaged by region, to show what drives consumption in each."""
     weighed = derive(impurity_importance(spark, data_dir), highest="max(importance) OVER (PARTITION BY home_id)")

@@ -7,7 +7,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlab.operators.features import attach_region
-from meterlab.operators.filters import filter_homes
 from meterlab.operators.series import Rows, Series
 from meterlab.plans.cleaning import home_clean_energy
 from meterlab.plans.samples import home_samples
@@ -39,7 +38,7 @@ def with_region(data: Rows, data_dir: str) -> Rows:
 
 def cleaned_homes(spark: SparkSession, data_dir: str, homes: DataFrame | None = None) -> Series:
     """The typed fleet, cleaned home by home. Homes are independent, so ``homes`` can be picked first."""
-    return home_clean_energy(filter_homes(meter_readings(spark, data_dir), homes))
+    return home_clean_energy(meter_readings(spark, data_dir), homes)
 
 
 def home_features(spark: SparkSession, data_dir: str, homes: DataFrame | None = None) -> Series:

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from meterlab.functions.calendar import month_start
 from meterlab.jobs.linear import holdout_predictions, linear_store, retrain_linear, run_linear
 from meterlab.models.linear import fit_linear, forecast_linear, linear_terms, predict_linear
-from meterlab.operators.evaluation import METRICS, prediction_report, regression_metrics, residuals
+from meterlab.operators import evaluation
+from meterlab.operators.evaluation import METRICS, prediction_report, residuals
 from meterlab.operators.features import LINEAR_FEATURES
 from meterlab.operators.quantiles import QUARTILES, with_fences, with_quantiles
 from meterlab.operators.series import Series, aggregate, derive
@@ -58,7 +59,7 @@ def region_linear_models(spark: SparkSession, data_dir: str) -> DataFrame:
     samples = materialize(with_region(home_features(spark, data_dir), data_dir).rows)
     models = lookup_table(fit_linear(samples.where("split = 'train'"), by=["region"]))
     scored = predict_linear(samples.where("split != 'train'").withColumnRenamed("energy", "actual"), models, on=["region"])
-    metrics = regression_metrics(scored, ["home_id", "region", "split = 'small' AS is_small"])
+    metrics = evaluation.regression_metrics(scored, ["home_id", "region", "split = 'small' AS is_small"])
     return metrics.join(models.select("region", "n_train"), "region").selectExpr(
         "home_id", "region", "is_small", "n_train AS n_fit", "n_test AS n_scored", *METRICS
     )
@@ -76,6 +77,17 @@ def score_linear_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return _deployed_scores(spark, data_dir).rows
 
 
+def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The errors of each deployed linear model on its home's earlier and later rows, to see which have aged."""
+    metrics = evaluation.regression_metrics(_deployed_scores(spark, data_dir, "split").rows, ["home_id", "split"])
+    return metrics.withColumnRenamed("n_test", "n_rows")
+
+
+def cumulative_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running totals of each home's actual consumption and of what its deployed linear model expected."""
+    return prediction_report(_deployed_scores(spark, data_dir)).rows
+
+
 def residual_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings whose consumption is far from what the home's deployed model expects."""
     fenced = with_fences(with_quantiles(_deployed_scores(spark, data_dir), "residual", QUARTILES)).rows
@@ -117,6 +129,6 @@ def _raw_samples(spark: SparkSession, data_dir: str) -> Series:
     return linear_samples(linear_clean_energy(raw_readings(spark, data_dir), RUN_TIME))
 
 
-def _deployed_scores(spark: SparkSession, data_dir: str) -> Series:
+def _deployed_scores(spark: SparkSession, data_dir: str, *keep: str) -> Series:
     scored = predict_linear(home_features(spark, data_dir), read_table(spark, data_dir, "deployed_linear"))
-    return residuals(scored.selectExpr(*ROW_KEYS, "energy AS actual", "predicted"))
+    return residuals(scored.selectExpr(*ROW_KEYS, *keep, "energy AS actual", "predicted"))

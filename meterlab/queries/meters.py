@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlab.functions.status import is_faulty
-from meterlab.operators import daily, gaps
-from meterlab.operators.energy import MIN_ZERO_RUN, mask_zero_runs, smooth, stretches
+from meterlab.operators import counts, daily, energy, gaps, quantiles
+from meterlab.operators.energy import MIN_ZERO_RUN, meter_delta, smooth, stretches
+from meterlab.operators.filters import drop_faulty, drop_incomplete, require_min_rows
 from meterlab.operators.ordering import order_series
-from meterlab.operators.quantiles import with_quantiles
 from meterlab.operators.records import usable_readings
 from meterlab.operators.series import Running, aggregate, derive
 from meterlab.plans.cleaning import home_series, interval_energy
-from meterlab.plans.samples import CAUSAL_FEATURES
+from meterlab.plans.profiles import valid_days
+from meterlab.plans.samples import CAUSAL_FEATURES, min_rows
 from meterlab.queries.inputs import cleaned_homes, home_features, meter_readings
 from meterlab.schemas import MEASURES, ROW_KEYS, WEATHER
 
@@ -20,6 +21,21 @@ from meterlab.schemas import MEASURES, ROW_KEYS, WEATHER
 JUMP_TOLERANCE = 1e-6
 
 
+def home_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The homes of the typed fleet and how many usable readings each has."""
+    return counts.home_counts(usable_readings(meter_readings(spark, data_dir)))
+
+
+def quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows and homes would be left after each filter if nothing were filled in."""
+    stages = {"fetched": meter_readings(spark, data_dir)}
+    stages["usable"] = usable_readings(stages["fetched"])
+    stages["sound"] = drop_faulty(stages["usable"])
+    stages["complete"] = drop_incomplete(stages["sound"], MEASURES)
+    stages["trainable"] = require_min_rows(stages["complete"], min_rows("linear"))
+    return counts.quality_counts(stages)
+
+
 def meter_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each home's readings in time order, with the time and consumption since the previous one."""
     deltas = order_series(interval_energy(meter_readings(spark, data_dir)))
@@ -34,6 +50,11 @@ def fill_within_home(spark: SparkSession, data_dir: str) -> DataFrame:
     return filled.selectExpr(*ROW_KEYS, *MEASURES, "status", f"missing_before - ({n_missing}) AS n_filled")
 
 
+def fill_across_homes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing weather filled in key order through the whole fleet, so a home without a sensor gets a neighbour's."""
+    return gaps.fill_across_homes(home_series(meter_readings(spark, data_dir), *WEATHER), WEATHER).rows
+
+
 def interpolate_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing registers and weather bridged by straight lines between the home's known values."""
     bridged = gaps.interpolate(home_series(meter_readings(spark, data_dir), *MEASURES), MEASURES)
@@ -48,10 +69,16 @@ def zero_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def mask_zero_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Interval consumption with a long idle start, the time before a home was in use, marked as missing."""
+    deltas = meter_delta(home_series(meter_readings(spark, data_dir), "reading")).drop("reading")
+    return energy.mask_zero_runs(deltas).rows
+
+
 def repair_zero_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consumption with every long run of zeros replaced by interpolated values, and then smoothed."""
     deltas = interval_energy(meter_readings(spark, data_dir)).selectExpr(*ROW_KEYS, "energy", "energy AS repaired")
-    masked = derive(mask_zero_runs(deltas, scope="all", column="repaired"), masked="repaired IS NULL")
+    masked = derive(energy.mask_zero_runs(deltas, scope="all", column="repaired"), masked="repaired IS NULL")
     smoothed = smooth(derive(gaps.interpolate(masked, "repaired"), smoothed="repaired"), "smoothed")
     return smoothed.rows.selectExpr(*ROW_KEYS, "energy", "masked", "repaired", "smoothed")
 
@@ -66,6 +93,12 @@ def fault_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each home's exact quartiles and outlier fences of interval consumption, for use as alert limits."""
+    deltas = meter_delta(home_series(meter_readings(spark, data_dir), "reading"))
+    return quantiles.iqr_fences(deltas, "energy", by=["home_id"])
+
+
 def home_clean_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Interval consumption cleaned with each home's own fills and fences."""
     return cleaned_homes(spark, data_dir).rows.selectExpr(*ROW_KEYS, *WEATHER, "raw_energy", "energy")
@@ -88,10 +121,15 @@ def daily_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.daily_consumption(usable_readings(meter_readings(spark, data_dir)))
 
 
+def downsample_dense(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily profile of the typed fleet, uncleaned: valid days, in 10-day bins for long histories."""
+    return daily.downsample_dense(valid_days(usable_readings(meter_readings(spark, data_dir))))
+
+
 def home_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long and how regularly each home has reported, which matters because lags count readings."""
     pauses = interval_energy(meter_readings(spark, data_dir)).selectExpr(*ROW_KEYS, "nullif(gap_seconds, 0D) AS pause")
-    by_arrival = with_quantiles(pauses, "pause", {"median_pause": 0.5}).regroup(["home_id"], ["row_id"])
+    by_arrival = quantiles.with_quantiles(pauses, "pause", {"median_pause": 0.5}).reorder("row_id")
     return aggregate(
         by_arrival.running(latest_so_far=Running("max", "ts")).rows,
         ["home_id"],

@@ -29,6 +29,9 @@ def build_session(app_name: str = "meterlab", options: dict[str, str] | None = N
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # A job generates several hundred classes, and reuses many of them from step to step.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     return SparkSession.builder.appName(app_name).config(map=defaults | (options or {})).getOrCreate()
 

@@ -64,6 +64,12 @@ def recorded_transport(feed: dict, headers: dict[str, str], timeout: float) -> t
     return feed["http_status"], feed["body"]
 
 
+def feed_list(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The feeds named in text files, one address per line; blank lines and ``#`` comments are skipped."""
+    lines = spark.read.text(list(paths)).selectExpr("trim(value) AS feed_url")
+    return lines.where("feed_url != '' AND NOT startswith(feed_url, '#')")
+
+
 def fetch_feeds(
     feeds: DataFrame,
     auth: Credentials | None = None,

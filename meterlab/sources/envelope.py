@@ -22,12 +22,12 @@ class FeedError(RuntimeError):
     """A response that a job depends on failed validation."""
 
 
-def open_envelopes(responses: DataFrame) -> DataFrame:
+def open_envelopes(responses: DataFrame, key: str = "data") -> DataFrame:
     """Add each response's ``verdict`` and, if that is ``ok``, its ``records``. Works on streams too.
 
     The other verdicts, in order of precedence: ``bad_status`` unless the HTTP status is 200,
     ``bad_json`` unless the body is exactly one JSON value, and ``no_data`` unless that value is an
-    object with an array named ``data``.
+    object with an array named ``key``.
     """
     # Quoting numbers keeps their text; the JSON reader would turn 12345678.5 into 1.23456785E7.
     prepared = derive(
@@ -38,17 +38,17 @@ def open_envelopes(responses: DataFrame) -> DataFrame:
     # The reader also ignores whatever follows the first value. In an array that ends with a seal,
     # the body is one value exactly if the seal comes out as the second element.
     sealed = """concat('[', _text, ',{"_seal":"', _seal, '"}]')"""
-    parsed = derive(
-        prepared, _pair=f"from_json({sealed}, 'ARRAY<STRUCT<data: ARRAY<{RECORD}>, _seal: STRING>>', {STRICT_JSON})"
-    )
-    typical = derive(parsed, _records="if(size(_pair) = 2 AND get(_pair, 1)._seal = _seal, _pair[0].data, NULL)")
+    member = quoted(key)
+    pair = f"from_json({sealed}, 'ARRAY<STRUCT<{member}: ARRAY<{RECORD}>, _seal: STRING>>', {STRICT_JSON})"
+    intact = "size(_pair) = 2 AND get(_pair, 1)._seal = _seal"
+    typical = derive(derive(prepared, _pair=pair), _records=f"if({intact}, _pair[0].{member}, NULL)")
 
     # Only bodies that are not a plain array of objects are parsed again, element by element.
     loose = derive(typical, _values=f"if(_records IS NULL, from_json({sealed}, 'ARRAY<STRING>', {STRICT_JSON}), NULL)")
     judged = derive(loose, _well_formed="(size(_values) = 2 AND contains(get(_values, 1), _seal)) <=> true")
     mixed = f"""zip_with(
-        from_json(_text, 'data ARRAY<STRING>', {STRICT_JSON}).data,
-        coalesce(try_variant_get(try_parse_json(_text), '$.data', 'ARRAY<VARIANT>'), array()),
+        from_json(_text, '{member} ARRAY<STRING>', {STRICT_JSON}).{member},
+        coalesce(try_variant_get(try_parse_json(_text), '$["{key}"]', 'ARRAY<VARIANT>'), array()),
         (element, typed) -> if(schema_of_variant(typed) <=> 'STRING', NULL, from_json(element, '{RECORD}')))"""
     opened = derive(judged, records=f"if(_well_formed, {mixed}, _records)")
     verdict = """CASE WHEN NOT http_status <=> 200 THEN 'bad_status' WHEN records IS NOT NULL THEN 'ok'
@@ -80,12 +80,12 @@ def read_response_files(spark: SparkSession, paths: str | Sequence[str]) -> Data
     )
 
 
-def accepted_records(responses: DataFrame, order: Sequence[str] = ("response_id",)) -> DataFrame:
+def accepted_records(responses: DataFrame, order: Sequence[str] = ("response_id",), key: str = "data") -> DataFrame:
     """The records of ``responses`` as raw readings, or `FeedError` if any response is rejected.
 
     ``row_id`` follows the responses' ``order``, then the position within the response.
     """
-    opened = materialize(open_envelopes(spread(responses)).drop("body"))
+    opened = materialize(open_envelopes(spread(responses), key).drop("body"))
     rejected = opened.where("verdict != 'ok'").select("feed_url", "verdict").first()
     if rejected:
         raise FeedError(f"The response of {rejected.feed_url} was rejected: {rejected.verdict}.")
@@ -94,6 +94,6 @@ def accepted_records(responses: DataFrame, order: Sequence[str] = ("response_id"
     return records.select(F.expr("shiftleft(_rank - 1, 31) + record_no AS row_id"), *TEXT_COLUMNS)
 
 
-def read_envelope(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Raw readings from JSON files, in the order of their paths; a file without records in ``data`` is an error."""
-    return accepted_records(read_response_files(spark, paths), order=["feed_url"])
+def read_envelope(spark: SparkSession, paths: str | Sequence[str], key: str = "data") -> DataFrame:
+    """Raw readings from JSON files, in the order of their paths; a file without the array ``key`` is an error."""
+    return accepted_records(read_response_files(spark, paths), ["feed_url"], key)

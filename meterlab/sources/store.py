@@ -22,14 +22,9 @@ MAX_PARTS = 32
 PART_NAME = re.compile(r"(?P<version>\d+)-(?P<kind>full|delta)-\w+")
 
 # With these, any text survives a round trip: padding, quotes, line breaks, and empty as against null.
-CSV_OPTIONS = {
-    "header": "true",
-    "escape": '"',
-    "multiLine": "true",
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
+CSV = {"header": "true", "escape": '"', "lineSep": "\n"}
+WRITE_OPTIONS = {"parquet": {}, "csv": CSV | {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}}
+READ_OPTIONS = {"parquet": {}, "csv": CSV | {"multiLine": "true", "nullValue": "\0"}}
 
 
 class Part(NamedTuple):
@@ -67,7 +62,7 @@ class Store:
         """The current rows, or those from just before version ``before``. A new table is empty."""
         paths = [part.path for part in self.parts(before)]
         schema = f"{self.schema}, _version BIGINT" if self.key else self.schema
-        rows = self.spark.read.format(self.format).options(**self._options()).schema(schema).load(paths)
+        rows = self.spark.read.format(self.format).options(**READ_OPTIONS[self.format]).schema(schema).load(paths)
         if self.key and len(paths) > 1:
             newest = f"max(_version) OVER (PARTITION BY {', '.join(self.key)})"
             rows = derive(rows, _newest=newest).where("_version = _newest")
@@ -119,13 +114,10 @@ class Store:
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         if self.key:
             rows = derive(rows, _version=f"{version}L")
-        writer = rows.write.format(self.format).options(**self._options())
+        writer = rows.write.format(self.format).options(**WRITE_OPTIONS[self.format])
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.save(f"{self.path}/{version:010d}-{kind}-{uuid.uuid4().hex[:8]}")
 
-    def _options(self) -> dict[str, str]:
-        return CSV_OPTIONS if self.format == "csv" else {}
-
 
 def publish(df: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` by ``df`` and return the stored rows."""

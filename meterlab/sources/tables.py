@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlab.schemas import TABLES
 
 
-def read_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read the file or folder at ``path`` as the named kind of table."""
-    return spark.read.schema(TABLES[table]).parquet(path)
+def read_parquet(spark: SparkSession, paths: str | Sequence[str], table: str) -> DataFrame:
+    """Read the files or folders at ``paths`` as the named kind of table."""
+    return spark.read.schema(TABLES[table]).parquet(*([paths] if isinstance(paths, str) else paths))
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

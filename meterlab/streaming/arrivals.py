@@ -76,7 +76,7 @@ def continue_series(batch: DataFrame, recent: DataFrame) -> Series:
     new = usable_readings(batch).selectExpr(*ROW_KEYS, *MEASURES, "true AS is_new", "row_id AS turn")
     # Recent rows were all on time, so their order of arrival is that of their times.
     old = derive(filter_homes(recent, new), is_new="false", turn="row_number() OVER (PARTITION BY home_id ORDER BY ts)")
-    series = Series.of(new, order=["is_new", "turn"]).unionByName(old, allowMissingColumns=True)
+    series = Series.of(new, order=["is_new", "turn"]).prepend(old)
     # The previous on-time row is the first to arrive with the latest time so far.
     previous = series.running(_last=Running("max", "struct(ts, NOT is_new, ~turn, reading)", exclusive=True))
     arrival = "CASE WHEN _last IS NULL OR ts > _last.ts THEN 'on_time' WHEN ts = _last.ts THEN 'repeat' ELSE 'late' END"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -42,7 +43,7 @@ def ingest_responses(responses: DataFrame, output: str) -> DataFrame:
     """
     opened = validated(spread(responses))
 
-    def add_unseen(layout, name: str) -> DataFrame:
+    def add_unseen(layout: Callable[[DataFrame], DataFrame], name: str) -> DataFrame:
         store = Store.like(layout(opened), f"{output}/{name}")
         seen = store.read().select("response_id").distinct()
         store.upsert(layout(opened.join(seen, "response_id", "left_anti") if store.parts() else opened))
@@ -71,7 +72,8 @@ def merge_responses(responses: DataFrame, output: str) -> DataFrame:
         )
         store = Store.like(candidates, f"{output}/readings", key=READING_KEY)
         if store.parts():
-            candidates = candidates.unionByName(store.read().join(candidates, READING_KEY, "left_semi"))
+            touched = candidates.select(READING_KEY).distinct()
+            candidates = candidates.unionByName(store.read().join(touched, READING_KEY, "left_semi"))
         merged = aggregate(
             candidates,
             READING_KEY,
@@ -93,20 +95,14 @@ def refresh_profile(responses: DataFrame, output: str, run_time: datetime | None
 
     Feeds that have no accepted response are listed in ``failed_feeds`` with their latest verdict.
     """
-    opened = validated(spread(responses))
-
-    def write_profile() -> DataFrame:
-        snapshots = materialize(newest_per_feed(opened.where("verdict = 'ok'")).select("response_id", "records"))
-        records = feed_records(snapshots, ["response_id"])
-        raw = records.selectExpr("struct(response_id, record_no) AS row_id", *TEXT_COLUMNS)
-        return publish(daily_profile(raw, run_time=run_time), f"{output}/profile")
-
-    def write_failures() -> None:
-        latest = f"max_by(verdict, struct({', '.join(RECENCY)}))"
-        feeds = aggregate(opened, ["feed_url"], verdict=latest, any_ok="any(verdict = 'ok')")
-        publish(feeds.where("NOT any_ok").drop("any_ok"), f"{output}/failed_feeds")
-
-    return concurrently(responses.sparkSession, write_profile, write_failures)[0]
+    opened = derive(open_envelopes(spread(responses)), is_ok="verdict = 'ok'").drop("body")
+    best = materialize(last_rows(opened, 1, ["feed_url"], ["is_ok", *RECENCY]))
+    raw = feed_records(best, ["response_id"]).selectExpr("struct(response_id, record_no) AS row_id", *TEXT_COLUMNS)
+    return concurrently(
+        responses.sparkSession,
+        lambda: publish(daily_profile(raw, run_time=run_time), f"{output}/profile"),
+        lambda: publish(best.where("NOT is_ok").select("feed_url", "verdict"), f"{output}/failed_feeds"),
+    )[0]
 
 
 def fetch_snapshot(feeds: DataFrame, output: str, transport: Transport = http_transport) -> DataFrame:

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from meterlab.models.forest.large import grow_large_forests
 from meterlab.models.forest.settings import SEED, SETTING, TREE_FIGURES, TREE_SCHEMA, growth_plan, max_block_rows
-from meterlab.models.forest.trees import Block, Rule, TargetScale, scramble, tree_rows
+from meterlab.models.forest.trees import UNLIMITED_DEPTH, Block, Rule, TargetScale, scramble, tree_rows
 from meterlab.models.groups import Batches, Columns, map_blocks, matrix, records
 from meterlab.operators.counts import home_counts
 from meterlab.operators.series import derive
-from meterlab.runtime import materialize
+from meterlab.runtime import lookup_table, materialize
+from meterlab.schemas import FOREST_SETTING
 
 # A task grows about this many rows times trees, but never so few trees that copying the rows dominates.
 WORK_PER_TASK = 300_000
@@ -36,19 +37,23 @@ def fit_forest(train: DataFrame, features: Sequence[str], settings: DataFrame, s
     plans = derive(growth_plan(sized, len(features), "n_train"), seed=f"xxhash64({seed}L, home_id)", n_rows="n_train")
     rows = train.selectExpr("home_id", "sample_no", SINGLE_PRECISION_X, "y")
     fits_in_task = f"n_rows <= {max_block_rows(train.sparkSession)}"
+    labels = ("n_train", *SETTING)
 
     def grow(block: pa.RecordBatch, tasks: Batches) -> Iterator[Columns]:
         for task in records(tasks):
             for nodes, scale in grow_share(matrix(block["x"]), block["y"].to_numpy(), task):
-                yield tree_rows(nodes, scale)
+                columns = tree_rows(nodes, scale)
+                yield columns | {name: [task[name]] * len(columns["tree"]) for name in labels}
 
-    trees = run_tasks(rows, plans.where(fits_in_task), [], grow, TREE_SCHEMA).drop("share")
+    schema = f"{TREE_SCHEMA}, n_train BIGINT, {FOREST_SETTING}"
+    trees = run_tasks(rows, plans.where(fits_in_task), [], grow, schema).drop("share")
     large = plans.where(f"NOT {fits_in_task}")
     if not large.isEmpty():
-        trees = trees.unionByName(grow_large_forests(rows, large, len(features), "home_id"))
+        large_trees = grow_large_forests(rows, large, len(features), "home_id")
+        trees = trees.unionByName(large_trees.join(lookup_table(large.select("home_id", *labels)), "home_id"))
 
-    described = trees.join(sized, "home_id").withColumn("features", F.lit(list(features)))
-    return described.selectExpr("home_id", "tree", "features", "nodes", "n_train", *TREE_FIGURES, *SETTING)
+    named = derive(trees.withColumn("features", F.lit(list(features))), max_depth=f"nullif(max_depth, {UNLIMITED_DEPTH})")
+    return named.selectExpr("home_id", "tree", "features", "nodes", *TREE_FIGURES, *labels)
 
 
 def run_tasks(rows: DataFrame, plans: DataFrame, plan_keys: list[str], function, schema: str) -> DataFrame:

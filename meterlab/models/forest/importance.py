@@ -54,7 +54,7 @@ def permutation_importance(
     blocks = placed.selectExpr("home_id", f"(place - 1) DIV {block_rows} AS _block", "repeat", "place", "x", "y")
 
     homes = aggregate(test, ["home_id"], n_test="count(*)", variance="var_pop(y)")
-    spans = homes.selectExpr("home_id", f"explode(array(0L, (n_test - 1) DIV {block_rows})) AS _block")
+    spans = homes.selectExpr("home_id", f"explode(sequence(0L, (n_test - 1) DIV {block_rows})) AS _block")
 
     def errors(block: pa.RecordBatch, batches: Batches) -> Iterator[Columns]:
         n = len(block) // (repeats + 1)

@@ -32,7 +32,7 @@ from meterlab.models.forest.trees import (
     scramble,
     tree_rows,
 )
-from meterlab.models.groups import Batches, Columns, map_blocks, map_groups, matrix, records
+from meterlab.models.groups import Batches, Columns, map_blocks, map_groups, matrix, records, whole_groups
 from meterlab.operators.series import aggregate, derive
 from meterlab.runtime import materialize, replicate, task_count
 
@@ -251,14 +251,14 @@ def _finish(pieces: DataFrame, top: DataFrame, forest: str, n_features: int) ->
         nodes = np.concatenate([_as_nodes(header["nodes"]), *(np.frombuffer(part["subtree"], NODE) for part in parts)])
         yield tree_rows(nodes, TargetScale(header["low"], header["high"]))
 
-    partitions = task_count(top.sparkSession, waves=3)
+    partitions = task_count(top.sparkSession, waves=8)
     node, tree = [forest, "tree", "key"], [forest, "_tree"]
     subtrees = map_groups(pieces.repartition(partitions, *node), node, grow, "subtree BINARY")
     headers = aggregate(
         top, [forest, "tree", "low", "high"], nodes=f"collect_list(struct({NODE_FIELDS})) FILTER (WHERE state = 'done')"
     )
     parts = headers.unionByName(subtrees, allowMissingColumns=True).withColumnRenamed("tree", "_tree")
-    return map_groups(parts.repartition(partitions, *tree), tree, assemble, TREE_SCHEMA, ["key"]).drop("_tree")
+    return map_groups(whole_groups(parts, tree), tree, assemble, TREE_SCHEMA, ["key"]).drop("_tree")
 
 
 def _as_nodes(nodes: list[dict]) -> np.ndarray:

@@ -10,9 +10,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from meterlab.models.forest.trees import Links
-from meterlab.models.groups import Batches, Columns, map_blocks, matrix
-from meterlab.operators.series import aggregate, derive, quoted
-from meterlab.runtime import max_group_rows, replicate
+from meterlab.models.groups import Batches, Columns, copy_to_blocks, map_blocks, matrix
+from meterlab.operators.series import derive, quoted
+from meterlab.runtime import max_group_rows
 
 # Rows times trees that are walked at once.
 PATHS_PER_STEP = 1 << 18
@@ -22,7 +22,7 @@ def predict_forest(rows: DataFrame, trees: DataFrame, features: Sequence[str], f
     """Add ``predicted``, the mean over the home's trees, and ``n_trees`` to the rows that have a forest.
 
     ``rows`` has the array ``x`` of ``features``, which is dropped, and ``sample_no``. Trees name their own
-    features; one that is not in ``features`` counts as 0.
+    features; one that is not in ``features`` counts as 0. ``rows`` is read twice, so checkpoint it first.
     """
     kept = {name: data_type for name, data_type in rows.dtypes if name not in (forest, "x")}
 
@@ -45,15 +45,13 @@ def predict_forest(rows: DataFrame, trees: DataFrame, features: Sequence[str], f
 
 def trees_for_blocks(blocks: DataFrame, trees: DataFrame, forest: str) -> DataFrame:
     """A copy of each tree for every ``_block`` of its forest's rows."""
-    spans = aggregate(blocks, [forest], _first="min(_block)", _blocks="max(_block) - min(_block) + 1")
     named = trees.selectExpr(forest, "tree AS _tree", "features AS _features", "nodes AS _nodes")
-    copies = replicate(named.join(spans, forest), "_blocks", "_block")
-    return derive(copies, _block="_first + _block").drop("_first", "_blocks")
+    return copy_to_blocks(named, blocks, forest)
 
 
 def padded_matrix(x: pa.Array) -> np.ndarray:
     """Feature arrays as a matrix, with a last column of zeros that stands for unknown features."""
-    return np.pad(matrix(x), ((0, 0), (0, 1)))
+    return np.column_stack([matrix(x), np.zeros(len(x))])
 
 
 def stored_trees(batches: Batches, features: Sequence[str], n_rows: int) -> Iterator[tuple[Links, np.ndarray]]:

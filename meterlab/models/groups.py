@@ -9,10 +9,12 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import IntegralType, StructField, StructType
 
-from meterlab.runtime import task_count
+from meterlab.operators.series import aggregate, derive, quoted
+from meterlab.runtime import lookup_table, materialize, replicate, task_count
 
 Batches = Iterator[pa.RecordBatch]
 Columns = dict[str, np.ndarray | pa.Array | list]
@@ -24,12 +26,17 @@ BYTES_PER_OUTPUT_BATCH = 8 << 20
 def whole_groups(df: DataFrame, keys: Sequence[str], waves: int | None = None) -> DataFrame:
     """Bring each group into one partition, and keep the cores busy however few bytes there are.
 
-    For training, give the ``waves`` of tasks to run: partitions then get equal numbers of rows, which
-    costs a sampling pass over ``df`` but leaves no straggler from large groups that hash alike.
+    A last key that is a number counts the blocks of a split home, and those are dealt out in turn.
+    For training, give the ``waves`` of tasks to run instead: partitions then get equal numbers of rows,
+    which costs a sampling pass over ``df`` but leaves no straggler from large groups that hash alike.
     """
-    if waves is None:
-        return df.repartition(task_count(df.sparkSession), *keys)
-    return df.repartitionByRange(task_count(df.sparkSession, waves), *keys)
+    partitions = task_count(df.sparkSession, waves or 1)
+    if waves:
+        return df.repartitionByRange(partitions, *keys)
+    *owner, block = keys
+    if not owner or not isinstance(df.schema[block].dataType, IntegralType):
+        return df.repartition(partitions, *keys)
+    return df.repartitionById(partitions, F.expr(f"int(pmod(hash({', '.join(owner)}) + bigint({block}), {partitions}))"))
 
 
 def map_groups(
@@ -88,12 +95,31 @@ def map_blocks(
             elif block is not None:
                 yield from function(block, side)
 
-    both = rows.selectExpr("*", "false AS _is_visitor").unionByName(
-        visitors.selectExpr("*", "true AS _is_visitor"), allowMissingColumns=True
-    )
+    def padded(side: DataFrame, other: DataFrame, is_visitor: bool) -> DataFrame:
+        # The other side's arrays are empty rather than null: Arrow takes quadratic time over a run of null arrays.
+        own = set(side.columns)
+        arrays = [name for name, data_type in other.dtypes if data_type.startswith("array") and name not in own]
+        return side.selectExpr("*", f"{is_visitor} AS _is_visitor", *(f"array() AS {quoted(name)}" for name in arrays))
+
+    both = padded(rows, visitors, False).unionByName(padded(visitors, rows, True), allowMissingColumns=True)
     return map_groups(whole_groups(both, keys, waves), keys, visit, schema, ["_is_visitor", *order])
 
 
+def copy_to_blocks(models: DataFrame, blocks: DataFrame, key: str) -> DataFrame:
+    """The rows of ``models`` once for every ``_block`` that ``blocks`` has for their ``key``.
+
+    Nearly all homes have only block 0, which needs no join.
+    """
+    first = derive(models, _block="0L")
+    later = blocks.where("_block > 0")
+    if later.isEmpty():
+        return first
+    first = materialize(first)
+    spans = lookup_table(aggregate(later, [key], _from="min(_block)", _count="max(_block) - min(_block) + 1"))
+    copies = derive(replicate(first.join(spans, key), "_count", "_copy"), _block="_from + _copy")
+    return first.unionByName(copies.drop("_from", "_count", "_copy"))
+
+
 def matrix(column: pa.Array) -> np.ndarray:
     """A column of equally long arrays as a matrix with one row each."""
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)

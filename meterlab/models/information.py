@@ -23,6 +23,8 @@ NOISE = 1e-10
 # A radius shrunk by this factor leaves out the k-th neighbour itself, however the subtraction rounded.
 JUST_INSIDE = 1 - 2**-50
 POINTS_PER_TASK = 30_000
+# The search costs more per point in a larger slab, so slabs stay well below the limit.
+SLABS_PER_LIMIT = 8
 DISTANCES_PER_STEP = 1 << 16
 
 
@@ -160,7 +162,7 @@ def _radii(points: DataFrame, k: int) -> DataFrame:
     final if it stays within that slab; the few other points then visit every slab that they reach.
     """
     spark = points.sparkSession
-    n_slabs = min(math.ceil(4 * points.count() / max_group_rows(spark)), 10 * MAX_SEGMENTS)
+    n_slabs = min(math.ceil(2 * points.count() * SLABS_PER_LIMIT / max_group_rows(spark)), 10 * MAX_SEGMENTS)
     lines = points.selectExpr("*", "posexplode(array(u, v)) AS (axis, value)")
     slabs = materialize(lines.repartitionByRange(n_slabs, "pair", "axis", "value").withColumn("slab", F.spark_partition_id()))
 

@@ -8,11 +8,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from meterlab.models.groups import Batches, Columns, map_blocks, matrix
+from meterlab.models.groups import Batches, Columns, copy_to_blocks, map_blocks, matrix
 from meterlab.models.lstm.network import Network
 from meterlab.models.lstm.training import FLAT_X, MAX_SHARD_SEQUENCES
-from meterlab.operators.series import aggregate, derive, quoted
-from meterlab.runtime import max_group_rows, replicate
+from meterlab.operators.series import quoted
+from meterlab.runtime import max_group_rows
 
 MODEL = ("home_id", "size(features) AS _inputs", "units AS _units", "weights AS _weights")
 
@@ -27,11 +27,9 @@ def predict_lstm(sequences: DataFrame, models: DataFrame) -> DataFrame:
 
     block = f"sample_no DIV {min(MAX_SHARD_SEQUENCES, max_group_rows(sequences.sparkSession))} AS _block"
     blocks = sequences.selectExpr("home_id", *map(quoted, kept), FLAT_X, block)
-    spans = aggregate(blocks, ["home_id"], _first="min(_block)", _blocks="max(_block) - min(_block) + 1")
-    copies = replicate(models.selectExpr(*MODEL).join(spans, "home_id"), "_blocks", "_block")
+    copies = copy_to_blocks(models.selectExpr(*MODEL), blocks, "home_id")
     schema = ", ".join([*(f"{quoted(name)} {kept[name]}" for name in kept), "predicted DOUBLE"])
-    visitors = derive(copies, _block="_first + _block")
-    return map_blocks(blocks, visitors, ["home_id", "_block"], score, schema, ["sample_no"]).drop("_block")
+    return map_blocks(blocks, copies, ["home_id", "_block"], score, schema, ["sample_no"]).drop("_block")
 
 
 def forecast_lstm(starts: DataFrame, models: DataFrame, steps: int = 1) -> DataFrame:

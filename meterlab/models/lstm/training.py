@@ -83,8 +83,8 @@ def _train_in_shards(rows: DataFrame, network: Network, epochs: int, most_shards
         yield {"shards": [1]} | _train(network, block, state, losses, 1, final=len(losses) == epochs - 1)
 
     for _ in range(epochs):
-        copies = replicate(progress, "shards", "shard")
-        progress = map_blocks(shards, copies, ["home_id", "shard"], train_shard, schema, ["sample_no"], waves=1)
+        copies = replicate(progress, "shards", "shard", at_most=most_shards)
+        progress = map_blocks(shards, copies, ["home_id", "shard"], train_shard, schema, ["sample_no"])
         for _ in range(math.ceil(math.log(most_shards, FAN_IN))):
             merged = derive(progress, shard=f"shard DIV {FAN_IN}").repartition("home_id", "shard")
             progress = map_groups(merged, ["home_id", "shard"], _average, schema, ["n_sequences", "epoch_loss"])

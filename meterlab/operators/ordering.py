@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from meterlab.operators.series import Rows, Running, Series, derive, per_home
 
 TRAIN_SHARE = 0.8
@@ -26,7 +28,8 @@ def chrono_split(data: Rows, train: float = TRAIN_SHARE) -> Rows:
     Rows are numbered first, unless they come from `number_samples`.
     """
     numbered = data if "sample_no" in data.columns else number_samples(data)
-    sized = derive(numbered, n_train=f"bigint(floor(n_samples * {train}))")
+    share = Fraction(train).limit_denominator(10_000)
+    sized = derive(numbered, n_train=f"n_samples * {share.numerator} DIV {share.denominator}")
     return derive(sized, split="if(sample_no < n_train, 'train', 'test')")
 
 

@@ -109,16 +109,18 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores)
 
 
-def replicate(df: DataFrame, copies: str, name: str) -> DataFrame:
+def replicate(df: DataFrame, copies: str, name: str, at_most: int | None = None) -> DataFrame:
     """Repeat each row ``copies`` times, numbered from 0 in the column ``name``.
 
-    This is how a model reaches every block of a split home. The copies are made in two steps
-    with a shuffle between them, so no single task writes all copies of a row.
+    This is how a model reaches every block of a split home. Unless ``at_most`` says that they are few,
+    the copies are made in two steps with a shuffle between them, so no task writes all copies of a row.
     """
+    if at_most is not None and at_most <= COPIES_PER_TASK:
+        return df.selectExpr("*", f"explode(sequence(0L, bigint({copies}) - 1)) AS {name}")
     starts = df.selectExpr("*", f"explode(sequence(0L, bigint({copies}) - 1, {COPIES_PER_TASK}L)) AS _first_copy")
     last_copy = f"least(_first_copy + {COPIES_PER_TASK}, bigint({copies})) - 1"
     return (
-        starts.repartition(df.columns[0], "_first_copy")
+        starts.repartition(task_count(df.sparkSession))
         .selectExpr("*", f"explode(sequence(_first_copy, {last_copy})) AS {name}")
         .drop("_first_copy")
     )

@@ -97,8 +97,9 @@ def feed_ingest_job(responses: DataFrame, output: str) -> StreamJob:
             f"{response} AS newest",
             f"if(verdict = 'ok', {response}, NULL) AS newest_ok",
         )
+        earlier = health.read(before=number).join(opened.select("feed_url").distinct(), "feed_url", "left_semi")
         updated = aggregate(
-            arrived.unionByName(health.read(before=number).join(arrived, "feed_url", "left_semi")),
+            arrived.unionByName(earlier),
             ["feed_url"],
             **{name: f"sum({name})" for name in ("n_responses", "n_rejected", "n_records")},
             **{name: f"max({name})" for name in ("newest", "newest_ok")},

@@ -15,6 +15,7 @@ from meterlab.jobs.daily import run_daily
 from meterlab.jobs.forest import refit_forests, retune_forests, run_forest
 from meterlab.jobs.linear import linear_store, retrain_linear, run_linear
 from meterlab.jobs.lstm import SequenceStores, forecast_from_store, run_lstm
+from meterlab.queries.catalog import QUERIES
 from meterlab.runtime import build_session
 from meterlab.schemas import TABLES
 from meterlab.sources.connector import feed_list, read_feed
@@ -32,10 +33,17 @@ FORMATS = {
 }
 
 OPTIONS = {
-    "--run-time": {"type": datetime.fromisoformat, "help": "time given to records with an unreadable date (default: now)"},
+    "--run-time": {
+        "type": datetime.fromisoformat,
+        "help": "time given to records with an unreadable date (default: now)",
+    },
     "--requests": {"help": "Parquet table of home lists; the job takes the list with its own name"},
     "--homes": {"nargs": "+", "help": "homes to process, instead of --requests (default: all)"},
-    "--fill-scope": {"choices": ("table", "home"), "default": "table", "help": "whether gaps may be filled from other homes"},
+    "--fill-scope": {
+        "choices": ("table", "home"),
+        "default": "table",
+        "help": "whether gaps may be filled from other homes",
+    },
     "--regions": {"required": True, "help": "Parquet table with each home's region"},
     "--causal": {"action": "store_true", "help": "keep the target out of the difference features"},
     "--settings": {"required": True, "help": "Parquet table with each home's forest setting"},
@@ -45,6 +53,7 @@ OPTIONS = {
     "--steps": {"type": int, "default": 24, "help": "readings to forecast per home"},
     "--every": {"help": "keep running with this trigger interval, such as '1 minute' (default: catch up and stop)"},
     "--max-files": {"type": int, "help": "most files per batch"},
+    "--name": {"required": True, "choices": sorted(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
 }
 STREAM_OPTIONS = ("--every", "--max-files")
 
@@ -77,8 +86,8 @@ def linear(spark: SparkSession, args: argparse.Namespace) -> None:
 @command("--regions", "--requests", "--homes", "--run-time", "--fill-scope", "--causal", formats=tuple(FORMATS))
 def forest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Tune, store, evaluate and explain one random forest per home, from raw records."""
-    regions = read_parquet(spark, args.regions, "home_regions")
-    run_forest(_raw(spark, args), regions, args.output, _homes(spark, args), args.run_time, args.fill_scope, args.causal)
+    regions, homes = read_parquet(spark, args.regions, "home_regions"), _homes(spark, args)
+    run_forest(_raw(spark, args), regions, args.output, homes, args.run_time, args.fill_scope, args.causal)
 
 
 @command("--models", "--scalers", "--run-time", formats=tuple(FORMATS))
@@ -188,6 +197,12 @@ def stream_scores(spark: SparkSession, args: argparse.Namespace) -> None:
     _run(arrivals.linear_scoring_job(_inbox(spark, args), args.output, models), args)
 
 
+@command("--name")
+def query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the result of a ready-made query over a folder of tables."""
+    publish(QUERIES[args.name](spark, _only_input(args)), args.output)
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="meterlab", description="Household electricity-meter jobs on Spark.")
     jobs = parser.add_subparsers(dest="job", required=True, metavar="JOB")
@@ -235,9 +250,13 @@ def _homes(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
 
 
 def _inbox(spark: SparkSession, args: argparse.Namespace, table: str = "meter_readings") -> DataFrame:
+    return read_inbox(spark, _only_input(args), TABLES[table], args.max_files)
+
+
+def _only_input(args: argparse.Namespace) -> str:
     if len(args.input) > 1:
-        raise SystemExit("A streaming job reads one inbox folder.")
-    return read_inbox(spark, args.input[0], TABLES[table], args.max_files)
+        raise SystemExit(f"{args.job} reads a single folder.")
+    return args.input[0]
 
 
 def _run(job: StreamJob, args: argparse.Namespace) -> None:

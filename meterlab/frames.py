@@ -1,0 +1,68 @@
+"""Shorthands for DataFrame steps written as SQL text, which reads better than nested Column calls."""
+
+from __future__ import annotations
+
+import functools
+from collections.abc import Iterable, Sequence
+from typing import TypeVar
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A DataFrame, or anything else with its ``withColumns`` method.
+Table = TypeVar("Table")
+
+
+def derive(data: Table, /, **expressions: str) -> Table:
+    """Add or replace the named columns in one projection."""
+    return data.withColumns({name: F.expr(text) for name, text in expressions.items()})
+
+
+def aggregate(df: DataFrame, by: Sequence[str], /, **expressions: str) -> DataFrame:
+    """Group by the columns or expressions ``by`` and compute the named aggregates."""
+    columns = [F.expr(f"{text} AS {name}") for name, text in expressions.items()]
+    return df.groupBy(*map(F.expr, by)).agg(*columns)
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """Stack tables that have the same columns."""
+    return functools.reduce(lambda left, right: left.unionByName(right), frames)
+
+
+def last_rows(df: DataFrame, count: int, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The last ``count`` rows of each group. Spark trims the groups before it shuffles them."""
+    newest_first = window(by, [f"{column} DESC" for column in order])
+    return derive(df, _age=f"row_number() OVER ({newest_first})").where(f"_age <= {count}").drop("_age")
+
+
+def join_summary(df: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Broadcast a summary onto its rows; null keys match each other. The caller must bound its size."""
+    renamed = summary.withColumnsRenamed({column: f"_on_{column}" for column in on})
+    condition = F.expr(" AND ".join(f"{column} <=> _on_{column}" for column in on))
+    return df.join(F.broadcast(renamed), condition, how).drop(*(f"_on_{column}" for column in on))
+
+
+def window(partition: Sequence[str], order: Sequence[str]) -> str:
+    """The partitioning and order of an ``OVER`` clause."""
+    ordering = f"ORDER BY {', '.join(order)}"
+    return f"PARTITION BY {', '.join(partition)} {ordering}" if partition else ordering
+
+
+def first_known(value: str, order: Sequence[str]) -> str:
+    """The aggregate for the earliest non-null value."""
+    return f"min_by({value}, if(({value}) IS NULL, NULL, struct({', '.join(order)})))"
+
+
+def last_known(value: str, order: Sequence[str]) -> str:
+    """The aggregate for the latest non-null value."""
+    return f"max_by({value}, if(({value}) IS NULL, NULL, struct({', '.join(order)})))"
+
+
+def quoted(name: str) -> str:
+    """A column name as SQL text, whatever its characters."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def columns_ddl(df: DataFrame) -> str:
+    """The names and types of a table's columns, as a schema string."""
+    return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in df.dtypes)

@@ -6,10 +6,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from meterlab.frames import aggregate
 from meterlab.jobs.reporting import report_counts
 from meterlab.operators.counts import home_counts
 from meterlab.operators.daily import downsample_dense
-from meterlab.operators.series import aggregate
 from meterlab.plans.audits import homes_without_result
 from meterlab.plans.cleaning import daily_clean_readings
 from meterlab.plans.profiles import valid_days
@@ -18,7 +18,11 @@ from meterlab.sources.store import publish
 
 
 def run_daily(
-    raw: DataFrame, output: str, homes: DataFrame | None = None, run_time: datetime | None = None, fill_scope: str = "table"
+    raw: DataFrame,
+    output: str,
+    homes: DataFrame | None = None,
+    run_time: datetime | None = None,
+    fill_scope: str = "table",
 ) -> DataFrame:
     """Replace the table ``profile`` and return it; without ``homes`` it covers the whole fleet.
 

@@ -7,8 +7,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from meterlab.frames import aggregate, derive, last_rows
 from meterlab.operators.records import conform, parse_measures, parse_timestamps
-from meterlab.operators.series import aggregate, derive, last_rows
 from meterlab.plans.cleaning import typed_records
 from meterlab.plans.profiles import daily_profile
 from meterlab.runtime import concurrently, materialize, spread
@@ -67,9 +67,8 @@ def merge_responses(responses: DataFrame, output: str) -> DataFrame:
 
     def merge() -> DataFrame:
         values = [*MEASURES, "status"]
-        candidates = parse_measures(records.where("reason IS NULL")).selectExpr(
-            *READING_KEY, "fetched_at AS first_fetched_at", "fetched_at AS last_fetched_at", "response_id", "record_no", *values
-        )
+        origin = ("fetched_at AS first_fetched_at", "fetched_at AS last_fetched_at", "response_id", "record_no")
+        candidates = parse_measures(records.where("reason IS NULL")).selectExpr(*READING_KEY, *origin, *values)
         store = Store.like(candidates, f"{output}/readings", key=READING_KEY)
         if store.parts():
             touched = candidates.select(READING_KEY).distinct()
@@ -127,5 +126,7 @@ def conform_records(raw: DataFrame, output: str) -> DataFrame:
     placed = typed.where("reason IS NULL").selectExpr(*ROW_KEYS, "ts_source", *MEASURES, "status")
     unplaced = typed.where("reason IS NOT NULL").selectExpr("row_id", *TEXT_COLUMNS, "reason")
     return concurrently(
-        raw.sparkSession, lambda: publish(placed, f"{output}/readings"), lambda: publish(unplaced, f"{output}/quarantine")
+        raw.sparkSession, lambda: publish(placed, f"{output}/readings"), lambda: publish(
+            unplaced, f"{output}/quarantine"
+        )
     )[0]

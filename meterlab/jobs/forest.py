@@ -6,15 +6,15 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from meterlab.frames import aggregate
 from meterlab.jobs.reporting import report_counts, report_skipped
 from meterlab.models.forest.fitting import fit_forest
 from meterlab.models.forest.search import grid_search, tune_forest
-from meterlab.models.forest.settings import SEARCH_SPACE, SETTING
+from meterlab.models.forest.settings import SEARCH_SPACE, SETTING, Space
 from meterlab.operators.counts import home_counts
 from meterlab.operators.evaluation import METRICS, prediction_report
 from meterlab.operators.filters import filter_homes
 from meterlab.operators.records import conform
-from meterlab.operators.series import aggregate
 from meterlab.plans.cleaning import forest_clean_energy, home_clean_energy
 from meterlab.plans.forests import ForestData, holdout_metrics
 from meterlab.plans.samples import causal_forest_samples, forest_samples, min_rows
@@ -30,7 +30,7 @@ def run_forest(
     run_time: datetime | None = None,
     fill_scope: str = "table",
     causal: bool = False,
-    space: dict[str, tuple] = SEARCH_SPACE,
+    space: Space = SEARCH_SPACE,
 ) -> DataFrame:
     """Tune a forest for each of ``homes`` and return its setting and hold-out errors.
 

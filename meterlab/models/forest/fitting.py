@@ -1,20 +1,20 @@
-"""Fitting one forest per home, with the work spread by home and by batch of trees."""
+"""Fitting one forest per home, with the work spread by home and by share of its trees."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterlab.frames import derive
 from meterlab.models.forest.large import grow_large_forests
 from meterlab.models.forest.settings import SEED, SETTING, TREE_FIGURES, TREE_SCHEMA, growth_plan, max_block_rows
-from meterlab.models.forest.trees import UNLIMITED_DEPTH, Block, Rule, TargetScale, scramble, tree_rows
-from meterlab.models.groups import Batches, Columns, map_blocks, matrix, records
+from meterlab.models.forest.trees import NODE, UNLIMITED_DEPTH, Block, Rule, TargetScale, scramble, tree_rows
+from meterlab.models.groups import Batches, Columns, map_blocks, map_groups, matrix, records
 from meterlab.operators.counts import home_counts
-from meterlab.operators.series import derive
 from meterlab.runtime import lookup_table, materialize
 from meterlab.schemas import FOREST_SETTING
 
@@ -25,6 +25,9 @@ MIN_TREES_PER_TASK = 12
 # Trees compare features in single precision, which halves the shuffles and ignores rounding noise.
 SINGLE_PRECISION_X = "transform(x, value -> float(greatest(least(value, 3.4e38D), -3.4e38D))) AS x"
 
+LABELS = ("n_train", *SETTING)
+STORED_SCHEMA = f"{TREE_SCHEMA}, n_train BIGINT, {FOREST_SETTING}"
+
 
 def fit_forest(train: DataFrame, features: Sequence[str], settings: DataFrame, seed: int = SEED) -> DataFrame:
     """Grow the forest that ``settings`` names for each home; one row per tree, with its setting.
@@ -34,43 +37,68 @@ def fit_forest(train: DataFrame, features: Sequence[str], settings: DataFrame, s
     on any cluster.
     """
     sized = materialize(home_counts(train, "n_train").join(settings.selectExpr("home_id", *SETTING), "home_id"))
-    plans = derive(growth_plan(sized, len(features), "n_train"), seed=f"xxhash64({seed}L, home_id)", n_rows="n_train")
+    plans = growth_plan(derive(sized, n_rows="n_train", seed=f"xxhash64({seed}L, home_id)"), len(features))
     rows = train.selectExpr("home_id", "sample_no", SINGLE_PRECISION_X, "y")
-    fits_in_task = f"n_rows <= {max_block_rows(train.sparkSession)}"
-    labels = ("n_train", *SETTING)
-
-    def grow(block: pa.RecordBatch, tasks: Batches) -> Iterator[Columns]:
-        for task in records(tasks):
-            for nodes, scale in grow_share(matrix(block["x"]), block["y"].to_numpy(), task):
-                columns = tree_rows(nodes, scale)
-                yield columns | {name: [task[name]] * len(columns["tree"]) for name in labels}
-
-    schema = f"{TREE_SCHEMA}, n_train BIGINT, {FOREST_SETTING}"
-    trees = run_tasks(rows, plans.where(fits_in_task), [], grow, schema).drop("share")
-    large = plans.where(f"NOT {fits_in_task}")
-    if not large.isEmpty():
-        large_trees = grow_large_forests(rows, large, len(features), "home_id")
-        trees = trees.unionByName(large_trees.join(lookup_table(large.select("home_id", *labels)), "home_id"))
-
-    named = derive(trees.withColumn("features", F.lit(list(features))), max_depth=f"nullif(max_depth, {UNLIMITED_DEPTH})")
-    return named.selectExpr("home_id", "tree", "features", "nodes", *TREE_FIGURES, *labels)
 
-
-def run_tasks(rows: DataFrame, plans: DataFrame, plan_keys: list[str], function, schema: str) -> DataFrame:
+    ordinary, large = split_by_size(plans)
+    trees = run_shares(rows, ordinary, [], _grow_and_store, STORED_SCHEMA).drop("share")
+    if large is not None:
+        trees = trees.unionByName(_fit_large(rows, large, len(features)))
+    named = trees.withColumn("features", F.lit(list(features)))
+    described = derive(named, max_depth=f"nullif(max_depth, {UNLIMITED_DEPTH})")
+    return described.selectExpr("home_id", "tree", "features", "nodes", *TREE_FIGURES, *LABELS)
+
+
+def split_by_size(plans: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The plans of the homes whose train rows fit in one task, and the others if there are any."""
+    limit = max_block_rows(plans.sparkSession)
+    large = plans.where(f"n_train > {limit}")
+    return plans.where(f"n_train <= {limit}"), None if large.isEmpty() else large
+
+
+def run_shares(
+    rows: DataFrame,
+    plans: DataFrame,
+    plan_keys: Sequence[str],
+    function: Callable[[pa.RecordBatch, Batches], Iterable[Columns]],
+    schema: str,
+) -> DataFrame:
     """Divide each plan's trees into shares, and call ``function`` with the home's rows and one share."""
     shares = f"least(ceil(n_rows * n_trees / {WORK_PER_TASK}), greatest(1, n_trees DIV {MIN_TREES_PER_TASK}))"
     tasks = derive(plans, shares=f"int({shares})").selectExpr("*", "explode(sequence(0, shares - 1)) AS share")
     keys = ["home_id", *plan_keys, "share"]
     # Larger homes have no plan here; the filter keeps their rows out of the shuffle.
-    rows = rows.where(f"sample_no < {max_block_rows(rows.sparkSession)}")
-    copies = rows.join(tasks.selectExpr(*keys).hint("shuffle_hash"), "home_id")
+    bounded = rows.where(f"sample_no < {max_block_rows(rows.sparkSession)}")
+    copies = bounded.join(tasks.selectExpr(*keys).hint("shuffle_hash"), "home_id")
     return map_blocks(copies, tasks, keys, function, schema, ["sample_no"], waves=2)
 
 
-def grow_share(x: np.ndarray, y: np.ndarray, task: dict) -> Iterator[tuple[np.ndarray, TargetScale]]:
-    """Grow a task's share of the trees, in batches."""
-    scale = TargetScale(y.min(), y.max())
+def grow_share(x: np.ndarray, y: np.ndarray, scale: TargetScale, task: dict) -> Iterator[np.ndarray]:
+    """The nodes of a task's share of the trees, a batch of trees at a time."""
     trees = np.arange(task["share"], task["n_trees"], task["shares"])
     keys = scramble(np.full(len(trees), task["seed"]), trees)
-    for nodes in Block(x, scale.encode(y)).grow_trees(keys, trees, task["n_draws"], Rule.of(task)):
-        yield nodes, scale
+    return Block(x, scale.encode(y)).grow_trees(keys, trees, task["n_draws"], Rule.of(task))
+
+
+def _grow_and_store(block: pa.RecordBatch, tasks: Batches) -> Iterator[Columns]:
+    x, y = matrix(block["x"]), block["y"].to_numpy()
+    scale = TargetScale(y.min(), y.max())
+    for task in records(tasks):
+        for nodes in grow_share(x, y, scale, task):
+            yield _stored(nodes, scale, task)
+
+
+def _fit_large(rows: DataFrame, plans: DataFrame, n_features: int) -> DataFrame:
+    def store(trees: Batches) -> Iterator[Columns]:
+        for tree in records(trees):
+            yield _stored(np.frombuffer(tree["grown"], NODE), TargetScale.of(tree), tree)
+
+    plans = lookup_table(derive(plans, forest="home_id"))
+    grown = grow_large_forests(rows.join(plans, "home_id"), plans, n_features)
+    labelled = grown.join(plans.select("forest", "home_id", *LABELS), "forest")
+    return map_groups(labelled, ["home_id"], store, STORED_SCHEMA)
+
+
+def _stored(nodes: np.ndarray, scale: TargetScale, plan: dict) -> Columns:
+    columns = tree_rows(nodes, scale)
+    return columns | {name: [plan[name]] * len(columns["tree"]) for name in LABELS}

@@ -8,13 +8,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from meterlab.frames import aggregate, derive
 from meterlab.models.forest.scoring import padded_matrix, stored_trees, trees_for_blocks
 from meterlab.models.forest.settings import SEED
 from meterlab.models.forest.trees import Links
 from meterlab.models.groups import Batches, Columns, map_blocks
 from meterlab.operators.evaluation import r_squared
 from meterlab.operators.ordering import order_series
-from meterlab.operators.series import Series, aggregate, derive
+from meterlab.operators.series import Series
 from meterlab.runtime import max_group_rows
 
 
@@ -48,8 +49,9 @@ def permutation_importance(
     at a time from the rows at the same position in the other orders.
     """
     names, block_rows = list(features), max(1, max_group_rows(test.sparkSession) // (repeats * len(features)))
-    homes = Series.of(test.selectExpr("home_id", "row_id", "x", "y"), order=["row_id"])
-    orders = derive(homes.repeat(repeats + 1, "repeat"), draw=f"if(repeat = 0, 0L, xxhash64({seed}L, repeat, row_id))")
+    series = Series.of(test.selectExpr("home_id", "row_id", "x", "y"), order=["row_id"])
+    draw = f"if(repeat = 0, 0L, xxhash64({seed}L, repeat, row_id))"
+    orders = derive(series.repeat(repeats + 1, "repeat"), draw=draw)
     placed = order_series(orders.reorder("draw", "row_id"), "place").rows
     blocks = placed.selectExpr("home_id", f"(place - 1) DIV {block_rows} AS _block", "repeat", "place", "x", "y")
 
@@ -73,7 +75,7 @@ def permutation_importance(
 
     parts = map_blocks(
         blocks,
-        trees_for_blocks(spans, trees, "home_id"),
+        trees_for_blocks(spans, trees),
         ["home_id", "_block"],
         errors,
         "feature STRING, repeat INT, base DOUBLE, extra DOUBLE",
@@ -130,4 +132,5 @@ def importance_report(impurity: DataFrame, information: DataFrame, permutation:
     joined = information.join(impurity.selectExpr(*key, "importance AS feature_importance"), key).join(
         permutation.selectExpr(*key, "importance AS permutation_importance"), key
     )
-    return rank_features(joined.selectExpr(*key, "n_rows", "feature_importance", "mutual_info", "permutation_importance"))
+    measures = ("feature_importance", "mutual_info", "permutation_importance")
+    return rank_features(joined.selectExpr(*key, "n_rows", *measures))

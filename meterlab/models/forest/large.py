@@ -1,25 +1,25 @@
 """Growing the forests whose training rows do not fit in one task.
 
-The rows stay in blocks. The top of every tree grows a level at a time from tallies that Spark
-aggregates, and as soon as a node's rows fit in a task they are sent to one and the subtree is
-finished there (Panda, Herbach, Basu and Bayardo, 2009).
-
-Splits are exact. A first pass tallies each tried feature in coarse cells, the leading bits of its
-values. The drop in squared error is convex in the left side's count and sum, so a cell's tally
-bounds every split inside it. A second pass tallies single values, but only in the cells that might
-hold the best split.
+The rows stay in blocks. The top of every tree is a table of nodes that grows a level at a time, from
+tallies that Spark aggregates. As soon as a node's rows fit in a task they are sent to one, and its
+subtree is finished there (Panda, Herbach, Basu and Bayardo, 2009).
+
+A node of the top is ``open`` while it awaits a split, ``ready`` if a single task can finish it, and
+``done`` once it is split or known to be a leaf.
 """
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from meterlab.models.forest.settings import TREE_SCHEMA, max_block_rows
+from meterlab.frames import aggregate, derive
+from meterlab.models.forest.settings import max_block_rows
+from meterlab.models.forest.splits import NODE_ID, TALLY_SCHEMA, best_splits, bounded_cells, tally
 from meterlab.models.forest.trees import (
     NODE,
     Block,
@@ -30,73 +30,69 @@ from meterlab.models.forest.trees import (
     bootstrap,
     new_nodes,
     scramble,
-    tree_rows,
 )
 from meterlab.models.groups import Batches, Columns, map_blocks, map_groups, matrix, records, whole_groups
-from meterlab.operators.series import aggregate, derive
 from meterlab.runtime import materialize, replicate, task_count
 
-# A cell is the 16 leading bits of a float: at most 65,536 cells per feature, and as many values per cell.
-CELL_SHIFT = 16
-BLOCKS_PER_LIMIT = 4
+BLOCKS_PER_LIMIT = 8
 
-PLAN = ("n_rows", "n_draws", *Rule._fields, *TargetScale._fields)
+PLAN = ("n_rows", "n_draws", "block_rows", *Rule._fields, *TargetScale._fields)
 NODE_FIELDS = ", ".join(NODE.names)
-TALLY_SCHEMA = (
-    "key BIGINT, feature INT, cell INT, first DOUBLE, weight DOUBLE, moment DOUBLE, y_min DOUBLE, y_max DOUBLE"
-)
-# Moments are whole numbers; adding them as decimals gives the same sum in any order.
-SUMS = {"weight": "sum(weight)", "moment": "double(sum(CAST(moment AS DECIMAL(28, 0))))"}
-PIECE_SCHEMA = f"tree INT, key BIGINT, depth INT, {', '.join(f'{name} INT' for name in Rule._fields)}, sample BINARY"
 
-# Called per tree, leaf of its top and block, with the features, target and draw counts of the rows there.
-LeafVisitor = Callable[[dict, dict, np.ndarray, np.ndarray, np.ndarray], Iterable[Columns]]
 
+class Visit(NamedTuple):
+    """The rows of one block that a tree drew and that reach one leaf of its top."""
+
+    plan: dict
+    node: dict
+    x: np.ndarray
+    y: np.ndarray
+    counts: np.ndarray
+
+
+def grow_large_forests(rows: DataFrame, plans: DataFrame, n_features: int) -> DataFrame:
+    """One row per ``tree`` of each of ``plans``, with its nodes as bytes in ``grown`` and its target's scale.
 
-def grow_large_forests(rows: DataFrame, plans: DataFrame, n_features: int, forest: str) -> DataFrame:
-    """One row per tree of each of ``plans``; the column ``forest`` links a plan to its ``rows``."""
+    The column ``forest`` links a plan to its ``rows``, which ``sample_no`` numbers from 0.
+    """
     limit = max_block_rows(rows.sparkSession)
     block_rows = max(1, limit // BLOCKS_PER_LIMIT)
-    wanted = replicate(plans.selectExpr(forest, "n_rows"), f"ceil(n_rows / {block_rows})", "block")
-    blocks = materialize(derive(rows, block=f"sample_no DIV {block_rows}").join(wanted, [forest, "block"], "left_semi"))
+    blocks = materialize(rows.selectExpr("forest", f"sample_no DIV {block_rows} AS block", "sample_no", "x", "y"))
 
-    ranges = aggregate(blocks, [forest], low="min(y)", high="max(y)")
-    roots = plans.join(ranges, forest).selectExpr(forest, *PLAN, "seed", "explode(sequence(0, n_trees - 1)) AS tree")
-    top = materialize(_fresh(derive(roots, key="xxhash64(seed, tree)", depth="0", draws="double(n_draws)", value="0D"), limit))
+    scaled = plans.join(aggregate(blocks, ["forest"], low="min(y)", high="max(y)"), "forest")
+    trees = derive(scaled, block_rows=str(block_rows), tree="explode(sequence(0, n_trees - 1))")
+    roots = trees.selectExpr("forest", "tree", *PLAN, "xxhash64(seed, tree) AS key")
+    top = materialize(_unsplit(derive(roots, depth="0", draws="double(n_draws)", value="0D"), limit))
 
-    def visit(nodes: DataFrame, state: str, visitor: LeafVisitor, schema: str) -> DataFrame:
-        return _visit_leaves(blocks, nodes, forest, block_rows, state, visitor, schema)
-
-    tally = functools.partial(_tally, FeatureOrders(n_features))
     while not top.where("state = 'open'").isEmpty():
-        cells = materialize(_bounded_cells(visit(top, "open", tally, TALLY_SCHEMA), top, forest))
-        promising = aggregate(cells.where("promising"), [forest, "key"], cells="collect_list(array(feature, cell))")
-        asked = top.drop("cells").join(promising, [forest, "key"], "left")
-        values = visit(derive(asked, cells="coalesce(cells, array())"), "open", tally, TALLY_SCHEMA)
-        top = materialize(_apply_splits(top, cells, _best_splits(values, cells, forest), forest, n_features, limit))
+        cells = materialize(bounded_cells(_tallies(blocks, top, n_features), top))
+        promising = aggregate(cells.where("promising"), NODE_ID, cells="collect_list(array(feature, cell))")
+        narrowed = derive(top.drop("cells").join(promising, NODE_ID, "left"), cells="coalesce(cells, array())")
+        splits = best_splits(_tallies(blocks, narrowed, n_features), cells)
+        top = materialize(_apply_splits(top, cells, splits, n_features, limit))
 
-    return _finish(visit(top, "ready", _pack, PIECE_SCHEMA), top, forest, n_features)
+    return _assemble(top, _grow_subtrees(blocks, top, n_features))
 
 
 def block_draws(root_key: int, n_rows: int, n_draws: int, block_rows: int, block: int) -> np.ndarray:
     """How often a tree draws each row of one block. Every block derives the same division of the draws."""
-    sizes = np.diff([*range(0, n_rows, block_rows), n_rows])
+    sizes = np.diff(np.arange(0, n_rows, block_rows), append=n_rows)
     key = np.array([root_key])
     share = np.random.default_rng(scramble(key)).multinomial(n_draws, sizes / n_rows)[block]
     return bootstrap(scramble(key, -3 - block), sizes[block], share)[0]
 
 
-def _fresh(nodes: DataFrame, limit: int) -> DataFrame:
-    """New nodes: ``ready`` for a single task, ``open`` for a distributed split, or ``done``."""
+def _unsplit(nodes: DataFrame, limit: int) -> DataFrame:
+    """Give new nodes their state, and the fields of a leaf."""
     state = f"""CASE WHEN draws <= {limit} THEN 'ready'
                      WHEN depth < max_depth AND draws >= greatest(min_split, 2 * min_leaf) THEN 'open'
                      ELSE 'done' END"""
-    unsplit = {"feature": "-1", "threshold": "0D", "gain": "0D", "cells": "CAST(NULL AS ARRAY<ARRAY<INT>>)"}
-    return derive(nodes, child="xxhash64(key) & -2L", skipped="0", state=state, **unsplit)
+    leaf = {"feature": "-1", "threshold": "0D", "gain": "0D", "cells": "CAST(NULL AS ARRAY<ARRAY<INT>>)"}
+    return derive(nodes, child="xxhash64(key) & -2L", skipped="0", state=state, **leaf)
 
 
 def _visit_leaves(
-    blocks: DataFrame, top: DataFrame, forest: str, block_rows: int, state: str, visitor: LeafVisitor, schema: str
+    blocks: DataFrame, top: DataFrame, state: str, visitor: Callable[[Visit], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Send each block's drawn rows down the top of each tree, and show ``visitor`` the leaves in ``state``."""
 
@@ -104,107 +100,45 @@ def _visit_leaves(
         x, y = matrix(block["x"]), block["y"].to_numpy()
         for tree in records(trees):
             nodes = _as_nodes(tree["nodes"])
-            links = Links.of(nodes)
-            counts = block_draws(nodes["key"][links.roots[0]], tree["n_rows"], tree["n_draws"], block_rows, tree["block"])
+            links, target = Links.of(nodes), TargetScale.of(tree).encode(y)
+            (root_key,) = nodes["key"][links.roots]
+            counts = block_draws(root_key, tree["n_rows"], tree["n_draws"], tree["block_rows"], tree["block"])
             drawn = np.flatnonzero(counts)
             leaf = links.descend(x, links.roots.repeat(len(drawn)), drawn)
             by_leaf = np.argsort(leaf, kind="stable")
             places, starts = np.unique(leaf[by_leaf], return_index=True)
             for place, here in zip(places, np.split(drawn[by_leaf], starts[1:])):
                 if tree["nodes"][place]["state"] == state:
-                    target = TargetScale(tree["low"], tree["high"]).encode(y[here])
-                    yield from visitor(tree, tree["nodes"][place], x[here], target, counts[here])
+                    yield from visitor(Visit(tree, tree["nodes"][place], x[here], target[here], counts[here]))
 
     trees = aggregate(
         top,
-        [forest, "tree", *PLAN],
+        ["forest", "tree", *PLAN],
         nodes=f"collect_list(struct({NODE_FIELDS}, state, skipped, cells))",
         is_wanted=f"any(state = '{state}')",
     )
-    copies = replicate(trees.where("is_wanted"), f"ceil(n_rows / {block_rows})", "block")
-    return map_blocks(blocks, copies, [forest, "block"], route, schema, ["sample_no"], waves=2).drop("block")
-
-
-def _tally(
-    orders: FeatureOrders, tree: dict, node: dict, x: np.ndarray, y: np.ndarray, counts: np.ndarray
-) -> Iterator[Columns]:
-    """Sums per cell of each tried feature or, if the node lists ``cells``, per value within those."""
-    for feature in orders.tried(np.array([node["key"]]), node["skipped"], tree["n_tried"])[:, 0]:
-        # Adding zero turns -0.0 into 0.0, so that equal values share a cell.
-        values = x[:, feature] + np.float32(0)
-        cell = values.view(np.int32) >> CELL_SHIFT
-        if node["cells"] is None:
-            order, labels = np.argsort(values), cell
-        else:
-            inside = np.flatnonzero(np.isin(cell, [wanted for of, wanted in node["cells"] if of == feature]))
-            order, labels = inside[np.argsort(values[inside])], values
-        if len(order):
-            starts = np.flatnonzero(np.append(True, labels[order[1:]] != labels[order[:-1]]))
-            yield {
-                "key": np.full(len(starts), node["key"]),
-                "feature": np.full(len(starts), feature),
-                "cell": cell[order[starts]],
-                "first": values[order[starts]],
-                "weight": np.add.reduceat(counts[order], starts),
-                "moment": np.add.reduceat(counts[order] * y[order], starts),
-                "y_min": np.minimum.reduceat(y[order], starts),
-                "y_max": np.maximum.reduceat(y[order], starts),
-            }
-
-
-def _gain(weight: str, moment: str) -> str:
-    """SQL for the drop in squared error if the left side has this weight and moment; 0 if a side is empty."""
-    excess = f"(({moment}) - ({weight}) * total / draws)"
-    return f"coalesce(try_divide({excess} * {excess} * draws, ({weight}) * (draws - ({weight}))), 0D)"
-
-
-def _bounded_cells(tallies: DataFrame, top: DataFrame, forest: str) -> DataFrame:
-    """Each cell with the sums before it, and whether a split in it could be its node's best."""
-    cells = aggregate(
-        tallies, [forest, "key", "feature", "cell"], first="min(first)", y_min="min(y_min)", y_max="max(y_max)", **SUMS
-    )
-    feature = f"PARTITION BY {forest}, key, feature"
-    placed = derive(
-        cells.join(top.selectExpr(forest, "key", "draws", "min_leaf"), [forest, "key"]),
-        weight_before=f"sum(weight) OVER ({feature} ORDER BY first) - weight",
-        moment_before=f"sum(moment) OVER ({feature} ORDER BY first) - moment",
-        next_cell=f"lead(first) OVER ({feature} ORDER BY first)",
-        total=f"sum(moment) OVER ({feature} ORDER BY first ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)",
-        # However the cell's rows are ordered, their partial sums stay inside a parallelogram. Its
-        # other two corners take all the highest targets first, or all the lowest.
-        highs="coalesce(try_divide(moment - weight * y_min, y_max - y_min), 0D)",
-    )
-    corners = [("0", "0"), ("weight", "moment"), ("highs", "highs * y_max"), ("weight - highs", "(weight - highs) * y_min")]
-    gains = [_gain(f"weight_before + {weight}", f"moment_before + {moment}") for weight, moment in corners]
-    at_edge = f"if(weight_before + weight BETWEEN min_leaf AND draws - min_leaf, {gains[1]}, 0D)"
-    return derive(
-        placed, promising=f"greatest({', '.join(gains)}) >= (1 - 1e-9D) * max({at_edge}) OVER (PARTITION BY {forest}, key)"
-    )
+    copies = replicate(trees.where("is_wanted"), "ceil(n_rows / block_rows)", "block")
+    return map_blocks(blocks, copies, ["forest", "block"], route, schema, ["sample_no"]).drop("block")
 
 
-def _best_splits(tallies: DataFrame, cells: DataFrame, forest: str) -> DataFrame:
-    """The best allowed split of each node, from the tallies of single values."""
-    cell = [forest, "key", "feature", "cell"]
-    values = aggregate(tallies, [*cell, "first"], **SUMS)
-    context = cells.selectExpr(*cell, "weight_before", "moment_before", "next_cell", "total", "draws", "min_leaf")
-    in_cell = f"OVER (PARTITION BY {', '.join(cell)} ORDER BY first)"
-    cuts = derive(
-        values.join(context, cell),
-        left_draws=f"weight_before + sum(weight) {in_cell}",
-        left_total=f"moment_before + sum(moment) {in_cell}",
-        threshold=f"(first + coalesce(lead(first) {in_cell}, next_cell)) / 2",
-    ).where("left_draws BETWEEN min_leaf AND draws - min_leaf")
-    best = f"max(struct({_gain('left_draws', 'left_total')} AS gain, feature, threshold, left_draws, left_total))"
-    return aggregate(cuts, [forest, "key"], best=best)
-
-
-def _apply_splits(
-    top: DataFrame, cells: DataFrame, splits: DataFrame, forest: str, n_features: int, limit: int
-) -> DataFrame:
+def _tallies(blocks: DataFrame, top: DataFrame, n_features: int) -> DataFrame:
+    """Every block's `tally` for the features that each open node tries, within the node's ``cells`` if it has any."""
+    orders = FeatureOrders(n_features)
+
+    def count(visit: Visit) -> Iterator[Columns]:
+        key, cells = visit.node["key"], visit.node["cells"]
+        for feature in np.unique(orders.tried(np.array([key]), visit.node["skipped"], visit.plan["n_tried"])):
+            within = None if cells is None else [cell for owner, cell in cells if owner == feature]
+            sums = tally(visit.x[:, feature], visit.y, visit.counts, within)
+            yield sums | {"key": np.full(len(sums["cell"]), key), "feature": np.full(len(sums["cell"]), feature)}
+
+    return _visit_leaves(blocks, top, "open", count, f"key BIGINT, feature INT, {TALLY_SCHEMA}")
+
+
+def _apply_splits(top: DataFrame, cells: DataFrame, splits: DataFrame, n_features: int, limit: int) -> DataFrame:
     """Split the open nodes. One whose features allow no split tries the next ones, as long as any are left."""
-    sums = aggregate(cells, [forest, "key"], total="max(total)", is_pure="min(y_min) = max(y_max)")
-    nodes = top.join(sums, [forest, "key"], "left").join(splits, [forest, "key"], "left")
-    nodes = derive(nodes, best="if(is_pure, NULL, best)")
+    sums = aggregate(cells, NODE_ID, total="max(total)", is_pure="min(y_min) = max(y_max)")
+    nodes = derive(top.join(sums, NODE_ID, "left").join(splits, NODE_ID, "left"), best="if(is_pure, NULL, best)")
     retry = f"best IS NULL AND NOT is_pure AND skipped + n_tried < {n_features}"
     parents = derive(
         nodes,
@@ -220,45 +154,48 @@ def _apply_splits(
         draws="if(side = 0, best.left_draws, draws - best.left_draws)",
         total="if(side = 0, best.left_total, total - best.left_total)",
     )
-    children = _fresh(derive(sides, value="total / draws"), limit)
+    children = _unsplit(derive(sides, value="total / draws"), limit)
     return parents.selectExpr(*top.columns).unionByName(children.selectExpr(*top.columns))
 
 
-def _sample_type(n_features: int) -> np.dtype:
-    return np.dtype([("x", np.float32, (n_features,)), ("y", np.uint32), ("count", np.uint16)])
+def _grow_subtrees(blocks: DataFrame, top: DataFrame, n_features: int) -> DataFrame:
+    """Gather the rows of each ready node in one task, and grow its ``subtree`` there."""
+    sample_type = np.dtype([("x", np.float32, (n_features,)), ("y", np.uint32), ("count", np.uint16)])
 
+    def pack(visit: Visit) -> Iterator[Columns]:
+        # One value per block and node, so that the shuffle moves few, large rows.
+        sample = np.empty(len(visit.y), sample_type)
+        sample["x"], sample["y"], sample["count"] = visit.x, visit.y, visit.counts
+        place = {name: [visit.node[name]] for name in ("tree", "key", "depth")}
+        yield place | {"rule": [list(Rule.of(visit.plan))], "sample": [sample.tobytes()]}
 
-def _pack(tree: dict, node: dict, x: np.ndarray, y: np.ndarray, counts: np.ndarray) -> Iterator[Columns]:
-    """A block's rows under one node as a single value, so that the shuffle moves few, large rows."""
-    sample = np.empty(len(y), _sample_type(x.shape[1]))
-    sample["x"], sample["y"], sample["count"] = x, y, counts
-    labels = {name: [node[name]] for name in ("tree", "key", "depth")} | {name: [tree[name]] for name in Rule._fields}
-    yield labels | {"sample": [sample.tobytes()]}
+    def grow(batches: Batches) -> Iterator[Columns]:
+        first, *_ = pieces = list(records(batches))
+        sample = np.frombuffer(b"".join(piece["sample"] for piece in pieces), sample_type)
+        root = new_nodes(np.array([first["key"]]), first["tree"], first["depth"])
+        block = Block(sample["x"], sample["y"].astype(np.float64))
+        yield {"subtree": [block.grow(root, sample["count"][None], Rule(*first["rule"])).tobytes()]}
 
+    pieces = _visit_leaves(
+        blocks, top, "ready", pack, "tree INT, key BIGINT, depth INT, rule ARRAY<INT>, sample BINARY"
+    )
+    node = ["forest", "tree", "key"]
+    return map_groups(pieces.repartition(task_count(top.sparkSession, waves=8), *node), node, grow, "subtree BINARY")
 
-def _finish(pieces: DataFrame, top: DataFrame, forest: str, n_features: int) -> DataFrame:
-    """Grow the subtree under each ready node, then join each tree's top and subtrees."""
 
-    def grow(batches: Batches) -> Iterator[Columns]:
-        parts = list(records(batches))
-        sample = np.frombuffer(b"".join(part["sample"] for part in parts), _sample_type(n_features))
-        root = new_nodes(np.array([parts[0]["key"]]), parts[0]["tree"], parts[0]["depth"])
-        block = Block(sample["x"], sample["y"].astype(np.float64))
-        yield {"subtree": [block.grow(root, sample["count"][None], Rule.of(parts[0])).tobytes()]}
+def _assemble(top: DataFrame, subtrees: DataFrame) -> DataFrame:
+    """Join each tree's top and its subtrees."""
 
-    def assemble(batches: Batches) -> Iterator[Columns]:
+    def join(batches: Batches) -> Iterator[Columns]:
         header, *parts = records(batches)
-        nodes = np.concatenate([_as_nodes(header["nodes"]), *(np.frombuffer(part["subtree"], NODE) for part in parts)])
-        yield tree_rows(nodes, TargetScale(header["low"], header["high"]))
-
-    partitions = task_count(top.sparkSession, waves=8)
-    node, tree = [forest, "tree", "key"], [forest, "_tree"]
-    subtrees = map_groups(pieces.repartition(partitions, *node), node, grow, "subtree BINARY")
-    headers = aggregate(
-        top, [forest, "tree", "low", "high"], nodes=f"collect_list(struct({NODE_FIELDS})) FILTER (WHERE state = 'done')"
-    )
-    parts = headers.unionByName(subtrees, allowMissingColumns=True).withColumnRenamed("tree", "_tree")
-    return map_groups(whole_groups(parts, tree), tree, assemble, TREE_SCHEMA, ["key"]).drop("_tree")
+        grown = b"".join([_as_nodes(header["nodes"]).tobytes(), *(part["subtree"] for part in parts)])
+        yield {"low": [header["low"]], "high": [header["high"]], "grown": [grown]}
+
+    tree = ["forest", "tree"]
+    finished = f"collect_list(struct({NODE_FIELDS})) FILTER (WHERE state = 'done')"
+    parts = aggregate(top, [*tree, "low", "high"], nodes=finished).unionByName(subtrees, allowMissingColumns=True)
+    # The header has no key, so it comes first.
+    return map_groups(whole_groups(parts, tree), tree, join, "low DOUBLE, high DOUBLE, grown BINARY", ["key"])
 
 
 def _as_nodes(nodes: list[dict]) -> np.ndarray:

@@ -9,22 +9,22 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from meterlab.frames import columns_ddl
 from meterlab.models.forest.trees import Links
-from meterlab.models.groups import Batches, Columns, copy_to_blocks, map_blocks, matrix
-from meterlab.operators.series import derive, quoted
-from meterlab.runtime import max_group_rows
+from meterlab.models.groups import Batches, Columns, block_number, copy_to_blocks, map_blocks, matrix
 
 # Rows times trees that are walked at once.
 PATHS_PER_STEP = 1 << 18
 
 
-def predict_forest(rows: DataFrame, trees: DataFrame, features: Sequence[str], forest: str = "home_id") -> DataFrame:
+def predict_forest(rows: DataFrame, trees: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add ``predicted``, the mean over the home's trees, and ``n_trees`` to the rows that have a forest.
 
     ``rows`` has the array ``x`` of ``features``, which is dropped, and ``sample_no``. Trees name their own
     features; one that is not in ``features`` counts as 0. ``rows`` is read twice, so checkpoint it first.
     """
-    kept = {name: data_type for name, data_type in rows.dtypes if name not in (forest, "x")}
+    others = rows.drop("home_id", "x")
+    kept = others.columns
 
     def score(block: pa.RecordBatch, batches: Batches) -> Iterator[Columns]:
         x = padded_matrix(block["x"])
@@ -37,16 +37,16 @@ def predict_forest(rows: DataFrame, trees: DataFrame, features: Sequence[str], f
         predicted = np.clip(total / n_trees, lowest, highest)
         yield {name: block[name] for name in kept} | {"n_trees": np.full(len(x), n_trees), "predicted": predicted}
 
-    blocks = derive(rows, _block=f"sample_no DIV {max(1, max_group_rows(rows.sparkSession) // 4)}")
-    schema = ", ".join([*(f"{quoted(name)} {kept[name]}" for name in kept), "n_trees INT", "predicted DOUBLE"])
-    visitors = trees_for_blocks(blocks, trees, forest)
-    return map_blocks(blocks, visitors, [forest, "_block"], score, schema, ["_tree"]).drop("_block")
+    blocks = rows.selectExpr("*", block_number(rows.sparkSession))
+    schema = f"{columns_ddl(others)}, n_trees INT, predicted DOUBLE"
+    visitors = trees_for_blocks(blocks, trees)
+    return map_blocks(blocks, visitors, ["home_id", "_block"], score, schema, ["_tree"]).drop("_block")
 
 
-def trees_for_blocks(blocks: DataFrame, trees: DataFrame, forest: str) -> DataFrame:
-    """A copy of each tree for every ``_block`` of its forest's rows."""
-    named = trees.selectExpr(forest, "tree AS _tree", "features AS _features", "nodes AS _nodes")
-    return copy_to_blocks(named, blocks, forest)
+def trees_for_blocks(blocks: DataFrame, trees: DataFrame) -> DataFrame:
+    """A copy of each tree for every ``_block`` of its home's rows."""
+    named = trees.selectExpr("home_id", "tree AS _tree", "features AS _features", "nodes AS _nodes")
+    return copy_to_blocks(named, blocks, "home_id")
 
 
 def padded_matrix(x: pa.Array) -> np.ndarray:

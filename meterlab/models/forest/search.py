@@ -1,39 +1,40 @@
 """Tuning each home's forest by cross-validation on contiguous folds.
 
 Candidates that differ only in their number of trees, depth or smallest splittable node form a
-family. A family's trees are grown once per fold, and each candidate is scored on the leading trees,
+family. A family's trees are grown once per fold, and each member is scored on the leading trees,
 cut back to its own limits. That gives the same scores as growing every candidate separately.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import itertools
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from meterlab.models.forest.fitting import SINGLE_PRECISION_X, fit_forest, grow_share, run_tasks
+from meterlab.frames import aggregate, derive
+from meterlab.models.forest.fitting import SINGLE_PRECISION_X, fit_forest, grow_share, run_shares, split_by_size
 from meterlab.models.forest.large import grow_large_forests
-from meterlab.models.forest.scoring import predict_forest
 from meterlab.models.forest.settings import (
     SEARCH_SPACE,
     SEED,
     SETTING,
+    Space,
     draw_settings,
     growth_plan,
-    max_block_rows,
     refine_grid,
     with_settings,
 )
-from meterlab.models.forest.trees import Links, pruned_values
-from meterlab.models.groups import Batches, Columns, matrix, records
+from meterlab.models.forest.trees import NODE, Links, TargetScale, pruned_values
+from meterlab.models.groups import Batches, Columns, block_number, copy_to_blocks, map_blocks, matrix, records
 from meterlab.operators.evaluation import mark_best, regression_metrics
-from meterlab.operators.series import aggregate, derive
-from meterlab.runtime import materialize, replicate
+from meterlab.runtime import lookup_table, materialize
 
-FAMILY = ["held_fold", "min_leaf", "n_tried", "n_draws"]
-PREDICTIONS = ("home_id", "candidate", "held_fold", "actual", "predicted")
+FAMILY = ("held_fold", "min_leaf", "n_tried", "n_draws")
+# A member predicts ``low + step * votes`` for the held-out rows whose targets are ``actual``.
+VOTES_SCHEMA = "candidate INT, low DOUBLE, step DOUBLE, actual ARRAY<DOUBLE>, votes ARRAY<BIGINT>"
 
 
 def cross_validate(train: DataFrame, features: Sequence[str], candidates: DataFrame, seed: int = SEED) -> DataFrame:
@@ -41,35 +42,28 @@ def cross_validate(train: DataFrame, features: Sequence[str], candidates: DataFr
 
     ``train`` is as for `fit_forest`, with a ``fold``. Ties go to the lowest candidate.
     """
+    candidate = ["home_id", "candidate"]
     folds = aggregate(train, ["home_id", "fold AS held_fold"], n_held="count(*)")
     sized = derive(folds, n_train="sum(n_held) OVER (PARTITION BY home_id)")
-    trials = materialize(sized.join(candidates.selectExpr("home_id", "candidate", *SETTING), "home_id"))
-    plans = derive(
-        growth_plan(trials, len(features), "n_train - n_held"),
-        n_rows="n_train - n_held",
-        seed=f"xxhash64({seed}L, home_id, held_fold)",
-    )
-
-    fits_in_task = f"n_train <= {max_block_rows(train.sparkSession)}"
+    trials = materialize(sized.join(candidates.selectExpr(*candidate, *SETTING), "home_id"))
+    seeded = derive(trials, n_rows="n_train - n_held", seed=f"xxhash64({seed}L, home_id, held_fold)")
     rows = train.selectExpr("home_id", "sample_no", "fold", SINGLE_PRECISION_X, "y")
-    predictions = _predict_by_family(rows, plans.where(fits_in_task))
-    large = plans.where(f"NOT {fits_in_task}")
-    if not large.isEmpty():
-        predictions = predictions.unionByName(_predict_large(rows, large, features))
+
+    ordinary, large = split_by_size(growth_plan(seeded, len(features)))
+    predictions = _predictions(_votes_of_shares(rows, _families(ordinary)))
+    if large is not None:
+        predictions = predictions.unionByName(_predictions(_votes_of_blocks(rows, _families(large), len(features))))
 
     # Rounding hides the order in which Spark added the errors, so that reruns pick the same winner.
-    scores = aggregate(
-        regression_metrics(predictions, ["home_id", "candidate", "held_fold"]),
-        ["home_id", "candidate"],
-        fold_r2="sort_array(collect_list(struct(held_fold, round(r2, 10) AS r2))).r2",
-    )
-    described = scores.join(trials.selectExpr("home_id", "candidate", "n_train", *SETTING).distinct(), ["home_id", "candidate"])
+    by_fold = "sort_array(collect_list(struct(held_fold, round(r2, 10) AS r2))).r2"
+    scores = aggregate(regression_metrics(predictions, [*candidate, "held_fold"]), candidate, fold_r2=by_fold)
+    described = scores.join(trials.selectExpr(*candidate, "n_train", *SETTING).distinct(), candidate)
     averaged = derive(described, mean_r2="aggregate(fold_r2, 0D, (total, r2) -> total + r2) / size(fold_r2)")
     return mark_best(averaged, "mean_r2 DESC, candidate")
 
 
 def random_search(
-    train: DataFrame, features: Sequence[str], space: dict[str, tuple] = SEARCH_SPACE, n_iter: int = 20, seed: int = SEED
+    train: DataFrame, features: Sequence[str], space: Space = SEARCH_SPACE, n_iter: int = 20, seed: int = SEED
 ) -> DataFrame:
     """Cross-validate the same ``n_iter`` random settings for every home."""
     candidates = with_settings(train.select("home_id").distinct(), draw_settings(space, n_iter, seed))
@@ -82,69 +76,85 @@ def grid_search(train: DataFrame, features: Sequence[str], best: DataFrame, seed
 
 
 def tune_forest(
-    train: DataFrame, features: Sequence[str], space: dict[str, tuple] = SEARCH_SPACE, n_iter: int = 20, seed: int = SEED
+    train: DataFrame, features: Sequence[str], space: Space = SEARCH_SPACE, n_iter: int = 20, seed: int = SEED
 ) -> DataFrame:
     """Search at random, search the grid around each home's winner, and fit the best on all its train rows."""
     coarse = random_search(train, features, space, n_iter, seed).where("is_best")
     return fit_forest(train, features, grid_search(train, features, coarse, seed).where("is_best"), seed)
 
 
-def _predict_by_family(rows: DataFrame, plans: DataFrame) -> DataFrame:
-    families = aggregate(
+def _families(plans: DataFrame) -> DataFrame:
+    """One plan per family, generous enough for all its ``members``."""
+    return aggregate(
         plans,
-        ["home_id", *FAMILY, "n_rows", "seed"],
+        ["home_id", *FAMILY, "n_rows", "n_held", "seed"],
         members="collect_list(struct(candidate, n_trees, max_depth, min_split))",
         n_trees="max(n_trees)",
         max_depth="max(max_depth)",
         min_split="min(min_split)",
     )
-    schema = "candidate INT, low DOUBLE, step DOUBLE, actual ARRAY<DOUBLE>, votes ARRAY<BIGINT>"
-    shares = run_tasks(rows, families, FAMILY, _vote, schema)
+
+
+def _votes_of_shares(rows: DataFrame, families: DataFrame) -> DataFrame:
+    """For a home that fits in a task, each share of the trees votes where it is grown, and no tree is shuffled."""
+
+    def grow_and_vote(block: pa.RecordBatch, tasks: Batches) -> Iterator[Columns]:
+        x, y = matrix(block["x"]), block["y"].to_numpy()
+        for task in records(tasks):
+            held = block["fold"].to_numpy() == task["held_fold"]
+            scale = TargetScale(y[~held].min(), y[~held].max())
+            yield _vote(grow_share(x[~held], y[~held], scale, task), scale, task["members"], x[held], y[held])
+
     add_votes = "(total, share) -> zip_with(total, share, (a, b) -> coalesce(a, 0L) + b)"
-    forests = aggregate(
-        shares,
+    return aggregate(
+        # Every later step groups within a home, so they all share this shuffle.
+        run_shares(rows, families, FAMILY, grow_and_vote, VOTES_SCHEMA).repartition("home_id"),
         ["home_id", "candidate", "held_fold", "low", "step"],
         actual="any_value(actual)",
         votes=f"aggregate(collect_list(votes), CAST(array() AS ARRAY<BIGINT>), {add_votes})",
     )
-    held = forests.selectExpr("home_id", "candidate", "held_fold", "low", "step", "inline(arrays_zip(actual, votes))")
-    return derive(held, predicted="low + step * votes").selectExpr(*PREDICTIONS)
-
-
-def _vote(block: pa.RecordBatch, tasks: Batches) -> Iterator[Columns]:
-    """Each family member's summed tree outputs on the held-out fold, as whole numbers that add up exactly."""
-    x, y = matrix(block["x"]), block["y"].to_numpy()
-    for task in records(tasks):
-        held, members = block["fold"].to_numpy() == task["held_fold"], task["members"]
-        held_x, votes = x[held], np.zeros((len(members), held.sum()), np.int64)
-        for nodes, scale in grow_share(x[~held], y[~held], task):
-            links = Links.of(nodes)
-            leaves, trees = links.leaves(held_x), nodes["tree"][links.roots]
-            for member, total in zip(members, votes):
-                values = np.rint(pruned_values(nodes, links, member["max_depth"], member["min_split"]))
-                total += values.take(leaves[trees < member["n_trees"]]).sum(axis=0).astype(np.int64)
-        yield {
-            "candidate": [member["candidate"] for member in members],
-            "low": [scale.low] * len(members),
-            "step": [scale.unit / member["n_trees"] for member in members],
-            "actual": [y[held]] * len(members),
-            "votes": list(votes),
-        }
-
-
-def _predict_large(rows: DataFrame, plans: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Held-out predictions of the homes too large for one task; each candidate and fold is a forest of its own."""
-    limit = max_block_rows(rows.sparkSession)
-    plans = derive(plans, trial="concat_ws('/', candidate, held_fold, home_id)")
-    trials = plans.selectExpr("home_id", "trial", "candidate", "held_fold", "n_held", "n_train")
-    per_block = replicate(trials, f"ceil(n_train / {limit})", "block")
-    copies = derive(rows, block=f"sample_no DIV {limit}").join(per_block, ["home_id", "block"])
-
-    fitted = copies.where("fold != held_fold").selectExpr(
-        "trial", "sample_no - if(fold > held_fold, n_held, 0) AS sample_no", "x", "y"
-    )
-    trees = materialize(grow_large_forests(fitted, plans, len(features), "trial"))
-    numbered = [str(position) for position in range(len(features))]
-    named = derive(trees, features=f"CAST(sequence(0, {len(features) - 1}) AS ARRAY<STRING>)")
-    held = copies.where("fold = held_fold").selectExpr("trial", *PREDICTIONS[:3], "sample_no", "x", "y AS actual")
-    return predict_forest(held, named, numbered, "trial").selectExpr(*PREDICTIONS)
+
+
+def _votes_of_blocks(rows: DataFrame, families: DataFrame, n_features: int) -> DataFrame:
+    """For a larger home, each family's trees are grown first and then pass over the blocks of the held-out fold."""
+
+    def vote(block: pa.RecordBatch, batches: Batches) -> Iterator[Columns]:
+        trees = records(batches)
+        first = next(trees)
+        nodes = (np.frombuffer(tree["grown"], NODE) for tree in itertools.chain([first], trees))
+        yield _vote(nodes, TargetScale.of(first), first["members"], matrix(block["x"]), block["y"].to_numpy())
+
+    plans = lookup_table(derive(families, forest=f"concat_ws('/', {', '.join(FAMILY)}, home_id)"))
+    copies = rows.join(plans.select("home_id", "forest", "held_fold", "n_held"), "home_id")
+    fitted = derive(copies.where("fold != held_fold"), sample_no="sample_no - if(fold > held_fold, n_held, 0)")
+    trees = grow_large_forests(fitted, plans, n_features).join(plans.select("forest", "members"), "forest")
+
+    held = copies.where("fold = held_fold").selectExpr("forest", block_number(rows.sparkSession), "sample_no", "x", "y")
+    visitors = copy_to_blocks(trees, held, "forest")
+    votes = map_blocks(held, visitors, ["forest", "_block"], vote, VOTES_SCHEMA, ["sample_no"])
+    return votes.join(plans.select("forest", "home_id", "held_fold"), "forest")
+
+
+def _vote(
+    trees: Iterable[np.ndarray], scale: TargetScale, members: list[dict], x: np.ndarray, y: np.ndarray
+) -> Columns:
+    """Each member's summed tree outputs for the rows ``x``, as whole numbers that add up exactly."""
+    votes = np.zeros((len(members), len(y)), np.int64)
+    for nodes in trees:
+        links = Links.of(nodes)
+        leaves, numbers = links.leaves(x), nodes["tree"][links.roots]
+        for member, total in zip(members, votes):
+            values = np.rint(pruned_values(nodes, links, member["max_depth"], member["min_split"]))
+            total += values.take(leaves[numbers < member["n_trees"]]).sum(axis=0).astype(np.int64)
+    return {
+        "candidate": [member["candidate"] for member in members],
+        "low": [scale.low] * len(members),
+        "step": [scale.unit / member["n_trees"] for member in members],
+        "actual": [y] * len(members),
+        "votes": list(votes),
+    }
+
+
+def _predictions(votes: DataFrame) -> DataFrame:
+    rows = votes.selectExpr("home_id", "candidate", "held_fold", "low", "step", "inline(arrays_zip(actual, votes))")
+    return rows.selectExpr("home_id", "candidate", "held_fold", "actual", "low + step * votes AS predicted")

@@ -8,13 +8,15 @@ import random
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterlab.frames import derive
 from meterlab.models.forest.trees import UNLIMITED_DEPTH
-from meterlab.operators.series import derive
 from meterlab.runtime import max_group_rows
 from meterlab.schemas import FOREST_SETTING, TREE_NODES
 
 SEED = 42
 
+Space = dict[str, tuple]
+
 # Values that the random search draws from. None is unlimited depth, or a full-size bootstrap sample.
 SEARCH_SPACE = {
     "n_trees": (100, 200, 300),
@@ -49,7 +51,7 @@ def with_settings(homes: DataFrame, settings: list[dict]) -> DataFrame:
     return homes.selectExpr("*", f"inline(CAST(array({rows}) AS ARRAY<STRUCT<candidate INT, {FOREST_SETTING}>>))")
 
 
-def draw_settings(space: dict[str, tuple] = SEARCH_SPACE, n_iter: int = 20, seed: int = SEED) -> list[dict]:
+def draw_settings(space: Space = SEARCH_SPACE, n_iter: int = 20, seed: int = SEED) -> list[dict]:
     """Up to ``n_iter`` distinct settings, drawn uniformly from all combinations in ``space``."""
     combinations = [dict(zip(space, values)) for values in itertools.product(*space.values())]
     return random.Random(seed).sample(combinations, min(n_iter, len(combinations)))
@@ -62,18 +64,19 @@ def refine_grid(best: DataFrame) -> DataFrame:
         flatten(transform(array_distinct(array(max_depth, max_depth + {DEPTH_STEP})), depth ->
             transform(array({', '.join(f'{share}D' for share in GRID_SAMPLES)}), share ->
                 named_struct('n_trees', trees, 'max_depth', depth, 'max_samples', share))))))"""
-    points = best.selectExpr("home_id", "min_split", "min_leaf", "max_features", f"posexplode({grid}) AS (place, point)")
+    unchanged = ("home_id", "min_split", "min_leaf", "max_features")
+    points = best.selectExpr(*unchanged, f"posexplode({grid}) AS (place, point)")
     return points.selectExpr("*", "point.*").selectExpr("home_id", "place + 1 AS candidate", *SETTING)
 
 
-def growth_plan(settings: DataFrame, n_features: int, n_rows: str) -> DataFrame:
+def growth_plan(settings: DataFrame, n_features: int) -> DataFrame:
     """Resolve settings to plain numbers: ``n_draws`` of ``n_rows`` rows, ``n_tried`` features and a finite depth."""
     tried = f"""CASE max_features WHEN 'sqrt' THEN {math.isqrt(n_features)}
                 WHEN 'log2' THEN {max(1, n_features.bit_length() - 1)}
                 ELSE raise_error('max_features must be sqrt or log2') END"""
     return derive(
         settings,
-        n_draws=f"greatest(1L, bigint(round(coalesce(max_samples, 1D) * ({n_rows}))))",
+        n_draws="greatest(1L, bigint(round(coalesce(max_samples, 1D) * n_rows)))",
         n_tried=tried,
         max_depth=f"coalesce(max_depth, {UNLIMITED_DEPTH})",
     )

@@ -1,0 +1,94 @@
+"""Finding the exact best split of nodes whose rows lie in many tasks.
+
+A first pass tallies each tried feature in coarse cells, the leading bits of its values. The drop in
+squared error is convex in the left side's weight (draws) and moment (summed target), so a cell's
+tally bounds every split inside it. A second pass tallies single values, but only in the cells that
+might hold the best split. A node is identified by its ``forest`` and ``key``.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from meterlab.frames import aggregate, derive, window
+from meterlab.models.groups import Columns
+
+# A cell is the 16 leading bits of a float, so no window here has more than 65,536 rows per feature.
+CELL_SHIFT = 16
+
+NODE_ID = ["forest", "key"]
+CELL_ID = [*NODE_ID, "feature", "cell"]
+TALLY_SCHEMA = "cell INT, first DOUBLE, weight DOUBLE, moment DOUBLE, y_min DOUBLE, y_max DOUBLE"
+# Moments are whole numbers; adding them as decimals gives the same sum in any order.
+SUMS = {"weight": "sum(weight)", "moment": "double(sum(CAST(moment AS DECIMAL(28, 0))))"}
+
+
+def tally(values: np.ndarray, y: np.ndarray, counts: np.ndarray, within: list[int] | None) -> Columns:
+    """One block's sums per cell of a feature or, given the cells to look ``within``, per value."""
+    # Adding zero turns -0.0 into 0.0, so that equal values share a cell.
+    values = values + np.float32(0)
+    cells = values.view(np.int32) >> CELL_SHIFT
+    rows = np.arange(len(values)) if within is None else np.flatnonzero(np.isin(cells, within))
+    rows = rows[np.argsort(values[rows])]
+    labels = (cells if within is None else values)[rows]
+    starts = np.flatnonzero(np.diff(labels.astype(np.float64), prepend=np.inf))
+    y, counts = y[rows], counts[rows]
+    return {
+        "cell": cells[rows[starts]],
+        "first": values[rows[starts]],
+        "weight": np.add.reduceat(counts, starts),
+        "moment": np.add.reduceat(counts * y, starts),
+        "y_min": np.minimum.reduceat(y, starts),
+        "y_max": np.maximum.reduceat(y, starts),
+    }
+
+
+def bounded_cells(tallies: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each cell with the sums before it, and whether it is ``promising``: a split in it could be its node's best."""
+    cells = aggregate(tallies, CELL_ID, first="min(first)", y_min="min(y_min)", y_max="max(y_max)", **SUMS)
+    in_order = window(CELL_ID[:-1], ["first"])
+    placed = derive(
+        cells.join(nodes.selectExpr(*NODE_ID, "draws", "min_leaf"), NODE_ID),
+        weight_before=f"sum(weight) OVER ({in_order}) - weight",
+        moment_before=f"sum(moment) OVER ({in_order}) - moment",
+        next_cell=f"lead(first) OVER ({in_order})",
+        total=f"sum(moment) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)",
+        highs="coalesce(try_divide(moment - weight * y_min, y_max - y_min), 0D)",
+    )
+    # However the cell's rows are ordered, their partial sums stay inside a parallelogram. Its corners
+    # take none of the rows, all of them, only the highest targets, or only the lowest.
+    corners = {
+        "none": ("0", "0"),
+        "all": ("weight", "moment"),
+        "highest": ("highs", "highs * y_max"),
+        "lowest": ("weight - highs", "(weight - highs) * y_min"),
+    }
+    gains = {
+        corner: _gain(f"weight_before + {weight}", f"moment_before + {moment}")
+        for corner, (weight, moment) in corners.items()
+    }
+    attainable = f"if(weight_before + weight BETWEEN min_leaf AND draws - min_leaf, {gains['all']}, 0D)"
+    to_beat = f"max({attainable}) OVER (PARTITION BY {', '.join(NODE_ID)})"
+    return derive(placed, promising=f"greatest({', '.join(gains.values())}) >= (1 - 1e-9D) * {to_beat}")
+
+
+def best_splits(tallies: DataFrame, cells: DataFrame) -> DataFrame:
+    """The ``best`` allowed split of each node that has one, from the tallies of single values."""
+    values = aggregate(tallies, [*CELL_ID, "first"], **SUMS)
+    context = cells.selectExpr(*CELL_ID, "weight_before", "moment_before", "next_cell", "total", "draws", "min_leaf")
+    in_order = window(CELL_ID, ["first"])
+    cuts = derive(
+        values.join(context, CELL_ID),
+        left_draws=f"weight_before + sum(weight) OVER ({in_order})",
+        left_total=f"moment_before + sum(moment) OVER ({in_order})",
+        threshold=f"(first + coalesce(lead(first) OVER ({in_order}), next_cell)) / 2",
+    )
+    best = f"max(struct({_gain('left_draws', 'left_total')} AS gain, feature, threshold, left_draws, left_total))"
+    return aggregate(cuts.where("left_draws BETWEEN min_leaf AND draws - min_leaf"), NODE_ID, best=best)
+
+
+def _gain(weight: str, moment: str) -> str:
+    """SQL for the drop in squared error if the left side has this weight and moment; 0 if a side is empty."""
+    excess = f"(({moment}) - ({weight}) * total / draws)"
+    return f"coalesce(try_divide({excess} * {excess} * draws, ({weight}) * (draws - ({weight}))), 0D)"

@@ -8,17 +8,18 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegralType, StructField, StructType
 
-from meterlab.operators.series import aggregate, derive, quoted
-from meterlab.runtime import lookup_table, materialize, replicate, task_count
+from meterlab.frames import aggregate, derive, quoted
+from meterlab.runtime import lookup_table, materialize, max_group_rows, replicate, task_count
 
 Batches = Iterator[pa.RecordBatch]
 Columns = dict[str, np.ndarray | pa.Array | list]
 
+SCORING_BLOCKS_PER_LIMIT = 4
 ROWS_PER_OUTPUT_BATCH = 10_000
 BYTES_PER_OUTPUT_BATCH = 8 << 20
 
@@ -36,7 +37,8 @@ def whole_groups(df: DataFrame, keys: Sequence[str], waves: int | None = None) -
     *owner, block = keys
     if not owner or not isinstance(df.schema[block].dataType, IntegralType):
         return df.repartition(partitions, *keys)
-    return df.repartitionById(partitions, F.expr(f"int(pmod(hash({', '.join(owner)}) + bigint({block}), {partitions}))"))
+    turn = f"pmod(hash({', '.join(owner)}) + bigint({block}), {partitions})"
+    return df.repartitionById(partitions, F.expr(f"int({turn})"))
 
 
 def map_groups(
@@ -105,6 +107,12 @@ def map_blocks(
     return map_groups(whole_groups(both, keys, waves), keys, visit, schema, ["_is_visitor", *order])
 
 
+def block_number(spark: SparkSession, at_most: int | None = None) -> str:
+    """SQL for ``_block``, which cuts a home's samples into blocks small enough to score in parallel."""
+    rows = max(1, max_group_rows(spark) // SCORING_BLOCKS_PER_LIMIT)
+    return f"sample_no DIV {min(rows, at_most or rows)} AS _block"
+
+
 def copy_to_blocks(models: DataFrame, blocks: DataFrame, key: str) -> DataFrame:
     """The rows of ``models`` once for every ``_block`` that ``blocks`` has for their ``key``.
 

@@ -14,19 +14,28 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterlab.frames import aggregate, derive, join_summary
 from meterlab.models.groups import Batches, Columns, map_blocks, map_groups, matrix, whole_groups
-from meterlab.operators.series import MAX_SEGMENTS, Running, Series, aggregate, derive, join_summary
+from meterlab.operators.series import Running, Series
 from meterlab.runtime import materialize, max_group_rows
 
 # Size of the noise that breaks ties, relative to the scaled values.
 NOISE = 1e-10
 # A radius shrunk by this factor leaves out the k-th neighbour itself, however the subtraction rounded.
 JUST_INSIDE = 1 - 2**-50
+# Values are held within this, so that their squares cannot overflow.
+LARGEST_VALUE = 1e30
 POINTS_PER_TASK = 30_000
 # The search costs more per point in a larger slab, so slabs stay well below the limit.
 SLABS_PER_LIMIT = 8
+MAX_SLABS = 500_000
 DISTANCES_PER_STEP = 1 << 16
 
+# A short stand-in for a home and feature, which every point of a large home has to carry.
+PAIR = "xxhash64(home_id, place)"
+POINT = ["pair", "row_id", "u", "v"]
+RADIUS_SCHEMA = "row_id BIGINT, u DOUBLE, v DOUBLE, radius DOUBLE"
+
 
 def mutual_information(samples: DataFrame, features: Sequence[str], k: int = 3, seed: int = 42) -> DataFrame:
     """``mutual_info`` in nats and ``n_rows`` for every home and feature; negative estimates become 0.
@@ -37,11 +46,11 @@ def mutual_information(samples: DataFrame, features: Sequence[str], k: int = 3,
     homes = Series.of(samples.selectExpr("home_id", "row_id", "x", "y"), order=["row_id"])
     crowding = _crowding_in_memory(homes, len(features), k, seed)
     if homes.long is not None:
-        crowding = crowding.unionByName(_crowding_by_slabs(homes.long, k, seed))
+        crowding = crowding.unionByName(_crowding_by_slabs(homes.long, len(features), k, seed))
     estimate = f"{_harmonic('n_rows - 1')} + {_harmonic(str(k - 1))} - crowding"
-    return crowding.withColumn("_names", F.lit(list(features))).selectExpr(
-        "home_id", "_names[place] AS feature", "n_rows", f"if(n_rows > {k}, greatest(0D, {estimate}), 0D) AS mutual_info"
-    )
+    estimated = derive(crowding, mutual_info=f"if(n_rows > {k}, greatest(0D, {estimate}), 0D)")
+    named = estimated.withColumn("feature", F.lit(list(features))[F.col("place")])
+    return named.select("home_id", "feature", "n_rows", "mutual_info")
 
 
 def nearest_distances(points: np.ndarray, queries: np.ndarray, count: int) -> np.ndarray:
@@ -100,17 +109,17 @@ def _crowding_in_memory(homes: Series, n_features: int, k: int, seed: int) -> Da
     width = f"int(least(greatest(1, {POINTS_PER_TASK} DIV count(*) OVER (PARTITION BY home_id)), {n_features}))"
     shares = derive(homes.short, width=width).selectExpr("*", f"explode(sequence(0, {n_features - 1}, width)) AS first")
     shares = derive(shares, x="slice(x, first + 1, width)", seed=f"shiftrightunsigned(xxhash64({seed}L, home_id), 1)")
-    keys = ["home_id", "first"]
-    return map_groups(whole_groups(shares, keys), keys, estimate, "place INT, n_rows BIGINT, crowding DOUBLE", ["row_id"]).drop("first")
+    keys, schema = ["home_id", "first"], "place INT, n_rows BIGINT, crowding DOUBLE"
+    return map_groups(whole_groups(shares, keys), keys, estimate, schema, ["row_id"]).drop("first")
 
 
 def _jittered(values: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    values = np.clip(np.nan_to_num(values), -1e100, 1e100)
+    values = np.clip(np.nan_to_num(values), -LARGEST_VALUE, LARGEST_VALUE)
     scaled = values / (values.std() or 1) if values.min() < values.max() else values
     return scaled + NOISE * max(1, np.abs(scaled).mean()) * random.standard_normal(len(values))
 
 
-def _crowding_by_slabs(samples: DataFrame, k: int, seed: int) -> DataFrame:
+def _crowding_by_slabs(samples: DataFrame, n_features: int, k: int, seed: int) -> DataFrame:
     """The same figure for the few homes that are too large for a task."""
     points = materialize(_jittered_points(samples, seed))
     radii = materialize(_radii(points, k))
@@ -129,30 +138,29 @@ def _crowding_by_slabs(samples: DataFrame, k: int, seed: int) -> DataFrame:
     crowding = aggregate(
         closer, ["pair"], n_rows="count(*) DIV 2", total=f"sum(CAST({_harmonic('n')} AS DECIMAL(18, 12)))"
     )
-    pairs = samples.selectExpr("home_id", "size(x) AS n").distinct().selectExpr("home_id", "explode(sequence(0, n - 1)) AS place")
-    named = derive(pairs, pair="xxhash64(home_id, place)").join(crowding, "pair")
+    pairs = derive(samples.select("home_id").distinct(), place=f"explode(sequence(0, {n_features - 1}))")
+    named = derive(pairs, pair=PAIR).join(crowding, "pair")
     return named.selectExpr("home_id", "place", "n_rows", "double(total) / n_rows AS crowding")
 
 
 def _jittered_points(samples: DataFrame, seed: int) -> DataFrame:
-    """One scaled and jittered point (``u``, ``v``) per row and ``pair`` of home and feature."""
-    points = samples.selectExpr("home_id", "row_id", "y", "posexplode(x) AS (place, value)").selectExpr(
-        "xxhash64(home_id, place) AS pair",
-        "row_id",
-        *(f"greatest(least(nanvl({source}, 0D), 1e100D), -1e100D) AS {axis}" for axis, source in (("u", "value"), ("v", "y"))),
-    )
+    """What `_jittered` does, in SQL: one point of feature ``u`` and target ``v`` per row and pair."""
+    bounded = f"greatest(least(nanvl({{}}, 0D), {LARGEST_VALUE}), -{LARGEST_VALUE})".format
+    values = samples.selectExpr("home_id", "row_id", "y", "posexplode(x) AS (place, value)")
+    points = derive(values, pair=PAIR, u=bounded("value"), v=bounded("y")).select(POINT)
+
+    def uniform(label: str) -> str:
+        return f"(shiftrightunsigned(xxhash64({seed}L, pair, row_id, '{label}'), 11) + 0.5D) / {2**53}"
+
     sizes, jittered = {}, {}
     for axis in ("u", "v"):
         # Single precision hides the order of addition, so that reruns scale alike.
-        sizes[f"{axis}_scale"] = f"if(min({axis}) < max({axis}), greatest(least(float(stddev_pop({axis})), 1e38), 1e-38), 1D)"
-        sizes[f"{axis}_size"] = f"least(float(avg(abs({axis}))), 1e38)"
-        first, second = (
-            f"(shiftrightunsigned(xxhash64({seed}L, pair, row_id, '{axis}{draw}'), 11) + 0.5D) / {2**53}" for draw in (1, 2)
-        )
-        normal = f"sqrt(-2 * ln({first})) * cos(2 * pi() * {second})"
+        sizes[f"{axis}_scale"] = f"coalesce(nullif(float(stddev_pop({axis})), 0), 1D)"
+        sizes[f"{axis}_size"] = f"float(avg(abs({axis})))"
+        normal = f"sqrt(-2 * ln({uniform(axis + ' radius')})) * cos(2 * pi() * {uniform(axis + ' angle')})"
         jittered[axis] = f"{axis} / {axis}_scale + {NOISE}D * greatest(1D, {axis}_size / {axis}_scale) * {normal}"
     scaled = join_summary(points, aggregate(points, ["pair"], **sizes), ["pair"])
-    return derive(scaled, **jittered).drop(*sizes)
+    return derive(scaled, **jittered).select(POINT)
 
 
 def _radii(points: DataFrame, k: int) -> DataFrame:
@@ -161,33 +169,39 @@ def _radii(points: DataFrame, k: int) -> DataFrame:
     The points are cut into slabs along each axis. A radius found inside either of a point's slabs is
     final if it stays within that slab; the few other points then visit every slab that they reach.
     """
-    spark = points.sparkSession
-    n_slabs = min(math.ceil(2 * points.count() * SLABS_PER_LIMIT / max_group_rows(spark)), 10 * MAX_SEGMENTS)
     lines = points.selectExpr("*", "posexplode(array(u, v)) AS (axis, value)")
-    slabs = materialize(lines.repartitionByRange(n_slabs, "pair", "axis", "value").withColumn("slab", F.spark_partition_id()))
+    wanted = math.ceil(2 * points.count() * SLABS_PER_LIMIT / max_group_rows(points.sparkSession))
+    ranges = lines.repartitionByRange(min(wanted, MAX_SLABS), "pair", "axis", "value")
+    slabs = materialize(ranges.withColumn("slab", F.spark_partition_id()))
 
-    def coordinates(batch: pa.RecordBatch) -> np.ndarray:
-        return np.array([batch["u"].to_numpy(), batch["v"].to_numpy()])
+    bounds = materialize(aggregate(_search_own_slab(slabs, k), POINT, radius="min(radius)", is_final="any(is_final)"))
+    visited = _search_reached_slabs(bounds.where("NOT is_final"), slabs.where("axis = 0").select(*POINT, "slab"), k)
+    return bounds.where("is_final").select(*POINT, "radius").unionByName(visited)
 
-    def search_own(batches: Batches) -> Iterator[Columns]:
+
+def _search_own_slab(slabs: DataFrame, k: int) -> DataFrame:
+    def search(batches: Batches) -> Iterator[Columns]:
         slab = pa.concat_batches(list(batches))
-        radius, value = nearest_distances(coordinates(slab), coordinates(slab), k + 1)[:, k], slab["value"].to_numpy()
+        points, value = _coordinates(slab), slab["value"].to_numpy()
+        radius = nearest_distances(points, points, k + 1)[:, k]
         is_final = radius <= np.minimum(value - value.min(), value.max() - value)
-        yield {"row_id": slab["row_id"], "u": slab["u"], "v": slab["v"], "radius": radius, "is_final": is_final}
+        yield {name: slab[name] for name in POINT[1:]} | {"radius": radius, "is_final": is_final}
+
+    return map_groups(slabs, ["pair", "axis", "slab"], search, f"{RADIUS_SCHEMA}, is_final BOOLEAN")
 
-    def search_visited(slab: pa.RecordBatch, visitors: Batches) -> Iterator[Columns]:
-        for batch in visitors:
-            distances = nearest_distances(coordinates(slab), coordinates(batch), k + 1)
-            yield {name: batch[name].to_numpy().repeat(k + 1) for name in ("row_id", "u", "v")} | {"radius": distances.ravel()}
 
-    point, schema = ["pair", "row_id", "u", "v"], "row_id BIGINT, u DOUBLE, v DOUBLE, radius DOUBLE"
-    own = map_groups(slabs, ["pair", "axis", "slab"], search_own, f"{schema}, is_final BOOLEAN")
-    bounds = materialize(aggregate(own, point, radius="min(radius)", is_final="any(is_final)"))
+def _search_reached_slabs(points: DataFrame, slabs: DataFrame, k: int) -> DataFrame:
+    def search(slab: pa.RecordBatch, visitors: Batches) -> Iterator[Columns]:
+        for batch in visitors:
+            distances = nearest_distances(_coordinates(slab), _coordinates(batch), k + 1)
+            yield {name: batch[name].to_numpy().repeat(k + 1) for name in POINT[1:]} | {"radius": distances.ravel()}
 
-    columns = slabs.where("axis = 0").drop("axis", "value")
-    extents = aggregate(columns, ["pair", "slab"], low="min(u)", high="max(u)")
-    visits = join_summary(bounds.where("NOT is_final"), extents, ["pair"]).where("low - u <= radius AND u - high <= radius")
-    found = map_blocks(columns, visits.selectExpr(*point, "slab"), ["pair", "slab"], search_visited, schema)
+    extents = aggregate(slabs, ["pair", "slab"], low="min(u)", high="max(u)")
+    visits = join_summary(points, extents, ["pair"]).where("low - u <= radius AND u - high <= radius")
+    found = map_blocks(slabs, visits.select(*POINT, "slab"), ["pair", "slab"], search, RADIUS_SCHEMA)
     ranked = derive(found, place="row_number() OVER (PARTITION BY pair, row_id ORDER BY radius)")
-    settled = bounds.where("is_final").selectExpr(*point, "radius")
-    return settled.unionByName(ranked.where(f"place = {k + 1}").selectExpr(*point, "radius"))
+    return ranked.where(f"place = {k + 1}").select(*POINT, "radius")
+
+
+def _coordinates(batch: pa.RecordBatch) -> np.ndarray:
+    return np.array([batch["u"].to_numpy(), batch["v"].to_numpy()])

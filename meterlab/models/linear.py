@@ -17,13 +17,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterlab.frames import derive, quoted
 from meterlab.functions.calendar import calendar_parts
 from meterlab.models.groups import Batches, Columns, list_column, map_groups, matrix
 from meterlab.operators.features import HISTORY, LAGS, LINEAR_FEATURES, ROLLING_SIZES, feature_matrix, latest_history
-from meterlab.operators.series import Rows, derive, quoted
+from meterlab.operators.series import Rows
 
 # Singular values at or below this share of the largest count as zero.
 SINGULAR_CUTOFF = 1e-6
+PER_HOME = ("home_id",)
 
 
 class _Summary(NamedTuple):
@@ -33,7 +35,7 @@ class _Summary(NamedTuple):
 
 
 def summarize(
-    rows: DataFrame, features: Sequence[str] = LINEAR_FEATURES, by: Sequence[str] = ("home_id",), target: str = "energy"
+    rows: DataFrame, features: Sequence[str] = LINEAR_FEATURES, by: Sequence[str] = PER_HOME, target: str = "energy"
 ) -> DataFrame:
     """Mergeable least-squares summaries: one row per group and partition, without a shuffle.
 
@@ -57,7 +59,7 @@ def summarize(
     return map_groups(points, by, reduce_group, "count BIGINT, mean ARRAY<DOUBLE>, factor ARRAY<DOUBLE>")
 
 
-def solve(summaries: DataFrame, features: Sequence[str] = LINEAR_FEATURES, by: Sequence[str] = ("home_id",)) -> DataFrame:
+def solve(summaries: DataFrame, features: Sequence[str] = LINEAR_FEATURES, by: Sequence[str] = PER_HOME) -> DataFrame:
     """One model per group of summaries: ``n_train``, ``features``, ``coefficients`` and ``intercept``."""
     names = list(features)
 
@@ -83,7 +85,7 @@ def solve(summaries: DataFrame, features: Sequence[str] = LINEAR_FEATURES, by: S
 
 
 def fit_linear(
-    train: DataFrame, features: Sequence[str] = LINEAR_FEATURES, by: Sequence[str] = ("home_id",), target: str = "energy"
+    train: DataFrame, features: Sequence[str] = LINEAR_FEATURES, by: Sequence[str] = PER_HOME, target: str = "energy"
 ) -> DataFrame:
     """Fit one unpenalised model with an intercept per group.
 
@@ -94,7 +96,7 @@ def fit_linear(
 
 
 def predict_linear(
-    data: Rows, models: DataFrame, features: Sequence[str] = LINEAR_FEATURES, on: Sequence[str] = ("home_id",)
+    data: Rows, models: DataFrame, features: Sequence[str] = LINEAR_FEATURES, on: Sequence[str] = PER_HOME
 ) -> Rows:
     """Add ``predicted`` to the rows that have a model. Model terms that are not in ``features`` count as 0."""
     joined = data.join(_aligned(models, features, on), list(on))

@@ -8,27 +8,27 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from meterlab.models.groups import Batches, Columns, copy_to_blocks, map_blocks, matrix
+from meterlab.frames import columns_ddl, quoted
+from meterlab.models.groups import Batches, Columns, block_number, copy_to_blocks, map_blocks, matrix
 from meterlab.models.lstm.network import Network
 from meterlab.models.lstm.training import FLAT_X, MAX_SHARD_SEQUENCES
-from meterlab.operators.series import quoted
-from meterlab.runtime import max_group_rows
 
 MODEL = ("home_id", "size(features) AS _inputs", "units AS _units", "weights AS _weights")
 
 
 def predict_lstm(sequences: DataFrame, models: DataFrame) -> DataFrame:
     """Add ``predicted`` to the sequences whose home has a network. They need ``sample_no``; ``x`` is dropped."""
-    kept = {name: data_type for name, data_type in sequences.dtypes if name not in ("home_id", "x")}
+    others = sequences.drop("home_id", "x")
+    kept = others.columns
 
     def score(block: pa.RecordBatch, visitors: Batches) -> Iterator[Columns]:
         network, weights, x = _unpack(block, next(visitors))
         yield {name: block[name] for name in kept} | {"predicted": network.predict(weights, x)}
 
-    block = f"sample_no DIV {min(MAX_SHARD_SEQUENCES, max_group_rows(sequences.sparkSession))} AS _block"
+    block = block_number(sequences.sparkSession, at_most=MAX_SHARD_SEQUENCES)
     blocks = sequences.selectExpr("home_id", *map(quoted, kept), FLAT_X, block)
     copies = copy_to_blocks(models.selectExpr(*MODEL), blocks, "home_id")
-    schema = ", ".join([*(f"{quoted(name)} {kept[name]}" for name in kept), "predicted DOUBLE"])
+    schema = f"{columns_ddl(others)}, predicted DOUBLE"
     return map_blocks(blocks, copies, ["home_id", "_block"], score, schema, ["sample_no"]).drop("_block")
 
 

@@ -15,9 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterlab.frames import aggregate, derive
 from meterlab.models.groups import Batches, Columns, list_column, map_blocks, map_groups, matrix, whole_groups
 from meterlab.models.lstm.network import Network
-from meterlab.operators.series import aggregate, derive
 from meterlab.runtime import materialize, max_group_rows, replicate
 
 EPOCHS = 10
@@ -64,7 +64,8 @@ def fit_lstm(
     models = map_groups(whole, ["home_id"], train_whole, PROGRESS_SCHEMA, ["sample_no"])
     most_shards = rows.agg(F.max("shards")).first()[0] or 1
     if most_shards > 1:
-        models = models.unionByName(_train_in_shards(materialize(rows.where("shards > 1")), network, epochs, most_shards))
+        large = materialize(rows.where("shards > 1"))
+        models = models.unionByName(_train_in_shards(large, network, epochs, most_shards))
     described = models.withColumns({"features": F.lit(list(features)), "units": F.lit(list(network.units))})
     return described.selectExpr("home_id", "features", "units", "n_sequences", "state AS weights", "epoch_loss")
 

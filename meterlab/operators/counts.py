@@ -2,18 +2,10 @@
 
 from __future__ import annotations
 
-import functools
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlab.operators.series import aggregate
-
-
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Stack tables that have the same columns."""
-    return functools.reduce(lambda left, right: left.unionByName(right), frames)
+from meterlab.frames import aggregate, union_all
 
 
 def home_counts(df: DataFrame, name: str = "n_rows") -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from meterlab.operators.series import aggregate, derive
+from meterlab.frames import aggregate, derive
 
 DAILY_MEASURES = ("daily_consumption", "temperature", "humidity")
 

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from meterlab.frames import aggregate, derive, first_known
 from meterlab.operators.ordering import order_series
-from meterlab.operators.series import Running, Series, aggregate, derive, first_known, per_home
+from meterlab.operators.series import Running, Series, per_home
 
 # A meter that reports this many readings in a row without consumption counts as stuck.
 MIN_ZERO_RUN = 10

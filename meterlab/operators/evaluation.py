@@ -6,8 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from meterlab.frames import aggregate, derive
 from meterlab.operators.ordering import order_series
-from meterlab.operators.series import Rows, Running, Series, aggregate, derive, per_home
+from meterlab.operators.series import Rows, Running, Series, per_home
 from meterlab.schemas import ROW_KEYS
 
 # A variance or mean squared error below this is rounding noise.

@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterlab.frames import aggregate, derive, last_rows, quoted
 from meterlab.functions.calendar import calendar_parts, seconds_between
-from meterlab.operators.series import Rows, Series, aggregate, as_frame, derive, last_rows, per_home, quoted
+from meterlab.operators.series import Rows, Series, as_frame, per_home
 from meterlab.schemas import UNKNOWN
 
 LAGS = (1, 2, 3, 24)

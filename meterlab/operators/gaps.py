@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 
+from meterlab.frames import aggregate, derive, first_known, last_known
 from meterlab.operators.ordering import order_series
-from meterlab.operators.series import Rows, Running, Series, aggregate, derive, first_known, last_known, per_home
+from meterlab.operators.series import Rows, Running, Series, per_home
 
 
 def fill_constants(data: Rows, values: dict[str, float | str]) -> Rows:
@@ -69,7 +70,8 @@ def interpolate(series: Series, columns: str | Sequence[str]) -> Series:
 
     def bridged(column: str) -> str:
         before, after = f"_before_{column}", f"_after_{column}"
-        line = f"{before}.value + ({after}.value - {before}.value) * try_divide(_at - {before}.at, {after}.at - {before}.at)"
+        progress = f"try_divide(_at - {before}.at, {after}.at - {before}.at)"
+        line = f"{before}.value + ({after}.value - {before}.value) * {progress}"
         return f"coalesce({column}, {line}, {before}.value, {after}.value, 0D)"
 
     anchored = order_series(series, "_at").running(**anchors)

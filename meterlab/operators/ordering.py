@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from meterlab.operators.series import Rows, Running, Series, derive, per_home
+from meterlab.frames import derive
+from meterlab.operators.series import Rows, Running, Series, per_home
 
 TRAIN_SHARE = 0.8
 FOLDS = 3

@@ -6,7 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from meterlab.operators.series import MAX_LONG_SERIES, Rows, Series, aggregate, as_frame, derive, join_summary
+from meterlab.frames import aggregate, derive, join_summary
+from meterlab.operators.series import MAX_LONG_SERIES, Rows, Series, as_frame
 from meterlab.runtime import collect_summary, materialize, max_group_rows
 
 QUARTILES = {"q1": 0.25, "q3": 0.75}
@@ -120,7 +121,9 @@ def clamped(column: str) -> str:
     )
 
 
-def iqr_fences(data: Rows, column: str, k: float = FENCE_WIDTH, by: Sequence[str] = (), exact: bool = True) -> DataFrame:
+def iqr_fences(
+    data: Rows, column: str, k: float = FENCE_WIDTH, by: Sequence[str] = (), exact: bool = True
+) -> DataFrame:
     """Quartiles and fences of ``column``, over all rows together unless ``by`` is given."""
     if exact:
         return with_fences(exact_quantiles(data, column, QUARTILES, by), k)

@@ -8,8 +8,8 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 
+from meterlab.frames import derive
 from meterlab.functions.numbers import finite, strict_number
-from meterlab.operators.series import derive
 from meterlab.schemas import FEED_MEMBERS, MEASURES, OPTIONAL_COLUMNS, TEXT_COLUMNS
 
 MONTHS = (
@@ -93,7 +93,8 @@ def _date_fields(df: DataFrame, iso_dates: bool) -> DataFrame:
         _outer=f"int(if({year_first}, _third, _first))",
     )
     month_in_middle = f"if({year_first}, {'true' if iso_dates else '_outer > 12'}, _middle <= 12)"
-    return derive(numbers, _month=f"if({month_in_middle}, _middle, _outer)", _day=f"if({month_in_middle}, _outer, _middle)")
+    month, day = f"if({month_in_middle}, _middle, _outer)", f"if({month_in_middle}, _outer, _middle)"
+    return derive(numbers, _month=month, _day=day)
 
 
 def _time_field(df: DataFrame) -> DataFrame:

@@ -6,8 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from meterlab.frames import aggregate, derive
 from meterlab.operators.features import observed_categories
-from meterlab.operators.series import Rows, aggregate, derive
+from meterlab.operators.series import Rows
 
 SCALER_SCHEMA = "home_id STRING, feature STRING, n_rows BIGINT, data_min DOUBLE, data_max DOUBLE"
 

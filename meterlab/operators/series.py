@@ -18,6 +18,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterlab.frames import aggregate, derive, first_known, join_summary, last_known, last_rows, quoted, window
 from meterlab.runtime import concurrently, materialize, max_group_rows
 
 SEGMENT = "_segment"
@@ -48,7 +49,7 @@ class Running:
         call = f"last({self.value}, true)" if self.function == "last" else f"{self.function}({self.value})"
         order = [f"{column} DESC" for column in order] if self.backward else order
         end = "1 PRECEDING" if self.exclusive else "CURRENT ROW"
-        return f"{call} OVER ({_window(partition, order)} ROWS BETWEEN UNBOUNDED PRECEDING AND {end})"
+        return f"{call} OVER ({window(partition, order)} ROWS BETWEEN UNBOUNDED PRECEDING AND {end})"
 
     def of_segment(self, order: Sequence[str]) -> str:
         """What a whole segment hands to the next one."""
@@ -169,7 +170,8 @@ class Series:
         if self.long is None:
             return replace(self, short=short)
         first = rows.where(self.is_long).withColumn(SEGMENT, F.lit(0))
-        return replace(self, short=short, long=self._segments().unionByName(first, allowMissingColumns=True), stored=True)
+        long = self._segments().unionByName(first, allowMissingColumns=True)
+        return replace(self, short=short, long=long, stored=True)
 
     def repeat(self, times: int, name: str) -> Series:
         """Each series ``times`` times over, as separate series that the new key ``name`` numbers from 0."""
@@ -191,20 +193,24 @@ class Series:
 
     def running(self, *within: str, **aggregates: Running) -> Series:
         """Add aggregates that run from either end of each series, separately for each value of ``within``."""
+
+        def evaluate(df: DataFrame, partition: Sequence[str]) -> DataFrame:
+            return derive(df, **{name: run.over(partition, self.order) for name, run in aggregates.items()})
+
         keys = (*self.keys, *within)
-        short = derive(self.short, **{name: run.over(keys, self.order) for name, run in aggregates.items()})
+        short = evaluate(self.short, keys)
         if self.long is None:
             return replace(self, short=short)
         rows, piece = self._segments(), (*keys, SEGMENT)
-        summary = aggregate(rows, piece, **{f"_in_{name}": run.of_segment(self.order) for name, run in aggregates.items()})
-        carried = {
-            f"_in_{name}": replace(run, value=f"_in_{name}", exclusive=True).over(keys, [SEGMENT])
-            for name, run in aggregates.items()
-        }
-        local = derive(self._one_task_each(rows), **{name: run.over(piece, self.order) for name, run in aggregates.items()})
-        joined = join_summary(local, derive(summary.coalesce(1), **carried), piece)
-        long = derive(joined, **{name: run.merge(name, f"_in_{name}") for name, run in aggregates.items()})
-        return replace(self, short=short, long=long.drop(*carried), stored=False)
+        handed_on, carried, merged = {}, {}, {}
+        for name, run in aggregates.items():
+            carry = f"_carry_{name}"
+            handed_on[carry] = run.of_segment(self.order)
+            carried[carry] = replace(run, value=carry, exclusive=True).over(keys, [SEGMENT])
+            merged[name] = run.merge(name, carry)
+        carries = derive(aggregate(rows, piece, **handed_on).coalesce(1), **carried)
+        joined = join_summary(evaluate(self._one_task_each(rows), piece), carries, piece)
+        return replace(self, short=short, long=derive(joined, **merged).drop(*carried), stored=False)
 
     def look_back(self, reach: int, /, **windows: str) -> Series:
         """Add window expressions that read at most ``reach`` earlier rows.
@@ -213,8 +219,8 @@ class Series:
         """
 
         def evaluate(df: DataFrame, partition: Sequence[str], how: str = "inner") -> DataFrame:
-            window = _window(partition, self.order)
-            return derive(df, **{name: text.format(series=window) for name, text in windows.items()})
+            series = window(partition, self.order)
+            return derive(df, **{name: text.format(series=series) for name, text in windows.items()})
 
         short = evaluate(self.short, self.keys)
         if self.long is None:
@@ -230,7 +236,7 @@ class Series:
         For aggregates that do not combine map-side, ``summarize`` computes the same columns for the
         long series, with at most one row per key.
         """
-        whole = f"OVER ({_window(self.keys, self.order)} {WHOLE_FRAME})"
+        whole = f"OVER ({window(self.keys, self.order)} {WHOLE_FRAME})"
         short = derive(self.short, **{name: f"{text} {whole}" for name, text in aggregates.items()})
         if self.long is None:
             return replace(self, short=short)
@@ -259,7 +265,7 @@ class Series:
     def _overlap(self, rows: DataFrame, reach: int) -> DataFrame:
         """Copies of the ``reach`` rows before each segment, even if they lie several segments back."""
         fields = [column for column in rows.columns if column != SEGMENT]
-        series = _window(self.keys, self.order)
+        series = window(self.keys, self.order)
         tails = last_rows(rows, reach, (*self.keys, SEGMENT), self.order).coalesce(1)
         before = f"OVER ({series} ROWS BETWEEN {reach} PRECEDING AND 1 PRECEDING)"
         return (
@@ -291,47 +297,3 @@ def per_home(operator: Callable[..., Series]) -> Callable[..., Rows]:
 def as_frame(data: Rows) -> DataFrame:
     """The rows of either type."""
     return data.rows if isinstance(data, Series) else data
-
-
-def derive(data: Rows, /, **expressions: str) -> Rows:
-    """Add or replace columns, given as SQL text, in one projection."""
-    return data.withColumns({name: F.expr(text) for name, text in expressions.items()})
-
-
-def aggregate(df: DataFrame, by: Sequence[str], /, **expressions: str) -> DataFrame:
-    """Group by the columns or SQL expressions ``by`` and compute named aggregates, given as SQL text."""
-    columns = [F.expr(f"{text} AS {name}") for name, text in expressions.items()]
-    return df.groupBy(*map(F.expr, by)).agg(*columns)
-
-
-def last_rows(df: DataFrame, count: int, by: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The last ``count`` rows of each group. Spark trims the groups before it shuffles them."""
-    newest_first = _window(by, [f"{column} DESC" for column in order])
-    return derive(df, _age=f"row_number() OVER ({newest_first})").where(f"_age <= {count}").drop("_age")
-
-
-def join_summary(df: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Broadcast a summary of bounded size onto its rows; null keys match each other."""
-    renamed = summary.withColumnsRenamed({column: f"_on_{column}" for column in on})
-    condition = F.expr(" AND ".join(f"{column} <=> _on_{column}" for column in on))
-    return df.join(F.broadcast(renamed), condition, how).drop(*(f"_on_{column}" for column in on))
-
-
-def first_known(value: str, order: Sequence[str]) -> str:
-    """SQL aggregate for the earliest non-null value."""
-    return f"min_by({value}, if(({value}) IS NULL, NULL, struct({', '.join(order)})))"
-
-
-def last_known(value: str, order: Sequence[str]) -> str:
-    """SQL aggregate for the latest non-null value."""
-    return f"max_by({value}, if(({value}) IS NULL, NULL, struct({', '.join(order)})))"
-
-
-def quoted(name: str) -> str:
-    """A column name as SQL text, whatever its characters."""
-    return "`" + name.replace("`", "``") + "`"
-
-
-def _window(partition: Sequence[str], order: Sequence[str]) -> str:
-    ordering = f"ORDER BY {', '.join(order)}"
-    return f"PARTITION BY {', '.join(partition)} {ordering}" if partition else ordering

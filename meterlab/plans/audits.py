@@ -6,13 +6,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from meterlab.frames import aggregate, derive, union_all
 from meterlab.functions.status import is_faulty
-from meterlab.operators.counts import home_counts, union_all
+from meterlab.operators.counts import home_counts
 from meterlab.operators.daily import daily_consumption
 from meterlab.operators.features import HISTORY
 from meterlab.operators.filters import drop_faulty, filter_homes, missing_homes
 from meterlab.operators.records import conform, parse_measures, parse_timestamps
-from meterlab.operators.series import aggregate, derive
 from meterlab.plans.cleaning import (
     daily_clean_readings,
     forest_clean_energy,
@@ -22,7 +22,7 @@ from meterlab.plans.cleaning import (
 )
 from meterlab.plans.profiles import valid_days
 from meterlab.plans.samples import min_rows
-from meterlab.runtime import concurrently, materialize, spread
+from meterlab.runtime import concurrently
 from meterlab.schemas import MEASURES, TEXT_COLUMNS
 from meterlab.sources.tables import requested_homes
 
@@ -52,16 +52,15 @@ def homes_without_result(requested: DataFrame, record_counts: DataFrame, result:
 
 def unserved_requests(raw: DataFrame, requests: DataFrame, run_time: datetime | None = None) -> DataFrame:
     """The homes on the ``daily`` and ``forest`` lists that will get no result, and why."""
-    daily = daily_clean_readings(raw, run_time).rows
-    records = conform(raw)
-    trainable = home_counts(drop_faulty(records)).where(f"n_rows >= {min_rows('forest')}")
-    lists = {"daily": (daily, valid_days(daily), "no_valid_days"), "forest": (records, trainable, "too_few_rows")}
-    return union_all(
-        homes_without_result(requested_homes(requests, name), home_counts(rows, "n_records"), result, reason).selectExpr(
-            f"'{name}' AS list_name", "*"
-        )
-        for name, (rows, result, reason) in lists.items()
-    )
+
+    def unserved(list_name: str, records: DataFrame, result: DataFrame, reason: str) -> DataFrame:
+        requested, counts = requested_homes(requests, list_name), home_counts(records, "n_records")
+        return homes_without_result(requested, counts, result, reason).selectExpr(f"'{list_name}' AS list_name", "*")
+
+    cleaned = daily_clean_readings(raw, run_time).rows
+    trainable = home_counts(drop_faulty(conform(raw))).where(f"n_rows >= {min_rows('forest')}")
+    daily = unserved("daily", cleaned, valid_days(cleaned), "no_valid_days")
+    return daily.unionByName(unserved("forest", conform(raw), trainable, "too_few_rows"))
 
 
 def training_eligibility(raw: DataFrame, forest_homes: DataFrame, run_time: datetime | None = None) -> DataFrame:
@@ -89,63 +88,57 @@ def training_eligibility(raw: DataFrame, forest_homes: DataFrame, run_time: date
 
 def run_quality_counts(raw: DataFrame, requests: DataFrame, run_time: datetime | None = None) -> DataFrame:
     """One row per job: rows fetched, selected and cleaned, failed timestamps, and homes cleaned and served."""
-    daily_homes, forest_homes = (requested_homes(requests, name) for name in ("daily", "forest"))
-
-    def count_records() -> DataFrame:
-        parsed = parse_timestamps(labelled(spread(raw)), run_time).withColumn("is_faulty", is_faulty())
-        homes = aggregate(
-            parsed,
-            ["home_id", "home_raw"],
-            n="count(*)",
-            fallback="count_if(ts_source = 'fallback')",
-            untimed="count_if(ts_source != 'full')",
-            sound="count_if(NOT is_faulty)",
-        )
-        listed = homes.join(daily_homes.selectExpr("home_id", "true AS daily"), "home_id", "left").join(
-            forest_homes.selectExpr("home_id AS home_raw", "true AS forest"), "home_raw", "left"
-        )
-        return materialize(listed)
-
-    homes, daily, sequence = concurrently(
-        raw.sparkSession,
-        count_records,
-        lambda: valid_days(daily_clean_readings(raw, run_time).rows, daily_homes),
-        lambda: home_counts(lstm_clean_energy(raw, run_time).rows),
+    daily, sequence = concurrently(
+        raw.sparkSession, lambda: daily_clean_readings(raw, run_time), lambda: lstm_clean_energy(raw, run_time)
+    )
+    homes = aggregate(
+        daily.rows,
+        ["home_id"],
+        fetched="count(*)",
+        undated="count_if(ts_source = 'fallback')",
+        untimed="count_if(ts_source != 'full')",
     )
-    # What each home adds to each job; the two recipes that had to run supply the rest.
-    shares = homes.selectExpr(
-        "home_id",
-        "n",
-        """stack(4, 'daily', if(daily, n, 0), fallback, n,
-                    'linear', n, fallback, n,
-                    'forest', if(forest, n, 0), if(forest, fallback, 0), if(forest, sound, 0),
-                    'lstm', n, untimed, 0L) AS (job, selected, failed, cleaned)""",
+    # The forest job never labels a null key, and its row counts do not depend on the values.
+    keyed = conform(raw).withColumn("is_faulty", is_faulty())
+    forest = filter_homes(
+        aggregate(
+            parse_timestamps(keyed, run_time),
+            ["home_id"],
+            forest_rows="count(*)",
+            forest_undated="count_if(ts_source = 'fallback')",
+            forest_cleaned="count_if(NOT is_faulty)",
+        ),
+        requested_homes(requests, "forest"),
     )
-    for more in (
-        daily.selectExpr("home_id", "'daily' AS job", "true AS has_days"),
-        sequence.selectExpr("home_id", "'lstm' AS job", "n_rows AS cleaned"),
-        raw.sparkSession.sql("SELECT explode(array('daily', 'linear', 'forest', 'lstm')) AS job"),
-    ):
-        shares = shares.unionByName(more, allowMissingColumns=True)
-    sums = {name: f"coalesce(sum({name}), 0L)" for name in ("n", "selected", "failed", "cleaned")}
-    enough = " ".join(f"WHEN '{model}' THEN cleaned >= {min_rows(model)}" for model in ("linear", "forest", "lstm"))
-    return aggregate(
-        aggregate(shares, ["job", "home_id"], has_days="any(has_days)", **sums),
-        ["job"],
-        rows_fetched="sum(n)",
-        rows_selected="sum(selected)",
-        failed_timestamps="sum(failed)",
-        rows_cleaned="sum(cleaned)",
-        homes_cleaned="count_if(cleaned > 0)",
-        homes_done=f"count_if(CASE job {enough} ELSE has_days END)",
+    on_daily_list = derive(requested_homes(requests, "daily"), is_daily="true")
+    days, sequence_rows = home_counts(valid_days(daily.rows), "days"), home_counts(sequence.rows, "lstm_cleaned")
+    for figures in (forest, on_daily_list, days, sequence_rows):
+        homes = homes.join(figures, "home_id", "left")
+
+    def job(name: str, selected: str, failed: str, cleaned: str, done: str | None = None) -> str:
+        return f"""struct(
+            '{name}' AS job,
+            coalesce(sum(fetched), 0) AS rows_fetched,
+            coalesce(sum({selected}), 0) AS rows_selected,
+            coalesce(sum({failed}), 0) AS failed_timestamps,
+            coalesce(sum({cleaned}), 0) AS rows_cleaned,
+            count_if({cleaned} > 0) AS homes_cleaned,
+            count_if({done or f"{cleaned} >= {min_rows(name)}"}) AS homes_done)"""
+
+    jobs = (
+        job("daily", "if(is_daily, fetched, 0)", "undated", "fetched", done="is_daily AND days > 0"),
+        job("linear", "fetched", "undated", "fetched"),
+        job("forest", "forest_rows", "forest_undated", "forest_cleaned"),
+        job("lstm", "fetched", "untimed", "lstm_cleaned"),
     )
+    return aggregate(homes, [], jobs=f"array({', '.join(jobs)})").selectExpr("inline(jobs)")
 
 
 def cleaning_comparison(raw: DataFrame, forest_homes: DataFrame, run_time: datetime | None = None) -> DataFrame:
     """Each home's total consumption under each job's cleaning, and how far these totals lie apart."""
     daily, linear, forest, sequence = concurrently(
         raw.sparkSession,
-        lambda: daily_consumption(daily_clean_readings(raw, run_time).rows).selectExpr("*", "daily_consumption AS energy"),
+        lambda: derive(daily_consumption(daily_clean_readings(raw, run_time).rows), energy="daily_consumption"),
         lambda: linear_clean_energy(raw, run_time).rows,
         lambda: forest_clean_energy(raw, forest_homes, run_time).rows,
         lambda: lstm_clean_energy(raw, run_time).rows,

@@ -12,6 +12,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 
+from meterlab.frames import derive
 from meterlab.functions.calendar import seconds_between
 from meterlab.functions.numbers import first_number, strict_number
 from meterlab.operators.energy import mask_zero_runs, meter_delta, smooth
@@ -19,7 +20,7 @@ from meterlab.operators.filters import Homes, drop_faulty, filter_consumption, s
 from meterlab.operators.gaps import fill_across_homes, fill_constants, fill_within_home, interpolate
 from meterlab.operators.quantiles import clip_outliers
 from meterlab.operators.records import conform, parse_measures, parse_timestamps, usable_readings
-from meterlab.operators.series import Series, derive
+from meterlab.operators.series import Series
 from meterlab.runtime import spread, task_count
 from meterlab.schemas import MEASURES, ROW_KEYS, UNKNOWN, WEATHER
 
@@ -77,7 +78,8 @@ def typed_records(raw: DataFrame) -> DataFrame:
     """
     timed = parse_timestamps(conform(spread(raw)), iso_dates=True)
     parsed = parse_measures(timed, functools.partial(first_number, signed=True))
-    return derive(parsed, reason="CASE WHEN home_id IS NULL THEN 'no_home' WHEN ts_source = 'fallback' THEN 'bad_date' END")
+    reason = "CASE WHEN home_id IS NULL THEN 'no_home' WHEN ts_source = 'fallback' THEN 'bad_date' END"
+    return derive(parsed, reason=reason)
 
 
 def home_series(readings: DataFrame, *columns: str, homes: Homes = None) -> Series:

@@ -1,0 +1,66 @@
+"""Outlier fences over many homes at once, exact or estimated."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from meterlab.frames import aggregate, join_summary
+from meterlab.operators.features import attach_region
+from meterlab.operators.quantiles import (
+    QUARTILES,
+    approx_quantiles,
+    clamped,
+    clip_outliers,
+    select_quantiles,
+    with_fences,
+)
+from meterlab.plans.cleaning import home_series, interval_energy
+from meterlab.runtime import lookup_table, materialize
+from meterlab.schemas import MEASURES, ROW_KEYS, WEATHER
+
+FENCED_MEASURES = (*MEASURES, "energy")
+# A value this close to a fence is on it.
+FENCE_TOLERANCE = 1e-9
+
+
+def pooled_fences(readings: DataFrame) -> DataFrame:
+    """Per measure, the exact quartiles and fences of the whole fleet, and the number of values beyond each fence."""
+    values = _one_value_per_row(materialize(_measures(readings)))
+    fences = with_fences(select_quantiles(values, "value", QUARTILES, ["measure"]))
+    counted = aggregate(
+        join_summary(values, fences, ["measure"]),
+        fences.columns,
+        n_values="count(*)",
+        n_below=f"count_if(value < lower_fence - {FENCE_TOLERANCE})",
+        n_above=f"count_if(value > upper_fence + {FENCE_TOLERANCE})",
+    )
+    return counted.selectExpr("measure", "n_values", *QUARTILES, "lower_fence", "upper_fence", "n_below", "n_above")
+
+
+def estimated_fences(readings: DataFrame) -> DataFrame:
+    """Per measure, the quartiles and fences of the whole fleet as estimated in a single pass."""
+    return with_fences(approx_quantiles(_one_value_per_row(_measures(readings)), "value", QUARTILES, ["measure"]))
+
+
+def clip_energy_by_region(readings: DataFrame, regions: DataFrame) -> DataFrame:
+    """Each interval's ``raw_energy``, its region's estimated quartiles, and the ``energy`` clamped to their fences."""
+    located = attach_region(interval_energy(readings), regions).rows
+    deltas = materialize(located.selectExpr("row_id", "home_id", "region", "energy AS raw_energy"))
+    quartiles = lookup_table(approx_quantiles(deltas, "raw_energy", QUARTILES, ["region"]))
+    fenced = with_fences(deltas.join(quartiles, "region"))
+    return fenced.selectExpr(*deltas.columns, *QUARTILES, f"{clamped('raw_energy')} AS energy")
+
+
+def clip_temperature_by_season(readings: DataFrame, regions: DataFrame) -> DataFrame:
+    """Each ``reported`` temperature, clamped to the exact fences of its region and month of the year."""
+    located = attach_region(home_series(readings, "temperature"), regions).rows
+    seasons = located.selectExpr(*ROW_KEYS, "region", "temperature AS reported", "temperature", "month(ts) AS month")
+    return clip_outliers(materialize(seasons), "temperature", by=["region", "month"]).drop("month")
+
+
+def _measures(readings: DataFrame) -> DataFrame:
+    return interval_energy(readings, *WEATHER).rows.selectExpr(*FENCED_MEASURES)
+
+
+def _one_value_per_row(measures: DataFrame) -> DataFrame:
+    return measures.unpivot([], list(FENCED_MEASURES), "measure", "value").where("abs(value) < double('inf')")

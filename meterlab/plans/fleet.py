@@ -1,0 +1,104 @@
+"""Summaries of the fleet by region, time and weather. Rows are reduced per home before regions are joined."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from meterlab.frames import aggregate, derive
+from meterlab.functions.calendar import month_start
+from meterlab.functions.status import is_faulty
+from meterlab.operators.daily import daily_consumption, daily_energy
+from meterlab.operators.evaluation import NEGLIGIBLE
+from meterlab.operators.features import attach_region, calendar_features
+from meterlab.operators.quantiles import approx_quantiles, with_quantiles
+from meterlab.operators.records import usable_readings
+from meterlab.operators.series import Series
+from meterlab.runtime import materialize
+
+# Distinct-count sketches have 2**14 buckets, for a standard error below one percent.
+SKETCH_BITS = 14
+# A day's total below this many kWh has no meaningful shares.
+NEGLIGIBLE_KWH = 1e-9
+
+
+def reporting_homes(readings: DataFrame) -> DataFrame:
+    """Readings, and estimated numbers of reporting and of faulty homes, per day, per month and for ``all``.
+
+    The readings are sketched once per day, and the longer periods merge those sketches.
+    """
+    # Hashing first lets an empty key count, which the sketch would ignore as text.
+    sketch = f"hll_sketch_agg(xxhash64(home_id), {SKETCH_BITS})"
+    days = aggregate(
+        usable_readings(readings).withColumn("is_faulty", is_faulty()),
+        ["date(ts) AS day"],
+        n="count(*)",
+        homes=sketch,
+        faulty=f"{sketch} FILTER (WHERE is_faulty)",
+    )
+    return aggregate(
+        days.selectExpr("*", "explode(array(string(day), left(string(day), 7), 'all')) AS period"),
+        ["period"],
+        n_readings="sum(n)",
+        n_homes="hll_sketch_estimate(hll_union_agg(homes))",
+        n_faulty_homes="hll_sketch_estimate(hll_union_agg(faulty))",
+    )
+
+
+def consumption_by_temperature(readings: DataFrame, regions: DataFrame, band_degrees: int = 5) -> DataFrame:
+    """Estimated median, 90th and 99th percentile of daily consumption, per region and temperature band."""
+    days = daily_consumption(usable_readings(readings)).where("daily_consumption > 0 AND temperature IS NOT NULL")
+    band = f"floor(round(temperature, 6) / {band_degrees})"
+    banded = derive(attach_region(days, regions), band_start=f"try_multiply({band}, {band_degrees})")
+    levels = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+    estimates = approx_quantiles(banded, "daily_consumption", levels, ["region", "band_start"], accuracy=1000)
+    return estimates.withColumnRenamed("n_values", "n_days")
+
+
+def weather_sensitivity(intervals: DataFrame) -> DataFrame:
+    """Per home, the least-squares line and correlation of daily energy on temperature; null where undefined."""
+    variance = f"if(var_pop({{0}}) < {NEGLIGIBLE}, NULL, var_pop({{0}}))".format
+    moments = aggregate(
+        daily_energy(intervals),
+        ["home_id"],
+        n_days="count(*)",
+        mean_kwh="avg(kwh)",
+        mean_temperature="avg(temperature)",
+        covariance="covar_pop(kwh, temperature)",
+        kwh_variance=variance("kwh"),
+        temperature_variance=variance("temperature"),
+    )
+    return derive(moments, slope="covariance / temperature_variance").selectExpr(
+        "home_id",
+        "n_days",
+        "mean_kwh",
+        "mean_temperature",
+        "slope",
+        "mean_kwh - slope * mean_temperature AS intercept",
+        "covariance / sqrt(kwh_variance * temperature_variance) AS correlation",
+    )
+
+
+def monthly_consumption(intervals: DataFrame, regions: DataFrame) -> DataFrame:
+    """Per region and month, the total energy, the exact median of a home's day, and the mean temperature."""
+    days = derive(attach_region(daily_energy(intervals), regions), month_start=month_start("day"))
+    months = Series.of(materialize(days), keys=["region", "month_start"], order=["home_id", "day"])
+    return aggregate(
+        with_quantiles(months, "kwh", {"median_kwh": 0.5}).rows,
+        months.keys,
+        n_homes="count(DISTINCT home_id)",
+        n_home_days="count(*)",
+        total_kwh="sum(kwh)",
+        median_daily_kwh="max(median_kwh)",
+        mean_temperature="avg(temperature)",
+    )
+
+
+def hourly_load_shape(intervals: DataFrame, regions: DataFrame) -> DataFrame:
+    """Per region, kind of day and hour, the energy used and its ``share`` of that kind of day."""
+    hours = ["is_weekday", "hour"]
+    homes = aggregate(calendar_features(intervals), ["home_id", *hours], n="count(*)", kwh="sum(energy)")
+    shape = aggregate(
+        attach_region(homes, regions), ["region", *hours], n_readings="sum(n)", n_homes="count(*)", total_kwh="sum(kwh)"
+    )
+    whole_day = "sum(total_kwh) OVER (PARTITION BY region, is_weekday)"
+    return derive(shape, share=f"if({whole_day} < {NEGLIGIBLE_KWH}, NULL, total_kwh / {whole_day})")

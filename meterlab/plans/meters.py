@@ -1,0 +1,89 @@
+"""Reports on the health of each typed meter: stuck registers, faults, anomalies and coverage."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from meterlab.frames import aggregate, derive
+from meterlab.functions.status import is_faulty
+from meterlab.operators.counts import quality_counts
+from meterlab.operators.energy import MIN_ZERO_RUN, mask_zero_runs, smooth, stretches
+from meterlab.operators.filters import drop_faulty, drop_incomplete, require_min_rows
+from meterlab.operators.gaps import fill_within_home, interpolate
+from meterlab.operators.quantiles import with_quantiles
+from meterlab.operators.records import usable_readings
+from meterlab.operators.series import Running
+from meterlab.plans.cleaning import home_clean_energy, home_series, interval_energy
+from meterlab.plans.samples import min_rows
+from meterlab.schemas import MEASURES, ROW_KEYS
+
+# Clamping that changes a value by less than this many kWh is rounding.
+JUMP_TOLERANCE = 1e-6
+
+
+def filter_funnel(readings: DataFrame) -> DataFrame:
+    """The rows and homes that each successive filter would leave if nothing were filled in."""
+    stages = {"fetched": readings, "usable": usable_readings(readings)}
+    stages["sound"] = drop_faulty(stages["usable"])
+    stages["complete"] = drop_incomplete(stages["sound"], MEASURES)
+    stages["trainable"] = require_min_rows(stages["complete"], min_rows("linear"))
+    return quality_counts(stages)
+
+
+def filled_readings(readings: DataFrame) -> DataFrame:
+    """Readings with their gaps filled from the same home; ``n_filled`` counts the values that a row gained."""
+    n_missing = " + ".join(f"int({measure} IS NULL)" for measure in MEASURES)
+    series = derive(home_series(readings, *MEASURES, "status"), missing_before=n_missing)
+    filled = fill_within_home(series, MEASURES).rows
+    return filled.selectExpr(*ROW_KEYS, *MEASURES, "status", f"missing_before - ({n_missing}) AS n_filled")
+
+
+def zero_runs(readings: DataFrame, min_len: int = MIN_ZERO_RUN) -> DataFrame:
+    """One row per stretch of at least ``min_len`` readings without consumption; an open one has not ended yet."""
+    runs = stretches(interval_energy(readings), "energy = 0").where(f"n_rows >= {min_len}")
+    return runs.selectExpr(
+        "first_row_id", "home_id", "start_ts", "end_ts", "n_rows", "is_leading", "next_ts IS NULL AS is_open"
+    )
+
+
+def repair_zero_runs(readings: DataFrame, min_len: int = MIN_ZERO_RUN) -> DataFrame:
+    """Each interval's ``energy``, then ``repaired`` by interpolation where ``masked``, then ``smoothed``."""
+    deltas = interval_energy(readings).selectExpr(*ROW_KEYS, "energy", "energy AS repaired")
+    masked = derive(mask_zero_runs(deltas, min_len, scope="all", column="repaired"), masked="repaired IS NULL")
+    smoothed = smooth(derive(interpolate(masked, "repaired"), smoothed="repaired"), "smoothed")
+    return smoothed.rows.selectExpr(*ROW_KEYS, "energy", "masked", "repaired", "smoothed")
+
+
+def fault_episodes(readings: DataFrame) -> DataFrame:
+    """One row per stretch of faulty readings; ``recovered_ts`` is null while the fault lasts."""
+    flagged = home_series(readings, "status").withColumns({"is_faulty": is_faulty()})
+    # Only a fault's own status is needed, which keeps long messages out of the shuffle.
+    episodes = stretches(derive(flagged, status="if(is_faulty, status, NULL)"), "is_faulty", first_status="status")
+    return episodes.selectExpr(
+        "first_row_id", "home_id", "first_status", "start_ts", "end_ts", "n_rows", "next_ts AS recovered_ts"
+    )
+
+
+def register_anomalies(readings: DataFrame) -> DataFrame:
+    """The intervals in which the register fell (``rollback``) or rose beyond the home's fence (``jump``)."""
+    kind = f"CASE WHEN raw_energy < 0 THEN 'rollback' WHEN raw_energy - energy > {JUMP_TOLERANCE} THEN 'jump' END"
+    judged = home_clean_energy(readings).rows.selectExpr(*ROW_KEYS, f"{kind} AS kind", "raw_energy", "energy")
+    return judged.where("kind IS NOT NULL")
+
+
+def home_coverage(readings: DataFrame) -> DataFrame:
+    """Per home, the span of its readings, its typical and longest pause, and how many readings came late."""
+    pauses = interval_energy(readings).selectExpr(*ROW_KEYS, "nullif(gap_seconds, 0D) AS pause")
+    by_arrival = with_quantiles(pauses, "pause", {"median_pause": 0.5}).reorder("row_id")
+    return aggregate(
+        by_arrival.running(latest_so_far=Running("max", "ts")).rows,
+        ["home_id"],
+        n_readings="count(*)",
+        n_times="count(pause) + 1",
+        n_days="count(DISTINCT date(ts))",
+        first_ts="min(ts)",
+        last_ts="max(ts)",
+        median_gap_seconds="max(median_pause)",
+        max_gap_seconds="max(pause)",
+        n_late="count_if(ts < latest_so_far)",
+    )

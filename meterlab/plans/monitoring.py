@@ -1,0 +1,108 @@
+"""Watching the models that are in service: their scores, their drift, and what they rely on."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from meterlab.frames import aggregate, derive, union_all
+from meterlab.functions.calendar import month_start
+from meterlab.models.forest.importance import impurity_importance, rank_features
+from meterlab.models.forest.scoring import predict_forest
+from meterlab.models.linear import predict_linear
+from meterlab.operators.evaluation import mark_best, regression_metrics, residuals
+from meterlab.operators.features import LINEAR_FEATURES, attach_region, feature_matrix
+from meterlab.operators.quantiles import QUARTILES, with_fences, with_quantiles
+from meterlab.operators.series import Series
+from meterlab.runtime import materialize
+from meterlab.schemas import ROW_KEYS
+
+# A residual must lie this many kWh beyond its fence to be flagged.
+OUTLIER_TOLERANCE = 1e-6
+# Rankings compare values at this many decimals, so that rounding noise does not break ties.
+RANKING_DECIMALS = 9
+
+
+def model_inputs(samples: Series) -> DataFrame:
+    """The samples with their linear features packed into ``x`` and their target ``y``, checkpointed."""
+    return materialize(feature_matrix(samples, LINEAR_FEATURES).rows.selectExpr(*ROW_KEYS, "sample_no", "x", "y"))
+
+
+def linear_scores(samples: Series, models: DataFrame, *keep: str) -> Series:
+    """``actual``, ``predicted`` and ``residual`` of every sample whose home has a linear model."""
+    return residuals(predict_linear(samples, models).selectExpr(*ROW_KEYS, *keep, "energy AS actual", "predicted"))
+
+
+def forest_scores(samples: Series, trees: DataFrame) -> DataFrame:
+    """``actual``, ``predicted`` and ``residual`` of every sample whose home has a forest."""
+    scored = predict_forest(model_inputs(samples), trees, LINEAR_FEATURES)
+    return residuals(scored.selectExpr(*ROW_KEYS, "n_trees", "y AS actual", "predicted"))
+
+
+def residual_outliers(scores: Series) -> DataFrame:
+    """The scored rows whose residual lies beyond the home's own fences, with the ``direction`` and that ``fence``."""
+    fenced = with_fences(with_quantiles(scores, "residual", QUARTILES)).rows
+    direction = f"""CASE WHEN residual > upper_fence + {OUTLIER_TOLERANCE} THEN 'high'
+                         WHEN residual < lower_fence - {OUTLIER_TOLERANCE} THEN 'low' END"""
+    outliers = derive(fenced, direction=direction).where("direction IS NOT NULL")
+    crossed = "if(direction = 'high', upper_fence, lower_fence) AS fence"
+    return outliers.selectExpr(*scores.columns, "direction", crossed)
+
+
+def errors_by_month(scores: DataFrame, regions: DataFrame) -> DataFrame:
+    """``bias``, ``mae`` and ``rmse`` per region and month, with every row weighing the same."""
+    homes = aggregate(
+        scores,
+        ["home_id", f"{month_start('ts')} AS month_start"],
+        n="count(*)",
+        signed="sum(residual)",
+        absolute="sum(abs(residual))",
+        squared="sum(residual * residual)",
+    )
+    return aggregate(
+        attach_region(homes, regions),
+        ["region", "month_start"],
+        n_rows="sum(n)",
+        n_homes="count(*)",
+        bias="sum(signed) / sum(n)",
+        mae="sum(absolute) / sum(n)",
+        rmse="sqrt(sum(squared) / sum(n))",
+    )
+
+
+def compare_models(samples: Series, linear_models: DataFrame, trees: DataFrame) -> DataFrame:
+    """Per home, the test errors of its models and of repeating an earlier reading, with the lowest RMSE marked."""
+    held_out = samples.where("split = 'test'")
+    test = held_out.selectExpr(*ROW_KEYS, "sample_no", "energy AS actual", *LINEAR_FEATURES).checkpoint()
+    packed = feature_matrix(test.rows, LINEAR_FEATURES, "actual").selectExpr("home_id", "sample_no", "actual", "x")
+    forecasts = {
+        "lag_1": derive(test.rows, predicted="lag_1"),
+        "lag_24": derive(test.rows, predicted="lag_24"),
+        "linear": predict_linear(test, linear_models).rows,
+        "forest": predict_forest(packed, trees, LINEAR_FEATURES),
+    }
+    stacked = union_all(
+        rows.selectExpr("home_id", f"'{model}' AS model", "actual", "predicted") for model, rows in forecasts.items()
+    )
+    return mark_best(regression_metrics(stacked, ["home_id", "model"]), f"round(rmse, {RANKING_DECIMALS}), model")
+
+
+def ranked_importances(trees: DataFrame) -> DataFrame:
+    """Each home's impurity importances with their ``importance_rank``."""
+    return rank_features(impurity_importance(trees), f"round(importance, {RANKING_DECIMALS})")
+
+
+def regional_importances(trees: DataFrame, regions: DataFrame) -> DataFrame:
+    """Per region and feature, the mean importance over the homes whose forest splits, and how many rank it first."""
+    weighed = derive(ranked_importances(trees), highest="max(importance) OVER (PARTITION BY home_id)")
+    sums = aggregate(
+        attach_region(weighed.where("highest > 0"), regions),
+        ["region", "feature"],
+        total="sum(importance)",
+        n_top="count_if(importance_rank = 1)",
+    )
+    # Every home has exactly one top feature.
+    means = derive(sums, n_homes="sum(n_top) OVER (PARTITION BY region)").selectExpr(
+        "region", "feature", "n_homes", "total / n_homes AS mean_importance", "n_top"
+    )
+    ranked = rank_features(means, f"round(mean_importance, {RANKING_DECIMALS})", by="region")
+    return ranked.withColumnRenamed("importance_rank", "region_rank")

@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterlab.frames import derive
 from meterlab.operators.features import (
     DIFF_PERIODS,
     HISTORY,
@@ -21,7 +22,7 @@ from meterlab.operators.features import (
 )
 from meterlab.operators.ordering import assign_folds, chrono_split, number_samples
 from meterlab.operators.scaling import apply_minmax, fit_minmax
-from meterlab.operators.series import Series, derive
+from meterlab.operators.series import Series
 
 # Fewest samples that a home needs for a model of each kind.
 MIN_SAMPLES = {"linear": 50, "forest": 50, "lstm": 100}
@@ -81,10 +82,9 @@ def forest_samples(
 
     differences = [f"{'past_' if causal else ''}diff_{period}" for period in DIFF_PERIODS]
     named = [*LINEAR_FEATURES, *differences, *products]
-    packed = feature_matrix(table, named).withColumns(
-        {"x": F.expr("concat(x, CAST(region_flags AS ARRAY<DOUBLE>))"), "region_names": F.lit(names).cast("array<string>")}
-    )
-    return ForestSamples(packed, [*named, *(f"region_{name}" for name in names)])
+    packed = derive(feature_matrix(table, named), x="concat(x, CAST(region_flags AS ARRAY<DOUBLE>))")
+    labelled = packed.withColumns({"region_names": F.lit(names).cast("array<string>")})
+    return ForestSamples(labelled, [*named, *(f"region_{name}" for name in names)])
 
 
 def causal_forest_samples(cleaned: Series) -> ForestSamples:

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from meterlab.models.linear import predict_linear, solve, summarize
+from meterlab.frames import derive
+from meterlab.models.linear import fit_linear, predict_linear, solve, summarize
 from meterlab.models.lstm.network import Network
 from meterlab.models.lstm.scoring import predict_lstm
 from meterlab.models.lstm.training import EPOCHS, fit_lstm
 from meterlab.operators.evaluation import METRICS, regression_metrics, root_mean_square
+from meterlab.operators.features import attach_region
 from meterlab.operators.ordering import FOLDS, chrono_split
 from meterlab.operators.scaling import invert_minmax, unscaled
-from meterlab.operators.series import Series, derive
+from meterlab.operators.series import Series
 from meterlab.plans.samples import SEQUENCE_FEATURES, sequence_samples, sequence_scalers
-from meterlab.runtime import materialize
+from meterlab.runtime import lookup_table, materialize
 
 
 def cross_validate_linear(samples: Series, folds: int = FOLDS) -> DataFrame:
@@ -34,6 +36,18 @@ def backtest_linear(samples: Series, first_percent: int = 50, step: int = 10) ->
     return metrics.selectExpr("home_id", "train_percent", "n_fit", "n_test AS n_held", "first_ts", *METRICS)
 
 
+def holdout_by_region(samples: Series, regions: DataFrame) -> DataFrame:
+    """Per home, the errors of one model pooled over its region: on its test rows, or all rows of a small home."""
+    located = materialize(attach_region(samples, regions).rows)
+    models = lookup_table(fit_linear(located.where("split = 'train'"), by=["region"]))
+    held_out = located.where("split != 'train'").withColumnRenamed("energy", "actual")
+    scored = predict_linear(held_out, models, on=["region"])
+    metrics = regression_metrics(scored, ["home_id", "region", "split = 'small' AS is_small"])
+    return metrics.join(models.select("region", "n_train"), "region").selectExpr(
+        "home_id", "region", "is_small", "n_train AS n_fit", "n_test AS n_scored", *METRICS
+    )
+
+
 def holdout_lstm(cleaned: Series, network: Network = Network(), epochs: int = EPOCHS) -> DataFrame:
     """Per home, the errors in kWh of a network trained on its earlier sequences, beside predicting their mean."""
     scalers = materialize(sequence_scalers(cleaned))

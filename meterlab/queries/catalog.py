@@ -1,0 +1,10 @@
+"""All ready-made queries by name."""
+
+from meterlab.queries import feeds, fleet, forest, linear, lstm, meters, raw, streams
+
+QUERIES = {
+    name: function
+    for module in (raw, feeds, meters, fleet, linear, streams, forest, lstm)
+    for name, function in vars(module).items()
+    if getattr(function, "__module__", None) == module.__name__ and not name.startswith("_")
+}

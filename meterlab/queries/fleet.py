@@ -4,149 +4,50 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlab.functions.calendar import month_start
-from meterlab.functions.status import is_faulty
-from meterlab.operators import quantiles
-from meterlab.operators.daily import daily_consumption, daily_energy
-from meterlab.operators.evaluation import NEGLIGIBLE
-from meterlab.operators.features import calendar_features
-from meterlab.operators.quantiles import (
-    QUARTILES,
-    approx_quantiles,
-    clamped,
-    select_quantiles,
-    with_fences,
-    with_quantiles,
-)
-from meterlab.operators.records import usable_readings
-from meterlab.operators.series import Series, aggregate, derive, join_summary
-from meterlab.plans.cleaning import home_series, interval_energy
-from meterlab.queries.inputs import cleaned_homes, meter_readings, with_region
-from meterlab.runtime import lookup_table, materialize
-from meterlab.schemas import MEASURES, ROW_KEYS, WEATHER
-
-FENCED_MEASURES = (*MEASURES, "energy")
-# A value this close to a fence is on it.
-FENCE_TOLERANCE = 1e-9
-# Distinct-count sketches have 2**14 buckets, for a standard error below one percent.
-SKETCH_BITS = 14
-BAND_DEGREES = 5
+from meterlab.plans import fences, fleet
+from meterlab.queries.inputs import cleaned_homes, home_regions, meter_readings
 
 
 def pooled_iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact fleet-wide quartiles and fences of each measure, and how many values clamping would change."""
-    values = _measure_values(materialize(_measures(spark, data_dir)))
-    fences = with_fences(select_quantiles(values, "value", QUARTILES, ["measure"]))
-    counted = aggregate(
-        join_summary(values, fences, ["measure"]),
-        fences.columns,
-        n_values="count(*)",
-        n_below=f"count_if(value < lower_fence - {FENCE_TOLERANCE})",
-        n_above=f"count_if(value > upper_fence + {FENCE_TOLERANCE})",
-    )
-    return counted.selectExpr("measure", "n_values", *QUARTILES, "lower_fence", "upper_fence", "n_below", "n_above")
+    return fences.pooled_fences(meter_readings(spark, data_dir))
 
 
 def clip_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Temperatures clamped to the exact fences of their region and month of the year, which tames sensor codes."""
-    located = with_region(home_series(meter_readings(spark, data_dir), "temperature"), data_dir).rows
-    seasons = located.selectExpr(*ROW_KEYS, "region", "temperature AS reported", "temperature", "month(ts) AS month")
-    return quantiles.clip_outliers(materialize(seasons), "temperature", by=["region", "month"]).drop("month")
+    return fences.clip_temperature_by_season(meter_readings(spark, data_dir), home_regions(spark, data_dir))
 
 
 def approx_iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fleet-wide quartiles and fences estimated in a single pass."""
-    return with_fences(approx_quantiles(_measure_values(_measures(spark, data_dir)), "value", QUARTILES, ["measure"]))
+    return fences.estimated_fences(meter_readings(spark, data_dir))
 
 
 def approx_clip_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Interval consumption clamped to the estimated fences of its region."""
-    located = with_region(interval_energy(meter_readings(spark, data_dir)), data_dir)
-    deltas = materialize(located.rows.selectExpr("row_id", "home_id", "region", "energy AS raw_energy"))
-    quartiles = lookup_table(approx_quantiles(deltas, "raw_energy", QUARTILES, ["region"]))
-    fenced = with_fences(deltas.join(quartiles, "region"))
-    return fenced.selectExpr(*deltas.columns, *QUARTILES, f"{clamped('raw_energy')} AS energy")
+    return fences.clip_energy_by_region(meter_readings(spark, data_dir), home_regions(spark, data_dir))
 
 
 def approx_reporting_homes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated numbers of reporting and of faulty homes per day, per month and overall."""
-    readings = usable_readings(meter_readings(spark, data_dir)).withColumn("is_faulty", is_faulty())
-    # Hashing first lets an empty key count, which the sketch would ignore as text.
-    sketch = f"hll_sketch_agg(xxhash64(home_id), {SKETCH_BITS})"
-    days = aggregate(readings, ["date(ts) AS day"], n="count(*)", homes=sketch, faulty=f"{sketch} FILTER (WHERE is_faulty)")
-    periods = days.selectExpr("*", "explode(array(string(day), left(string(day), 7), 'all')) AS period")
-    return aggregate(
-        periods,
-        ["period"],
-        n_readings="sum(n)",
-        n_homes="hll_sketch_estimate(hll_union_agg(homes))",
-        n_faulty_homes="hll_sketch_estimate(hll_union_agg(faulty))",
-    )
+    return fleet.reporting_homes(meter_readings(spark, data_dir))
 
 
 def approx_consumption_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated typical and high daily consumption by region and temperature band."""
-    days = daily_consumption(usable_readings(meter_readings(spark, data_dir)))
-    active = with_region(days.where("daily_consumption > 0 AND temperature IS NOT NULL"), data_dir)
-    banded = derive(active, band_start=f"floor(double(floor(round(temperature, 6) / {BAND_DEGREES})) * {BAND_DEGREES})")
-    levels = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    estimates = approx_quantiles(banded, "daily_consumption", levels, ["region", "band_start"], accuracy=1000)
-    return estimates.withColumnRenamed("n_values", "n_days")
+    return fleet.consumption_by_temperature(meter_readings(spark, data_dir), home_regions(spark, data_dir))
 
 
 def weather_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The least-squares line and correlation of each home's daily consumption against temperature."""
-    moments = aggregate(
-        daily_energy(cleaned_homes(spark, data_dir).rows),
-        ["home_id"],
-        n_days="count(*)",
-        mean_kwh="avg(kwh)",
-        mean_temperature="avg(temperature)",
-        covariance="covar_pop(kwh, temperature)",
-        **{f"{name}_variance": f"if(var_pop({name}) < {NEGLIGIBLE}, NULL, var_pop({name}))" for name in ("kwh", "temperature")},
-    )
-    return derive(moments, slope="covariance / temperature_variance").selectExpr(
-        "home_id",
-        "n_days",
-        "mean_kwh",
-        "mean_temperature",
-        "slope",
-        "mean_kwh - slope * mean_temperature AS intercept",
-        "covariance / sqrt(kwh_variance * temperature_variance) AS correlation",
-    )
+    return fleet.weather_sensitivity(cleaned_homes(spark, data_dir).rows)
 
 
 def region_monthly_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total and median daily consumption by region and month, beside the mean temperature."""
-    days = with_region(daily_energy(cleaned_homes(spark, data_dir).rows), data_dir)
-    key = ["region", "month_start"]
-    months = Series.of(materialize(derive(days, month_start=month_start("day"))), key, ["home_id", "day"])
-    return aggregate(
-        with_quantiles(months, "kwh", {"median_kwh": 0.5}).rows,
-        key,
-        n_homes="count(DISTINCT home_id)",
-        n_home_days="count(*)",
-        total_kwh="sum(kwh)",
-        median_daily_kwh="max(median_kwh)",
-        mean_temperature="avg(temperature)",
-    )
+    return fleet.monthly_consumption(cleaned_homes(spark, data_dir).rows, home_regions(spark, data_dir))
 
 
 def hourly_load_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """When in the day each region uses its energy, on weekdays and at weekends."""
-    hours = ["is_weekday", "hour"]
-    intervals = calendar_features(cleaned_homes(spark, data_dir).rows)
-    homes = aggregate(intervals, ["home_id", *hours], n="count(*)", kwh="sum(energy)")
-    shape = aggregate(
-        with_region(homes, data_dir), ["region", *hours], n_readings="sum(n)", n_homes="count(*)", total_kwh="sum(kwh)"
-    )
-    whole_day = "sum(total_kwh) OVER (PARTITION BY region, is_weekday)"
-    return derive(shape, share=f"if({whole_day} < 1e-9, NULL, total_kwh / {whole_day})")
-
-
-def _measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return interval_energy(meter_readings(spark, data_dir), *WEATHER).rows.selectExpr(*FENCED_MEASURES)
-
-
-def _measure_values(measures: DataFrame) -> DataFrame:
-    return measures.unpivot([], list(FENCED_MEASURES), "measure", "value").where("abs(value) < double('inf')")
+    return fleet.hourly_load_shape(cleaned_homes(spark, data_dir).rows, home_regions(spark, data_dir))

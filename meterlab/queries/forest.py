@@ -8,31 +8,30 @@ from meterlab.jobs.forest import refit_forests, retune_forests, run_forest
 from meterlab.models import information
 from meterlab.models.forest import importance, settings
 from meterlab.models.forest.fitting import fit_forest
-from meterlab.models.forest.scoring import predict_forest
 from meterlab.models.forest.search import random_search, tune_forest
 from meterlab.models.forest.settings import SETTING, TREE_FIGURES
-from meterlab.models.linear import predict_linear
-from meterlab.operators.counts import union_all
-from meterlab.operators.evaluation import mark_best, prediction_report, regression_metrics, residuals
-from meterlab.operators.features import LINEAR_FEATURES, feature_matrix
+from meterlab.operators.evaluation import prediction_report
+from meterlab.operators.features import LINEAR_FEATURES
 from meterlab.operators.ordering import FOLDS
-from meterlab.operators.series import Series, aggregate, derive
+from meterlab.plans import monitoring
 from meterlab.plans.cleaning import forest_clean_energy
 from meterlab.plans.forests import ForestData, holdout_metrics
 from meterlab.plans.samples import ForestSamples, causal_forest_samples, forest_samples
 from meterlab.queries.inputs import (
     RUN_TIME,
     cleaned_homes,
+    deployed_linear,
+    deployed_trees,
+    forest_settings,
     home_features,
     home_list,
+    home_regions,
     meter_readings,
     raw_readings,
-    with_region,
 )
 from meterlab.runtime import materialize, scratch_path
 from meterlab.schemas import ROW_KEYS
 from meterlab.sources import store
-from meterlab.sources.tables import read_table
 
 
 def forest_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +50,7 @@ def forest_random_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the forest job: tune, store and explain one forest per requested home, and give its hold-out errors."""
-    regions, homes = read_table(spark, data_dir, "home_regions"), home_list(spark, data_dir, "forest")
+    regions, homes = home_regions(spark, data_dir), home_list(spark, data_dir, "forest")
     return run_forest(raw_readings(spark, data_dir), regions, scratch_path(spark, "forest"), homes, RUN_TIME)
 
 
@@ -70,12 +69,12 @@ def forest_importance_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refine_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The small grid of settings around each home's chosen one."""
-    return settings.refine_grid(read_table(spark, data_dir, "forest_settings"))
+    return settings.refine_grid(forest_settings(spark, data_dir))
 
 
 def forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grid around each configured home's setting, cross-validated; the best forest is refitted and stored."""
-    chosen = read_table(spark, data_dir, "forest_settings")
+    chosen = forest_settings(spark, data_dir)
     scores = retune_forests(meter_readings(spark, data_dir), chosen, scratch_path(spark, "forest-grid"))
     folds = [f"fold_r2[{fold}] AS r2_{fold + 1}" for fold in range(FOLDS)]
     return scores.selectExpr("home_id", "candidate", "n_train", *SETTING, *folds, "mean_r2", "is_best")
@@ -83,30 +82,27 @@ def forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_refit_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain and store each configured home's forest with its chosen setting; one row per stored tree."""
-    chosen = read_table(spark, data_dir, "forest_settings")
+    chosen = forest_settings(spark, data_dir)
     trees = refit_forests(meter_readings(spark, data_dir), chosen, scratch_path(spark, "forest-refit"))
     return trees.selectExpr("home_id", "tree", "n_train", *TREE_FIGURES)
 
 
 def forest_causal_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out errors of forests whose features do not contain the target, beside two naive forecasts."""
-    chosen = read_table(spark, data_dir, "forest_settings")
+    chosen = forest_settings(spark, data_dir)
     data = ForestData.of(causal_forest_samples(cleaned_homes(spark, data_dir, chosen)))
     return holdout_metrics(data.predictions(fit_forest(data.train, data.features, chosen)))
 
 
 def score_forest_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading scored by its own home's deployed forest."""
-    trees = read_table(spark, data_dir, "deployed_trees")
-    rows = _model_inputs(home_features(spark, data_dir, trees))
-    scored = predict_forest(rows.withColumnRenamed("y", "actual"), trees, LINEAR_FEATURES)
-    return residuals(scored.selectExpr(*ROW_KEYS, "n_trees", "actual", "predicted"))
+    trees = deployed_trees(spark, data_dir)
+    return monitoring.forest_scores(home_features(spark, data_dir, trees), trees)
 
 
 def impurity_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each deployed forest's features, ranked by how much their splits reduce the squared error."""
-    shares = importance.impurity_importance(read_table(spark, data_dir, "deployed_trees"))
-    return importance.rank_features(shares, "round(importance, 9)")
+    return monitoring.ranked_importances(deployed_trees(spark, data_dir))
 
 
 def write_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,55 +112,28 @@ def write_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_feature_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deployed forests' importances averaged by region, to show what drives consumption in each."""
-    weighed = derive(impurity_importance(spark, data_dir), highest="max(importance) OVER (PARTITION BY home_id)")
-    sums = aggregate(
-        with_region(weighed.where("highest > 0"), data_dir),
-        ["region", "feature"],
-        total="sum(importance)",
-        n_top="count_if(importance_rank = 1)",
-    )
-    # Every home has exactly one top feature.
-    means = derive(sums, n_homes="sum(n_top) OVER (PARTITION BY region)").selectExpr(
-        "region", "feature", "n_homes", "total / n_homes AS mean_importance", "n_top"
-    )
-    ranked = importance.rank_features(means, "round(mean_importance, 9)", by="region")
-    return ranked.withColumnRenamed("importance_rank", "region_rank")
+    return monitoring.regional_importances(deployed_trees(spark, data_dir), home_regions(spark, data_dir))
 
 
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each deployed forest's hold-out R² drops when one feature is shuffled."""
-    trees = read_table(spark, data_dir, "deployed_trees")
-    test = _model_inputs(home_features(spark, data_dir, trees).where("split = 'test'"))
+    trees = deployed_trees(spark, data_dir)
+    test = monitoring.model_inputs(home_features(spark, data_dir, trees).where("split = 'test'"))
     return importance.permutation_importance(test, trees, LINEAR_FEATURES)
 
 
 def mutual_information(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each feature tells about a home's consumption, without any model."""
-    samples = _model_inputs(home_features(spark, data_dir).where("split != 'small'"))
+    samples = monitoring.model_inputs(home_features(spark, data_dir).where("split != 'small'"))
     return information.mutual_information(samples, LINEAR_FEATURES)
 
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each home's deployed models against two naive forecasts on the same hold-out rows, with the best marked."""
-    samples = home_features(spark, data_dir).where("split = 'test'")
-    test = samples.selectExpr(*ROW_KEYS, "sample_no", "energy AS actual", *LINEAR_FEATURES).checkpoint()
-    packed = feature_matrix(test.rows, LINEAR_FEATURES, "actual").selectExpr("home_id", "sample_no", "actual", "x")
-    forecasts = {
-        "lag_1": derive(test.rows, predicted="lag_1"),
-        "lag_24": derive(test.rows, predicted="lag_24"),
-        "linear": predict_linear(test, read_table(spark, data_dir, "deployed_linear")).rows,
-        "forest": predict_forest(packed, read_table(spark, data_dir, "deployed_trees"), LINEAR_FEATURES),
-    }
-    stacked = union_all(
-        rows.selectExpr("home_id", f"'{model}' AS model", "actual", "predicted") for model, rows in forecasts.items()
-    )
-    return mark_best(regression_metrics(stacked, ["home_id", "model"]), "round(rmse, 9), model")
+    models = deployed_linear(spark, data_dir), deployed_trees(spark, data_dir)
+    return monitoring.compare_models(home_features(spark, data_dir), *models)
 
 
 def _requested_samples(spark: SparkSession, data_dir: str) -> ForestSamples:
     cleaned = forest_clean_energy(raw_readings(spark, data_dir), home_list(spark, data_dir, "forest"), RUN_TIME)
-    return forest_samples(cleaned, read_table(spark, data_dir, "home_regions"))
-
-
-def _model_inputs(samples: Series) -> DataFrame:
-    return materialize(feature_matrix(samples, LINEAR_FEATURES).rows.selectExpr(*ROW_KEYS, "sample_no", "x", "y"))
+    return forest_samples(cleaned, home_regions(spark, data_dir))

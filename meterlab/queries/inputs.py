@@ -6,8 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlab.operators.features import attach_region
-from meterlab.operators.series import Rows, Series
+from meterlab.operators.series import Series
 from meterlab.plans.cleaning import home_clean_energy
 from meterlab.plans.samples import home_samples
 from meterlab.sources.tables import read_table, requested_homes
@@ -32,8 +31,20 @@ def home_list(spark: SparkSession, data_dir: str, list_name: str) -> DataFrame:
     return requested_homes(read_table(spark, data_dir, "home_requests"), list_name)
 
 
-def with_region(data: Rows, data_dir: str) -> Rows:
-    return attach_region(data, read_table(data.sparkSession, data_dir, "home_regions"))
+def home_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "home_regions")
+
+
+def forest_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "forest_settings")
+
+
+def deployed_linear(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "deployed_linear")
+
+
+def deployed_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "deployed_trees")
 
 
 def cleaned_homes(spark: SparkSession, data_dir: str, homes: DataFrame | None = None) -> Series:

@@ -4,24 +4,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlab.functions.calendar import month_start
 from meterlab.jobs.linear import holdout_predictions, linear_store, retrain_linear, run_linear
-from meterlab.models.linear import fit_linear, forecast_linear, linear_terms, predict_linear
+from meterlab.models.linear import fit_linear, forecast_linear, linear_terms
 from meterlab.operators import evaluation
-from meterlab.operators.evaluation import METRICS, prediction_report, residuals
+from meterlab.operators.evaluation import prediction_report
 from meterlab.operators.features import LINEAR_FEATURES
-from meterlab.operators.quantiles import QUARTILES, with_fences, with_quantiles
-from meterlab.operators.series import Series, aggregate, derive
-from meterlab.plans import validation
+from meterlab.operators.series import Series
+from meterlab.plans import monitoring, validation
 from meterlab.plans.cleaning import linear_clean_energy
 from meterlab.plans.samples import linear_samples
-from meterlab.queries.inputs import RUN_TIME, cleaned_homes, home_features, meter_readings, raw_readings, with_region
-from meterlab.runtime import lookup_table, materialize, scratch_path
+from meterlab.queries.inputs import (
+    RUN_TIME,
+    cleaned_homes,
+    deployed_linear,
+    home_features,
+    home_regions,
+    meter_readings,
+    raw_readings,
+)
+from meterlab.runtime import scratch_path
 from meterlab.schemas import ROW_KEYS
-from meterlab.sources.tables import read_table
-
-# A residual must lie this many kWh beyond its fence to be flagged.
-OUTLIER_TOLERANCE = 1e-6
 
 
 def linear_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,19 +58,13 @@ def linear_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_linear_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each home's errors under one pooled model of its region, which also serves homes too small for their own."""
-    samples = materialize(with_region(home_features(spark, data_dir), data_dir).rows)
-    models = lookup_table(fit_linear(samples.where("split = 'train'"), by=["region"]))
-    scored = predict_linear(samples.where("split != 'train'").withColumnRenamed("energy", "actual"), models, on=["region"])
-    metrics = evaluation.regression_metrics(scored, ["home_id", "region", "split = 'small' AS is_small"])
-    return metrics.join(models.select("region", "n_train"), "region").selectExpr(
-        "home_id", "region", "is_small", "n_train AS n_fit", "n_test AS n_scored", *METRICS
-    )
+    return validation.holdout_by_region(home_features(spark, data_dir), home_regions(spark, data_dir))
 
 
 def model_store_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the deployed linear models into a store, retrain the homes with enough data, and replace only theirs."""
     store = linear_store(spark, scratch_path(spark, "linear-models"))
-    store.replace(read_table(spark, data_dir, "deployed_linear"))
+    store.replace(deployed_linear(spark, data_dir))
     return retrain_linear(meter_readings(spark, data_dir), store)
 
 
@@ -90,39 +86,17 @@ def cumulative_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def residual_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings whose consumption is far from what the home's deployed model expects."""
-    fenced = with_fences(with_quantiles(_deployed_scores(spark, data_dir), "residual", QUARTILES)).rows
-    direction = f"""CASE WHEN residual > upper_fence + {OUTLIER_TOLERANCE} THEN 'high'
-                         WHEN residual < lower_fence - {OUTLIER_TOLERANCE} THEN 'low' END"""
-    outliers = derive(fenced, direction=direction).where("direction IS NOT NULL")
-    return outliers.selectExpr(
-        *ROW_KEYS, "actual", "predicted", "residual", "direction", "if(direction = 'high', upper_fence, lower_fence) AS fence"
-    )
+    return monitoring.residual_outliers(_deployed_scores(spark, data_dir))
 
 
 def model_error_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bias and error of the deployed linear models by region and month, to see where and when they drift."""
-    homes = aggregate(
-        _deployed_scores(spark, data_dir).rows,
-        ["home_id", f"{month_start('ts')} AS month_start"],
-        n="count(*)",
-        signed="sum(residual)",
-        absolute="sum(abs(residual))",
-        squared="sum(residual * residual)",
-    )
-    return aggregate(
-        with_region(homes, data_dir),
-        ["region", "month_start"],
-        n_rows="sum(n)",
-        n_homes="count(*)",
-        bias="sum(signed) / sum(n)",
-        mae="sum(absolute) / sum(n)",
-        rmse="sqrt(sum(squared) / sum(n))",
-    )
+    return monitoring.errors_by_month(_deployed_scores(spark, data_dir).rows, home_regions(spark, data_dir))
 
 
 def recursive_linear_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each home's next 24 readings, from feeding its deployed model's predictions back in as history."""
-    return forecast_linear(cleaned_homes(spark, data_dir).rows, read_table(spark, data_dir, "deployed_linear"))
+    return forecast_linear(cleaned_homes(spark, data_dir).rows, deployed_linear(spark, data_dir))
 
 
 def _raw_samples(spark: SparkSession, data_dir: str) -> Series:
@@ -130,5 +104,4 @@ def _raw_samples(spark: SparkSession, data_dir: str) -> Series:
 
 
 def _deployed_scores(spark: SparkSession, data_dir: str, *keep: str) -> Series:
-    scored = predict_linear(home_features(spark, data_dir), read_table(spark, data_dir, "deployed_linear"))
-    return residuals(scored.selectExpr(*ROW_KEYS, *keep, "energy AS actual", "predicted"))
+    return monitoring.linear_scores(home_features(spark, data_dir), deployed_linear(spark, data_dir), *keep)

@@ -4,22 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlab.functions.status import is_faulty
 from meterlab.operators import counts, daily, energy, gaps, quantiles
-from meterlab.operators.energy import MIN_ZERO_RUN, meter_delta, smooth, stretches
-from meterlab.operators.filters import drop_faulty, drop_incomplete, require_min_rows
+from meterlab.operators.energy import meter_delta
 from meterlab.operators.ordering import order_series
 from meterlab.operators.records import usable_readings
-from meterlab.operators.series import Running, aggregate, derive
+from meterlab.plans import meters
 from meterlab.plans.cleaning import home_series, interval_energy
 from meterlab.plans.profiles import valid_days
-from meterlab.plans.samples import CAUSAL_FEATURES, min_rows
+from meterlab.plans.samples import CAUSAL_FEATURES
 from meterlab.queries.inputs import cleaned_homes, home_features, meter_readings
 from meterlab.schemas import MEASURES, ROW_KEYS, WEATHER
 
-# Clamping that changes a value by less than this many kWh is rounding.
-JUMP_TOLERANCE = 1e-6
-
 
 def home_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The homes of the typed fleet and how many usable readings each has."""
@@ -28,12 +23,7 @@ def home_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows and homes would be left after each filter if nothing were filled in."""
-    stages = {"fetched": meter_readings(spark, data_dir)}
-    stages["usable"] = usable_readings(stages["fetched"])
-    stages["sound"] = drop_faulty(stages["usable"])
-    stages["complete"] = drop_incomplete(stages["sound"], MEASURES)
-    stages["trainable"] = require_min_rows(stages["complete"], min_rows("linear"))
-    return counts.quality_counts(stages)
+    return meters.filter_funnel(meter_readings(spark, data_dir))
 
 
 def meter_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,10 +34,7 @@ def meter_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_within_home(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing registers and weather filled from the same home's neighbouring readings."""
-    n_missing = " + ".join(f"int({measure} IS NULL)" for measure in MEASURES)
-    series = derive(home_series(meter_readings(spark, data_dir), *MEASURES, "status"), missing_before=n_missing)
-    filled = gaps.fill_within_home(series, MEASURES).rows
-    return filled.selectExpr(*ROW_KEYS, *MEASURES, "status", f"missing_before - ({n_missing}) AS n_filled")
+    return meters.filled_readings(meter_readings(spark, data_dir))
 
 
 def fill_across_homes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,10 +50,7 @@ def interpolate_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zero_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every long stretch without consumption, the sign of a stuck meter or an empty home."""
-    runs = stretches(interval_energy(meter_readings(spark, data_dir)), "energy = 0").where(f"n_rows >= {MIN_ZERO_RUN}")
-    return runs.selectExpr(
-        "first_row_id", "home_id", "start_ts", "end_ts", "n_rows", "is_leading", "next_ts IS NULL AS is_open"
-    )
+    return meters.zero_runs(meter_readings(spark, data_dir))
 
 
 def mask_zero_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,20 +61,12 @@ def mask_zero_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_zero_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consumption with every long run of zeros replaced by interpolated values, and then smoothed."""
-    deltas = interval_energy(meter_readings(spark, data_dir)).selectExpr(*ROW_KEYS, "energy", "energy AS repaired")
-    masked = derive(energy.mask_zero_runs(deltas, scope="all", column="repaired"), masked="repaired IS NULL")
-    smoothed = smooth(derive(gaps.interpolate(masked, "repaired"), smoothed="repaired"), "smoothed")
-    return smoothed.rows.selectExpr(*ROW_KEYS, "energy", "masked", "repaired", "smoothed")
+    return meters.repair_zero_runs(meter_readings(spark, data_dir))
 
 
 def fault_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consecutive faulty readings as episodes with a start, an end and a time of recovery."""
-    flagged = home_series(meter_readings(spark, data_dir), "status").withColumns({"is_faulty": is_faulty()})
-    # Only a fault's own status is needed, which keeps long messages out of the shuffle.
-    episodes = stretches(derive(flagged, status="if(is_faulty, status, NULL)"), "is_faulty", first_status="status")
-    return episodes.selectExpr(
-        "first_row_id", "home_id", "first_status", "start_ts", "end_ts", "n_rows", "next_ts AS recovered_ts"
-    )
+    return meters.fault_episodes(meter_readings(spark, data_dir))
 
 
 def iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,9 +82,7 @@ def home_clean_energy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def register_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register rollbacks and jumps, which clamping would otherwise hide from meter maintenance."""
-    kind = f"CASE WHEN raw_energy < 0 THEN 'rollback' WHEN raw_energy - energy > {JUMP_TOLERANCE} THEN 'jump' END"
-    judged = cleaned_homes(spark, data_dir).rows.selectExpr(*ROW_KEYS, f"{kind} AS kind", "raw_energy", "energy")
-    return judged.where("kind IS NOT NULL")
+    return meters.register_anomalies(meter_readings(spark, data_dir))
 
 
 def home_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,17 +102,4 @@ def downsample_dense(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def home_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long and how regularly each home has reported, which matters because lags count readings."""
-    pauses = interval_energy(meter_readings(spark, data_dir)).selectExpr(*ROW_KEYS, "nullif(gap_seconds, 0D) AS pause")
-    by_arrival = quantiles.with_quantiles(pauses, "pause", {"median_pause": 0.5}).reorder("row_id")
-    return aggregate(
-        by_arrival.running(latest_so_far=Running("max", "ts")).rows,
-        ["home_id"],
-        n_readings="count(*)",
-        n_times="count(pause) + 1",
-        n_days="count(DISTINCT date(ts))",
-        first_ts="min(ts)",
-        last_ts="max(ts)",
-        median_gap_seconds="max(median_pause)",
-        max_gap_seconds="max(pause)",
-        n_late="count_if(ts < latest_so_far)",
-    )
+    return meters.home_coverage(meter_readings(spark, data_dir))

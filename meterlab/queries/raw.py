@@ -47,7 +47,8 @@ def linear_clean_energy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_clean_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest job's cleaned and smoothed interval consumption, for the homes on its list."""
-    cleaned = cleaning.forest_clean_energy(raw_readings(spark, data_dir), home_list(spark, data_dir, "forest"), RUN_TIME)
+    homes = home_list(spark, data_dir, "forest")
+    cleaned = cleaning.forest_clean_energy(raw_readings(spark, data_dir), homes, RUN_TIME)
     return cleaned.rows.selectExpr(*ROW_KEYS, *WEATHER, "energy")
 
 

@@ -6,8 +6,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlab.queries.inputs import RUN_TIME, feed_responses, meter_readings, raw_readings
-from meterlab.sources.tables import read_table
+from meterlab.queries.inputs import (
+    RUN_TIME,
+    deployed_linear,
+    feed_responses,
+    home_regions,
+    meter_readings,
+    raw_readings,
+)
 from meterlab.streaming import arrivals, summaries
 from meterlab.streaming.job import replay
 
@@ -27,7 +33,7 @@ def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily counts of bad values and faults per region, kept as raw records arrive."""
-    regions = read_table(spark, data_dir, "home_regions")
+    regions = home_regions(spark, data_dir)
     job = partial(summaries.quality_monitor_job, regions=regions, run_time=RUN_TIME)
     return replay(raw_readings(spark, data_dir), "row_id", job)
 
@@ -54,5 +60,5 @@ def stream_stuck_meters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_linear_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving readings scored by their home's deployed linear model, on features built as they come."""
-    job = partial(arrivals.linear_scoring_job, models=read_table(spark, data_dir, "deployed_linear"))
+    job = partial(arrivals.linear_scoring_job, models=deployed_linear(spark, data_dir))
     return replay(meter_readings(spark, data_dir), "row_id", job)

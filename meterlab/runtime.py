@@ -81,7 +81,7 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def collect_summary(df: DataFrame, max_rows: int) -> pa.Table:
     """Collect a summary whose size is bounded by design, and fail if it has more than ``max_rows`` rows."""
-    table = df.coalesce(1).limit(max_rows + 1).toArrow()
+    table = df.limit(max_rows + 1).toArrow()
     if table.num_rows > max_rows:
         raise ValueError(f"Expected a summary of at most {max_rows} rows.")
     return table

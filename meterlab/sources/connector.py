@@ -94,8 +94,8 @@ def fetch_feeds(
 
     fetched_at = f"TIMESTAMP_NTZ '{datetime.now().isoformat(' ')}'"
     answers = (
-        feeds.repartition(task_count(spark), "feed_url")
-        .dropDuplicates(["feed_url"])
+        feeds.dropDuplicates(["feed_url"])
+        .repartition(task_count(spark))
         .mapInArrow(fetch, "feed_url STRING, http_status INT, body STRING")
     )
     return materialize(

@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterlab.frames import derive, quoted
 from meterlab.operators.ordering import order_series
-from meterlab.operators.series import Series, derive, quoted
+from meterlab.operators.series import Series
 from meterlab.runtime import materialize, spread
 from meterlab.schemas import FEED_MEMBERS, TEXT_COLUMNS
 

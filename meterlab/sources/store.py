@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlab.operators.series import derive
+from meterlab.frames import columns_ddl, derive
 
 # A keyed table is rewritten in one piece once it has this many parts, which keeps reads short.
 MAX_PARTS = 32
@@ -23,7 +23,11 @@ PART_NAME = re.compile(r"(?P<version>\d+)-(?P<kind>full|delta)-\w+")
 
 # With these, any text survives a round trip: padding, quotes, line breaks, and empty as against null.
 CSV = {"header": "true", "escape": '"', "lineSep": "\n"}
-WRITE_OPTIONS = {"parquet": {}, "csv": CSV | {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}}
+WRITE_OPTIONS = {
+    "csv": CSV | {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"},
+    # One tree can take many megabytes, so the writer must check its buffers from the first row on.
+    "parquet": {"parquet.page.size.row.check.min": "1"},
+}
 READ_OPTIONS = {"parquet": {}, "csv": CSV | {"multiLine": "true", "nullValue": "\0"}}
 
 
@@ -55,8 +59,17 @@ class Store:
     @classmethod
     def like(cls, df: DataFrame, path: str, key: Sequence[str] = (), format: str = "parquet") -> Store:
         """The table at ``path`` with the columns of ``df``."""
-        schema = ", ".join(f"`{name}` {data_type}" for name, data_type in df.dtypes)
-        return cls(df.sparkSession, path, schema, key, format)
+        return cls(df.sparkSession, path, columns_ddl(df), key, format)
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Store:
+        """An existing Parquet table, with the columns and key of its latest write."""
+        parts = cls(spark, path, schema="").parts()
+        if not parts:
+            raise FileNotFoundError(f"No finished write under {path}.")
+        latest = spark.read.parquet(parts[0].path)
+        key = latest.schema["_version"].metadata["key"] if "_version" in latest.columns else ()
+        return cls.like(latest.drop("_version"), path, key)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those from just before version ``before``. A new table is empty."""
@@ -113,7 +126,7 @@ class Store:
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         if self.key:
-            rows = derive(rows, _version=f"{version}L")
+            rows = derive(rows, _version=f"{version}L").withMetadata("_version", {"key": list(self.key)})
         writer = rows.write.format(self.format).options(**WRITE_OPTIONS[self.format])
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.save(f"{self.path}/{version:010d}-{kind}-{uuid.uuid4().hex[:8]}")

@@ -14,12 +14,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from meterlab.frames import derive, last_rows
 from meterlab.models.linear import predict_linear
 from meterlab.operators.energy import MIN_ZERO_RUN
 from meterlab.operators.features import HISTORY, linear_features
 from meterlab.operators.filters import filter_homes
 from meterlab.operators.records import usable_readings
-from meterlab.operators.series import Running, Series, derive, last_rows
+from meterlab.operators.series import Running, Series
 from meterlab.runtime import concurrently
 from meterlab.schemas import MEASURES, ROW_KEYS, WEATHER
 from meterlab.sources.store import Store
@@ -51,7 +52,8 @@ def stuck_meters_job(readings: DataFrame, output: str, run_length: int = MIN_ZER
             start_ts=f"min(ts) {run}",
             before_run=f"lag(energy, {run_length}) OVER ({{series}})",
         )
-        return runs.where(f"is_new AND zeros = {run_length} AND NOT before_run <=> 0D").selectExpr(*ROW_KEYS, "start_ts")
+        just_stuck = runs.where(f"is_new AND zeros = {run_length} AND NOT before_run <=> 0D")
+        return just_stuck.selectExpr(*ROW_KEYS, "start_ts")
 
     alerts = Store(readings.sparkSession, f"{output}/alerts", f"{ROW_SCHEMA}, start_ts TIMESTAMP_NTZ")
     return _following_homes(readings, output, run_length, emit, alerts)

@@ -59,7 +59,9 @@ def deliveries(table: DataFrame, order: str, count: int) -> list[DataFrame]:
 
 
 def replay(
-    table: DataFrame, order: str, build: Callable[[DataFrame, str], StreamJob], output: str | None = None, count: int = 3
+    table: DataFrame, order: str, build: Callable[
+        [DataFrame, str], StreamJob
+    ], output: str | None = None, count: int = 3
 ) -> DataFrame:
     """Backfill a job from an archived table, and return its main table.
 

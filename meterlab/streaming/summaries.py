@@ -11,12 +11,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from meterlab.frames import aggregate
 from meterlab.functions.status import is_faulty
 from meterlab.jobs.feeds import RECENCY, rejected, validated
 from meterlab.operators.daily import daily_consumption
 from meterlab.operators.features import attach_region
 from meterlab.operators.records import conform, parse_measures, parse_timestamps, usable_readings
-from meterlab.operators.series import aggregate
 from meterlab.runtime import concurrently, spread
 from meterlab.sources.envelope import feed_records
 from meterlab.sources.store import Store

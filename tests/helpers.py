@@ -11,18 +11,11 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from meterlab.queries import definitions, feeds, fleet, forest, linear, lstm, meters, raw, streams
+from meterlab.queries import definitions
 from meterlab.schemas import TABLES
 
 START = datetime(2023, 3, 6)
 
-QUERIES = {
-    name: function
-    for module in (feeds, fleet, forest, linear, lstm, meters, raw, streams)
-    for name, function in vars(module).items()
-    if getattr(function, "__module__", None) == module.__name__ and not name.startswith("_")
-}
-
 
 class Definitions:
     """Runs the plain SQL definitions in DuckDB over a folder of tables."""
@@ -111,6 +104,15 @@ def raw_home(home, n, seed=0, first_id=0):
     register = 1000 + np.cumsum(1 + 0.8 * np.sin(hours * np.pi / 12) + 0.1 * random.random(n))
     times = [START + timedelta(hours=int(hour)) for hour in hours]
     return [
-        (first_id + i, home, f"{ts:%d/%m/%Y}", f"{ts:%H:%M}", f"{register[i]:.3f}", f"{random.normal(20, 3):.1f}", "50", "OK")
+        (
+            first_id + i,
+            home,
+            f"{ts:%d/%m/%Y}",
+            f"{ts:%H:%M}",
+            f"{register[i]:.3f}",
+            f"{random.normal(20, 3):.1f}",
+            "50",
+            "OK",
+        )
         for i, ts in enumerate(times)
     ]

@@ -10,7 +10,17 @@ from meterlab.operators.features import LINEAR_FEATURES
 from meterlab.schemas import FEED_MEMBERS, TABLES
 from tests.helpers import START, arrow_table
 
-HOME_SIZES = {"HALL": 420, "a/b=1%": 130, "Unknown": 60, None: 70, "": 90, " a/b=1%": 30, "Åby's": 80, "one": 1, "dead": 80}
+HOME_SIZES = {
+    "HALL": 420,
+    "a/b=1%": 130,
+    "Unknown": 60,
+    None: 70,
+    "": 90,
+    " a/b=1%": 30,
+    "Åby's": 80,
+    "one": 1,
+    "dead": 80,
+}
 JUNK = (None, "", "N/A", "NaN", "inf", "25f", "1e999", "12 kWh", "-3", "999999", "１２", " 7. ", "1,234.5")
 BAD_DATES = (None, "", "31/02/2023", "17/05", "2023-03-04", "03/14/2023", " 9-MAR-23 ", "2023-14-03")
 BAD_TIMES = (None, "", "24:00", "noon", "12:00 am", "0:30 PM")
@@ -28,10 +38,14 @@ def write_tables(folder, empty=False):
         "raw_readings": records,
         "feed_responses": _responses(records),
         "home_regions": [("HALL", "Hills"), ("a/b=1%", "Plains"), ("", None), ("dead", "Plains"), ("absent", "Coast")],
-        "home_requests": [(home, name) for home in [*homes[:-3], "HALL", None, "hall", "dead"] for name in ("daily", "forest", "x")],
+        "home_requests": [
+            (home, name) for home in [*homes[:-3], "HALL", None, "hall", "dead"] for name in ("daily", "forest", "x")
+        ],
         "forest_settings": [("HALL", 100, None, 5, 2, "sqrt", None), ("absent", 300, 10, 10, 4, "log2", 0.7)],
         "deployed_linear": [_linear_model(dice, home) for home in homes[:-2]] + [("dead", [], [], 0.5)],
-        "deployed_trees": [_tree(dice, home, tree) for home in homes[:4] for tree in range(3)] + [_tree(dice, "dead", 0)],
+        "deployed_trees": [
+            _tree(dice, home, tree) for home in homes[:4] for tree in range(3)
+        ] + [_tree(dice, "dead", 0)],
     }
     for table in TABLES:
         pq.write_table(arrow_table([] if empty else rows[table], table), folder / f"{table}.parquet")
@@ -63,7 +77,9 @@ def _readings(dice):
 
 def _as_text(dice, reading):
     row_id, home, ts, *values, status = reading
-    date, time = _sometimes(dice, 0.04, BAD_DATES, f"{ts:%d/%m/%Y}"), _sometimes(dice, 0.04, BAD_TIMES, f"{ts:%H:%M:%S}")
+    date, time = _sometimes(dice, 0.04, BAD_DATES, f"{ts:%d/%m/%Y}"), _sometimes(
+        dice, 0.04, BAD_TIMES, f"{ts:%H:%M:%S}"
+    )
     texts = [None if value is None else _sometimes(dice, 0.05, JUNK, str(value)) for value in values]
     return (row_id, home, date, time, *texts, status)
 
@@ -77,7 +93,13 @@ def _responses(records):
     bodies += ['{"data": [1, null, {"Reading": 2.5}]}', "<html>", None, '{"data": []}', '{"Data": []}', bodies[0][:-9]]
     feeds = [0, 1, 0, 1, 2, 1, 3, 4, 3, 2]
     return [
-        (number, f"https://feed-{feed}.invalid", START + timedelta(days=number // 3), None if body is None else 200, body)
+        (
+            number,
+            f"https://feed-{feed}.invalid",
+            START + timedelta(days=number // 3),
+            None if body is None else 200,
+            body,
+        )
         for number, (feed, body) in enumerate(zip(feeds, bodies))
     ]
 
@@ -94,7 +116,11 @@ def _tree(dice, home, depth):
         place = len(nodes)
         nodes.append({"value": dice.random()})
         if levels:
-            split = {"feature": dice.randrange(4), "threshold": dice.uniform(-0.2, 1), "gain": dice.choice((0, dice.random()))}
+            split = {
+                "feature": dice.randrange(4),
+                "threshold": dice.uniform(-0.2, 1),
+                "gain": dice.choice((0, dice.random())),
+            }
             nodes[place] |= split | {"left": add(levels - 1), "right": add(levels - 1)}
         return place
 

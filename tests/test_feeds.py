@@ -64,8 +64,8 @@ def test_verdicts(spark):
 
 @pytest.mark.parametrize("strays", [[], ["3", "null", '"{\\"Reading\\": 1}"', '[{"Reading": 1}]']])
 def test_values_keep_their_json_text(spark, strays):
-    record = """{"Status": " a\\u00e9\\"Reading\\": 1} ", "Reading": 12345678.50, "Temperature" : -1e-3 , "Humidity": true,
-                 "Date": {"d": [1]}, "Time": null, "home number": "wrong case"}"""
+    record = """{"Status": " a\\u00e9\\"Reading\\": 1} ", "Reading": 12345678.50, "Temperature" : -1e-3 ,
+                 "Humidity": true, "Date": {"d": [1]}, "Time": null, "home number": "wrong case"}"""
     body = '{"data": [' + ", ".join([record, *strays]) + "]}"
     first, *others = feed_records(open_envelopes(responses(spark, body)), ["response_id"]).collect()
     assert first[1:] == (0, None, '{"d":[1]}', None, "12345678.50", "-1e-3", "true", ' aé"Reading": 1} ')
@@ -87,11 +87,17 @@ def test_the_connector_sends_configured_credentials_and_a_timeout(spark, monkeyp
     monkeypatch.setenv("METERLAB_FEED_PASSWORD", "not-a-secret")
 
     def echo(feed, headers, timeout):
-        return 200, json.dumps({"data": [{"Home Number": feed["feed_url"], "Status": headers["Authorization"], "Time": timeout}]})
+        return 200, json.dumps(
+            {"data": [{"Home Number": feed["feed_url"], "Status": headers["Authorization"], "Time": timeout}]}
+        )
 
-    found = sorted(read_feed(spark, ["https://b.invalid", "https://a.invalid", "https://b.invalid"], transport=echo).collect())
+    found = sorted(
+        read_feed(spark, ["https://b.invalid", "https://a.invalid", "https://b.invalid"], transport=echo).collect()
+    )
     header = "Basic " + base64.b64encode(b"meter:not-a-secret").decode()
-    assert [(row.home_raw, row.status, row.time_raw) for row in found] == [(f"https://{site}.invalid", header, "30") for site in "ab"]
+    assert [(row.home_raw, row.status, row.time_raw) for row in found] == [
+        (f"https://{site}.invalid", header, "30") for site in "ab"
+    ]
     assert "not-a-secret" not in repr(Credentials.configured(spark))
     with pytest.raises(FeedError, match="bad_status"):
         read_feed(spark, ["https://a.invalid"], transport=lambda *_: (401, '{"data": []}'))
@@ -103,7 +109,10 @@ def test_a_failing_feed_does_not_affect_the_others(spark, tmp_path):
     urls = [(tmp_path / name).as_uri() for name in ("good.json", "broken.json", "missing.json")]
     snapshot = fetch_snapshot(frame(spark, [(url,) for url in urls], "feed_url STRING"), f"{tmp_path}/out")
     assert [(row.feed_url, row.home_raw) for row in snapshot.collect()] == [(urls[0], "A")]
-    assert stored(tmp_path / "out/failed_feeds", "feed_url", "verdict") == [(urls[1], "bad_json"), (urls[2], "bad_status")]
+    assert stored(tmp_path / "out/failed_feeds", "feed_url", "verdict") == [
+        (urls[1], "bad_json"),
+        (urls[2], "bad_status"),
+    ]
 
 
 def test_ingesting_a_folder_again_adds_only_the_new_files(spark, tmp_path):
@@ -130,7 +139,10 @@ def test_merging_keeps_the_latest_correction_in_any_order_of_loads(spark, tmp_pa
     for number in (1, 0, 2, 0):
         piecewise = merge_responses(log.where(f"response_id = {number}"), f"{tmp_path}/pieces")
     assert_same_rows(piecewise, at_once)
-    assert [(row.ts.hour, row.reading, row.first_fetched_at.day, row.last_fetched_at.day) for row in sorted(at_once.collect())] == [
+    assert [
+        (row.ts.hour, row.reading, row.first_fetched_at.day, row.last_fetched_at.day)
+        for row in sorted(at_once.collect())
+    ] == [
         (1, 1, 6, 6),
         (2, None, 6, 8),
         (3, 3, 7, 7),
@@ -139,7 +151,9 @@ def test_merging_keeps_the_latest_correction_in_any_order_of_loads(spark, tmp_pa
 
 
 def test_the_profile_uses_the_newest_accepted_response_and_lists_dead_feeds(spark, tmp_path):
-    log = responses(spark, envelope(("A", "1:00", 1), ("A", "2:00", 9)), envelope(("A", "1:00", 1), ("A", "2:00", 3)), "")
+    log = responses(
+        spark, envelope(("A", "1:00", 1), ("A", "2:00", 9)), envelope(("A", "1:00", 1), ("A", "2:00", 3)), ""
+    )
     dead = frame(spark, [(9, "https://dead.invalid", START, 500, None)], "feed_responses")
     profile = refresh_profile(log.union(dead), str(tmp_path), datetime(2024, 1, 1))
     assert [row.daily_consumption for row in profile.collect()] == [2]

@@ -28,7 +28,13 @@ CANDIDATES = f"home_id STRING, candidate INT, {FOREST_SETTING}"
 def planted(n, seed=0):
     """The target is a step in the first feature and a little noise; the other features are of awkward kinds."""
     random = np.random.default_rng(seed)
-    columns = [random.random(n), 1000 + random.random(n), random.integers(0, 3, n), np.ones(n), random.normal(size=n).round(1)]
+    columns = [
+        random.random(n),
+        1000 + random.random(n),
+        random.integers(0, 3, n),
+        np.ones(n),
+        random.normal(size=n).round(1),
+    ]
     x = np.column_stack(columns).astype(np.float32).astype(float)
     return x, 5.0 * (x[:, 0] > 0.5) + random.normal(0, 0.3, n)
 
@@ -80,7 +86,12 @@ def check_tree(tree, x, y, counts):
 
     check(0, np.repeat(np.arange(len(y)), counts), 0)
     depths, sizes = zip(*leaves)
-    assert (tree.n_draws, tree.depth, tree.n_leaves, tree.smallest_leaf) == (sum(sizes), max(depths), len(sizes), min(sizes))
+    assert (tree.n_draws, tree.depth, tree.n_leaves, tree.smallest_leaf) == (
+        sum(sizes),
+        max(depths),
+        len(sizes),
+        min(sizes),
+    )
     assert len(tree.nodes) == 2 * len(leaves) - 1 and min(sizes) >= tree.min_leaf
 
 
@@ -94,7 +105,9 @@ def test_a_split_is_the_best_among_the_features_that_its_node_tried():
     for place, rows in pending:
         if links.feature[place] >= 0:
             order = FeatureOrders(5).tried(nodes["key"][[place]], 0, 5)[:, 0]
-            attempts = [[best_drop(x[rows, feature], y[rows], 2) for feature in pair] for pair in itertools.batched(order, 2)]
+            attempts = [
+                [best_drop(x[rows, feature], y[rows], 2) for feature in pair] for pair in itertools.batched(order, 2)
+            ]
             drops = next(found for attempt in attempts if (found := [drop for drop in attempt if drop is not None]))
             assert nodes["gain"][place] == approx(max(drops), rel=1e-5)
             left = x[rows, links.feature[place]] <= links.threshold[place]
@@ -117,7 +130,9 @@ def test_forests_of_ordinary_homes(spark):
     fitted = fit_forest(samples(spark, **homes, unconfigured=planted(9)), NAMES, settings)
     trees = fitted.withColumn("seed", F.expr("xxhash64(42L, home_id)")).collect()
     draws = {"A": 90, "B": 29, "flat": 16}
-    assert sorted((t.home_id, t.tree, t.n_draws) for t in trees) == [(s[0], i, draws[s[0]]) for s in chosen for i in range(s[1])]
+    assert sorted((t.home_id, t.tree, t.n_draws) for t in trees) == [
+        (s[0], i, draws[s[0]]) for s in chosen for i in range(s[1])
+    ]
     for tree in trees:
         if tree.home_id == "flat":
             assert tree.n_leaves == 1
@@ -128,14 +143,21 @@ def test_forests_of_ordinary_homes(spark):
 
 def test_forests_of_homes_too_large_for_a_task_are_exact_too(spark, split_above):
     split_above(120)
-    homes = {"A": planted(260), "stump": planted(300, 1), "flat": (planted(130)[0], np.ones(130)), "thin": planted(125, 2)}
+    homes = {
+        "A": planted(260),
+        "stump": planted(300, 1),
+        "flat": (planted(130)[0], np.ones(130)),
+        "thin": planted(125, 2),
+    }
     chosen = [(home, 3, 1 if home == "stump" else 3, 10, 4, "sqrt", 0.7 if home == "thin" else None) for home in homes]
     fitted = fit_forest(samples(spark, **homes), NAMES, frame(spark, chosen, "forest_settings"))
     trees = fitted.withColumn("key", F.expr("xxhash64(xxhash64(42L, home_id), tree)")).collect()
     assert sorted((tree.home_id, tree.tree) for tree in trees) == sorted(itertools.product(homes, range(3)))
     size = 120 // BLOCKS_PER_LIMIT
     for tree in trees:
-        blocks = [block_draws(tree.key, tree.n_train, tree.n_draws, size, block) for block in range(-(-tree.n_train // size))]
+        blocks = [
+            block_draws(tree.key, tree.n_train, tree.n_draws, size, block) for block in range(-(-tree.n_train // size))
+        ]
         check_tree(tree, *homes[tree.home_id], np.concatenate(blocks))
 
 
@@ -147,7 +169,9 @@ def test_a_forest_does_not_depend_on_partitioning_or_other_homes(spark):
 
 
 def test_scoring_in_blocks_matches_a_walk_of_each_tree(spark, split_above):
-    trees = fit_forest(samples(spark, A=planted(200)), NAMES, frame(spark, [("A", 20, None, 5, 2, "sqrt", None)], "forest_settings"))
+    trees = fit_forest(
+        samples(spark, A=planted(200)), NAMES, frame(spark, [("A", 20, None, 5, 2, "sqrt", None)], "forest_settings")
+    )
     x, y = planted(70, 5)
     split_above(80)
     scored = pandas_of(predict_forest(samples(spark, A=(x[:, ::-1], y), B=(x, y)), trees, NAMES[::-1]), "row_id")
@@ -158,7 +182,11 @@ def test_scoring_in_blocks_matches_a_walk_of_each_tree(spark, split_above):
 
 def test_sharing_trees_between_candidates_changes_no_score(spark):
     train = samples(spark, A=planted(90))
-    family = [("A", 1, 24, None, 5, 2, "sqrt", 0.8), ("A", 2, 9, 2, 5, 2, "log2", 0.8), ("A", 3, 24, None, 30, 2, "sqrt", 0.8)]
+    family = [
+        ("A", 1, 24, None, 5, 2, "sqrt", 0.8),
+        ("A", 2, 9, 2, 5, 2, "log2", 0.8),
+        ("A", 3, 24, None, 30, 2, "sqrt", 0.8),
+    ]
     together = sorted(cross_validate(train, NAMES, frame(spark, family, CANDIDATES)).collect())
     for candidate, shared in zip(family[1:], together[1:]):
         assert cross_validate(train, NAMES, frame(spark, [candidate], CANDIDATES)).first().fold_r2 == shared.fold_r2
@@ -169,7 +197,10 @@ def test_sharing_trees_between_candidates_changes_no_score(spark):
 def test_cross_validation_never_learns_from_the_held_fold(spark, split_above):
     """Each fold has its own level, which no other fold reveals. The larger home takes the route of split homes."""
     split_above(100)
-    homes = {home: (planted(n)[0], np.repeat([0.0, 10, 0], n // 3) + planted(n)[1] / 50) for home, n in (("A", 60), ("B", 180))}
+    homes = {
+        home: (planted(n)[0], np.repeat([0.0, 10, 0], n // 3) + planted(n)[1] / 50)
+        for home, n in (("A", 60), ("B", 180))
+    }
     candidates = frame(spark, [(home, 1, 3, 1, 5, 2, "sqrt", None) for home in homes], CANDIDATES)
     scores = cross_validate(samples(spark, **homes), NAMES, candidates).collect()
     assert len(scores) == 2
@@ -209,7 +240,9 @@ def test_permutation_importance_matches_shuffling_by_hand(spark, split_above, li
     trees = fit_forest(samples(spark, A=planted(100)), NAMES, settings).checkpoint()
     x, y = planted(25, 3)
     test, nodes = samples(spark, A=(x, y)), [tree.nodes for tree in trees.collect()]
-    orders = [[row.row_id for row in test.orderBy(F.expr(f"xxhash64(42L, {repeat}, row_id)")).collect()] for repeat in (1, 2)]
+    orders = [
+        [row.row_id for row in test.orderBy(F.expr(f"xxhash64(42L, {repeat}, row_id)")).collect()] for repeat in (1, 2)
+    ]
 
     def score(rows):
         return errors(y, [np.mean([walk(tree, row) for tree in nodes]) for row in rows]).r2
@@ -226,7 +259,9 @@ def test_deployed_forests_permutation_starts_from_their_test_score(spark, data_d
     wanted = expected("model_comparison").query("model == 'forest'").set_index("home_id")
     found = forest.permutation_importance(spark, data_dir).collect()
     assert len(found) == 15 * len(wanted)
-    assert all((row.n_test, row.base_r2) == (wanted.n_test[row.home_id], approx(wanted.r2[row.home_id])) for row in found)
+    assert all(
+        (row.n_test, row.base_r2) == (wanted.n_test[row.home_id], approx(wanted.r2[row.home_id])) for row in found
+    )
 
 
 def test_the_tuned_forests_report_reproduces_their_metrics(spark, data_dir, expected):
@@ -236,7 +271,9 @@ def test_the_tuned_forests_report_reproduces_their_metrics(spark, data_dir, expe
     assert sorted(report.row_id) == sorted(table[table.split == "test"].row_id)
     assert {row.home_id for row in metrics} == set(table.home_id)
     for row in metrics:
-        train, rows = table[(table.home_id == row.home_id) & (table.split == "train")].energy, report[report.home_id == row.home_id]
+        train, rows = table[(table.home_id == row.home_id) & (table.split == "train")].energy, report[
+            report.home_id == row.home_id
+        ]
         assert [row.mae, row.rmse, row.r2] == approx(list(errors(rows.actual, rows.predicted)))
         assert row.baseline_rmse == approx(errors(rows.actual, train.mean()).rmse)
         assert rows.predicted.between(train.min() - 1e-9, train.max() + 1e-9).all()

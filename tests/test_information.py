@@ -23,7 +23,9 @@ def all_pairs_estimate(u, v, random):
 
 def estimates(spark, y, **features):
     rows = [("A", i, [values[i] for values in features.values()], y[i]) for i in range(len(y))]
-    df = frame(spark, [*rows, ("tiny", -1, rows[0][2], 1.0)], "home_id STRING, row_id BIGINT, x ARRAY<DOUBLE>, y DOUBLE")
+    df = frame(
+        spark, [*rows, ("tiny", -1, rows[0][2], 1.0)], "home_id STRING, row_id BIGINT, x ARRAY<DOUBLE>, y DOUBLE"
+    )
     found = mutual_information(df, list(features)).collect()
     assert {(row.home_id, row.n_rows) for row in found} == {("A", len(y)), ("tiny", 1)}
     assert all(row.mutual_info == 0 for row in found if row.home_id == "tiny")
@@ -33,7 +35,9 @@ def estimates(spark, y, **features):
 @pytest.mark.parametrize("levels", [(2, 2), (2, 10**6), (10**6, 5), (10**6, 10**6), (1, 1)])
 def test_nearest_distances_are_exact_however_many_values_tie(levels):
     random = np.random.default_rng(0)
-    points = np.array([random.integers(0, count, 700) / count for count in levels]) + 1e-10 * random.normal(size=(2, 700))
+    points = np.array(
+        [random.integers(0, count, 700) / count for count in levels]
+    ) + 1e-10 * random.normal(size=(2, 700))
     queries = np.hstack([points, random.normal(size=(2, 30))])
     distances = np.abs(queries[:, :, None] - points[:, None]).max(axis=0)
     assert (np.sort(nearest_distances(points, queries, 4)) == np.sort(distances)[:, :4]).all()
@@ -50,7 +54,11 @@ def test_correlated_gaussians_have_their_known_information(spark):
 def test_estimates_match_all_pairs_whether_or_not_the_home_is_split(spark, split_above, limit):
     random = np.random.default_rng(2)
     y = random.normal(size=600)
-    features = {"smooth": 50 * np.sin(y) + 10 * random.normal(size=600), "flag": 1.0 * (y > 0.3), "constant": np.full(600, 7.0)}
+    features = {
+        "smooth": 50 * np.sin(y) + 10 * random.normal(size=600),
+        "flag": 1.0 * (y > 0.3),
+        "constant": np.full(600, 7.0),
+    }
     split_above(limit)
     found = estimates(spark, y, **features)
     assert found["smooth"] == approx(all_pairs_estimate(features["smooth"], y, random), abs=1e-8)

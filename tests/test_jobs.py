@@ -12,7 +12,7 @@ from meterlab.jobs.lstm import SequenceStores
 from meterlab.plans.cleaning import typed_records
 from meterlab.schemas import FEED_MEMBERS, TABLES
 from meterlab.sources.store import Store
-from tests.helpers import arrow_table, frame, raw_home, stored
+from tests.helpers import arrow_table, assert_same_rows, frame, raw_home, stored
 
 
 def write(folder, name, rows, table="raw_readings", without=()):
@@ -25,9 +25,26 @@ def run(job, source, output, *options):
 
 
 def test_daily_job_from_a_json_response(spark, tmp_path):
-    records = [*raw_home("A", 48), *raw_home("B", 1), *raw_home("unasked", 5), (0, "A", "junk", "1:00", "5", None, None, None)]
+    records = [
+        *raw_home("A", 48),
+        *raw_home("B", 1),
+        *raw_home("unasked", 5),
+        (0, "A", "junk", "1:00", "5", None, None, None),
+    ]
     (tmp_path / "feed.json").write_text(json.dumps({"data": [dict(zip(FEED_MEMBERS, row[1:])) for row in records]}))
-    run("daily", tmp_path / "feed.json", tmp_path, "--format", "json", "--homes", "A", "B", "C", "--run-time", "2024-02-01")
+    run(
+        "daily",
+        tmp_path / "feed.json",
+        tmp_path,
+        "--format",
+        "json",
+        "--homes",
+        "A",
+        "B",
+        "C",
+        "--run-time",
+        "2024-02-01",
+    )
     assert stored(tmp_path / "profile", "home_id", "span_days") == [("A", 1), ("A", 1)]
     assert stored(tmp_path / "missing_homes", "home_id", "reason") == [("B", "no_valid_days"), ("C", "no_readings")]
     assert stored(tmp_path / "run_report", "rows_fetched", "failed_timestamps") == [(55, 1)]
@@ -43,7 +60,13 @@ def test_a_rejected_response_stops_a_job_before_it_writes(spark, tmp_path, statu
 
 def test_linear_job_without_weather_columns(spark, tmp_path):
     rows = [*raw_home("A", 74), *raw_home("short", 73, first_id=100)]
-    run("linear", write(tmp_path, "raw", rows, without=["temperature_raw", "humidity_raw"]), tmp_path, "--fill-scope", "home")
+    run(
+        "linear",
+        write(tmp_path, "raw", rows, without=["temperature_raw", "humidity_raw"]),
+        tmp_path,
+        "--fill-scope",
+        "home",
+    )
     assert stored(tmp_path / "metrics", "home_id", "n_train", "n_test") == [("A", 40, 10)]
     assert stored(tmp_path / "predictions", "sample_no") == list(zip(range(10)))
     assert stored(tmp_path / "run_report", "homes_trained") == [(1,)]
@@ -53,7 +76,16 @@ def test_forest_job_writes_models_reports_and_importances(spark, tmp_path):
     rows = [*raw_home("A", 120), *raw_home("short", 30, first_id=200), *raw_home("unasked", 80, first_id=300)]
     regions = write(tmp_path, "regions", [("A", "Hills"), ("short", "Coast")], "home_regions")
     requests = write(tmp_path, "lists", [("A", "forest"), ("short", "forest"), ("unasked", "daily")], "home_requests")
-    run("forest", write(tmp_path, "raw", rows, without=["status"]), tmp_path, "--regions", regions, "--requests", requests, "--causal")
+    run(
+        "forest",
+        write(tmp_path, "raw", rows, without=["status"]),
+        tmp_path,
+        "--regions",
+        regions,
+        "--requests",
+        requests,
+        "--causal",
+    )
 
     ((n_trees, r2),) = stored(tmp_path / "metrics", "n_trees", "r2")
     assert r2 > 0.9
@@ -65,7 +97,9 @@ def test_forest_job_writes_models_reports_and_importances(spark, tmp_path):
 
 
 def test_refitting_replaces_all_trees_of_a_home_and_no_others(spark, tmp_path):
-    readings = typed_records(frame(spark, [*raw_home("A", 80), *raw_home("B", 80, first_id=100)], "raw_readings")).checkpoint()
+    readings = typed_records(
+        frame(spark, [*raw_home("A", 80), *raw_home("B", 80, first_id=100)], "raw_readings")
+    ).checkpoint()
     for sizes in ({"A": 5, "B": 3}, {"A": 2, "gone": 2}):
         settings = frame(spark, [(home, n, 3, 5, 2, "sqrt", None) for home, n in sizes.items()], "forest_settings")
         refit_forests(readings, settings, str(tmp_path))
@@ -91,11 +125,19 @@ def test_sequence_job_keeps_other_homes_and_forecasts_from_the_store(spark, tmp_
 def test_conformed_and_quarantined_rows_add_up_and_can_be_streamed(spark, tmp_path):
     rows = [*raw_home("A", 3), (8, None, "1/1/23", "", "1", "", "", ""), (9, "A", "2024-14-03", "", "x", "", "", "")]
     run("conform", write(tmp_path, "raw", rows), tmp_path)
-    assert stored(tmp_path / "quarantine", "row_id", "reading_raw", "reason") == [(8, "1", "no_home"), (9, "x", "bad_date")]
+    assert stored(tmp_path / "quarantine", "row_id", "reading_raw", "reason") == [
+        (8, "1", "no_home"),
+        (9, "x", "bad_date"),
+    ]
     run("stream-state", f"{tmp_path}/readings/*", tmp_path / "live")
     assert stored(tmp_path / "live/home_state", "home_id", "n_readings") == [("A", 3)]
 
 
+def test_any_query_can_be_published(spark, data_dir, expected, tmp_path):
+    run("query", data_dir, tmp_path, "--name", "home_counts")
+    assert_same_rows(Store.open(spark, str(tmp_path)).read(), expected.arrow("home_counts"))
+
+
 def test_every_job_explains_itself(capsys):
     for handler, _, _ in COMMANDS:
         with pytest.raises(SystemExit, match="0"):

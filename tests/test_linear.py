@@ -53,7 +53,9 @@ def test_identical_features_share_their_weight_and_a_constant_gets_none(spark):
 def test_an_ill_conditioned_fit_survives_being_merged_from_many_partitions(spark):
     random = np.random.default_rng(0)
     a = 1e4 + random.normal(size=30_000)
-    table = pd.DataFrame({"home_id": "A", "a": a, "b": a + 2e-5 * random.normal(size=len(a)), "energy": random.normal(size=len(a))})
+    table = pd.DataFrame(
+        {"home_id": "A", "a": a, "b": a + 2e-5 * random.normal(size=len(a)), "energy": random.normal(size=len(a))}
+    )
     model = fit_linear(spark.createDataFrame(table).repartition(2), ["a", "b"]).first()
     assert model.n_train == len(table)
     assert model.coefficients == approx(list(least_squares(table, ["a", "b"])[0]), rel=1e-6)

@@ -6,7 +6,7 @@ import pytest
 from pytest import approx
 
 from meterlab import operators as op
-from meterlab.operators.series import derive
+from meterlab.frames import derive
 from tests.helpers import by_home, frame, hourly
 
 GAPPY = {"A": [None, 1, None], "B": [None, None], "C": [None, 7]}
@@ -34,7 +34,11 @@ def test_a_home_needs_74_readings_for_50_complete_rows(spark):
 
 
 def test_fills_within_a_home(spark):
-    assert by_home(op.fill_within_home(hourly(spark, **GAPPY), ["energy"])) == {"A": [1, 1, 1], "B": [None] * 2, "C": [7, 7]}
+    assert by_home(op.fill_within_home(hourly(spark, **GAPPY), ["energy"])) == {
+        "A": [1, 1, 1],
+        "B": [None] * 2,
+        "C": [7, 7],
+    }
 
 
 def test_fills_across_homes_carry_past_empty_homes(spark):
@@ -116,7 +120,9 @@ def test_a_day_needs_a_moving_register_and_a_month_up_to_october(spark):
     days = {(1, 1): [10, 14, 12], (1, 2): [20], (11, 1): [30, 40]}
     rows = [(0, "A", datetime(2023, *day, hour), v, 5, None, "OK") for day in days for hour, v in enumerate(days[day])]
     daily = op.filter_months(op.daily_consumption(frame(spark, rows, "meter_readings")))
-    assert op.filter_consumption(daily, "daily_consumption", False).collect() == [("A", date(2023, 1, 1), 3, 4, 5, None)]
+    assert op.filter_consumption(daily, "daily_consumption", False).collect() == [
+        ("A", date(2023, 1, 1), 3, 4, 5, None)
+    ]
 
 
 def test_dense_homes_are_binned_from_their_own_first_day(spark):

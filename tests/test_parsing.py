@@ -21,7 +21,10 @@ def parsed(spark, pairs, **options):
 
 
 def numbers(spark, texts, column):
-    return [row[1] for row in sorted(frame(spark, list(enumerate(texts)), "n INT, text STRING").select("n", column).collect())]
+    return [
+        row[1]
+        for row in sorted(frame(spark, list(enumerate(texts)), "n INT, text STRING").select("n", column).collect())
+    ]
 
 
 def slow_timestamp(date, time):
@@ -72,18 +75,58 @@ def test_iso_dates_never_swap_and_date_only_can_be_refused(spark):
 
 def test_random_timestamps_match_a_slow_parser(spark):
     dice = random.Random(1)
-    fields = ["1", "02", "12", "13", "29", "31", "0", "2024", "2023", "0000", "123", "Feb", "mAy", "sept", "June", "", "１"]
+    fields = [
+        "1",
+        "02",
+        "12",
+        "13",
+        "29",
+        "31",
+        "0",
+        "2024",
+        "2023",
+        "0000",
+        "123",
+        "Feb",
+        "mAy",
+        "sept",
+        "June",
+        "",
+        "１",
+    ]
     pairs = []
     for _ in range(4000):
         gap = dice.choice("//--.. _")
-        date = dice.choice(fields[:9]) + gap + dice.choice(fields) + dice.choice([gap] * 9 + ["/"]) + dice.choice(fields[:11])
-        parts = [dice.choice(["0", "7", "09", "12", "13", "23", "24"]), *dice.choices(["00", "07", "59", "60", "5"], k=dice.randrange(4))]
-        pairs.append((dice.choice(["", " "]) + date, ":".join(parts) + dice.choice(["", "", " ", "am", " PM", "  pm", "p"])))
+        date = dice.choice(fields[:9]) + gap + dice.choice(fields) + dice.choice(
+            [gap] * 9 + ["/"]
+        ) + dice.choice(fields[:11])
+        parts = [
+            dice.choice(["0", "7", "09", "12", "13", "23", "24"]),
+            *dice.choices(["00", "07", "59", "60", "5"], k=dice.randrange(4)),
+        ]
+        pairs.append(
+            (dice.choice(["", " "]) + date, ":".join(parts) + dice.choice(["", "", " ", "am", " PM", "  pm", "p"]))
+        )
     assert parsed(spark, pairs) == [slow_timestamp(*pair) for pair in pairs]
 
 
 def test_the_two_readings_of_a_number(spark):
-    texts = ["12.5 kWh", "-5.2", "1,234.5", ".5", "1e3", "N/A", "25f", " 7. ", "0x1p3", "\t4", "NaN", "1e999", "9" * 400, None]
+    texts = [
+        "12.5 kWh",
+        "-5.2",
+        "1,234.5",
+        ".5",
+        "1e3",
+        "N/A",
+        "25f",
+        " 7. ",
+        "0x1p3",
+        "\t4",
+        "NaN",
+        "1e999",
+        "9" * 400,
+        None,
+    ]
     assert numbers(spark, texts, first_number("text")) == [12.5, 5.2, 1, 5, 1, None, 25, 7, 0, 4, None, 1, None, None]
     assert numbers(spark, texts, strict_number("text")) == [None, -5.2, None, 0.5, 1000, None, None, 7, *[None] * 6]
     assert numbers(spark, ["-5.2 C", "- 5", "a-3-4", "−3"], first_number("text", signed=True)) == [-5.2, 5, -3, 3]
@@ -91,7 +134,29 @@ def test_the_two_readings_of_a_number(spark):
 
 def test_random_numbers_match_regular_expressions(spark):
     dice = random.Random(2)
-    pieces = ["1", "25", "0", "7", ".", ".", "-", "+", "e", "E", " ", "\t", "\n", "f", "d", "x", "p", ",", "５", "\x7f", "Infinity"]
+    pieces = [
+        "1",
+        "25",
+        "0",
+        "7",
+        ".",
+        ".",
+        "-",
+        "+",
+        "e",
+        "E",
+        " ",
+        "\t",
+        "\n",
+        "f",
+        "d",
+        "x",
+        "p",
+        ",",
+        "５",
+        "\x7f",
+        "Infinity",
+    ]
     texts = ["".join(dice.choices(pieces, k=dice.randrange(6))) for _ in range(6000)]
 
     def value(match):
@@ -99,7 +164,9 @@ def test_random_numbers_match_regular_expressions(spark):
 
     strict = [value(re.fullmatch(r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *", text, re.ASCII)) for text in texts]
     assert numbers(spark, texts, strict_number("text")) == strict
-    assert numbers(spark, texts, first_number("text")) == [value(re.search(r"[0-9]+(\.[0-9]+)?", text)) for text in texts]
+    assert numbers(spark, texts, first_number("text")) == [
+        value(re.search(r"[0-9]+(\.[0-9]+)?", text)) for text in texts
+    ]
 
 
 def test_conform_renames_members_and_adds_optional_columns(spark):

@@ -19,7 +19,12 @@ def skewed(spark):
     dice = random.Random(3)
     homes = ["hot"] * 200 + [None] * 100 + [f"home {number % 20}" for number in range(100)]
     rows = [
-        (number, home, START + timedelta(hours=0 if home == "hot" else dice.randrange(40)), dice.choice([None, dice.random()]))
+        (
+            number,
+            home,
+            START + timedelta(hours=0 if home == "hot" else dice.randrange(40)),
+            dice.choice([None, dice.random()]),
+        )
         for number, home in enumerate(homes)
     ]
     dice.shuffle(rows)
@@ -37,7 +42,9 @@ def every_kind_of_window(df):
     # The filter leaves some segments empty or with fewer rows than the look-back reaches.
     thinned = series.where("row_id NOT BETWEEN 30 AND 130 OR row_id IN (60, 100)")
     return thinned.look_back(
-        9, far="lag(row_id, 9) OVER ({series})", mean="avg(reading) OVER ({series} ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING)"
+        9,
+        far="lag(row_id, 9) OVER ({series})",
+        mean="avg(reading) OVER ({series} ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING)",
     )
 
 
@@ -52,7 +59,9 @@ def test_split_series_match_plain_windows(skewed, split_above):
 
 def test_no_task_gets_a_large_home_whole(skewed, split_above):
     split_above(50)
-    shares = meter_delta(skewed).groupBy("home_id", F.spark_partition_id()).agg(F.count("*").alias("n"), F.sum("energy"))
+    shares = meter_delta(skewed).groupBy("home_id", F.spark_partition_id()).agg(
+        F.count("*").alias("n"), F.sum("energy")
+    )
     assert max(row.n for row in shares.collect()) <= 50
 
 

@@ -8,7 +8,21 @@ from meterlab.sources.store import Store, publish, save_models, write_report
 from tests.helpers import frame
 
 SCHEMA = "home_id STRING, value DOUBLE"
-ODD_KEYS = ["a", "A", " a", "a ", "", "a/b=1%", 'say "x", y', "back\\slash", "two\nlines", "cr\r\nlf", "Åby", "#1", "007"]
+ODD_KEYS = [
+    "a",
+    "A",
+    " a",
+    "a ",
+    "",
+    "a/b=1%",
+    'say "x", y',
+    "back\\slash",
+    "two\nlines",
+    "cr\r\nlf",
+    "Åby",
+    "#1",
+    "007",
+]
 
 
 def rows(df):
@@ -19,6 +33,7 @@ def test_saving_replaces_all_rows_of_the_saved_homes_only(spark, tmp_path):
     save_models(frame(spark, [(key, value) for key in ODD_KEYS for value in (1, 2)], SCHEMA), str(tmp_path))
     stored = save_models(frame(spark, [("a", 9), ("new", 9)], SCHEMA), str(tmp_path))
     assert rows(stored) == sorted([("a", 9), ("new", 9), *((key, value) for key in ODD_KEYS[1:] for value in (1, 2))])
+    assert rows(Store.open(spark, str(tmp_path)).read()) == rows(stored)
 
 
 def test_publishing_replaces_the_table_and_deletes_nothing(spark, tmp_path):

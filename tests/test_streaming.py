@@ -59,7 +59,9 @@ def test_a_stop_between_state_and_output_loses_nothing(spark, odd_dir, tmp_path,
 
 
 def test_quality_counts_are_not_added_twice(spark, odd_dir, tmp_path):
-    build = partial(summaries.quality_monitor_job, regions=read_table(spark, odd_dir, "home_regions"), run_time=RUN_TIME)
+    build = partial(
+        summaries.quality_monitor_job, regions=read_table(spark, odd_dir, "home_regions"), run_time=RUN_TIME
+    )
     result = run_with_a_stop(read_table(spark, odd_dir, "raw_readings"), build, tmp_path)
     assert_same_rows(result, Definitions(odd_dir).arrow("stream_quality_monitor"))
 
@@ -67,6 +69,8 @@ def test_quality_counts_are_not_added_twice(spark, odd_dir, tmp_path):
 def test_every_response_is_landed_or_quarantined_once(spark, odd_dir, tmp_path):
     health = run_with_a_stop(read_table(spark, odd_dir, "feed_responses"), summaries.feed_ingest_job, tmp_path)
     verdicts, records = (Definitions(odd_dir)(name) for name in ("feed_validation", "feed_ingest_job"))
-    assert stored(tmp_path / "landing", "response_id", "record_no") == sorted(zip(records.response_id, records.record_no))
+    assert stored(tmp_path / "landing", "response_id", "record_no") == sorted(
+        zip(records.response_id, records.record_no)
+    )
     assert stored(tmp_path / "quarantine", "response_id") == sorted(zip(verdicts.query("verdict != 'ok'").response_id))
     assert sum(row.n_responses for row in health.collect()) == len(verdicts)

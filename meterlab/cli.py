@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterlab.jobs import feeds
 from meterlab.jobs.daily import run_daily
-from meterlab.jobs.forest import refit_forests, retune_forests, run_forest
+from meterlab.jobs.forest import ForestOptions, refit_forests, retune_forests, run_forest
 from meterlab.jobs.linear import linear_store, retrain_linear, run_linear
 from meterlab.jobs.lstm import SequenceStores, forecast_from_store, run_lstm
+from meterlab.plans.samples import TEMPERATURE_REGION, WEEKDAY_REGION
 from meterlab.queries.catalog import QUERIES
 from meterlab.runtime import build_session
 from meterlab.schemas import TABLES
@@ -45,6 +46,9 @@ OPTIONS = {
         "help": "whether gaps may be filled from other homes",
     },
     "--regions": {"required": True, "help": "Parquet table with each home's region"},
+    "--zero-runs": {"choices": ("leading", "all"), "default": "leading", "help": "which idle stretches to repair"},
+    "--temperature-region": {"default": TEMPERATURE_REGION, "help": "region that gets a temperature feature"},
+    "--weekday-region": {"default": WEEKDAY_REGION, "help": "region that gets a weekday feature"},
     "--causal": {"action": "store_true", "help": "keep the target out of the difference features"},
     "--settings": {"required": True, "help": "Parquet table with each home's forest setting"},
     "--linear-models": {"required": True, "help": "Parquet table with each home's linear model"},
@@ -55,6 +59,7 @@ OPTIONS = {
     "--max-files": {"type": int, "help": "most files per batch"},
     "--name": {"required": True, "choices": sorted(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
 }
+FOREST_OPTIONS = ("--fill-scope", "--zero-runs", "--temperature-region", "--weekday-region", "--causal")
 STREAM_OPTIONS = ("--every", "--max-files")
 
 Handler = Callable[[SparkSession, argparse.Namespace], object]
@@ -83,11 +88,12 @@ def linear(spark: SparkSession, args: argparse.Namespace) -> None:
     run_linear(_raw(spark, args), args.output, args.run_time, args.fill_scope)
 
 
-@command("--regions", "--requests", "--homes", "--run-time", "--fill-scope", "--causal", formats=tuple(FORMATS))
+@command("--regions", "--requests", "--homes", "--run-time", *FOREST_OPTIONS, formats=tuple(FORMATS))
 def forest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Tune, store, evaluate and explain one random forest per home, from raw records."""
-    regions, homes = read_parquet(spark, args.regions, "home_regions"), _homes(spark, args)
-    run_forest(_raw(spark, args), regions, args.output, homes, args.run_time, args.fill_scope, args.causal)
+    regions = read_parquet(spark, args.regions, "home_regions")
+    options = ForestOptions(args.fill_scope, args.zero_runs, args.temperature_region, args.weekday_region, args.causal)
+    run_forest(_raw(spark, args), regions, args.output, _homes(spark, args), args.run_time, options)
 
 
 @command("--models", "--scalers", "--run-time", formats=tuple(FORMATS))

@@ -14,8 +14,8 @@ UNSIGNED_NUMBER = r"[0-9]+(?:\.[0-9]+)?"
 
 def finite(number: str) -> Column:
     """The number itself, or null for NaN and infinity."""
-    # Spark orders NaN above infinity.
-    return F.expr(f"if(abs({number}) < double('inf'), {number}, NULL)")
+    # x - x is 0 for a finite x and NaN otherwise. With a comparison, Spark would evaluate ``number`` twice.
+    return F.expr(f"nanvl(({number}) - (({number}) - ({number})), NULL)")
 
 
 def first_number(text: str, signed: bool = False) -> Column:

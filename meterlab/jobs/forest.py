@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -17,32 +18,43 @@ from meterlab.operators.filters import filter_homes
 from meterlab.operators.records import conform
 from meterlab.plans.cleaning import forest_clean_energy, home_clean_energy
 from meterlab.plans.forests import ForestData, holdout_metrics
-from meterlab.plans.samples import causal_forest_samples, forest_samples, min_rows
+from meterlab.plans.samples import TEMPERATURE_REGION, WEEKDAY_REGION, causal_forest_samples, forest_samples, min_rows
 from meterlab.runtime import concurrently, materialize
 from meterlab.sources.store import publish, save_models, write_report
 
 
+@dataclass(frozen=True)
+class ForestOptions:
+    """The choices of a forest job; see `forest_clean_energy`, `forest_samples` and `tune_forest`."""
+
+    fill_scope: str = "table"
+    zero_runs: str = "leading"
+    temperature_region: str = TEMPERATURE_REGION
+    weekday_region: str = WEEKDAY_REGION
+    causal: bool = False
+    space: Space = field(default_factory=SEARCH_SPACE.copy)
+
+
 def run_forest(
     raw: DataFrame,
     regions: DataFrame,
     output: str,
     homes: DataFrame | None = None,
     run_time: datetime | None = None,
-    fill_scope: str = "table",
-    causal: bool = False,
-    space: Space = SEARCH_SPACE,
+    options: ForestOptions = ForestOptions(),
 ) -> DataFrame:
     """Tune a forest for each of ``homes`` and return its setting and hold-out errors.
 
     The store ``models`` gets each trained home's trees and setting in one write, and keeps those of
     other homes. ``metrics``, ``predictions``, ``skipped_homes``, ``run_report`` and the CSV report
-    ``importances`` are replaced. Unless ``causal``, two features contain the target, so the errors
-    understate those of a forecast.
+    ``importances`` are replaced. Unless ``options.causal``, two features contain the target, so the
+    errors understate those of a forecast.
     """
     spark = raw.sparkSession
-    cleaned = forest_clean_energy(raw, homes, run_time, fill_scope)
-    data = ForestData.of(forest_samples(cleaned, regions, causal=causal))
-    trees = materialize(tune_forest(data.train, data.features, space))
+    cleaned = forest_clean_energy(raw, homes, run_time, options.fill_scope, options.zero_runs)
+    samples = forest_samples(cleaned, regions, options.temperature_region, options.weekday_region, options.causal)
+    data = ForestData.of(samples)
+    trees = materialize(tune_forest(data.train, data.features, options.space))
 
     def write_results() -> DataFrame:
         predictions = materialize(data.predictions(trees))

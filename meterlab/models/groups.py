@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from operator import itemgetter
 
@@ -20,8 +21,7 @@ Batches = Iterator[pa.RecordBatch]
 Columns = dict[str, np.ndarray | pa.Array | list]
 
 SCORING_BLOCKS_PER_LIMIT = 4
-ROWS_PER_OUTPUT_BATCH = 10_000
-BYTES_PER_OUTPUT_BATCH = 8 << 20
+BYTES_PER_OUTPUT_BATCH = 2 << 20
 
 
 def whole_groups(df: DataFrame, keys: Sequence[str], waves: int | None = None) -> DataFrame:
@@ -58,18 +58,16 @@ def map_groups(
     arrow_schema = to_arrow_schema(result)
 
     def run(batches: Batches) -> Batches:
-        pending, rows, size = [], 0, 0
+        pending, size = [], 0
         for key, group in _groups(batches, keys):
             for columns in function(group):
-                length = len(next(iter(columns.values())))
-                labels = {name: pa.repeat(value, length) for name, value in zip(keys, key)}
-                pending.append(pa.RecordBatch.from_pydict(labels | columns, arrow_schema))
-                rows, size = rows + length, size + pending[-1].get_total_buffer_size()
-                if rows >= ROWS_PER_OUTPUT_BATCH or size >= BYTES_PER_OUTPUT_BATCH:
-                    yield pa.concat_batches(pending)
-                    pending, rows, size = [], 0, 0
+                pending.append((key, columns))
+                size += sum(map(_size, columns.values()))
+                if size >= BYTES_PER_OUTPUT_BATCH:
+                    yield _as_batch(pending, arrow_schema)
+                    pending, size = [], 0
         if pending:
-            yield pa.concat_batches(pending)
+            yield _as_batch(pending, arrow_schema)
 
     return df.sortWithinPartitions(*keys, *order).mapInArrow(run, result)
 
@@ -92,7 +90,7 @@ def map_blocks(
     def visit(batches: Batches) -> Iterable[Columns]:
         block = None
         for (is_visitor,), side in _groups(batches, ["_is_visitor"]):
-            if not is_visitor.as_py():
+            if not is_visitor:
                 block = pa.concat_batches(list(side))
             elif block is not None:
                 yield from function(block, side)
@@ -133,25 +131,44 @@ def matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
-def list_column(values: np.ndarray) -> pa.Array:
-    """A matrix as a column with one array per row."""
-    offsets = np.arange(len(values) + 1, dtype=np.int32) * values.shape[1]
-    return pa.ListArray.from_arrays(offsets, values.ravel())
-
-
 def records(batches: Batches) -> Iterator[dict]:
     """The rows of a stream as dictionaries."""
     return itertools.chain.from_iterable(batch.to_pylist() for batch in batches)
 
 
-def _groups(batches: Batches, keys: Sequence[str]) -> Iterator[tuple[tuple[pa.Scalar, ...], Batches]]:
-    def slices() -> Iterator[tuple[tuple[pa.Scalar, ...], pa.RecordBatch]]:
+def _groups(batches: Batches, keys: Sequence[str]) -> Iterator[tuple[tuple, Batches]]:
+    """Each run of rows with equal keys, which may span batches."""
+
+    def slices() -> Iterator[tuple[tuple, pa.RecordBatch]]:
         for batch in filter(len, batches):
-            columns = [batch[key] for key in keys]
-            codes = [column.dictionary_encode(null_encoding="encode").indices.to_numpy() for column in columns]
-            starts = np.flatnonzero(np.diff(codes).any(axis=0)) + 1
-            for start, stop in itertools.pairwise([0, *starts.tolist(), len(batch)]):
-                yield tuple(column[start] for column in columns), batch.slice(start, stop - start)
+            codes = [batch[key].dictionary_encode(null_encoding="encode").indices.to_numpy() for key in keys]
+            starts = np.flatnonzero(np.diff(codes, prepend=-1).any(axis=0))
+            values = zip(*(batch[key].take(starts).to_pylist() for key in keys))
+            for key, start, length in zip(values, starts, np.diff(starts, append=len(batch))):
+                yield key, batch.slice(start, length)
 
     for key, group in itertools.groupby(slices(), key=itemgetter(0)):
         yield key, map(itemgetter(1), group)
+
+
+def _as_batch(outputs: list[tuple[tuple, Columns]], schema: pa.Schema) -> pa.RecordBatch:
+    """The outputs of many groups as one batch; converting each on its own would cost more than a small fit."""
+    keys, columns = zip(*outputs)
+    owners = np.arange(len(keys)).repeat([len(next(iter(output.values()))) for output in columns])
+    arrays = [pa.array(values, field.type).take(owners) for values, field in zip(zip(*keys), schema)]
+    for field in list(schema)[len(arrays) :]:
+        parts = [output[field.name] for output in columns]
+        if isinstance(parts[0], pa.Array):
+            arrays.append(pa.concat_arrays(parts).cast(field.type))
+        elif isinstance(parts[0], np.ndarray):
+            arrays.append(pa.array(np.concatenate(parts), field.type))
+        else:
+            arrays.append(pa.array(list(itertools.chain.from_iterable(parts)), field.type))
+    return pa.record_batch(arrays, schema=schema)
+
+
+def _size(values: np.ndarray | pa.Array | list) -> int:
+    """Roughly the bytes of an output column."""
+    if not isinstance(values, list):
+        return values.nbytes
+    return sum(getattr(value, "nbytes", None) or sys.getsizeof(value) for value in values)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from meterlab.frames import derive, quoted
 from meterlab.functions.calendar import calendar_parts
-from meterlab.models.groups import Batches, Columns, list_column, map_groups, matrix
+from meterlab.models.groups import Batches, Columns, map_groups, matrix
 from meterlab.operators.features import HISTORY, LAGS, LINEAR_FEATURES, ROLLING_SIZES, feature_matrix, latest_history
 from meterlab.operators.series import Rows
 
@@ -49,11 +49,7 @@ def summarize(
 
     def reduce_group(batches: Batches) -> Iterator[Columns]:
         total = functools.reduce(_merge, map(of_batch, batches))
-        yield {
-            "count": [total.count],
-            "mean": list_column(total.mean[None]),
-            "factor": list_column(total.factor.reshape(1, -1)),
-        }
+        yield {"count": [total.count], "mean": [total.mean], "factor": [total.factor.ravel()]}
 
     points = feature_matrix(rows, features, target).where("y IS NOT NULL").selectExpr(*by, "x", "y")
     return map_groups(points, by, reduce_group, "count BIGINT, mean ARRAY<DOUBLE>, factor ARRAY<DOUBLE>")
@@ -76,7 +72,7 @@ def solve(summaries: DataFrame, features: Sequence[str] = LINEAR_FEATURES, by: S
         yield {
             "n_train": [count],
             "features": [names],
-            "coefficients": list_column(coefficients[None]),
+            "coefficients": [coefficients],
             "intercept": [mean[-1] - coefficients @ np.nan_to_num(mean[:-1])],
         }
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlab.frames import aggregate, derive
-from meterlab.models.groups import Batches, Columns, list_column, map_blocks, map_groups, matrix, whole_groups
+from meterlab.models.groups import Batches, Columns, map_blocks, map_groups, matrix, whole_groups
 from meterlab.models.lstm.network import Network
 from meterlab.runtime import materialize, max_group_rows, replicate
 
@@ -105,17 +105,16 @@ def _train(
     for epoch in range(len(losses), len(losses) + epochs):
         random = np.random.default_rng([seed, shard, epoch + 1])
         losses = [*losses, network.run_epoch(state, epoch * steps, x, y, random, buffers)]
-    kept = state[:1] if final else state.reshape(1, -1)
-    return {"n_sequences": [len(y)], "state": list_column(kept), "epoch_loss": [losses]}
+    return {"n_sequences": [len(y)], "state": [state[0] if final else state.ravel()], "epoch_loss": [losses]}
 
 
 def _average(batches: Batches) -> Iterator[Columns]:
     parts = pa.concat_batches(list(batches))
     sizes = parts["n_sequences"].to_numpy()
-    state, losses = (np.average(matrix(parts[name]), axis=0, weights=sizes)[None] for name in ("state", "epoch_loss"))
+    state, losses = (np.average(matrix(parts[name]), axis=0, weights=sizes) for name in ("state", "epoch_loss"))
     yield {
         "shards": [parts["shards"].to_numpy().sum()],
         "n_sequences": [sizes.sum()],
-        "state": list_column(state.astype(np.float32)),
-        "epoch_loss": list_column(losses),
+        "state": [state.astype(np.float32)],
+        "epoch_loss": [losses],
     }

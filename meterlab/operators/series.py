@@ -161,7 +161,11 @@ class Series:
 
     def join(self, table: DataFrame, on: str | list[str], how: str = "inner") -> Series:
         """Join a table that has a fixed number of rows per series, without moving the long series."""
-        long = None if self.long is None else self.long.join(F.broadcast(table.where(self.is_long)), on, how)
+        long = None
+        if self.long is not None:
+            table = materialize(table)
+            long = self.long.join(F.broadcast(table.where(self.is_long)), on, how)
+        # The hint stops Spark from broadcasting the rows instead, on the strength of a low size estimate.
         return replace(self, short=self.short.join(table.hint("shuffle_hash"), on, how), long=long)
 
     def prepend(self, rows: DataFrame) -> Series:

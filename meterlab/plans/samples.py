@@ -27,6 +27,9 @@ from meterlab.operators.series import Series
 # Fewest samples that a home needs for a model of each kind.
 MIN_SAMPLES = {"linear": 50, "forest": 50, "lstm": 100}
 
+# The regions in which use is expected to follow the temperature, and the working week.
+TEMPERATURE_REGION, WEEKDAY_REGION = "Hills", "Plains"
+
 CAUSAL_FEATURES = (*LINEAR_FEATURES, *(f"past_diff_{period}" for period in DIFF_PERIODS))
 SEQUENCE_FEATURES = ("energy", "temperature", "humidity")
 
@@ -60,8 +63,8 @@ def home_samples(cleaned: Series) -> Series:
 def forest_samples(
     cleaned: Series,
     regions: DataFrame,
-    temperature_region: str = "Hills",
-    weekday_region: str = "Plains",
+    temperature_region: str = TEMPERATURE_REGION,
+    weekday_region: str = WEEKDAY_REGION,
     causal: bool = False,
 ) -> ForestSamples:
     """The linear samples plus differences, region flags, two regional interactions and folds.

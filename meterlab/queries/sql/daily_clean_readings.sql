@@ -1,7 +1,8 @@
 -- Registers filled forward through the whole table and clamped to pooled fences.
 -- uses: parsed_records
 WITH filled AS (
-  SELECT *, coalesce(last_value(reading_first IGNORE NULLS) OVER (ORDER BY home_raw NULLS LAST, ts, row_id), 0) AS register
+  SELECT *,
+    coalesce(last_value(reading_first IGNORE NULLS) OVER (ORDER BY home_raw NULLS LAST, ts, row_id), 0) AS register
   FROM parsed_records
 ), fenced AS (
   SELECT *, quantile_cont(register, 0.25) OVER () AS q1,

@@ -7,5 +7,6 @@ WITH elements AS (
 )
 SELECT response_id, record_no, feed_url, fetched_at, record ->> '$."Home Number"' AS home_raw,
   record ->> '$.Date' AS date_raw, record ->> '$.Time' AS time_raw, record ->> '$.Reading' AS reading_raw,
-  record ->> '$.Temperature' AS temperature_raw, record ->> '$.Humidity' AS humidity_raw, record ->> '$.Status' AS status
+  record ->> '$.Temperature' AS temperature_raw, record ->> '$.Humidity' AS humidity_raw,
+  record ->> '$.Status' AS status
 FROM elements

@@ -3,7 +3,8 @@
 WITH filled AS (
   SELECT row_id, home_id, ts, is_faulty,
     coalesce(last_value(reading_strict IGNORE NULLS) OVER (PARTITION BY home_id ORDER BY ts, row_id),
-             last_value(reading_strict IGNORE NULLS) OVER (PARTITION BY home_id ORDER BY ts DESC, row_id DESC)) AS reading,
+             last_value(reading_strict IGNORE NULLS) OVER (PARTITION BY home_id ORDER BY ts DESC, row_id DESC))
+               AS reading,
     coalesce(last_value(temperature_strict IGNORE NULLS) OVER earlier,
              last_value(temperature_strict IGNORE NULLS) OVER later, 0) AS temperature,
     coalesce(last_value(humidity_strict IGNORE NULLS) OVER earlier,

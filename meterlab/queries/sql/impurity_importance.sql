@@ -1,7 +1,8 @@
 -- Each feature's mean share of a deployed tree's gain.
 -- uses: tree_nodes
 WITH splits AS (
-  SELECT *, gain / nullif(sum(gain) OVER (PARTITION BY home_id, tree), 0) AS share FROM tree_nodes WHERE feature IS NOT NULL
+  SELECT *, gain / nullif(sum(gain) OVER (PARTITION BY home_id, tree), 0) AS share
+  FROM tree_nodes WHERE feature IS NOT NULL
 ), used AS (
   SELECT home_id, feature, count(*) AS n, sum(share) AS total FROM splits GROUP BY ALL
 ), forests AS (

@@ -1,7 +1,8 @@
 -- Constant fills, register differences clamped to pooled fences, and no negative consumption.
 -- uses: parsed_records
 WITH filled AS (
-  SELECT row_id, home_id, if(ts_source = 'full', ts, TIMESTAMP '2024-02-01') AS ts, coalesce(reading_strict, 0) AS reading,
+  SELECT row_id, home_id, if(ts_source = 'full', ts, TIMESTAMP '2024-02-01') AS ts,
+    coalesce(reading_strict, 0) AS reading,
     coalesce(temperature_strict, 25) AS temperature, coalesce(humidity_strict, 50) AS humidity
   FROM parsed_records
 ), deltas AS (

@@ -3,5 +3,6 @@
 WITH starts AS (
   SELECT *, bool_and(energy = 0) OVER (PARTITION BY home_id ORDER BY seq) AS is_idle FROM meter_deltas
 )
-SELECT row_id, home_id, ts, if(is_idle AND count(*) FILTER (is_idle) OVER (PARTITION BY home_id) >= 10, NULL, energy) AS energy
+SELECT row_id, home_id, ts,
+  if(is_idle AND count(*) FILTER (is_idle) OVER (PARTITION BY home_id) >= 10, NULL, energy) AS energy
 FROM starts

@@ -10,6 +10,7 @@ WITH requests AS (
   UNION ALL SELECT 'forest', home_id FROM forest_clean_energy GROUP BY home_id HAVING count(*) >= 74
 )
 SELECT list_name, home_id,
-  CASE WHEN n IS NULL THEN 'no_readings' WHEN list_name = 'daily' THEN 'no_valid_days' ELSE 'too_few_rows' END AS reason,
+  CASE WHEN n IS NULL THEN 'no_readings' WHEN list_name = 'daily' THEN 'no_valid_days' ELSE 'too_few_rows' END
+    AS reason,
   coalesce(n, 0) AS n_records
 FROM requests LEFT JOIN sizes USING (list_name, home_id) ANTI JOIN served USING (list_name, home_id)

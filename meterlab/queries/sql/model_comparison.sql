@@ -10,6 +10,7 @@ WITH forecasts AS (
     var_pop(energy) AS variance
   FROM forecasts JOIN home_feature_table USING (row_id) WHERE split = 'test' GROUP BY ALL
 )
-SELECT home_id, model, n_test, mae, sqrt(mse) AS rmse, if(variance < 1e-12, (mse < 1e-12)::INT, 1 - mse / variance) AS r2,
+SELECT home_id, model, n_test, mae, sqrt(mse) AS rmse,
+  if(variance < 1e-12, (mse < 1e-12)::INT, 1 - mse / variance) AS r2,
   row_number() OVER (PARTITION BY home_id ORDER BY round(sqrt(mse), 9), model) = 1 AS is_best
 FROM errors

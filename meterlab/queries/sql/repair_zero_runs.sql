@@ -8,7 +8,8 @@ WITH islands AS (
   SELECT home_id, seq, energy FROM marked WHERE NOT masked
 ), bridged AS (
   SELECT m.row_id, m.home_id, m.ts, m.energy, m.masked,
-    if(masked, coalesce(a.energy + (b.energy - a.energy) * (m.seq - a.seq) / (b.seq - a.seq), a.energy, b.energy, 0), m.energy)
+    if(masked, coalesce(a.energy + (b.energy - a.energy) * (m.seq - a.seq)
+      / (b.seq - a.seq), a.energy, b.energy, 0), m.energy)
       AS repaired
   FROM marked m
   ASOF LEFT JOIN known a ON a.home_id = m.home_id AND a.seq < m.seq

@@ -11,8 +11,10 @@ WITH records AS (
   SELECT 'forest', count(*), count(*) FILTER (forest), count(*) FILTER (forest AND ts_source = 'fallback') FROM records
   UNION ALL SELECT 'lstm', count(*), count(*), count(*) FILTER (ts_source != 'full') FROM records
 ), cleaned(job, n_rows, n_homes, n_done) AS (
-  SELECT 'daily', count(*), count(DISTINCT home_id), (SELECT count(DISTINCT home_id) FROM daily_profile_job) FROM records
-  UNION ALL SELECT model, sum(n_rows)::BIGINT, count(*), count(*) FILTER (eligible) FROM training_eligibility GROUP BY model
+  SELECT 'daily', count(*), count(DISTINCT home_id), (SELECT count(DISTINCT home_id) FROM daily_profile_job)
+  FROM records
+  UNION ALL SELECT model, sum(n_rows)::BIGINT, count(*), count(*) FILTER (eligible)
+  FROM training_eligibility GROUP BY model
 )
 SELECT fetched.*, coalesce(n_rows, 0) AS rows_cleaned, coalesce(n_homes, 0) AS homes_cleaned,
   coalesce(n_done, 0) AS homes_done

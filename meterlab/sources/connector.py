@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import http.client
+import itertools
 import os
 import urllib.error
 import urllib.request
@@ -18,6 +19,7 @@ from meterlab.runtime import materialize, task_count
 from meterlab.sources.envelope import accepted_records
 
 TIMEOUT_SECONDS = 30
+ANSWERS_PER_BATCH = 32
 
 # Takes a feed's row, the request headers and the timeout; returns the HTTP status and the body.
 Transport = Callable[[dict, dict[str, str], float], tuple[int | None, str | None]]
@@ -88,9 +90,9 @@ def fetch_feeds(
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for feed in batch.to_pylist():
-                status, body = transport(feed, headers, timeout)
-                yield pa.record_batch([[feed["feed_url"]], [status], [body]], schema=answer)
+            for some_feeds in itertools.batched(batch.to_pylist(), ANSWERS_PER_BATCH):
+                rows = [(feed["feed_url"], *transport(feed, headers, timeout)) for feed in some_feeds]
+                yield pa.record_batch(list(zip(*rows)), schema=answer)
 
     fetched_at = f"TIMESTAMP_NTZ '{datetime.now().isoformat(' ')}'"
     answers = (

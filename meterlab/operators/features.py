@@ -134,8 +134,12 @@ def sequences(series: Series, columns: Sequence[str], length: int = HISTORY) ->
     The target ``y`` is the row's own value of the first column.
     """
     before = f"OVER ({{series}} ROWS BETWEEN {length} PRECEDING AND 1 PRECEDING)"
-    windowed = series.look_back(length, x=f"collect_list(array({', '.join(columns)})) {before}")
-    return derive(windowed.where(f"size(x) = {length}"), y=columns[0])
+    windowed = series.look_back(
+        length,
+        x=f"collect_list(array({', '.join(columns)})) {before}",
+        _is_complete=f"lag(true, {length}, false) OVER ({{series}})",
+    )
+    return derive(windowed.where("_is_complete").drop("_is_complete"), y=columns[0])
 
 
 def latest_history(df: DataFrame, columns: Sequence[str], length: int = HISTORY) -> DataFrame:

@@ -27,23 +27,24 @@ def select_quantiles(df: DataFrame, column: str, quantiles: dict[str, float], by
     further one divides the candidates by up to `CELLS_PER_PASS`.
     """
     values = df.selectExpr(*by, f"double({column}) AS _value").where("_value IS NOT NULL AND NOT isnan(_value)")
-    values = derive(values, _home_cell=FIRST_CELL)
+    values = derive(values, _first_cell=FIRST_CELL)
     spark = df.sparkSession
     limit, max_brackets = max_group_rows(spark), 4 * len(quantiles) * MAX_LONG_SERIES
-    target = [*by, "_home_cell", "_name", "_side", "_fraction", "_rank"]
+    target = [*by, "_first_cell", "_name", "_side", "_fraction", "_rank"]
 
+    # A quantile lies between two ranks. Each gets a bracket, the cell that holds it, until that is a single value.
     ranks = ", ".join(
         f"struct('{name}' AS _name, '{side}' AS _side, ({p}D * (_total - 1)) % 1 AS _fraction, "
         f"{side}({p}D * (_total - 1)) AS _rank)"
         for name, p in quantiles.items()
         for side in ("floor", "ceil")
     )
-    cells = _histogram(derive(values, _cell="_home_cell"), by)
-    cells = cells.selectExpr("*", "_cell AS _home_cell", f"inline(array({ranks}))")
+    cells = _histogram(derive(values, _cell="_first_cell"), by)
+    cells = cells.selectExpr("*", "_cell AS _first_cell", f"inline(array({ranks}))")
     brackets = collect_summary(_cell_of_rank(cells, target), max_brackets)
 
-    while brackets["_low"] != brackets["_high"]:
-        inside = join_summary(values, spark.createDataFrame(brackets), [*by, "_home_cell"])
+    while not brackets["_low"].equals(brackets["_high"]):
+        inside = join_summary(values, spark.createDataFrame(brackets), [*by, "_first_cell"])
         inside = inside.where("_value BETWEEN _low AND _high")
         finer = f"floor((_value - _low) / (_high - _low) * {CELLS_PER_PASS})"
         cells = _histogram(derive(inside, _cell=f"if(_count <= {limit} OR _low = _high, _value, {finer})"), target)

@@ -112,7 +112,9 @@ class Series:
         if too_long:
             is_long = f"{digest} IN ({', '.join(too_long)})"
             parts = df.where(f"NOT {is_long}"), df.where(is_long)
-            series = cls(*parts, tuple(keys), tuple(order), is_long, sum(too_long.values()))
+            # Unless they are the whole table, the long rows get set aside once rather than filtered out again.
+            is_everything = len(too_long) == len(longest) < MAX_LONG_SERIES
+            series = cls(*parts, tuple(keys), tuple(order), is_long, sum(too_long.values()), stored=is_everything)
         else:
             is_small = len(longest) < MAX_LONG_SERIES and sum(row.size for row in longest) <= limit
             series = cls(df, None, tuple(keys), tuple(order), is_small=is_small)
@@ -222,7 +224,7 @@ class Series:
         Write ``{series}`` for the partitioning and order: ``lag(x) OVER ({series})``.
         """
 
-        def evaluate(df: DataFrame, partition: Sequence[str], how: str = "inner") -> DataFrame:
+        def evaluate(df: DataFrame, partition: Sequence[str]) -> DataFrame:
             series = window(partition, self.order)
             return derive(df, **{name: text.format(series=series) for name, text in windows.items()})
 

@@ -42,10 +42,14 @@ def max_group_rows(spark: SparkSession) -> int:
 
 
 def task_count(spark: SparkSession, waves: int = 1) -> int:
-    """Partitions for a compute-heavy stage, which adaptive execution would otherwise size by bytes."""
+    """Partitions for a compute-heavy stage, which adaptive execution would otherwise size by bytes.
+
+    That is ``waves`` tasks per core, or the session's shuffle partitions if those are more. On a single
+    machine Spark's default of 200 would mostly start idle Python workers, so there it counts for less.
+    """
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cores = spark.sparkContext.defaultParallelism
-    return max(waves * cores, min(configured, 4 * waves * cores))
+    wanted = waves * spark.sparkContext.defaultParallelism
+    return max(wanted, min(configured, 4 * wanted) if _is_local(spark) else configured)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -60,7 +64,7 @@ def shared_folder(spark: SparkSession) -> str:
         if current is None or urlparse(configured).path.strip("./") not in current:
             context.setCheckpointDir(configured)
     elif current is None:
-        if not context.master.startswith("local"):
+        if not _is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         own_folder = tempfile.mkdtemp(prefix="meterlab-")
         atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
@@ -124,3 +128,7 @@ def replicate(df: DataFrame, copies: str, name: str, at_most: int | None = None)
         .selectExpr("*", f"explode(sequence(_first_copy, {last_copy})) AS {name}")
         .drop("_first_copy")
     )
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

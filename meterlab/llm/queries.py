@@ -1,0 +1,75 @@
+"""Ready-made corpus queries: each applies one operator to a whole table in a folder, and reports on every row."""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from meterlab.llm import bpe, warc
+from meterlab.llm.token_counts import PieceVocabulary, count_tokens
+from meterlab.llm.topk import quantize, top_k
+from meterlab.runtime import scratch_path, spread
+
+BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
+PIECE_MODEL = "piece_bpe_32k.model"
+CONTEXT_TOKENS = 4096
+
+
+def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Read ``<table>.parquet`` from a folder of tables."""
+    return spark.read.parquet(f"{data_dir}/{table}.parquet")
+
+
+def tokenizer_path(name: str, folder: str | None = None) -> str:
+    """A vocabulary file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
+    folder = folder or os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        raise ValueError(f"Set TOKENIZER_DIR to the folder that holds {name}.")
+    return os.path.join(folder, name)
+
+
+def held_out(folds: int) -> Column:
+    """Whether a document is in the one fold out of ``folds`` that no model learns from. A null id is not."""
+    return F.expr(f"crc32(binary(string(doc_id))) % {folds} <=> 2")
+
+
+def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 best matches, by quantised inner product, of every embedding whose id is divisible by 20."""
+    vectors = spread(read_table(spark, data_dir, "embeddings").select("vec_id", "embedding"))
+    vectors = vectors.select("vec_id", quantize(F.col("embedding"), 64).alias("vector"))
+    return top_k(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode and decode every document, with checksums of its ids and of the bytes that come back."""
+    vocabulary = bpe.ByteVocabulary.load(tokenizer_path(BYTE_RANKS, tokenizer_dir))
+    decoded = bpe.decode(bpe.encode(_texts(spark, data_dir), vocabulary, packed=True), vocabulary)
+    return decoded.selectExpr(
+        "doc_id", "n_tokens", "sha2(token_ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
+    )
+
+
+def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's token count, whether it exceeds the context, and how many of its characters fit."""
+    vocabulary = PieceVocabulary.load(tokenizer_path(PIECE_MODEL, tokenizer_dir))
+    return count_tokens(_texts(spark, data_dir), vocabulary, [CONTEXT_TOKENS]).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_tokens",
+        f"n_tokens > {CONTEXT_TOKENS} AS over_limit",
+        "fitting_chars[0] AS fitting_chars",
+    )
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, normalise the archives, and describe every record as it is read back by its index."""
+    folder = scratch_path(spark, "warc")
+    written = warc.write_archives(spread(read_table(spark, data_dir, "pages")), f"{folder}/written")
+    records = warc.read_archives(warc.normalise_archives(written, f"{folder}/indexed"))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))

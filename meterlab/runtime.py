@@ -52,7 +52,7 @@ def task_count(spark: SparkSession, waves: int = 1) -> int:
     return max(wanted, min(configured, 4 * wanted) if _is_local(spark) else configured)
 
 
-def shared_folder(spark: SparkSession) -> str:
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
     Only a local session may leave the setting out; it then gets a temporary folder.
@@ -74,12 +74,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh path in the shared folder."""
-    return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    return f"{ensure_checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it survives the loss of any executor."""
-    shared_folder(df.sparkSession)
+    ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint()
 
 
@@ -99,7 +99,7 @@ def lookup_table(df: DataFrame) -> DataFrame:
 
 def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Submit independent Spark actions side by side, so that one's small stages do not leave the cluster idle."""
-    shared_folder(spark)
+    ensure_checkpoint_dir(spark)
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

@@ -12,10 +12,10 @@ def test_scratch_paths_lie_under_the_configured_folder(spark):
     assert len(paths) == 2 and all(spark.conf.get("spark.checkpoint.dir") in path for path in paths)
 
 
-def test_a_cluster_must_name_its_shared_folder():
+def test_a_cluster_must_name_its_ensure_checkpoint_dir():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        runtime.shared_folder(cluster)
+        runtime.ensure_checkpoint_dir(cluster)
 
 
 def test_a_summary_beyond_its_bound_is_refused(spark):

@@ -94,3 +94,32 @@ def list_array(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
 def flat_lists(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The values and bounds of Arrow lists; null is empty."""
     return lists.flatten().to_numpy(zero_copy_only=False), bounds_of(lists.value_lengths().fill_null(0).to_numpy())
+
+
+def suffix_array(symbols: np.ndarray) -> np.ndarray:
+    """The start of every suffix of non-negative ``symbols``, in lexicographic order, by prefix doubling.
+
+    The first sort compares as many symbols as fit in one integer. Each later one doubles that length, and
+    takes only the suffixes that are still tied.
+    """
+    size = len(symbols)
+    bits = (int(symbols.max(initial=0)) + 1).bit_length()
+    known = 63 // bits
+    padded = np.concatenate([symbols.astype(np.int64) + 1, np.zeros(known, np.int64)])
+    keys = np.zeros(size, np.int64)
+    for ahead in range(known):
+        keys <<= bits
+        keys |= padded[ahead : ahead + size]
+
+    suffixes, slots = np.arange(size), np.arange(size)
+    ranks = np.zeros(size + 1, np.int64)
+    while len(slots):
+        order = np.argsort(keys)
+        tied = suffixes[slots] = suffixes[slots][order]
+        first = changes(keys[order])
+        ranks[tied] = np.maximum.accumulate(np.where(first, slots, 0)) + 1
+        still = np.flatnonzero(~(first & np.append(first[1:], True)))
+        slots, tied = slots[still], tied[still]
+        keys = ranks[tied] << 32 | ranks[np.minimum(tied + known, size)]
+        known *= 2
+    return suffixes

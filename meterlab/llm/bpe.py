@@ -1,29 +1,87 @@
 """Byte-level BPE encoding and decoding from a file of token ranks.
 
-A task splits a batch of texts into pieces, merges each distinct piece once in length-bucketed matrices,
-and gathers the ids of every text from those. Both directions are map-only, so they scale with the scan.
+A task splits a batch of texts into pieces and lays the distinct ones out in padded matrices, one per range of
+lengths. In each round every row merges its leftmost pair of lowest rank, found through a hash table of pairs,
+and the matrix is compacted. Both directions are map-only, so they scale with the scan.
 """
 
 from __future__ import annotations
 
 import base64
+import heapq
 import itertools
-from collections.abc import Iterable, Iterator, Mapping
+import os
+from collections.abc import Mapping, Sequence
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterlab.llm import arrays
-from meterlab.llm.merges import MergeTable
-from meterlab.llm.texts import Extension, annotate
+from meterlab.llm.texts import annotate
+from meterlab.runtime import spread
 
+RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 # The pre-tokeniser of GPT-2 style vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+NO_RANK = np.iinfo(np.int32).max
+# A matrix needs as many rounds as it is wide, so longer rows go through a heap, with the same result.
+MAX_WIDTH = 256
+MATRIX_CELLS = 1 << 17
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode and decode every document, with checksums of its ids and of the bytes that come back."""
+    vocabulary = ByteVocabulary.load(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE))
+    docs = spread(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text"))
+    return decode(encode(docs, vocabulary, packed=True), vocabulary).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def encode(docs: DataFrame, vocabulary: ByteVocabulary, packed: bool = False) -> DataFrame:
+    """Replace ``text`` by its ``token_ids`` and their number ``n_tokens``, without special tokens.
+
+    The ids are an ``array<int>``, or with ``packed`` a binary of little-endian unsigned 32-bit integers,
+    as training loaders read them. A null or empty text has no ids, malformed UTF-8 is read as U+FFFD, and a
+    text of any length is encoded whole. Every row, repeated or not, gives one row, and an empty table none.
+    Other columns pass through, nulls included, unless they have the name of a result.
+    """
+
+    def compute(batch: pa.RecordBatch) -> list:
+        id_lists = vocabulary.encode(batch["text"])
+        ids, bounds = arrays.flat_lists(id_lists)
+        return [arrays.binary_array(ids.astype("<u4"), bounds) if packed else id_lists, np.diff(bounds)]
+
+    added = f"token_ids {'binary' if packed else 'array<int>'}, n_tokens bigint"
+    return annotate(docs, {"text": F.make_valid_utf8("text")}, added, compute, dropped=["text"])
+
+
+def decode(encoded: DataFrame, vocabulary: ByteVocabulary) -> DataFrame:
+    """Add ``decoded``, the bytes that the plain or packed ``token_ids`` stand for.
+
+    A null or empty list gives no bytes. A list with a null, unknown or cut-off id gives null.
+    Rows and other columns are treated as in ``encode``.
+    """
+
+    def compute(batch: pa.RecordBatch) -> list:
+        ids = batch["token_ids"]
+        if not pa.types.is_list(ids.type):
+            cut_off = pc.not_equal(pc.bit_wise_and(pc.binary_length(ids), 3), 0)
+            data, bounds = arrays.flat_bytes(pc.if_else(cut_off, b"\xff" * 4, ids))
+            ids = arrays.list_array(data.view("<u4"), bounds // 4)
+        return [vocabulary.decode(ids)]
+
+    return annotate(encoded, {"token_ids": F.col("token_ids")}, "decoded binary", compute)
+
 
 class ByteVocabulary:
     """Tokens by rank, which is also their id, and the pattern whose matches are encoded separately."""
@@ -73,45 +131,116 @@ class ByteVocabulary:
         return pc.if_else(complete, arrays.binary_array(data, token_bounds[bounds]), None)
 
 
-def encode(docs: DataFrame, vocabulary: ByteVocabulary, packed: bool = False) -> DataFrame:
-    """Replace ``text`` by its ``token_ids`` and their number ``n_tokens``, without special tokens.
-
-    The ids are an ``array<int>``, or with ``packed`` a binary of little-endian unsigned 32-bit integers,
-    as training loaders read them. A null or empty text has no ids, and a text of any length is encoded
-    whole. Every row, repeated or not, gives one row. Other columns pass through, nulls included, unless
-    they have the name of a result.
-    """
-
-    def compute(batch: pa.RecordBatch) -> list:
-        id_lists = vocabulary.encode(batch["text"])
-        return [_pack(id_lists) if packed else id_lists, id_lists.value_lengths()]
-
-    return annotate(docs, f"token_ids {'binary' if packed else 'array<int>'}, n_tokens bigint", compute, ["text"])
-
-
-def decode(encoded: DataFrame, vocabulary: ByteVocabulary) -> DataFrame:
-    """Add ``decoded``, the bytes that the plain or packed ``token_ids`` stand for.
-
-    A null or empty list gives no bytes. A list with a null, unknown or cut-off id gives null.
-    Rows and other columns are treated as in ``encode``.
-    """
-    extend = Extension(encoded, "decoded binary")
-    packed = dict(encoded.dtypes)["token_ids"] == "binary"
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for large in batches:
-            for batch in pa.Table.from_batches([large]).to_batches(max_chunksize=512):
-                yield extend(batch, [vocabulary.decode(_unpack(batch["token_ids"]) if packed else batch["token_ids"])])
-
-    return encoded.mapInArrow(run, extend.schema)
-
-
-def _pack(id_lists: pa.Array) -> pa.Array:
-    ids, bounds = arrays.flat_lists(id_lists)
-    return arrays.binary_array(ids.astype("<u4"), bounds)
-
-
-def _unpack(packed: pa.Array) -> pa.Array:
-    cut_off = pc.not_equal(pc.bit_wise_and(pc.binary_length(packed), 3), 0)
-    data, bounds = arrays.flat_bytes(pc.if_else(cut_off, b"\xff" * 4, packed))
-    return arrays.list_array(data.view("<u4"), bounds // 4)
+class MergeTable:
+    """The merge rule, over an open-addressing hash table from a pair of token ids to the token that it becomes."""
+
+    def __init__(self, ids: Mapping[bytes, int] | Mapping[str, int], ranks: Sequence[int]):
+        """Any two tokens that together spell a third one merge, with the rank ``ranks[third]``."""
+        self.padding = len(ranks)
+        pairs = [
+            (ids[token[:cut]], ids[token[cut:]], merged)
+            for token, merged in ids.items()
+            for cut in range(1, len(token))
+            if token[:cut] in ids and token[cut:] in ids
+        ]
+        left, right, merged = np.array(pairs, np.int64).reshape(-1, 3).T
+        self._bits = (4 * len(pairs) + 1).bit_length()
+        self._keys = np.full(1 << self._bits, -1, np.int64)
+        self._tokens = np.full(1 << self._bits, self.padding, np.int32)
+        self._ranks = np.append(ranks, NO_RANK).astype(np.int32)
+        self._as_dict: dict[int, tuple[int, int]] = {}
+
+        keys = left << 32 | right
+        slots = self._home(keys)
+        while len(keys):
+            free = self._keys[slots] < 0
+            self._keys[slots[free]] = keys[free]
+            placed = self._keys[slots] == keys
+            self._tokens[slots[placed]] = merged[placed]
+            keys, merged, slots = keys[~placed], merged[~placed], (slots[~placed] + 1) % len(self._keys)
+
+    def merge_rows(self, symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens and bounds of ragged rows of symbols. Rows of like length share a padded matrix."""
+        tokens = symbols.astype(np.int32)
+        lengths = np.diff(bounds)
+        widths = np.where(lengths <= 32, (lengths + 3) // 4 * 4, (lengths + 31) // 32 * 32)
+        for width in arrays.distinct(widths[(lengths > 1) & (lengths <= MAX_WIDTH)]):
+            bucket = np.flatnonzero(widths == width)
+            for rows in np.array_split(bucket, len(bucket) * width // MATRIX_CELLS + 1):
+                filled = np.arange(width) < lengths[rows, None]
+                cells = arrays.ranges(bounds[rows], lengths[rows])
+                matrix = np.full(filled.shape, self.padding, np.int32)
+                matrix[filled] = tokens[cells]
+                tokens[cells] = self._merge_matrix(matrix)[filled]
+        for row in np.flatnonzero(lengths > MAX_WIDTH):
+            cells = tokens[bounds[row] : bounds[row + 1]]
+            merged = self.merge_one(cells.tolist())
+            cells[: len(merged)], cells[len(merged) :] = merged, self.padding
+        kept = tokens != self.padding
+        return tokens[kept], arrays.bounds_of(kept)[bounds]
+
+    def merge_one(self, symbols: list[int]) -> list[int]:
+        """The tokens of a single row of any length, in O(n log n)."""
+        if not self._as_dict:
+            keys, merged = self._keys[self._keys >= 0], self._tokens[self._keys >= 0]
+            self._as_dict = dict(zip(keys.tolist(), zip(self._ranks[merged].tolist(), merged.tolist())))
+        tokens = [self.padding, *symbols, self.padding]
+        before, after = list(range(-1, len(tokens))), list(range(1, len(tokens) + 1))
+        heap: list[int] = []
+
+        def pair_at(place: int) -> tuple[int, int]:
+            return self._as_dict.get(tokens[place] << 32 | tokens[after[place]], (NO_RANK, self.padding))
+
+        def offer(place: int) -> None:
+            if (rank := pair_at(place)[0]) != NO_RANK:
+                heapq.heappush(heap, rank << 32 | place)
+
+        for place in range(1, len(symbols)):
+            offer(place)
+        while heap:
+            offered, place = divmod(heapq.heappop(heap), 1 << 32)
+            rank, merged = pair_at(place)
+            if rank == offered:
+                gone = after[place]
+                tokens[place], tokens[gone] = merged, self.padding
+                after[place], before[after[gone]] = after[gone], place
+                offer(before[place])
+                offer(place)
+        return [token for token in tokens if token != self.padding]
+
+    def _merge_matrix(self, matrix: np.ndarray) -> np.ndarray:
+        """Each round, every unfinished row merges one pair and the matrix is compacted by one column."""
+        result = np.full_like(matrix, self.padding)
+        rows = np.arange(len(matrix))
+        matrix = np.pad(matrix, ((0, 0), (1, 1)), constant_values=self.padding)
+        ranks = self._ranks[self._lookup(matrix[:, :-1].ravel(), matrix[:, 1:].ravel())].reshape(len(rows), -1)
+        while len(rows):
+            best = ranks.argmin(axis=1)
+            done = ranks[np.arange(len(rows)), best] == NO_RANK
+            if done.any():
+                result[rows[done], : matrix.shape[1] - 2] = matrix[done, 1:-1]
+                rows, matrix, ranks, best = rows[~done], matrix[~done], ranks[~done], best[~done]
+            each = np.arange(len(rows))
+            merged = self._lookup(matrix[each, best], matrix[each, best + 1])
+            stays = np.arange(ranks.shape[1]) < best[:, None]
+            matrix = np.where(stays, matrix[:, :-1], matrix[:, 1:])
+            ranks = np.where(stays[:, :-1], ranks[:, :-1], ranks[:, 1:])
+            matrix[each, best] = merged
+            ranks[each, best - 1] = self._ranks[self._lookup(matrix[each, best - 1], merged)]
+            ranks[each, best] = self._ranks[self._lookup(merged, matrix[each, best + 1])]
+        return result
+
+    def _lookup(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The token that each pair becomes, or ``padding``."""
+        keys = left.astype(np.int64) << 32 | right
+        slots = self._home(keys)
+        found = self._keys[slots]
+        probing = np.flatnonzero((found != keys) & (found >= 0))
+        while len(probing):
+            slots[probing] = (slots[probing] + 1) % len(self._keys)
+            found = self._keys[slots[probing]]
+            probing = probing[(found != keys[probing]) & (found >= 0)]
+        return self._tokens[slots]
+
+    def _home(self, keys: np.ndarray) -> np.ndarray:
+        return (arrays.mix(keys.view(np.uint64)) >> (64 - self._bits)).view(np.int64)

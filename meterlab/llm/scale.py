@@ -2,20 +2,14 @@
 
 from __future__ import annotations
 
-import gc
 import math
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlab.runtime import materialize
-
-
-def parts_for(amount: float | None, per_part: int) -> int:
-    """How many parts ``amount`` needs, at least one; the sum over an empty table is None."""
-    return max(1, math.ceil((amount or 0) / per_part))
+from meterlab.runtime import ensure_checkpoint_dir
 
 
 def query_blocks(queries: DataFrame, weight: Column, block_weight: int) -> Iterator[pa.Table]:
@@ -23,19 +17,22 @@ def query_blocks(queries: DataFrame, weight: Column, block_weight: int) -> Itera
 
     An empty set gives one empty block.
     """
-    blocks = parts_for(queries.agg(F.sum(weight)).first()[0], block_weight)
-    if blocks == 1:
+    blocks = math.ceil((queries.agg(F.sum(weight)).first()[0] or 0) / block_weight)
+    if blocks <= 1:
         yield queries.toArrow()
         return
-    dealt = materialize(queries.withColumn("_block", F.pmod(F.xxhash64(F.monotonically_increasing_id()), blocks)))
+    ensure_checkpoint_dir(queries.sparkSession)
+    dealt = queries.withColumn("block", F.pmod(F.xxhash64(F.monotonically_increasing_id()), blocks)).checkpoint()
     for block in range(blocks):
-        yield dealt.where(F.col("_block") == block).drop("_block").toArrow()
+        yield dealt.where(F.col("block") == block).drop("block").toArrow()
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Let Spark drop the shuffle files behind results that have been checkpointed and are no longer referenced.
+def checkpoint_and_release(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` in the shared folder, then have Spark drop the shuffle files that led to it.
 
-    Spark's cleaner acts on garbage collection, which it otherwise asks for only every half hour.
+    Nothing can need those files again, but Spark would keep them until the driver next collects garbage.
+    A job that shuffles the corpus in several steps thus needs disk for the largest step, not for their sum.
     """
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
+    stored = df.checkpoint()
+    df.rdd.cleanShuffleDependencies(blocking=True)
+    return stored

@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from meterlab.llm import arrays
 
@@ -27,17 +26,17 @@ ALPHANUMERIC = rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]"
 SPANS = "array<struct<start: bigint, end: bigint>>"
 
 
-def with_valid_text(docs: DataFrame) -> DataFrame:
-    """Replace malformed UTF-8 in ``text`` by U+FFFD, so that tasks can decode every text."""
-    return docs.withColumn("text", F.make_valid_utf8(F.col("text").cast("string")))
-
-
-def sized_batches(batches: Iterable[pa.RecordBatch], size: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
-    """Regroup rows into batches that hold at most ``size`` bytes of ``text`` plus one row."""
+def sized_batches(
+    batches: Iterable[pa.RecordBatch], size: int = BATCH_BYTES, columns: Sequence[str] = ("text",)
+) -> Iterator[pa.RecordBatch]:
+    """Regroup rows into batches whose ``columns`` hold at most ``size`` bytes, or list elements, plus one row."""
     held, room = [], size
     for batch in batches:
-        bounds = arrays.bounds_of(pc.binary_length(batch["text"]).fill_null(0).to_numpy() + ROW_BYTES)
-        start = 0
+        weights = np.full(len(batch), ROW_BYTES)
+        for column in batch.select(columns).columns:
+            lengths = pc.list_value_length(column) if pa.types.is_list(column.type) else pc.binary_length(column)
+            weights += lengths.fill_null(0).to_numpy()
+        bounds, start = arrays.bounds_of(weights), 0
         while start < len(batch):
             end = min(len(batch), np.searchsorted(bounds, bounds[start] + room))
             held.append(batch.slice(start, end - start))
@@ -50,36 +49,33 @@ def sized_batches(batches: Iterable[pa.RecordBatch], size: int = BATCH_BYTES) ->
         yield pa.concat_batches(held)
 
 
-class Extension:
-    """A table's columns followed by new ones, which replace any input columns of the same names."""
-
-    def __init__(self, df: DataFrame, added: str, dropped: Sequence[str] = ()):
-        fields = StructType.fromDDL(added)
-        kept = df.drop(*fields.names, *dropped).schema
-        self.schema = StructType(kept.fields + fields.fields)
-        self._kept, self._added = kept.names, to_arrow_schema(fields)
-
-    def __call__(self, batch: pa.RecordBatch, columns: Sequence) -> pa.RecordBatch:
-        added = pa.record_batch(list(columns), schema=self._added)
-        return pa.record_batch(batch.select(self._kept).columns + added.columns, self._kept + self._added.names)
-
-
 def annotate(
-    docs: DataFrame,
+    df: DataFrame,
+    inputs: Mapping[str, Column],
     added: str,
     compute: Callable[[pa.RecordBatch], Sequence],
     dropped: Sequence[str] = (),
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
-    """Add the columns that ``compute`` derives from each batch of whole texts. Nothing is shuffled."""
-    docs = with_valid_text(docs)
-    extend = Extension(docs, added, dropped)
+    """Add the columns, declared in ``added``, that ``compute`` derives from bounded batches of ``inputs``.
+
+    Nothing is shuffled. The other columns pass through whatever their names, except for the ``dropped`` ones
+    and those that an added column replaces.
+    """
+    fields = StructType.fromDDL(added)
+    replaced = {name.lower() for name in (*fields.names, *dropped)}
+    kept = {f"_{place}": field for place, field in enumerate(df.schema) if field.name.lower() not in replaced}
+    passed, given, results = list(kept), list(inputs), to_arrow_schema(fields)
+    numbered = df.select("*", *inputs.values()).toDF(*(f"_{place}" for place in range(len(df.columns))), *given)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sized_batches(batches, batch_bytes):
-            yield extend(batch, compute(batch))
+        for batch in sized_batches(batches, batch_bytes, given):
+            computed = pa.record_batch(list(compute(batch)), schema=results)
+            yield pa.record_batch(batch.select(passed).columns + computed.columns, passed + results.names)
 
-    return docs.mapInArrow(run, extend.schema)
+    schema = StructType([StructField(name, field.dataType) for name, field in kept.items()] + fields.fields)
+    annotated = numbered.select(*passed, *given).mapInArrow(run, schema)
+    return annotated.toDF(*(field.name for field in kept.values()), *fields.names)
 
 
 @dataclass
@@ -124,17 +120,3 @@ def span_lists(starts: np.ndarray, ends: np.ndarray, bounds: np.ndarray) -> pa.A
     origin = bounds[arrays.row_at(bounds, starts)]
     spans = pa.StructArray.from_arrays([starts - origin, ends - origin], ["start", "end"])
     return arrays.list_array(spans, np.searchsorted(starts, bounds))
-
-
-def flat_spans(lists: pa.Array, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The inverse of ``span_lists``."""
-    origin = np.repeat(bounds[:-1], lists.value_lengths().to_numpy())
-    starts, ends = lists.flatten().flatten()
-    return starts.to_numpy() + origin, ends.to_numpy() + origin
-
-
-def cut_spans(data: np.ndarray, bounds: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """Each row's bytes outside the ordered, disjoint spans."""
-    lengths = np.diff(np.concatenate([[0], np.column_stack([starts, ends]).ravel(), [len(data)]]))
-    kept = np.repeat(np.arange(len(lengths)) % 2 == 0, lengths)
-    return arrays.binary_array(data[kept], bounds - arrays.bounds_of(ends - starts)[np.searchsorted(starts, bounds)])

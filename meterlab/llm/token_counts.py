@@ -8,17 +8,23 @@ the table; totals, truncation points and budgets are then read from it without e
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterlab.llm import arrays
-from meterlab.llm.merges import MergeTable
+from meterlab.llm.bpe import MergeTable
 from meterlab.llm.texts import annotate
+from meterlab.runtime import spread
+
+MODEL_FILE = "piece_bpe_32k.model"
+CONTEXT_TOKENS = 4096
 
 SPACE_MARK = "▁"
 MAX_REMEMBERED_PAIRS = 1 << 20
@@ -28,6 +34,53 @@ MIN_VECTOR_WORDS = 16
 PROBE = "  Ｆull-width ﬁne,\tcafé  1234\n\n\U0001fae0 unbelievably internationalized  "
 
 
+def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's token count, whether it exceeds the context, and how many of its characters fit."""
+    vocabulary = PieceVocabulary.load(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], MODEL_FILE))
+    docs = spread(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text"))
+    return count_tokens(docs, vocabulary, [CONTEXT_TOKENS]).select(
+        "doc_id",
+        "n_bytes",
+        "n_tokens",
+        (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"),
+        F.col("fitting_chars")[0].alias("fitting_chars"),
+    )
+
+
+def count_tokens(
+    docs: DataFrame, vocabulary: PieceVocabulary, budgets: Sequence[int] = (), keep_table: bool = False
+) -> DataFrame:
+    """Add ``n_bytes`` and ``n_tokens`` of each whole ``text``, and ``fitting_chars``, one entry per budget.
+
+    An entry is the length of the longest prefix that, encoded by itself, has at most that many tokens, so
+    ``left(text, entry)`` truncates exactly; a longer prefix can have fewer tokens than a shorter one.
+    ``keep_table`` also adds ``prefix_counts``, whose entry i is the count of the first i characters.
+
+    No begin or end token is counted, and their strings are ordinary text. A null or empty text has no bytes
+    and no tokens, and a text of any length is counted whole. Every row, repeated or not, gives one row, and an
+    empty table none. Other columns pass through, nulls included, unless they have the name of a result.
+    """
+    if any(budget < 0 for budget in budgets):
+        raise ValueError("A token budget cannot be negative.")
+
+    def compute(batch: pa.RecordBatch) -> list:
+        counts, bounds = vocabulary.prefix_counts(batch["text"].fill_null("").to_pylist())
+        fitting = np.zeros((len(batch), len(budgets)), np.int32)
+        for column, budget in enumerate(budgets):
+            within = np.flatnonzero(counts <= budget)
+            fitting[:, column] = within[np.searchsorted(within, bounds[1:]) - 1] - bounds[:-1]
+        return [
+            np.diff(arrays.flat_bytes(batch["text"])[1]),
+            counts[bounds[1:] - 1],
+            arrays.list_array(fitting.ravel(), np.arange(len(batch) + 1) * len(budgets)),
+            *([arrays.list_array(counts, bounds)] if keep_table else []),
+        ]
+
+    table = ", prefix_counts array<int>" if keep_table else ""
+    added = f"n_bytes bigint, n_tokens bigint, fitting_chars array<int>{table}"
+    return annotate(docs, {"text": F.make_valid_utf8("text")}, added, compute)
+
+
 class PieceVocabulary:
     """A BPE vocabulary over characters with byte fallback, which marks spaces and puts one before each text."""
 
@@ -168,36 +221,3 @@ class PieceVocabulary:
             reached, nodes = reached[edges.is_valid().to_numpy(False)], self._children[edges.drop_null().to_numpy()]
             longest[reached[nodes < self._size] + depth] = nodes[nodes < self._size]
         return longest
-
-
-def count_tokens(
-    docs: DataFrame, vocabulary: PieceVocabulary, budgets: Sequence[int] = (), keep_table: bool = False
-) -> DataFrame:
-    """Add ``n_bytes`` and ``n_tokens`` of each whole ``text``, and ``fitting_chars``, one entry per budget.
-
-    An entry is the length of the longest prefix that, encoded by itself, has at most that many tokens, so
-    ``left(text, entry)`` truncates exactly; a longer prefix can have fewer tokens than a shorter one.
-    ``keep_table`` also adds ``prefix_counts``, whose entry i is the count of the first i characters.
-
-    No begin or end token is counted, and their strings are ordinary text. A null or empty text has no bytes
-    and no tokens. Every row, repeated or not, gives one row. Other columns pass through, nulls included,
-    unless they have the name of a result. Nothing is shuffled.
-    """
-    if any(budget < 0 for budget in budgets):
-        raise ValueError("A token budget cannot be negative.")
-
-    def compute(batch: pa.RecordBatch) -> list:
-        counts, bounds = vocabulary.prefix_counts(batch["text"].fill_null("").to_pylist())
-        fitting = np.zeros((len(batch), len(budgets)), np.int32)
-        for column, budget in enumerate(budgets):
-            within = np.flatnonzero(counts <= budget)
-            fitting[:, column] = within[np.searchsorted(within, bounds[1:]) - 1] - bounds[:-1]
-        return [
-            np.diff(arrays.flat_bytes(batch["text"])[1]),
-            counts[bounds[1:] - 1],
-            arrays.list_array(fitting.ravel(), np.arange(len(batch) + 1) * len(budgets)),
-            *([arrays.list_array(counts, bounds)] if keep_table else []),
-        ]
-
-    table = ", prefix_counts array<int>" if keep_table else ""
-    return annotate(docs, f"n_bytes bigint, n_tokens bigint, fitting_chars array<int>{table}", compute)

@@ -8,24 +8,45 @@ and a task reports at most k bins or k rows per query, however many scores tie.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterlab.frames import aggregate, derive, union_all
 from meterlab.llm import arrays
 from meterlab.llm.scale import query_blocks
-from meterlab.runtime import collect_summary, materialize
+from meterlab.runtime import ensure_checkpoint_dir
 
 BIN_BITS = 8
 BINS = 1 << BIN_BITS
 TILE_SCORES = 1 << 19
-# Below this squared norm, every score and every difference of two scores fits in a long.
-MAX_SQUARED_NORM = 2.0**61
-MATCHES = "query int, query_id bigint, vec_id bigint, score bigint"
+# Below this norm, every score and every difference of two scores fits in a long.
+MAX_NORM = 2.0**30.5
+
+BEST_MATCHES_SQL = """
+WITH vectors AS (
+    SELECT row_number() OVER () AS row_no, vec_id, list_transform(embedding, lambda x: floor(64 * x::DOUBLE)) AS vector
+    FROM embeddings
+    WHERE vec_id IS NOT NULL AND len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+), scores AS (
+    SELECT q.row_no, q.vec_id AS query_id, v.vec_id, list_inner_product(q.vector, v.vector)::BIGINT AS score
+    FROM vectors q JOIN vectors v ON q.vec_id != v.vec_id
+    WHERE q.vec_id % 20 = 0
+)
+SELECT query_id, row_number() OVER (PARTITION BY row_no ORDER BY score DESC, vec_id)::INT AS rank, vec_id, score
+FROM scores
+QUALIFY rank <= 20
+"""
+
+
+def best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 best matches, by quantised inner product, of every embedding whose id is divisible by 20."""
+    embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    vectors = embeddings.select("vec_id", quantize(F.col("embedding"), 64).alias("vector"))
+    return top_k(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
 
 
 def quantize(vector: Column, scale: int = 64) -> Column:
@@ -51,30 +72,42 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20, block_cells: int
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
-    vectors = materialize(_usable(vectors))
+    ensure_checkpoint_dir(vectors.sparkSession)
+    vectors = _scorable(vectors).checkpoint()
     largest_norm = vectors.agg(F.max("norm")).first()[0] or 0.0
-    ranked = []
-    for table in query_blocks(_usable(queries), F.size("vector") + BINS + k, block_cells):
+    from_the_top = Window.partitionBy("query").orderBy(F.desc("bin"))
+    best_first = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
+
+    results = []
+    for table in query_blocks(_scorable(queries), F.size("vector") + BINS + k, block_cells):
         block = _QueryBlock(table, largest_norm, k)
         while block.shift.any():
-            block.narrow(_kth_bins(vectors, block))
-        matches = vectors.mapInArrow(block.matches, MATCHES)
-        ranked.append(derive(matches, rank="row_number() OVER (PARTITION BY query ORDER BY score DESC, vec_id)"))
-    return union_all(ranked).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
-
-
-def _usable(vectors: DataFrame) -> DataFrame:
-    typed = vectors.selectExpr("bigint(vec_id) AS vec_id", "cast(vector AS array<bigint>) AS vector")
-    normed = derive(typed, norm="sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * x))")
-    return normed.where(F.col("vec_id").isNotNull() & (F.col("norm") < MAX_SQUARED_NORM**0.5))
-
-
-def _kth_bins(vectors: DataFrame, block: _QueryBlock) -> pa.Table:
-    """The highest bin of each query at or above which ``k`` scores lie."""
-    histograms = vectors.mapInArrow(block.histograms, "query int, bin int, n bigint")
-    summed = aggregate(histograms, ["query", "bin"], n="sum(n)")
-    running = derive(summed, reached="sum(n) OVER (PARTITION BY query ORDER BY bin DESC)")
-    return collect_summary(aggregate(running.where(f"reached >= {block.k}"), ["query"], bin="max(bin)"), len(block.ids))
+            # One row per query of the block: the highest bin at or above which k of its scores lie.
+            kth_bins = (
+                vectors.mapInArrow(block.histograms, "query int, bin int, n bigint")
+                .groupBy("query", "bin")
+                .agg(F.sum("n").alias("n"))
+                .withColumn("reached", F.sum("n").over(from_the_top))
+                .where(F.col("reached") >= k)
+                .groupBy("query")
+                .agg(F.max("bin").alias("bin"))
+            )
+            block.narrow(kth_bins.toArrow())
+        results.append(
+            vectors.mapInArrow(block.matches, "query int, query_id bigint, vec_id bigint, score bigint")
+            .select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
+            .where(F.col("rank") <= k)
+            .checkpoint()
+        )
+    return functools.reduce(lambda earlier, block: earlier.unionByName(block), results)
+
+
+def _scorable(vectors: DataFrame) -> DataFrame:
+    """The rows that can take part in a search, with their ``norm``."""
+    squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
+    return vectors.select(
+        F.col("vec_id").cast("long"), F.col("vector").cast("array<bigint>"), F.sqrt(squares).alias("norm")
+    ).where(F.col("vec_id").isNotNull() & (F.col("norm") < MAX_NORM))
 
 
 def _padded(lists: pa.Array, width: int) -> np.ndarray:

@@ -21,20 +21,21 @@ import json
 import re
 import uuid
 import zlib
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from meterlab.frames import aggregate, derive
-from meterlab.runtime import lookup_table, materialize, task_count
+from meterlab.llm.scale import checkpoint_and_release
+from meterlab.llm.texts import sized_batches
+from meterlab.runtime import ensure_checkpoint_dir, scratch_path, spread, task_count
 
 BUFFER_BYTES = 1 << 20
 RECORD_END = b"\r\n\r\n"
@@ -48,6 +49,14 @@ RECORDS = (
 )
 
 
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, normalise the archives, and describe every record as it is read back by its index."""
+    folder = scratch_path(spark, "warc")
+    written = write_archives(spread(spark.read.parquet(f"{data_dir}/pages.parquet")), f"{folder}/written")
+    records = read_archives(normalise_archives(written, f"{folder}/indexed"))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
 def write_archives(
     pages: DataFrame,
     folder: str,
@@ -63,27 +72,37 @@ def write_archives(
     and an empty table gives no archive. A new archive is begun after ``archive_bytes`` of records.
     """
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    rows = pages.selectExpr(
-        "bigint(page_id) AS page_id",
-        "make_valid_utf8(coalesce(string(url), '')) AS url",
-        "binary(coalesce(string(html), '')) AS payload",
+    ensure_checkpoint_dir(pages.sparkSession)
+    payload = F.coalesce("html", F.lit("")).cast("binary")
+    rows = pages.select(
+        F.col("page_id").cast("long"),
+        F.make_valid_utf8(F.coalesce("url", F.lit(""))).alias("url"),
+        payload.alias("payload"),
+        # SHA-1 has known collisions, so equality is judged by SHA-256.
+        F.unhex(F.sha2(payload, 256)).alias("content"),
+    )
+    # The checkpoint makes both sides of the join plain shuffles, which Spark can split where a payload is hot.
+    repeated = (
+        rows.where(F.length("payload") >= min_revisit_bytes)
+        .groupBy("content")
+        .agg(F.min("page_id").alias("first_id"), F.count("*").alias("copies"))
+        .where(F.col("copies") > 1)
+        .drop("copies")
+        .checkpoint()
     )
-    # SHA-1 has known collisions, so equality is judged by SHA-256.
-    rows = derive(rows, content="unhex(sha2(payload, 256))")
-    eligible = rows.where(F.length("payload") >= min_revisit_bytes)
-    repeated = aggregate(eligible, ["content"], first_id="min(page_id)", n="count(*)").where("n > 1").drop("n")
 
-    def write(pages_of_task: Iterator[dict]) -> Iterator[dict]:
-        for first in pages_of_task:
+    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = (page for batch in sized_batches(batches, columns=["payload"]) for page in batch.to_pylist())
+        for first in waiting:
             path = f"{folder}/{uuid.uuid4().hex}.warc.gz"
             with _create(path) as file, gzip.GzipFile("", "wb", 1, file, mtime=0) as archive:
-                for page in itertools.chain([first], pages_of_task):
+                for page in itertools.chain([first], waiting):
                     archive.write(_format_record(date=date, **page))
                     if archive.tell() >= archive_bytes:
                         break
-            yield {"path": path}
+            yield pa.record_batch({"path": [path]})
 
-    return materialize(_map_rows(rows.join(lookup_table(repeated), "content", "left"), write, "path string"))
+    return checkpoint_and_release(rows.join(repeated, "content", "left").mapInArrow(write, "path string"))
 
 
 def normalise_archives(archives: DataFrame, folder: str, level: int = 3, split_bytes: int = 32 << 20) -> DataFrame:
@@ -95,13 +114,17 @@ def normalise_archives(archives: DataFrame, folder: str, level: int = 3, split_b
     A damaged archive keeps the records before the damage and has an ``error``. Null paths are skipped,
     repeated ones are done once, and other columns are ignored.
     """
+    ensure_checkpoint_dir(archives.sparkSession)
+    schema = to_arrow_schema(StructType.fromDDL(MANIFEST))
 
-    def normalise(rows: Iterator[dict]) -> Iterator[dict]:
-        for row in rows:
-            yield _normalise(row["path"], f"{folder}/{uuid.uuid4().hex}.warc.gz", level, split_bytes)
+    def normalise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for source in batch["path"].to_pylist():
+                entry = _normalise(source, f"{folder}/{uuid.uuid4().hex}.warc.gz", level, split_bytes)
+                yield pa.RecordBatch.from_pylist([entry], schema)
 
     paths = archives.select("path").dropna().distinct().repartition(task_count(archives.sparkSession))
-    return materialize(_map_rows(paths, normalise, MANIFEST))
+    return paths.mapInArrow(normalise, MANIFEST).checkpoint()
 
 
 def read_archives(manifest: DataFrame, allow_damaged: bool = False) -> DataFrame:
@@ -111,23 +134,33 @@ def read_archives(manifest: DataFrame, allow_damaged: bool = False) -> DataFrame
     ``payload_bytes`` are computed from it; for a revisit they are those of the original, from the headers.
     Fields that a record lacks are null. A manifest with errors is refused unless ``allow_damaged``.
     """
-    damaged = None if allow_damaged else manifest.where("error IS NOT NULL").first()
+    damaged = None if allow_damaged else manifest.where(F.col("error").isNotNull()).first()
     if damaged:
         raise ValueError(f"{damaged.source} is damaged: {damaged.error}")
+    schema = to_arrow_schema(StructType.fromDDL(RECORDS))
 
-    def read(splits: Iterator[dict]) -> Iterator[dict]:
-        for split in splits:
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for split in (split for batch in batches for split in batch.to_pylist()):
             with _open(split["index_path"]) as index, _open(split["path"]) as archive:
                 index.seek(split["start"])
+                records, size = [], 0
                 while index.tell() < split["end"]:
                     entry = json.loads(index.readline())
                     archive.seek(entry["offset"])
                     fields = _record_fields(archive.read(entry["length"]))
-                    yield {"path": split["path"], "offset": entry["offset"], **fields}
-
-    starts = manifest.selectExpr("path", "index_path", "splits", "posexplode(splits) AS (number, start)")
-    splits = starts.selectExpr("path", "index_path", "start", "get(splits, number + 1) AS end").where("start < end")
-    return _map_rows(splits.repartition(task_count(manifest.sparkSession)), read, RECORDS)
+                    records.append({"path": split["path"], "offset": entry["offset"], **fields})
+                    size += entry["length"] + len(fields["payload"])
+                    if size >= 4 * BUFFER_BYTES:
+                        yield pa.RecordBatch.from_pylist(records, schema)
+                        records, size = [], 0
+                yield pa.RecordBatch.from_pylist(records, schema)
+
+    splits = (
+        manifest.select("path", "index_path", "splits", F.posexplode("splits").alias("number", "start"))
+        .select("path", "index_path", "start", F.get("splits", F.col("number") + 1).alias("end"))
+        .where(F.col("start") < F.col("end"))
+    )
+    return splits.repartition(task_count(manifest.sparkSession)).mapInArrow(read, RECORDS)
 
 
 def _normalise(source: str, path: str, level: int, split_bytes: int) -> dict:
@@ -245,21 +278,3 @@ def _create(uri: str) -> Iterator[BinaryIO]:
     with filesystem.open_output_stream(f"{folder}/_{name}", compression=None, buffer_size=BUFFER_BYTES) as file:
         yield file
     filesystem.move(f"{folder}/_{name}", path)
-
-
-def _map_rows(df: DataFrame, function: Callable[[Iterator[dict]], Iterator[dict]], ddl: str) -> DataFrame:
-    """Stream each task's rows through a generator, returning its rows in batches of bounded size."""
-    schema = to_arrow_schema(StructType.fromDDL(ddl))
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = (batch.slice(start, 256) for batch in batches for start in range(0, len(batch), 256))
-        held, size = [], 0
-        for row in function(row for rows in slices for row in rows.to_pylist()):
-            held.append(row)
-            size += 256 + len(row.get("payload", b""))
-            if size >= 4 * BUFFER_BYTES:
-                yield pa.RecordBatch.from_pylist(held, schema)
-                held, size = [], 0
-        yield pa.RecordBatch.from_pylist(held, schema)
-
-    return df.mapInArrow(run, ddl)

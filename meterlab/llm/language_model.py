@@ -109,7 +109,7 @@ def score_texts(
         .groupBy("bucket", "ratios")
         .agg(F.sum("n").alias("n"))
         .groupBy("bucket")
-        .applyInArrow(functools.partial(_fit_bucket, model), "bucket bigint, weights array<double>")
+        .applyInArrow(lambda tally: _fit_bucket(model, tally), "bucket bigint, weights array<double>")
     )
     model.set_weights({row.bucket: row.weights for row in weights.collect()})
     return counted.applyInArrow(functools.partial(_score_shard, model), SCORES)

@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,6 +54,8 @@ MAX_VOTERS = 18
 # What the label model believes before it has seen data, and how many documents that belief is worth.
 PRIOR_ACCURACY, PRIOR_UNFLAGGED_TOXIC, PRIOR_DOCUMENTS = 0.85, 0.01, 2.0
 EM_ROUNDS = 30
+# The classifier expects large log-odds of votes and small ones of single terms, so a rare term leans on its lexicon.
+VOTE_DEVIATION, TERM_DEVIATION = 8.0, 1.0
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,9 +72,9 @@ class ToxicityModel:
     """A linear classifier, with the weak supervision that it was trained by.
 
     Attributes:
-        lexicons: The terms of each lexicon voter, fixed or mined.
+        lexicons: The terms of each lexicon voter, given or mined, and last ``any_lexicon``: all the given ones.
         patterns: The expression of each pattern voter.
-        label_model: What was learned about the voters, in the order of ``lexicons`` and then ``patterns``.
+        label_model: What was learned about the voters, the lexicons first and then the patterns.
         weights: The log-odds that a term, or the vote ``@name``, adds to a text that has it.
         intercept: The log-odds of a text without any of them.
     """
@@ -106,12 +108,16 @@ def fit_toxicity(
     verdicts = verdicts.dropna().checkpoint()
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("draw"))
 
-    labelled = texts.join(verdicts, "doc_id").groupBy("draw").agg(F.max("label").alias("toxic"))
-    mined = _telling_terms(_examples(texts, labelled, max_examples), max_terms)
     terms = {
         name: [entry[:-1][: STEM_LENGTHS[-1]] if entry.endswith("*") else f"{entry} " for entry in entries.split()]
         for name, entries in lexicons.items()
     }
+    listed = {"any_lexicon": [term for members in terms.values() for term in members]}
+
+    # New terms are needed only for the abuse that the given lexicons miss.
+    labelled = texts.join(verdicts, "doc_id").groupBy("draw").agg(F.max("label").alias("toxic"))
+    unexplained = _with_signals(_examples(texts, labelled, max_examples), listed, {}).where(F.size("signals") == 0)
+    mined = _telling_terms(unexplained, max_terms)
     for name, least in MINED_TIERS.items():
         terms[name] = [term for term, share in mined.items() if share >= least]
         mined = {term: share for term, share in mined.items() if share < least}
@@ -120,8 +126,8 @@ def fit_toxicity(
 
     voters = [f"@{name}" for name in (*terms, *patterns)]
     votes = F.array(*(F.array_contains("signals", voter) for voter in voters)).alias("votes")
-    voted = _with_signals(texts, terms, patterns).select("doc_id", "draw", votes).join(verdicts, "doc_id", "left")
-    voted = checkpoint_and_release(voted.fillna({"label": -1}))
+    voted = _with_signals(texts, terms, patterns, dropped=["text"]).select("doc_id", "draw", votes)
+    voted = checkpoint_and_release(voted.join(verdicts, "doc_id", "left").fillna({"label": -1}))
     tally = sorted(voted.groupBy("votes", "label").count().collect())
     label_model = LabelModel(
         np.array([row.votes for row in tally], bool).reshape(-1, len(voters)),
@@ -136,8 +142,9 @@ def fit_toxicity(
     distinct_texts = voted.groupBy("draw", "votes").agg(F.max("label").alias("label"))
     examples = _examples(texts, distinct_texts, max_examples).join(posteriors, ["votes", "label"]).checkpoint()
     features = list(_telling_terms(examples, max_terms))
-    weights, intercept = _fit_classifier(_with_signals(examples, terms, patterns, features), voters + features)
-    return ToxicityModel(terms, dict(patterns), label_model, weights, intercept)
+    signalled = _with_signals(examples, terms | listed, patterns, features, dropped=["text"])
+    weights, intercept = _fit_classifier(signalled, [*voters, "@any_lexicon"], features)
+    return ToxicityModel(terms | listed, dict(patterns), label_model, weights, intercept)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
@@ -205,7 +212,7 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:
     return {row.term: row.share for row in chosen.collect()}
 
 
-def _fit_classifier(examples: DataFrame, features: list[str]) -> tuple[dict[str, float], float]:
+def _fit_classifier(examples: DataFrame, votes: list[str], terms: list[str]) -> tuple[dict[str, float], float]:
     """Logistic regression on soft labels: an example counts as toxic with weight ``toxic``, as clean with the rest."""
     weighted = (
         examples.groupBy("signals")
@@ -218,11 +225,13 @@ def _fit_classifier(examples: DataFrame, features: list[str]) -> tuple[dict[str,
     clean, toxic = (weighted.where(F.col("label") == label).agg(F.sum("weight")).first()[0] or 0.0 for label in (0, 1))
     if not clean or not toxic:
         return {}, float(np.log((toxic + PRIOR_UNFLAGGED_TOXIC) / (clean + 1 - PRIOR_UNFLAGGED_TOXIC)))
-    vectors = CountVectorizerModel.from_vocabulary(features, "signals", "features", binary=True).transform(weighted)
-    # A fixed Gaussian prior on the weights, which matters less the more examples there are.
-    regression = LogisticRegression(weightCol="weight", regParam=0.1 / (clean + toxic), standardization=False)
-    fitted = regression.fit(vectors)
-    return dict(zip(features, fitted.coefficients.toArray().tolist())), fitted.intercept
+
+    # Scaling a feature by its weight's prior deviation lets one penalty stand for both Gaussian priors.
+    deviations = np.repeat([VOTE_DEVIATION, TERM_DEVIATION], [len(votes), len(terms)])
+    flags = CountVectorizerModel.from_vocabulary(votes + terms, "signals", "flags", binary=True).transform(weighted)
+    vectors = ElementwiseProduct(scalingVec=deviations, inputCol="flags", outputCol="features").transform(flags)
+    fitted = LogisticRegression(weightCol="weight", regParam=1 / (clean + toxic), standardization=False).fit(vectors)
+    return dict(zip(votes + terms, (fitted.coefficients.toArray() * deviations).tolist())), fitted.intercept
 
 
 class LabelModel:
@@ -279,16 +288,20 @@ class LabelModel:
 
 
 def _with_signals(
-    docs: DataFrame, lexicons: Mapping[str, Sequence[str]], patterns: Mapping[str, str], terms: Sequence[str] = ()
+    docs: DataFrame,
+    lexicons: Mapping[str, Sequence[str]],
+    patterns: Mapping[str, str],
+    terms: Sequence[str] = (),
+    dropped: Sequence[str] = (),
 ) -> DataFrame:
-    """Replace ``text`` by its ``signals``: ``@name`` for each voter that flags it, and those of ``terms`` it has."""
+    """Add each ``text``'s ``signals``: ``@name`` for each voter that flags it, and those of ``terms`` it has."""
     finder = _SignalFinder(lexicons, patterns, terms)
 
     def compute(batch: pa.RecordBatch) -> list:
         signals, bounds = finder.find(batch["text"])
         return [arrays.list_array(pa.array(finder.names).take(signals), bounds)]
 
-    return annotate(docs, {"text": F.make_valid_utf8("text")}, "signals array<string>", compute, ["text"])
+    return annotate(docs, {"text": F.make_valid_utf8("text")}, "signals array<string>", compute, dropped)
 
 
 class _SignalFinder:

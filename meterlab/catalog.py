@@ -1,16 +1,30 @@
-"""Plain SQL definitions of the queries, in DuckDB's dialect.
+"""The ready-made queries by name, and their plain SQL definitions in DuckDB's dialect.
 
-Each file in ``sql`` is one SELECT over the input tables and over the definitions that its
+A query is a function of a session and a folder of ``<table>.parquet`` inputs. One that runs a job writes the
+job's tables to a fresh folder under ``spark.checkpoint.dir``.
+
+Each file in ``jobs/sql`` is one SELECT over the input tables and over the definitions that its
 ``-- uses:`` line names. ``a(b=c)`` there means the definition ``a`` with ``c`` in place of its input ``b``.
 The definitions favour clarity over scale, and serve as the specification in the tests.
 """
 
 from __future__ import annotations
 
+import inspect
 import re
 from importlib import resources
 
-FOLDER = resources.files(__package__) / "sql"
+from meterlab.jobs import audits, comparison, feeds, fleet, forest, linear, lstm, meters, preparation, profiles, streams
+
+QUERIES = {
+    name: function
+    for module in (preparation, profiles, audits, feeds, meters, fleet, linear, forest, lstm, comparison, streams)
+    for name, function in vars(module).items()
+    if inspect.isfunction(function) and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+    if function.__module__ == module.__name__ and not name.startswith("_")
+}
+
+FOLDER = resources.files("meterlab.jobs") / "sql"
 
 
 def names() -> set[str]:

@@ -4,27 +4,28 @@ from __future__ import annotations
 
 import argparse
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-
-from meterlab.jobs import feeds
-from meterlab.jobs.daily import run_daily
-from meterlab.jobs.forest import ForestOptions, refit_forests, retune_forests, run_forest
-from meterlab.jobs.linear import linear_store, retrain_linear, run_linear
-from meterlab.jobs.lstm import SequenceStores, forecast_from_store, run_lstm
-from meterlab.plans.samples import TEMPERATURE_REGION, WEEKDAY_REGION
-from meterlab.queries.catalog import QUERIES
-from meterlab.runtime import build_session
-from meterlab.schemas import TABLES
-from meterlab.sources.connector import feed_list, read_feed
-from meterlab.sources.envelope import FeedError, accepted_records, read_envelope, read_response_files
-from meterlab.sources.store import publish
-from meterlab.sources.tables import read_parquet, requested_homes
-from meterlab.streaming import arrivals, summaries
-from meterlab.streaming.job import StreamJob, read_inbox
+from pyspark.sql import functions as F
+
+from meterlab.catalog import QUERIES
+from meterlab.jobs import comparison, feeds, forest, linear, lstm, preparation, profiles, streams
+from meterlab.jobs.forest import ForestOptions
+from meterlab.runtime import SESSION_DEFAULTS
+from meterlab.schemas import (
+    DEPLOYED_LINEAR,
+    FEED_RESPONSES,
+    FOREST_SETTINGS,
+    HOME_REGIONS,
+    HOME_REQUESTS,
+    METER_READINGS,
+    RAW_READINGS,
+)
+from meterlab.sources.feeds import FeedError, accepted_records, read_envelope, read_feed, read_response_files, validated
+from meterlab.sources.store import Store, publish
 
 FORMATS = {
     "records": "Parquet files of raw records",
@@ -47,9 +48,10 @@ OPTIONS = {
     },
     "--regions": {"required": True, "help": "Parquet table with each home's region"},
     "--zero-runs": {"choices": ("leading", "all"), "default": "leading", "help": "which idle stretches to repair"},
-    "--temperature-region": {"default": TEMPERATURE_REGION, "help": "region that gets a temperature feature"},
-    "--weekday-region": {"default": WEEKDAY_REGION, "help": "region that gets a weekday feature"},
+    "--temperature-region": {"default": ForestOptions.temperature_region, "help": "region with a temperature feature"},
+    "--weekday-region": {"default": ForestOptions.weekday_region, "help": "region with a weekday feature"},
     "--causal": {"action": "store_true", "help": "keep the target out of the difference features"},
+    "--max-regions": {"type": int, "default": ForestOptions.max_regions, "help": "most regions to give a feature"},
     "--settings": {"required": True, "help": "Parquet table with each home's forest setting"},
     "--linear-models": {"required": True, "help": "Parquet table with each home's linear model"},
     "--models": {"help": "folder of the network store (default: OUTPUT/models)"},
@@ -59,166 +61,59 @@ OPTIONS = {
     "--max-files": {"type": int, "help": "most files per batch"},
     "--name": {"required": True, "choices": sorted(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
 }
-FOREST_OPTIONS = ("--fill-scope", "--zero-runs", "--temperature-region", "--weekday-region", "--causal")
-STREAM_OPTIONS = ("--every", "--max-files")
-
-Handler = Callable[[SparkSession, argparse.Namespace], object]
-COMMANDS: list[tuple[Handler, Sequence[str], Sequence[str]]] = []
-
-
-def command(*options: str, formats: Sequence[str] = ()) -> Callable[[Handler], Handler]:
-    """Register a function as the subcommand of its name, with its docstring as the help text."""
-
-    def register(handler: Handler) -> Handler:
-        COMMANDS.append((handler, options, formats))
-        return handler
-
-    return register
-
-
-@command("--requests", "--homes", "--run-time", "--fill-scope", formats=tuple(FORMATS))
-def daily(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Daily consumption and mean weather per home, from raw records."""
-    run_daily(_raw(spark, args), args.output, _homes(spark, args), args.run_time, args.fill_scope)
-
-
-@command("--run-time", "--fill-scope", formats=tuple(FORMATS))
-def linear(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Fit and evaluate one least-squares model per home, from raw records."""
-    run_linear(_raw(spark, args), args.output, args.run_time, args.fill_scope)
-
-
-@command("--regions", "--requests", "--homes", "--run-time", *FOREST_OPTIONS, formats=tuple(FORMATS))
-def forest(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Tune, store, evaluate and explain one random forest per home, from raw records."""
-    regions = read_parquet(spark, args.regions, "home_regions")
-    options = ForestOptions(args.fill_scope, args.zero_runs, args.temperature_region, args.weekday_region, args.causal)
-    run_forest(_raw(spark, args), regions, args.output, _homes(spark, args), args.run_time, options)
-
-
-@command("--models", "--scalers", "--run-time", formats=tuple(FORMATS))
-def lstm(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Train and store one recurrent network and scaler per home, from raw records."""
-    run_lstm(_raw(spark, args), SequenceStores.under(spark, args.output, args.models, args.scalers), args.run_time)
-
-
-@command("--models", "--scalers", "--steps", "--run-time", formats=tuple(FORMATS))
-def lstm_forecast(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Forecast each home's next readings with its stored network, from raw records."""
-    stores = SequenceStores.under(spark, args.output, args.models, args.scalers)
-    publish(forecast_from_store(_raw(spark, args), stores, args.steps, args.run_time), f"{args.output}/forecast")
-
-
-@command(formats=tuple(FORMATS))
-def conform(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Turn raw records into typed readings, and quarantine those without a home or a date."""
-    feeds.conform_records(_raw(spark, args), args.output)
-
-
-@command()
-def linear_retrain(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Replace the stored linear models of the homes with enough typed readings."""
-    retrain_linear(read_parquet(spark, args.input, "meter_readings"), linear_store(spark, f"{args.output}/models"))
-
-
-@command("--settings")
-def forest_refit(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Retrain each configured home's forest on typed readings, without tuning."""
-    settings = read_parquet(spark, args.settings, "forest_settings")
-    refit_forests(read_parquet(spark, args.input, "meter_readings"), settings, args.output)
-
-
-@command("--settings")
-def forest_retune(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Search the grid around each home's forest setting on typed readings, and store the best forest."""
-    settings = read_parquet(spark, args.settings, "forest_settings")
-    retune_forests(read_parquet(spark, args.input, "meter_readings"), settings, args.output)
-
-
-@command()
-def feed_fetch(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Fetch the current records of the feeds listed in text files, one address per line."""
-    feeds.fetch_snapshot(feed_list(spark, args.input), args.output)
-
-
-@command(formats=("responses", "json"))
-def feed_ingest(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Land the records of feed responses as text, and quarantine rejected responses."""
-    feeds.ingest_responses(_responses(spark, args), args.output)
-
-
-@command(formats=("responses", "json"))
-def feed_merge(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge a load of feed responses into one typed row per reading."""
-    feeds.merge_responses(_responses(spark, args), args.output)
-
-
-@command("--run-time", formats=("responses", "json"))
-def feed_profile(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Refresh the daily profile from each feed's newest accepted response."""
-    feeds.refresh_profile(_responses(spark, args), args.output, args.run_time)
-
-
-@command(*STREAM_OPTIONS)
-def stream_feeds(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Land arriving feed responses and keep each feed's health."""
-    _run(summaries.feed_ingest_job(_inbox(spark, args, "feed_responses"), args.output), args)
-
-
-@command("--regions", "--run-time", *STREAM_OPTIONS)
-def stream_quality(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Count bad values and faults per region and day in arriving raw records."""
-    regions = read_parquet(spark, args.regions, "home_regions")
-    _run(summaries.quality_monitor_job(_inbox(spark, args, "raw_readings"), args.output, regions, args.run_time), args)
-
-
-@command(*STREAM_OPTIONS)
-def stream_daily(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Keep daily consumption current as typed readings arrive."""
-    _run(summaries.daily_consumption_job(_inbox(spark, args), args.output), args)
-
-
-@command(*STREAM_OPTIONS)
-def stream_state(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Keep each home's latest status and last good register as typed readings arrive."""
-    _run(summaries.home_state_job(_inbox(spark, args), args.output), args)
-
-
-@command(*STREAM_OPTIONS)
-def stream_deltas(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Emit interval consumption as typed readings arrive."""
-    _run(arrivals.meter_deltas_job(_inbox(spark, args), args.output), args)
-
-
-@command(*STREAM_OPTIONS)
-def stream_stuck(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Raise an alert when a meter's arriving readings stop moving."""
-    _run(arrivals.stuck_meters_job(_inbox(spark, args), args.output), args)
-
-
-@command("--linear-models", *STREAM_OPTIONS)
-def stream_scores(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Score arriving typed readings with their home's linear model."""
-    models = read_parquet(spark, args.linear_models, "deployed_linear")
-    _run(arrivals.linear_scoring_job(_inbox(spark, args), args.output, models), args)
-
-
-@command("--name")
-def query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Publish the result of a ready-made query over a folder of tables."""
-    publish(QUERIES[args.name](spark, _only_input(args)), args.output)
+HOMES = ("--requests", "--homes")
+FOREST = ("--fill-scope", "--zero-runs", "--temperature-region", "--weekday-region", "--causal", "--max-regions")
+STORES = ("--models", "--scalers")
+STREAM = ("--every", "--max-files")
+
+# Each job's purpose and options, by what it reads.
+RAW_JOBS = {
+    "daily": ("Daily consumption and mean weather per home.", *HOMES, "--run-time", "--fill-scope"),
+    "linear": ("Fit and evaluate one least-squares model per home.", "--run-time", "--fill-scope"),
+    "forest": ("Tune, store and explain one random forest per home.", "--regions", *HOMES, "--run-time", *FOREST),
+    "lstm": ("Train and store one recurrent network and scaler per home.", *STORES, "--run-time"),
+    "lstm-forecast": ("Forecast each home's next readings with its stored network.", *STORES, "--steps", "--run-time"),
+    "conform": ("Turn raw records into typed readings, and quarantine those without a home or a date.",),
+}
+READING_JOBS = {
+    "hourly": ("Spread typed readings' consumption over clock hours.",),
+    "linear-retrain": ("Replace the stored linear models of the homes with enough typed readings.",),
+    "forest-refit": ("Retrain each configured home's forest on typed readings, without tuning.", "--settings"),
+    "forest-retune": ("Search the grid around each home's forest setting, and store the best forest.", "--settings"),
+    "select-models": ("Test each home's linear, forest and recurrent model, and store the best.", "--settings"),
+}
+RESPONSE_JOBS = {
+    "feed-ingest": ("Land the records of feed responses as text, and quarantine rejected responses.",),
+    "feed-merge": ("Merge a load of feed responses into one typed row per reading.",),
+    "feed-profile": ("Refresh the daily profile from each feed's newest accepted response.", "--run-time"),
+}
+STREAM_JOBS = {
+    "stream-feeds": ("Land arriving feed responses and keep each feed's health.", *STREAM),
+    "stream-quality": ("Count bad values and faults in arriving raw records.", "--regions", "--run-time", *STREAM),
+    "stream-daily": ("Keep daily consumption current as typed readings arrive.", *STREAM),
+    "stream-state": ("Keep each home's latest status and last good register as typed readings arrive.", *STREAM),
+    "stream-deltas": ("Emit interval consumption as typed readings arrive.", *STREAM),
+    "stream-stuck": ("Raise an alert when a meter's arriving readings stop moving.", *STREAM),
+    "stream-scores": ("Score arriving typed readings with their home's linear model.", "--linear-models", *STREAM),
+}
+OTHER_JOBS = {
+    "feed-fetch": ("Fetch the current records of the feeds listed in text files, one address per line.",),
+    "query": ("Publish the result of a ready-made query over a folder of tables.", "--name"),
+}
+JOBS = RAW_JOBS | READING_JOBS | RESPONSE_JOBS | STREAM_JOBS | OTHER_JOBS
 
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="meterlab", description="Household electricity-meter jobs on Spark.")
     jobs = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for handler, options, formats in COMMANDS:
-        job = jobs.add_parser(handler.__name__.replace("_", "-"), help=handler.__doc__, description=handler.__doc__)
-        job.set_defaults(handler=handler)
-        job.add_argument("--input", nargs="+", required=True, help="files or folders to read")
+    for name, (purpose, *options) in JOBS.items():
+        job = jobs.add_parser(name, help=purpose, description=purpose)
+        several = None if name in STREAM_JOBS or name == "query" else "+"
+        job.add_argument("--input", nargs=several, required=True, help="files or folders to read")
         job.add_argument("--output", required=True, help="folder for the job's tables")
-        if formats:
-            meanings = "; ".join(f"{name}: {FORMATS[name]}" for name in formats)
+        if name in RAW_JOBS or name in RESPONSE_JOBS:
+            formats = list(FORMATS) if name in RAW_JOBS else ["responses", "json"]
+            meanings = "; ".join(f"{kind}: {FORMATS[kind]}" for kind in formats)
             job.add_argument("--format", choices=formats, default=formats[0], help=f"what the input is ({meanings})")
         for option in options:
             job.add_argument(option, **OPTIONS[option])
@@ -228,45 +123,118 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
-    logging.getLogger("meterlab").setLevel(logging.INFO)
+    builder = SparkSession.builder.appName(f"meterlab {args.job}").config(map=SESSION_DEFAULTS)
+    spark = SparkSession.getActiveSession() or builder.getOrCreate()
     try:
-        args.handler(SparkSession.getActiveSession() or build_session(f"meterlab {args.job}"), args)
+        if args.job in RAW_JOBS:
+            _run_on_raw_records(spark, args)
+        elif args.job in READING_JOBS:
+            _run_on_readings(spark, args)
+        elif args.job in RESPONSE_JOBS:
+            _run_on_responses(spark, args)
+        elif args.job in STREAM_JOBS:
+            _run_stream(spark, args)
+        elif args.job == "feed-fetch":
+            urls = spark.read.text(args.input).select(F.trim("value").alias("feed_url"))
+            listed = urls.where((F.col("feed_url") != "") & ~F.col("feed_url").startswith("#"))
+            feeds.fetch_snapshot(listed, args.output)
+        else:
+            publish(QUERIES[args.name](spark, args.input), args.output)
     except FeedError as error:
         raise SystemExit(str(error)) from error
 
 
-def _raw(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    if args.format == "records":
-        return read_parquet(spark, args.input, "raw_readings")
-    if args.format == "responses":
-        return accepted_records(_responses(spark, args))
-    return read_envelope(spark, args.input) if args.format == "json" else read_feed(spark, args.input)
-
-
-def _responses(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    if args.format == "json":
-        return read_response_files(spark, args.input)
-    return read_parquet(spark, args.input, "feed_responses")
-
-
-def _homes(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
+def _run_on_raw_records(spark: SparkSession, args: argparse.Namespace) -> None:
+    match args.format:
+        case "records":
+            raw = spark.read.schema(RAW_READINGS).parquet(*args.input)
+        case "responses":
+            raw = accepted_records(spark.read.schema(FEED_RESPONSES).parquet(*args.input))
+        case "json":
+            raw = read_envelope(spark, args.input)
+        case _:
+            raw = read_feed(spark, args.input)
+
+    match args.job:
+        case "daily":
+            profiles.run_daily(raw, args.output, _requested_homes(spark, args), args.run_time, args.fill_scope)
+        case "linear":
+            linear.run_linear(raw, args.output, args.run_time, args.fill_scope)
+        case "forest":
+            regions = spark.read.schema(HOME_REGIONS).parquet(args.regions)
+            options = ForestOptions(*(getattr(args, option[2:].replace("-", "_")) for option in FOREST))
+            forest.run_forest(raw, regions, args.output, _requested_homes(spark, args), args.run_time, options)
+        case "lstm":
+            stores = lstm.SequenceStores.under(spark, args.output, args.models, args.scalers)
+            lstm.train_networks(preparation.clean_for_lstm(raw, args.run_time), stores)
+        case "lstm-forecast":
+            stores = lstm.SequenceStores.under(spark, args.output, args.models, args.scalers)
+            forecast = lstm.forecast_from_store(preparation.clean_for_lstm(raw, args.run_time), stores, args.steps)
+            publish(forecast, f"{args.output}/forecast")
+        case "conform":
+            preparation.conform_records(raw, args.output)
+    if args.job in ("daily", "linear", "forest", "lstm"):
+        Store.open(spark, f"{args.output}/run_report").read().show()
+
+
+def _requested_homes(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     if args.homes:
         return spark.createDataFrame(pa.table({"home_id": args.homes}))
-    return requested_homes(read_parquet(spark, args.requests, "home_requests"), args.job) if args.requests else None
-
-
-def _inbox(spark: SparkSession, args: argparse.Namespace, table: str = "meter_readings") -> DataFrame:
-    return read_inbox(spark, _only_input(args), TABLES[table], args.max_files)
-
-
-def _only_input(args: argparse.Namespace) -> str:
-    if len(args.input) > 1:
-        raise SystemExit(f"{args.job} reads a single folder.")
-    return args.input[0]
-
-
-def _run(job: StreamJob, args: argparse.Namespace) -> None:
-    if args.every:
-        job.start(processingTime=args.every).awaitTermination()
+    if args.requests:
+        return spark.read.schema(HOME_REQUESTS).parquet(args.requests).where(F.col("list_name") == args.job)
+    return None
+
+
+def _run_on_readings(spark: SparkSession, args: argparse.Namespace) -> None:
+    readings = spark.read.schema(METER_READINGS).parquet(*args.input)
+    settings = spark.read.schema(FOREST_SETTINGS).parquet(args.settings) if "settings" in args else None
+    match args.job:
+        case "hourly":
+            profiles.run_hourly(readings, args.output)
+        case "linear-retrain":
+            linear.retrain_linear(readings, f"{args.output}/models")
+        case "forest-refit":
+            forest.refit_forests(readings, settings, args.output)
+        case "forest-retune":
+            forest.retune_forests(readings, settings, args.output)
+        case "select-models":
+            comparison.select_models(readings, settings, args.output)
+
+
+def _run_on_responses(spark: SparkSession, args: argparse.Namespace) -> None:
+    if args.format == "json":
+        responses = read_response_files(spark, args.input)
     else:
-        job.catch_up()
+        responses = spark.read.schema(FEED_RESPONSES).parquet(*args.input)
+    match args.job:
+        case "feed-ingest":
+            feeds.land_responses(validated(responses), args.output)
+        case "feed-merge":
+            feeds.merge_responses(responses, args.output)
+        case "feed-profile":
+            feeds.refresh_profile(responses, args.output, args.run_time)
+
+
+def _run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    schema = {"stream-feeds": FEED_RESPONSES, "stream-quality": RAW_READINGS}.get(args.job, METER_READINGS)
+    options = {"maxFilesPerTrigger": args.max_files} if args.max_files else {}
+    inbox = spark.readStream.schema(schema).options(**options).parquet(args.input)
+    match args.job:
+        case "stream-feeds":
+            job = streams.feed_health_job(inbox, args.output)
+        case "stream-quality":
+            regions = spark.read.schema(HOME_REGIONS).parquet(args.regions)
+            job = streams.quality_monitor_job(inbox, args.output, regions, args.run_time)
+        case "stream-daily":
+            job = streams.daily_consumption_job(inbox, args.output)
+        case "stream-state":
+            job = streams.home_state_job(inbox, args.output)
+        case "stream-deltas":
+            job = streams.meter_deltas_job(inbox, args.output)
+        case "stream-stuck":
+            job = streams.stuck_meters_job(inbox, args.output)
+        case _:
+            models = spark.read.schema(DEPLOYED_LINEAR).parquet(args.linear_models)
+            job = streams.linear_scoring_job(inbox, args.output, models)
+    trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
+    job.start(**trigger).awaitTermination()

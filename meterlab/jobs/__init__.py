@@ -1 +1 @@
-"""Batch jobs: each reads DataFrames, writes its tables under an output folder, and can be rerun after a stop."""
+"""The batch and streaming jobs, each module with the ready-made queries that read its tables from a folder."""

@@ -2,56 +2,52 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import itertools
 from datetime import datetime
 
-from pyspark.sql import DataFrame
-
-from meterlab.frames import aggregate, derive, last_rows
-from meterlab.operators.records import conform, parse_measures, parse_timestamps
-from meterlab.plans.cleaning import typed_records
-from meterlab.plans.profiles import daily_profile
-from meterlab.runtime import concurrently, materialize, spread
-from meterlab.schemas import MEASURES, ROW_KEYS, TEXT_COLUMNS
-from meterlab.sources.connector import Transport, fetch_feeds, http_transport
-from meterlab.sources.envelope import feed_records, open_envelopes
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from meterlab import operators as op
+from meterlab.jobs.preparation import RUN_TIME, clean_for_daily
+from meterlab.jobs.profiles import valid_days
+from meterlab.runtime import concurrently, ensure_checkpoint_dir, scratch_path, spread
+from meterlab.schemas import FEED_RESPONSES, MEASURES, TEXT_COLUMNS
+from meterlab.sources.feeds import (
+    Transport,
+    feed_records,
+    fetch_feeds,
+    http_transport,
+    open_envelopes,
+    recorded_transport,
+    validated,
+)
 from meterlab.sources.store import Store, publish
 
 RECENCY = ("fetched_at", "response_id")
 READING_KEY = ["home_id", "ts"]
 
 
-def validated(responses: DataFrame) -> DataFrame:
-    """Responses with their verdict and records, checkpointed; only a rejected one keeps its body."""
-    return materialize(derive(open_envelopes(responses), body="if(verdict = 'ok', NULL, body)"))
-
-
-def rejected(opened: DataFrame) -> DataFrame:
-    """The responses that failed validation, as they came, with their verdict."""
-    return opened.where("verdict != 'ok'").drop("records", "n_records")
-
-
-def newest_per_feed(responses: DataFrame) -> DataFrame:
-    """Each feed's most recently fetched response."""
-    return last_rows(responses, 1, ["feed_url"], RECENCY)
-
-
-def ingest_responses(responses: DataFrame, output: str) -> DataFrame:
-    """Add accepted responses' records to ``landing`` and rejected responses to ``quarantine``; return ``landing``.
+def land_responses(opened: DataFrame, output: str, batch: str | None = None) -> DataFrame:
+    """Add validated responses' records to ``landing`` and rejected responses to ``quarantine``; return ``landing``.
 
-    A response that a table already holds is not added again, so reruns and overlapping inputs are safe.
+    A response that a table already holds is not added again, so reruns, overlapping inputs and a stream that
+    follows a backfill are safe. A stream names its ``batch``.
     """
-    opened = validated(spread(responses))
+    failures = opened.where(F.col("verdict") != "ok").drop("seal", "records", "n_records")
+    landing = Store.like(feed_records(opened), f"{output}/landing")
+    quarantine = Store.like(failures, f"{output}/quarantine")
 
-    def add_unseen(layout: Callable[[DataFrame], DataFrame], name: str) -> DataFrame:
-        store = Store.like(layout(opened), f"{output}/{name}")
-        seen = store.read().select("response_id").distinct()
-        store.upsert(layout(opened.join(seen, "response_id", "left_anti") if store.parts() else opened))
-        return store.read()
+    def unseen(responses: DataFrame, table: Store) -> DataFrame:
+        seen = table.read(matching=responses.select("response_id")).select("response_id").distinct()
+        return responses.join(seen, "response_id", "left_anti") if table.parts() else responses
 
-    return concurrently(
-        responses.sparkSession, lambda: add_unseen(feed_records, "landing"), lambda: add_unseen(rejected, "quarantine")
-    )[0]
+    concurrently(
+        opened.sparkSession,
+        lambda: landing.upsert(feed_records(unseen(opened, landing)), batch),
+        lambda: quarantine.upsert(unseen(failures, quarantine), batch),
+    )
+    return landing.read()
 
 
 def merge_responses(responses: DataFrame, output: str) -> DataFrame:
@@ -61,32 +57,29 @@ def merge_responses(responses: DataFrame, output: str) -> DataFrame:
     are divided into loads, and a repeated load changes nothing. Records without a home or a full
     timestamp go to ``quarantine``.
     """
-    timed = parse_timestamps(conform(feed_records(open_envelopes(spread(responses)), RECENCY)))
-    reason = "CASE WHEN home_id IS NULL THEN 'no_home' WHEN ts_source != 'full' THEN 'bad_timestamp' END"
-    records = materialize(derive(timed, reason=reason))
-
-    def merge() -> DataFrame:
-        values = [*MEASURES, "status"]
-        origin = ("fetched_at AS first_fetched_at", "fetched_at AS last_fetched_at", "response_id", "record_no")
-        candidates = parse_measures(records.where("reason IS NULL")).selectExpr(*READING_KEY, *origin, *values)
-        store = Store.like(candidates, f"{output}/readings", key=READING_KEY)
-        if store.parts():
-            touched = candidates.select(READING_KEY).distinct()
-            candidates = candidates.unionByName(store.read().join(touched, READING_KEY, "left_semi"))
-        merged = aggregate(
-            candidates,
-            READING_KEY,
-            first_fetched_at="min(first_fetched_at)",
-            winner=f"max(struct(last_fetched_at, response_id, record_no, {', '.join(values)}))",
+    ensure_checkpoint_dir(responses.sparkSession)
+    timed = op.parse_timestamps(op.conform(feed_records(open_envelopes(spread(responses)), RECENCY)))
+    reason = F.when(F.col("home_id").isNull(), "no_home").when(F.col("ts_source") != "full", "bad_timestamp")
+    records = timed.withColumn("reason", reason).checkpoint()
+
+    unplaced = records.where(F.col("reason").isNotNull()).select(*RECENCY, "record_no", *TEXT_COLUMNS, "reason")
+    Store.like(unplaced, f"{output}/quarantine", key=["response_id", "record_no"]).upsert(unplaced)
+
+    values = [*MEASURES, "status"]
+    fetches = F.col("fetched_at").alias("first_fetched_at"), F.col("fetched_at").alias("last_fetched_at")
+    placed = op.parse_measures(records.where(F.col("reason").isNull()))
+    candidates = placed.select(*READING_KEY, *fetches, "response_id", "record_no", *values)
+    readings = Store.like(candidates, f"{output}/readings", key=READING_KEY)
+    readings.upsert(
+        candidates.unionByName(readings.read(matching=candidates.select(READING_KEY)))
+        .groupBy(READING_KEY)
+        .agg(
+            F.min("first_fetched_at").alias("first_fetched_at"),
+            F.max(F.struct("last_fetched_at", "response_id", "record_no", *values)).alias("winner"),
         )
-        store.upsert(merged.selectExpr(*READING_KEY, "first_fetched_at", "winner.*"))
-        return store.read().selectExpr(*READING_KEY, *values, "response_id", "first_fetched_at", "last_fetched_at")
-
-    def quarantine() -> None:
-        unplaced = records.where("reason IS NOT NULL").selectExpr(*RECENCY, "record_no", *TEXT_COLUMNS, "reason")
-        Store.like(unplaced, f"{output}/quarantine", key=["response_id", "record_no"]).upsert(unplaced)
-
-    return concurrently(responses.sparkSession, merge, quarantine)[0]
+        .select(*READING_KEY, "first_fetched_at", "winner.*")
+    )
+    return readings.read().select(*READING_KEY, *values, "response_id", "first_fetched_at", "last_fetched_at")
 
 
 def refresh_profile(responses: DataFrame, output: str, run_time: datetime | None = None) -> DataFrame:
@@ -94,39 +87,80 @@ def refresh_profile(responses: DataFrame, output: str, run_time: datetime | None
 
     Feeds that have no accepted response are listed in ``failed_feeds`` with their latest verdict.
     """
-    opened = derive(open_envelopes(spread(responses)), is_ok="verdict = 'ok'").drop("body")
-    best = materialize(last_rows(opened, 1, ["feed_url"], ["is_ok", *RECENCY]))
-    raw = feed_records(best, ["response_id"]).selectExpr("struct(response_id, record_no) AS row_id", *TEXT_COLUMNS)
-    return concurrently(
-        responses.sparkSession,
-        lambda: publish(daily_profile(raw, run_time=run_time), f"{output}/profile"),
-        lambda: publish(best.where("NOT is_ok").select("feed_url", "verdict"), f"{output}/failed_feeds"),
-    )[0]
+    ensure_checkpoint_dir(responses.sparkSession)
+    is_ok = F.col("verdict") == "ok"
+    preferred = Window.partitionBy("feed_url").orderBy(is_ok.desc(), *map(F.desc, RECENCY))
+    opened = open_envelopes(spread(responses)).drop("body")
+    best = opened.withColumn("place", F.row_number().over(preferred)).where(F.col("place") == 1).checkpoint()
+    publish(best.where(~is_ok).select("feed_url", "verdict"), f"{output}/failed_feeds")
+
+    raw = feed_records(best).select(F.struct("response_id", "record_no").alias("row_id"), *TEXT_COLUMNS)
+    return publish(op.downsample_dense(valid_days(clean_for_daily(raw, run_time).rows)), f"{output}/profile")
 
 
-def fetch_snapshot(feeds: DataFrame, output: str, transport: Transport = http_transport) -> DataFrame:
-    """Fetch every feed once, replace ``snapshot`` by their records and return it.
+def fetch_snapshot(feeds: DataFrame, output: str, transport: Transport = http_transport) -> tuple[DataFrame, DataFrame]:
+    """Fetch every feed once, and replace and return two tables: the ``snapshot`` of records, and ``failed_feeds``.
 
-    Feeds whose answer fails validation give no records and are listed in ``failed_feeds``.
+    A feed whose answer fails validation gives no records, and is listed with the server's own message.
     """
     opened = validated(fetch_feeds(feeds, transport=transport))
-    return concurrently(
-        feeds.sparkSession,
-        lambda: publish(feed_records(opened, ["feed_url"]), f"{output}/snapshot"),
-        lambda: publish(rejected(opened).select("feed_url", "http_status", "verdict"), f"{output}/failed_feeds"),
-    )[0]
+    message = F.when(F.col("http_status").isNotNull() & (F.col("body") != ""), F.col("body")).alias("message")
+    failed = opened.where(F.col("verdict") != "ok").select("feed_url", "http_status", "verdict", message)
+    return publish(feed_records(opened, ["feed_url"]), f"{output}/snapshot"), publish(failed, f"{output}/failed_feeds")
 
 
-def conform_records(raw: DataFrame, output: str) -> DataFrame:
-    """Replace ``readings`` by the typed records and return it.
+def deliveries(table: DataFrame, order: str, count: int) -> list[DataFrame]:
+    """All of an archive as up to ``count`` consecutive ranges of the never-null column ``order``, of similar size."""
+    shares = [part / count for part in range(1, count)]
+    cuts = sorted(set(table.agg(F.percentile_approx(order, shares, 100)).first()[0] or []))
+    parts = []
+    for low, high in itertools.pairwise([None, *cuts, None]):
+        above = table if low is None else table.where(F.col(order) > low)
+        parts.append(above if high is None else above.where(F.col(order) <= high))
+    return parts
 
-    Records without a home or a valid date replace ``quarantine``, with their text and a reason.
-    """
-    typed = materialize(typed_records(raw))
-    placed = typed.where("reason IS NULL").selectExpr(*ROW_KEYS, "ts_source", *MEASURES, "status")
-    unplaced = typed.where("reason IS NOT NULL").selectExpr("row_id", *TEXT_COLUMNS, "reason")
-    return concurrently(
-        raw.sparkSession, lambda: publish(placed, f"{output}/readings"), lambda: publish(
-            unplaced, f"{output}/quarantine"
-        )
-    )[0]
+
+def feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A verdict for every response, so that outages and broken exports show before a job uses them."""
+    responses = spark.read.schema(FEED_RESPONSES).parquet(f"{data_dir}/feed_responses.parquet")
+    return open_envelopes(spread(responses)).select("response_id", "feed_url", "verdict", "n_records")
+
+
+def feed_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the records of the accepted responses as text, and quarantine the other responses."""
+    responses = spark.read.schema(FEED_RESPONSES).parquet(f"{data_dir}/feed_responses.parquet")
+    return land_responses(validated(responses), scratch_path(spark, "ingest"))
+
+
+def feed_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge overlapping snapshots, load by load, into one row per reading with its latest correction."""
+    responses = spark.read.schema(FEED_RESPONSES).parquet(f"{data_dir}/feed_responses.parquet")
+    output = scratch_path(spark, "merge")
+    for load in deliveries(responses, "response_id", count=2):
+        readings = merge_responses(load, output)
+    return readings
+
+
+def feed_to_daily_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily profile of every home, straight from each feed's newest accepted snapshot."""
+    responses = spark.read.schema(FEED_RESPONSES).parquet(f"{data_dir}/feed_responses.parquet")
+    return refresh_profile(responses, scratch_path(spark, "feed-profile"), RUN_TIME)
+
+
+def feed_fetch_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the connector over all feeds, each answering with its newest logged response, and return their records."""
+    snapshot, _ = _fetch_from_log(spark, data_dir)
+    return snapshot
+
+
+def feed_fetch_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feeds whose fetch failed, each with its status, its verdict and the server's own message."""
+    _, failed = _fetch_from_log(spark, data_dir)
+    return failed
+
+
+def _fetch_from_log(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    responses = spark.read.schema(FEED_RESPONSES).parquet(f"{data_dir}/feed_responses.parquet")
+    newest = F.max_by(F.struct("http_status", "body"), F.struct(*RECENCY))
+    feeds = responses.groupBy("feed_url").agg(newest.alias("newest")).select("feed_url", "newest.*")
+    return fetch_snapshot(feeds, scratch_path(spark, "fetch"), recorded_transport)

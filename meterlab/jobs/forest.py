@@ -1,40 +1,116 @@
-"""The forest jobs: tune, store, evaluate and explain one random forest per home."""
+"""The forest jobs: tune, store, evaluate and explain one random forest per home, and watch those in service."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from meterlab.frames import aggregate
-from meterlab.jobs.reporting import report_counts, report_skipped
-from meterlab.models.forest.fitting import fit_forest
-from meterlab.models.forest.search import grid_search, tune_forest
-from meterlab.models.forest.settings import SEARCH_SPACE, SETTING, Space
-from meterlab.operators.counts import home_counts
-from meterlab.operators.evaluation import METRICS, prediction_report
-from meterlab.operators.filters import filter_homes
-from meterlab.operators.records import conform
-from meterlab.plans.cleaning import forest_clean_energy, home_clean_energy
-from meterlab.plans.forests import ForestData, holdout_metrics
-from meterlab.plans.samples import TEMPERATURE_REGION, WEEKDAY_REGION, causal_forest_samples, forest_samples, min_rows
-from meterlab.runtime import concurrently, materialize
-from meterlab.sources.store import publish, save_models, write_report
+from meterlab import operators as op
+from meterlab.jobs.preparation import (
+    CAUSAL_FEATURES,
+    MIN_ROWS,
+    RUN_TIME,
+    clean_for_forest,
+    home_samples,
+    training_samples,
+)
+from meterlab.models import forest, forest_scoring, information
+from meterlab.models.forest import SEARCH_SPACE, SETTING, Space
+from meterlab.operators import Series
+from meterlab.operators.features import DIFF_PERIODS, FOLDS, LINEAR_FEATURES
+from meterlab.operators.summaries import METRICS, RANKING_DECIMALS
+from meterlab.runtime import concurrently, ensure_checkpoint_dir, scratch_path
+from meterlab.schemas import (
+    DEPLOYED_TREES,
+    FOREST_SETTINGS,
+    HOME_REGIONS,
+    HOME_REQUESTS,
+    METER_READINGS,
+    RAW_READINGS,
+    ROW_KEYS,
+)
+from meterlab.sources import store
 
 
 @dataclass(frozen=True)
 class ForestOptions:
-    """The choices of a forest job; see `forest_clean_energy`, `forest_samples` and `tune_forest`."""
+    """The choices of a forest job.
+
+    Attributes:
+        fill_scope: Whether weather may be filled from other homes (``table``) or not (``home``).
+        zero_runs: Which idle stretches are repaired, ``leading`` or ``all``.
+        temperature_region: The region in which use is expected to follow the temperature.
+        weekday_region: The region in which use is expected to follow the working week.
+        causal: Keep the target out of the differences. Otherwise the errors understate those of a forecast.
+        max_regions: The most regions that may get an indicator feature each.
+        space: The values that the random search draws from.
+    """
 
     fill_scope: str = "table"
     zero_runs: str = "leading"
-    temperature_region: str = TEMPERATURE_REGION
-    weekday_region: str = WEEKDAY_REGION
+    temperature_region: str = "Hills"
+    weekday_region: str = "Plains"
     causal: bool = False
+    max_regions: int = 1_000
     space: Space = field(default_factory=SEARCH_SPACE.copy)
 
 
+def regional_samples(
+    cleaned: Series, regions: DataFrame, options: ForestOptions = ForestOptions()
+) -> tuple[Series, list[str]]:
+    """Samples whose array ``x`` has the linear features, differences and regional ones; and the names of those.
+
+    ``region_temp`` is the temperature in one region and ``region_weekday`` the weekday flag in another;
+    both are 0 elsewhere. Every region that occurs also gets an indicator.
+    """
+    homes = op.attach_region(cleaned.rows.select("home_id").distinct(), regions)
+    names = op.observed_categories(homes, "region", options.max_regions)
+    samples = training_samples(cleaned, DIFF_PERIODS, options.causal).where(F.col("split") != "small")
+    located = op.one_hot(op.attach_region(samples, regions), "region", names, packed_as="region_flags").withColumns(
+        {
+            "region_temp": F.col("temperature") * (F.col("region") == options.temperature_region).cast("int"),
+            "region_weekday": F.col("is_weekday") * (F.col("region") == options.weekday_region).cast("int"),
+            "region_names": F.lit(names).cast("array<string>"),
+        }
+    )
+    differences = [f"{'past_' if options.causal else ''}diff_{period}" for period in DIFF_PERIODS]
+    columns = [*LINEAR_FEATURES, *differences, "region_temp", "region_weekday"]
+    flags = F.col("region_flags").cast("array<double>")
+    packed = op.feature_matrix(located, columns).withColumn("x", F.concat("x", flags))
+    return packed, [*columns, *(f"region_{name}" for name in names)]
+
+
+def train_and_test(samples: Series) -> tuple[DataFrame, DataFrame]:
+    """The two parts of packed samples, from one checkpoint that every stage of a forest job reads."""
+    narrow = samples.select(*ROW_KEYS, "sample_no", "n_train", "split", "fold", "lag_1", "x", "y")
+    is_train = F.col("split") == "train"
+    stored = narrow.totals(train_mean=F.avg(F.when(is_train, F.col("y")))).rows.checkpoint()
+    return stored.where(is_train), stored.where(F.col("split") == "test").withColumn("actual", F.col("y"))
+
+
+def holdout_metrics(predictions: DataFrame) -> DataFrame:
+    """Each home's test errors, beside those of predicting its mean train energy or its previous reading."""
+    return op.regression_metrics(
+        predictions,
+        ["home_id", "n_train"],
+        baseline_rmse=F.sqrt(F.avg((F.col("actual") - F.col("train_mean")) ** 2)),
+        lag_1_rmse=F.sqrt(F.avg((F.col("actual") - F.col("lag_1")) ** 2)),
+    )
+
+
+def explain_forests(train: DataFrame, test: DataFrame, trees: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Three measures per home and feature. Mutual information uses all rows, permutation the test rows."""
+    return forest_scoring.importance_report(
+        forest_scoring.impurity_importance(trees),
+        information.mutual_information(train.unionByName(test.drop("actual")), features),
+        forest_scoring.permutation_importance(test, trees, features),
+    ).checkpoint()
+
+
 def run_forest(
     raw: DataFrame,
     regions: DataFrame,
@@ -46,41 +122,40 @@ def run_forest(
     """Tune a forest for each of ``homes`` and return its setting and hold-out errors.
 
     The store ``models`` gets each trained home's trees and setting in one write, and keeps those of
-    other homes. ``metrics``, ``predictions``, ``skipped_homes``, ``run_report`` and the CSV report
-    ``importances`` are replaced. Unless ``options.causal``, two features contain the target, so the
-    errors understate those of a forecast.
+    other homes. ``metrics``, ``predictions``, ``tuning`` (the scores of both search rounds), ``skipped_homes``,
+    ``run_report`` and the CSV report ``importances`` are replaced.
     """
-    spark = raw.sparkSession
-    cleaned = forest_clean_energy(raw, homes, run_time, options.fill_scope, options.zero_runs)
-    samples = forest_samples(cleaned, regions, options.temperature_region, options.weekday_region, options.causal)
-    data = ForestData.of(samples)
-    trees = materialize(tune_forest(data.train, data.features, options.space))
+    cleaned = clean_for_forest(raw, homes, run_time, options.fill_scope, options.zero_runs)
+    samples, features = regional_samples(cleaned, regions, options)
+    train, test = train_and_test(samples)
+    trees, scores = forest.tune_forest(train, features, options.space)
+    winners = scores.where(F.col("is_best") & (F.col("search_round") == "grid")).select("home_id", *SETTING)
 
     def write_results() -> DataFrame:
-        predictions = materialize(data.predictions(trees))
-        publish(prediction_report(predictions), f"{output}/predictions")
-        metrics = holdout_metrics(predictions).join(trees.where("tree = 0").select("home_id", *SETTING), "home_id")
+        predictions = forest_scoring.predict_forest(test, trees, features).checkpoint()
+        store.publish(op.prediction_report(predictions), f"{output}/predictions")
+        metrics = holdout_metrics(predictions).join(winners, "home_id")
         columns = ("home_id", "n_train", "n_test", *SETTING, *METRICS, "baseline_rmse")
-        return publish(metrics.selectExpr(*columns), f"{output}/metrics")
+        return store.publish(metrics.select(*columns), f"{output}/metrics")
 
     def write_counts() -> None:
-        selected = filter_homes(home_counts(conform(raw)).dropna(), homes)
-        report_counts(
-            spark,
-            output,
-            rows_fetched=raw.count(),
-            rows_selected=aggregate(selected, [], n="coalesce(sum(n_rows), 0)").first().n,
-            rows_cleaned=cleaned.rows.count(),
-            homes_skipped=report_skipped(cleaned.rows, min_rows("forest"), output, homes),
-            homes_trained=trees.where("tree = 0").count(),
+        skipped = store.publish(_too_small(cleaned.rows, homes), f"{output}/skipped_homes")
+        report = op.filter_homes(op.home_counts(op.conform(raw)).dropna(), homes).agg(
+            F.lit(raw.count()).cast("long").alias("rows_fetched"),
+            F.coalesce(F.sum("n_rows"), F.lit(0)).alias("rows_selected"),
+            F.lit(cleaned.rows.count()).cast("long").alias("rows_cleaned"),
+            F.lit(skipped.count()).cast("long").alias("homes_skipped"),
+            F.lit(winners.count()).cast("long").alias("homes_trained"),
         )
+        store.publish(report, f"{output}/run_report")
 
     return concurrently(
-        spark,
+        raw.sparkSession,
         write_results,
         write_counts,
-        lambda: save_models(trees, f"{output}/models"),
-        lambda: write_report(materialize(data.importances(trees)), f"{output}/importances"),
+        lambda: store.save_models(trees, f"{output}/models"),
+        lambda: store.publish(scores, f"{output}/tuning"),
+        lambda: store.write_report(explain_forests(train, test, trees, features), f"{output}/importances"),
     )[0]
 
 
@@ -89,21 +164,175 @@ def refit_forests(readings: DataFrame, settings: DataFrame, output: str) -> Data
 
     Configured homes with too few typed readings keep their old forest and are listed in ``skipped_homes``.
     """
-    cleaned = home_clean_energy(readings, settings)
-
-    def write_models() -> DataFrame:
-        data = ForestData.of(causal_forest_samples(cleaned))
-        return save_models(fit_forest(data.train, data.features, settings), f"{output}/models")
-
-    def write_skipped() -> None:
-        report_skipped(cleaned.rows, min_rows("forest"), output, settings)
-
-    return concurrently(readings.sparkSession, write_models, write_skipped)[0]
+    store.publish(_too_small(op.drop_faulty(op.usable_readings(readings)), settings), f"{output}/skipped_homes")
+    train, _ = train_and_test(op.feature_matrix(home_samples(readings, settings), CAUSAL_FEATURES))
+    return store.save_models(forest.fit_forest(train, CAUSAL_FEATURES, settings), f"{output}/models")
 
 
 def retune_forests(readings: DataFrame, settings: DataFrame, output: str) -> DataFrame:
     """Score the grid around each home's setting, store the best forest in ``models``, and return the ``scores``."""
-    data = ForestData.of(causal_forest_samples(home_clean_energy(readings, settings)))
-    scores = publish(grid_search(data.train, data.features, settings), f"{output}/scores")
-    save_models(fit_forest(data.train, data.features, scores.where("is_best")), f"{output}/models")
+    train, _ = train_and_test(op.feature_matrix(home_samples(readings, settings), CAUSAL_FEATURES))
+    scores = store.publish(forest.grid_search(train, CAUSAL_FEATURES, settings), f"{output}/scores")
+    store.save_models(forest.fit_forest(train, CAUSAL_FEATURES, scores.where(F.col("is_best"))), f"{output}/models")
     return scores
+
+
+def _too_small(cleaned: DataFrame, requested: DataFrame | None) -> DataFrame:
+    """The homes with too few cleaned rows for a forest. A ``requested`` home without any row is listed with 0."""
+    sizes = op.home_counts(cleaned)
+    if requested is not None:
+        sizes = requested.select("home_id").dropna().distinct().join(sizes, "home_id", "left").fillna({"n_rows": 0})
+    return sizes.where(F.col("n_rows") < MIN_ROWS["forest"])
+
+
+def forest_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the forest job: tune, store and explain one forest per requested home, and give its hold-out errors."""
+    raw = spark.read.schema(RAW_READINGS).parquet(f"{data_dir}/raw_readings.parquet")
+    requests = spark.read.schema(HOME_REQUESTS).parquet(f"{data_dir}/home_requests.parquet")
+    regions = spark.read.schema(HOME_REGIONS).parquet(f"{data_dir}/home_regions.parquet")
+    homes = requests.where(F.col("list_name") == "forest")
+    return run_forest(raw, regions, scratch_path(spark, "forest"), homes, RUN_TIME)
+
+
+def forest_tuning_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scores and winners of both search rounds, as the forest job publishes them."""
+    raw = spark.read.schema(RAW_READINGS).parquet(f"{data_dir}/raw_readings.parquet")
+    requests = spark.read.schema(HOME_REQUESTS).parquet(f"{data_dir}/home_requests.parquet")
+    regions = spark.read.schema(HOME_REGIONS).parquet(f"{data_dir}/home_regions.parquet")
+    output = scratch_path(spark, "forest")
+    run_forest(raw, regions, output, requests.where(F.col("list_name") == "forest"), RUN_TIME)
+    tuning = store.Store.open(spark, f"{output}/tuning").read()
+    return tuning.select("home_id", "search_round", "candidate", "n_train", *SETTING, "mean_r2", "is_best")
+
+
+def _requested_samples(spark: SparkSession, data_dir: str) -> tuple[Series, list[str]]:
+    """The forest job up to its model input."""
+    raw = spark.read.schema(RAW_READINGS).parquet(f"{data_dir}/raw_readings.parquet")
+    requests = spark.read.schema(HOME_REQUESTS).parquet(f"{data_dir}/home_requests.parquet")
+    regions = spark.read.schema(HOME_REGIONS).parquet(f"{data_dir}/home_regions.parquet")
+    return regional_samples(clean_for_forest(raw, requests.where(F.col("list_name") == "forest"), RUN_TIME), regions)
+
+
+def forest_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forest job's model input: the linear features plus differences, regions, split and folds."""
+    samples, _ = _requested_samples(spark, data_dir)
+    extras = ("diff_1", "diff_7", "region_temp", "region_weekday", "region", "region_names", "region_flags")
+    return samples.rows.select(*ROW_KEYS, "energy", *LINEAR_FEATURES, *extras, "split", "fold")
+
+
+def forest_random_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twenty random forest settings cross-validated for every requested home, with the best marked."""
+    samples, features = _requested_samples(spark, data_dir)
+    train, _ = train_and_test(samples)
+    scores = forest.random_search(train, features)
+    return scores.select("home_id", "candidate", "n_train", *SETTING, "mean_r2", "is_best")
+
+
+def forest_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual against predicted energy under each home's tuned forest, with residuals and running totals."""
+    samples, features = _requested_samples(spark, data_dir)
+    train, test = train_and_test(samples)
+    trees, _ = forest.tune_forest(train, features)
+    return op.prediction_report(forest_scoring.predict_forest(test, trees, features).checkpoint())
+
+
+def forest_importance_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three measures of feature importance for each home's tuned forest, as read back from the CSV report."""
+    samples, features = _requested_samples(spark, data_dir)
+    train, test = train_and_test(samples)
+    trees, _ = forest.tune_forest(train, features)
+    return store.write_report(explain_forests(train, test, trees, features), scratch_path(spark, "importances"))
+
+
+def refine_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The small grid of settings around each home's chosen one."""
+    return forest.refine_grid(spark.read.schema(FOREST_SETTINGS).parquet(f"{data_dir}/forest_settings.parquet"))
+
+
+def forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The grid around each configured home's setting, cross-validated; the best forest is refitted and stored."""
+    readings = spark.read.schema(METER_READINGS).parquet(f"{data_dir}/meter_readings.parquet")
+    settings = spark.read.schema(FOREST_SETTINGS).parquet(f"{data_dir}/forest_settings.parquet")
+    scores = retune_forests(readings, settings, scratch_path(spark, "forest-grid"))
+    folds = [F.col("fold_r2")[fold].alias(f"r2_{fold + 1}") for fold in range(FOLDS)]
+    return scores.select("home_id", "candidate", "n_train", *SETTING, *folds, "mean_r2", "is_best")
+
+
+def forest_refit_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain and store each configured home's forest with its chosen setting; one row per stored tree."""
+    readings = spark.read.schema(METER_READINGS).parquet(f"{data_dir}/meter_readings.parquet")
+    settings = spark.read.schema(FOREST_SETTINGS).parquet(f"{data_dir}/forest_settings.parquet")
+    pieces = refit_forests(readings, settings, scratch_path(spark, "forest-refit"))
+    return pieces.groupBy("home_id", "tree", "n_train", "n_draws").agg(
+        F.max("depth").alias("depth"),
+        F.sum("n_leaves").alias("n_leaves"),
+        F.min("smallest_leaf").alias("smallest_leaf"),
+        F.max("root_value").alias("root_value"),
+    )
+
+
+def forest_causal_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out errors of forests whose features do not contain the target, beside two naive forecasts."""
+    readings = spark.read.schema(METER_READINGS).parquet(f"{data_dir}/meter_readings.parquet")
+    settings = spark.read.schema(FOREST_SETTINGS).parquet(f"{data_dir}/forest_settings.parquet")
+    train, test = train_and_test(op.feature_matrix(home_samples(readings, settings), CAUSAL_FEATURES))
+    trees = forest.fit_forest(train, CAUSAL_FEATURES, settings).checkpoint()
+    return holdout_metrics(forest_scoring.predict_forest(test, trees, CAUSAL_FEATURES))
+
+
+def score_forest_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading scored by its own home's deployed forest."""
+    readings = spark.read.schema(METER_READINGS).parquet(f"{data_dir}/meter_readings.parquet")
+    trees = spark.read.schema(DEPLOYED_TREES).parquet(f"{data_dir}/deployed_trees.parquet")
+    samples = op.feature_matrix(home_samples(readings, trees), LINEAR_FEATURES).rows
+    inputs = samples.select(*ROW_KEYS, "sample_no", "x", F.col("y").alias("actual")).checkpoint()
+    scored = forest_scoring.predict_forest(inputs, trees, LINEAR_FEATURES)
+    return op.residuals(scored.select(*ROW_KEYS, "n_trees", "actual", "predicted"))
+
+
+def impurity_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each deployed forest's features, ranked by how much their splits reduce the squared error."""
+    trees = spark.read.schema(DEPLOYED_TREES).parquet(f"{data_dir}/deployed_trees.parquet")
+    importances = forest_scoring.impurity_importance(trees)
+    return forest_scoring.rank_features(importances, F.round("importance", RANKING_DECIMALS))
+
+
+def write_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the deployed forests' ranked importances as a CSV report, and read it back."""
+    ensure_checkpoint_dir(spark)
+    return store.write_report(impurity_importance(spark, data_dir).checkpoint(), scratch_path(spark, "importances"))
+
+
+def region_feature_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deployed forests' importances averaged by region, to show what drives consumption in each."""
+    regions = spark.read.schema(HOME_REGIONS).parquet(f"{data_dir}/home_regions.parquet")
+    has_splits = F.max("importance").over(Window.partitionBy("home_id")) > 0
+    ranked = impurity_importance(spark, data_dir).withColumn("has_splits", has_splits).where(F.col("has_splits"))
+    # Every home has exactly one top feature.
+    n_homes = F.sum("n_top").over(Window.partitionBy("region"))
+    highest_first = Window.partitionBy("region").orderBy(F.round("mean_importance", RANKING_DECIMALS).desc(), "feature")
+    return (
+        op.attach_region(ranked, regions)
+        .groupBy("region", "feature")
+        .agg(F.sum("importance").alias("total"), F.count_if(F.col("importance_rank") == 1).alias("n_top"))
+        .withColumns({"n_homes": n_homes, "mean_importance": F.col("total") / n_homes})
+        .withColumn("region_rank", F.row_number().over(highest_first))
+        .select("region", "feature", "n_homes", "mean_importance", "n_top", "region_rank")
+    )
+
+
+def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each deployed forest's hold-out R² drops when one feature is shuffled."""
+    readings = spark.read.schema(METER_READINGS).parquet(f"{data_dir}/meter_readings.parquet")
+    trees = spark.read.schema(DEPLOYED_TREES).parquet(f"{data_dir}/deployed_trees.parquet")
+    test = home_samples(readings, trees).rows.where(F.col("split") == "test")
+    inputs = op.feature_matrix(test, LINEAR_FEATURES).select("home_id", "row_id", "x", "y").checkpoint()
+    return forest_scoring.permutation_importance(inputs, trees, LINEAR_FEATURES)
+
+
+def mutual_information(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each feature tells about a home's consumption, without any model."""
+    readings = spark.read.schema(METER_READINGS).parquet(f"{data_dir}/meter_readings.parquet")
+    samples = home_samples(readings).rows.where(F.col("split") != "small")
+    inputs = op.feature_matrix(samples, LINEAR_FEATURES).select("home_id", "row_id", "x", "y").checkpoint()
+    return information.mutual_information(inputs, LINEAR_FEATURES)

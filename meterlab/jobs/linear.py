@@ -1,63 +1,241 @@
-"""The linear jobs: fit and evaluate one least-squares model per home, or refresh a store of such models."""
+"""The linear jobs: fit, validate and store one least-squares model per home, and watch those in service."""
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
-
-from meterlab.jobs.reporting import report_counts
-from meterlab.models.linear import fit_linear, predict_linear
-from meterlab.operators.evaluation import prediction_report, regression_metrics
-from meterlab.operators.series import Series
-from meterlab.plans.cleaning import home_clean_energy, linear_clean_energy
-from meterlab.plans.samples import home_samples, linear_samples
-from meterlab.runtime import concurrently, materialize
-from meterlab.schemas import ROW_KEYS, TABLES
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from meterlab import operators as op
+from meterlab.jobs.preparation import RUN_TIME, clean_by_home, clean_for_linear, home_samples, training_samples
+from meterlab.models.linear import fit_linear, forecast_linear, predict_linear, solve, summarize
+from meterlab.operators import Series
+from meterlab.operators.features import FOLDS, LINEAR_FEATURES
+from meterlab.operators.quantiles import QUARTILES, with_fences, with_quantiles
+from meterlab.operators.summaries import METRICS
+from meterlab.runtime import broadcast_if_small, concurrently, scratch_path
+from meterlab.schemas import DEPLOYED_LINEAR, HOME_REGIONS, METER_READINGS, RAW_READINGS, ROW_KEYS
 from meterlab.sources.store import Store, publish
 
+log = logging.getLogger("meterlab")
+
+# A store of linear models. The last two columns are null for a model that was fitted elsewhere.
+STORED_LINEAR = f"{DEPLOYED_LINEAR}, n_train BIGINT, overflowed BOOLEAN"
+# A backtest first fits on this percentage of a home's rows, and then moves on in steps.
+BACKTEST_START, BACKTEST_STEP = 50, 10
+# A residual must lie this many kWh beyond its fence to be flagged.
+OUTLIER_TOLERANCE = 1e-6
+
 
-def holdout_predictions(samples: Series) -> Series:
-    """Fit each home on its train rows, and return its test rows with ``actual`` and ``predicted``."""
-    stored = samples.checkpoint()
-    models = fit_linear(stored.rows.where("split = 'train'"))
-    scored = predict_linear(stored.where("split = 'test'"), models)
-    return scored.selectExpr(*ROW_KEYS, "n_train", "energy AS actual", "predicted")
+def holdout_linear(samples: Series) -> tuple[DataFrame, Series]:
+    """Each home's model from its train rows, and its test rows with ``actual`` and ``predicted``.
+
+    ``samples`` is read twice, so checkpoint it first.
+    """
+    models = fit_linear(samples.rows.where(F.col("split") == "train")).checkpoint()
+    scored = predict_linear(samples.where(F.col("split") == "test"), models)
+    return models, scored.select(*ROW_KEYS, "n_train", F.col("energy").alias("actual"), "predicted")
 
 
 def run_linear(raw: DataFrame, output: str, run_time: datetime | None = None, fill_scope: str = "table") -> DataFrame:
-    """Replace the tables ``predictions``, ``metrics`` and ``run_report``, and return the metrics."""
-    spark = raw.sparkSession
-    predictions = holdout_predictions(linear_samples(linear_clean_energy(raw, run_time, fill_scope))).checkpoint()
+    """Replace the tables ``predictions``, ``metrics``, ``overflowed_homes`` and ``run_report``; return the metrics.
+
+    An overflowed home has values too large to fit, and its model predicts its mean.
+    """
+    samples = training_samples(clean_for_linear(raw, run_time, fill_scope))
+    models, predictions = holdout_linear(samples.where(F.col("split") != "small").checkpoint())
+    report = models.agg(F.count("*").alias("homes_trained"), F.count_if("overflowed").alias("homes_overflowed"))
+    return concurrently(
+        raw.sparkSession,
+        lambda: publish(op.regression_metrics(predictions.rows, ["home_id", "n_train"]), f"{output}/metrics"),
+        lambda: publish(op.prediction_report(predictions).rows, f"{output}/predictions"),
+        lambda: publish(models.where(F.col("overflowed")).select("home_id"), f"{output}/overflowed_homes"),
+        lambda: publish(report, f"{output}/run_report"),
+    )[0]
+
+
+def retrain_linear(readings: DataFrame, path: str) -> DataFrame:
+    """Refit the homes with enough typed readings and replace only their models in the store at ``path``.
+
+    Returns the whole store with an ``action`` per home: ``replaced``, ``inserted`` or ``kept``. ``n_train`` counts
+    the rows of this run, so it is null for a kept model.
+    """
+    store = Store(readings.sparkSession, path, STORED_LINEAR, key=["home_id"])
+    before = store.read().select("home_id", F.lit(True).alias("had_model"))
+    models = fit_linear(home_samples(readings).rows.where(F.col("split") == "train")).checkpoint()
+    store.upsert(models)
+    if overflowed := models.where(F.col("overflowed")).count():
+        log.warning("%d homes in %s are marked as overflowed, and their models predict their mean.", overflowed, path)
+    action = F.when(F.col("n_train").isNull(), "kept").when(F.col("had_model"), "replaced").otherwise("inserted")
+    return (
+        store.read()
+        .drop("n_train")
+        .join(models.select("home_id", "n_train").join(before, "home_id", "left"), "home_id", "left")
+        .select("home_id", action.alias("action"), "n_train", "features", "coefficients", "intercept")
+    )
+
+
+def linear_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the linear job: one least-squares model per home, and its hold-out errors."""
+    raw = spark.read.schema(RAW_READINGS).parquet(f"{data_dir}/raw_readings.parquet")
+    return run_linear(raw, scratch_path(spark, "linear"), RUN_TIME)
+
+
+def linear_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The linear job's model input: 15 features per reading, with a chronological split per home."""
+    raw = spark.read.schema(RAW_READINGS).parquet(f"{data_dir}/raw_readings.parquet")
+    samples = training_samples(clean_for_linear(raw, RUN_TIME)).rows.where(F.col("split") != "small")
+    return samples.select(*ROW_KEYS, "energy", *LINEAR_FEATURES, "split")
+
+
+def linear_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each home's least-squares coefficients, by name."""
+    raw = spark.read.schema(RAW_READINGS).parquet(f"{data_dir}/raw_readings.parquet")
+    models = fit_linear(training_samples(clean_for_linear(raw, RUN_TIME)).rows.where(F.col("split") == "train"))
+    names, values = F.array_append("features", "intercept"), F.array_append("coefficients", F.col("intercept"))
+    return models.select("home_id", F.explode(F.map_from_arrays(names, values)).alias("term", "coefficient"), "n_train")
+
+
+def linear_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual against predicted energy over each home's test rows, with residuals and running totals."""
+    raw = spark.read.schema(RAW_READINGS).parquet(f"{data_dir}/raw_readings.parquet")
+    _, predictions = holdout_linear(training_samples(clean_for_linear(raw, RUN_TIME)).checkpoint())
+    return op.prediction_report(predictions).rows
+
 
-    def write_metrics() -> DataFrame:
-        metrics = publish(regression_metrics(predictions.rows, ["home_id", "n_train"]), f"{output}/metrics")
-        report_counts(spark, output, homes_trained=metrics.count())
-        return metrics
+def model_store_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the deployed linear models into a store, retrain the homes with enough data, and replace only theirs."""
+    readings = spark.read.schema(METER_READINGS).parquet(f"{data_dir}/meter_readings.parquet")
+    deployed = spark.read.schema(DEPLOYED_LINEAR).parquet(f"{data_dir}/deployed_linear.parquet")
+    path = scratch_path(spark, "linear-models")
+    Store(spark, path, STORED_LINEAR, key=["home_id"]).replace(deployed)
+    return retrain_linear(readings, path)
 
-    def write_predictions() -> None:
-        publish(prediction_report(predictions).rows, f"{output}/predictions")
 
-    return concurrently(spark, write_metrics, write_predictions)[0]
+def linear_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of each home's linear model on the three folds that the forests are tuned on."""
+    readings = spark.read.schema(METER_READINGS).parquet(f"{data_dir}/meter_readings.parquet")
+    train = home_samples(readings).where(F.col("split") == "train").checkpoint()
+    other_folds = F.array_remove(F.sequence(F.lit(1), F.lit(FOLDS)), F.col("fold"))
+    metrics = _refit_and_score(train, "fold", other_folds, n_fit=F.max("n_train") - F.count("*"))
+    return metrics.select("home_id", "fold", "n_fit", F.col("n_test").alias("n_held"), *METRICS)
 
 
-def linear_store(spark: SparkSession, path: str) -> Store:
-    """The store of linear models at ``path``. ``n_train`` is null for a model that was fitted elsewhere."""
-    return Store(spark, path, f"{TABLES['deployed_linear']}, n_train BIGINT", key=["home_id"])
+def linear_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of refitting each home's model on a growing history and predicting the stretch that follows."""
+    raw = spark.read.schema(RAW_READINGS).parquet(f"{data_dir}/raw_readings.parquet")
+    samples = training_samples(clean_for_linear(raw, RUN_TIME)).where(F.col("split") != "small")
+    # The highest multiple of the step whose share of the home's rows ends before this row.
+    steps = F.floor((100 * (F.col("sample_no") + 1) - 1) / (F.col("n_samples") * BACKTEST_STEP)).cast("int")
+    percent = F.greatest(steps * BACKTEST_STEP, F.lit(BACKTEST_START - BACKTEST_STEP))
+    sliced = samples.withColumn("train_percent", percent).checkpoint()
+    later = F.filter(F.lit(list(range(BACKTEST_START, 100, BACKTEST_STEP))), lambda fit: fit > F.col("train_percent"))
+    metrics = _refit_and_score(sliced, "train_percent", later, n_fit=F.min("sample_no"), first_ts=F.min("ts"))
+    return metrics.select("home_id", "train_percent", "n_fit", F.col("n_test").alias("n_held"), "first_ts", *METRICS)
 
 
-def retrain_linear(readings: DataFrame, store: Store) -> DataFrame:
-    """Refit the homes with enough typed readings and replace only their models.
+def _refit_and_score(samples: Series, part: str, used_for: Column, /, **extra: Column) -> DataFrame:
+    """Score each ``part`` of a home by a model of the parts that list it in the array ``used_for``.
 
-    Returns the whole store with an ``action`` per home: ``replaced``, ``inserted`` or ``kept``.
+    Each part's rows are summarised once, however many fits use them.
     """
-    before = store.read().selectExpr("home_id", "true AS had_model")
-    models = materialize(fit_linear(home_samples(home_clean_energy(readings)).rows.where("split = 'train'")))
-    store.upsert(models)
-    changes = models.select("home_id").join(before, "home_id", "left")
-    actions = changes.selectExpr("home_id", "if(had_model, 'replaced', 'inserted') AS action")
+    key = ["home_id", part]
+    summaries = summarize(samples.rows, by=key).withColumn(part, F.explode(used_for))
+    scored = predict_linear(samples, solve(summaries, by=key), on=key).rows
+    return op.regression_metrics(scored.withColumnRenamed("energy", "actual"), key, **extra)
+
+
+def region_linear_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each home's errors under one pooled model of its region, which also serves homes too small for their own."""
+    readings = spark.read.schema(METER_READINGS).parquet(f"{data_dir}/meter_readings.parquet")
+    regions = spark.read.schema(HOME_REGIONS).parquet(f"{data_dir}/home_regions.parquet")
+    located = op.attach_region(home_samples(readings), regions).rows.checkpoint()
+    models = broadcast_if_small(fit_linear(located.where(F.col("split") == "train"), by=["region"]))
+    held_out = located.where(F.col("split") != "train").withColumn("is_small", F.col("split") == "small")
+    scored = predict_linear(held_out.withColumnRenamed("energy", "actual"), models, on=["region"])
     return (
-        store.read()
-        .join(actions, "home_id", "left")
-        .selectExpr("home_id", "coalesce(action, 'kept') AS action", "n_train", "features", "coefficients", "intercept")
+        op.regression_metrics(scored, ["home_id", "region", "is_small"])
+        .join(models.select("region", F.col("n_train").alias("n_fit")), "region")
+        .select("home_id", "region", "is_small", "n_fit", F.col("n_test").alias("n_scored"), *METRICS)
+    )
+
+
+def deployed_scores(readings: DataFrame, models: DataFrame) -> Series:
+    """``split``, ``actual``, ``predicted`` and ``residual`` of every sample whose home has a linear model."""
+    scored = predict_linear(home_samples(readings), models)
+    return op.residuals(scored.select(*ROW_KEYS, "split", F.col("energy").alias("actual"), "predicted"))
+
+
+def score_linear_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading scored by its own home's deployed linear model."""
+    readings = spark.read.schema(METER_READINGS).parquet(f"{data_dir}/meter_readings.parquet")
+    models = spark.read.schema(DEPLOYED_LINEAR).parquet(f"{data_dir}/deployed_linear.parquet")
+    return deployed_scores(readings, models).rows.drop("split")
+
+
+def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The errors of each deployed linear model on its home's earlier and later rows, to see which have aged."""
+    readings = spark.read.schema(METER_READINGS).parquet(f"{data_dir}/meter_readings.parquet")
+    models = spark.read.schema(DEPLOYED_LINEAR).parquet(f"{data_dir}/deployed_linear.parquet")
+    metrics = op.regression_metrics(deployed_scores(readings, models).rows, ["home_id", "split"])
+    return metrics.withColumnRenamed("n_test", "n_rows")
+
+
+def cumulative_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running totals of each home's actual consumption and of what its deployed linear model expected."""
+    readings = spark.read.schema(METER_READINGS).parquet(f"{data_dir}/meter_readings.parquet")
+    models = spark.read.schema(DEPLOYED_LINEAR).parquet(f"{data_dir}/deployed_linear.parquet")
+    return op.prediction_report(deployed_scores(readings, models)).rows
+
+
+def residual_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings whose consumption is far from what the home's deployed model expects."""
+    readings = spark.read.schema(METER_READINGS).parquet(f"{data_dir}/meter_readings.parquet")
+    models = spark.read.schema(DEPLOYED_LINEAR).parquet(f"{data_dir}/deployed_linear.parquet")
+    scores = deployed_scores(readings, models).drop("split")
+    fenced = with_fences(with_quantiles(scores, "residual", QUARTILES)).rows
+    is_high = F.col("residual") > F.col("upper_fence") + OUTLIER_TOLERANCE
+    is_low = F.col("residual") < F.col("lower_fence") - OUTLIER_TOLERANCE
+    return fenced.where(is_high | is_low).select(
+        *scores.columns,
+        F.when(is_high, "high").otherwise("low").alias("direction"),
+        F.when(is_high, F.col("upper_fence")).otherwise(F.col("lower_fence")).alias("fence"),
+    )
+
+
+def model_error_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bias and error of the deployed linear models by region and month, to see where and when they drift."""
+    readings = spark.read.schema(METER_READINGS).parquet(f"{data_dir}/meter_readings.parquet")
+    models = spark.read.schema(DEPLOYED_LINEAR).parquet(f"{data_dir}/deployed_linear.parquet")
+    regions = spark.read.schema(HOME_REGIONS).parquet(f"{data_dir}/home_regions.parquet")
+    residual = F.col("residual")
+    homes = (
+        deployed_scores(readings, models)
+        .rows.groupBy("home_id", F.trunc(F.col("ts").cast("date"), "month").alias("month_start"))
+        .agg(
+            F.count("*").alias("n"),
+            F.sum(residual).alias("signed"),
+            F.sum(F.abs(residual)).alias("absolute"),
+            F.sum(residual * residual).alias("squared"),
+        )
+    )
+    return (
+        op.attach_region(homes, regions)
+        .groupBy("region", "month_start")
+        .agg(
+            F.sum("n").alias("n_rows"),
+            F.count("*").alias("n_homes"),
+            (F.sum("signed") / F.sum("n")).alias("bias"),
+            (F.sum("absolute") / F.sum("n")).alias("mae"),
+            F.sqrt(F.sum("squared") / F.sum("n")).alias("rmse"),
+        )
     )
+
+
+def recursive_linear_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each home's next 24 readings, from feeding its deployed model's predictions back in as history."""
+    readings = spark.read.schema(METER_READINGS).parquet(f"{data_dir}/meter_readings.parquet")
+    models = spark.read.schema(DEPLOYED_LINEAR).parquet(f"{data_dir}/deployed_linear.parquet")
+    return forecast_linear(clean_by_home(readings).rows, models)

@@ -9,19 +9,19 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegralType, StructField, StructType
 
-from meterlab.frames import aggregate, derive, quoted
-from meterlab.runtime import lookup_table, materialize, max_group_rows, replicate, task_count
+from meterlab.runtime import task_count
 
 Batches = Iterator[pa.RecordBatch]
 Columns = dict[str, np.ndarray | pa.Array | list]
 
-SCORING_BLOCKS_PER_LIMIT = 4
 BYTES_PER_OUTPUT_BATCH = 2 << 20
+# The five constants of the XXH64 hash.
+XXH64_PRIMES = (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)
 
 
 def whole_groups(df: DataFrame, keys: Sequence[str], waves: int | None = None) -> DataFrame:
@@ -37,8 +37,8 @@ def whole_groups(df: DataFrame, keys: Sequence[str], waves: int | None = None) -
     *owner, block = keys
     if not owner or not isinstance(df.schema[block].dataType, IntegralType):
         return df.repartition(partitions, *keys)
-    turn = f"pmod(hash({', '.join(owner)}) + bigint({block}), {partitions})"
-    return df.repartitionById(partitions, F.expr(f"int({turn})"))
+    turn = F.pmod(F.hash(*owner) + F.col(block).cast("long"), partitions)
+    return df.repartitionById(partitions, turn.cast("int"))
 
 
 def map_groups(
@@ -59,7 +59,7 @@ def map_groups(
 
     def run(batches: Batches) -> Batches:
         pending, size = [], 0
-        for key, group in _groups(batches, keys):
+        for key, group in runs(batches, keys):
             for columns in function(group):
                 pending.append((key, columns))
                 size += sum(map(_size, columns.values()))
@@ -83,13 +83,13 @@ def map_blocks(
 ) -> DataFrame:
     """Call ``function`` with each bounded block of ``rows`` and a stream of the ``visitors`` with the same keys.
 
-    Only the block is held in memory, so a forest of any size can pass over it tree by tree. Keys that
+    Only the block is held in memory, so any number of visitors can pass over it. Keys that
     lack either side give nothing. ``waves`` is as for `whole_groups`.
     """
 
     def visit(batches: Batches) -> Iterable[Columns]:
         block = None
-        for (is_visitor,), side in _groups(batches, ["_is_visitor"]):
+        for (is_visitor,), side in runs(batches, ["_is_visitor"]):
             if not is_visitor:
                 block = pa.concat_batches(list(side))
             elif block is not None:
@@ -99,31 +99,24 @@ def map_blocks(
         # The other side's arrays are empty rather than null: Arrow takes quadratic time over a run of null arrays.
         own = set(side.columns)
         arrays = [name for name, data_type in other.dtypes if data_type.startswith("array") and name not in own]
-        return side.selectExpr("*", f"{is_visitor} AS _is_visitor", *(f"array() AS {quoted(name)}" for name in arrays))
+        return side.withColumns({"_is_visitor": F.lit(is_visitor)} | dict.fromkeys(arrays, F.array()))
 
     both = padded(rows, visitors, False).unionByName(padded(visitors, rows, True), allowMissingColumns=True)
     return map_groups(whole_groups(both, keys, waves), keys, visit, schema, ["_is_visitor", *order])
 
 
-def block_number(spark: SparkSession, at_most: int | None = None) -> str:
-    """SQL for ``_block``, which cuts a home's samples into blocks small enough to score in parallel."""
-    rows = max(1, max_group_rows(spark) // SCORING_BLOCKS_PER_LIMIT)
-    return f"sample_no DIV {min(rows, at_most or rows)} AS _block"
-
-
-def copy_to_blocks(models: DataFrame, blocks: DataFrame, key: str) -> DataFrame:
-    """The rows of ``models`` once for every ``_block`` that ``blocks`` has for their ``key``.
-
-    Nearly all homes have only block 0, which needs no join.
-    """
-    first = derive(models, _block="0L")
-    later = blocks.where("_block > 0")
-    if later.isEmpty():
-        return first
-    first = materialize(first)
-    spans = lookup_table(aggregate(later, [key], _from="min(_block)", _count="max(_block) - min(_block) + 1"))
-    copies = derive(replicate(first.join(spans, key), "_count", "_copy"), _block="_from + _copy")
-    return first.unionByName(copies.drop("_from", "_count", "_copy"))
+def xxhash64(*columns: np.ndarray | int) -> np.ndarray:
+    """What Spark's ``xxhash64`` gives for long columns, so that a task and a plan can make the same random choice."""
+    first, second, third, fourth, fifth = XXH64_PRIMES
+    hashes = np.array([42], np.uint64)
+    for column in columns:
+        lane = np.atleast_1d(column).astype(np.uint64) * second
+        hashes = (hashes + fifth + 8) ^ (lane << 31 | lane >> 33) * first
+        hashes = (hashes << 27 | hashes >> 37) * first + fourth
+        hashes = (hashes ^ hashes >> 33) * second
+        hashes = (hashes ^ hashes >> 29) * third
+        hashes ^= hashes >> 32
+    return hashes.view(np.int64)
 
 
 def matrix(column: pa.Array) -> np.ndarray:
@@ -136,7 +129,7 @@ def records(batches: Batches) -> Iterator[dict]:
     return itertools.chain.from_iterable(batch.to_pylist() for batch in batches)
 
 
-def _groups(batches: Batches, keys: Sequence[str]) -> Iterator[tuple[tuple, Batches]]:
+def runs(batches: Batches, keys: Sequence[str]) -> Iterator[tuple[tuple, Batches]]:
     """Each run of rows with equal keys, which may span batches."""
 
     def slices() -> Iterator[tuple[tuple, pa.RecordBatch]]:

@@ -2,37 +2,35 @@
 
 This is the first estimator of Kraskov, Stögbauer and Grassberger (2004): take each point's distance
 to its k-th neighbour in the maximum norm, then count the points that are closer along each axis.
+A home that fits in a task is searched there, and a larger one in slabs. Both start from the same points,
+because the noise that breaks ties is a hash of the row, so both give the same estimate.
 """
 
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlab.frames import aggregate, derive, join_summary
-from meterlab.models.groups import Batches, Columns, map_blocks, map_groups, matrix, whole_groups
+from meterlab.models.groups import Batches, Columns, map_blocks, map_groups, matrix, whole_groups, xxhash64
 from meterlab.operators.series import Running, Series
-from meterlab.runtime import materialize, max_group_rows
+from meterlab.runtime import broadcast_if_small, max_group_rows
 
 # Size of the noise that breaks ties, relative to the scaled values.
 NOISE = 1e-10
 # A radius shrunk by this factor leaves out the k-th neighbour itself, however the subtraction rounded.
 JUST_INSIDE = 1 - 2**-50
-# Values are held within this, so that their squares cannot overflow.
-LARGEST_VALUE = 1e30
 POINTS_PER_TASK = 30_000
 # The search costs more per point in a larger slab, so slabs stay well below the limit.
 SLABS_PER_LIMIT = 8
-MAX_SLABS = 500_000
 DISTANCES_PER_STEP = 1 << 16
 
-# A short stand-in for a home and feature, which every point of a large home has to carry.
-PAIR = "xxhash64(home_id, place)"
+# ``pair`` is a hash of the seed, home and feature; ``u`` is the feature's value and ``v`` the target's.
 POINT = ["pair", "row_id", "u", "v"]
 RADIUS_SCHEMA = "row_id BIGINT, u DOUBLE, v DOUBLE, radius DOUBLE"
 
@@ -41,16 +39,21 @@ def mutual_information(samples: DataFrame, features: Sequence[str], k: int = 3,
     """``mutual_info`` in nats and ``n_rows`` for every home and feature; negative estimates become 0.
 
     ``samples`` has ``row_id``, the array ``x`` of ``features`` and the target ``y``. Every feature counts as
-    continuous: it is divided by its standard deviation and jittered to break ties.
+    continuous: it is divided by its standard deviation and jittered to break ties. NaN counts as 0, and
+    infinity as the largest double.
     """
-    homes = Series.of(samples.selectExpr("home_id", "row_id", "x", "y"), order=["row_id"])
-    crowding = _crowding_in_memory(homes, len(features), k, seed)
+    home_seed = F.xxhash64(F.lit(seed).cast("long"), "home_id").alias("seed")
+    homes = Series.of(samples.select("home_id", home_seed, "row_id", "x", "y"), order=["row_id"])
+    crowding = _crowding_in_memory(homes.short, len(features), k)
     if homes.long is not None:
-        crowding = crowding.unionByName(_crowding_by_slabs(homes.long, len(features), k, seed))
-    estimate = f"{_harmonic('n_rows - 1')} + {_harmonic(str(k - 1))} - crowding"
-    estimated = derive(crowding, mutual_info=f"if(n_rows > {k}, greatest(0D, {estimate}), 0D)")
-    named = estimated.withColumn("feature", F.lit(list(features))[F.col("place")])
-    return named.select("home_id", "feature", "n_rows", "mutual_info")
+        crowding = crowding.unionByName(_crowding_by_slabs(homes.long.checkpoint(), len(features), k))
+    estimate = _harmonic(F.col("n_rows") - 1) + _harmonic(F.lit(k - 1)) - F.col("crowding")
+    return crowding.select(
+        "home_id",
+        F.lit(list(features))[F.col("place")].alias("feature"),
+        "n_rows",
+        F.when(F.col("n_rows") > k, F.greatest(F.lit(0.0), estimate)).otherwise(0.0).alias("mutual_info"),
+    )
 
 
 def nearest_distances(points: np.ndarray, queries: np.ndarray, count: int) -> np.ndarray:
@@ -80,25 +83,46 @@ def nearest_distances(points: np.ndarray, queries: np.ndarray, count: int) -> np
     return nearest
 
 
-def _harmonic(n: str) -> str:
-    """SQL for 1 + 1/2 + ... + 1/n, which stands in for the digamma function at whole numbers."""
-    exact = ", ".join(f"{sum(1 / i for i in range(1, m + 1))}D" for m in range(16))
-    series = f"ln({n}) + {np.euler_gamma}D + 0.5D / ({n}) - pow({n}, -2) / 12 + pow({n}, -4) / 120"
-    return f"if({n} < 16, array({exact})[int({n})], {series})"
+def _harmonic(n: Column) -> Column:
+    """1 + 1/2 + ... + 1/n, which stands in for the digamma function at whole numbers."""
+    exact = F.lit([math.fsum(1 / i for i in range(1, m + 1)) for m in range(16)])
+    series = F.log(n) + np.euler_gamma + 0.5 / n - n**-2 / 12 + n**-4 / 120 - n**-6 / 252 + n**-8 / 240
+    return F.when(n < 16, exact[n.cast("int")]).otherwise(series)
+
+
+def _jittered(values: np.ndarray, deviation: np.ndarray, size: np.ndarray, *keys: np.ndarray | int) -> np.ndarray:
+    """Scaled values plus normal noise that is a hash of ``keys``; ``size`` is the mean absolute value."""
+    bits = xxhash64(*keys).view(np.uint64)
+    normal = np.sqrt(-2 * np.log(((bits >> 32) + 0.5) / 2**32)) * np.cos((bits & 0xFFFFFFFF) * (2 * np.pi / 2**32))
+    scale = np.where(deviation > 0, deviation, 1.0)
+    return values / scale + NOISE * np.maximum(1, size / scale) * normal
+
+
+def _deviation_and_size(values: np.ndarray) -> tuple[float, float]:
+    """The standard deviation and the mean absolute value.
+
+    Both are taken of values mapped to at most 1, which cannot overflow, and are rounded to single precision,
+    which hides the order of addition. `_jittered_points` does the same with aggregates.
+    """
+    low, high = values.min(), values.max()
+    half_range, largest = high / 2 - low / 2, max(-low, high)
+    spread = np.float32(((values / 2 - low / 2) / (half_range or 1)).std())
+    return 2 * float(spread) * half_range, float(np.float32((np.abs(values) / (largest or 1)).mean())) * largest
 
 
-def _crowding_in_memory(homes: Series, n_features: int, k: int, seed: int) -> DataFrame:
+def _crowding_in_memory(samples: DataFrame, n_features: int, k: int) -> DataFrame:
     """The mean harmonic neighbour count of the homes that fit in a task; larger ones spread their features."""
 
     def estimate(batches: Batches) -> Iterator[Columns]:
         block = pa.concat_batches(list(batches))
-        x, y, n = matrix(block["x"]), block["y"].to_numpy(), len(block)
-        places = block["first"][0].as_py() + np.arange(x.shape[1])
+        x, y, n = np.nan_to_num(matrix(block["x"])).T, np.nan_to_num(block["y"].to_numpy()), len(block)
+        places = block["first"][0].as_py() + np.arange(len(x))
+        keys = xxhash64(block["seed"][0].as_py(), places)[:, None], block["row_id"].to_numpy()
+        u = _jittered(x, *np.array([_deviation_and_size(values) for values in x]).T[:, :, None], *keys, 0)
+        v = _jittered(y, *_deviation_and_size(y), *keys, 1)
         harmonic = np.append(0, np.cumsum(1 / np.arange(1, n)))
         crowding = np.zeros(len(places))
-        for column, place in enumerate(places):
-            random = np.random.default_rng([block["seed"][0].as_py(), place])
-            points = np.array([_jittered(x[:, column], random), _jittered(y, random)])
+        for column, points in enumerate(np.stack([u, v], axis=1)):
             radius = nearest_distances(points, points, k + 1)[:, k] * JUST_INSIDE
             for values in points:
                 line = np.sort(values)
@@ -106,61 +130,69 @@ def _crowding_in_memory(homes: Series, n_features: int, k: int, seed: int) -> Da
                 crowding[column] += harmonic[np.maximum(closer, 0)].mean()
         yield {"place": places, "n_rows": np.full(len(places), n), "crowding": crowding}
 
-    width = f"int(least(greatest(1, {POINTS_PER_TASK} DIV count(*) OVER (PARTITION BY home_id)), {n_features}))"
-    shares = derive(homes.short, width=width).selectExpr("*", f"explode(sequence(0, {n_features - 1}, width)) AS first")
-    shares = derive(shares, x="slice(x, first + 1, width)", seed=f"shiftrightunsigned(xxhash64({seed}L, home_id), 1)")
+    fitting = F.floor(POINTS_PER_TASK / F.count("*").over(Window.partitionBy("home_id")))
+    shares = (
+        samples.withColumn("width", F.least(F.greatest(fitting, F.lit(1)), F.lit(n_features)).cast("int"))
+        .withColumn("first", F.explode(F.sequence(F.lit(0), F.lit(n_features - 1), "width")))
+        .withColumn("x", F.slice("x", F.col("first") + 1, F.col("width")))
+    )
     keys, schema = ["home_id", "first"], "place INT, n_rows BIGINT, crowding DOUBLE"
     return map_groups(whole_groups(shares, keys), keys, estimate, schema, ["row_id"]).drop("first")
 
 
-def _jittered(values: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    values = np.clip(np.nan_to_num(values), -LARGEST_VALUE, LARGEST_VALUE)
-    scaled = values / (values.std() or 1) if values.min() < values.max() else values
-    return scaled + NOISE * max(1, np.abs(scaled).mean()) * random.standard_normal(len(values))
-
-
-def _crowding_by_slabs(samples: DataFrame, n_features: int, k: int, seed: int) -> DataFrame:
-    """The same figure for the few homes that are too large for a task."""
-    points = materialize(_jittered_points(samples, seed))
-    radii = materialize(_radii(points, k))
+def _crowding_by_slabs(samples: DataFrame, n_features: int, k: int) -> DataFrame:
+    """The same figure for the homes that are too large for a task."""
+    pair, value, kind = F.xxhash64("seed", F.col("place").cast("long")).alias("pair"), F.col("value"), F.col("kind")
+    values = samples.select("seed", "row_id", F.col("y").alias("v"), F.posexplode("x").alias("place", "u"))
+    radii = _radii(_jittered_points(values.select(pair, "row_id", "u", "v")).checkpoint(), k).checkpoint()
 
     # A running count of the points along each axis, read at both ends of every radius, counts the closer ones.
-    reach = f"radius * {JUST_INSIDE!r}D"
-    events = radii.selectExpr("pair", "row_id", "radius", "posexplode(array(u, v)) AS (axis, value)").selectExpr(
-        "pair",
-        "axis",
-        "row_id",
-        f"stack(3, 0, value + {reach}, 1, value, 2, value - {reach}) AS (kind, value)",
+    reach, (upper_end, point, lower_end) = F.col("radius") * JUST_INSIDE, range(3)
+    events = radii.select("pair", "row_id", "radius", F.posexplode(F.array("u", "v")).alias("axis", "value")).select(
+        "pair", "axis", "row_id", F.posexplode(F.array(value + reach, value, value - reach)).alias("kind", "value")
     )
-    line = Series.of(events, ["pair", "axis"], ["value", "kind", "row_id"])
-    passed = line.running(seen=Running("sum", "if(kind = 1, 1L, 0L)")).rows.where("kind != 1")
-    closer = aggregate(passed, ["pair", "axis", "row_id"], n="greatest(0L, sum(if(kind = 0, seen, -seen)) - 1)")
-    crowding = aggregate(
-        closer, ["pair"], n_rows="count(*) DIV 2", total=f"sum(CAST({_harmonic('n')} AS DECIMAL(18, 12)))"
+    lines = Series.of(events, ["pair", "axis"], ["value", "kind", "row_id"])
+    between = F.sum(F.when(kind == upper_end, F.col("seen")).when(kind == lower_end, -F.col("seen")))
+    crowding = (
+        lines.running(seen=Running("sum", (kind == point).cast("long")))
+        .rows.where(kind != point)
+        .groupBy("pair", "axis", "row_id")
+        .agg(F.greatest(F.lit(0), between - 1).alias("closer"))
+        .groupBy("pair")
+        .agg(F.sum(_harmonic(F.col("closer")).cast("decimal(18, 14)")).cast("double").alias("total"))
     )
-    pairs = derive(samples.select("home_id").distinct(), place=f"explode(sequence(0, {n_features - 1}))")
-    named = derive(pairs, pair=PAIR).join(crowding, "pair")
-    return named.selectExpr("home_id", "place", "n_rows", "double(total) / n_rows AS crowding")
-
-
-def _jittered_points(samples: DataFrame, seed: int) -> DataFrame:
-    """What `_jittered` does, in SQL: one point of feature ``u`` and target ``v`` per row and pair."""
-    bounded = f"greatest(least(nanvl({{}}, 0D), {LARGEST_VALUE}), -{LARGEST_VALUE})".format
-    values = samples.selectExpr("home_id", "row_id", "y", "posexplode(x) AS (place, value)")
-    points = derive(values, pair=PAIR, u=bounded("value"), v=bounded("y")).select(POINT)
+    homes = samples.groupBy("home_id", "seed").agg(F.count("*").alias("n_rows"))
+    pairs = homes.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(n_features - 1)))).select("*", pair)
+    mean = F.col("total") / F.col("n_rows")
+    return pairs.join(crowding, "pair").select("home_id", "place", "n_rows", mean.alias("crowding"))
 
-    def uniform(label: str) -> str:
-        return f"(shiftrightunsigned(xxhash64({seed}L, pair, row_id, '{label}'), 11) + 0.5D) / {2**53}"
 
-    sizes, jittered = {}, {}
+def _jittered_points(points: DataFrame) -> DataFrame:
+    """Scale and jitter the points of large homes, with the figures of `_deviation_and_size` from aggregates."""
+    finite, extremes, figures = {}, [], []
     for axis in ("u", "v"):
-        # Single precision hides the order of addition, so that reruns scale alike.
-        sizes[f"{axis}_scale"] = f"coalesce(nullif(float(stddev_pop({axis})), 0), 1D)"
-        sizes[f"{axis}_size"] = f"float(avg(abs({axis})))"
-        normal = f"sqrt(-2 * ln({uniform(axis + ' radius')})) * cos(2 * pi() * {uniform(axis + ' angle')})"
-        jittered[axis] = f"{axis} / {axis}_scale + {NOISE}D * greatest(1D, {axis}_size / {axis}_scale) * {normal}"
-    scaled = join_summary(points, aggregate(points, ["pair"], **sizes), ["pair"])
-    return derive(scaled, **jittered).select(POINT)
+        value, low, high = F.col(axis), F.col(f"{axis}_low"), F.col(f"{axis}_high")
+        half_range, largest = high / 2 - low / 2, F.greatest(-low, high)
+        spread = F.stddev_pop(F.try_divide(value / 2 - low / 2, half_range)).cast("float").cast("double")
+        size = F.avg(F.try_divide(F.abs(value), largest)).cast("float").cast("double")
+        below_infinity = F.least(F.nanvl(value, F.lit(0.0)), F.lit(sys.float_info.max))
+        finite[axis] = F.greatest(below_infinity, F.lit(-sys.float_info.max))
+        extremes += [F.min(value).alias(f"{axis}_low"), F.max(value).alias(f"{axis}_high")]
+        figures.append(F.coalesce(2 * spread * F.max(half_range), F.lit(0.0)).alias(f"{axis}_deviation"))
+        figures.append(F.coalesce(size * F.max(largest), F.lit(0.0)).alias(f"{axis}_size"))
+    points = points.withColumns(finite)
+    ranges = broadcast_if_small(points.groupBy("pair").agg(*extremes))
+    scales = points.join(ranges, "pair").groupBy("pair").agg(*figures)
+
+    def jitter(batches: Batches) -> Batches:
+        for batch in batches:
+            columns = {name: batch[name].to_numpy() for name in batch.column_names}
+            for number, axis in enumerate(("u", "v")):
+                scale = columns[f"{axis}_deviation"], columns[f"{axis}_size"]
+                columns[axis] = _jittered(columns[axis], *scale, columns["pair"], columns["row_id"], number)
+            yield pa.record_batch({name: columns[name] for name in POINT})
+
+    return points.join(broadcast_if_small(scales), "pair").mapInArrow(jitter, points.schema.toNullable())
 
 
 def _radii(points: DataFrame, k: int) -> DataFrame:
@@ -169,38 +201,62 @@ def _radii(points: DataFrame, k: int) -> DataFrame:
     The points are cut into slabs along each axis. A radius found inside either of a point's slabs is
     final if it stays within that slab; the few other points then visit every slab that they reach.
     """
-    lines = points.selectExpr("*", "posexplode(array(u, v)) AS (axis, value)")
-    wanted = math.ceil(2 * points.count() * SLABS_PER_LIMIT / max_group_rows(points.sparkSession))
-    ranges = lines.repartitionByRange(min(wanted, MAX_SLABS), "pair", "axis", "value")
-    slabs = materialize(ranges.withColumn("slab", F.spark_partition_id()))
 
-    bounds = materialize(aggregate(_search_own_slab(slabs, k), POINT, radius="min(radius)", is_final="any(is_final)"))
-    visited = _search_reached_slabs(bounds.where("NOT is_final"), slabs.where("axis = 0").select(*POINT, "slab"), k)
-    return bounds.where("is_final").select(*POINT, "radius").unionByName(visited)
-
-
-def _search_own_slab(slabs: DataFrame, k: int) -> DataFrame:
-    def search(batches: Batches) -> Iterator[Columns]:
+    def search_own_slab(batches: Batches) -> Iterator[Columns]:
         slab = pa.concat_batches(list(batches))
-        points, value = _coordinates(slab), slab["value"].to_numpy()
-        radius = nearest_distances(points, points, k + 1)[:, k]
+        own, value = _coordinates(slab), slab["value"].to_numpy()
+        radius = nearest_distances(own, own, k + 1)[:, k]
         is_final = radius <= np.minimum(value - value.min(), value.max() - value)
         yield {name: slab[name] for name in POINT[1:]} | {"radius": radius, "is_final": is_final}
 
-    return map_groups(slabs, ["pair", "axis", "slab"], search, f"{RADIUS_SCHEMA}, is_final BOOLEAN")
-
-
-def _search_reached_slabs(points: DataFrame, slabs: DataFrame, k: int) -> DataFrame:
-    def search(slab: pa.RecordBatch, visitors: Batches) -> Iterator[Columns]:
+    def search_for_visitors(slab: pa.RecordBatch, visitors: Batches) -> Iterator[Columns]:
         for batch in visitors:
             distances = nearest_distances(_coordinates(slab), _coordinates(batch), k + 1)
             yield {name: batch[name].to_numpy().repeat(k + 1) for name in POINT[1:]} | {"radius": distances.ravel()}
 
-    extents = aggregate(slabs, ["pair", "slab"], low="min(u)", high="max(u)")
-    visits = join_summary(points, extents, ["pair"]).where("low - u <= radius AND u - high <= radius")
-    found = map_blocks(slabs, visits.select(*POINT, "slab"), ["pair", "slab"], search, RADIUS_SCHEMA)
-    ranked = derive(found, place="row_number() OVER (PARTITION BY pair, row_id ORDER BY radius)")
-    return ranked.where(f"place = {k + 1}").select(*POINT, "radius")
+    n_slabs = math.ceil(2 * points.count() * SLABS_PER_LIMIT / max_group_rows(points.sparkSession))
+    slabs = (
+        points.select("*", F.posexplode(F.array("u", "v")).alias("axis", "value"))
+        .repartitionByRange(n_slabs, "pair", "axis", "value")
+        .withColumn("slab", F.spark_partition_id())
+        .checkpoint()
+    )
+    bounds = (
+        map_groups(slabs, ["pair", "axis", "slab"], search_own_slab, f"{RADIUS_SCHEMA}, is_final BOOLEAN")
+        .groupBy(POINT)
+        .agg(F.min("radius").alias("radius"), F.bool_or("is_final").alias("is_final"))
+        .checkpoint()
+    )
+    along_u = slabs.where(F.col("axis") == 0).select(*POINT, "slab")
+    visits = _reached_slabs(bounds.where(~F.col("is_final")), along_u)
+    visited = (
+        map_blocks(along_u, visits, ["pair", "slab"], search_for_visitors, RADIUS_SCHEMA)
+        .withColumn("place", F.row_number().over(Window.partitionBy("pair", "row_id").orderBy("radius")))
+        .where(F.col("place") == k + 1)
+    )
+    return bounds.where(F.col("is_final")).select(*POINT, "radius").unionByName(visited.select(*POINT, "radius"))
+
+
+def _reached_slabs(points: DataFrame, slabs: DataFrame) -> DataFrame:
+    """Each point once for every slab within its ``radius``.
+
+    The two ends of every radius are sorted in among the slabs' lower bounds. The last bound before an end
+    names its slab, so no point is ever compared with a slab that it does not reach.
+    """
+    is_first = F.row_number().over(Window.partitionBy("pair").orderBy("slab")) == 1
+    starts = slabs.groupBy("pair", "slab").agg(F.min("u").alias("edge"))
+    starts = starts.withColumn("edge", F.when(is_first, -math.inf).otherwise(F.col("edge")))
+    # The margin covers the rounding of the two ends.
+    u, reach = F.col("u"), F.col("radius") + 1e-15 * (F.col("radius") + F.abs("u"))
+    ends = points.select(*POINT, F.posexplode(F.array(u - reach, u + reach)).alias("side", "edge"))
+    events = starts.unionByName(ends, allowMissingColumns=True).checkpoint()
+    placed = Series.of(events, ["pair"], ["edge", "side", "row_id"]).running(slab=Running("max", F.col("slab"))).rows
+    return (
+        placed.where(F.col("side").isNotNull())
+        .groupBy(POINT)
+        .agg(F.sequence(F.min("slab"), F.max("slab")).alias("slabs"))
+        .select(*POINT, F.explode("slabs").alias("slab"))
+    )
 
 
 def _coordinates(batch: pa.RecordBatch) -> np.ndarray:

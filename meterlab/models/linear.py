@@ -14,13 +14,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlab.frames import derive, quoted
-from meterlab.functions.calendar import calendar_parts
 from meterlab.models.groups import Batches, Columns, map_groups, matrix
-from meterlab.operators.features import HISTORY, LAGS, LINEAR_FEATURES, ROLLING_SIZES, feature_matrix, latest_history
+from meterlab.operators.features import (
+    HISTORY,
+    LAGS,
+    LINEAR_FEATURES,
+    ROLLING_SIZES,
+    calendar_parts,
+    feature_matrix,
+    latest_history,
+)
 from meterlab.operators.series import Rows
 
 # Singular values at or below this share of the largest count as zero.
@@ -51,12 +57,12 @@ def summarize(
         total = functools.reduce(_merge, map(of_batch, batches))
         yield {"count": [total.count], "mean": [total.mean], "factor": [total.factor.ravel()]}
 
-    points = feature_matrix(rows, features, target).where("y IS NOT NULL").selectExpr(*by, "x", "y")
+    points = feature_matrix(rows, features, target).where(F.col("y").isNotNull()).select(*by, "x", "y")
     return map_groups(points, by, reduce_group, "count BIGINT, mean ARRAY<DOUBLE>, factor ARRAY<DOUBLE>")
 
 
 def solve(summaries: DataFrame, features: Sequence[str] = LINEAR_FEATURES, by: Sequence[str] = PER_HOME) -> DataFrame:
-    """One model per group of summaries: ``n_train``, ``features``, ``coefficients`` and ``intercept``."""
+    """One model per group of summaries: ``n_train``, ``features``, ``coefficients``, ``intercept``, ``overflowed``."""
     names = list(features)
 
     def of_batch(batch: pa.RecordBatch) -> _Summary:
@@ -67,16 +73,18 @@ def solve(summaries: DataFrame, features: Sequence[str] = LINEAR_FEATURES, by: S
         count, mean, factor = functools.reduce(_merge, map(of_batch, batches))
         varying = np.flatnonzero(factor[:, :-1].any(axis=0))
         coefficients = np.zeros(len(names))
-        if np.isfinite(factor).all():
+        overflowed = not np.isfinite(factor).all()
+        if not overflowed:
             coefficients[varying] = np.linalg.lstsq(factor[:, varying], factor[:, -1], rcond=SINGULAR_CUTOFF)[0]
         yield {
             "n_train": [count],
             "features": [names],
             "coefficients": [coefficients],
             "intercept": [mean[-1] - coefficients @ np.nan_to_num(mean[:-1])],
+            "overflowed": [overflowed],
         }
 
-    schema = "n_train BIGINT, features ARRAY<STRING>, coefficients ARRAY<DOUBLE>, intercept DOUBLE"
+    schema = "n_train BIGINT, features ARRAY<STRING>, coefficients ARRAY<DOUBLE>, intercept DOUBLE, overflowed BOOLEAN"
     return map_groups(summaries.repartition(*by), by, fit, schema)
 
 
@@ -86,7 +94,8 @@ def fit_linear(
     """Fit one unpenalised model with an intercept per group.
 
     Of all best fits it takes the one with the smallest norm on centred, unscaled features, so a
-    constant feature gets 0. A group whose values overflow a double predicts its mean.
+    constant feature gets 0. A group whose values overflow a double predicts its mean, and is marked
+    as ``overflowed``.
     """
     return solve(summarize(train, features, by, target), features, by)
 
@@ -96,7 +105,8 @@ def predict_linear(
 ) -> Rows:
     """Add ``predicted`` to the rows that have a model. Model terms that are not in ``features`` count as 0."""
     joined = data.join(_aligned(models, features, on), list(on))
-    return derive(joined, predicted=_prediction([quoted(name) for name in features])).drop("_weights", "_intercept")
+    predicted = _prediction([F.col(f"`{name}`") for name in features])
+    return joined.withColumn("predicted", predicted).drop("_weights", "_intercept")
 
 
 def forecast_linear(cleaned: DataFrame, models: DataFrame, steps: int = 24) -> DataFrame:
@@ -104,50 +114,53 @@ def forecast_linear(cleaned: DataFrame, models: DataFrame, steps: int = 24) -> D
 
     Readings are assumed to keep their recent spacing, and the weather to stay as last reported.
     """
-    starts = latest_history(cleaned, ["energy", "temperature", "humidity"])
-    ts = "timestampadd(SECOND, interval_seconds * step, last_ts)"
-    temperature, humidity = f"history[{HISTORY - 1}][1]", f"history[{HISTORY - 1}][2]"
-
-    values = {"temperature": temperature, "humidity": humidity, "humidity_temp": f"{humidity} * {temperature}"}
-    values |= calendar_parts(ts) | {f"lag_{lag}": f"element_at(past, -{lag})" for lag in LAGS}
-    for size in ROLLING_SIZES:
-        recent = [f"element_at(past, -{lag})" for lag in range(1, size + 1)]
-        mean = f"({' + '.join(recent)}) / {size}"
-        values[f"rolling_mean_{size}"] = mean
-        values[f"rolling_std_{size}"] = f"sqrt(({' + '.join(f'pow({e} - {mean}, 2)' for e in recent)}) / {size - 1})"
-
-    extended = f"""aggregate(sequence(1, {steps}), transform(history, measures -> measures[0]),
-        (past, step) -> array_append(past, {_prediction([values[name] for name in LINEAR_FEATURES])}))"""
-    paths = derive(
-        starts.join(_aligned(models, LINEAR_FEATURES, ["home_id"]), "home_id"),
-        _path=f"slice({extended}, {HISTORY + 1}, {steps})",
+    latest = F.col("history")[HISTORY - 1]
+
+    def time_of(step: Column) -> Column:
+        return F.timestamp_add("SECOND", F.col("interval_seconds") * step, F.col("last_ts"))
+
+    def extend(past: Column, step: Column) -> Column:
+        values = {"temperature": latest[1], "humidity": latest[2], "humidity_temp": latest[2] * latest[1]}
+        values |= calendar_parts(time_of(step)) | {f"lag_{lag}": F.element_at(past, -lag) for lag in LAGS}
+        for size in ROLLING_SIZES:
+            recent = [F.element_at(past, -lag) for lag in range(1, size + 1)]
+            values[f"rolling_mean_{size}"] = mean = sum(recent) / size
+            values[f"rolling_std_{size}"] = F.sqrt(sum((energy - mean) ** 2 for energy in recent) / (size - 1))
+        return F.array_append(past, _prediction([values[name] for name in LINEAR_FEATURES]))
+
+    ahead, step = F.sequence(F.lit(1), F.lit(steps)), F.col("step")
+    extended = F.aggregate(ahead, F.transform("history", lambda measures: measures[0]), extend)
+    return (
+        latest_history(cleaned, ["energy", "temperature", "humidity"])
+        .join(_aligned(models, LINEAR_FEATURES, ["home_id"]), "home_id")
+        .withColumn("path", F.slice(extended, HISTORY + 1, steps))
+        .withColumn("step", F.explode(ahead))
+        .select(
+            "home_id",
+            "step",
+            time_of(step).alias("ts"),
+            F.element_at("path", step).alias("predicted"),
+            F.aggregate(F.slice("path", 1, step), F.lit(0.0), lambda total, kwh: total + kwh).alias("cum_predicted"),
+        )
     )
-    return paths.selectExpr("*", f"explode(sequence(1, {steps})) AS step").selectExpr(
-        "home_id",
-        "step",
-        f"{ts} AS ts",
-        "element_at(_path, step) AS predicted",
-        "aggregate(slice(_path, 1, step), 0D, (total, value) -> total + value) AS cum_predicted",
-    )
-
-
-def linear_terms(models: DataFrame) -> DataFrame:
-    """One row per home and ``term``, a feature or ``intercept``, with its ``coefficient``."""
-    terms = "map_from_arrays(array_append(features, 'intercept'), array_append(coefficients, intercept))"
-    return models.selectExpr("home_id", f"explode({terms}) AS (term, coefficient)", "n_train")
 
 
 def _aligned(models: DataFrame, features: Sequence[str], on: Sequence[str]) -> DataFrame:
     """Put each model's coefficients in the order of ``features``, once per model rather than per row."""
-    named = models.withColumn("_names", F.split(F.lit("\n".join(features)), "\n"))
-    position = "int(array_position(features, name)) - 1"
-    weights = f"transform(_names, name -> coalesce(get(coefficients, {position}), 0D)) AS _weights"
-    return named.selectExpr(*on, weights, "intercept AS _intercept")
+
+    def weight(name: Column) -> Column:
+        return F.coalesce(F.get("coefficients", F.array_position("features", name).cast("int") - 1), F.lit(0.0))
+
+    weights = F.transform(F.lit(list(features)), weight)
+    return models.select(*on, weights.alias("_weights"), F.col("intercept").alias("_intercept"))
 
 
-def _prediction(values: Sequence[str]) -> str:
-    terms = (f"if(_weights[{i}] = 0, 0D, _weights[{i}] * ({value}))" for i, value in enumerate(values))
-    return " + ".join(["_intercept", *terms])
+def _prediction(values: Sequence[Column]) -> Column:
+    total = F.col("_intercept")
+    for place, value in enumerate(values):
+        weight = F.col("_weights")[place]
+        total += F.when(weight == 0, 0.0).otherwise(weight * value)
+    return total
 
 
 def _pool(counts: np.ndarray, means: np.ndarray, factors: np.ndarray) -> _Summary:

@@ -4,38 +4,66 @@ Steps that follow a home through time also take a `Series`. Chain those on one `
 they share a shuffle and the search for very large homes happens once.
 """
 
-from meterlab.operators.counts import home_counts, quality_counts
-from meterlab.operators.daily import daily_consumption, downsample_dense
-from meterlab.operators.energy import mask_zero_runs, meter_delta, smooth
-from meterlab.operators.evaluation import actual_vs_predicted, cumulative_comparison, regression_metrics, residuals
+from meterlab.operators.cleaning import (
+    drop_faulty,
+    drop_incomplete,
+    fill_across_homes,
+    fill_constants,
+    fill_within_home,
+    filter_consumption,
+    filter_homes,
+    filter_months,
+    interpolate,
+    is_faulty,
+    mask_zero_runs,
+    meter_delta,
+    missing_homes,
+    require_min_rows,
+    smooth,
+)
 from meterlab.operators.features import (
+    apply_minmax,
+    assign_folds,
     attach_region,
     calendar_features,
+    chrono_split,
     diff_features,
     feature_matrix,
+    fit_minmax,
     interactions,
     lag_features,
+    latest_history,
+    linear_features,
+    number_samples,
+    observed_categories,
     one_hot,
     rolling_features,
     sequences,
 )
-from meterlab.operators.filters import (
-    drop_faulty,
-    drop_incomplete,
-    filter_consumption,
-    filter_homes,
-    filter_months,
-    missing_homes,
-    require_min_rows,
+from meterlab.operators.parsing import (
+    conform,
+    first_number,
+    parse_measures,
+    parse_timestamps,
+    strict_number,
+    usable_readings,
 )
-from meterlab.operators.gaps import fill_across_homes, fill_constants, fill_within_home, interpolate
-from meterlab.operators.ordering import assign_folds, chrono_split, number_samples, order_series
 from meterlab.operators.quantiles import clip_outliers, exact_quantiles, iqr_fences
-from meterlab.operators.records import conform, parse_measures, parse_timestamps, usable_readings
-from meterlab.operators.scaling import apply_minmax, fit_minmax
-from meterlab.operators.series import Series
+from meterlab.operators.series import Running, Series, order_series
+from meterlab.operators.summaries import (
+    actual_vs_predicted,
+    cumulative_comparison,
+    daily_consumption,
+    downsample_dense,
+    home_counts,
+    prediction_report,
+    quality_counts,
+    regression_metrics,
+    residuals,
+)
 
 __all__ = [
+    "Running",
     "Series",
     "actual_vs_predicted",
     "apply_minmax",
@@ -59,20 +87,26 @@ __all__ = [
     "filter_consumption",
     "filter_homes",
     "filter_months",
+    "first_number",
     "fit_minmax",
     "home_counts",
     "interactions",
     "interpolate",
     "iqr_fences",
+    "is_faulty",
     "lag_features",
+    "latest_history",
+    "linear_features",
     "mask_zero_runs",
     "meter_delta",
     "missing_homes",
     "number_samples",
+    "observed_categories",
     "one_hot",
     "order_series",
     "parse_measures",
     "parse_timestamps",
+    "prediction_report",
     "quality_counts",
     "regression_metrics",
     "require_min_rows",
@@ -80,5 +114,6 @@ __all__ = [
     "rolling_features",
     "sequences",
     "smooth",
+    "strict_number",
     "usable_readings",
 ]

@@ -1,22 +1,26 @@
-"""Model features. Offsets count a home's readings, not time, and never reach into another home."""
+"""Model inputs: features, chronological splits, scaling and sequences.
+
+Offsets count a home's readings, not time, and never reach into another home. Nothing here depends on the
+session's time zone.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from meterlab.frames import aggregate, derive, last_rows, quoted
-from meterlab.functions.calendar import calendar_parts, seconds_between
-from meterlab.operators.series import Rows, Series, as_frame, per_home
+from meterlab.operators.series import Rows, Running, Series, order_series, per_home
 from meterlab.schemas import UNKNOWN
 
 LAGS = (1, 2, 3, 24)
 ROLLING_SIZES = (3, 7)
 DIFF_PERIODS = (1, 7)
 HISTORY = max(LAGS)
-MAX_CATEGORIES = 1_000
+TRAIN_SHARE = 0.8
+FOLDS = 3
 
 # The inputs of a linear model, in the order of its coefficients.
 LINEAR_FEATURES = (
@@ -25,9 +29,15 @@ LINEAR_FEATURES = (
     "humidity",
     "temperature",
     "humidity_temp",
-    *calendar_parts("ts"),
+    "is_weekday",
+    "hour",
+    "day_of_week",
+    "month",
 )
 
+# The difference of two timestamps, cast to this type, is their exact distance in seconds on the wall clock.
+SECONDS = "decimal(18, 6)"
+
 
 @per_home
 def history_features(
@@ -36,24 +46,26 @@ def history_features(
     sizes: Sequence[int] = (),
     periods: Sequence[int] = (),
     causal: bool = False,
-    column: str = "energy",
+    position: str | None = None,
 ) -> Series:
-    """Add `lag_features`, `rolling_features` and `diff_features` in a single window pass."""
+    """Add `lag_features`, `rolling_features` and `diff_features` in a single window pass.
+
+    The same pass can number each home's rows from 1, in the column named by ``position``.
+    """
 
-    def earlier(rows: int) -> str:
-        return f"lag({column}, {rows}) OVER ({{series}})"
+    def windows(home: WindowSpec) -> dict[str, Column]:
+        def earlier(rows: int) -> Column:
+            return F.lag("energy", rows).over(home)
 
-    def previous(function: str, rows: int) -> str:
-        return f"{function}({column}) OVER ({{series}} ROWS BETWEEN {rows} PRECEDING AND 1 PRECEDING)"
+        columns = {f"lag_{lag}": earlier(lag) for lag in lags}
+        columns |= {f"rolling_mean_{n}": F.avg("energy").over(home.rowsBetween(-n, -1)) for n in sizes}
+        columns |= {f"rolling_std_{n}": F.stddev_samp("energy").over(home.rowsBetween(-n, -1)) for n in sizes}
+        if causal:
+            return columns | {f"past_diff_{period}": earlier(1) - earlier(period + 1) for period in periods}
+        return columns | {f"diff_{period}": F.col("energy") - earlier(period) for period in periods}
 
-    windows = {f"lag_{lag}": earlier(lag) for lag in lags}
-    windows |= {f"rolling_mean_{size}": previous("avg", size) for size in sizes}
-    windows |= {f"rolling_std_{size}": previous("stddev_samp", size) for size in sizes}
-    if causal:
-        windows |= {f"past_diff_{period}": f"{earlier(1)} - {earlier(period + 1)}" for period in periods}
-    else:
-        windows |= {f"diff_{period}": f"{column} - {earlier(period)}" for period in periods}
-    return series.look_back(max([*lags, *sizes, *(period + 1 for period in periods)]), **windows)
+    numbering = {position: Running("sum", F.lit(1))} if position else {}
+    return series.look_back(max([*lags, *sizes, *(period + 1 for period in periods)]), windows, **numbering)
 
 
 def lag_features(data: Rows, lags: Sequence[int] = LAGS) -> Rows:
@@ -75,19 +87,29 @@ def diff_features(data: Rows, periods: Sequence[int] = DIFF_PERIODS, causal: boo
     return history_features(data, periods=periods, causal=causal)
 
 
+def calendar_parts(ts: Column) -> dict[str, Column]:
+    """The calendar features of a timestamp; weeks start on Monday, which is day 0."""
+    return {
+        "is_weekday": (F.weekday(ts) < 5).cast("int"),
+        "hour": F.hour(ts),
+        "day_of_week": F.weekday(ts),
+        "month": F.month(ts),
+    }
+
+
 def calendar_features(data: Rows) -> Rows:
     """Add ``is_weekday``, ``hour``, ``day_of_week`` and ``month`` from ``ts``."""
-    return derive(data, **calendar_parts("ts"))
+    return data.withColumns(calendar_parts(F.col("ts")))
 
 
 def interactions(data: Rows, pairs: dict[str, tuple[str, str]]) -> Rows:
-    """Add the named products of two columns or SQL expressions."""
-    return derive(data, **{name: f"({left}) * ({right})" for name, (left, right) in pairs.items()})
+    """Add the named products of two columns."""
+    return data.withColumns({name: F.col(left) * F.col(right) for name, (left, right) in pairs.items()})
 
 
-def linear_features(data: Rows, periods: Sequence[int] = (), causal: bool = False) -> Rows:
-    """Add all of `LINEAR_FEATURES`, and the differences of ``periods``."""
-    history = history_features(data, LAGS, ROLLING_SIZES, periods, causal)
+def linear_features(data: Rows, periods: Sequence[int] = (), causal: bool = False, position: str | None = None) -> Rows:
+    """Add all of `LINEAR_FEATURES`, and the differences of ``periods``; see `history_features`."""
+    history = history_features(data, LAGS, ROLLING_SIZES, periods, causal, position)
     return calendar_features(interactions(history, {"humidity_temp": ("humidity", "temperature")}))
 
 
@@ -97,34 +119,96 @@ def attach_region(data: Rows, regions: DataFrame, default: str = UNKNOWN) -> Row
     The lookup grows with the fleet, so it is not forced into a broadcast. Pass a `Series`, or rows
     already aggregated per home, to keep a very large home out of a single task.
     """
-    joined = data.join(regions.selectExpr("home_id", "region"), "home_id", "left")
-    return joined.withColumns({"region": F.coalesce("region", F.lit(default))})
+    joined = data.join(regions.select("home_id", "region"), "home_id", "left")
+    return joined.withColumn("region", F.coalesce("region", F.lit(default)))
 
 
-def observed_categories(df: DataFrame, column: str) -> list[str]:
-    """The distinct non-null values of a categorical column, in code point order."""
-    found = df.select(column).dropna().distinct().orderBy(column).take(MAX_CATEGORIES + 1)
-    if len(found) > MAX_CATEGORIES:
-        raise ValueError(f"{column} has more than {MAX_CATEGORIES} values, too many for one indicator each.")
+def observed_categories(df: DataFrame, column: str, max_categories: int = 1_000) -> list[str]:
+    """The distinct non-null values of a categorical column, in code point order.
+
+    Each becomes a feature, so more than ``max_categories`` are taken for a mistake and refused.
+    """
+    found = df.select(column).dropna().distinct().orderBy(column).take(max_categories + 1)
+    if len(found) > max_categories:
+        raise ValueError(f"{column} has more than {max_categories} values; raise the limit to give each an indicator.")
     return [row[0] for row in found]
 
 
 def one_hot(data: Rows, column: str, categories: Sequence[str] | None = None, packed_as: str | None = None) -> Rows:
-    """Add a 0/1 indicator ``<column>_<value>`` per category, by default for every observed value.
+    """Add a 0/1 indicator ``<column>_<value>`` per category, by default for the `observed_categories`.
 
     With ``packed_as`` the indicators form one array column of that name, which also suits
     categories that differ only in case.
     """
     if categories is None:
-        categories = observed_categories(as_frame(data), column)
+        categories = observed_categories(data.rows if isinstance(data, Series) else data, column)
     flags = {f"{column}_{value}": F.col(column).eqNullSafe(value).cast("int") for value in categories}
     return data.withColumns({packed_as: F.array(*flags.values()).cast("array<int>")} if packed_as else flags)
 
 
 def feature_matrix(data: Rows, features: Sequence[str], target: str = "energy") -> Rows:
     """Add the model inputs: ``x``, the features as an array of doubles with nulls as 0, and the target ``y``."""
-    values = ", ".join(f"coalesce(double({quoted(feature)}), 0D)" for feature in features)
-    return derive(data, x=f"array({values})", y=f"double({target})")
+    values = [F.coalesce(F.col(f"`{feature}`").cast("double"), F.lit(0.0)) for feature in features]
+    return data.withColumns({"x": F.array(*values), "y": F.col(target).cast("double")})
+
+
+@per_home
+def number_samples(series: Series) -> Series:
+    """Number each home's rows from 0 (``sample_no``) and count them (``n_samples``)."""
+    numbered = order_series(series.totals(n_samples=F.count("*")), "sample_no")
+    return numbered.withColumn("sample_no", F.col("sample_no") - 1)
+
+
+def chrono_split(data: Rows, train: float = TRAIN_SHARE) -> Rows:
+    """Add ``split``: the first ``n_train`` = floor(``train`` * n) rows of a home train, and the rest test.
+
+    Rows are numbered first, unless they come from `number_samples`.
+    """
+    numbered = data if "sample_no" in data.columns else number_samples(data)
+    share = Fraction(train).limit_denominator(10_000)
+    sized = numbered.withColumn("n_train", F.floor(F.col("n_samples") * share.numerator / share.denominator))
+    return sized.withColumn("split", F.when(F.col("sample_no") < F.col("n_train"), "train").otherwise("test"))
+
+
+def assign_folds(data: Rows, k: int = FOLDS) -> Rows:
+    """Add ``fold``, cutting each home's train rows into ``k`` contiguous folds numbered from 1.
+
+    The first n mod ``k`` folds get one extra row. Rows that `chrono_split` did not mark for training
+    get null; without a split, all rows train.
+    """
+    split = data if "n_train" in data.columns else chrono_split(data, train=1)
+    place, size, larger = F.col("sample_no"), F.floor(F.col("n_train") / k), F.col("n_train") % k
+    fold = F.when(place < larger * (size + 1), place / (size + 1)).otherwise((place - larger) / size)
+    return split.withColumn("fold", F.when(F.col("split") == "train", fold.cast("int") + 1))
+
+
+def fit_minmax(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per home and column with its lowest and highest value, and the home's row count."""
+    ranges = [
+        F.struct(
+            F.lit(column).alias("feature"),
+            F.count("*").alias("n_rows"),
+            F.min(column).cast("double").alias("data_min"),
+            F.max(column).cast("double").alias("data_max"),
+        )
+        for column in columns
+    ]
+    return df.groupBy("home_id").agg(F.array(*ranges).alias("ranges")).select("home_id", F.inline("ranges"))
+
+
+def apply_minmax(data: Rows, scalers: DataFrame, columns: Sequence[str] | None = None) -> Rows:
+    """Scale ``columns``, by default all that have scalers, to the home's 0..1 range.
+
+    A constant column becomes 0. Homes without a scaler drop out.
+    """
+    bounds, scaled = {}, {}
+    for column in observed_categories(scalers, "feature") if columns is None else columns:
+        is_own, low, span = F.col("feature") == column, f"_min_{column}", f"_span_{column}"
+        bounds[low] = F.max(F.when(is_own, F.col("data_min")))
+        bounds[span] = F.max(F.when(is_own, F.col("data_max") - F.col("data_min")))
+        scaled[column] = (F.col(column) - F.col(low)) / F.when(F.col(span) == 0, 1.0).otherwise(F.col(span))
+    by_home = scalers.groupBy("home_id").agg(*(bound.alias(name) for name, bound in bounds.items()))
+    return data.join(by_home, "home_id").withColumns(scaled).drop(*bounds)
 
 
 @per_home
@@ -133,13 +217,15 @@ def sequences(series: Series, columns: Sequence[str], length: int = HISTORY) ->
 
     The target ``y`` is the row's own value of the first column.
     """
-    before = f"OVER ({{series}} ROWS BETWEEN {length} PRECEDING AND 1 PRECEDING)"
-    windowed = series.look_back(
-        length,
-        x=f"collect_list(array({', '.join(columns)})) {before}",
-        _is_complete=f"lag(true, {length}, false) OVER ({{series}})",
-    )
-    return derive(windowed.where("_is_complete").drop("_is_complete"), y=columns[0])
+
+    def windows(home: WindowSpec) -> dict[str, Column]:
+        return {
+            "x": F.collect_list(F.array(*columns)).over(home.rowsBetween(-length, -1)),
+            "_is_complete": F.lag(F.lit(True), length, False).over(home),
+        }
+
+    complete = series.look_back(length, windows).where(F.col("_is_complete"))
+    return complete.drop("_is_complete").withColumn("y", F.col(columns[0]))
 
 
 def latest_history(df: DataFrame, columns: Sequence[str], length: int = HISTORY) -> DataFrame:
@@ -147,17 +233,20 @@ def latest_history(df: DataFrame, columns: Sequence[str], length: int = HISTORY)
 
     ``history`` holds ``columns`` of its last ``length`` rows, oldest first. ``last_row_id`` and ``last_ts``
     identify the newest row, and ``interval_seconds`` is the mean spacing of those rows, rounded down.
+    Spark trims every home to that many rows before it shuffles them.
     """
-    recent = aggregate(
-        last_rows(df, length, ["home_id"], ["ts", "row_id"]),
-        ["home_id"],
-        _rows=f"sort_array(collect_list(struct(ts, row_id, array({', '.join(columns)}) AS measures)))",
+    newest_first = Window.partitionBy("home_id").orderBy(F.desc("ts"), F.desc("row_id"))
+    recent = (
+        df.withColumn("age", F.row_number().over(newest_first))
+        .where(F.col("age") <= length)
+        .groupBy("home_id")
+        .agg(F.sort_array(F.collect_list(F.struct("ts", "row_id", F.array(*columns).alias("measures")))).alias("rows"))
     )
-    newest = f"_rows[{length - 1}]"
-    return recent.where(f"size(_rows) = {length}").selectExpr(
+    oldest, newest = F.col("rows")[0], F.col("rows")[length - 1]
+    return recent.where(F.size("rows") == length).select(
         "home_id",
-        f"{newest}.row_id AS last_row_id",
-        f"{newest}.ts AS last_ts",
-        f"{seconds_between('_rows[0].ts', f'{newest}.ts')} DIV {length - 1} AS interval_seconds",
-        "_rows.measures AS history",
+        newest["row_id"].alias("last_row_id"),
+        newest["ts"].alias("last_ts"),
+        F.floor((newest["ts"] - oldest["ts"]).cast(SECONDS) / (length - 1)).cast("long").alias("interval_seconds"),
+        F.col("rows.measures").alias("history"),
     )

@@ -4,90 +4,90 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from meterlab.frames import aggregate, derive, join_summary
-from meterlab.operators.series import MAX_LONG_SERIES, Rows, Series, as_frame
-from meterlab.runtime import collect_summary, materialize, max_group_rows
+from meterlab.operators.series import Rows, Series
+from meterlab.runtime import broadcast_if_small, max_group_rows
 
 QUARTILES = {"q1": 0.25, "q3": 0.75}
 FENCE_WIDTH = 3.0
 SKETCH_ACCURACY = 10_000
-
-# The first histogram is logarithmic: under 100,000 cells cover every double, whatever the range.
-FIRST_CELL = "floor(signum(_value) * log1p(abs(_value)) * 64)"
 CELLS_PER_PASS = 4096
 
 
 def select_quantiles(df: DataFrame, column: str, quantiles: dict[str, float], by: Sequence[str] = ()) -> DataFrame:
-    """Exact, linearly interpolated quantiles of a few large groups; one row per group with a value.
+    """Exact, linearly interpolated quantiles of large groups; one row per group with a value.
 
     Spark's ``percentile`` gathers a group's distinct values in one task. This narrows a histogram
     around each wanted rank instead, so only counts are shuffled. Two scans are usual, and each
     further one divides the candidates by up to `CELLS_PER_PASS`.
     """
-    values = df.selectExpr(*by, f"double({column}) AS _value").where("_value IS NOT NULL AND NOT isnan(_value)")
-    values = derive(values, _first_cell=FIRST_CELL)
-    spark = df.sparkSession
-    limit, max_brackets = max_group_rows(spark), 4 * len(quantiles) * MAX_LONG_SERIES
-    target = [*by, "_first_cell", "_name", "_side", "_fraction", "_rank"]
+    value, low, high, fraction = F.col("_value"), F.col("_low"), F.col("_high"), F.col("_fraction")
+    # The first histogram is logarithmic: under 100,000 cells cover every double, whatever the range.
+    first_cell = F.floor(F.signum(value) * F.log1p(F.abs(value)) * 64)
+    values = df.select(*by, F.col(column).cast("double").alias("_value")).where(value.isNotNull() & ~F.isnan(value))
+    values = values.withColumn("_first_cell", first_cell)
+    origin = [*by, "_first_cell"]
+    target = [*origin, "_name", "_side", "_fraction", "_rank"]
 
     # A quantile lies between two ranks. Each gets a bracket, the cell that holds it, until that is a single value.
-    ranks = ", ".join(
-        f"struct('{name}' AS _name, '{side}' AS _side, ({p}D * (_total - 1)) % 1 AS _fraction, "
-        f"{side}({p}D * (_total - 1)) AS _rank)"
-        for name, p in quantiles.items()
-        for side in ("floor", "ceil")
-    )
-    cells = _histogram(derive(values, _cell="_first_cell"), by)
-    cells = cells.selectExpr("*", "_cell AS _first_cell", f"inline(array({ranks}))")
-    brackets = collect_summary(_cell_of_rank(cells, target), max_brackets)
-
-    while not brackets["_low"].equals(brackets["_high"]):
-        inside = join_summary(values, spark.createDataFrame(brackets), [*by, "_first_cell"])
-        inside = inside.where("_value BETWEEN _low AND _high")
-        finer = f"floor((_value - _low) / (_high - _low) * {CELLS_PER_PASS})"
-        cells = _histogram(derive(inside, _cell=f"if(_count <= {limit} OR _low = _high, _value, {finer})"), target)
-        brackets = collect_summary(_cell_of_rank(cells, target), max_brackets)
-
-    found = spark.createDataFrame(brackets).coalesce(1)
-    ends = aggregate(found, [*by, "_name", "_fraction"], low="min(_low)", high="max(_low)")
-    between = "if(low = high, low, (1 - _fraction) * low + _fraction * high)"
-    result = aggregate(ends, by, **{name: f"max(if(_name = '{name}', {between}, NULL))" for name in quantiles})
-    return result.dropna(subset=list(quantiles))
-
-
-def _histogram(values: DataFrame, group: Sequence[str]) -> DataFrame:
-    cells = aggregate(values, [*group, "_cell"], _count="count(*)", _low="min(_value)", _high="max(_value)")
-    partition = f"PARTITION BY {', '.join(group)}" if group else ""
-    return derive(
-        cells,
-        _below=f"sum(_count) OVER ({partition} ORDER BY _cell) - _count",
-        _total=f"sum(_count) OVER ({partition})",
+    ranks = [
+        F.struct(
+            F.lit(name).alias("_name"),
+            F.lit(side).alias("_side"),
+            (level * (F.col("_total") - 1) % 1).alias("_fraction"),
+            rounded(level * (F.col("_total") - 1)).alias("_rank"),
+        )
+        for name, level in quantiles.items()
+        for side, rounded in enumerate([F.floor, F.ceil])
+    ]
+    cells = _histogram(values, by, F.col("_first_cell"))
+    cells = cells.select("*", F.col("_cell").alias("_first_cell"), F.inline(F.array(*ranks)))
+    while True:
+        rank = F.col("_rank") - F.col("_below")
+        holding = cells.where((rank >= 0) & (rank < F.col("_count"))).withColumn("_rank", rank)
+        brackets = broadcast_if_small(holding.select(*target, "_count", "_low", "_high"))
+        if brackets.where(low < high).isEmpty():
+            break
+        same_origin = [F.col(name).eqNullSafe(F.col(f"_of_{name}")) for name in origin]
+        renamed = brackets.withColumnsRenamed({name: f"_of_{name}" for name in origin})
+        is_narrow = (F.col("_count") <= max_group_rows(df.sparkSession)) | (low == high)
+        finer = F.when(is_narrow, value).otherwise(F.floor((value - low) / (high - low) * CELLS_PER_PASS))
+        cells = _histogram(values.join(renamed, same_origin).where(value.between(low, high)), target, finer)
+
+    ends = brackets.groupBy(*by, "_name", "_fraction").agg(F.min(low).alias("_low"), F.max(high).alias("_high"))
+    between = F.when(low == high, low).otherwise((1 - fraction) * low + fraction * high)
+    found = ends.groupBy(*by).agg(*(F.max(F.when(F.col("_name") == name, between)).alias(name) for name in quantiles))
+    return found.dropna(subset=list(quantiles))
+
+
+def _histogram(values: DataFrame, group: Sequence[str], cell: Column) -> DataFrame:
+    cells = values.groupBy(*group, cell.alias("_cell")).agg(
+        F.count("*").alias("_count"), F.min("_value").alias("_low"), F.max("_value").alias("_high")
     )
-
-
-def _cell_of_rank(cells: DataFrame, target: Sequence[str]) -> DataFrame:
-    holding = cells.where("_rank >= _below AND _rank < _below + _count")
-    return derive(holding, _rank="_rank - _below").selectExpr(*target, "_count", "_low", "_high")
+    whole = Window.partitionBy(*group)
+    below = F.sum("_count").over(whole.orderBy("_cell")) - F.col("_count")
+    return cells.withColumns({"_below": below, "_total": F.sum("_count").over(whole)})
 
 
 def exact_quantiles(data: Rows, column: str, quantiles: dict[str, float], by: Sequence[str] = ()) -> DataFrame:
     """Exact quantiles for any number of groups of any size; one row per group with a value."""
 
     def in_one_task(df: DataFrame) -> DataFrame:
-        packed = aggregate(df, by, _quantiles=_percentile(column, quantiles))
-        return _unpack(packed.where("_quantiles IS NOT NULL"), quantiles)
+        packed = df.groupBy(*by).agg(_percentile(column, quantiles).alias("_quantiles"))
+        return _unpack(packed.where(F.col("_quantiles").isNotNull()), quantiles)
 
     is_series = isinstance(data, Series)
+    rows = data.rows if is_series else data
     if is_series and data.is_small:
-        return in_one_task(data.rows)
+        return in_one_task(rows)
     if not by:
-        return select_quantiles(as_frame(data), column, quantiles)
-    groups = data if is_series and data.keys == tuple(by) else Series.of(as_frame(data), by, [column])
+        return select_quantiles(rows, column, quantiles)
+    groups = data if is_series and data.keys == tuple(by) else Series.of(rows, by, [column])
     if groups.long is None:
         return in_one_task(groups.short)
-    large = materialize(groups.long.selectExpr(*by, column))
+    large = groups.long.select(*by, column).checkpoint()
     return in_one_task(groups.short).unionByName(select_quantiles(large, column, quantiles, by))
 
 
@@ -95,8 +95,9 @@ def approx_quantiles(
     df: DataFrame, column: str, quantiles: dict[str, float], by: Sequence[str] = (), accuracy: int = SKETCH_ACCURACY
 ) -> DataFrame:
     """Quantiles with a rank error of 1/``accuracy`` from a single scan, and the exact count ``n_values``."""
-    sketch = f"percentile_approx({column}, {_levels(quantiles)}, {accuracy})"
-    return _unpack(aggregate(df, by, n_values=f"count({column})", _quantiles=sketch).where("n_values > 0"), quantiles)
+    sketch = F.percentile_approx(column, list(quantiles.values()), accuracy)
+    packed = df.groupBy(*by).agg(F.count(column).alias("n_values"), sketch.alias("_quantiles"))
+    return _unpack(packed.where(F.col("n_values") > 0), quantiles)
 
 
 def with_quantiles(series: Series, column: str, quantiles: dict[str, float]) -> Series:
@@ -104,22 +105,21 @@ def with_quantiles(series: Series, column: str, quantiles: dict[str, float]) ->
 
     def summarize(rows: DataFrame) -> DataFrame:
         found = select_quantiles(rows, column, quantiles, series.keys)
-        return found.selectExpr(*series.keys, f"array({', '.join(quantiles)}) AS _quantiles")
+        return found.select(*series.keys, F.array(*quantiles).alias("_quantiles"))
 
     return _unpack(series.totals(summarize, _quantiles=_percentile(column, quantiles)), quantiles)
 
 
 def with_fences(data: Rows, k: float = FENCE_WIDTH) -> Rows:
     """Add ``lower_fence`` and ``upper_fence``, ``k`` interquartile ranges outside ``q1`` and ``q3``."""
-    return derive(data, lower_fence=f"q1 - {k}D * (q3 - q1)", upper_fence=f"q3 + {k}D * (q3 - q1)")
+    q1, q3 = F.col("q1"), F.col("q3")
+    return data.withColumns({"lower_fence": q1 - k * (q3 - q1), "upper_fence": q3 + k * (q3 - q1)})
 
 
-def clamped(column: str) -> str:
-    """SQL for ``column`` held within the fences. Unlike ``least`` and ``greatest``, it keeps nulls."""
-    return (
-        f"CASE WHEN {column} < lower_fence THEN lower_fence "
-        f"WHEN {column} > upper_fence THEN upper_fence ELSE {column} END"
-    )
+def clamped(column: str) -> Column:
+    """``column`` held within the fences. Unlike ``least`` and ``greatest``, it keeps nulls."""
+    value, lower, upper = F.col(column), F.col("lower_fence"), F.col("upper_fence")
+    return F.when(value < lower, lower).when(value > upper, upper).otherwise(value)
 
 
 def iqr_fences(
@@ -128,7 +128,8 @@ def iqr_fences(
     """Quartiles and fences of ``column``, over all rows together unless ``by`` is given."""
     if exact:
         return with_fences(exact_quantiles(data, column, QUARTILES, by), k)
-    return with_fences(approx_quantiles(as_frame(data), column, QUARTILES, by).drop("n_values"), k)
+    rows = data.rows if isinstance(data, Series) else data
+    return with_fences(approx_quantiles(rows, column, QUARTILES, by).drop("n_values"), k)
 
 
 def clip_outliers(data: Rows, column: str, k: float = FENCE_WIDTH, by: Sequence[str] = ()) -> Rows:
@@ -140,23 +141,20 @@ def clip_outliers(data: Rows, column: str, k: float = FENCE_WIDTH, by: Sequence[
         fences = iqr_fences(data, column, k).first()
         if fences is None:
             return data
-        fenced = derive(data, **{name: f"double('{fences[name]!r}')" for name in ("lower_fence", "upper_fence")})
+        fenced = data.withColumns({"lower_fence": F.lit(fences.lower_fence), "upper_fence": F.lit(fences.upper_fence)})
     elif isinstance(data, Series):
         if tuple(by) != data.keys:
             raise ValueError(f"A series keyed by {data.keys} cannot be clamped by {tuple(by)}.")
         fenced = with_fences(with_quantiles(data, column, QUARTILES), k).drop(*QUARTILES)
     else:
         return clip_outliers(Series.of(data, by, [column]), column, k, by).rows
-    return derive(fenced, **{column: clamped(column)}).drop("lower_fence", "upper_fence")
-
-
-def _percentile(column: str, quantiles: dict[str, float]) -> str:
-    return f"percentile(nanvl({column}, NULL), {_levels(quantiles)})"
+    return fenced.withColumn(column, clamped(column)).drop("lower_fence", "upper_fence")
 
 
-def _levels(quantiles: dict[str, float]) -> str:
-    return f"array({', '.join(f'{p}D' for p in quantiles.values())})"
+def _percentile(column: str, quantiles: dict[str, float]) -> Column:
+    return F.percentile(F.nanvl(column, F.lit(None)), list(quantiles.values()))
 
 
 def _unpack(data: Rows, quantiles: dict[str, float]) -> Rows:
-    return derive(data, **{name: f"_quantiles[{place}]" for place, name in enumerate(quantiles)}).drop("_quantiles")
+    named = {name: F.col("_quantiles")[place] for place, name in enumerate(quantiles)}
+    return data.withColumns(named).drop("_quantiles")

@@ -1,7 +1,7 @@
 """Ordered per-home windows that stay parallel when one home holds most of the rows.
 
 A window partitioned by home sends each home to one task. `Series` keeps that plan for ordinary
-homes, where any number of windows share one shuffle, and sets aside the few homes with more than
+homes, where any number of windows share one shuffle, and sets aside every home with more than
 ``spark.meterlab.maxGroupRows`` rows. Those are range-partitioned into consecutive segments. Each
 window runs per segment, and what a segment needs from its neighbours (a running total, the last
 known value, the previous few rows) comes from a summary whose size depends only on the number of
@@ -15,24 +15,30 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from meterlab.frames import aggregate, derive, first_known, join_summary, last_known, last_rows, quoted, window
-from meterlab.runtime import concurrently, materialize, max_group_rows
+from meterlab.runtime import broadcast_if_small, concurrently, ensure_checkpoint_dir, max_group_rows
 
 SEGMENT = "_segment"
-WHOLE_FRAME = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-
-# These two bound every broadcast in this module. A series that is not among the longest holds
-# under 1/MAX_LONG_SERIES of the rows, and a plain window handles it exactly.
-MAX_LONG_SERIES = 10_000
-MAX_SEGMENTS = 50_000
 # Cuts come from a sample, so segments aim well below the limit.
 SEGMENTS_PER_LIMIT = 2
 
+# Builds named window expressions, given the window of one series.
+Windows = Callable[[WindowSpec], dict[str, Column]]
+
+
+def first_known(value: Column, order: Sequence[str]) -> Column:
+    """The aggregate for the earliest non-null value."""
+    return F.min_by(value, F.when(value.isNotNull(), F.struct(*order)))
+
 
-@dataclass(frozen=True)
+def last_known(value: Column, order: Sequence[str]) -> Column:
+    """The aggregate for the latest non-null value."""
+    return F.max_by(value, F.when(value.isNotNull(), F.struct(*order)))
+
+
+@dataclass(frozen=True, eq=False)
 class Running:
     """A ``sum``, ``max`` or ``last`` non-null of ``value`` over a series up to the current row.
 
@@ -40,33 +46,30 @@ class Running:
     """
 
     function: str
-    value: str
+    value: Column
     backward: bool = False
     exclusive: bool = False
 
-    def over(self, partition: Sequence[str], order: Sequence[str]) -> str:
+    def over(self, partition: Sequence[str], order: Sequence[str]) -> Column:
         """The aggregate as a window expression."""
-        call = f"last({self.value}, true)" if self.function == "last" else f"{self.function}({self.value})"
-        order = [f"{column} DESC" for column in order] if self.backward else order
-        end = "1 PRECEDING" if self.exclusive else "CURRENT ROW"
-        return f"{call} OVER ({window(partition, order)} ROWS BETWEEN UNBOUNDED PRECEDING AND {end})"
+        aggregate = {"sum": F.sum, "max": F.max, "last": functools.partial(F.last, ignorenulls=True)}[self.function]
+        ordered = Window.partitionBy(*partition).orderBy(*map(F.desc if self.backward else F.asc, order))
+        return aggregate(self.value).over(ordered.rowsBetween(Window.unboundedPreceding, -1 if self.exclusive else 0))
 
-    def of_segment(self, order: Sequence[str]) -> str:
+    def of_segment(self, order: Sequence[str]) -> Column:
         """What a whole segment hands to the next one."""
         if self.function == "last":
             return (first_known if self.backward else last_known)(self.value, order)
-        return f"{self.function}({self.value})"
+        return F.sum(self.value) if self.function == "sum" else F.max(self.value)
 
-    def merge(self, local: str, carried: str) -> str:
+    def merge(self, local: Column, carried: Column) -> Column:
         """Combine the value within a segment with the one carried into it."""
-        return {
-            "sum": f"coalesce({carried} + {local}, {local}, {carried})",
-            "max": f"greatest({local}, {carried})",
-            "last": f"coalesce({local}, {carried})",
-        }[self.function]
+        if self.function == "sum":
+            return F.coalesce(carried + local, local, carried)
+        return F.greatest(local, carried) if self.function == "max" else F.coalesce(local, carried)
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Series:
     """A table seen as one ordered series per key. Build it with `of`, and leave it through `rows`.
 
@@ -75,7 +78,7 @@ class Series:
         long: Rows of the other series, or None if there are none.
         keys: Columns that identify a series; null is a key like any other.
         order: Columns that order a series, without ties.
-        is_long: SQL predicate over the keys that tells the two parts apart.
+        long_keys: A table with the ``_digest`` of the keys of every long series.
         long_rows: About how many rows ``long`` has, which decides the number of segments.
         stored: Whether ``long`` is cheap to read twice, as every windowed step does.
         is_small: Whether all series together are known to fit in one task.
@@ -85,7 +88,7 @@ class Series:
     long: DataFrame | None
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    is_long: str = "false"
+    long_keys: DataFrame | None = None
     long_rows: int = 0
     stored: bool = True
     is_small: bool = False
@@ -98,35 +101,37 @@ class Series:
         order: Sequence[str] = ("ts", "row_id"),
         among: DataFrame | None = None,
     ) -> Series:
-        """Find the long series with one pre-aggregated count over the key columns.
+        """Find the long series with a pre-aggregated count over the key columns.
 
         ``df`` is read again afterwards, so it should be a scan or a checkpoint. With ``among``, only the
         series whose keys occur in that table are kept.
         """
-        digest, limit = f"xxhash64({', '.join(keys)})", max_group_rows(df.sparkSession)
-        sizes = aggregate(df, [f"{digest} AS digest"], size="count(*)")
+        ensure_checkpoint_dir(df.sparkSession)
+        limit, digest = max_group_rows(df.sparkSession), F.xxhash64(*keys).alias("_digest")
+        sizes, is_long = df.groupBy(digest).count(), F.col("count") > limit
         if among is not None:
-            sizes = sizes.join(among.selectExpr(f"{digest} AS digest"), "digest", "left_semi")
-        longest = sizes.orderBy(F.desc("size")).take(MAX_LONG_SERIES)
-        too_long = {f"{row.digest}L": row.size for row in longest if row.size > limit}
-        if too_long:
-            is_long = f"{digest} IN ({', '.join(too_long)})"
-            parts = df.where(f"NOT {is_long}"), df.where(is_long)
+            sizes = sizes.join(among.select(digest), "_digest", "left_semi")
+        all_rows, long_rows = sizes.agg(F.sum("count"), F.sum(F.when(is_long, F.col("count")))).first()
+
+        series = cls(df, None, tuple(keys), tuple(order), is_small=(all_rows or 0) <= limit)
+        if long_rows:
+            series = replace(series, long_keys=broadcast_if_small(sizes.where(is_long).select("_digest")))
+            short, long = series._divide(df)
             # Unless they are the whole table, the long rows get set aside once rather than filtered out again.
-            is_everything = len(too_long) == len(longest) < MAX_LONG_SERIES
-            series = cls(*parts, tuple(keys), tuple(order), is_long, sum(too_long.values()), stored=is_everything)
-        else:
-            is_small = len(longest) < MAX_LONG_SERIES and sum(row.size for row in longest) <= limit
-            series = cls(df, None, tuple(keys), tuple(order), is_small=is_small)
-        return series if among is None else series.join(among.selectExpr(*keys).distinct(), list(keys), "left_semi")
+            series = replace(series, short=short, long=long, long_rows=long_rows, stored=long_rows == all_rows)
+        if among is None:
+            return series
+        wanted = among.select(*keys).distinct().hint("shuffle_hash")
+        return replace(series, short=series.short.join(wanted, list(keys), "left_semi"))
 
     @classmethod
     def whole(cls, df: DataFrame, order: Sequence[str], is_small: bool = False) -> Series:
         """All of ``df`` as a single series. Its rows are counted, unless it is known to fit in a task."""
         if not is_small:
-            df = materialize(df)
+            ensure_checkpoint_dir(df.sparkSession)
+            df = df.checkpoint()
             if (size := df.count()) > max_group_rows(df.sparkSession):
-                return cls(df.limit(0), df, (), tuple(order), "true", size)
+                return cls(df.limit(0), df, (), tuple(order), long_rows=size)
         return cls(df.coalesce(1), None, (), tuple(order), is_small=True)
 
     @property
@@ -149,40 +154,44 @@ class Series:
         long = None if self.long is None else step(self.long)
         return replace(self, short=step(self.short), long=long, stored=self.stored and not costly)
 
-    def where(self, condition: Column | str) -> Series:
+    def where(self, condition: Column) -> Series:
         return self.transform(lambda df: df.where(condition))
 
     def withColumns(self, columns: dict[str, Column]) -> Series:
         return self.transform(lambda df: df.withColumns(columns))
 
+    def withColumn(self, name: str, column: Column) -> Series:
+        return self.withColumns({name: column})
+
     def drop(self, *columns: str) -> Series:
         return self.transform(lambda df: df.drop(*columns))
 
-    def selectExpr(self, *expressions: str) -> Series:
-        return self.transform(lambda df: df.selectExpr(*expressions, *({SEGMENT} & set(df.columns))))
+    def select(self, *columns: Column | str) -> Series:
+        return self.transform(lambda df: df.select(*columns, *({SEGMENT} & set(df.columns))))
 
     def join(self, table: DataFrame, on: str | list[str], how: str = "inner") -> Series:
-        """Join a table that has a fixed number of rows per series, without moving the long series."""
+        """Join a table that has a few rows per series, if possible without moving the long series."""
         long = None
         if self.long is not None:
-            table = materialize(table)
-            long = self.long.join(F.broadcast(table.where(self.is_long)), on, how)
+            table = table.checkpoint()
+            long = self.long.join(broadcast_if_small(self._divide(table)[1]), on, how)
         # The hint stops Spark from broadcasting the rows instead, on the strength of a low size estimate.
         return replace(self, short=self.short.join(table.hint("shuffle_hash"), on, how), long=long)
 
     def prepend(self, rows: DataFrame) -> Series:
         """Add a few rows that sort before all others of their series; columns that either side lacks are null."""
-        short = self.short.unionByName(rows.where(f"NOT {self.is_long}"), allowMissingColumns=True)
         if self.long is None:
-            return replace(self, short=short)
-        first = rows.where(self.is_long).withColumn(SEGMENT, F.lit(0))
-        long = self._segments().unionByName(first, allowMissingColumns=True)
+            return replace(self, short=self.short.unionByName(rows, allowMissingColumns=True))
+        of_short, of_long = self._divide(rows.checkpoint())
+        short = self.short.unionByName(of_short, allowMissingColumns=True)
+        long = self._segments().unionByName(of_long.withColumn(SEGMENT, F.lit(0)), allowMissingColumns=True)
         return replace(self, short=short, long=long, stored=True)
 
     def repeat(self, times: int, name: str) -> Series:
         """Each series ``times`` times over, as separate series that the new key ``name`` numbers from 0."""
-        copies = self.drop(SEGMENT).selectExpr("*", f"explode(sequence(0, {times - 1})) AS {name}")
-        return replace(copies, keys=(*self.keys, name), long_rows=times * self.long_rows, is_small=False)
+        copies = self.drop(SEGMENT).withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(times - 1))))
+        keys = (*self.keys, name)
+        return replace(copies, keys=keys, long_keys=None, long_rows=times * self.long_rows, is_small=False)
 
     def reorder(self, *order: str) -> Series:
         """The same series in another order."""
@@ -191,97 +200,101 @@ class Series:
     def checkpoint(self) -> Series:
         """Compute the rows once, for plans that read them several times."""
         if self.long is None:
-            return replace(self, short=materialize(self.short))
-        short, long = concurrently(self.sparkSession, lambda: materialize(self.short), lambda: materialize(self.long))
+            return replace(self, short=self.short.checkpoint())
+        short, long = concurrently(self.sparkSession, self.short.checkpoint, self.long.checkpoint)
         return replace(self, short=short, long=long, stored=True)
 
-    # Windowed steps take SQL text and add or replace one column per keyword.
+    # Windowed steps add or replace one column per name.
 
     def running(self, *within: str, **aggregates: Running) -> Series:
         """Add aggregates that run from either end of each series, separately for each value of ``within``."""
+        return self._window_pass((*self.keys, *within), aggregates, 0, lambda series: {})
 
-        def evaluate(df: DataFrame, partition: Sequence[str]) -> DataFrame:
-            return derive(df, **{name: run.over(partition, self.order) for name, run in aggregates.items()})
-
-        keys = (*self.keys, *within)
-        short = evaluate(self.short, keys)
-        if self.long is None:
-            return replace(self, short=short)
-        rows, piece = self._segments(), (*keys, SEGMENT)
-        handed_on, carried, merged = {}, {}, {}
-        for name, run in aggregates.items():
-            carry = f"_carry_{name}"
-            handed_on[carry] = run.of_segment(self.order)
-            carried[carry] = replace(run, value=carry, exclusive=True).over(keys, [SEGMENT])
-            merged[name] = run.merge(name, carry)
-        carries = derive(aggregate(rows, piece, **handed_on).coalesce(1), **carried)
-        joined = join_summary(evaluate(self._one_task_each(rows), piece), carries, piece)
-        return replace(self, short=short, long=derive(joined, **merged).drop(*carried), stored=False)
-
-    def look_back(self, reach: int, /, **windows: str) -> Series:
-        """Add window expressions that read at most ``reach`` earlier rows.
-
-        Write ``{series}`` for the partitioning and order: ``lag(x) OVER ({series})``.
-        """
-
-        def evaluate(df: DataFrame, partition: Sequence[str]) -> DataFrame:
-            series = window(partition, self.order)
-            return derive(df, **{name: text.format(series=series) for name, text in windows.items()})
+    def look_back(self, reach: int, windows: Windows, /, **aggregates: Running) -> Series:
+        """Add ``windows`` that read at most ``reach`` earlier rows, and any running aggregates in the same pass."""
+        return self._window_pass(self.keys, aggregates, reach, windows)
 
-        short = evaluate(self.short, self.keys)
-        if self.long is None:
-            return replace(self, short=short)
-        rows = self._segments()
-        padded = self._one_task_each(rows.unionByName(self._overlap(rows, reach), allowMissingColumns=True))
-        long = evaluate(padded, (*self.keys, SEGMENT)).where("_borrowed IS NULL").drop("_borrowed")
-        return replace(self, short=short, long=long, stored=False)
-
-    def totals(self, summarize: Callable[[DataFrame], DataFrame] | None = None, /, **aggregates: str) -> Series:
+    def totals(self, summarize: Callable[[DataFrame], DataFrame] | None = None, /, **aggregates: Column) -> Series:
         """Add aggregates of each whole series to all its rows.
 
         For aggregates that do not combine map-side, ``summarize`` computes the same columns for the
         long series, with at most one row per key.
         """
-        whole = f"OVER ({window(self.keys, self.order)} {WHOLE_FRAME})"
-        short = derive(self.short, **{name: f"{text} {whole}" for name, text in aggregates.items()})
+        ordered = Window.partitionBy(*self.keys).orderBy(*self.order)
+        whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        short = self.short.withColumns({name: total.over(whole) for name, total in aggregates.items()})
         if self.long is None:
             return replace(self, short=short)
-        rows = self.long if self.stored else materialize(self.long)
-        summary = materialize(summarize(rows) if summarize else aggregate(rows, self.keys, **aggregates))
-        long = join_summary(rows.drop(*aggregates), summary, self.keys, "left")
+        rows = self.long if self.stored else self.long.checkpoint()
+        named = [total.alias(name) for name, total in aggregates.items()]
+        summary = summarize(rows) if summarize else rows.groupBy(*self.keys).agg(*named)
+        # Inside a struct, null keys match each other.
+        key = F.struct(*self.keys)
+        summary = broadcast_if_small(summary.select(key.alias("_key"), *aggregates))
+        long = rows.drop(*aggregates).join(summary, key == F.col("_key"), "left").drop("_key")
         return replace(self, short=short, long=long, stored=True)
 
+    def _window_pass(self, keys: Sequence[str], aggregates: dict[str, Running], reach: int, windows: Windows) -> Series:
+        def columns(*partition: str) -> dict[str, Column]:
+            running = {name: run.over(partition, self.order) for name, run in aggregates.items()}
+            return windows(Window.partitionBy(*partition).orderBy(*self.order)) | running
+
+        short = self.short.withColumns(columns(*keys))
+        if self.long is None:
+            return replace(self, short=short)
+
+        rows = padded = self._segments()
+        piece = F.struct(*keys, SEGMENT)
+        if aggregates:
+            handed_on = [run.of_segment(self.order).alias(name) for name, run in aggregates.items()]
+            carried = {
+                f"_carry_{name}": replace(run, value=F.col(name), exclusive=True).over(keys, [SEGMENT])
+                for name, run in aggregates.items()
+            }
+            carries = rows.groupBy(*keys, SEGMENT).agg(*handed_on).withColumns(carried)
+            carries = broadcast_if_small(carries.select(piece.alias("_piece"), *carried))
+        is_own = F.col("_borrowed").isNull()
+        if reach:
+            padded = rows.unionByName(self._overlap(rows, reach), allowMissingColumns=True)
+            aggregates = {name: replace(run, value=F.when(is_own, run.value)) for name, run in aggregates.items()}
+
+        # Hashing, or adaptive coalescing, could put the segments of a series back into one task.
+        long = padded.repartitionById(self._segment_count, SEGMENT).withColumns(columns(*keys, SEGMENT))
+        if reach:
+            long = long.where(is_own).drop("_borrowed")
+        if aggregates:
+            merged = {name: run.merge(F.col(name), F.col(f"_carry_{name}")) for name, run in aggregates.items()}
+            long = long.join(carries, piece == F.col("_piece")).withColumns(merged).drop(*carries.columns)
+        return replace(self, short=short, long=long, stored=False)
+
     @property
     def _segment_count(self) -> int:
-        wanted = math.ceil(SEGMENTS_PER_LIMIT * self.long_rows / max_group_rows(self.sparkSession))
-        return min(wanted, MAX_SEGMENTS)
+        return math.ceil(SEGMENTS_PER_LIMIT * self.long_rows / max_group_rows(self.sparkSession))
+
+    def _divide(self, df: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of ``df`` that belong to short series, and those that belong to long ones."""
+        is_long = F.xxhash64(*self.keys) == F.col("_digest")
+        return df.join(self.long_keys, is_long, "left_anti"), df.join(self.long_keys, is_long, "left_semi")
 
     def _segments(self) -> DataFrame:
         """The long rows with their segment, checkpointed so that every reader sees the same cuts."""
-        rows = self.long if self.stored else materialize(self.long)
+        rows = self.long if self.stored else self.long.checkpoint()
         if SEGMENT in rows.columns:
             return rows
         ranges = rows.repartitionByRange(self._segment_count, *self.keys, *self.order)
-        return materialize(ranges.withColumn(SEGMENT, F.spark_partition_id()))
-
-    def _one_task_each(self, segments: DataFrame) -> DataFrame:
-        """Hashing, or adaptive coalescing, could put the segments of a series back into one task."""
-        return segments.repartitionById(self._segment_count, SEGMENT)
+        return ranges.withColumn(SEGMENT, F.spark_partition_id()).checkpoint()
 
     def _overlap(self, rows: DataFrame, reach: int) -> DataFrame:
         """Copies of the ``reach`` rows before each segment, even if they lie several segments back."""
-        fields = [column for column in rows.columns if column != SEGMENT]
-        series = window(self.keys, self.order)
-        tails = last_rows(rows, reach, (*self.keys, SEGMENT), self.order).coalesce(1)
-        before = f"OVER ({series} ROWS BETWEEN {reach} PRECEDING AND 1 PRECEDING)"
+        newest_first = Window.partitionBy(*self.keys, SEGMENT).orderBy(*map(F.desc, self.order))
+        series = Window.partitionBy(*self.keys).orderBy(*self.order)
+        before = F.collect_list(F.struct(*rows.drop(SEGMENT).columns)).over(series.rowsBetween(-reach, -1))
         return (
-            tails.selectExpr(
-                SEGMENT,
-                f"lag({SEGMENT}) OVER ({series}) AS _previous",
-                f"collect_list(struct({', '.join(map(quoted, fields))})) {before} AS _before",
-            )
-            .where(f"_previous != {SEGMENT}")
-            .selectExpr(SEGMENT, "inline(_before)", "true AS _borrowed")
+            rows.withColumn("_age", F.row_number().over(newest_first))
+            .where(F.col("_age") <= reach)
+            .select(SEGMENT, F.lag(SEGMENT).over(series).alias("_previous"), before.alias("_before"))
+            .where(F.col("_previous") != F.col(SEGMENT))
+            .select(SEGMENT, F.inline("_before"), F.lit(True).alias("_borrowed"))
         )
 
 
@@ -300,6 +313,7 @@ def per_home(operator: Callable[..., Series]) -> Callable[..., Rows]:
     return call
 
 
-def as_frame(data: Rows) -> DataFrame:
-    """The rows of either type."""
-    return data.rows if isinstance(data, Series) else data
+@per_home
+def order_series(series: Series, name: str = "seq") -> Series:
+    """Add each row's position in its home, from 1."""
+    return series.running(**{name: Running("sum", F.lit(1))})

@@ -10,7 +10,6 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import urlparse
 
-import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,21 +18,15 @@ MAX_GROUP_ROWS = "spark.meterlab.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 250_000
 MAX_BROADCAST_ROWS = 100_000
 
-# Copies of one row that a single task writes before the rest is handed to other tasks.
-COPIES_PER_TASK = 256
-
-
-def build_session(app_name: str = "meterlab", options: dict[str, str] | None = None) -> SparkSession:
-    """Start a session with the library's defaults; the master and cluster size come from ``spark-submit``."""
-    defaults = {
-        "spark.ui.enabled": "false",
-        "spark.sql.session.timeZone": "UTC",
-        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-        # A job generates several hundred classes, and reuses many of them from step to step.
-        "spark.sql.codegen.cache.maxEntries": "2000",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-    }
-    return SparkSession.builder.appName(app_name).config(map=defaults | (options or {})).getOrCreate()
+# What the command line sets; the master and the cluster's size come from spark-submit.
+SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job generates several hundred classes, and reuses many of them from step to step.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -53,7 +46,7 @@ def task_count(spark: SparkSession, waves: int = 1) -> int:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """This application's folder under ``spark.checkpoint.dir``.
+    """Point ``checkpoint()`` at ``spark.checkpoint.dir``, and return this application's folder there.
 
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
@@ -77,23 +70,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{ensure_checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared folder, where it survives the loss of any executor."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint()
-
-
-def collect_summary(df: DataFrame, max_rows: int) -> pa.Table:
-    """Collect a summary whose size is bounded by design, and fail if it has more than ``max_rows`` rows."""
-    table = df.limit(max_rows + 1).toArrow()
-    if table.num_rows > max_rows:
-        raise ValueError(f"Expected a summary of at most {max_rows} rows.")
-    return table
-
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Checkpoint the narrow side of a join, and mark it for broadcast only if its row count allows.
 
-def lookup_table(df: DataFrame) -> DataFrame:
-    """Checkpoint the small side of a join, and mark it for broadcast only if its row count allows."""
-    stored = materialize(df)
+    A larger one is joined by a shuffle, whose hot partitions adaptive execution can split.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    stored = df.checkpoint()
     return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
 
 
@@ -113,22 +96,5 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores)
 
 
-def replicate(df: DataFrame, copies: str, name: str, at_most: int | None = None) -> DataFrame:
-    """Repeat each row ``copies`` times, numbered from 0 in the column ``name``.
-
-    This is how a model reaches every block of a split home. Unless ``at_most`` says that they are few,
-    the copies are made in two steps with a shuffle between them, so no task writes all copies of a row.
-    """
-    if at_most is not None and at_most <= COPIES_PER_TASK:
-        return df.selectExpr("*", f"explode(sequence(0L, bigint({copies}) - 1)) AS {name}")
-    starts = df.selectExpr("*", f"explode(sequence(0L, bigint({copies}) - 1, {COPIES_PER_TASK}L)) AS _first_copy")
-    last_copy = f"least(_first_copy + {COPIES_PER_TASK}, bigint({copies})) - 1"
-    return (
-        starts.repartition(task_count(df.sparkSession))
-        .selectExpr("*", f"explode(sequence(_first_copy, {last_copy})) AS {name}")
-        .drop("_first_copy")
-    )
-
-
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")

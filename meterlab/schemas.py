@@ -22,16 +22,25 @@ TEXT_FIELDS = ", ".join(f"{column} STRING" for column in TEXT_COLUMNS)
 TREE_NODES = "ARRAY<STRUCT<feature INT, threshold DOUBLE, left INT, right INT, value DOUBLE, gain DOUBLE>>"
 FOREST_SETTING = "n_trees INT, max_depth INT, min_split INT, min_leaf INT, max_features STRING, max_samples DOUBLE"
 
+RAW_READINGS = f"row_id BIGINT, {TEXT_FIELDS}"
+METER_READINGS = (
+    "row_id BIGINT, home_id STRING, ts TIMESTAMP_NTZ, "
+    "reading DOUBLE, temperature DOUBLE, humidity DOUBLE, status STRING"
+)
+FEED_RESPONSES = "response_id BIGINT, feed_url STRING, fetched_at TIMESTAMP_NTZ, http_status INT, body STRING"
+HOME_REGIONS = "home_id STRING, region STRING"
+HOME_REQUESTS = "home_id STRING, list_name STRING"
+FOREST_SETTINGS = f"home_id STRING, {FOREST_SETTING}"
+DEPLOYED_LINEAR = "home_id STRING, features ARRAY<STRING>, coefficients ARRAY<DOUBLE>, intercept DOUBLE"
+DEPLOYED_TREES = f"home_id STRING, tree INT, features ARRAY<STRING>, nodes {TREE_NODES}"
+
 TABLES = {
-    "raw_readings": f"row_id BIGINT, {TEXT_FIELDS}",
-    "meter_readings": (
-        "row_id BIGINT, home_id STRING, ts TIMESTAMP_NTZ, "
-        "reading DOUBLE, temperature DOUBLE, humidity DOUBLE, status STRING"
-    ),
-    "feed_responses": "response_id BIGINT, feed_url STRING, fetched_at TIMESTAMP_NTZ, http_status INT, body STRING",
-    "home_regions": "home_id STRING, region STRING",
-    "home_requests": "home_id STRING, list_name STRING",
-    "forest_settings": f"home_id STRING, {FOREST_SETTING}",
-    "deployed_linear": "home_id STRING, features ARRAY<STRING>, coefficients ARRAY<DOUBLE>, intercept DOUBLE",
-    "deployed_trees": f"home_id STRING, tree INT, features ARRAY<STRING>, nodes {TREE_NODES}",
+    "raw_readings": RAW_READINGS,
+    "meter_readings": METER_READINGS,
+    "feed_responses": FEED_RESPONSES,
+    "home_regions": HOME_REGIONS,
+    "home_requests": HOME_REQUESTS,
+    "forest_settings": FOREST_SETTINGS,
+    "deployed_linear": DEPLOYED_LINEAR,
+    "deployed_trees": DEPLOYED_TREES,
 }

@@ -9,17 +9,16 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from meterlab.frames import columns_ddl, derive
-
-# A keyed table is rewritten in one piece once it has this many parts, which keeps reads short.
-MAX_PARTS = 32
-PART_NAME = re.compile(r"(?P<version>\d+)-(?P<kind>full|delta)-\w+")
+# So many neighbouring parts of one size become one. A row is thus rewritten only a logarithmic number of times.
+MERGED_PARTS = 8
+PART_NAME = re.compile(r"(?P<version>\d+)-(?:(?P<full>full)|delta|since(?P<since>\d+))-[0-9a-f]+(?:-(?P<batch>.+))?")
 
 # With these, any text survives a round trip: padding, quotes, line breaks, and empty as against null.
 CSV = {"header": "true", "escape": '"', "lineSep": "\n"}
@@ -32,9 +31,12 @@ READ_OPTIONS = {"parquet": {}, "csv": CSV | {"multiLine": "true", "nullValue": "
 
 
 class Part(NamedTuple):
+    """A subfolder that holds the versions from ``since`` to ``version``, and the stream batch that wrote it."""
+
     version: int
-    is_full: bool
+    since: int
     path: str
+    batch: str | None
 
 
 @dataclass(frozen=True)
@@ -59,7 +61,7 @@ class Store:
     @classmethod
     def like(cls, df: DataFrame, path: str, key: Sequence[str] = (), format: str = "parquet") -> Store:
         """The table at ``path`` with the columns of ``df``."""
-        return cls(df.sparkSession, path, columns_ddl(df), key, format)
+        return cls(df.sparkSession, path, df.schema.toNullable().toDDL(), key, format)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Store:
@@ -71,65 +73,91 @@ class Store:
         key = latest.schema["_version"].metadata["key"] if "_version" in latest.columns else ()
         return cls.like(latest.drop("_version"), path, key)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those from just before version ``before``. A new table is empty."""
-        paths = [part.path for part in self.parts(before)]
-        schema = f"{self.schema}, _version BIGINT" if self.key else self.schema
-        rows = self.spark.read.format(self.format).options(**READ_OPTIONS[self.format]).schema(schema).load(paths)
-        if self.key and len(paths) > 1:
-            newest = f"max(_version) OVER (PARTITION BY {', '.join(self.key)})"
-            rows = derive(rows, _newest=newest).where("_version = _newest")
-        return rows.drop("_version", "_newest")
+    def read(self, before: str | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows or, if the stream batch ``before`` has been written, those from just before it.
+
+        With ``matching``, a cheap table of some of the columns, only rows that agree with one of its rows are
+        kept. Its ranges of values reach the scan, which skips the files and row groups outside them.
+        A new table is empty.
+        """
+        parts = self.parts(before)
+        rows = self._load(parts)
+        if matching is None or not parts:
+            return rows
+        names = matching.columns
+        ranges = matching.agg(*(F.array(F.min(name), F.max(name)).cast("array<string>") for name in names)).first()
+        for field, ends in zip(matching.schema, ranges):
+            rows = rows.where(F.col(field.name).between(*(F.lit(end).cast(field.dataType) for end in ends)))
+        return rows.join(matching.distinct(), names, "left_semi").select(rows.columns)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         self._write(rows, self.next_version(), "full")
 
-    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
+    def upsert(self, rows: DataFrame, batch: str | None = None) -> None:
         """Add ``rows`` in place of the stored rows with the same key; without a key, just add them.
 
-        A stream passes its batch number as ``version``, so that a repeated batch changes nothing.
+        A stream names its ``batch`` as ``<stream id>_<number>``, and only an exact repeat of that is skipped.
+        A second stream is refused: it would be one whose checkpoint was lost, about to deliver everything again.
         """
-        following = self.next_version()
-        version = following if version is None else version
-        if version < following:
+        if batch and (written := next((p.batch for p in self._listing() if p.batch and self._is_finished(p)), None)):
+            if written == batch:
+                return
+            if written.rpartition("_")[0] != batch.rpartition("_")[0]:
+                raise RuntimeError(f"Another stream has written {self.path}. Restore its checkpoint or start afresh.")
+        parts, span = self.parts(), 1
+        version = parts[0].version + 1 if parts else 0
+        while (version + 1) % (span * MERGED_PARTS) == 0:
+            span *= MERGED_PARTS
+        merged = [part for part in parts if part.version > version - span]
+        if not merged:
+            self._write(rows, version, "delta", batch)
             return
-        if self.key and len(self.parts()) >= MAX_PARTS:
-            kept = self.read().join(rows, list(self.key), "left_anti")
-            self._write(kept.unionByName(rows, allowMissingColumns=True), version, "full")
-        else:
-            self._write(rows, version, "delta")
+        kept = self._load(merged).join(rows, list(self.key), "left_anti") if self.key else self._load(merged)
+        self._write(kept.unionByName(rows, allowMissingColumns=True), version, f"since{merged[-1].since}", batch)
 
     def next_version(self) -> int:
         """The number of the next write; the first is 0."""
-        return next((part.version + 1 for part in self._finished()), 0)
-
-    def parts(self, before: int | None = None) -> list[Part]:
-        """The subfolders that make up the table, newest first. Older ones are history and can be archived."""
-        current = []
-        for part in self._finished():
-            if before is None or part.version < before:
+        return next((part.version + 1 for part in self._listing() if self._is_finished(part)), 0)
+
+    def parts(self, before: str | None = None) -> list[Part]:
+        """The subfolders that make up the table, newest first. The others are history and can be archived."""
+        listing, current = self._listing(), []
+        end = next((p.version for p in listing if before and p.batch == before and self._is_finished(p)), float("inf"))
+        for part in listing:
+            if part.version < end and self._is_finished(part):
                 current.append(part)
-                if part.is_full:
-                    break
+                end = part.since
         return current
 
-    def _finished(self) -> Iterator[Part]:
-        hadoop_path = self.spark._jvm.org.apache.hadoop.fs.Path
-        folder = hadoop_path(self.path)
+    def _listing(self) -> list[Part]:
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         files = folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
         names = [entry.getPath().getName() for entry in files.listStatus(folder)] if files.exists(folder) else []
-        for name in sorted(names, reverse=True):
-            match = PART_NAME.fullmatch(name)
-            if match and files.exists(hadoop_path(f"{self.path}/{name}/_SUCCESS")):
-                yield Part(int(match["version"]), match["kind"] == "full", f"{self.path}/{name}")
+        return [
+            Part(int(m["version"]), 0 if m["full"] else int(m["since"] or m[1]), f"{self.path}/{m[0]}", m["batch"])
+            for m in filter(None, map(PART_NAME.fullmatch, sorted(names, reverse=True)))
+        ]
+
+    def _is_finished(self, part: Part) -> bool:
+        marker = self.spark._jvm.org.apache.hadoop.fs.Path(f"{part.path}/_SUCCESS")
+        return marker.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(marker)
+
+    def _load(self, parts: list[Part]) -> DataFrame:
+        schema = f"{self.schema}, _version BIGINT" if self.key else self.schema
+        reader = self.spark.read.format(self.format).options(**READ_OPTIONS[self.format]).schema(schema)
+        rows = reader.load([part.path for part in parts])
+        if self.key and len(parts) > 1:
+            rows = rows.withColumn("_newest", F.max("_version").over(Window.partitionBy(*self.key)))
+            rows = rows.where(F.col("_version") == F.col("_newest"))
+        return rows.drop("_version", "_newest")
 
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
+    def _write(self, rows: DataFrame, version: int, kind: str, batch: str | None = None) -> None:
         if self.key:
-            rows = derive(rows, _version=f"{version}L").withMetadata("_version", {"key": list(self.key)})
+            rows = rows.select("*", F.lit(version).cast("long").alias("_version", metadata={"key": list(self.key)}))
         writer = rows.write.format(self.format).options(**WRITE_OPTIONS[self.format])
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.save(f"{self.path}/{version:010d}-{kind}-{uuid.uuid4().hex[:8]}")
+        writer.save(f"{self.path}/{version:010d}-{kind}-{uuid.uuid4().hex[:8]}" + (f"-{batch}" if batch else ""))
 
 
 def publish(df: DataFrame, path: str) -> DataFrame:
@@ -160,4 +188,4 @@ def save_models(models: DataFrame, path: str) -> DataFrame:
 
 def save_scalers(scalers: DataFrame, path: str) -> DataFrame:
     """Replace the stored scalers of exactly the homes in ``scalers``, and return the whole store."""
-    return save_models(scalers.selectExpr("home_id", "feature", "n_rows", "data_min", "data_max"), path)
+    return save_models(scalers.select("home_id", "feature", "n_rows", "data_min", "data_max"), path)

@@ -1,8 +1,9 @@
 import os
 
 import pytest
+from pyspark.sql import SparkSession
 
-from meterlab.runtime import MAX_GROUP_ROWS, build_session
+from meterlab.runtime import MAX_GROUP_ROWS, SESSION_DEFAULTS
 from tests.helpers import Definitions
 from tests.odd_tables import write_tables
 
@@ -10,20 +11,18 @@ from tests.odd_tables import write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """One session for all tests, tuned for many tiny jobs."""
-    session = build_session(
-        "meterlab tests",
-        {
-            "spark.master": "local[4]",
-            "spark.sql.shuffle.partitions": "4",
-            "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            # A zone with daylight saving shows up any step that depends on the session's zone.
-            "spark.sql.session.timeZone": "America/New_York",
-        },
-    )
+    settings = {
+        "spark.master": "local[4]",
+        "spark.sql.shuffle.partitions": "4",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        # A zone with daylight saving shows up any step that depends on the session's zone.
+        "spark.sql.session.timeZone": "America/New_York",
+    }
+    session = SparkSession.builder.appName("meterlab tests").config(map=SESSION_DEFAULTS | settings).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -31,6 +30,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.001 and sf0.01.", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from meterlab.queries import definitions
+from meterlab import catalog
 from meterlab.schemas import TABLES
 
 START = datetime(2023, 3, 6)
@@ -26,7 +26,7 @@ class Definitions:
             self.connection.read_parquet(str(Path(folder, f"{table}.parquet"))).create_view(table)
 
     def arrow(self, name):
-        return self.connection.sql(definitions.statement(name)).to_arrow_table()
+        return self.connection.sql(catalog.statement(name)).to_arrow_table()
 
     def __call__(self, name):
         return self.arrow(name).to_pandas()

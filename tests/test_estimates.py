@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pandas as pd
 
-from meterlab.queries import fleet
+from meterlab.jobs import fleet
 from tests.helpers import pandas_of
 
 

@@ -1,14 +1,27 @@
 """Feed responses, the connector and the feed jobs. Bodies, addresses and credentials are made up for the tests."""
 
 import base64
+import io
 import json
+import urllib.error
+import urllib.request
 from datetime import datetime, timedelta
 
 import pytest
-
-from meterlab.jobs.feeds import fetch_snapshot, ingest_responses, merge_responses, refresh_profile
-from meterlab.sources.connector import Credentials, read_feed
-from meterlab.sources.envelope import FeedError, feed_records, open_envelopes, read_envelope, read_response_files
+from pyspark.sql import functions as F
+
+from meterlab.jobs.feeds import fetch_snapshot, land_responses, merge_responses, refresh_profile
+from meterlab.sources.feeds import (
+    Credentials,
+    FeedError,
+    feed_records,
+    http_transport,
+    open_envelopes,
+    read_envelope,
+    read_feed,
+    read_response_files,
+    validated,
+)
 from tests.helpers import START, assert_same_rows, frame, stored
 
 VERDICTS = {
@@ -25,6 +38,8 @@ VERDICTS = {
     '{"data": []}, {"data": []}': "bad_json",
     '{"data": []}{"data": []}': "bad_json",
     '{"data": [{},]}': "bad_json",
+    '{"data": [{1: 2}]}': "bad_json",
+    '{"data": [1., -, +1]}': "bad_json",
     "{'data': []}": "bad_json",
     '{"data": [{"Reading": NaN}]}': "bad_json",
     '{"data": [{"Reading": 012}]}': "bad_json",
@@ -72,6 +87,18 @@ def test_values_keep_their_json_text(spark, strays):
     assert [row[1:] for row in others] == [(number, *[None] * 7) for number in range(1, len(strays) + 1)]
 
 
+def test_numbers_keep_their_text_at_any_depth_and_under_any_spelling_of_the_name(spark):
+    readings = {
+        '{"data": [{"Reading": {"Reading": 5}}]}': ['{"Reading":5}'],
+        '{"data": [{"Reading": [12345678.5, "2.50", -0.0]}]}': ['[12345678.5,"2.50",-0.0]'],
+        '{"data": [{"Re\\u0061ding": 12345678.5}]}': ["12345678.5"],
+        '{"a":1,"a":2,"data":["{\\"Reading\\":\\"7\\"}",1]}': [None, None],
+        '{"note": "' + "\\\\ 1, " * 100_000 + '", "data": [{"Reading": 1E+2}]}': ["1E+2"],
+    }
+    records = sorted(feed_records(open_envelopes(responses(spark, *readings))).collect())
+    assert [row.reading_raw for row in records] == sum(readings.values(), [])
+
+
 def test_files_are_read_in_path_order_and_a_bad_one_stops_the_job(spark, tmp_path):
     (tmp_path / "b.json").write_text(envelope(("B", "1:00", 3)))
     (tmp_path / "a.json").write_text(envelope(("A", "2:00", 1), ("A", "1:00", 2)).replace(",", ",\n"))
@@ -99,15 +126,23 @@ def test_the_connector_sends_configured_credentials_and_a_timeout(spark, monkeyp
         (f"https://{site}.invalid", header, "30") for site in "ab"
     ]
     assert "not-a-secret" not in repr(Credentials.configured(spark))
-    with pytest.raises(FeedError, match="bad_status"):
-        read_feed(spark, ["https://a.invalid"], transport=lambda *_: (401, '{"data": []}'))
+    with pytest.raises(FeedError, match="bad_status. Status 401: .*Key expired"):
+        read_feed(spark, ["https://a.invalid"], transport=lambda *_: (401, '{"data": [], "error": "Key expired"}'))
+
+
+def test_a_refused_request_keeps_the_servers_message(monkeypatch):
+    def refuse(request, timeout):
+        raise urllib.error.HTTPError(request.full_url, 503, "busy", {}, io.BytesIO(" Später, bitte\n".encode()))
+
+    monkeypatch.setattr(urllib.request, "urlopen", refuse)
+    assert http_transport({"feed_url": "https://a.invalid"}, {}, 1) == (503, " Später, bitte\n")
 
 
 def test_a_failing_feed_does_not_affect_the_others(spark, tmp_path):
     (tmp_path / "good.json").write_text(envelope(("A", "1:00", 1)))
     (tmp_path / "broken.json").write_text("<html>")
     urls = [(tmp_path / name).as_uri() for name in ("good.json", "broken.json", "missing.json")]
-    snapshot = fetch_snapshot(frame(spark, [(url,) for url in urls], "feed_url STRING"), f"{tmp_path}/out")
+    snapshot, _ = fetch_snapshot(frame(spark, [(url,) for url in urls], "feed_url STRING"), f"{tmp_path}/out")
     assert [(row.feed_url, row.home_raw) for row in snapshot.collect()] == [(urls[0], "A")]
     assert stored(tmp_path / "out/failed_feeds", "feed_url", "verdict") == [
         (urls[1], "bad_json"),
@@ -120,9 +155,9 @@ def test_ingesting_a_folder_again_adds_only_the_new_files(spark, tmp_path):
     inbox.mkdir()
     (inbox / "1.json").write_text(envelope(("A", "1:00", 1), ("A", "1:00", 1)))
     (inbox / "2.json").write_text("cut sho")
-    ingest_responses(read_response_files(spark, str(inbox)), str(output))
+    land_responses(validated(read_response_files(spark, str(inbox))), str(output))
     (inbox / "3.json").write_text(envelope(("A", "2:00", 2)))
-    landing = ingest_responses(read_response_files(spark, str(inbox)), str(output))
+    landing = land_responses(validated(read_response_files(spark, str(inbox))), str(output))
     assert sorted(row.reading_raw for row in landing.collect()) == ["1", "1", "2"]
     assert stored(output / "quarantine", "body", "verdict") == [("cut sho", "bad_json")]
 
@@ -137,7 +172,7 @@ def test_merging_keeps_the_latest_correction_in_any_order_of_loads(spark, tmp_pa
     )
     at_once = merge_responses(log, f"{tmp_path}/once")
     for number in (1, 0, 2, 0):
-        piecewise = merge_responses(log.where(f"response_id = {number}"), f"{tmp_path}/pieces")
+        piecewise = merge_responses(log.where(F.col("response_id") == number), f"{tmp_path}/pieces")
     assert_same_rows(piecewise, at_once)
     assert [
         (row.ts.hour, row.reading, row.first_fetched_at.day, row.last_fetched_at.day)

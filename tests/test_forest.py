@@ -9,14 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from meterlab.models.forest.fitting import fit_forest
-from meterlab.models.forest.importance import impurity_importance, permutation_importance, rank_features
-from meterlab.models.forest.large import BLOCKS_PER_LIMIT, block_draws
-from meterlab.models.forest.scoring import predict_forest
-from meterlab.models.forest.search import cross_validate, tune_forest
-from meterlab.models.forest.settings import SEARCH_SPACE, draw_settings, refine_grid
-from meterlab.models.forest.trees import Block, FeatureOrders, Links, Rule, TargetScale, bootstrap, scramble
-from meterlab.queries import forest
+from meterlab.jobs import forest
+from meterlab.models import large_forest
+from meterlab.models.forest import SEARCH_SPACE, cross_validate, draw_settings, fit_forest, refine_grid, tune_forest
+from meterlab.models.forest_scoring import impurity_importance, permutation_importance, predict_forest, rank_features
+from meterlab.models.groups import xxhash64
+from meterlab.models.trees import Block, Links, Rule, TargetScale, bootstrap, scramble, tried_features
 from meterlab.schemas import FOREST_SETTING
 from tests.helpers import assert_same_rows, errors, frame, pandas_of
 
@@ -57,10 +55,10 @@ def squared_error(y):
     return np.square(y - y.mean()).sum()
 
 
-def best_drop(values, y, min_leaf):
-    """The largest drop in squared error over all thresholds, or None if no threshold is allowed."""
-    sides = [values <= value for value in np.unique(values)]
-    allowed = [left for left in sides if min(left.sum(), (~left).sum()) >= min_leaf]
+def best_drop(values, y, rows, min_leaf):
+    """The largest drop in squared error over all thresholds for the drawn ``rows``, or None if none is allowed."""
+    sides, y = [values[rows] <= value for value in np.unique(values[rows])], y[rows]
+    allowed = [left for left in sides if min(len(set(rows[left])), len(set(rows[~left]))) >= min_leaf]
     return max((squared_error(y) - squared_error(y[left]) - squared_error(y[~left]) for left in allowed), default=None)
 
 
@@ -71,14 +69,14 @@ def check_tree(tree, x, y, counts):
     def check(place, rows, depth):
         node = tree.nodes[place]
         assert node.value == approx(y[rows].mean(), abs=1e-7)
-        may_split = depth < (tree.max_depth or 99) and len(rows) >= tree.min_split and np.ptp(y[rows]) > 0
+        may_split = depth < (tree.max_depth or 99) and len(set(rows)) >= tree.min_split and np.ptp(y[rows]) > 0
         if node.feature is None:
-            assert not may_split or all(best_drop(values, y[rows], tree.min_leaf) is None for values in x[rows].T)
-            leaves.append((depth, len(rows)))
+            assert not may_split or all(best_drop(values, y, rows, tree.min_leaf) is None for values in x.T)
+            leaves.append((depth, len(set(rows))))
             return
         left = x[rows, node.feature] <= node.threshold
         drop = squared_error(y[rows]) - squared_error(y[rows[left]]) - squared_error(y[rows[~left]])
-        assert may_split and drop == approx(best_drop(x[rows, node.feature], y[rows], tree.min_leaf), abs=1e-6)
+        assert may_split and drop == approx(best_drop(x[:, node.feature], y, rows, tree.min_leaf), abs=1e-6)
         assert node.threshold == (x[rows[left], node.feature].max() + x[rows[~left], node.feature].min()) / 2
         assert node.gain == approx(drop / tree.n_draws, abs=1e-6)
         check(node.left, rows[left], depth + 1)
@@ -87,7 +85,7 @@ def check_tree(tree, x, y, counts):
     check(0, np.repeat(np.arange(len(y)), counts), 0)
     depths, sizes = zip(*leaves)
     assert (tree.n_draws, tree.depth, tree.n_leaves, tree.smallest_leaf) == (
-        sum(sizes),
+        sum(counts),
         max(depths),
         len(sizes),
         min(sizes),
@@ -104,10 +102,8 @@ def test_a_split_is_the_best_among_the_features_that_its_node_tried():
     pending = [(root, np.repeat(np.arange(80), counts)) for root, counts in zip(links.roots, bootstrap(keys, 80, 80))]
     for place, rows in pending:
         if links.feature[place] >= 0:
-            order = FeatureOrders(5).tried(nodes["key"][[place]], 0, 5)[:, 0]
-            attempts = [
-                [best_drop(x[rows, feature], y[rows], 2) for feature in pair] for pair in itertools.batched(order, 2)
-            ]
+            tries = [tried_features(nodes["key"][[place]], skipped, 5, 2)[:, 0] for skipped in (0, 2, 3, 4)]
+            attempts = [[best_drop(x[:, feature], y, rows, 2) for feature in features] for features in tries]
             drops = next(found for attempt in attempts if (found := [drop for drop in attempt if drop is not None]))
             assert nodes["gain"][place] == approx(max(drops), rel=1e-5)
             left = x[rows, links.feature[place]] <= links.threshold[place]
@@ -116,19 +112,36 @@ def test_a_split_is_the_best_among_the_features_that_its_node_tried():
 
 def test_random_choices_are_uniform():
     keys = scramble(np.arange(20_000))
-    orders = FeatureOrders(24).tried(keys & -2, 0, 24)
+    orders = tried_features(keys & -2, 0, 24, 24)
     assert (np.sort(orders, axis=0) == np.arange(24)[:, None]).all()
     assert np.bincount(orders[:4].ravel()) / len(keys) == approx(4 / 24, rel=0.08)
     counts = bootstrap(keys, 50, 50)
     assert counts.mean(axis=0) == approx(1, abs=0.04) and (counts == 0).mean() == approx(0.98**50, abs=0.005)
 
 
+def test_every_subset_of_features_can_be_drawn():
+    subsets = (1 << tried_features(scramble(np.arange(200_000)), 0, 24, 4)).sum(axis=0)
+    assert len(set(subsets)) == 10_626
+
+
+def test_any_block_can_draw_its_own_part_of_a_bootstrap_sample():
+    keys, cuts = scramble(np.arange(3)), [0, 1, 4096, 9000, 15_001, 30_000]
+    whole = bootstrap(keys, 30_000, 21_000)
+    assert (whole.sum(axis=1) == 21_000).all() and (whole == 0).mean() == approx(np.exp(-0.7), abs=0.01)
+    assert (np.hstack([bootstrap(keys, 30_000, 21_000, *block) for block in itertools.pairwise(cuts)]) == whole).all()
+
+
+def test_tasks_and_plans_hash_alike(spark):
+    rows = spark.range(-3, 4).select("id", F.xxhash64(F.lit(2**62), "id")).collect()
+    assert xxhash64(2**62, np.array([row[0] for row in rows])).tolist() == [row[1] for row in rows]
+
+
 def test_forests_of_ordinary_homes(spark):
     homes = {"A": planted(90), "B": planted(41, 1), "flat": (planted(20)[0], 0.3 + 1e-13 * np.arange(20))}
     chosen = [("A", 4, None, 5, 2, "sqrt", None), ("B", 3, 2, 10, 4, "log2", 0.7), ("flat", 2, 9, 5, 2, "sqrt", 0.8)]
     settings = frame(spark, [*chosen, ("absent", *chosen[0][1:])], "forest_settings")
     fitted = fit_forest(samples(spark, **homes, unconfigured=planted(9)), NAMES, settings)
-    trees = fitted.withColumn("seed", F.expr("xxhash64(42L, home_id)")).collect()
+    trees = fitted.withColumn("seed", F.xxhash64(F.lit(42).cast("long"), "home_id")).collect()
     draws = {"A": 90, "B": 29, "flat": 16}
     assert sorted((t.home_id, t.tree, t.n_draws) for t in trees) == [
         (s[0], i, draws[s[0]]) for s in chosen for i in range(s[1])
@@ -137,41 +150,70 @@ def test_forests_of_ordinary_homes(spark):
         if tree.home_id == "flat":
             assert tree.n_leaves == 1
         else:
-            counts = bootstrap(scramble(np.array([tree.seed]), tree.tree), tree.n_train, tree.n_draws)[0]
+            counts = bootstrap(xxhash64(tree.seed, tree.tree), tree.n_train, tree.n_draws)[0]
             check_tree(tree, *homes[tree.home_id], counts)
 
 
-def test_forests_of_homes_too_large_for_a_task_are_exact_too(spark, split_above):
-    split_above(120)
+def tied(n):
+    """Two equal features, two that never split, and a target of few values, so that many splits score the same."""
+    x, y = planted(n, 4)
+    tenths = np.round(10 * x[:, 0])
+    return np.column_stack([tenths, tenths, x[:, 2], x[:, 3], x[:, 3]]), np.round(y / 2)
+
+
+def test_homes_too_large_for_a_task_get_the_same_trees(spark, split_above):
     homes = {
         "A": planted(260),
-        "stump": planted(300, 1),
-        "flat": (planted(130)[0], np.ones(130)),
+        "tied": tied(240),
+        "stump": planted(500, 1),
+        "flat": (planted(230)[0], np.ones(230)),
         "thin": planted(125, 2),
     }
-    chosen = [(home, 3, 1 if home == "stump" else 3, 10, 4, "sqrt", 0.7 if home == "thin" else None) for home in homes]
-    fitted = fit_forest(samples(spark, **homes), NAMES, frame(spark, chosen, "forest_settings"))
-    trees = fitted.withColumn("key", F.expr("xxhash64(xxhash64(42L, home_id), tree)")).collect()
-    assert sorted((tree.home_id, tree.tree) for tree in trees) == sorted(itertools.product(homes, range(3)))
-    size = 120 // BLOCKS_PER_LIMIT
+    depths, shares = {"stump": 1, "A": 3}, {"thin": 0.7}
+    chosen = [(home, 3, depths.get(home), 10, 4, "sqrt", shares.get(home)) for home in homes]
+    train, settings = samples(spark, **homes), frame(spark, chosen, "forest_settings")
+    whole = sorted(fit_forest(train, NAMES, settings).collect())
+    split_above(120)
+    fitted = fit_forest(train, NAMES, settings)
+    trees = sorted(fitted.withColumn("seed", F.xxhash64(F.lit(42).cast("long"), "home_id")).collect())
+    assert [tree[:-1] for tree in trees] == whole and len(trees) == 3 * len(homes)
     for tree in trees:
-        blocks = [
-            block_draws(tree.key, tree.n_train, tree.n_draws, size, block) for block in range(-(-tree.n_train // size))
-        ]
-        check_tree(tree, *homes[tree.home_id], np.concatenate(blocks))
+        check_tree(tree, *homes[tree.home_id], bootstrap(xxhash64(tree.seed, tree.tree), tree.n_train, tree.n_draws)[0])
+
+
+def test_homes_too_large_for_a_task_get_the_same_fold_scores(spark, split_above):
+    train = samples(spark, A=planted(300), tied=tied(300))
+    family = [(1, 4, None, 5), (2, 2, 1, 5), (3, 4, 4, 40), (4, 3, None, 500)]
+    candidates = frame(spark, [(home, *row, 2, "sqrt", None) for home in ("A", "tied") for row in family], CANDIDATES)
+    whole = cross_validate(train, NAMES, candidates).toArrow()
+    split_above(120)
+    assert_same_rows(cross_validate(train, NAMES, candidates), whole, tolerance=2e-10)
+
+
+def test_a_tree_in_pieces_predicts_and_explains_like_the_whole(spark, split_above, monkeypatch):
+    train, test = samples(spark, A=planted(200)), samples(spark, A=planted(30, 1))
+    settings = frame(spark, [("A", 2, None, 5, 2, "sqrt", None)], "forest_settings")
+    whole = fit_forest(train, NAMES, settings).checkpoint()
+    predictions = predict_forest(test, whole, NAMES).toArrow()
+    split_above(120)
+    monkeypatch.setattr(large_forest, "NODES_PER_ROW", 0.3)
+    pieces = fit_forest(train, NAMES, settings).checkpoint()
+    assert pieces.count() > 2 and pieces.agg(F.sum("n_leaves")).first() == whole.agg(F.sum("n_leaves")).first()
+    assert_same_rows(predict_forest(test, pieces, NAMES), predictions)
+    assert_same_rows(impurity_importance(pieces), impurity_importance(whole))
 
 
 def test_a_forest_does_not_depend_on_partitioning_or_other_homes(spark):
     settings = frame(spark, [(home, 30, None, 5, 2, "sqrt", 0.8) for home in "AB"], "forest_settings")
     alone = fit_forest(samples(spark, A=planted(60)), NAMES, settings)
     together = fit_forest(samples(spark, B=planted(70, 1), A=planted(60)).repartition(5), NAMES, settings)
-    assert_same_rows(together.where("home_id = 'A'"), alone, tolerance=0)
+    assert_same_rows(together.where(F.col("home_id") == "A"), alone, tolerance=0)
 
 
 def test_scoring_in_blocks_matches_a_walk_of_each_tree(spark, split_above):
     trees = fit_forest(
         samples(spark, A=planted(200)), NAMES, frame(spark, [("A", 20, None, 5, 2, "sqrt", None)], "forest_settings")
-    )
+    ).checkpoint()
     x, y = planted(70, 5)
     split_above(80)
     scored = pandas_of(predict_forest(samples(spark, A=(x[:, ::-1], y), B=(x, y)), trees, NAMES[::-1]), "row_id")
@@ -211,7 +253,7 @@ def test_cross_validation_never_learns_from_the_held_fold(spark, split_above):
 
 def test_tuning_finds_a_planted_setting(spark):
     space = dict(SEARCH_SPACE, n_trees=(50,), max_depth=(None,), min_split=(5,), min_leaf=(2, 40), max_samples=(None,))
-    trees = tune_forest(samples(spark, A=planted(90)), NAMES, space).collect()
+    trees = tune_forest(samples(spark, A=planted(90)), NAMES, space)[0].collect()
     assert {tree.min_leaf for tree in trees} == {2} and trees[0].max_samples in (0.7, 0.8)
     assert len(trees) == trees[0].n_trees
 
@@ -240,9 +282,8 @@ def test_permutation_importance_matches_shuffling_by_hand(spark, split_above, li
     trees = fit_forest(samples(spark, A=planted(100)), NAMES, settings).checkpoint()
     x, y = planted(25, 3)
     test, nodes = samples(spark, A=(x, y)), [tree.nodes for tree in trees.collect()]
-    orders = [
-        [row.row_id for row in test.orderBy(F.expr(f"xxhash64(42L, {repeat}, row_id)")).collect()] for repeat in (1, 2)
-    ]
+    draws = [F.xxhash64(F.lit(42).cast("long"), F.lit(repeat), "row_id") for repeat in (1, 2)]
+    orders = [[row.row_id for row in test.orderBy(draw).collect()] for draw in draws]
 
     def score(rows):
         return errors(y, [np.mean([walk(tree, row) for tree in nodes]) for row in rows]).r2

@@ -4,8 +4,8 @@ import numpy as np
 import pytest
 from pytest import approx
 
+from meterlab.jobs import forest
 from meterlab.models.information import mutual_information, nearest_distances
-from meterlab.queries import forest
 from tests.helpers import frame
 
 
@@ -50,8 +50,7 @@ def test_correlated_gaussians_have_their_known_information(spark):
     assert found == {"related": approx(-0.5 * np.log(1 - 0.8**2), abs=0.04), "unrelated": approx(0, abs=0.03)}
 
 
-@pytest.mark.parametrize("limit", [250_000, 250])
-def test_estimates_match_all_pairs_whether_or_not_the_home_is_split(spark, split_above, limit):
+def test_estimates_match_all_pairs_whether_or_not_the_home_is_split(spark, split_above):
     random = np.random.default_rng(2)
     y = random.normal(size=600)
     features = {
@@ -59,13 +58,24 @@ def test_estimates_match_all_pairs_whether_or_not_the_home_is_split(spark, split
         "flag": 1.0 * (y > 0.3),
         "constant": np.full(600, 7.0),
     }
-    split_above(limit)
     found = estimates(spark, y, **features)
+    split_above(500)
+    assert estimates(spark, y, **features) == approx(found, abs=1e-10)
     assert found["smooth"] == approx(all_pairs_estimate(features["smooth"], y, random), abs=1e-8)
     assert found["flag"] == approx(all_pairs_estimate(features["flag"], y, random), abs=1e-8)
     assert found["constant"] == approx(0, abs=1e-8)
 
 
+def test_splitting_a_home_changes_nothing_where_values_tie_or_are_huge(spark, split_above):
+    random = np.random.default_rng(4)
+    y = random.integers(0, 4, 300).astype(float)
+    features = {"tied": y // 2 + random.integers(0, 2, 300), "huge": 1e300 * (y + random.random(300))}
+    whole = estimates(spark, y, **features)
+    split_above(299)
+    assert estimates(spark, y, **features) == approx(whole, abs=1e-10)
+    assert whole["huge"] == approx(np.log(4), abs=0.15)
+
+
 def test_the_fleet_query_is_within_the_noise_of_tie_breaking(spark, data_dir, expected):
     homes = dict(list(expected("home_feature_table").query("split != 'small'").groupby("home_id")))
     found, random = forest.mutual_information(spark, data_dir).collect(), np.random.default_rng(3)

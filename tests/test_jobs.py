@@ -6,10 +6,10 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from meterlab.cli import COMMANDS, main
-from meterlab.jobs.forest import refit_forests
+from meterlab.cli import JOBS, main
+from meterlab.jobs.forest import forest_causal_metrics, refit_forests
 from meterlab.jobs.lstm import SequenceStores
-from meterlab.plans.cleaning import typed_records
+from meterlab.jobs.preparation import typed_records
 from meterlab.schemas import FEED_MEMBERS, TABLES
 from meterlab.sources.store import Store
 from tests.helpers import arrow_table, assert_same_rows, frame, raw_home, stored
@@ -93,6 +93,9 @@ def test_forest_job_writes_models_reports_and_importances(spark, tmp_path):
     assert stored(tmp_path / "skipped_homes", "home_id", "n_rows") == [("short", 30)]
     assert stored(tmp_path / "run_report", "rows_fetched", "rows_selected", "rows_cleaned") == [(230, 150, 150)]
     features = set(pd.concat(map(pd.read_csv, tmp_path.glob("importances/*/*.csv"))).feature)
+    tuning = stored(tmp_path / "tuning", "search_round", "is_best", "n_trees")
+    assert sum(row[0] == "random" for row in tuning) == 20 and sum(row[0] == "grid" for row in tuning) in (6, 12)
+    assert [row[0] for row in tuning if row[1]] == ["grid", "random"] and ("grid", True, n_trees) in tuning
     assert len(features) == 21 and {"region_Coast", "region_Hills", "past_diff_1"} < features
 
 
@@ -122,6 +125,41 @@ def test_sequence_job_keeps_other_homes_and_forecasts_from_the_store(spark, tmp_
     assert stored(tmp_path / "forecast", "home_id", "step") == [("A", 1), ("A", 2)]
 
 
+def test_a_network_is_never_used_with_the_scaler_of_an_unfinished_run(spark, tmp_path, monkeypatch):
+    both = write(tmp_path, "both", [*raw_home("A", 124), *raw_home("B", 124, first_id=200)])
+    run("lstm", both, tmp_path)
+    upsert = Store.upsert
+
+    def stop_before_the_networks(store, rows, batch=None):
+        if store.path.endswith("models"):
+            raise RuntimeError("stopped")
+        upsert(store, rows, batch)
+
+    monkeypatch.setattr(Store, "upsert", stop_before_the_networks)
+    with pytest.raises(RuntimeError, match="stopped"):
+        run("lstm", write(tmp_path, "again", raw_home("A", 130, seed=1)), tmp_path)
+    run("lstm-forecast", both, tmp_path, "--steps", 1)
+    assert stored(tmp_path / "forecast", "home_id") == [("B",)]
+
+
+def test_selection_stores_each_homes_best_model(spark, tmp_path):
+    records = [*raw_home("all", 150), *raw_home("linear only", 80, 1, 200), *raw_home("short", 73, 2, 300)]
+    typed_records(frame(spark, records, "raw_readings")).write.parquet(f"{tmp_path}/meter_readings.parquet")
+    settings = write(tmp_path, "forest_settings.parquet", [("all", 20, None, 5, 2, "sqrt", None)], "forest_settings")
+    run("select-models", tmp_path / "meter_readings.parquet", tmp_path, "--settings", settings)
+
+    metrics = {row[:2]: row for row in Store.open(spark, f"{tmp_path}/metrics").read().collect()}
+    sizes = {("all", kind): (100, 26) for kind in ("forest", "linear", "lstm")} | {("linear only", "linear"): (44, 12)}
+    assert {key: row[2:4] for key, row in metrics.items()} == sizes
+    alone = forest_causal_metrics(spark, str(tmp_path)).first()
+    assert metrics["all", "forest"][4:8] == pytest.approx((alone.mae, alone.rmse, alone.r2, alone.baseline_rmse))
+    winners = {min((key for key in metrics if key[0] == home), key=lambda key: metrics[key].rmse) for home, _ in sizes}
+    assert {key for key, row in metrics.items() if row.is_best} == winners
+    assert set(stored(tmp_path / "models", "home_id", "model")) == winners
+    assert len(stored(tmp_path / "predictions", "row_id")) == 3 * 26 + 12
+    assert stored(tmp_path / "skipped_homes", "home_id", "n_rows") == [("short", 73)]
+
+
 def test_conformed_and_quarantined_rows_add_up_and_can_be_streamed(spark, tmp_path):
     rows = [*raw_home("A", 3), (8, None, "1/1/23", "", "1", "", "", ""), (9, "A", "2024-14-03", "", "x", "", "", "")]
     run("conform", write(tmp_path, "raw", rows), tmp_path)
@@ -139,7 +177,7 @@ def test_any_query_can_be_published(spark, data_dir, expected, tmp_path):
 
 
 def test_every_job_explains_itself(capsys):
-    for handler, _, _ in COMMANDS:
+    for job in JOBS:
         with pytest.raises(SystemExit, match="0"):
-            main([handler.__name__.replace("_", "-"), "--help"])
+            main([job, "--help"])
         assert "--output" in capsys.readouterr().out

@@ -5,10 +5,11 @@ import pandas as pd
 import pytest
 from pytest import approx
 
+from meterlab.jobs import linear
+from meterlab.jobs.preparation import typed_records
 from meterlab.models.linear import fit_linear, predict_linear
 from meterlab.operators.features import LINEAR_FEATURES
-from meterlab.queries import linear
-from tests.helpers import errors, frame, pandas_of
+from tests.helpers import errors, frame, pandas_of, raw_home
 
 FEATURES = list(LINEAR_FEATURES)
 
@@ -134,3 +135,15 @@ def test_retraining_replaces_only_the_trained_homes(spark, data_dir, typed_homes
         else:
             assert (row.action, row.n_train) == ("kept", None)
             assert row.coefficients == list(deployed.coefficients[row.home_id])
+
+
+def test_a_model_kept_from_an_earlier_run_has_no_training_count(spark, tmp_path):
+    for home in "AB":
+        result = linear.retrain_linear(typed_records(frame(spark, raw_home(home, 74), "raw_readings")), str(tmp_path))
+    assert sorted(row[:3] for row in result.collect()) == [("A", "kept", None), ("B", "inserted", 40)]
+
+
+def test_a_fit_that_overflows_is_marked(spark):
+    rows = [(home, scale * (-1) ** x, x) for home, scale in (("huge", 1.7e308), ("plain", 1.0)) for x in range(9)]
+    models = fit_linear(frame(spark, rows, "home_id STRING, a DOUBLE, energy DOUBLE"), ["a"])
+    assert {row.home_id: row.overflowed for row in models.collect()} == {"huge": True, "plain": False}

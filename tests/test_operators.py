@@ -3,10 +3,10 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 from pytest import approx
 
 from meterlab import operators as op
-from meterlab.frames import derive
 from tests.helpers import by_home, frame, hourly
 
 GAPPY = {"A": [None, 1, None], "B": [None, None], "C": [None, 7]}
@@ -145,12 +145,13 @@ def test_scaling_is_per_home_and_a_constant_becomes_zero(spark):
 
 def test_metrics_and_their_rule_for_a_constant_target(spark):
     df = hourly(spark, "actual", A=[1, 2, 3], flat=[2, 2], exact=[2, 2])
-    metrics = op.regression_metrics(derive(df, predicted="actual + if(home_id = 'exact', 0, 1)"))
+    error = (F.col("home_id") != "exact").cast("int")
+    metrics = op.regression_metrics(df.withColumn("predicted", F.col("actual") + error))
     assert sorted(metrics.collect()) == [("A", 3, 1, 1, -0.5), ("exact", 2, 0, 0, 1), ("flat", 2, 1, 1, 0)]
 
 
 def test_report_numbers_rows_and_accumulates(spark):
-    df = derive(hourly(spark, "actual", A=[1, 2, 3]), predicted="2D")
+    df = hourly(spark, "actual", A=[1, 2, 3]).withColumn("predicted", F.lit(2.0))
     report = op.residuals(op.cumulative_comparison(op.actual_vs_predicted(op.Series.of(df)))).rows
     columns = report.select("sample_no", "residual", "cum_actual", "cum_predicted")
     assert sorted(columns.collect()) == [(0, -1, 1, 2), (1, 0, 3, 4), (2, 1, 6, 6)]
@@ -158,4 +159,12 @@ def test_report_numbers_rows_and_accumulates(spark):
 
 def test_an_empty_stage_counts_zero(spark):
     df = hourly(spark, A=[1, 2], B=[3])
-    assert sorted(op.quality_counts({"all": df, "none": df.limit(0)}).collect()) == [("all", 3, 2), ("none", 0, 0)]
+    stages = {"all": F.count("*"), "none": F.count_if(F.col("energy") < 0)}
+    assert sorted(op.quality_counts(df, stages).collect()) == [("all", 3, 2), ("none", 0, 0)]
+
+
+def test_the_number_of_categories_has_a_limit_that_can_be_raised(spark):
+    df = hourly(spark, A=[1], B=[1], C=[1])
+    assert op.observed_categories(df, "home_id", max_categories=3) == ["A", "B", "C"]
+    with pytest.raises(ValueError, match="more than 2"):
+        op.observed_categories(df, "home_id", max_categories=2)

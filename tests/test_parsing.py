@@ -7,9 +7,8 @@ from datetime import datetime
 
 import pytest
 
-from meterlab.functions.numbers import first_number, strict_number
-from meterlab.operators import conform, parse_timestamps
-from meterlab.operators.records import MONTHS
+from meterlab.operators import conform, first_number, parse_timestamps, strict_number
+from meterlab.operators.parsing import MONTHS
 from tests.helpers import frame
 
 FALLBACK = datetime(2024, 2, 1)

@@ -12,25 +12,14 @@ def test_scratch_paths_lie_under_the_configured_folder(spark):
     assert len(paths) == 2 and all(spark.conf.get("spark.checkpoint.dir") in path for path in paths)
 
 
-def test_a_cluster_must_name_its_ensure_checkpoint_dir():
+def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         runtime.ensure_checkpoint_dir(cluster)
 
 
-def test_a_summary_beyond_its_bound_is_refused(spark):
-    assert runtime.collect_summary(spark.range(3), 3).num_rows == 3
-    with pytest.raises(ValueError, match="at most 2"):
-        runtime.collect_summary(spark.range(3), 2)
-
-
 def test_a_lookup_is_broadcast_only_when_small(spark, monkeypatch, capsys):
     monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", 3)
     for rows, is_hinted in ((3, True), (4, False)):
-        runtime.lookup_table(spark.range(rows)).explain(extended=True)
+        runtime.broadcast_if_small(spark.range(rows)).explain(extended=True)
         assert ("broadcast" in capsys.readouterr().out) == is_hinted
-
-
-def test_copies_are_numbered_without_gaps(spark):
-    copies = runtime.replicate(spark.range(1, 600, 256), "id", "copy").collect()
-    assert sorted(copies) == [(count, copy) for count in (1, 257, 513) for copy in range(count)]

@@ -7,9 +7,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from meterlab.operators import exact_quantiles, fill_across_homes, meter_delta
-from meterlab.operators.series import Running, Series
-from meterlab.queries import meters
+from meterlab import runtime
+from meterlab.jobs import meters, preparation
+from meterlab.operators import Running, Series, exact_quantiles, fill_across_homes, meter_delta
 from tests.helpers import START, assert_same_rows, by_home, frame, hourly
 
 
@@ -33,18 +33,18 @@ def skewed(spark):
 
 def every_kind_of_window(df):
     runs = {
-        f"{function}_{backward}_{exclusive}": Running(function, "reading", backward, exclusive)
+        f"{function}_{backward}_{exclusive}": Running(function, F.col("reading"), backward, exclusive)
         for function in ("sum", "max", "last")
         for backward in (False, True)
         for exclusive in (False, True)
     }
-    series = Series.of(df).totals(size="count(*)", lowest="min(reading)").running(**runs)
+    series = Series.of(df).totals(size=F.count("*"), lowest=F.min("reading")).running(**runs)
     # The filter leaves some segments empty or with fewer rows than the look-back reaches.
-    thinned = series.where("row_id NOT BETWEEN 30 AND 130 OR row_id IN (60, 100)")
+    thinned = series.where(~F.col("row_id").between(30, 130) | F.col("row_id").isin(60, 100))
     return thinned.look_back(
         9,
-        far="lag(row_id, 9) OVER ({series})",
-        mean="avg(reading) OVER ({series} ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING)",
+        lambda home: {"far": F.lag("row_id", 9).over(home), "mean": F.avg("reading").over(home.rowsBetween(-4, -1))},
+        place=Running("sum", F.lit(1)),
     )
 
 
@@ -65,6 +65,18 @@ def test_no_task_gets_a_large_home_whole(skewed, split_above):
     assert max(row.n for row in shares.collect()) <= 50
 
 
+def test_any_number_of_oversized_homes_is_split_without_a_large_broadcast(spark, split_above, monkeypatch, capsys):
+    split_above(12)
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", 10)
+    series = Series.of(hourly(spark, **{f"h{number}": [1] * 20 for number in range(15)}))
+    result = series.totals(size=F.count("*")).running(so_far=Running("sum", F.col("energy"))).rows
+    result.explain(extended=True)
+    assert series.short.isEmpty() and "strategy=broadcast" not in capsys.readouterr().out
+    assert by_home(result, "so_far") == {f"h{number}": list(range(1, 21)) for number in range(15)}
+    shares = meter_delta(series, "energy").rows.groupBy("home_id", F.spark_partition_id())
+    assert max(row[2] for row in shares.agg(F.count("*"), F.sum("energy")).collect()) <= 12
+
+
 def test_fill_across_more_homes_than_fit_in_a_task(spark, split_above):
     split_above(8)
     df = hourly(spark, **{f"h{number:02}": [None, number if number in (13, 31) else None] for number in range(40)})
@@ -73,7 +85,7 @@ def test_fill_across_more_homes_than_fit_in_a_task(spark, split_above):
 
 
 def test_ordinary_homes_are_cleaned_and_featurised_in_one_shuffle(spark, data_dir, capsys):
-    meters.home_feature_table(spark, data_dir).explain()
+    preparation.home_feature_table(spark, data_dir).explain()
     plan = capsys.readouterr().out
     assert plan.count("Exchange") == 1
     assert "Python" not in plan and "Arrow" not in plan

@@ -2,6 +2,7 @@
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from meterlab.sources import store as stores
 from meterlab.sources.store import Store, publish, save_models, write_report
@@ -48,26 +49,48 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert rows(store.read()) == []
     store.upsert(frame(spark, [("a", 1)], SCHEMA))
     with pytest.raises(PySparkException):
-        store.upsert(spark.range(4).selectExpr("'a' AS home_id", "if(id = 3, raise_error('stopped'), 2D) AS value"))
+        value = F.when(F.col("id") == 3, F.raise_error("stopped")).otherwise(2.0)
+        store.upsert(spark.range(4).select(F.lit("a").alias("home_id"), value.alias("value")))
     assert rows(store.read()) == [("a", 1)]
     store.upsert(frame(spark, [("a", 3)], SCHEMA))
     assert rows(store.read()) == [("a", 3)]
 
 
-def test_a_repeated_version_is_written_once_and_history_stays_readable(spark, tmp_path):
+def test_a_repeated_batch_is_written_once_and_history_stays_readable(spark, tmp_path):
     store = Store(spark, str(tmp_path), SCHEMA)
     for version, key in ((0, "a"), (1, "b"), (1, "b")):
-        store.upsert(frame(spark, [(key, version)], SCHEMA), version)
+        store.upsert(frame(spark, [(key, version)], SCHEMA), f"stream_{version}")
     assert rows(store.read()) == [("a", 0), ("b", 1)]
-    assert rows(store.read(before=1)) == [("a", 0)]
+    assert rows(store.read(before="stream_1")) == [("a", 0)]
 
 
-def test_many_parts_are_rewritten_as_one(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stores, "MAX_PARTS", 2)
+def test_a_stream_can_follow_other_writes_but_not_another_stream(spark, tmp_path):
+    store = Store(spark, str(tmp_path), SCHEMA)
+    for key, batch in (("a", None), ("b", "first_0"), ("c", None), ("b", "first_0")):
+        store.upsert(frame(spark, [(key, 0)], SCHEMA), batch)
+    assert rows(store.read()) == [("a", 0), ("b", 0), ("c", 0)]
+    with pytest.raises(RuntimeError, match="Another stream"):
+        store.upsert(frame(spark, [("b", 0)], SCHEMA), "second_0")
+
+
+@pytest.mark.parametrize("key", [["home_id"], []])
+def test_recent_parts_are_merged_and_older_ones_left_alone(spark, tmp_path, monkeypatch, key):
+    monkeypatch.setattr(stores, "MERGED_PARTS", 2)
+    store, written = Store(spark, str(tmp_path), SCHEMA, key), [(home, place) for place, home in enumerate("abacbdd")]
+    for row in written:
+        store.upsert(frame(spark, [row], SCHEMA))
+    assert [(part.since, part.version) for part in store.parts()] == [(6, 6), (4, 5), (0, 3)]
+    assert rows(store.read()) == sorted(dict(written).items() if key else written)
+
+
+def test_a_read_of_some_keys_hands_their_range_to_the_scan(spark, tmp_path, capsys):
     store = Store(spark, str(tmp_path), SCHEMA, ["home_id"])
-    for version, key in enumerate("abac"):
-        store.upsert(frame(spark, [(key, version)], SCHEMA))
-    assert len(store.parts()) == 2 and rows(store.read()) == [("a", 2), ("b", 1), ("c", 3)]
+    for version, homes in enumerate(["abcd", "bz"]):
+        store.upsert(frame(spark, [(home, version) for home in homes], SCHEMA))
+    found = store.read(matching=frame(spark, [("b",), ("d",), ("d",)], "home_id STRING"))
+    found.explain("formatted")
+    assert "GreaterThanOrEqual(home_id,b), LessThanOrEqual(home_id,d)" in capsys.readouterr().out
+    assert rows(found) == [("b", 1), ("d", 0)]
 
 
 def test_a_report_survives_csv_exactly(spark, tmp_path):

@@ -6,24 +6,25 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from meterlab.queries.inputs import RUN_TIME
+from meterlab.jobs import streams
+from meterlab.jobs.feeds import deliveries, land_responses
+from meterlab.jobs.preparation import RUN_TIME
+from meterlab.schemas import FEED_RESPONSES
+from meterlab.sources.feeds import validated
 from meterlab.sources.store import Store
-from meterlab.sources.tables import read_table
-from meterlab.streaming import arrivals, summaries
-from meterlab.streaming.job import deliveries, read_inbox
-from tests.helpers import Definitions, assert_same_rows, stored
+from tests.helpers import START, Definitions, assert_same_rows, frame, stored
 
 
 def run_with_a_stop(table, build, output):
     """Feed a job two deliveries, stopping it after it has written the second but before Spark records that."""
     first, second = deliveries(table, table.columns[0], 2)
     first.write.parquet(f"{output}/inbox")
-    job = build(read_inbox(table.sparkSession, f"{output}/inbox", table.schema.toDDL()), str(output))
+    job = build(table.sparkSession.readStream.schema(table.schema).parquet(f"{output}/inbox"), str(output))
     job.catch_up()
     second.write.mode("append").parquet(f"{output}/inbox")
 
-    def write_and_stop(batch, number):
-        job.write_batch(batch, number)
+    def write_and_stop(batch, name):
+        job.write_batch(batch, name)
         raise RuntimeError("stopped")
 
     with pytest.raises(StreamingQueryException, match="stopped"):
@@ -34,43 +35,58 @@ def run_with_a_stop(table, build, output):
 @pytest.mark.parametrize(
     ("name", "build"),
     [
-        ("stream_daily_consumption", summaries.daily_consumption_job),
-        ("stream_home_state", summaries.home_state_job),
-        ("stream_stuck_meters", arrivals.stuck_meters_job),
+        ("stream_daily_consumption", streams.daily_consumption_job),
+        ("stream_home_state", streams.home_state_job),
+        ("stream_stuck_meters", streams.stuck_meters_job),
     ],
 )
 def test_a_repeated_batch_doubles_nothing(spark, odd_dir, tmp_path, name, build):
-    result = run_with_a_stop(read_table(spark, odd_dir, "meter_readings"), build, tmp_path)
-    assert_same_rows(result, Definitions(odd_dir).arrow(name))
+    result = run_with_a_stop(spark.read.parquet(f"{odd_dir}/meter_readings.parquet"), build, tmp_path)
+    wanted = Definitions(odd_dir).arrow(name)
+    assert_same_rows(result.select(wanted.column_names), wanted)
+    assert not (tmp_path / "checkpoint" / "state").exists()
 
 
 def test_a_stop_between_state_and_output_loses_nothing(spark, odd_dir, tmp_path, monkeypatch):
     upsert, failures = Store.upsert, [RuntimeError("stopped")]
 
-    def fail_once(store, rows, version=None):
-        if store.path.endswith("deltas") and version == 1 and failures:
+    def fail_once(store, rows, batch=None):
+        if store.path.endswith("deltas") and batch.endswith("_1") and failures:
             raise failures.pop()
-        upsert(store, rows, version)
+        upsert(store, rows, batch)
 
     monkeypatch.setattr(Store, "upsert", fail_once)
-    result = run_with_a_stop(read_table(spark, odd_dir, "meter_readings"), arrivals.meter_deltas_job, tmp_path)
+    readings = spark.read.parquet(f"{odd_dir}/meter_readings.parquet")
+    result = run_with_a_stop(readings, streams.meter_deltas_job, tmp_path)
     assert not failures
     assert_same_rows(result, Definitions(odd_dir).arrow("stream_meter_deltas"))
 
 
 def test_quality_counts_are_not_added_twice(spark, odd_dir, tmp_path):
     build = partial(
-        summaries.quality_monitor_job, regions=read_table(spark, odd_dir, "home_regions"), run_time=RUN_TIME
+        streams.quality_monitor_job, regions=spark.read.parquet(f"{odd_dir}/home_regions.parquet"), run_time=RUN_TIME
     )
-    result = run_with_a_stop(read_table(spark, odd_dir, "raw_readings"), build, tmp_path)
+    result = run_with_a_stop(spark.read.parquet(f"{odd_dir}/raw_readings.parquet"), build, tmp_path)
     assert_same_rows(result, Definitions(odd_dir).arrow("stream_quality_monitor"))
 
 
 def test_every_response_is_landed_or_quarantined_once(spark, odd_dir, tmp_path):
-    health = run_with_a_stop(read_table(spark, odd_dir, "feed_responses"), summaries.feed_ingest_job, tmp_path)
+    responses = spark.read.parquet(f"{odd_dir}/feed_responses.parquet")
+    health = run_with_a_stop(responses, streams.feed_health_job, tmp_path)
     verdicts, records = (Definitions(odd_dir)(name) for name in ("feed_validation", "feed_ingest_job"))
     assert stored(tmp_path / "landing", "response_id", "record_no") == sorted(
         zip(records.response_id, records.record_no)
     )
     assert stored(tmp_path / "quarantine", "response_id") == sorted(zip(verdicts.query("verdict != 'ok'").response_id))
     assert sum(row.n_responses for row in health.collect()) == len(verdicts)
+
+
+def test_a_stream_after_a_backfill_lands_everything_once_and_a_lost_checkpoint_is_refused(spark, tmp_path):
+    first, second = [(number, "https://site.invalid", START, 200, '{"data": [{"Reading": 1}]}') for number in (1, 2)]
+    land_responses(validated(frame(spark, [first], FEED_RESPONSES)), str(tmp_path))
+    frame(spark, [first, second], FEED_RESPONSES).write.parquet(f"{tmp_path}/inbox")
+    job = streams.feed_health_job(spark.readStream.schema(FEED_RESPONSES).parquet(f"{tmp_path}/inbox"), str(tmp_path))
+    job.catch_up()
+    with pytest.raises(StreamingQueryException, match="Another stream"):
+        dataclasses.replace(job, output=f"{tmp_path}/new-checkpoint").catch_up()
+    assert stored(tmp_path / "landing", "response_id") == [(1,), (2,)]

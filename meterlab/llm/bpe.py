@@ -47,21 +47,27 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     )
 
 
-def encode(docs: DataFrame, vocabulary: ByteVocabulary, packed: bool = False) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: ByteVocabulary, packed: bool = False, round_trip: bool = False) -> DataFrame:
     """Replace ``text`` by its ``token_ids`` and their number ``n_tokens``, without special tokens.
 
     The ids are an ``array<int>``, or with ``packed`` a binary of little-endian unsigned 32-bit integers,
     as training loaders read them. A null or empty text has no ids, malformed UTF-8 is read as U+FFFD, and a
     text of any length is encoded whole. Every row, repeated or not, gives one row, and an empty table none.
     Other columns pass through, nulls included, unless they have the name of a result.
+
+    ``round_trip`` adds a column of that name, which says whether the ids decode to the text again.
     """
 
     def compute(batch: pa.RecordBatch) -> list:
         id_lists = vocabulary.encode(batch["text"])
         ids, bounds = arrays.flat_lists(id_lists)
-        return [arrays.binary_array(ids.astype("<u4"), bounds) if packed else id_lists, np.diff(bounds)]
+        columns = [arrays.binary_array(ids.astype("<u4"), bounds) if packed else id_lists, np.diff(bounds)]
+        if round_trip:
+            columns.append(pc.equal(vocabulary.decode(id_lists), batch["text"].fill_null("").cast(pa.binary())))
+        return columns
 
     added = f"token_ids {'binary' if packed else 'array<int>'}, n_tokens bigint"
+    added += ", round_trip boolean" if round_trip else ""
     return annotate(docs, {"text": F.make_valid_utf8("text")}, added, compute, dropped=["text"])
 
 

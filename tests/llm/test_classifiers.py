@@ -35,7 +35,8 @@ def test_abuse_outside_the_fixed_lexicons_is_learned_from_some_labels(spark):
     texts = [f"{prose(seed, 80)} {abuse.get(seed % 10, str)()} {prose(-seed, 20)}" for seed in range(400)]
     docs = spark.createDataFrame([*enumerate(texts + ODD_TEXTS), (None, texts[0]), (0, texts[0])], DOCUMENTS)
     labels = [(seed, int(seed % 10 < 2)) for seed in range(200)] + [(None, 1), (5, None), (0, 1)]
-    model = toxicity.fit_toxicity(docs.withColumn("label", F.lit(1)), spark.createDataFrame(labels, "doc_id int, toxic int"))
+    labelled = spark.createDataFrame(labels, "doc_id int, toxic int")
+    model = toxicity.fit_toxicity(docs.withColumn("label", F.lit(1)), labelled)
 
     toxic = ["«grumzlandia»", f"{prose(1000, 50_000)} idiots", "what a moron"]
     clean = [*ODD_TEXTS, *ODD_TEXTS, prose(1001, 50_000), "the trashcan is scummy"]

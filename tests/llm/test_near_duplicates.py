@@ -44,7 +44,8 @@ def test_every_link_is_found_and_no_other(spark):
     long = prose(5, 30_000)
     docs = tangled_corpus() + list(enumerate(ODD_TEXTS + ODD_TEXTS + ["A", "a b", "A\tB", long, edited(long, 200, 6)]))
     docs += [(None, "a b"), (None, "only under no id"), (None, None), (50, "twice"), (50, "twice"), (50, "other")]
-    table = spark.createDataFrame(docs, DOCUMENTS).withColumns({name: F.lit(name) for name in ("kept", "digest", "row")})
+    clashing = {name: F.lit(name) for name in ("kept", "digest", "row")}
+    table = spark.createDataFrame(docs, DOCUMENTS).withColumns(clashing)
     found = near_duplicates.find_near_duplicates(table, Similarity(shingle_words=4))
     assert found.columns == ["doc_id", "text", "digest", "row", "n_shingles", "component_id", "kept"]
     assert Counter(map(tuple, found.drop("text", "digest", "row").collect())) == brute_force(docs, 4)

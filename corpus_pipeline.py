@@ -75,12 +75,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, tokenizer_d
     A null text has no ids. Every row gives one row, and other columns stay unless they have one of these names.
     """
     ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], bpe.RANKS_FILE)
-    vocabulary = bpe.ByteVocabulary.load(ranks)
-    texts = _set_aside(spread(docs).drop("token_ids", "n_tokens", "round_trip"))
-    texts = texts.withColumn("checksum", F.sha2(F.coalesce("text", F.lit("")), 256))
-    decoded = bpe.decode(bpe.encode(texts, vocabulary), vocabulary)
-    round_trip = F.sha2("decoded", 256) == F.col("checksum")
-    return decoded.select("other.*", "token_ids", "n_tokens", round_trip.alias("round_trip"))
+    return bpe.encode(spread(docs), bpe.ByteVocabulary.load(ranks), round_trip=True)
 
 
 STAGES = [

@@ -6,11 +6,18 @@ WITH intervals AS (
   SELECT *, hour_start + INTERVAL 1 HOUR AS hour_end
   FROM (SELECT home_id, unnest(generate_series(date_trunc('hour', min(ts)), max(ts), INTERVAL 1 HOUR)) AS hour_start
     FROM home_clean_energy GROUP BY home_id)
+), shares AS (
+  SELECT hours.home_id, hour_start, hour_end, ts, energy,
+    epoch_us(least(ts, hour_end)) - epoch_us(greatest(since, hour_start)) AS inside,
+    epoch_us(ts) - epoch_us(since) AS length
+  FROM hours JOIN intervals ON hours.home_id = intervals.home_id AND ts >= hour_start AND since < hour_end
+), sums AS (
+  SELECT home_id, hour_start, hour_end, count(*) FILTER (ts < hour_end) AS n_readings,
+    sum(energy * if(length = 0, 1, inside / length)) AS energy
+  FROM shares GROUP BY ALL
+), weather AS (
+  SELECT home_id, ts, arg_max(temperature, row_id) AS temperature, arg_max(humidity, row_id) AS humidity
+  FROM home_clean_energy GROUP BY ALL
 )
-SELECT hours.home_id, hour_start, count(*) FILTER (ts < hour_end) AS n_readings,
-  sum(energy * if(since = ts, 1,
-    (epoch_us(least(ts, hour_end)) - epoch_us(greatest(since, hour_start))) / (epoch_us(ts) - epoch_us(since)))) AS energy,
-  arg_max(temperature, (ts, row_id)) FILTER (ts < hour_end) AS temperature,
-  arg_max(humidity, (ts, row_id)) FILTER (ts < hour_end) AS humidity
-FROM hours JOIN intervals ON hours.home_id = intervals.home_id AND ts >= hour_start AND since < hour_end
-GROUP BY hours.home_id, hour_start
+SELECT sums.home_id, hour_start, n_readings, energy, temperature, humidity
+FROM sums ASOF JOIN weather ON sums.home_id = weather.home_id AND hour_end > ts

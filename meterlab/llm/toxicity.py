@@ -1,7 +1,8 @@
 """Scoring texts for toxicity by weak supervision (Ratner and others, 2016).
 
 1. Many cheap *voters* each flag a text or abstain: word lists, patterns, and word lists that are mined from
-   whatever labelled documents there are, which covers languages that the fixed lists do not.
+   whatever labelled documents there are, which covers languages that the fixed lists do not. Two more vote if
+   several listed words occur, or if they are dense.
 2. A generative label model learns, from the votes on all training documents, how accurate each voter is and
    which voters fire together, so that related voters do not count as independent evidence.
 3. A logistic regression is trained on the label model's posteriors, and scores every text.
@@ -20,7 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlab.llm import arrays
@@ -34,7 +35,7 @@ LEXICONS = {
     "contempt": "loser losers pathetic worthless clown clowns lowlife* deadbeat* jerk jerks creep freak coward*",
     "disgust": "disgusting repulsive revolting vile filthy ugly scum scumbag* trash garbage vermin parasite subhuman",
     "profanity": "fuck* motherf* shit shitty shithead* bullshit asshole* arsehole* bastard* bitch* dickhead* wanker*",
-    "sexual": "slut* whore* cunt* twat twats skank* pervert*",
+    "sexual": "slut* whore whores cunt* twat twats skank* pervert*",
     "violence": "kys lynch strangle slaughter behead exterminate",
 }
 # The shapes that abuse takes, as RE2 patterns.
@@ -47,6 +48,10 @@ PATTERNS = {
 }
 # Mined lexicons, by the least share of toxic documents that a term's occurrences can be trusted to have.
 MINED_TIERS = {"mined_strong": 0.8, "mined_medium": 0.6, "mined_weak": 0.4}
+# A given term is struck off if labelled texts show that at most this share of its occurrences can be toxic.
+HARMLESS_SHARE = 0.5
+# Listed words are dense if there is one among at most so many distinct words.
+DENSE_WORDS = 150
 
 STEM_LENGTHS = range(4, 10)
 # The label model reads one count per combination of votes and label, so this bounds what it collects.
@@ -74,7 +79,7 @@ class ToxicityModel:
     Attributes:
         lexicons: The terms of each lexicon voter, given or mined, and last ``any_lexicon``: all the given ones.
         patterns: The expression of each pattern voter.
-        label_model: What was learned about the voters, the lexicons first and then the patterns.
+        label_model: What was learned about the voters, in the order of the votes in ``weights``.
         weights: The log-odds that a term, or the vote ``@name``, adds to a text that has it.
         intercept: The log-odds of a text without any of them.
     """
@@ -112,19 +117,25 @@ def fit_toxicity(
         name: [entry[:-1][: STEM_LENGTHS[-1]] if entry.endswith("*") else f"{entry} " for entry in entries.split()]
         for name, entries in lexicons.items()
     }
-    listed = {"any_lexicon": [term for members in terms.values() for term in members]}
-
-    # New terms are needed only for the abuse that the given lexicons miss.
     labelled = texts.join(verdicts, "doc_id").groupBy("draw").agg(F.max("label").alias("toxic"))
-    unexplained = _with_signals(_examples(texts, labelled, max_examples), listed, {}).where(F.size("signals") == 0)
-    mined = _telling_terms(unexplained, max_terms)
+    given = sorted({term for members in terms.values() for term in members})
+    checked = _with_signals(_examples(texts, labelled, max_examples), {}, {}, given)
+
+    # An insult in one language can be an everyday word in another. New terms are needed for what the rest miss.
+    uses = checked.select("toxic", F.explode("signals").alias("term")).groupBy("term")
+    shares = uses.agg(_share_bound(F.sum("toxic"), F.count("*"), 1.96).alias("at_most")).collect()
+    harmless = {row.term for row in shares if row.at_most <= HARMLESS_SHARE}
+    terms = {name: [term for term in members if term not in harmless] for name, members in terms.items()}
+    listed = {"any_lexicon": [term for term in given if term not in harmless]}
+    is_explained = F.arrays_overlap("signals", F.lit(listed["any_lexicon"]).cast("array<string>"))
+    mined = _telling_terms(checked.where(~is_explained), max_terms)
     for name, least in MINED_TIERS.items():
         terms[name] = [term for term, share in mined.items() if share >= least]
         mined = {term: share for term, share in mined.items() if share < least}
-    if len(terms) + len(patterns) > MAX_VOTERS:
-        raise ValueError(f"There can be at most {MAX_VOTERS - len(MINED_TIERS)} lexicons and patterns.")
 
-    voters = [f"@{name}" for name in (*terms, *patterns)]
+    voters = _SignalFinder(terms, patterns, []).names
+    if len(voters) > MAX_VOTERS:
+        raise ValueError(f"There can be at most {MAX_VOTERS} voters, not {len(voters)}.")
     votes = F.array(*(F.array_contains("signals", voter) for voter in voters)).alias("votes")
     voted = _with_signals(texts, terms, patterns, dropped=["text"]).select("doc_id", "draw", votes)
     voted = checkpoint_and_release(voted.join(verdicts, "doc_id", "left").fillna({"label": -1}))
@@ -141,7 +152,7 @@ def fit_toxicity(
     )
     distinct_texts = voted.groupBy("draw", "votes").agg(F.max("label").alias("label"))
     examples = _examples(texts, distinct_texts, max_examples).join(posteriors, ["votes", "label"]).checkpoint()
-    features = list(_telling_terms(examples, max_terms))
+    features = sorted({*_telling_terms(examples, max_terms), *(term for members in terms.values() for term in members)})
     signalled = _with_signals(examples, terms | listed, patterns, features, dropped=["text"])
     weights, intercept = _fit_classifier(signalled, [*voters, "@any_lexicon"], features)
     return ToxicityModel(terms | listed, dict(patterns), label_model, weights, intercept)
@@ -176,13 +187,16 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:
     """Terms that mark the ``toxic`` examples, each with the lower Wilson bound of its toxic share.
 
     Every toxic example names its most telling term. Terms that merely keep such a term company, as all words
-    of a much-copied text do, are thus never chosen.
+    of a much-copied text do, are thus never chosen. A stem occurs once for each distinct word that has it.
     """
 
     def list_terms(batch: pa.RecordBatch) -> list:
         documents, codes, forms = _word_forms(batch["text"])
         terms = pa.concat_arrays(forms).dictionary_encode()
-        found = arrays.distinct((documents << 32 | terms.indices.to_numpy().reshape(len(forms), -1)[:, codes]).ravel())
+        numbers = terms.indices.to_numpy().reshape(len(forms), -1)[:, codes]
+        # The stems of a short word are the whole word again.
+        is_new = (numbers != numbers[0]) | (np.arange(len(forms)) == 0)[:, None]
+        found = np.sort((documents << 32 | numbers)[is_new])
         bounds = np.searchsorted(found, np.arange(len(batch) + 1) << 32)
         return [arrays.list_array(terms.dictionary.take(found & 0xFFFFFFFF), bounds)]
 
@@ -190,13 +204,10 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:
         listed = annotate(rows, {"text": F.make_valid_utf8("text")}, "terms array<string>", list_terms, ["text"])
         return listed.select("draw", "toxic", F.explode("terms").alias("term"))
 
-    n, toxic, z = F.col("n"), F.col("n_toxic"), 1.96
-    lower_bound = (toxic + z**2 / 2 - z * F.sqrt(toxic * (n - toxic) / n + z**2 / 4)) / (n + z**2)
     trusted = (
         occurrences(examples)
         .groupBy("term")
-        .agg(F.count("*").alias("n"), F.round(F.sum("toxic"), 6).alias("n_toxic"))
-        .select("term", lower_bound.alias("share"))
+        .agg(_share_bound(F.round(F.sum("toxic"), 6), F.count("*"), -1.96).alias("share"))
         .where(F.col("share") >= min(MINED_TIERS.values()))
     )
     named = (
@@ -212,6 +223,11 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:
     return {row.term: row.share for row in chosen.collect()}
 
 
+def _share_bound(toxic: Column, n: Column, z: float) -> Column:
+    """Wilson's bound on the share that gave ``toxic`` cases in ``n``: the upper one for a positive ``z``."""
+    return (toxic + z**2 / 2 + z * F.sqrt(toxic * (n - toxic) / n + z**2 / 4)) / (n + z**2)
+
+
 def _fit_classifier(examples: DataFrame, votes: list[str], terms: list[str]) -> tuple[dict[str, float], float]:
     """Logistic regression on soft labels: an example counts as toxic with weight ``toxic``, as clean with the rest."""
     weighted = (
@@ -308,26 +324,31 @@ class _SignalFinder:
     """Finds the votes and single terms of a batch of texts, as positions in ``names``."""
 
     def __init__(self, lexicons: Mapping[str, Sequence[str]], patterns: Mapping[str, str], terms: Sequence[str]):
-        self.names = [f"@{name}" for name in (*patterns, *lexicons)] + list(terms)
+        self.names = [f"@{name}" for name in ("several", "dense", *patterns, *lexicons)] + list(terms)
         self._patterns = list(patterns.values())
         signals_of_term: dict[str, list[int]] = {}
-        for signal, members in enumerate([*lexicons.values(), *([term] for term in terms)], len(patterns)):
+        for signal, members in enumerate([*lexicons.values(), *([term] for term in terms)], 2 + len(patterns)):
             for term in members:
                 signals_of_term.setdefault(term, []).append(signal)
+        # The terms of the lexicons come first.
+        self._n_listed = len({term for members in lexicons.values() for term in members})
         self._terms = pa.array(list(signals_of_term), pa.string())
         self._signals = pa.array(list(signals_of_term.values()), pa.list_(pa.int64()))
 
     def find(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The distinct signals of each text, and their bounds."""
-        found = []
-        for signal, pattern in enumerate(self._patterns):
-            matches = pc.match_substring_regex(texts, pattern).fill_null(False)
-            found.append(np.flatnonzero(matches.to_numpy(False)) << 32 | signal)
         documents, codes, forms = _word_forms(texts)
+        found, is_listed = [], np.zeros(len(codes), bool)
         for form in forms:
             known = pc.index_in(form, self._terms).fill_null(-1).to_numpy()[codes]
             signals, bounds = arrays.flat_lists(self._signals.take(known[known >= 0]))
             found.append(np.repeat(documents[known >= 0], np.diff(bounds)) << 32 | signals)
+            is_listed |= (known >= 0) & (known < self._n_listed)
+
+        n_listed, n_words = (np.bincount(some, minlength=len(texts)) for some in (documents[is_listed], documents))
+        votes = [n_listed > 1, DENSE_WORDS * n_listed > n_words]
+        votes += [pc.match_substring_regex(texts, each).fill_null(False).to_numpy(False) for each in self._patterns]
+        found += [np.flatnonzero(vote) << 32 | signal for signal, vote in enumerate(votes)]
         found = arrays.distinct(np.concatenate(found))
         return found & 0xFFFFFFFF, np.searchsorted(found, np.arange(len(texts) + 1) << 32)
 

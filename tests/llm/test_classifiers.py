@@ -29,9 +29,11 @@ def test_the_label_model_finds_accuracies_and_copied_voters_without_labels():
     assert model.parents[5] == 4 or model.parents[4] == 5
 
 
-def test_abuse_outside_the_fixed_lexicons_is_learned_from_some_labels(spark):
+def test_some_labels_extend_and_correct_the_fixed_lexicons(spark):
     generator, endings = random.Random(1), ["o", "as", "ón", "ita", "ero"]
     abuse = {0: lambda: f"Grumzl{generator.choice(endings)},", 1: lambda: generator.choice(["idiot", "SCUM!"])}
+    # In the invented language of these texts, "vile" is an everyday word.
+    abuse[5] = lambda: "vile"
     texts = [f"{prose(seed, 80)} {abuse.get(seed % 10, str)()} {prose(-seed, 20)}" for seed in range(400)]
     docs = spark.createDataFrame([*enumerate(texts + ODD_TEXTS), (None, texts[0]), (0, texts[0])], DOCUMENTS)
     labels = [(seed, int(seed % 10 < 2)) for seed in range(200)] + [(None, 1), (5, None), (0, 1)]
@@ -39,7 +41,7 @@ def test_abuse_outside_the_fixed_lexicons_is_learned_from_some_labels(spark):
     model = toxicity.fit_toxicity(docs.withColumn("label", F.lit(1)), labelled)
 
     toxic = ["«grumzlandia»", f"{prose(1000, 50_000)} idiots", "what a moron"]
-    clean = [*ODD_TEXTS, *ODD_TEXTS, prose(1001, 50_000), "the trashcan is scummy"]
+    clean = [*ODD_TEXTS, *ODD_TEXTS, prose(1001, 50_000), "the trashcan is scummy", "vile"]
     unseen = spark.createDataFrame([(None, text) for text in toxic + clean], DOCUMENTS).withColumn("score", F.lit("x"))
     rows = toxicity.score_toxicity(unseen, model).collect()
     assert [row.predicted for row in rows] == [1] * len(toxic) + [0] * len(clean)

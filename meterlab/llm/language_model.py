@@ -6,7 +6,7 @@ learned by expectation-maximisation, with each training document held out in tur
 from the corpus counts less its own.
 
 The counts grow with the corpus, so they are never gathered or broadcast. The corpus is tokenised once into
-shards. Each shard sends its distinct n-grams, as 64-bit hashes with its own counts, to the tasks that own
+shards. Each shard sends its distinct n-grams, as hashes with its own counts, to the tasks that own
 their hash ranges; these add them up and answer with the totals. A frequent word thus costs one entry per
 shard, not one per occurrence, and entries travel as compressed arrays rather than as rows.
 """

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructField, StructType
 
 from meterlab.llm import arrays
 
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 1 << 20
 # What a row weighs besides its text, so that a batch of empty texts is bounded too.
 ROW_BYTES = 64
 

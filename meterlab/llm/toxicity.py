@@ -54,6 +54,8 @@ HARMLESS_SHARE = 0.5
 DENSE_WORDS = 150
 
 STEM_LENGTHS = range(4, 10)
+# A text's terms take many times its own size, so they are listed for little text at a time.
+TERM_BATCH_BYTES = 1 << 18
 # The label model reads one count per combination of votes and label, so this bounds what it collects.
 MAX_VOTERS = 18
 # What the label model believes before it has seen data, and how many documents that belief is worth.
@@ -119,7 +121,7 @@ def fit_toxicity(
     }
     labelled = texts.join(verdicts, "doc_id").groupBy("draw").agg(F.max("label").alias("toxic"))
     given = sorted({term for members in terms.values() for term in members})
-    checked = _with_signals(_examples(texts, labelled, max_examples), {}, {}, given)
+    checked = _with_signals(_examples(texts, labelled, max_examples), {}, {}, given).checkpoint()
 
     # An insult in one language can be an everyday word in another. New terms are needed for what the rest miss.
     uses = checked.select("toxic", F.explode("signals").alias("term")).groupBy("term")
@@ -201,7 +203,8 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:
         return [arrays.list_array(terms.dictionary.take(found & 0xFFFFFFFF), bounds)]
 
     def occurrences(rows: DataFrame) -> DataFrame:
-        listed = annotate(rows, {"text": F.make_valid_utf8("text")}, "terms array<string>", list_terms, ["text"])
+        text = {"text": F.make_valid_utf8("text")}
+        listed = annotate(rows, text, "terms array<string>", list_terms, ["text"], TERM_BATCH_BYTES)
         return listed.select("draw", "toxic", F.explode("terms").alias("term"))
 
     trusted = (

@@ -42,7 +42,8 @@ def task_count(spark: SparkSession, waves: int = 1) -> int:
     """
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
     wanted = waves * spark.sparkContext.defaultParallelism
-    return max(wanted, min(configured, 4 * wanted) if _is_local(spark) else configured)
+    on_one_machine = spark.sparkContext.master.startswith("local")
+    return max(wanted, min(configured, 4 * wanted) if on_one_machine else configured)
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -57,7 +58,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         if current is None or urlparse(configured).path.strip("./") not in current:
             context.setCheckpointDir(configured)
     elif current is None:
-        if not _is_local(spark):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         own_folder = tempfile.mkdtemp(prefix="meterlab-")
         atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
@@ -94,7 +95,3 @@ def spread(scan: DataFrame) -> DataFrame:
     if scan.isStreaming or 2 * scan.rdd.getNumPartitions() > cores:
         return scan
     return scan.repartition(cores)
-
-
-def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")

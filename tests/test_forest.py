@@ -173,7 +173,7 @@ def test_homes_too_large_for_a_task_get_the_same_trees(spark, split_above):
     chosen = [(home, 3, depths.get(home), 10, 4, "sqrt", shares.get(home)) for home in homes]
     train, settings = samples(spark, **homes), frame(spark, chosen, "forest_settings")
     whole = sorted(fit_forest(train, NAMES, settings).collect())
-    split_above(120)
+    split_above(120 // large_forest.COMPACT_ROWS)
     fitted = fit_forest(train, NAMES, settings)
     trees = sorted(fitted.withColumn("seed", F.xxhash64(F.lit(42).cast("long"), "home_id")).collect())
     assert [tree[:-1] for tree in trees] == whole and len(trees) == 3 * len(homes)
@@ -186,7 +186,7 @@ def test_homes_too_large_for_a_task_get_the_same_fold_scores(spark, split_above)
     family = [(1, 4, None, 5), (2, 2, 1, 5), (3, 4, 4, 40), (4, 3, None, 500)]
     candidates = frame(spark, [(home, *row, 2, "sqrt", None) for home in ("A", "tied") for row in family], CANDIDATES)
     whole = cross_validate(train, NAMES, candidates).toArrow()
-    split_above(120)
+    split_above(120 // large_forest.COMPACT_ROWS)
     assert_same_rows(cross_validate(train, NAMES, candidates), whole, tolerance=2e-10)
 
 
@@ -195,8 +195,8 @@ def test_a_tree_in_pieces_predicts_and_explains_like_the_whole(spark, split_abov
     settings = frame(spark, [("A", 2, None, 5, 2, "sqrt", None)], "forest_settings")
     whole = fit_forest(train, NAMES, settings).checkpoint()
     predictions = predict_forest(test, whole, NAMES).toArrow()
-    split_above(120)
-    monkeypatch.setattr(large_forest, "NODES_PER_ROW", 0.3)
+    split_above(120 // large_forest.COMPACT_ROWS)
+    monkeypatch.setattr(large_forest, "NODES_PER_ROW", 1)
     pieces = fit_forest(train, NAMES, settings).checkpoint()
     assert pieces.count() > 2 and pieces.agg(F.sum("n_leaves")).first() == whole.agg(F.sum("n_leaves")).first()
     assert_same_rows(predict_forest(test, pieces, NAMES), predictions)
@@ -238,7 +238,7 @@ def test_sharing_trees_between_candidates_changes_no_score(spark):
 
 def test_cross_validation_never_learns_from_the_held_fold(spark, split_above):
     """Each fold has its own level, which no other fold reveals. The larger home takes the route of split homes."""
-    split_above(100)
+    split_above(100 // large_forest.COMPACT_ROWS)
     homes = {
         home: (planted(n)[0], np.repeat([0.0, 10, 0], n // 3) + planted(n)[1] / 50)
         for home, n in (("A", 60), ("B", 180))

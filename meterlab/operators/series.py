@@ -110,7 +110,7 @@ class Series:
         limit, digest = max_group_rows(df.sparkSession), F.xxhash64(*keys).alias("_digest")
         sizes, is_long = df.groupBy(digest).count(), F.col("count") > limit
         if among is not None:
-            sizes = sizes.join(among.select(digest), "_digest", "left_semi")
+            sizes = sizes.join(among.dropna(subset=list(keys)).select(digest), "_digest", "left_semi")
         all_rows, long_rows = sizes.agg(F.sum("count"), F.sum(F.when(is_long, F.col("count")))).first()
 
         series = cls(df, None, tuple(keys), tuple(order), is_small=(all_rows or 0) <= limit)

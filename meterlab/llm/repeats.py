@@ -9,8 +9,8 @@ dealt into groups of bounded size in such a way that equal windows always share
    cannot hold a repeat, and its text is never moved.
 2. The other pieces are grouped by anchor, with identical ones combined before the shuffle. A crowded group is
    divided by where in the window the anchor lies and by the text around it, until none is crowded.
-3. A task takes about a megabyte of whole groups at a time. It builds a transform for each of a few shards and
-   merges these by refining their interleave (Holt and McMillan, 2014). The round in which two neighbours
+3. A task takes some hundred kilobytes of whole groups at a time. It builds a transform for each of a few shards
+   and merges these by refining their interleave (Holt and McMillan, 2014). The round in which two neighbours
    part gives their common prefix (Egidi and Manzini, 2017), so the suffixes that are still together after
    ``min_bytes`` rounds are the occurrences of one window, of which the earliest stays.
 """
@@ -36,12 +36,14 @@ from meterlab.runtime import ensure_checkpoint_dir, spread, task_count
 DOCUMENT = ["doc", "variant"]
 # ``windows`` is a run of window starts in a document, packed as first << 32 | count.
 RUNS = "doc bigint, variant bigint, windows bigint"
+STRETCHES = "doc bigint, variant bigint, start bigint, text binary"
 PIECES = "doc bigint, variant bigint, start bigint, anchor_at int, piece binary"
 
-# Bytes that are hashed at a time; few enough for the arrays to stay in the processor's cache.
-SCAN_BYTES = 1 << 16
-MERGE_BYTES = 1 << 20
+# Bytes that are hashed, and merged, at a time; few enough for the arrays to stay in the processor's cache.
+SCAN_BYTES = 1 << 15
+MERGE_BYTES = 1 << 17
 SHARDS_PER_MERGE = 4
+PIECES_PER_TASK = 50_000
 # How many parts a crowded group's range of anchor positions is divided into at a time.
 FAN_OUT = 8
 
@@ -95,10 +97,13 @@ def find_repeats(
         .groupBy(DOCUMENT)
         .agg(F.collect_list("windows").alias("unshared"))
     )
-    shared = texts.join(unshared, DOCUMENT, "left").mapInArrow(functools.partial(_cut_pieces, min_bytes), PIECES)
+    shared = checkpoint_and_release(
+        texts.join(unshared, DOCUMENT, "left").mapInArrow(functools.partial(_shared_stretches, min_bytes), STRETCHES)
+    )
+    pieces = shared.mapInArrow(functools.partial(_cut_pieces, min_bytes), PIECES)
+    groups, n_pieces = _bounded_groups(pieces, min_bytes, max_group_pieces)
     earliest = checkpoint_and_release(
-        _bounded_groups(shared, min_bytes, max_group_pieces)
-        .repartition(task_count(spark), "group")
+        groups.repartition(max(task_count(spark), math.ceil(n_pieces / PIECES_PER_TASK)), "group")
         .sortWithinPartitions("group")
         .mapInArrow(functools.partial(_merge_groups, min_bytes), RUNS)
         .groupBy(DOCUMENT)
@@ -115,8 +120,8 @@ def find_repeats(
     return cut.select("row.*", "n_bytes", "n_removed", "spans", "kept")
 
 
-def _bounded_groups(pieces: DataFrame, window: int, max_pieces: int) -> DataFrame:
-    """The earliest copy of each distinct piece, with a ``group`` of at most ``max_pieces`` such pieces.
+def _bounded_groups(pieces: DataFrame, window: int, max_pieces: int) -> tuple[DataFrame, int]:
+    """The earliest copy of each distinct piece, with a ``group`` of at most ``max_pieces``, and their number.
 
     The windows whose anchor starts between their bytes ``low`` and ``high`` all contain ``low`` bytes before
     it and ``window - high`` bytes from it on. That text names their group, so narrowing the range divides a
@@ -125,7 +130,7 @@ def _bounded_groups(pieces: DataFrame, window: int, max_pieces: int) -> DataFram
     positions = width = window - _anchor_bytes(window) + 1
     anchor_at, band, first = F.col("anchor_at"), F.col("band"), F.col("first")
     last_window = F.length("piece") - window
-    settled = []
+    settled, n_pieces = [], 0
     while True:
         bands = F.sequence(F.floor((anchor_at - last_window) / width), F.floor(anchor_at / width))
         low, high = band * width, F.least((band + 1) * width, F.lit(positions)) - 1
@@ -141,9 +146,10 @@ def _bounded_groups(pieces: DataFrame, window: int, max_pieces: int) -> DataFram
             .agg(F.min(F.struct(*DOCUMENT, (F.col("start") + first).alias("start"))).alias("earliest"))
             .select("group", "piece", "anchor_at", "earliest.*")
         )
+        n_pieces = n_pieces or pieces.count()
         crowded = pieces.groupBy("group").count().where(F.col("count") > max_pieces).select("group").checkpoint()
         if width == 1 or crowded.isEmpty():
-            return functools.reduce(lambda so_far, part: so_far.unionByName(part), settled, pieces)
+            return functools.reduce(lambda so_far, part: so_far.unionByName(part), settled, pieces), n_pieces
         settled.append(pieces.join(crowded, "group", "left_anti"))
         pieces, width = pieces.join(crowded, "group", "left_semi"), math.ceil(width / FAN_OUT)
 
@@ -161,24 +167,31 @@ def _list_anchors(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa
             yield runs.append_column("anchor", anchors.view(np.int64))
 
 
+def _shared_stretches(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ``STRETCHES`` of text that hold a document's windows, but for its ``unshared`` ones."""
+    for batch in sized_batches(batches):
+        data, bounds = arrays.flat_bytes(batch["text"])
+        starts, ends = _other_windows(batch["unshared"], bounds, window)
+        rows, lengths = arrays.row_at(bounds, starts), ends - starts + window - 1
+        text = arrays.binary_array(data[arrays.ranges(starts, lengths)], arrays.bounds_of(lengths))
+        stretches = batch.select(DOCUMENT).take(rows).append_column("start", starts - bounds[rows])
+        yield stretches.append_column("text", text)
+
+
 def _cut_pieces(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The ``PIECES`` of each document, but for its ``unshared`` ones."""
+    """The ``PIECES`` of each stretch."""
     for batch in sized_batches(batches):
         data, bounds = arrays.flat_bytes(batch["text"])
-        for rows, starts, counts, anchor_at, _ in _pieces(data, bounds, window, _run_mask(batch["unshared"], bounds)):
-            lengths = counts + window - 1
+        for rows, starts, counts, anchor_at, _ in _pieces(data, bounds, window):
+            lengths, in_document = counts + window - 1, batch["start"].to_numpy()[rows] + starts - bounds[rows]
             text = arrays.binary_array(data[arrays.ranges(starts, lengths)], arrays.bounds_of(lengths))
-            columns = [*batch.select(DOCUMENT).take(rows).columns, starts - bounds[rows], np.int32(anchor_at), text]
+            columns = [*batch.select(DOCUMENT).take(rows).columns, in_document, np.int32(anchor_at), text]
             yield pa.record_batch(columns, [*DOCUMENT, "start", "anchor_at", "piece"])
 
 
-def _pieces(
-    data: np.ndarray, bounds: np.ndarray, window: int, skipped: np.ndarray | None = None
-) -> Iterator[tuple[np.ndarray, ...]]:
+def _pieces(data: np.ndarray, bounds: np.ndarray, window: int) -> Iterator[tuple[np.ndarray, ...]]:
     """The runs of windows with one anchor: their row, start and count, and the anchor's offset and hash."""
     wanted = _window_starts(bounds, window)
-    if skipped is not None:
-        wanted &= ~skipped
     anchor = _anchor_bytes(window)
     for origin in range(0, len(data), SCAN_BYTES):
         starts = np.flatnonzero(wanted[origin : origin + SCAN_BYTES])
@@ -194,7 +207,7 @@ def _pieces(
         for step in _doubling_steps(window - anchor + 1):
             smallest = np.minimum(smallest[:-step], smallest[step:])
         anchors = smallest[starts].astype(np.uint32)
-        first = np.flatnonzero(arrays.changes(anchors) | (np.diff(starts, prepend=0) > 1))
+        first = np.flatnonzero(arrays.changes(anchors))
         counts = np.diff(first, append=len(starts))
         starts, anchors = starts[first], anchors[first]
         yield arrays.row_at(bounds, origin + starts), origin + starts, counts, anchors - starts, hashes[anchors]
@@ -267,30 +280,30 @@ def merge_transforms(transforms: Sequence[np.ndarray], depth: int) -> tuple[np.n
     first = last[following]
     interleave = np.argsort(first, kind="stable")
     first = first[interleave]
-    common = np.append(np.where(arrays.changes(first) | (first == 0), 0, depth), 0).astype(np.min_scalar_type(depth))
+    common = np.where(arrays.changes(first) | (first == 0), 0, depth).astype(np.min_scalar_type(depth))
 
     # A block is a run of suffixes not yet told apart. Each round deals the rows out by the symbol before them,
     # which orders those longer suffixes by one symbol more. A row that is alone in its block will always go
-    # to the same target again, so it is dealt once and then left out.
+    # to the same target again, so every few rounds such rows are left out.
     sources, targets = np.arange(len(last)), np.flatnonzero(first)
     for known in range(1, depth):
         if not len(targets):
             break
-        rows = interleave[sources]
-        opens_block = common[sources] < depth
-        in_company = ~(opens_block & (common[1:][sources] < depth))
-        order = np.argsort(last[rows], kind="stable")[len(sources) - len(targets) :]
-        interleave[targets] = preceding[rows[order]]
-        parted = targets.compress(arrays.changes(np.cumsum(opens_block, dtype=np.int32)[order]))
-        common[parted] = np.minimum(common[parted], known)
-        sources, targets = sources.compress(in_company), targets.compress(in_company[order])
-    return interleave, common[:-1]
+        rows, opens_block = interleave.take(sources), common.take(sources) < depth
+        order = np.argsort(last.take(rows), kind="stable")[len(sources) - len(targets) :]
+        interleave[targets] = preceding.take(rows.take(order))
+        parts_here = arrays.changes(np.cumsum(opens_block, dtype=np.int32).take(order))
+        common[targets.compress(parts_here & (common.take(targets) == depth))] = known
+        if known % 4 == 0:
+            in_company = ~(opens_block & np.append(opens_block[1:], True))
+            sources, targets = sources.compress(in_company), targets.compress(in_company.take(order))
+    return interleave, common
 
 
 def _remove_later_windows(window: int, whole_characters: bool, batch: pa.RecordBatch) -> list:
     """Cut from each text what its windows cover, apart from its ``first_windows``."""
     data, bounds = arrays.flat_bytes(batch["text"])
-    starts, ends = _runs(_window_starts(bounds, window) & ~_run_mask(batch["first_windows"], bounds), bounds)
+    starts, ends = _other_windows(batch["first_windows"], bounds, window)
     starts, ends = arrays.merge_spans(starts, ends + window - 1, bounds)
     if whole_characters:
         continues = np.append(data & 0xC0 == 0x80, False)
@@ -307,11 +320,12 @@ def _window_starts(bounds: np.ndarray, window: int) -> np.ndarray:
     return _span_mask(bounds[:-1], np.maximum(bounds[1:] - window + 1, bounds[:-1]), bounds[-1])
 
 
-def _run_mask(runs: pa.Array, bounds: np.ndarray) -> np.ndarray:
-    """True where a window of each row's packed runs starts."""
+def _other_windows(runs: pa.Array, bounds: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the runs of windows that are not among each row's packed ``runs``."""
     packed, run_bounds = arrays.flat_lists(runs)
     packed = np.sort(packed + (bounds[arrays.rows_of(run_bounds)] << 32))
-    return _span_mask(packed >> 32, (packed >> 32) + (packed & 0xFFFFFFFF), bounds[-1])
+    listed = _span_mask(packed >> 32, (packed >> 32) + (packed & 0xFFFFFFFF), bounds[-1])
+    return _runs(_window_starts(bounds, window) & ~listed, bounds)
 
 
 def _span_mask(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:

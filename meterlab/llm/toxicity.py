@@ -1,8 +1,8 @@
 """Scoring texts for toxicity by weak supervision (Ratner and others, 2016).
 
 1. Many cheap *voters* each flag a text or abstain: word lists, patterns, and word lists that are mined from
-   whatever labelled documents there are, which covers languages that the fixed lists do not. Two more vote if
-   several listed words occur, or if they are dense.
+   whatever labelled documents there are, which covers languages that the fixed lists do not. A mined word can
+   also be innocent, so two more voters ask whether several occur, and whether they are dense.
 2. A generative label model learns, from the votes on all training documents, how accurate each voter is and
    which voters fire together, so that related voters do not count as independent evidence.
 3. A logistic regression is trained on the label model's posteriors, and scores every text.
@@ -50,7 +50,7 @@ PATTERNS = {
 MINED_TIERS = {"mined_strong": 0.8, "mined_medium": 0.6, "mined_weak": 0.4}
 # A given term is struck off if labelled texts show that at most this share of its occurrences can be toxic.
 HARMLESS_SHARE = 0.5
-# Listed words are dense if there is one among at most so many distinct words.
+# Mined words are dense if there is one among at most so many distinct words.
 DENSE_WORDS = 150
 
 STEM_LENGTHS = range(4, 10)
@@ -59,7 +59,7 @@ TERM_BATCH_BYTES = 1 << 18
 # The label model reads one count per combination of votes and label, so this bounds what it collects.
 MAX_VOTERS = 18
 # What the label model believes before it has seen data, and how many documents that belief is worth.
-PRIOR_ACCURACY, PRIOR_UNFLAGGED_TOXIC, PRIOR_DOCUMENTS = 0.85, 0.01, 2.0
+PRIOR_ACCURACY, PRIOR_UNFLAGGED_TOXIC, PRIOR_DOCUMENTS = 0.85, 0.01, 10.0
 EM_ROUNDS = 30
 # The classifier expects large log-odds of votes and small ones of single terms, so a rare term leans on its lexicon.
 VOTE_DEVIATION, TERM_DEVIATION = 8.0, 1.0
@@ -271,11 +271,13 @@ class LabelModel:
         n_voters = votes.shape[1]
         states = np.stack([~votes, votes], axis=2).reshape(len(votes), 2 * n_voters).astype(float)
         believed = np.where(votes.any(axis=1), 1 - (1 - PRIOR_ACCURACY) ** votes.sum(axis=1), PRIOR_UNFLAGGED_TOXIC)
-        self.posteriors = np.where(labels < 0, believed, labels)
+        self.posteriors = believed = np.where(labels < 0, believed, labels)
         voters, cast = np.arange(n_voters), votes.astype(int)
 
         for _ in range(EM_ROUNDS):
-            by_label = counts * np.stack([1 - self.posteriors, self.posteriors])
+            # A few unlabelled texts would confirm any verdict on them, so rare combinations stay near the belief.
+            anchored = (counts * self.posteriors + PRIOR_DOCUMENTS * believed) / (counts + PRIOR_DOCUMENTS)
+            by_label = counts * np.stack([1 - anchored, anchored])
             sizes = by_label.sum(axis=1) + PRIOR_DOCUMENTS
             flags = by_label @ votes + PRIOR_DOCUMENTS / n_voters * np.array([[1 - PRIOR_ACCURACY], [PRIOR_ACCURACY]])
             rates = flags / sizes[:, None]
@@ -333,23 +335,23 @@ class _SignalFinder:
         for signal, members in enumerate([*lexicons.values(), *([term] for term in terms)], 2 + len(patterns)):
             for term in members:
                 signals_of_term.setdefault(term, []).append(signal)
-        # The terms of the lexicons come first.
-        self._n_listed = len({term for members in lexicons.values() for term in members})
+        mined = {term for name in MINED_TIERS for term in lexicons.get(name, ())}
+        self._is_mined = np.array([term in mined for term in signals_of_term] + [False])
         self._terms = pa.array(list(signals_of_term), pa.string())
         self._signals = pa.array(list(signals_of_term.values()), pa.list_(pa.int64()))
 
     def find(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The distinct signals of each text, and their bounds."""
         documents, codes, forms = _word_forms(texts)
-        found, is_listed = [], np.zeros(len(codes), bool)
+        found, is_mined = [], np.zeros(len(codes), bool)
         for form in forms:
             known = pc.index_in(form, self._terms).fill_null(-1).to_numpy()[codes]
             signals, bounds = arrays.flat_lists(self._signals.take(known[known >= 0]))
             found.append(np.repeat(documents[known >= 0], np.diff(bounds)) << 32 | signals)
-            is_listed |= (known >= 0) & (known < self._n_listed)
+            is_mined |= self._is_mined[known]
 
-        n_listed, n_words = (np.bincount(some, minlength=len(texts)) for some in (documents[is_listed], documents))
-        votes = [n_listed > 1, DENSE_WORDS * n_listed > n_words]
+        n_mined, n_words = (np.bincount(some, minlength=len(texts)) for some in (documents[is_mined], documents))
+        votes = [n_mined > 1, DENSE_WORDS * n_mined > n_words]
         votes += [pc.match_substring_regex(texts, each).fill_null(False).to_numpy(False) for each in self._patterns]
         found += [np.flatnonzero(vote) << 32 | signal for signal, vote in enumerate(votes)]
         found = arrays.distinct(np.concatenate(found))

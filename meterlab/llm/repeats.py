@@ -11,8 +11,8 @@ dealt into groups of bounded size in such a way that equal windows always share
    divided by where in the window the anchor lies and by the text around it, until none is crowded.
 3. A task takes some hundred kilobytes of whole groups at a time. It builds a transform for each of a few shards
    and merges these by refining their interleave (Holt and McMillan, 2014). The round in which two neighbours
-   part gives their common prefix (Egidi and Manzini, 2017), so the suffixes that are still together after
-   ``min_bytes`` rounds are the occurrences of one window, of which the earliest stays.
+   part gives their common prefix (Egidi and Manzini, 2017). An interval of suffixes that have ``min_bytes`` in
+   common holds the occurrences of one window, of which the earliest stays.
 """
 
 from __future__ import annotations
@@ -277,26 +277,39 @@ def merge_transforms(transforms: Sequence[np.ndarray], depth: int) -> tuple[np.n
     preceding = np.empty_like(following)
     preceding[following] = np.arange(len(last))
 
-    first = last[following]
-    interleave = np.argsort(first, kind="stable")
-    first = first[interleave]
-    common = np.where(arrays.changes(first) | (first == 0), 0, depth).astype(np.min_scalar_type(depth))
-
-    # A block is a run of suffixes not yet told apart. Each round deals the rows out by the symbol before them,
-    # which orders those longer suffixes by one symbol more. A row that is alone in its block will always go
-    # to the same target again, so every few rounds such rows are left out.
-    sources, targets = np.arange(len(last)), np.flatnonzero(first)
-    for known in range(1, depth):
+    # Symbols are taken two at a time, which halves the rounds. A pair that runs over a string's start is 0.
+    first, second, before_last = last[following], last[following[following]], last[preceding]
+    leading = (first.astype(np.uint16) << 8 | second) * (first > 0)
+    trailing = (before_last.astype(np.uint16) << 8 | last) * ((last > 0) & (before_last > 0))
+    two_back = preceding[preceding]
+
+    interleave = np.argsort(leading, kind="stable")
+    first, second = np.divmod(leading[interleave], 256)
+    common = np.full(len(last), depth, np.min_scalar_type(depth + 1))
+    common[arrays.changes(second) | (second == 0)] = 1
+    common[arrays.changes(first) | (first == 0)] = 0
+
+    # A block is a run of suffixes not yet told apart. Each round deals the rows out by the pair before them,
+    # which orders those longer suffixes by two symbols more. A row that is alone in its block will always go
+    # to the same target again, so every other round such rows are left out.
+    take = functools.partial(np.take, mode="clip")
+    sources, targets = np.arange(len(last)), np.flatnonzero(second)
+    for known in range(2, depth, 2):
         if not len(targets):
             break
-        rows, opens_block = interleave.take(sources), common.take(sources) < depth
-        order = np.argsort(last.take(rows), kind="stable")[len(sources) - len(targets) :]
-        interleave[targets] = preceding.take(rows.take(order))
-        parts_here = arrays.changes(np.cumsum(opens_block, dtype=np.int32).take(order))
-        common[targets.compress(parts_here & (common.take(targets) == depth))] = known
+        rows, shared = take(interleave, sources), take(common, sources)
+        order = np.argsort(take(trailing, rows), kind="stable")[len(sources) - len(targets) :]
+        interleave[targets] = take(two_back, take(rows, order))
+
+        # Neighbours part if they come from different blocks, and one symbol later if those differ only in the last.
+        opens_block = shared < known
+        blocks = take(np.cumsum(opens_block, dtype=np.int32), order)
+        parted = np.flatnonzero(arrays.changes(blocks) & (take(common, targets) == depth))
+        coarser = arrays.bounds_of(shared.compress(opens_block) < known - 1)
+        common[targets[parted]] = known + (coarser[blocks[parted]] == coarser[blocks[parted - 1]])
         if known % 4 == 0:
             in_company = ~(opens_block & np.append(opens_block[1:], True))
-            sources, targets = sources.compress(in_company), targets.compress(in_company.take(order))
+            sources, targets = sources.compress(in_company), targets.compress(take(in_company, order))
     return interleave, common
 
 

@@ -28,6 +28,18 @@ from meterlab.runtime import spread
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 # The pre-tokeniser of GPT-2 style vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Letters and digits assigned after Unicode 16.0. tiktoken splits by that version, to which they are mere symbols.
+RECENT_CHARACTERS = (
+    "[\u0558\u058b-\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce-\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2\ua7f1\uab6c-\uab6d"
+    "\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7\U00010ed9-\U00010eee\U00011b0a"
+    "\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f\U00012475-\U0001247f\U00012550-\U00012686"
+    "\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda"
+    "\U00018d09-\U00018d20\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2\U0001b123-\U0001b128"
+    "\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81\U0001df90-\U0001df96\U0001dfcd-\U0001dfff"
+    "\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2\U0001e6e4-\U0001e6e5\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4"
+    "\U0001e6fe-\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479"
+    "\U0003d000-\U0003fc3f]"
+)
 
 NO_RANK = np.iinfo(np.int32).max
 # A matrix needs as many rounds as it is wide, so longer rows go through a heap, with the same result.
@@ -109,7 +121,9 @@ class ByteVocabulary:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of ids of each text."""
-        matches = [self._pattern.findall(text or "") for text in texts.to_pylist()]
+        texts = texts.cast(pa.large_string()).fill_null("")
+        has_recent = pc.match_substring_regex(texts, RECENT_CHARACTERS).to_pylist()
+        matches = list(map(self._split, texts.to_pylist(), has_recent))
         text_bounds = arrays.bounds_of(np.fromiter(map(len, matches), np.int64))
         pieces = pa.array(list(itertools.chain.from_iterable(matches)), pa.large_binary()).dictionary_encode()
         del matches
@@ -136,6 +150,13 @@ class ByteVocabulary:
         complete = arrays.row_sums(tokens.is_null().to_numpy(False), bounds) == 0
         return pc.if_else(complete, arrays.binary_array(data, token_bounds[bounds]), None)
 
+    def _split(self, text: str, has_recent: bool) -> list[str]:
+        """The pattern's matches, found with a symbol standing in for each of the ``RECENT_CHARACTERS``."""
+        if not has_recent:
+            return self._pattern.findall(text)
+        masked = regex.sub(RECENT_CHARACTERS, "\ufffd", text)
+        return [text[match.start() : match.end()] for match in self._pattern.finditer(masked)]
+
 
 class MergeTable:
     """The merge rule, over an open-addressing hash table from a pair of token ids to the token that it becomes."""

@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import itertools
 import os
 import random
 from pathlib import Path
@@ -57,6 +58,17 @@ def test_encoding_matches_tiktoken_on_scrambled_texts(byte_vocabulary, encoding)
     assert byte_vocabulary.encode(pa.array(texts)).to_pylist() == [encoding.encode_ordinary(text) for text in texts]
 
 
+def test_every_character_is_split_off_as_tiktoken_splits_it():
+    # These made-up ranks merge a letter, digit or symbol with any byte, so the ids show where a text was split.
+    tokens = [bytes([byte]) for byte in range(256)] + [bytes([first, byte]) for first in b"a1!" for byte in range(256)]
+    ranks = {token: rank for rank, token in enumerate(tokens)}
+    library = tiktoken.Encoding("pairs", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    characters = map(chr, [*range(0xD800), *range(0xE000, 0x40000), *range(0xE0000, 0xE1000)])
+    texts = ["".join(f"a{one}1{one}!{one}" for one in some) for some in itertools.batched(characters, 64)]
+    encoded = bpe.ByteVocabulary(ranks).encode(pa.array(texts)).to_pylist()
+    assert [ascii(text[1]) for text, ids in zip(texts, encoded) if ids != library.encode_ordinary(text)] == []
+
+
 @pytest.mark.parametrize("packed", [False, True])
 def test_odd_rows_survive_the_round_trip(spark, byte_vocabulary, encoding, packed):
     rows = [(place, None, text, "stale", "dotted") for place, text in enumerate(TEXTS)]

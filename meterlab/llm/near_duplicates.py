@@ -8,6 +8,8 @@ share a bucket. A bucket may hold a third of the corpus, so its pairs are never
    about one comparison per copy.
 2. In buckets that then still hold several components, the remaining links are found by an exact prefix
    filter (Xiao and others, 2008), which pairs only nodes of different components that can reach the threshold.
+3. One link is enough to join two components. Where many nodes qualify, each therefore first meets only a few of
+   them, and then eight times as many in each further pass, until the components have joined or all have met.
 
 Every link is confirmed on the two full sets of shingles, not on hashes.
 """
@@ -28,7 +30,7 @@ from pyspark.sql import functions as F
 from meterlab.llm import arrays
 from meterlab.llm.scale import checkpoint_and_release
 from meterlab.llm.texts import NON_SPACE, sized_batches, split_words
-from meterlab.runtime import ensure_checkpoint_dir, spread
+from meterlab.runtime import ensure_checkpoint_dir, scratch_path, spread
 
 # Shingles are hashed into so many slots, on which the two permutations act.
 SLOTS = 1 << 20
@@ -46,6 +48,8 @@ class Similarity:
             ``(1 - s ** band_size) ** bands``, which by default is 5e-8 at s = 0.8 and 1e-15 at s = 0.9.
         band_size: Coordinates per band.
         seed: Chooses the two permutations.
+        first_partners: About how many texts of other groups a text meets in the first pass. Further passes
+            cover the rest, so this does not affect the result.
     """
 
     shingle_words: int = 5
@@ -53,9 +57,11 @@ class Similarity:
     bands: int = 32
     band_size: int = 4
     seed: int = 42
+    first_partners: int = 64
 
     def __post_init__(self) -> None:
-        if min(self.shingle_words, self.bands, self.band_size) < 1 or not 0 < self.min_percent <= 100:
+        sizes = self.shingle_words, self.bands, self.band_size, self.first_partners
+        if min(sizes) < 1 or not 0 < self.min_percent <= 100:
             raise ValueError("Sizes must be at least 1, and min_percent between 1 and 100.")
 
 
@@ -143,9 +149,7 @@ def _group_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
         .checkpoint()
     )
     unsettled = texts.join(placed.join(divided, "bucket", "left_semi").drop("bucket").distinct(), "node")
-    bridges = _confirm(_pairs_across_components(unsettled, similarity), texts, similarity)
-    if not bridges.isEmpty():
-        components = connected_components(components.withColumnRenamed("component", "other").unionByName(bridges))
+    components = _bridge_components(components, _contested_prefixes(unsettled, similarity), texts, similarity)
 
     own = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "digest")
     grouped = nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -157,8 +161,8 @@ def _group_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _pairs_across_components(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pairs (``node``, ``other``) among which are all links between different components of ``texts``.
+def _contested_prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Some shingles of each node, such that every two linked nodes of different components share one of them.
 
     Only shingles that occur in several components can be common to such a pair. Ordering those from rare to
     frequent, two sets overlap in no more than what each has ``left`` from their first common shingle on.
@@ -184,31 +188,61 @@ def _pairs_across_components(texts: DataFrame, similarity: Similarity) -> DataFr
         .select("shingle", "node", "component", "size", F.row_number().over(frequent_first).cast("long").alias("left"))
         .where(100 * F.col("left") >= percent * F.col("size"))
     )
-
-    # Every pair has a node outside a shingle's main component, so that component is not joined with itself.
-    holders = (
-        prefixes.groupBy("shingle", "component")
-        .agg(F.count("*").alias("nodes"), F.min("size").alias("smallest"))
-        .groupBy("shingle")
-        .agg(F.max_by("component", "nodes").alias("main"), F.min("smallest").alias("smallest"))
-        .checkpoint()
-    )
-    viable = (
-        prefixes.join(holders, "shingle")
+    smallest = prefixes.groupBy("shingle").agg(F.min("size").alias("smallest")).checkpoint()
+    return checkpoint_and_release(
+        prefixes.join(smallest, "shingle")
         .where((100 + percent) * F.col("left") >= percent * (F.col("size") + F.col("smallest")))
-        .checkpoint()
-    )
-    outsiders = viable.where(F.col("component") != F.col("main"))
-    can_link = (100 + percent) * F.least("a.left", "b.left") >= percent * (F.col("a.size") + F.col("b.size"))
-    once = (F.col("b.component") == F.col("b.main")) | (F.col("b.component") < F.col("a.component"))
-    return (
-        outsiders.alias("a")
-        .join(viable.alias("b"), (F.col("a.shingle") == F.col("b.shingle")) & once & can_link)
-        .select("a.node", F.col("b.node").alias("other"))
-        .distinct()
+        .drop("smallest")
     )
 
 
+def _bridge_components(
+    components: DataFrame, prefixes: DataFrame, texts: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """The ``components``, joined wherever two nodes that share a shingle of their ``prefixes`` are linked.
+
+    The holders of a crowded shingle are dealt into rooms, and meet only within a room. The next pass has larger
+    rooms, and takes only the crowded shingles whose holders are then still in several components.
+    """
+    spark, percent, partners = texts.sparkSession, similarity.min_percent, similarity.first_partners
+    folder = scratch_path(spark, "prefixes")
+    while not prefixes.isEmpty():
+        # Every pair has a node outside a shingle's main component, so that component is not joined with itself.
+        # Rooms come in powers of two, so that a node meets the same partners through all of its shingles.
+        halvings = F.ceil(F.log2(F.ceil(F.col("outsiders") / partners)))
+        holders = (
+            prefixes.groupBy("shingle", "component")
+            .agg(F.count("*").alias("nodes"))
+            .groupBy("shingle")
+            .agg(F.max_by("component", "nodes").alias("main"), (F.sum("nodes") - F.max("nodes")).alias("outsiders"))
+            .where(F.col("outsiders") > 0)
+            .select("shingle", "main", F.pow(2, halvings).cast("long").alias("rooms"))
+            .checkpoint()
+        )
+        room = F.pmod(F.xxhash64("node", F.lit(partners)), F.col("rooms"))
+        seated = checkpoint_and_release(prefixes.join(holders, "shingle").withColumn("room", room))
+        outsiders = seated.where(F.col("component") != F.col("main"))
+        can_link = (100 + percent) * F.least("a.left", "b.left") >= percent * (F.col("a.size") + F.col("b.size"))
+        once = (F.col("b.component") == F.col("b.main")) | (F.col("b.component") < F.col("a.component"))
+        pairs = (
+            outsiders.alias("a")
+            .join(seated.alias("b"), ["shingle", "room"])
+            .where(once & can_link)
+            .select("a.node", F.col("b.node").alias("other"))
+            .distinct()
+        )
+        bridges = _confirm(pairs, texts, similarity)
+        if not bridges.isEmpty():
+            components = connected_components(components.withColumnRenamed("component", "other").unionByName(bridges))
+
+        crowded = seated.where(F.col("rooms") > 1).select("shingle", "node", "size", "left")
+        regrouped = crowded.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        regrouped.write.parquet(f"{folder}/{partners}")
+        prefixes = spark.read.schema(regrouped.schema).parquet(f"{folder}/{partners}")
+        partners *= 8
+    return components
+
+
 def _confirm(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs (``node``, ``other``) whose full sets of shingles are similar enough."""
 
@@ -232,8 +266,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     In every round each vertex joins the first of itself and its neighbours in a pseudo-random order, and the
     links are redrawn between the resulting groups (Łącki and others, 2018). Even a chain of n nodes needs only
     O(log n) rounds. One order serves two rounds, which is enough to contract any star.
+
+    Each round's links are written as a table. A checkpoint would keep Spark's estimate of their size, which
+    every round cubes, until the planner did nothing but multiply numbers of millions of digits.
     """
-    rounds = []
+    spark = links.sparkSession
+    folder, rounds = scratch_path(spark, "links"), []
     while not rounds or not links.isEmpty():
         ends = F.explode(F.array("node", "other"))
         parents = (
@@ -243,15 +281,16 @@ def connected_components(links: DataFrame) -> DataFrame:
             .agg(F.min_by("neighbour", F.xxhash64("neighbour", F.lit(len(rounds) // 2))).alias("parent"))
             .checkpoint()
         )
-        links = (
+        redrawn = (
             links.join(parents, "node")
             .join(parents.toDF("other", "other_parent"), "other")
             .where(F.col("parent") != F.col("other_parent"))
             .select(F.least("parent", "other_parent"), F.greatest("parent", "other_parent"))
             .toDF("node", "other")
             .distinct()
-            .checkpoint()
         )
+        redrawn.write.parquet(f"{folder}/{len(rounds)}")
+        links = spark.read.schema(redrawn.schema).parquet(f"{folder}/{len(rounds)}")
         rounds.append(parents)
 
     components = rounds.pop().toDF("node", "component")

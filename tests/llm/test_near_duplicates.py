@@ -51,6 +51,29 @@ def test_every_link_is_found_and_no_other(spark):
     assert Counter(map(tuple, found.drop("text", "digest", "row").collect())) == brute_force(docs, 4)
 
 
+def test_meeting_few_partners_at_first_loses_no_link(spark):
+    docs = tangled_corpus()
+    found = near_duplicates.find_near_duplicates(spark.createDataFrame(docs, DOCUMENTS), Similarity(first_partners=1))
+    assert Counter(map(tuple, found.drop("text").collect())) == brute_force(docs, 5)
+
+
+def test_two_large_linked_groups_join_without_comparing_all_their_pairs(spark, monkeypatch):
+    compared, confirm = [], near_duplicates._confirm
+
+    def counting_confirm(pairs, *rest):
+        compared.append(pairs.count())
+        return confirm(pairs, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_confirm", counting_confirm)
+    passage, similarity = prose(7, 40), Similarity(first_partners=4)
+    rows = [(node, node % 2, f"{passage} own{node}".encode()) for node in range(2000)]
+    nodes = spark.createDataFrame(rows, "node bigint, component bigint, text binary")
+    prefixes = near_duplicates._contested_prefixes(nodes, similarity)
+    joined = near_duplicates._bridge_components(nodes.drop("text"), prefixes, nodes.drop("component"), similarity)
+    assert [row["count"] for row in joined.groupBy("component").count().collect()] == [2000]
+    assert sum(compared) < 10_000  # of a million pairs across the two groups
+
+
 def test_the_threshold_is_inclusive_and_one_row_of_each_group_stays(spark):
     words = [f"w{number}" for number in range(40)]
     docs = [(2, " ".join(words[:14])), (1, " ".join(words[:12]))]  # 8 of 10 shingles
@@ -74,6 +97,12 @@ def test_a_long_chain_is_one_component(spark):
     assert len({row.component for row in components}) == 2
 
 
+def test_the_many_rounds_of_a_very_long_chain_do_not_stall_the_planner(spark):
+    links = spark.range(300_000).select(F.col("id").alias("node"), (F.col("id") + 1).alias("other"))
+    sizes = near_duplicates.connected_components(links).groupBy("component").count()
+    assert [row["count"] for row in sizes.collect()] == [300_001]
+
+
 def test_an_empty_table(spark):
     assert near_duplicates.find_near_duplicates(spark.createDataFrame([], DOCUMENTS)).collect() == []
 

@@ -9,10 +9,10 @@ dealt into groups of bounded size in such a way that equal windows always share
    cannot hold a repeat, and its text is never moved.
 2. The other pieces are grouped by anchor, with identical ones combined before the shuffle. A crowded group is
    divided by where in the window the anchor lies and by the text around it, until none is crowded.
-3. A task takes some hundred kilobytes of whole groups at a time. It builds a transform for each of a few shards
-   and merges these by refining their interleave (Holt and McMillan, 2014). The round in which two neighbours
-   part gives their common prefix (Egidi and Manzini, 2017). An interval of suffixes that have ``min_bytes`` in
-   common holds the occurrences of one window, of which the earliest stays.
+3. A task takes about 64 kilobytes of whole groups at a time. It builds a transform for each of a few shards
+   and merges these by refining their interleave (Holt and McMillan, 2014). When two neighbours part, the blocks
+   that they came from give their common prefix (Egidi and Manzini, 2017). An interval of suffixes that have
+   ``min_bytes`` in common holds the occurrences of one window, of which the earliest stays.
 """
 
 from __future__ import annotations
@@ -41,8 +41,10 @@ PIECES = "doc bigint, variant bigint, start bigint, anchor_at int, piece binary"
 
 # Bytes that are hashed, and merged, at a time; few enough for the arrays to stay in the processor's cache.
 SCAN_BYTES = 1 << 15
-MERGE_BYTES = 1 << 17
+MERGE_BYTES = 1 << 16
 SHARDS_PER_MERGE = 4
+# The most symbols by which one round refines the interleave.
+MAX_STRIDE = 16
 PIECES_PER_TASK = 50_000
 # How many parts a crowded group's range of anchor positions is divided into at a time.
 FAN_OUT = 8
@@ -274,45 +276,59 @@ def merge_transforms(transforms: Sequence[np.ndarray], depth: int) -> tuple[np.n
     last = np.concatenate(transforms)
     origins = arrays.bounds_of([len(transform) for transform in transforms])
     following = np.concatenate([np.argsort(one, kind="stable") + origin for one, origin in zip(transforms, origins)])
-    preceding = np.empty_like(following)
-    preceding[following] = np.arange(len(last))
-
-    # Symbols are taken two at a time, which halves the rounds. A pair that runs over a string's start is 0.
-    first, second, before_last = last[following], last[following[following]], last[preceding]
-    leading = (first.astype(np.uint16) << 8 | second) * (first > 0)
-    trailing = (before_last.astype(np.uint16) << 8 | last) * ((last > 0) & (before_last > 0))
-    two_back = preceding[preceding]
+    back = np.empty_like(following)
+    back[following] = np.arange(len(last))
 
+    # The first two symbols of each suffix give the first interleave. Nothing follows the end of a string.
+    take = functools.partial(np.take, mode="clip")
+    first = take(last, following)
+    leading = (first.astype(np.uint16) << 8 | take(first, following)) * (first > 0)
     interleave = np.argsort(leading, kind="stable")
-    first, second = np.divmod(leading[interleave], 256)
-    common = np.full(len(last), depth, np.min_scalar_type(depth + 1))
+    first, second = np.divmod(take(leading, interleave), 256)
+    common = np.full(len(last), depth, np.min_scalar_type(depth + MAX_STRIDE))
     common[arrays.changes(second) | (second == 0)] = 1
     common[arrays.changes(first) | (first == 0)] = 0
 
-    # A block is a run of suffixes not yet told apart. Each round deals the rows out by the pair before them,
-    # which orders those longer suffixes by two symbols more. A row that is alone in its block will always go
-    # to the same target again, so every other round such rows are left out.
-    take = functools.partial(np.take, mode="clip")
-    sources, targets = np.arange(len(last)), np.flatnonzero(second)
-    for known in range(2, depth, 2):
+    # A block is a run of suffixes not yet told apart. Each round walks the interleave and deals the rows out by
+    # the ``stride`` symbols before them, which orders the blocks that they land in by so many symbols more.
+    known, stride, back = 2, 2, take(back, back)
+    sources = targets = np.arange(len(last))
+    while known < depth:
+        tied = take(common, targets) == depth
+        in_company = tied | np.append(tied[1:], False)
+        targets, tied = targets.compress(in_company), tied.compress(in_company)
         if not len(targets):
             break
-        rows, shared = take(interleave, sources), take(common, sources)
-        order = np.argsort(take(trailing, rows), kind="stable")[len(sources) - len(targets) :]
-        interleave[targets] = take(two_back, take(rows, order))
-
-        # Neighbours part if they come from different blocks, and one symbol later if those differ only in the last.
-        opens_block = shared < known
-        blocks = take(np.cumsum(opens_block, dtype=np.int32), order)
-        parted = np.flatnonzero(arrays.changes(blocks) & (take(common, targets) == depth))
-        coarser = arrays.bounds_of(shared.compress(opens_block) < known - 1)
-        common[targets[parted]] = known + (coarser[blocks[parted]] == coarser[blocks[parted - 1]])
-        if known % 4 == 0:
-            in_company = ~(opens_block & np.append(opens_block[1:], True))
-            sources, targets = sources.compress(in_company), targets.compress(take(in_company, order))
+        block_of = np.zeros(len(last), np.min_scalar_type(np.count_nonzero(~tied)))
+        block_of[take(interleave, targets)] = np.cumsum(~tied, dtype=block_of.dtype)
+        rows, shared = take(back, take(interleave, sources)), take(common, sources)
+        order = np.argsort(take(block_of, rows), kind="stable")[len(sources) - len(targets) :]
+        interleave[targets] = take(rows, order)
+
+        # Neighbours part if they come from different blocks, ``stride`` symbols later than those blocks did.
+        parted = np.flatnonzero(tied & arrays.changes(take(np.cumsum(shared < depth, dtype=np.int32), order)))
+        between = _range_minima(shared, take(order, parted - 1) + 1, take(order, parted) + 1)
+        common[take(targets, parted)] = np.minimum(between + stride, depth)
+
+        known += stride
+        if stride < MAX_STRIDE:
+            stride, back = 2 * stride, take(back, back)
+        else:
+            # Rows that are still tied can only be reached from rows that were tied a stride earlier.
+            sources = targets
     return interleave, common
 
 
+def _range_minima(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The least value in each half-open range, from two overlapping ranges whose length is a power of two."""
+    levels = np.frexp(ends - starts)[1].astype(np.int64) - 1
+    table = np.tile(values, (levels.max(initial=0) + 1, 1))
+    for level, (shorter, longer) in enumerate(itertools.pairwise(table)):
+        np.minimum(shorter[: -(1 << level)], shorter[1 << level :], out=longer[: -(1 << level)])
+    origins = levels * len(values)
+    return np.minimum(table.take(origins + starts), table.take(origins + ends - (1 << levels)))
+
+
 def _remove_later_windows(window: int, whole_characters: bool, batch: pa.RecordBatch) -> list:
     """Cut from each text what its windows cover, apart from its ``first_windows``."""
     data, bounds = arrays.flat_bytes(batch["text"])

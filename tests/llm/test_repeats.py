@@ -41,13 +41,16 @@ def test_suffix_arrays_are_sorted():
         assert arrays.suffix_array(np.array(symbols, np.int64)).tolist() == expected
 
 
-def test_merging_transforms_gives_the_order_and_common_prefixes_of_all_suffixes():
+@pytest.mark.parametrize("depth", [1, 2, 3, 12, 33, 100, 250])
+def test_merging_transforms_gives_the_order_and_common_prefixes_of_all_suffixes(depth):
     generator = random.Random(3)
     shards = [bytes(generator.choices(b"ab", k=size)) + b"\0" for size in (60, 1, 45)] + [b"a" * 30 + b"\0"] * 2
+    passage = bytes(generator.choices(b"abc", k=300))
+    shards += [passage + b"\0", passage[40:280] + b"d" + passage[:70] + b"\0", b"ab" * 150 + passage + b"\0"]
     rows = [(shard[start:], shard[start - 1]) for shard in shards for start in np.argsort(_suffixes(shard))]
     transforms = np.split(np.array([last for _, last in rows], np.uint8), np.cumsum(list(map(len, shards)))[:-1])
-    interleave, common = repeats.merge_transforms(transforms, depth=12)
-    merged = [rows[row][0].rstrip(b"\0")[:12] for row in interleave]
+    interleave, common = repeats.merge_transforms(transforms, depth)
+    merged = [rows[row][0].rstrip(b"\0")[:depth] for row in interleave]
     assert sorted(interleave) == list(range(len(rows))) and merged == sorted(merged)
     assert common[1:].tolist() == [len(os.path.commonprefix(pair)) for pair in itertools.pairwise(merged)]
 

@@ -181,6 +181,18 @@ def test_homes_too_large_for_a_task_get_the_same_trees(spark, split_above):
         check_tree(tree, *homes[tree.home_id], bootstrap(xxhash64(tree.seed, tree.tree), tree.n_train, tree.n_draws)[0])
 
 
+def test_a_tree_with_many_levels_too_large_for_a_task(spark, split_above, monkeypatch):
+    """Each split peels off only the few largest targets, so the rest stay too many for a task, level after level."""
+    x = np.tile(np.arange(240.0)[:, None], len(NAMES))
+    train = samples(spark, A=(x, 1.25 ** np.arange(-239.0, 1)))
+    settings = frame(spark, [("A", 1, 8, 5, 2, "sqrt", None)], "forest_settings")
+    whole = fit_forest(train, NAMES, settings).collect()
+    split_above(40 // large_forest.COMPACT_ROWS)
+    # So low a limit would otherwise also store the tree in pieces.
+    monkeypatch.setattr(large_forest, "NODES_PER_ROW", 1000)
+    assert fit_forest(train, NAMES, settings).collect() == whole
+
+
 def test_homes_too_large_for_a_task_get_the_same_fold_scores(spark, split_above):
     train = samples(spark, A=planted(300), tied=tied(300))
     family = [(1, 4, None, 5), (2, 2, 1, 5), (3, 4, 4, 40), (4, 3, None, 500)]

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from meterlab.llm import arrays
 from meterlab.llm.scale import checkpoint_and_release
-from meterlab.llm.texts import SPANS, annotate, sized_batches, span_lists
+from meterlab.llm.texts import BATCH_BYTES, SPANS, annotate, sized_batches, span_lists
 from meterlab.runtime import ensure_checkpoint_dir, spread, task_count
 
 # A document's place in the corpus: its id, and a hash of its text that orders rows with the same id.
@@ -224,17 +224,31 @@ def _doubling_steps(length: int) -> Iterator[int]:
 
 
 def _merge_groups(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The first occurrences among pieces that arrive in the order of their groups."""
+    """The first occurrences among pieces that arrive in the order of their groups.
+
+    A piece that is alone in its group has nothing to be merged with, and its windows all differ, because each
+    has the anchor in another place.
+    """
+    for batch in _whole_groups(batches, BATCH_BYTES):
+        begins_group = arrays.changes(batch["group"].to_numpy())
+        alone = begins_group & np.append(begins_group[1:], True)
+        counts = np.diff(arrays.flat_bytes(batch["piece"])[1]) - window + 1
+        yield batch.select(DOCUMENT).append_column("windows", batch["start"].to_numpy() << 32 | counts).filter(alone)
+        for groups in _whole_groups([batch.filter(~alone)], MERGE_BYTES):
+            yield _first_occurrences(groups, window)
+
+
+def _whole_groups(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Regroup ordered pieces into batches of about ``size`` bytes, none of which ends within a group."""
     unfinished = []
-    for batch in sized_batches(batches, MERGE_BYTES, ["piece"]):
+    for batch in sized_batches(batches, size, ["piece"]):
         batch = pa.concat_batches([*unfinished, batch])
         groups = batch["group"].to_numpy()
         complete = np.searchsorted(groups, groups[-1])
         unfinished = [batch.slice(complete)]
         if complete:
-            yield _first_occurrences(batch.slice(0, complete), window)
-    for batch in unfinished:
-        yield _first_occurrences(batch, window)
+            yield batch.slice(0, complete)
+    yield from unfinished
 
 
 def _first_occurrences(pieces: pa.RecordBatch, window: int) -> pa.RecordBatch:

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from meterlab.llm import arrays
 from meterlab.llm.scale import checkpoint_and_release
 from meterlab.llm.texts import BATCH_BYTES, SPANS, annotate, sized_batches, span_lists
-from meterlab.runtime import ensure_checkpoint_dir, spread, task_count
+from meterlab.runtime import broadcast_if_small, ensure_checkpoint_dir, spread, task_count
 
 # A document's place in the corpus: its id, and a hash of its text that orders rows with the same id.
 DOCUMENT = ["doc", "variant"]
@@ -149,7 +149,7 @@ def _bounded_groups(pieces: DataFrame, window: int, max_pieces: int) -> tuple[Da
             .select("group", "piece", "anchor_at", "earliest.*")
         )
         n_pieces = n_pieces or pieces.count()
-        crowded = pieces.groupBy("group").count().where(F.col("count") > max_pieces).select("group").checkpoint()
+        crowded = broadcast_if_small(pieces.groupBy("group").count().where(F.col("count") > max_pieces).select("group"))
         if width == 1 or crowded.isEmpty():
             return functools.reduce(lambda so_far, part: so_far.unionByName(part), settled, pieces), n_pieces
         settled.append(pieces.join(crowded, "group", "left_anti"))

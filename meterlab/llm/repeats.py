@@ -39,6 +39,8 @@ RUNS = "doc bigint, variant bigint, windows bigint"
 STRETCHES = "doc bigint, variant bigint, start bigint, text binary"
 PIECES = "doc bigint, variant bigint, start bigint, anchor_at int, piece binary"
 
+# The base of the anchors' polynomial hash: 2 ** 64 over the golden ratio, which carries every byte to the high bits.
+HASH_BASE = 0x9E3779B97F4A7C15
 # Bytes that are hashed, and merged, at a time; few enough for the arrays to stay in the processor's cache.
 SCAN_BYTES = 1 << 15
 MERGE_BYTES = 1 << 16
@@ -201,11 +203,11 @@ def _pieces(data: np.ndarray, bounds: np.ndarray, window: int) -> Iterator[tuple
             continue
         hashes = data[origin : origin + starts[-1] + window].astype(np.uint64)
         for level, step in enumerate(_doubling_steps(anchor)):
-            hashes = hashes[:-step] * np.uint64(pow(0x9E3779B97F4A7C15, 1 << level, 1 << 64)) + hashes[step:]
-        hashes = arrays.mix(hashes)
+            hashes = hashes[:-step] * np.uint64(pow(HASH_BASE, 1 << level, 1 << 64)) + hashes[step:]
+        hashes *= np.uint64(HASH_BASE)
 
         # With the position in the low bits, the minimum of a window also says where its leftmost anchor is.
-        smallest = hashes << 32 | np.arange(len(hashes), dtype=np.uint64)
+        smallest = hashes & np.uint64(0xFFFFFFFF << 32) | np.arange(len(hashes), dtype=np.uint64)
         for step in _doubling_steps(window - anchor + 1):
             smallest = np.minimum(smallest[:-step], smallest[step:])
         anchors = smallest[starts].astype(np.uint32)

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlab.runtime import ensure_checkpoint_dir
+from meterlab.runtime import scratch_path
 
 
 def query_blocks(queries: DataFrame, weight: Column, block_weight: int) -> Iterator[pa.Table]:
@@ -21,10 +21,13 @@ def query_blocks(queries: DataFrame, weight: Column, block_weight: int) -> Itera
     if blocks <= 1:
         yield queries.toArrow()
         return
-    ensure_checkpoint_dir(queries.sparkSession)
+    spark = queries.sparkSession
+    folder = scratch_path(spark, "queries")
     dealt = queries.withColumn("block", F.pmod(F.xxhash64(F.monotonically_increasing_id()), blocks)).checkpoint()
+    dealt.repartition("block").write.partitionBy("block").parquet(folder)
+    stored = spark.read.schema(dealt.schema).parquet(folder)
     for block in range(blocks):
-        yield dealt.where(F.col("block") == block).drop("block").toArrow()
+        yield stored.where(F.col("block") == block).drop("block").toArrow()
 
 
 def checkpoint_and_release(df: DataFrame) -> DataFrame:

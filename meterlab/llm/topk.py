@@ -13,18 +13,19 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterlab.llm import arrays
 from meterlab.llm.scale import query_blocks
+from meterlab.llm.vectors import LARGEST_LONG, padded, quantize
 from meterlab.runtime import ensure_checkpoint_dir
 
 BIN_BITS = 8
 BINS = 1 << BIN_BITS
 TILE_SCORES = 1 << 19
-# Below this norm, every score and every difference of two scores fits in a long.
-MAX_NORM = 2.0**30.5
+# A product of two norms bounds a score. This factor covers their rounding.
+NORM_MARGIN = 1 + 1e-9
 
 BEST_MATCHES_SQL = """
 WITH vectors AS (
@@ -49,24 +50,15 @@ def best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
 
 
-def quantize(vector: Column, scale: int = 64) -> Column:
-    """``floor(scale * x)`` of each component; null for one that is null, not finite or too large for a long."""
-
-    def component(x: Column) -> Column:
-        scaled = x.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**62, F.floor(scaled))
-
-    return F.transform(vector, component)
-
-
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20, block_cells: int = 1 << 21) -> DataFrame:
     """Each query's ``k`` highest inner products: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     Both tables have ``vec_id`` and an integer ``vector``; other columns are ignored. Ties go to the smaller
     ``vec_id``, and a query never matches its own id. With fewer than ``k`` candidates, all are returned.
     A repeated row is a candidate, or a query, once for each time it occurs. A shorter vector, even an empty
-    one, continues with zeros. A row takes no part if its id, its vector or a component is null, or if its
-    norm is so large (about 1.5e9) that scores could overflow. An empty table gives no rows.
+    one, continues with zeros. A row takes no part if its id, its vector or a component is null. Scores are exact
+    however large the components are, and the job stops only if one that it must return is too large for a long.
+    An empty table gives no rows.
 
     Queries are sent to the tasks in blocks of about ``block_cells`` components and histogram bins.
     """
@@ -77,6 +69,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20, block_cells: int
     largest_norm = vectors.agg(F.max("norm")).first()[0] or 0.0
     from_the_top = Window.partitionBy("query").orderBy(F.desc("bin"))
     best_first = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
+    too_large = F.raise_error(F.format_string("The score of %s and %s is too large for a long.", "query_id", "vec_id"))
 
     results = []
     for table in query_blocks(_scorable(queries), F.size("vector") + BINS + k, block_cells):
@@ -97,6 +90,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20, block_cells: int
             vectors.mapInArrow(block.matches, "query int, query_id bigint, vec_id bigint, score bigint")
             .select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
             .where(F.col("rank") <= k)
+            .withColumn("score", F.when(F.abs("score") < LARGEST_LONG, F.col("score")).otherwise(too_large))
             .checkpoint()
         )
     return functools.reduce(lambda earlier, block: earlier.unionByName(block), results)
@@ -107,16 +101,7 @@ def _scorable(vectors: DataFrame) -> DataFrame:
     squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     return vectors.select(
         F.col("vec_id").cast("long"), F.col("vector").cast("array<bigint>"), F.sqrt(squares).alias("norm")
-    ).where(F.col("vec_id").isNotNull() & (F.col("norm") < MAX_NORM))
-
-
-def _padded(lists: pa.Array, width: int) -> np.ndarray:
-    """Vectors as a matrix. Components beyond the queries' ``width`` would only meet zeros."""
-    values, bounds = arrays.flat_lists(lists)
-    lengths = np.minimum(np.diff(bounds), width)
-    matrix = np.zeros((len(lists), width), np.int64)
-    matrix[np.arange(width) < lengths[:, None]] = values[arrays.ranges(bounds[:-1], lengths)]
-    return matrix
+    ).dropna()
 
 
 class _QueryBlock:
@@ -124,12 +109,12 @@ class _QueryBlock:
 
     def __init__(self, table: pa.Table, largest_norm: float, k: int):
         vectors = table["vector"].combine_chunks()
-        reach = (table["norm"].to_numpy() * largest_norm * (1 + 1e-9)).astype(np.int64) + 1
-        self.k, self.ids = k, table["vec_id"].to_numpy()
-        self.low, self.shift = -reach, np.frexp(2.0 * reach)[1].astype(np.int64)
-        # Doubles multiply much faster than longs, and hold every integer below 2 ** 53 exactly.
-        exact_type = np.float64 if reach.max(initial=0) < 2**53 else np.int64
-        self.matrix = _padded(vectors, vectors.value_lengths().to_numpy().max(initial=0)).astype(exact_type)
+        self.k, self.ids, self.norms = k, table["vec_id"].to_numpy(), table["norm"].to_numpy() * NORM_MARGIN
+        reach = np.minimum(self.norms * largest_norm + 1, 2.0**62)
+        self.low = np.where(reach < 2.0**62, -reach.astype(np.int64), -LARGEST_LONG)
+        self.shift = np.frexp(2 * reach)[1].astype(np.int64)
+        # Components beyond the longest query would only meet zeros.
+        self.matrix = padded(vectors, vectors.value_lengths().to_numpy().max(initial=0))
 
     def narrow(self, kth_bins: pa.Table) -> None:
         """Move into the given bins. A query without one has fewer than k candidates, and keeps its lower end."""
@@ -140,10 +125,10 @@ class _QueryBlock:
     def histograms(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One task's counts. Bins below its own k-th score cannot hold the overall one, and are left out."""
         counts = np.zeros((len(self.ids), BINS + 1), np.int64)
-        bin_shift = np.maximum(self.shift - BIN_BITS, 0)
+        bin_shift = np.maximum(self.shift - BIN_BITS, 0).astype(np.uint64)
         for queries, _, scores in self._scores_in_reach(batches):
-            bins = np.minimum((scores - self.low[queries]) >> bin_shift[queries], BINS)
-            np.add.at(counts.ravel(), queries * (BINS + 1) + bins, 1)
+            bins = np.minimum((scores - self.low[queries]).view(np.uint64) >> bin_shift[queries], BINS)
+            np.add.at(counts.ravel(), queries * (BINS + 1) + bins.view(np.int64), 1)
         higher = counts.sum(axis=1, keepdims=True) - counts.cumsum(axis=1)
         queries, bins = np.nonzero((counts > 0) & (higher < self.k))
         yield pa.record_batch({"query": np.int32(queries), "bin": np.int32(bins), "n": counts[queries, bins]})
@@ -162,12 +147,28 @@ class _QueryBlock:
 
     def _scores_in_reach(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
         """Score all pairs tile by tile, and give query, id and score of those not below the query's range."""
-        step = max(1, TILE_SCORES // max(1, *self.matrix.shape))
+        step, doubles = max(1, TILE_SCORES // max(1, *self.matrix.shape)), self.matrix.astype(np.float64)
         for batch in batches:
             for start in range(0, len(batch), step):
                 tile = batch.slice(start, step)
-                ids = tile["vec_id"].to_numpy()
-                scores = self.matrix @ _padded(tile["vector"], self.matrix.shape[1]).astype(self.matrix.dtype).T
+                ids, norms = tile["vec_id"].to_numpy(), tile["norm"].to_numpy()
+                vectors = padded(tile["vector"], self.matrix.shape[1])
+                scores = self._made_exact(doubles @ vectors.astype(np.float64).T, vectors, norms)
                 cells = np.flatnonzero((scores >= self.low[:, None]) & (self.ids[:, None] != ids))
                 queries = cells // len(ids)
                 yield queries, ids[cells - queries * len(ids)], scores.ravel()[cells].astype(np.int64)
+
+    def _made_exact(self, scores: np.ndarray, vectors: np.ndarray, norms: np.ndarray) -> np.ndarray:
+        """Doubles hold every integer below 2 ** 53. Scores that could be larger are worked out again in integers.
+
+        A score beyond the range of a long becomes that range's end, which keeps its order among all others.
+        """
+        rows = np.flatnonzero(self.norms * norms.max() >= 2**53)
+        if not len(rows):
+            return scores
+        columns = np.flatnonzero(self.norms.max() * norms >= 2**53)
+        exact_type = np.int64 if self.norms.max() * norms.max() < 2**63 else object
+        products = self.matrix[rows].astype(exact_type) @ vectors[columns].astype(exact_type).T
+        scores = scores.clip(-(2**53), 2**53).astype(np.int64)
+        scores[np.ix_(rows, columns)] = products.clip(-LARGEST_LONG, LARGEST_LONG)
+        return scores

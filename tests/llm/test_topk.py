@@ -1,8 +1,10 @@
 """Exact top-k search, against scoring every pair."""
 
+import math
 import random
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -34,6 +36,17 @@ def test_ties_repeats_and_odd_vectors(spark, largest, block_cells):
     assert sorted(found.collect()) == brute_force(vectors, queries, 7)
 
 
+def test_vectors_of_any_size_take_part_while_the_wanted_scores_are_longs(spark):
+    large = 64 * 3 * 10**7
+    vectors = [(0, [large, 1, 0]), (1, [large + 1, -5, 0]), (2, [3, large, 0]), (3, [1, 2, 1]), (4, [-2, 1, 0])]
+    vectors += [(5, [-(2**62), 0, 0]), (6, [-7, 0, 2**62 + 1])]
+    table = spark.createDataFrame(vectors, VECTORS)
+    queries = table.where(F.col("vec_id") < 4)
+    assert sorted(topk.top_k(table, queries, 3).collect()) == brute_force(vectors, vectors[:4], 3)
+    with pytest.raises(Exception, match="too large for a long"):
+        topk.top_k(table, queries, 6)
+
+
 def test_fewer_candidates_than_asked_for(spark):
     vectors = spark.createDataFrame([(1, [2, 0]), (2, [-3, 1]), (3, [0, 0])], VECTORS)
     first = vectors.where(F.col("vec_id") == 1)
@@ -46,10 +59,15 @@ def test_quantising_rounds_down_and_marks_what_is_not_finite(spark):
     values = [0.5, -0.001, 0.0156, float("nan"), float("-inf"), None]
     quantised = spark.createDataFrame([(values,)], "v array<float>").select(topk.quantize(F.col("v")))
     assert quantised.first()[0] == [32, -1, 0, None, None, None]
+    with pytest.raises(Exception, match="too large for a long"):
+        spark.range(1).select(topk.quantize(F.array(F.col("id") + 1e30))).collect()
 
 
-def test_the_query_matches_its_sql(spark, data_dir):
+def test_the_query_matches_its_sql_and_scoring_every_pair(spark, data_dir):
     database = duckdb.connect()
     database.read_parquet(f"{data_dir}/embeddings.parquet").create_view("embeddings")
     expected = database.sql(topk.BEST_MATCHES_SQL).fetchall()
     assert expected and sorted(topk.best_matches(spark, data_dir).collect()) == sorted(expected)
+    rows = pq.read_table(f"{data_dir}/embeddings.parquet").to_pylist()
+    vectors = [(row["vec_id"], [math.floor(64 * x) for x in row["embedding"]]) for row in rows]
+    assert sorted(expected) == brute_force(vectors, [row for row in vectors if row[0] % 20 == 0], 20)

@@ -108,13 +108,14 @@ def backfill(archive: DataFrame, order: str, build: Callable[[DataFrame, str], S
     for delivery in deliveries(archive, order, count):
         delivery.write.mode("append").parquet(f"{output}/inbox")
         job = job or build(spark.readStream.schema(archive.schema).parquet(f"{output}/inbox"), output)
-        result = job.catch_up()
-    return result
+        job.start(availableNow=True).awaitTermination()
+    return job.result.read()
 
 
 def daily_consumption_job(readings: DataFrame, output: str) -> StreamJob:
     """Keep ``daily_consumption`` current; a late reading corrects its own day, from the sums stored with it."""
-    days = Store(readings.sparkSession, f"{output}/daily_consumption", DAYS, ["home_id", "day"])
+    # A batch has most homes but few days, so the day comes first and chooses the bucket.
+    days = Store(readings.sparkSession, f"{output}/daily_consumption", DAYS, ["day", "home_id"])
 
     def write_batch(batch: DataFrame, name: str) -> None:
         arrived = op.usable_readings(batch).select(

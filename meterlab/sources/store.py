@@ -3,21 +3,30 @@
 Every write is an ordinary Spark write to a new numbered subfolder, and counts only once Spark has
 put its ``_SUCCESS`` marker there. Nothing is overwritten or deleted, so readers see the old table
 until the new one is complete. A table has one writer at a time.
+
+A table with a key is written with ``partitionBy`` a bucket of its first key column, and sorted by key, so that
+a read of a few keys prunes folders and pages. Which rows are current is decided on the key columns alone.
 """
 
 from __future__ import annotations
 
+import bisect
+import functools
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterlab.runtime import MAX_BROADCAST_ROWS, broadcast_if_small, ensure_checkpoint_dir
+
 # So many neighbouring parts of one size become one. A row is thus rewritten only a logarithmic number of times.
 MERGED_PARTS = 8
+# Stored tables depend on this number.
+KEY_BUCKETS = 16
 PART_NAME = re.compile(r"(?P<version>\d+)-(?:(?P<full>full)|delta|since(?P<since>\d+))-[0-9a-f]+(?:-(?P<batch>.+))?")
 
 # With these, any text survives a round trip: padding, quotes, line breaks, and empty as against null.
@@ -48,7 +57,7 @@ class Store:
         path: The table's folder, on any file system that Spark can write to.
         schema: Its declared columns, as DDL.
         key: Columns whose rows are replaced as a unit by `upsert`, such as all trees of a home.
-            Keys live in the files and never in folder names, so any text is a valid key.
+            Folders are named after buckets and never after keys, so any text is a valid key.
         format: ``parquet``, or ``csv`` for tables without a key.
     """
 
@@ -74,21 +83,13 @@ class Store:
         return cls.like(latest.drop("_version"), path, key)
 
     def read(self, before: str | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows or, if the stream batch ``before`` has been written, those from just before it.
+        """The current rows or, if the last stream batch to be written was ``before``, those from just before it.
 
-        With ``matching``, a cheap table of some of the columns, only rows that agree with one of its rows are
-        kept. Its ranges of values reach the scan, which skips the files and row groups outside them.
-        A new table is empty.
+        With ``matching``, a table of some of the columns, only rows that agree with one of its rows are kept. Its
+        buckets and ranges of values reach the scan. The rows are not shuffled unless the matching or the replaced
+        keys are too many to broadcast. A new table is empty.
         """
-        parts = self.parts(before)
-        rows = self._load(parts)
-        if matching is None or not parts:
-            return rows
-        names = matching.columns
-        ranges = matching.agg(*(F.array(F.min(name), F.max(name)).cast("array<string>") for name in names)).first()
-        for field, ends in zip(matching.schema, ranges):
-            rows = rows.where(F.col(field.name).between(*(F.lit(end).cast(field.dataType) for end in ends)))
-        return rows.join(matching.distinct(), names, "left_semi").select(rows.columns)
+        return self._load(self.parts(before), matching)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -100,12 +101,13 @@ class Store:
         A stream names its ``batch`` as ``<stream id>_<number>``, and only an exact repeat of that is skipped.
         A second stream is refused: it would be one whose checkpoint was lost, about to deliver everything again.
         """
-        if batch and (written := next((p.batch for p in self._listing() if p.batch and self._is_finished(p)), None)):
+        listing = self._entries()
+        if batch and (written := next((part.batch for part in self._finished(listing) if part.batch), None)):
             if written == batch:
                 return
             if written.rpartition("_")[0] != batch.rpartition("_")[0]:
                 raise RuntimeError(f"Another stream has written {self.path}. Restore its checkpoint or start afresh.")
-        parts, span = self.parts(), 1
+        parts, span = self._current(listing), 1
         version = parts[0].version + 1 if parts else 0
         while (version + 1) % (span * MERGED_PARTS) == 0:
             span *= MERGED_PARTS
@@ -118,46 +120,86 @@ class Store:
 
     def next_version(self) -> int:
         """The number of the next write; the first is 0."""
-        return next((part.version + 1 for part in self._listing() if self._is_finished(part)), 0)
+        return next((part.version + 1 for part in self._finished(self._entries())), 0)
 
     def parts(self, before: str | None = None) -> list[Part]:
         """The subfolders that make up the table, newest first. The others are history and can be archived."""
-        listing, current = self._listing(), []
-        end = next((p.version for p in listing if before and p.batch == before and self._is_finished(p)), float("inf"))
-        for part in listing:
-            if part.version < end and self._is_finished(part):
-                current.append(part)
-                end = part.since
-        return current
-
-    def _listing(self) -> list[Part]:
-        folder = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        files = folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        names = [entry.getPath().getName() for entry in files.listStatus(folder)] if files.exists(folder) else []
-        return [
-            Part(int(m["version"]), 0 if m["full"] else int(m["since"] or m[1]), f"{self.path}/{m[0]}", m["batch"])
-            for m in filter(None, map(PART_NAME.fullmatch, sorted(names, reverse=True)))
-        ]
-
-    def _is_finished(self, part: Part) -> bool:
-        marker = self.spark._jvm.org.apache.hadoop.fs.Path(f"{part.path}/_SUCCESS")
-        return marker.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(marker)
-
-    def _load(self, parts: list[Part]) -> DataFrame:
-        schema = f"{self.schema}, _version BIGINT" if self.key else self.schema
-        reader = self.spark.read.format(self.format).options(**READ_OPTIONS[self.format]).schema(schema)
-        rows = reader.load([part.path for part in parts])
+        listing = self._entries()
+        last = before and next((part for part in self._finished(listing) if part.batch), None)
+        return self._current(listing, last.version if last and last.batch == before else None)
+
+    def _current(self, listing: Sequence, end: int | None = None) -> list[Part]:
+        newest = next(self._finished(listing, end), None)
+        return [newest, *self._current(listing, newest.since)] if newest else []
+
+    def _finished(self, listing: Sequence, end: int | None = None) -> Iterator[Part]:
+        """The finished parts before the version ``end``, newest first. Only the entries asked for are looked at."""
+
+        def name(entry) -> str:
+            return entry.getPath().getName()
+
+        for place in reversed(range(len(listing) if end is None else bisect.bisect(listing, f"{end:010d}", key=name))):
+            m = PART_NAME.fullmatch(name(listing[place]))
+            if m and self._entries(f"{m[0]}/_SUCCESS"):
+                yield Part(int(m[1]), 0 if m["full"] else int(m["since"] or m[1]), f"{self.path}/{m[0]}", m["batch"])
+
+    def _entries(self, pattern: str = "[0-9]*") -> Sequence:
+        """What Hadoop finds under the table's folder, sorted by name."""
+        target = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{pattern}")
+        return target.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(target) or []
+
+    def _load(self, parts: list[Part], matching: DataFrame | None = None) -> DataFrame:
+        reader = self.spark.read.format(self.format).options(**READ_OPTIONS[self.format])
+        if self.key and parts:
+            reader = reader.schema(f"{self.schema}, _version BIGINT, key_bucket INT")
+            rows = functools.reduce(lambda newer, part: newer.union(part), (reader.load(part.path) for part in parts))
+        else:
+            rows = reader.schema(self.schema).load([part.path for part in parts])
+        if matching is not None and parts:
+            rows = self._narrow(rows, matching)
         if self.key and len(parts) > 1:
-            rows = rows.withColumn("_newest", F.max("_version").over(Window.partitionBy(*self.key)))
-            rows = rows.where(F.col("_version") == F.col("_newest"))
-        return rows.drop("_version", "_newest")
+            # Inside a struct, null keys match each other.
+            key, version = F.struct(*self.key), F.col("_version")
+            versions = rows.groupBy(*self.key).agg(F.min(version).alias("_oldest"), F.max(version).alias("_newest"))
+            replaced = versions.where(F.col("_oldest") < F.col("_newest")).select(key.alias("_key"), "_newest")
+            is_replaced = (key == F.col("_key")) & (version < F.col("_newest"))
+            rows = rows.join(broadcast_if_small(replaced), is_replaced, "left_anti")
+        return rows.drop("_version", "key_bucket") if self.key else rows
+
+    def _narrow(self, rows: DataFrame, matching: DataFrame) -> DataFrame:
+        ensure_checkpoint_dir(self.spark)
+        wanted, names = matching.distinct().checkpoint(), matching.columns
+        by_bucket = bool(self.key) and self.key[0] in names
+        count, buckets, *ranges = wanted.agg(
+            F.count("*"),
+            F.collect_set(self._bucket() if by_bucket else F.lit(0)),
+            *(F.array(F.min(name), F.max(name)).cast("array<string>") for name in names),
+        ).first()
+        if by_bucket:
+            rows = rows.where(F.col("key_bucket").isin(buckets) | F.col("key_bucket").isNull())
+        for field, ends in zip(matching.schema, ranges):
+            rows = rows.where(F.col(field.name).between(*(F.lit(end).cast(field.dataType) for end in ends)))
+        wanted = F.broadcast(wanted) if count <= MAX_BROADCAST_ROWS else wanted
+        return rows.join(wanted, names, "left_semi").select(rows.columns)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.key[0]).cast("string")), KEY_BUCKETS).cast("int")
 
     def _write(self, rows: DataFrame, version: int, kind: str, batch: str | None = None) -> None:
-        if self.key:
-            rows = rows.select("*", F.lit(version).cast("long").alias("_version", metadata={"key": list(self.key)}))
-        writer = rows.write.format(self.format).options(**WRITE_OPTIONS[self.format])
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.save(f"{self.path}/{version:010d}-{kind}-{uuid.uuid4().hex[:8]}" + (f"-{batch}" if batch else ""))
+        name = f"{version:010d}-{kind}-{uuid.uuid4().hex[:8]}" + (f"-{batch}" if batch else "")
+        folder = f"{self.path}/{name}"
+        options = WRITE_OPTIONS[self.format] | {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+        if not self.key:
+            rows.write.save(folder, self.format, **options)
+            return
+        rows = rows.select("*", F.lit(version).cast("long").alias("_version", metadata={"key": list(self.key)}))
+        # Rebalancing gives a small bucket a single file, and divides a large one among many tasks.
+        bucketed = rows.withColumn("key_bucket", self._bucket()).hint("rebalance", "key_bucket")
+        writer = bucketed.sortWithinPartitions("key_bucket", *self.key).write.options(**options)
+        writer.partitionBy("key_bucket").parquet(folder)
+        if not self._entries(f"{name}/key_bucket=*"):
+            # Without any row there is only the marker, and `open` needs a file to learn the columns from.
+            rows.limit(0).write.parquet(folder, mode="append")
 
 
 def publish(df: DataFrame, path: str) -> DataFrame:
@@ -186,6 +228,11 @@ def save_models(models: DataFrame, path: str) -> DataFrame:
     return store.read()
 
 
+def load_models(spark: SparkSession, path: str, homes: DataFrame | None = None) -> DataFrame:
+    """The stored rows of ``homes``, or of all homes. Only the buckets of those homes are scanned."""
+    return Store.open(spark, path).read(matching=None if homes is None else homes.select("home_id"))
+
+
 def save_scalers(scalers: DataFrame, path: str) -> DataFrame:
     """Replace the stored scalers of exactly the homes in ``scalers``, and return the whole store."""
     return save_models(scalers.select("home_id", "feature", "n_rows", "data_min", "data_max"), path)

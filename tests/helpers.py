@@ -64,10 +64,26 @@ def pandas_of(df, *order):
 
 def stored(folder, *columns):
     """Some columns of every row ever written to a stored table, sorted, read without Spark."""
-    tables = [pq.read_table(file, columns=list(columns)) for file in Path(folder).glob("*/*.parquet")]
+    tables = [pq.read_table(file, columns=list(columns)) for file in Path(folder).glob("*/**/*.parquet")]
     return sorted(tuple(row.values()) for table in tables for row in table.to_pylist())
 
 
+def shuffles(df):
+    """Run ``df``, and give the column names and the number of rows of each shuffle in its final plan."""
+    df.collect()
+    pending, found = [df._jdf.queryExecution().executedPlan()], []
+    for node in pending:
+        if node.nodeName() == "Exchange":
+            found.append((list(node.schema().fieldNames()), node.metrics().apply("shuffleRecordsWritten").value()))
+        if node.nodeName() == "AdaptiveSparkPlan":
+            pending.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            pending.append(node.plan())
+        else:
+            pending += [node.children().apply(place) for place in range(node.children().size())]
+    return found
+
+
 def assert_same_rows(actual, wanted, tolerance=1e-8):
     """Compare two DataFrames or Arrow tables in any row order, with a tolerance for floating-point columns."""
     actual, wanted = (table if isinstance(table, pa.Table) else table.toArrow() for table in (actual, wanted))

@@ -4,9 +4,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from meterlab import runtime
 from meterlab.sources import store as stores
-from meterlab.sources.store import Store, publish, save_models, write_report
-from tests.helpers import frame
+from meterlab.sources.store import Store, load_models, publish, save_models, write_report
+from tests.helpers import frame, shuffles
 
 SCHEMA = "home_id STRING, value DOUBLE"
 ODD_KEYS = [
@@ -93,6 +94,32 @@ def test_a_read_of_some_keys_hands_their_range_to_the_scan(spark, tmp_path, caps
     assert rows(found) == [("b", 1), ("d", 0)]
 
 
+def test_reading_one_home_opens_one_bucket_and_shuffles_no_trees(spark, data_dir, tmp_path):
+    trees = spark.read.parquet(f"{data_dir}/deployed_trees.parquet")
+    save_models(trees, str(tmp_path))
+    everything = save_models(trees.where(F.col("tree").between(3, 4)), str(tmp_path))
+    home = trees.where(F.col("tree") == 4).orderBy("home_id").limit(1)
+    one = load_models(spark, str(tmp_path), home)
+    assert sorted(row.tree for row in one.collect()) == [3, 4] and shuffles(one) == shuffles(everything) == []
+
+    # The other buckets are deliberately corrupted, which a read that opened them would notice.
+    store = Store.open(spark, str(tmp_path))
+    own = spark.read.parquet(store.parts()[0].path).join(home, "home_id").first().key_bucket
+    others = [file for file in tmp_path.glob("*/*/*.parquet") if file.parent.name != f"key_bucket={own}"]
+    for file in others:
+        file.write_text("not Parquet")
+    assert len(others) > 10 and len(store.read(matching=home.select("home_id")).collect()) == 2
+
+
+def test_too_many_keys_to_broadcast_null_keys_and_empty_writes(spark, tmp_path, monkeypatch):
+    for module in (stores, runtime):
+        monkeypatch.setattr(module, "MAX_BROADCAST_ROWS", 0)
+    for written in ([("a", 1), (None, 1), ("b", 1)], [(None, 2), ("a", 2)], []):
+        save_models(frame(spark, written, SCHEMA), str(tmp_path))
+    assert sorted(load_models(spark, str(tmp_path)).collect(), key=str) == [("a", 2), ("b", 1), (None, 2)]
+    assert rows(load_models(spark, str(tmp_path), frame(spark, [("a", 0), ("c", 0)], SCHEMA))) == [("a", 2)]
+
+
 def test_a_report_survives_csv_exactly(spark, tmp_path):
     report = frame(spark, [(key, 0.1 + 1e-17 * 10**place) for place, key in enumerate(ODD_KEYS)], SCHEMA)
     assert rows(write_report(report, str(tmp_path))) == rows(report)

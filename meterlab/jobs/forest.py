@@ -19,7 +19,9 @@ from meterlab.jobs.preparation import (
     training_samples,
 )
 from meterlab.models import forest, forest_scoring, information
+from meterlab.models.blocks import TrainingSet
 from meterlab.models.forest import SEARCH_SPACE, SETTING, Space
+from meterlab.models.trees import TREE_FIGURES
 from meterlab.operators import Series
 from meterlab.operators.features import DIFF_PERIODS, FOLDS, LINEAR_FEATURES
 from meterlab.operators.summaries import METRICS, RANKING_DECIMALS
@@ -35,6 +37,8 @@ from meterlab.schemas import (
 )
 from meterlab.sources import store
 
+BRANCH_KEY = ("home_id", "tree", "branch_set")
+
 
 @dataclass(frozen=True)
 class ForestOptions:
@@ -111,6 +115,29 @@ def explain_forests(train: DataFrame, test: DataFrame, trees: DataFrame, feature
     ).checkpoint()
 
 
+def save_forests(trees: DataFrame, output: str) -> DataFrame:
+    """Replace the forests of exactly the homes in ``trees``, and return the store ``models``: one row per tree.
+
+    Subtrees that were cut off a huge tree go to the store ``branches``. They are written first, and count only
+    once their tree names their ``branch_set``, so a stop between the two writes leaves every old forest whole.
+    """
+    is_branch = F.coalesce(F.col("branch"), F.lit(0)) > 0
+    branches = trees.where(is_branch).select(*BRANCH_KEY, "branch", "features", "nodes").checkpoint()
+    if not branches.isEmpty():
+        store.Store.like(branches, f"{output}/branches", BRANCH_KEY).upsert(branches)
+    return store.save_models(trees.where(~is_branch).drop("branch"), f"{output}/models")
+
+
+def load_forests(spark: SparkSession, output: str, homes: DataFrame | None = None) -> DataFrame:
+    """What `save_forests` stored for ``homes``, or for all homes, ready to be scored or explained."""
+    models = store.load_models(spark, f"{output}/models", homes).where(F.col("tree").isNotNull())
+    trees = models.select("home_id", "tree", "features", "nodes", F.lit(0).alias("branch"))
+    branches = store.Store(spark, f"{output}/branches", f"{DEPLOYED_TREES}, branch INT, branch_set BIGINT", BRANCH_KEY)
+    if not branches.parts():
+        return trees
+    return trees.unionByName(branches.read(matching=models.select(*BRANCH_KEY).dropna()).drop("branch_set"))
+
+
 def run_forest(
     raw: DataFrame,
     regions: DataFrame,
@@ -153,7 +180,7 @@ def run_forest(
         raw.sparkSession,
         write_results,
         write_counts,
-        lambda: store.save_models(trees, f"{output}/models"),
+        lambda: save_forests(trees, output),
         lambda: store.publish(scores, f"{output}/tuning"),
         lambda: store.write_report(explain_forests(train, test, trees, features), f"{output}/importances"),
     )[0]
@@ -166,17 +193,28 @@ def refit_forests(readings: DataFrame, settings: DataFrame, output: str) -> Data
     """
     store.publish(_too_small(op.drop_faulty(op.usable_readings(readings)), settings), f"{output}/skipped_homes")
     train, _ = train_and_test(op.feature_matrix(home_samples(readings, settings), CAUSAL_FEATURES))
-    return store.save_models(forest.fit_forest(train, CAUSAL_FEATURES, settings), f"{output}/models")
+    return save_forests(forest.fit_forest(train, CAUSAL_FEATURES, settings), output)
 
 
 def retune_forests(readings: DataFrame, settings: DataFrame, output: str) -> DataFrame:
     """Score the grid around each home's setting, store the best forest in ``models``, and return the ``scores``."""
     train, _ = train_and_test(op.feature_matrix(home_samples(readings, settings), CAUSAL_FEATURES))
-    scores = store.publish(forest.grid_search(train, CAUSAL_FEATURES, settings), f"{output}/scores")
-    store.save_models(forest.fit_forest(train, CAUSAL_FEATURES, scores.where(F.col("is_best"))), f"{output}/models")
+    training = TrainingSet.of(train)
+    scores = store.publish(forest.grid_search(training, CAUSAL_FEATURES, settings), f"{output}/scores")
+    save_forests(forest.fit_forest(training, CAUSAL_FEATURES, scores.where(F.col("is_best"))), output)
     return scores
 
 
+def score_stored_forests(readings: DataFrame, output: str, homes: DataFrame | None = None) -> DataFrame:
+    """Score typed readings by the forests that a refit or retune left in ``output``; replaces ``predictions``."""
+    trees = load_forests(readings.sparkSession, output, homes)
+    samples = op.feature_matrix(home_samples(readings, trees), CAUSAL_FEATURES).rows
+    inputs = samples.select(*ROW_KEYS, "sample_no", "split", "x", F.col("y").alias("actual")).checkpoint()
+    scored = forest_scoring.predict_forest(inputs, trees, CAUSAL_FEATURES)
+    columns = (*ROW_KEYS, "split", "n_trees", "actual", "predicted")
+    return store.publish(op.residuals(scored.select(*columns)), f"{output}/predictions")
+
+
 def _too_small(cleaned: DataFrame, requested: DataFrame | None) -> DataFrame:
     """The homes with too few cleaned rows for a forest. A ``requested`` home without any row is listed with 0."""
     sizes = op.home_counts(cleaned)
@@ -262,13 +300,18 @@ def forest_refit_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain and store each configured home's forest with its chosen setting; one row per stored tree."""
     readings = spark.read.schema(METER_READINGS).parquet(f"{data_dir}/meter_readings.parquet")
     settings = spark.read.schema(FOREST_SETTINGS).parquet(f"{data_dir}/forest_settings.parquet")
-    pieces = refit_forests(readings, settings, scratch_path(spark, "forest-refit"))
-    return pieces.groupBy("home_id", "tree", "n_train", "n_draws").agg(
-        F.max("depth").alias("depth"),
-        F.sum("n_leaves").alias("n_leaves"),
-        F.min("smallest_leaf").alias("smallest_leaf"),
-        F.max("root_value").alias("root_value"),
-    )
+    trees = refit_forests(readings, settings, scratch_path(spark, "forest-refit"))
+    return trees.select("home_id", "tree", "n_train", *TREE_FIGURES)
+
+
+def forest_store_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put the deployed forests into a store, and fetch the sizes of just those of the configured homes."""
+    deployed = spark.read.schema(DEPLOYED_TREES).parquet(f"{data_dir}/deployed_trees.parquet")
+    settings = spark.read.schema(FOREST_SETTINGS).parquet(f"{data_dir}/forest_settings.parquet")
+    path = scratch_path(spark, "forest-models")
+    store.save_models(deployed, path)
+    sizes = F.count("*").alias("n_trees"), F.sum(F.size("nodes.feature")).alias("n_nodes")
+    return store.load_models(spark, path, settings).groupBy("home_id").agg(*sizes)
 
 
 def forest_causal_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -333,6 +376,5 @@ def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def mutual_information(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each feature tells about a home's consumption, without any model."""
     readings = spark.read.schema(METER_READINGS).parquet(f"{data_dir}/meter_readings.parquet")
-    samples = home_samples(readings).rows.where(F.col("split") != "small")
-    inputs = op.feature_matrix(samples, LINEAR_FEATURES).select("home_id", "row_id", "x", "y").checkpoint()
-    return information.mutual_information(inputs, LINEAR_FEATURES)
+    samples = home_samples(readings).where(F.col("split") != "small")
+    return information.mutual_information(op.feature_matrix(samples, LINEAR_FEATURES), LINEAR_FEATURES)

@@ -24,16 +24,12 @@ BYTES_PER_OUTPUT_BATCH = 2 << 20
 XXH64_PRIMES = (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)
 
 
-def whole_groups(df: DataFrame, keys: Sequence[str], waves: int | None = None) -> DataFrame:
+def whole_groups(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Bring each group into one partition, and keep the cores busy however few bytes there are.
 
     A last key that is a number counts the blocks of a split home, and those are dealt out in turn.
-    For training, give the ``waves`` of tasks to run instead: partitions then get equal numbers of rows,
-    which costs a sampling pass over ``df`` but leaves no straggler from large groups that hash alike.
     """
-    partitions = task_count(df.sparkSession, waves or 1)
-    if waves:
-        return df.repartitionByRange(partitions, *keys)
+    partitions = task_count(df.sparkSession)
     *owner, block = keys
     if not owner or not isinstance(df.schema[block].dataType, IntegralType):
         return df.repartition(partitions, *keys)
@@ -79,21 +75,21 @@ def map_blocks(
     function: Callable[[pa.RecordBatch, Batches], Iterable[Columns]],
     schema: str,
     order: Sequence[str] = (),
-    waves: int | None = None,
+    unvisited: bool = False,
 ) -> DataFrame:
     """Call ``function`` with each bounded block of ``rows`` and a stream of the ``visitors`` with the same keys.
 
-    Only the block is held in memory, so any number of visitors can pass over it. Keys that
-    lack either side give nothing. ``waves`` is as for `whole_groups`.
+    Only the block is held in memory, so any number of visitors can pass over it. Keys that lack a block give
+    nothing, and neither do those that lack visitors, unless the ``unvisited`` blocks are asked for too.
     """
 
     def visit(batches: Batches) -> Iterable[Columns]:
         block = None
         for (is_visitor,), side in runs(batches, ["_is_visitor"]):
-            if not is_visitor:
-                block = pa.concat_batches(list(side))
-            elif block is not None:
-                yield from function(block, side)
+            if is_visitor:
+                return () if block is None else function(block, side)
+            block = pa.concat_batches(list(side))
+        return function(block, iter(())) if unvisited else ()
 
     def padded(side: DataFrame, other: DataFrame, is_visitor: bool) -> DataFrame:
         # The other side's arrays are empty rather than null: Arrow takes quadratic time over a run of null arrays.
@@ -102,7 +98,7 @@ def map_blocks(
         return side.withColumns({"_is_visitor": F.lit(is_visitor)} | dict.fromkeys(arrays, F.array()))
 
     both = padded(rows, visitors, False).unionByName(padded(visitors, rows, True), allowMissingColumns=True)
-    return map_groups(whole_groups(both, keys, waves), keys, visit, schema, ["_is_visitor", *order])
+    return map_groups(whole_groups(both, keys), keys, visit, schema, ["_is_visitor", *order])
 
 
 def xxhash64(*columns: np.ndarray | int) -> np.ndarray:

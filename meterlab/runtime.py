@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import atexit
+import re
 import shutil
 import tempfile
 import uuid
@@ -10,6 +11,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import urlparse
 
+import pyarrow.fs
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,6 +73,22 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{ensure_checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def shared_filesystem(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """How a task reaches a file that Spark names. Hadoop has its own schemes for S3, which Arrow does not know."""
+    return pyarrow.fs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", uri))
+
+
+def checkpoint_and_release(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` in the shared folder, then have Spark drop the shuffle files that led to it.
+
+    Nothing can need those files again, but Spark would keep them until the driver next collects garbage.
+    A job that shuffles its data in several steps thus needs disk for the largest step, not for their sum.
+    """
+    stored = df.checkpoint()
+    df.rdd.cleanShuffleDependencies(blocking=True)
+    return stored
+
+
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Checkpoint the narrow side of a join, and mark it for broadcast only if its row count allows.
 

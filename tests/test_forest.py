@@ -11,12 +11,14 @@ from pytest import approx
 
 from meterlab.jobs import forest
 from meterlab.models import large_forest
+from meterlab.models.blocks import COMPACT_ROWS, BlockReader, TrainingSet, deal_trees
 from meterlab.models.forest import SEARCH_SPACE, cross_validate, draw_settings, fit_forest, refine_grid, tune_forest
 from meterlab.models.forest_scoring import impurity_importance, permutation_importance, predict_forest, rank_features
 from meterlab.models.groups import xxhash64
 from meterlab.models.trees import Block, Links, Rule, TargetScale, bootstrap, scramble, tried_features
 from meterlab.schemas import FOREST_SETTING
-from tests.helpers import assert_same_rows, errors, frame, pandas_of
+from meterlab.sources.store import Store
+from tests.helpers import assert_same_rows, errors, frame, pandas_of, shuffles
 
 NAMES = ["step", "noise", "levels", "constant", "signed"]
 SAMPLES = "home_id STRING, row_id BIGINT, sample_no BIGINT, fold INT, x ARRAY<DOUBLE>, y DOUBLE"
@@ -161,7 +163,9 @@ def tied(n):
     return np.column_stack([tenths, tenths, x[:, 2], x[:, 3], x[:, 3]]), np.round(y / 2)
 
 
-def test_homes_too_large_for_a_task_get_the_same_trees(spark, split_above):
+def test_homes_too_large_for_a_task_get_the_same_trees(spark, split_above, monkeypatch):
+    """The tasks of the homes with up to 240 rows gather those, and the larger homes' rows are sent to them."""
+    monkeypatch.setattr(large_forest, "MAX_GATHERED_LOADS", 2)
     homes = {
         "A": planted(260),
         "tied": tied(240),
@@ -173,7 +177,7 @@ def test_homes_too_large_for_a_task_get_the_same_trees(spark, split_above):
     chosen = [(home, 3, depths.get(home), 10, 4, "sqrt", shares.get(home)) for home in homes]
     train, settings = samples(spark, **homes), frame(spark, chosen, "forest_settings")
     whole = sorted(fit_forest(train, NAMES, settings).collect())
-    split_above(120 // large_forest.COMPACT_ROWS)
+    split_above(120 // COMPACT_ROWS)
     fitted = fit_forest(train, NAMES, settings)
     trees = sorted(fitted.withColumn("seed", F.xxhash64(F.lit(42).cast("long"), "home_id")).collect())
     assert [tree[:-1] for tree in trees] == whole and len(trees) == 3 * len(homes)
@@ -187,32 +191,99 @@ def test_a_tree_with_many_levels_too_large_for_a_task(spark, split_above, monkey
     train = samples(spark, A=(x, 1.25 ** np.arange(-239.0, 1)))
     settings = frame(spark, [("A", 1, 8, 5, 2, "sqrt", None)], "forest_settings")
     whole = fit_forest(train, NAMES, settings).collect()
-    split_above(40 // large_forest.COMPACT_ROWS)
-    # So low a limit would otherwise also store the tree in pieces.
+    split_above(40 // COMPACT_ROWS)
+    # So low a limit would otherwise also cut branches off the tree.
     monkeypatch.setattr(large_forest, "NODES_PER_ROW", 1000)
     assert fit_forest(train, NAMES, settings).collect() == whole
 
 
-def test_homes_too_large_for_a_task_get_the_same_fold_scores(spark, split_above):
-    train = samples(spark, A=planted(300), tied=tied(300))
-    family = [(1, 4, None, 5), (2, 2, 1, 5), (3, 4, 4, 40), (4, 3, None, 500)]
-    candidates = frame(spark, [(home, *row, 2, "sqrt", None) for home in ("A", "tied") for row in family], CANDIDATES)
+def test_homes_too_large_for_a_task_get_the_same_fold_scores(spark, split_above, monkeypatch):
+    """The rows of the two larger homes are sent to their tasks, in several waves."""
+    monkeypatch.setattr(large_forest, "MAX_GATHERED_LOADS", 2.5)
+    homes = {"A": planted(300), "tied": tied(300), "sent": planted(330, 1), "flat": (planted(310)[0], np.ones(310))}
+    train, family = samples(spark, **homes), [(1, 4, None, 5), (2, 2, 1, 5), (3, 4, 4, 40), (4, 3, None, 500)]
+    candidates = frame(spark, [(home, *row, 2, "sqrt", None) for home in homes for row in family], CANDIDATES)
     whole = cross_validate(train, NAMES, candidates).toArrow()
-    split_above(120 // large_forest.COMPACT_ROWS)
+    split_above(120 // COMPACT_ROWS)
     assert_same_rows(cross_validate(train, NAMES, candidates), whole, tolerance=2e-10)
 
 
-def test_a_tree_in_pieces_predicts_and_explains_like_the_whole(spark, split_above, monkeypatch):
-    train, test = samples(spark, A=planted(200)), samples(spark, A=planted(30, 1))
-    settings = frame(spark, [("A", 2, None, 5, 2, "sqrt", None)], "forest_settings")
+def test_stored_blocks_give_back_every_homes_rows(spark, split_above):
+    split_above(20)
+    homes = {"A": planted(95), "a/b=%": planted(1, 1), "": planted(10, 2)}
+    training, reader = TrainingSet.of(samples(spark, **homes).repartition(3)), BlockReader()
+    located = training.with_addresses(training.folds.select("home_id").distinct(), 100).collect()
+    assert (training.largest, training.blocks.count(), len(located)) == (95, 12, 3)
+    for home, addresses in located:
+        rows = reader.read(*addresses)
+        assert (rows.x == homes[home][0]).all() and (rows.y == homes[home][1]).all()
+
+
+def test_every_tree_is_dealt_once_and_tasks_get_equal_work(spark):
+    sizes = [(300, 1000), (1, 7), *[(50, 3)] * 200, (7, 900)]
+    shares = deal_trees(frame(spark, sizes, "n_trees INT, work INT"), F.col("work"), 20_000, ["work"])
+    trees, work = defaultdict(list), defaultdict(int)
+    for share in shares.withColumn("partition", F.spark_partition_id()).collect():
+        trees[share.forest, share.n_trees] += range(share.first, share.end)
+        work[share.partition] += share.work * (share.end - share.first)
+    assert len(trees) == len(sizes) and all(sorted(own) == list(range(n)) for (_, n), own in trees.items())
+    assert len(work) == 17 and max(work.values()) - min(work.values()) <= 2000
+
+
+@pytest.mark.parametrize("limit", [250_000, 50])
+def test_more_trees_shuffle_no_more_rows(spark, split_above, limit):
+    """Whether or not the home fits in a task, no shuffle has features, and a task sends its votes just once."""
+    split_above(limit)
+    training, ballots = TrainingSet.of(samples(spark, A=planted(300))), []
+    for n_trees in (30, 60):
+        candidates = frame(spark, [("A", 1, n_trees, 3, 5, 2, "sqrt", None)], CANDIDATES)
+        moved = shuffles(cross_validate(training, NAMES, candidates))
+        assert not any("x" in columns for columns, _ in moved)
+        ballots.append(sum(rows for columns, rows in moved if "votes" in columns))
+    assert 0 < ballots[1] <= 1.25 * ballots[0]
+
+
+def test_features_beyond_the_range_of_a_float_stay_apart(spark, split_above):
+    x, y = planted(200)
+    x[:, 0] = np.where(x[:, 0] > 0.3, x[:, 0] * 2.0**1000, x[:, 0])
+    train = samples(spark, A=(x, y))
+    settings = frame(spark, [("A", 4, 2, 5, 2, "sqrt", None)], "forest_settings")
+    trees = fit_forest(train, NAMES, settings).withColumn("seed", F.xxhash64(F.lit(42).cast("long"), "home_id"))
+    trees = sorted(trees.collect())
+    for tree in trees:
+        check_tree(tree, x, y, bootstrap(xxhash64(tree.seed, tree.tree), tree.n_train, tree.n_draws)[0])
+    assert any(node.threshold == approx(2.0**999, rel=0.05) for tree in trees for node in tree.nodes)
+    split_above(120 // COMPACT_ROWS)
+    assert sorted(fit_forest(train, NAMES, settings).collect()) == [tree[:-1] for tree in trees]
+
+
+def test_only_a_tree_too_large_for_a_row_has_branches(spark, split_above, monkeypatch, tmp_path):
+    """Home B's trees could have more nodes than a row holds, but its target is so simple that they do not."""
+    x, y = planted(200)
+    train = samples(spark, A=(x, y), B=(np.tile(x[:, :1], 5), 1.0 * (x[:, 0] > 0.5)))
+    test = samples(spark, A=planted(30, 1))
+    settings = frame(spark, [(home, 2, None, 5, 2, "sqrt", None) for home in "AB"], "forest_settings")
     whole = fit_forest(train, NAMES, settings).checkpoint()
-    predictions = predict_forest(test, whole, NAMES).toArrow()
-    split_above(120 // large_forest.COMPACT_ROWS)
+    uses = [lambda trees: predict_forest(test, trees, NAMES), impurity_importance]
+    uses.append(lambda trees: permutation_importance(test, trees, NAMES, repeats=2))
+    wanted = [use(whole).toArrow() for use in uses]
+
+    split_above(120 // COMPACT_ROWS)
     monkeypatch.setattr(large_forest, "NODES_PER_ROW", 1)
-    pieces = fit_forest(train, NAMES, settings).checkpoint()
-    assert pieces.count() > 2 and pieces.agg(F.sum("n_leaves")).first() == whole.agg(F.sum("n_leaves")).first()
-    assert_same_rows(predict_forest(test, pieces, NAMES), predictions)
-    assert_same_rows(impurity_importance(pieces), impurity_importance(whole))
+    fitted = fit_forest(train, NAMES, settings).checkpoint()
+    models = forest.save_forests(fitted, str(tmp_path))
+    assert_same_rows(models.drop("nodes", "branch_set"), whole.drop("nodes", "branch", "branch_set"))
+    for tree in models.collect():
+        assert len(tree.nodes) <= 30 and (tree.branch_set is None) == (tree.home_id == "B")
+        assert all(node.value is not None and tuple(node).count(None) in (0, 5) for node in tree.nodes)
+
+    # The branches of a later run that stopped before it wrote its trees must not count.
+    stray = fitted.where(F.col("branch") > 0).withColumn("branch_set", F.lit(0).cast("long"))
+    branches = Store.open(spark, f"{tmp_path}/branches")
+    branches.upsert(stray.select(branches.read().columns))
+    split_above(250_000)
+    for use, rows in zip(uses, wanted):
+        assert_same_rows(use(forest.load_forests(spark, str(tmp_path))), rows)
 
 
 def test_a_forest_does_not_depend_on_partitioning_or_other_homes(spark):
@@ -250,7 +321,7 @@ def test_sharing_trees_between_candidates_changes_no_score(spark):
 
 def test_cross_validation_never_learns_from_the_held_fold(spark, split_above):
     """Each fold has its own level, which no other fold reveals. The larger home takes the route of split homes."""
-    split_above(100 // large_forest.COMPACT_ROWS)
+    split_above(100 // COMPACT_ROWS)
     homes = {
         home: (planted(n)[0], np.repeat([0.0, 10, 0], n // 3) + planted(n)[1] / 50)
         for home, n in (("A", 60), ("B", 180))
@@ -355,6 +426,14 @@ def test_searches_mark_one_best_candidate_per_home(spark, data_dir, query):
         assert len(others) + 1 in (6, 12, 20)
 
 
+def test_the_tuning_report_repeats_the_random_search_and_scores_a_setting_alike_in_both_rounds(spark, data_dir):
+    report = forest.forest_tuning_report(spark, data_dir)
+    first_round = report.where(F.col("search_round") == "random").drop("search_round")
+    assert_same_rows(first_round, forest.forest_random_search(spark, data_dir), tolerance=1e-9)
+    scores = pandas_of(report).groupby(["home_id", *SEARCH_SPACE], dropna=False).mean_r2
+    assert (scores.size() == 2).any() and (scores.max() - scores.min()).max() < 1e-9
+
+
 def test_configured_homes_get_their_forest_and_honest_metrics(spark, data_dir, expected):
     settings = pd.read_parquet(f"{data_dir}/forest_settings.parquet").set_index("home_id")
     test = expected("home_feature_table").query("split == 'test' and home_id in @settings.index")

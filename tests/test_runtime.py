@@ -23,3 +23,9 @@ def test_a_lookup_is_broadcast_only_when_small(spark, monkeypatch, capsys):
     for rows, is_hinted in ((3, True), (4, False)):
         runtime.broadcast_if_small(spark.range(rows)).explain(extended=True)
         assert ("broadcast" in capsys.readouterr().out) == is_hinted
+
+
+def test_tasks_reach_the_addresses_that_spark_gives_them(monkeypatch):
+    assert runtime.shared_filesystem("file:/shared/two%20words")[1] == "/shared/two words"
+    monkeypatch.setattr(runtime.pyarrow.fs, "FileSystem", SimpleNamespace(from_uri=str))
+    assert runtime.shared_filesystem("s3a://made-up-bucket/s3a") == "s3://made-up-bucket/s3a"

@@ -2,14 +2,21 @@
 
 This is the first estimator of Kraskov, Stögbauer and Grassberger (2004): take each point's distance
 to its k-th neighbour in the maximum norm, then count the points that are closer along each axis.
-A home that fits in a task is searched there, and a larger one in slabs. Both start from the same points,
-because the noise that breaks ties is a hash of the row, so both give the same estimate.
+A home that fits in a task is searched there. The points of a larger one are cut into *slabs* along each axis:
+
+1. A point is searched in the one of its two slabs that leaves it more room. If the radius found there reaches
+   beyond that slab, the point also visits the slabs that it reaches.
+2. The number of points below a value is the offset of that value's slab plus a binary search within it, and the
+   difference between the two ends of a radius counts the closer points.
+
+Both routes start from the same points, because the noise that breaks ties is a hash of the row, so both give
+the same estimate.
 """
 
 from __future__ import annotations
 
+import functools
 import math
-import sys
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -18,8 +25,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlab.models.groups import Batches, Columns, map_blocks, map_groups, matrix, whole_groups, xxhash64
-from meterlab.operators.series import Running, Series
-from meterlab.runtime import broadcast_if_small, max_group_rows
+from meterlab.operators.series import Rows, Series
+from meterlab.runtime import concurrently, max_group_rows, task_count
 
 # Size of the noise that breaks ties, relative to the scaled values.
 NOISE = 1e-10
@@ -28,25 +35,38 @@ JUST_INSIDE = 1 - 2**-50
 POINTS_PER_TASK = 30_000
 # The search costs more per point in a larger slab, so slabs stay well below the limit.
 SLABS_PER_LIMIT = 8
+SAMPLES_PER_SLAB = 16
+# The most edges of slabs, at 8 bytes each, that are broadcast.
+MAX_BROADCAST_EDGES = 1 << 21
 DISTANCES_PER_STEP = 1 << 16
+# Harmonic numbers are added as whole multiples of this, which gives the same sum in any order.
+UNIT = 2.0**-40
 
-# ``pair`` is a hash of the seed, home and feature; ``u`` is the feature's value and ``v`` the target's.
-POINT = ["pair", "row_id", "u", "v"]
-RADIUS_SCHEMA = "row_id BIGINT, u DOUBLE, v DOUBLE, radius DOUBLE"
+# ``pair`` is a hash of the seed, home and feature. Axis 0 is the feature's value ``u``, and axis 1 the target's ``v``.
+SLAB = ["pair", "axis", "slab"]
+EDGES = "u_edges ARRAY<DOUBLE>, v_edges ARRAY<DOUBLE>"
+# A slab's points are in the order of its axis. ``radius`` is NaN for those that are searched in their other slab.
+SLAB_SCHEMA = (
+    f"{EDGES}, row_ids ARRAY<BIGINT>, points ARRAY<DOUBLE>, radius ARRAY<DOUBLE>, "
+    "visits ARRAY<STRUCT<at BIGINT, u DOUBLE, v DOUBLE, to_axis INT, first BIGINT, last BIGINT>>"
+)
 
 
-def mutual_information(samples: DataFrame, features: Sequence[str], k: int = 3, seed: int = 42) -> DataFrame:
+def mutual_information(samples: Rows, features: Sequence[str], k: int = 3, seed: int = 42) -> DataFrame:
     """``mutual_info`` in nats and ``n_rows`` for every home and feature; negative estimates become 0.
 
     ``samples`` has ``row_id``, the array ``x`` of ``features`` and the target ``y``. Every feature counts as
     continuous: it is divided by its standard deviation and jittered to break ties. NaN counts as 0, and
-    infinity as the largest double.
+    infinity as the largest double. A DataFrame is read twice, so checkpoint it first.
     """
     home_seed = F.xxhash64(F.lit(seed).cast("long"), "home_id").alias("seed")
-    homes = Series.of(samples.select("home_id", home_seed, "row_id", "x", "y"), order=["row_id"])
+    homes = samples if isinstance(samples, Series) else Series.of(samples, order=["row_id"])
+    homes = homes.select("home_id", home_seed, "row_id", "x", "y")
     crowding = _crowding_in_memory(homes.short, len(features), k)
     if homes.long is not None:
-        crowding = crowding.unionByName(_crowding_by_slabs(homes.long.checkpoint(), len(features), k))
+        by_slabs = functools.partial(_crowding_by_slabs, homes.long, homes.long_rows * len(features), k)
+        of_short, of_long = concurrently(homes.sparkSession, crowding.checkpoint, by_slabs)
+        crowding = of_short.unionByName(of_long)
     estimate = _harmonic(F.col("n_rows") - 1) + _harmonic(F.lit(k - 1)) - F.col("crowding")
     return crowding.select(
         "home_id",
@@ -98,16 +118,40 @@ def _jittered(values: np.ndarray, deviation: np.ndarray, size: np.ndarray, *keys
     return values / scale + NOISE * np.maximum(1, size / scale) * normal
 
 
-def _deviation_and_size(values: np.ndarray) -> tuple[float, float]:
-    """The standard deviation and the mean absolute value.
+def _moments(values: np.ndarray) -> np.ndarray:
+    """For each row of ``values``, figures that `_deviation_and_size` can merge.
 
-    Both are taken of values mapped to at most 1, which cannot overflow, and are rounded to single precision,
-    which hides the order of addition. `_jittered_points` does the same with aggregates.
+    They are the count and both extremes, and then the mean, the variance and the mean absolute value after
+    mapping the values to at most 1, so that nothing can overflow.
     """
-    low, high = values.min(), values.max()
-    half_range, largest = high / 2 - low / 2, max(-low, high)
-    spread = np.float32(((values / 2 - low / 2) / (half_range or 1)).std())
-    return 2 * float(spread) * half_range, float(np.float32((np.abs(values) / (largest or 1)).mean())) * largest
+    low, high = values.min(axis=1, keepdims=True), values.max(axis=1, keepdims=True)
+    mapped, sizes = _ratio(values / 2 - low / 2, high / 2 - low / 2), _ratio(np.abs(values), np.maximum(-low, high))
+    count = np.full(len(values), values.shape[1])
+    return np.array([count, low[:, 0], high[:, 0], mapped.mean(axis=1), mapped.var(axis=1), sizes.mean(axis=1)])
+
+
+def _deviation_and_size(parts: np.ndarray) -> np.ndarray:
+    """The standard deviation and the mean absolute value, as two columns of figures, from the `_moments` of all parts.
+
+    Both are rounded to single precision, which hides how the values were divided into parts.
+    """
+    count, lows, highs, mean, variance, size = parts.transpose(1, 0, 2)
+    low, high = lows.min(axis=0), highs.max(axis=0)
+    half_range, largest = high / 2 - low / 2, np.maximum(-low, high)
+    stretch, average = _ratio(highs / 2 - lows / 2, half_range), functools.partial(np.average, axis=0, weights=count)
+    mean = _ratio(lows / 2 - low / 2, half_range) + stretch * mean
+    spread = np.sqrt(average(stretch**2 * variance + (mean - average(mean)) ** 2))
+    size = average(size * _ratio(np.maximum(-lows, highs), largest))
+    return np.array([2 * np.float32(spread) * half_range, np.float32(size) * largest])[:, :, None]
+
+
+def _ratio(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    return part / np.where(whole > 0, whole, 1.0)
+
+
+def _finite_values(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """One row of values per feature, and one for the target."""
+    return np.nan_to_num(matrix(rows["x"]).T.copy()), np.nan_to_num(rows["y"].to_numpy())[None]
 
 
 def _crowding_in_memory(samples: DataFrame, n_features: int, k: int) -> DataFrame:
@@ -115,11 +159,11 @@ def _crowding_in_memory(samples: DataFrame, n_features: int, k: int) -> DataFram
 
     def estimate(batches: Batches) -> Iterator[Columns]:
         block = pa.concat_batches(list(batches))
-        x, y, n = np.nan_to_num(matrix(block["x"])).T, np.nan_to_num(block["y"].to_numpy()), len(block)
+        (x, y), n = _finite_values(block), len(block)
         places = block["first"][0].as_py() + np.arange(len(x))
         keys = xxhash64(block["seed"][0].as_py(), places)[:, None], block["row_id"].to_numpy()
-        u = _jittered(x, *np.array([_deviation_and_size(values) for values in x]).T[:, :, None], *keys, 0)
-        v = _jittered(y, *_deviation_and_size(y), *keys, 1)
+        u = _jittered(x, *_deviation_and_size(_moments(x)[None]), *keys, 0)
+        v = _jittered(y, *_deviation_and_size(_moments(y)[None]), *keys, 1)
         harmonic = np.append(0, np.cumsum(1 / np.arange(1, n)))
         crowding = np.zeros(len(places))
         for column, points in enumerate(np.stack([u, v], axis=1)):
@@ -140,124 +184,180 @@ def _crowding_in_memory(samples: DataFrame, n_features: int, k: int) -> DataFram
     return map_groups(whole_groups(shares, keys), keys, estimate, schema, ["row_id"]).drop("first")
 
 
-def _crowding_by_slabs(samples: DataFrame, n_features: int, k: int) -> DataFrame:
-    """The same figure for the homes that are too large for a task."""
-    pair, value, kind = F.xxhash64("seed", F.col("place").cast("long")).alias("pair"), F.col("value"), F.col("kind")
-    values = samples.select("seed", "row_id", F.col("y").alias("v"), F.posexplode("x").alias("place", "u"))
-    radii = _radii(_jittered_points(values.select(pair, "row_id", "u", "v")).checkpoint(), k).checkpoint()
-
-    # A running count of the points along each axis, read at both ends of every radius, counts the closer ones.
-    reach, (upper_end, point, lower_end) = F.col("radius") * JUST_INSIDE, range(3)
-    events = radii.select("pair", "row_id", "radius", F.posexplode(F.array("u", "v")).alias("axis", "value")).select(
-        "pair", "axis", "row_id", F.posexplode(F.array(value + reach, value, value - reach)).alias("kind", "value")
-    )
-    lines = Series.of(events, ["pair", "axis"], ["value", "kind", "row_id"])
-    between = F.sum(F.when(kind == upper_end, F.col("seen")).when(kind == lower_end, -F.col("seen")))
-    crowding = (
-        lines.running(seen=Running("sum", (kind == point).cast("long")))
-        .rows.where(kind != point)
-        .groupBy("pair", "axis", "row_id")
-        .agg(F.greatest(F.lit(0), between - 1).alias("closer"))
-        .groupBy("pair")
-        .agg(F.sum(_harmonic(F.col("closer")).cast("decimal(18, 14)")).cast("double").alias("total"))
+def _crowding_by_slabs(samples: DataFrame, n_points: int, k: int) -> DataFrame:
+    """The same figure for the homes that are too large for a task, which have ``n_points`` rows times features."""
+    slab_rows = max(SAMPLES_PER_SLAB, max_group_rows(samples.sparkSession) // SLABS_PER_LIMIT)
+    schema = (
+        "place INT, pair BIGINT, moments ARRAY<DOUBLE>, row_ids ARRAY<BIGINT>, points ARRAY<DOUBLE>, "
+        "sampled_ids ARRAY<BIGINT>, sampled_points ARRAY<DOUBLE>"
     )
-    homes = samples.groupBy("home_id", "seed").agg(F.count("*").alias("n_rows"))
-    pairs = homes.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(n_features - 1)))).select("*", pair)
-    mean = F.col("total") / F.col("n_rows")
-    return pairs.join(crowding, "pair").select("home_id", "place", "n_rows", mean.alias("crowding"))
-
-
-def _jittered_points(points: DataFrame) -> DataFrame:
-    """Scale and jitter the points of large homes, with the figures of `_deviation_and_size` from aggregates."""
-    finite, extremes, figures = {}, [], []
-    for axis in ("u", "v"):
-        value, low, high = F.col(axis), F.col(f"{axis}_low"), F.col(f"{axis}_high")
-        half_range, largest = high / 2 - low / 2, F.greatest(-low, high)
-        spread = F.stddev_pop(F.try_divide(value / 2 - low / 2, half_range)).cast("float").cast("double")
-        size = F.avg(F.try_divide(F.abs(value), largest)).cast("float").cast("double")
-        below_infinity = F.least(F.nanvl(value, F.lit(0.0)), F.lit(sys.float_info.max))
-        finite[axis] = F.greatest(below_infinity, F.lit(-sys.float_info.max))
-        extremes += [F.min(value).alias(f"{axis}_low"), F.max(value).alias(f"{axis}_high")]
-        figures.append(F.coalesce(2 * spread * F.max(half_range), F.lit(0.0)).alias(f"{axis}_deviation"))
-        figures.append(F.coalesce(size * F.max(largest), F.lit(0.0)).alias(f"{axis}_size"))
-    points = points.withColumns(finite)
-    ranges = broadcast_if_small(points.groupBy("pair").agg(*extremes))
-    scales = points.join(ranges, "pair").groupBy("pair").agg(*figures)
-
-    def jitter(batches: Batches) -> Batches:
-        for batch in batches:
-            columns = {name: batch[name].to_numpy() for name in batch.column_names}
-            for number, axis in enumerate(("u", "v")):
-                scale = columns[f"{axis}_deviation"], columns[f"{axis}_size"]
-                columns[axis] = _jittered(columns[axis], *scale, columns["pair"], columns["row_id"], number)
-            yield pa.record_batch({name: columns[name] for name in POINT})
-
-    return points.join(broadcast_if_small(scales), "pair").mapInArrow(jitter, points.schema.toNullable())
-
-
-def _radii(points: DataFrame, k: int) -> DataFrame:
-    """Each point's exact distance to its k-th neighbour.
-
-    The points are cut into slabs along each axis. A radius found inside either of a point's slabs is
-    final if it stays within that slab; the few other points then visit every slab that they reach.
-    """
+    summarize = functools.partial(_summarize_stretches, slab_rows // SAMPLES_PER_SLAB)
+    stretches = map_groups(samples, ["home_id", "seed"], summarize, schema).checkpoint()
+    slabs = _searched_slabs(stretches, 2 * n_points / slab_rows <= MAX_BROADCAST_EDGES, k)
 
-    def search_own_slab(batches: Batches) -> Iterator[Columns]:
-        slab = pa.concat_batches(list(batches))
-        own, value = _coordinates(slab), slab["value"].to_numpy()
-        radius = nearest_distances(own, own, k + 1)[:, k]
-        is_final = radius <= np.minimum(value - value.min(), value.max() - value)
-        yield {name: slab[name] for name in POINT[1:]} | {"radius": radius, "is_final": is_final}
-
-    def search_for_visitors(slab: pa.RecordBatch, visitors: Batches) -> Iterator[Columns]:
-        for batch in visitors:
-            distances = nearest_distances(_coordinates(slab), _coordinates(batch), k + 1)
-            yield {name: batch[name].to_numpy().repeat(k + 1) for name in POINT[1:]} | {"radius": distances.ravel()}
-
-    n_slabs = math.ceil(2 * points.count() * SLABS_PER_LIMIT / max_group_rows(points.sparkSession))
-    slabs = (
-        points.select("*", F.posexplode(F.array("u", "v")).alias("axis", "value"))
-        .repartitionByRange(n_slabs, "pair", "axis", "value")
-        .withColumn("slab", F.spark_partition_id())
-        .checkpoint()
-    )
-    bounds = (
-        map_groups(slabs, ["pair", "axis", "slab"], search_own_slab, f"{RADIUS_SCHEMA}, is_final BOOLEAN")
-        .groupBy(POINT)
-        .agg(F.min("radius").alias("radius"), F.bool_or("is_final").alias("is_final"))
-        .checkpoint()
+    visits = slabs.select("pair", F.struct("axis", "slab").alias("origin"), F.inline("visits")).withColumns(
+        {"axis": F.col("to_axis"), "slab": F.explode(F.sequence("first", "last"))}
     )
-    along_u = slabs.where(F.col("axis") == 0).select(*POINT, "slab")
-    visits = _reached_slabs(bounds.where(~F.col("is_final")), along_u)
-    visited = (
-        map_blocks(along_u, visits, ["pair", "slab"], search_for_visitors, RADIUS_SCHEMA)
-        .withColumn("place", F.row_number().over(Window.partitionBy("pair", "row_id").orderBy("radius")))
-        .where(F.col("place") == k + 1)
+    schema = "origin STRUCT<axis INT, slab BIGINT>, at BIGINT, distance DOUBLE"
+    answers = map_blocks(slabs.select(*SLAB, "points"), visits, SLAB, functools.partial(_answer_visits, k), schema)
+    answers = answers.select("pair", "origin.*", "at", "distance")
+
+    schema = "to_axis INT, to_slab BIGINT, row_id BIGINT, low DOUBLE, high DOUBLE"
+    ends = map_blocks(slabs.drop("visits"), answers, SLAB, functools.partial(_send_ends, k), schema, unvisited=True)
+    ends = ends.drop("axis", "slab").withColumnsRenamed({"to_axis": "axis", "to_slab": "slab"})
+    size, offset = F.size("row_ids"), F.sum("n").over(Window.partitionBy("pair", "axis").orderBy("slab")) - F.col("n")
+    offsets = slabs.select(*SLAB, size.alias("n")).select(*SLAB, offset.alias("offset"))
+    lines = slabs.select(*SLAB, F.slice("points", F.col("axis") * size + 1, size).alias("line")).join(offsets, SLAB)
+    counts = map_blocks(lines, ends, SLAB, _rank_ends, "row_id BIGINT, rank BIGINT, units BIGINT")
+
+    closer = F.greatest(F.sum("rank") - 1, F.lit(0))
+    totals = counts.groupBy("pair", "axis", "row_id").agg(
+        F.coalesce(F.sum(F.col("units").cast("decimal(20, 0)")), F.round(_harmonic(closer) / UNIT).cast("long"))
     )
-    return bounds.where(F.col("is_final")).select(*POINT, "radius").unionByName(visited.select(*POINT, "radius"))
-
-
-def _reached_slabs(points: DataFrame, slabs: DataFrame) -> DataFrame:
-    """Each point once for every slab within its ``radius``.
-
-    The two ends of every radius are sorted in among the slabs' lower bounds. The last bound before an end
-    names its slab, so no point is ever compared with a slab that it does not reach.
-    """
-    is_first = F.row_number().over(Window.partitionBy("pair").orderBy("slab")) == 1
-    starts = slabs.groupBy("pair", "slab").agg(F.min("u").alias("edge"))
-    starts = starts.withColumn("edge", F.when(is_first, -math.inf).otherwise(F.col("edge")))
-    # The margin covers the rounding of the two ends.
-    u, reach = F.col("u"), F.col("radius") + 1e-15 * (F.col("radius") + F.abs("u"))
-    ends = points.select(*POINT, F.posexplode(F.array(u - reach, u + reach)).alias("side", "edge"))
-    events = starts.unionByName(ends, allowMissingColumns=True).checkpoint()
-    placed = Series.of(events, ["pair"], ["edge", "side", "row_id"]).running(slab=Running("max", F.col("slab"))).rows
+    labels = stretches.select("pair", "home_id", "place", size.alias("n_rows"))
     return (
-        placed.where(F.col("side").isNotNull())
-        .groupBy(POINT)
-        .agg(F.sequence(F.min("slab"), F.max("slab")).alias("slabs"))
-        .select(*POINT, F.explode("slabs").alias("slab"))
+        labels.unionByName(totals.toDF("pair", "axis", "row_id", "units"), allowMissingColumns=True)
+        .groupBy("pair", "home_id", "place")
+        .agg(F.sum("n_rows").alias("n_rows"), F.sum("units").alias("units"))
+        .withColumn("total", F.max("units").over(Window.partitionBy("pair")).cast("double") * UNIT)
+        .where(F.col("place").isNotNull())
+        .select("home_id", "place", "n_rows", (F.col("total") / F.col("n_rows")).alias("crowding"))
     )
 
 
-def _coordinates(batch: pa.RecordBatch) -> np.ndarray:
-    return np.array([batch["u"].to_numpy(), batch["v"].to_numpy()])
+def _summarize_stretches(sample_every: int, batches: Batches) -> Iterator[Columns]:
+    """For each batch of a home's rows and each feature: the points, their `_moments`, and a sample of them."""
+    for rows in batches:
+        (x, y), row_ids = _finite_values(rows), rows["row_id"].to_numpy().copy()
+        sampled = (xxhash64(row_ids) % sample_every == 0).nonzero()[0]
+        points = [np.vstack([values, y]) for values in x]
+        yield {
+            "place": np.arange(len(x)),
+            "pair": xxhash64(rows["seed"][0].as_py(), np.arange(len(x))),
+            "moments": [_moments(own).ravel() for own in points],
+            "row_ids": [row_ids] * len(x),
+            "points": [own.ravel() for own in points],
+            "sampled_ids": [row_ids[sampled]] * len(x),
+            "sampled_points": [own[:, sampled].ravel() for own in points],
+        }
+
+
+def _searched_slabs(stretches: DataFrame, edges_are_few: bool, k: int) -> DataFrame:
+    """One checkpointed row of ``SLAB_SCHEMA`` per slab. The sample places the edges, which affect no result."""
+
+    def plan_slabs(batches: Batches) -> Iterator[Columns]:
+        parts = pa.concat_batches(list(batches))
+        scales = _deviation_and_size(matrix(parts["moments"]).reshape(len(parts), -1, 2))
+        sample = np.hstack([points.values.to_numpy().reshape(2, -1) for points in parts["sampled_points"]])
+        sample = _jittered(sample, *scales, parts["pair"][0].as_py(), parts["sampled_ids"].flatten().to_numpy(), axes)
+        u_edges, v_edges = (np.unique(np.sort(values)[SAMPLES_PER_SLAB::SAMPLES_PER_SLAB]) for values in sample)
+        yield {"scales": [scales.ravel()], "u_edges": [u_edges], "v_edges": [v_edges]}
+
+    def deal_points(batches: Batches) -> Batches:
+        for stretch in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+            pair, row_ids = stretch["pair"][0].as_py(), _array(stretch, "row_ids")
+            points = _jittered(_points(stretch), *_array(stretch, "scales").reshape(2, 2, 1), pair, row_ids, axes)
+            slabs, room = _slabs_of(stretch, points), []
+            for edges, values, slab in zip(_edges(stretch), points, slabs):
+                edges = np.concatenate([[-np.inf], edges, [np.inf]])
+                room.append(np.minimum(values - edges[slab], edges[slab + 1] - values))
+            for axis, slab in enumerate(slabs):
+                address = {"pair": np.full(len(slab), pair), "axis": np.full(len(slab), axis, np.int32), "slab": slab}
+                own_room = np.where(np.argmax(room, axis=0) == axis, room[axis], np.nan)
+                yield pa.record_batch(address | {"row_id": row_ids, "u": points[0], "v": points[1], "room": own_room})
+
+    def search(header: pa.RecordBatch, batches: Batches) -> Iterator[Columns]:
+        rows = pa.concat_batches([header.slice(0, 0), *batches])
+        order = np.argsort(rows["uv"[header["axis"][0].as_py()]].to_numpy())
+        row_ids, u, v, room = (rows[name].to_numpy()[order] for name in ("row_id", "u", "v", "room"))
+        points, radius, is_own = np.array([u, v]), np.full(len(rows), np.nan), ~np.isnan(room)
+        radius[is_own] = nearest_distances(points, points[:, is_own], k + 1)[:, k]
+
+        at = np.flatnonzero(radius > room)
+        # The margin covers the rounding of the two ends.
+        reach = radius[at] + 1e-15 * (radius[at] + np.abs(points[:, at]))
+        first, last = _slabs_of(header, points[:, at] - reach), _slabs_of(header, points[:, at] + reach)
+        axis = np.argmin(last - first, axis=0)
+        visits = {"at": at, "u": u[at], "v": v[at], "to_axis": np.int32(axis)}
+        visits = pa.record_batch(visits | {"first": axis.choose(first), "last": axis.choose(last)}).to_struct_array()
+        yield {name: header[name] for name in ("u_edges", "v_edges")} | {
+            "row_ids": [row_ids],
+            "points": [points.ravel()],
+            "radius": [radius],
+            "visits": pa.ListArray.from_arrays([0, len(visits)], visits),
+        }
+
+    axes, summaries = np.arange(2)[:, None], stretches.select("pair", "moments", "sampled_ids", "sampled_points")
+    summaries = summaries.repartition(task_count(stretches.sparkSession), "pair")
+    plans = map_groups(summaries, ["pair"], plan_slabs, f"scales ARRAY<DOUBLE>, {EDGES}").checkpoint()
+    planned = stretches.select("pair", "row_ids", "points").join(F.broadcast(plans) if edges_are_few else plans, "pair")
+    schema = "pair BIGINT, axis INT, slab BIGINT, row_id BIGINT, u DOUBLE, v DOUBLE, room DOUBLE"
+    headers = plans.select("*", F.posexplode(F.array(F.size("u_edges"), F.size("v_edges"))).alias("axis", "last"))
+    slab = F.explode(F.sequence(F.lit(0).cast("long"), "last")).alias("slab")
+    headers = headers.select("pair", "axis", slab, "u_edges", "v_edges")
+    points = planned.mapInArrow(deal_points, schema)
+    return map_blocks(headers, points, SLAB, search, SLAB_SCHEMA, unvisited=True).checkpoint()
+
+
+def _answer_visits(k: int, slab: pa.RecordBatch, visitors: Batches) -> Iterator[Columns]:
+    """The k + 1 smallest distances from each visitor to the slab's points."""
+    for batch in visitors:
+        distances = nearest_distances(_points(slab), np.array([batch["u"].to_numpy(), batch["v"].to_numpy()]), k + 1)
+        senders = np.arange(len(batch)).repeat(k + 1)
+        yield {name: batch[name].take(senders) for name in ("origin", "at")} | {"distance": distances.ravel()}
+
+
+def _send_ends(k: int, slab: pa.RecordBatch, answers: Batches) -> Iterator[Columns]:
+    """Settle the radii of a slab's own points, and address both ends of each, on both axes, to their slabs."""
+    radius, at, distance = _array(slab, "radius").copy(), np.zeros(0, np.int64), np.zeros(0)
+    for batch in answers:
+        at, distance = np.append(at, batch["at"].to_numpy()), np.append(distance, batch["distance"].to_numpy())
+        order = np.lexsort((distance, at))
+        order = order[np.arange(len(order)) - np.searchsorted(at[order], at[order]) <= k]
+        at, distance = at[order], distance[order]
+    radius[at[k :: k + 1]] = distance[k :: k + 1]
+
+    own = np.flatnonzero(~np.isnan(radius))
+    row_ids, points, reach = _array(slab, "row_ids")[own], _points(slab)[:, own], radius[own] * JUST_INSIDE
+    ends = points - reach, points + reach
+    for axis, (low, high, first, last) in enumerate(zip(*ends, *(_slabs_of(slab, end) for end in ends))):
+        apart = first != last
+        yield {
+            "to_axis": np.full(len(own) + apart.sum(), axis),
+            "to_slab": np.append(first, last[apart]),
+            "row_id": np.append(row_ids, row_ids[apart]),
+            "low": np.append(low, np.full(apart.sum(), np.nan)),
+            "high": np.append(np.where(apart, np.nan, high), high[apart]),
+        }
+
+
+def _rank_ends(slab: pa.RecordBatch, ends: Batches) -> Iterator[Columns]:
+    """The ``rank`` of each end that came alone, negative for a low one, and the summed ``units`` of all the others."""
+    line, offset = _array(slab, "line"), slab["offset"][0].as_py()
+    units = np.rint(np.append(0, np.cumsum(1 / np.arange(1, len(line) + 1))) / UNIT).astype(np.int64)
+    for batch in ends:
+        low, high = batch["low"].to_numpy(), batch["high"].to_numpy()
+        rank = np.where(np.isnan(high), 0, offset + np.searchsorted(line, high))
+        rank -= np.where(np.isnan(low), 0, offset + np.searchsorted(line, low, "right"))
+        alone = np.isnan(low) | np.isnan(high)
+        nothing, total = pa.nulls(1, pa.int64()), pa.array([units[np.maximum(rank[~alone] - 1, 0)].sum()])
+        yield {"row_id": nothing, "rank": nothing, "units": total}
+        rank = pa.array(rank[alone])
+        yield {"row_id": batch["row_id"].filter(alone), "rank": rank, "units": pa.nulls(len(rank), pa.int64())}
+
+
+def _array(row: pa.RecordBatch, name: str) -> np.ndarray:
+    return row[name][0].values.to_numpy()
+
+
+def _points(row: pa.RecordBatch) -> np.ndarray:
+    return _array(row, "points").reshape(2, -1)
+
+
+def _edges(row: pa.RecordBatch) -> list[np.ndarray]:
+    return [_array(row, "u_edges"), _array(row, "v_edges")]
+
+
+def _slabs_of(row: pa.RecordBatch, points: np.ndarray) -> np.ndarray:
+    """The slab of each point on both axes. A value on an edge belongs to the slab above it."""
+    return np.array([np.searchsorted(edges, values, "right") for edges, values in zip(_edges(row), points)])

@@ -5,6 +5,7 @@ import pytest
 from pytest import approx
 
 from meterlab.jobs import forest
+from meterlab.models import information
 from meterlab.models.information import mutual_information, nearest_distances
 from tests.helpers import frame
 
@@ -76,6 +77,22 @@ def test_splitting_a_home_changes_nothing_where_values_tie_or_are_huge(spark, sp
     assert whole["huge"] == approx(np.log(4), abs=0.15)
 
 
+def test_radii_that_span_many_slabs_and_edges_too_many_to_broadcast(spark, split_above, monkeypatch):
+    """Slabs of about 16 points are far thinner than most radii, and the outliers reach all of them."""
+    random = np.random.default_rng(5)
+    y = np.append(random.standard_cauchy(1497), [1e9, -1e9, 0])
+    features = {"wide": np.append(y[:-3] + random.normal(size=1497), [0, np.nan, 1e12]), "sign": np.sign(y)}
+    whole = estimates(spark, y, **features)
+    split_above(100)
+    monkeypatch.setattr(information, "MAX_BROADCAST_EDGES", 0)
+    assert estimates(spark, y, **features) == approx(whole, abs=1e-10) and whole["sign"] > 0.5
+
+
+def test_a_split_home_with_no_more_rows_than_neighbours_has_no_information(spark, split_above):
+    split_above(2)
+    assert estimates(spark, np.arange(3.0), rising=np.arange(3.0)) == {"rising": 0}
+
+
 def test_the_fleet_query_is_within_the_noise_of_tie_breaking(spark, data_dir, expected):
     homes = dict(list(expected("home_feature_table").query("split != 'small'").groupby("home_id")))
     found, random = forest.mutual_information(spark, data_dir).collect(), np.random.default_rng(3)

@@ -78,8 +78,10 @@ RAW_JOBS = {
 READING_JOBS = {
     "hourly": ("Spread typed readings' consumption over clock hours.",),
     "linear-retrain": ("Replace the stored linear models of the homes with enough typed readings.",),
+    "horizon": ("Measure how many readings ahead each home's linear model beats a naive forecast.", "--steps"),
     "forest-refit": ("Retrain each configured home's forest on typed readings, without tuning.", "--settings"),
     "forest-retune": ("Search the grid around each home's forest setting, and store the best forest.", "--settings"),
+    "forest-score": ("Score typed readings by the forests that a refit or retune stored in the output.", *HOMES),
     "select-models": ("Test each home's linear, forest and recurrent model, and store the best.", "--settings"),
 }
 RESPONSE_JOBS = {
@@ -193,10 +195,14 @@ def _run_on_readings(spark: SparkSession, args: argparse.Namespace) -> None:
             profiles.run_hourly(readings, args.output)
         case "linear-retrain":
             linear.retrain_linear(readings, f"{args.output}/models")
+        case "horizon":
+            linear.run_horizon(readings, args.output, args.steps)
         case "forest-refit":
             forest.refit_forests(readings, settings, args.output)
         case "forest-retune":
             forest.retune_forests(readings, settings, args.output)
+        case "forest-score":
+            forest.score_stored_forests(readings, args.output, _requested_homes(spark, args))
         case "select-models":
             comparison.select_models(readings, settings, args.output)
 

@@ -9,8 +9,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlab import operators as op
-from meterlab.jobs.preparation import RUN_TIME, clean_by_home, clean_for_linear, home_samples, training_samples
-from meterlab.models.linear import fit_linear, forecast_linear, predict_linear, solve, summarize
+from meterlab.jobs.preparation import (
+    MIN_ROWS,
+    RUN_TIME,
+    clean_by_home,
+    clean_for_linear,
+    home_samples,
+    training_samples,
+)
+from meterlab.models.linear import fit_linear, forecast_holdout, forecast_linear, predict_linear, solve, summarize
 from meterlab.operators import Series
 from meterlab.operators.features import FOLDS, LINEAR_FEATURES
 from meterlab.operators.quantiles import QUARTILES, with_fences, with_quantiles
@@ -77,6 +84,36 @@ def retrain_linear(readings: DataFrame, path: str) -> DataFrame:
     )
 
 
+def run_horizon(readings: DataFrame, output: str, steps: int = 24) -> DataFrame:
+    """Fit each home's model, forecast ``steps`` readings from each of its test rows, and return the errors by step.
+
+    Replaces three tables. ``horizon_errors`` is the result. In ``useful_horizons``, ``useful_steps`` is how many
+    steps in a row, from the first, a home's model has a lower RMSE than repeating the energy of 24 readings
+    before, out of the ``tested_steps`` that its hold-out allows. ``skipped_homes`` had too few rows.
+    """
+    cleaned = clean_by_home(readings).checkpoint()
+    samples = training_samples(cleaned).where(F.col("split") != "small").checkpoint()
+    models = fit_linear(samples.rows.where(F.col("split") == "train"))
+    metrics = op.regression_metrics(
+        forecast_holdout(samples, models, steps),
+        ["home_id", "step"],
+        cum_mae=F.avg(F.abs("cum_error")),
+        lag_24_rmse=F.sqrt(F.avg((F.col("actual") - F.col("lag_24")) ** 2)),
+    )
+    skipped = op.home_counts(cleaned.rows).where(F.col("n_rows") < MIN_ROWS["linear"])
+    errors, _ = concurrently(
+        readings.sparkSession,
+        lambda: publish(metrics.drop("r2").withColumnRenamed("n_test", "n_forecasts"), f"{output}/horizon_errors"),
+        lambda: publish(skipped, f"{output}/skipped_homes"),
+    )
+    first_loss = F.min(F.when(F.col("rmse") >= F.col("lag_24_rmse"), F.col("step")))
+    horizons = errors.groupBy("home_id").agg(
+        F.coalesce(first_loss - 1, F.max("step")).alias("useful_steps"), F.max("step").alias("tested_steps")
+    )
+    publish(horizons, f"{output}/useful_horizons")
+    return errors
+
+
 def linear_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the linear job: one least-squares model per home, and its hold-out errors."""
     raw = spark.read.schema(RAW_READINGS).parquet(f"{data_dir}/raw_readings.parquet")
@@ -239,3 +276,9 @@ def recursive_linear_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = spark.read.schema(METER_READINGS).parquet(f"{data_dir}/meter_readings.parquet")
     models = spark.read.schema(DEPLOYED_LINEAR).parquet(f"{data_dir}/deployed_linear.parquet")
     return forecast_linear(clean_by_home(readings).rows, models)
+
+
+def forecast_horizon_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the horizon job: each home's hold-out errors 1 to 24 readings ahead, beside those of a naive forecast."""
+    readings = spark.read.schema(METER_READINGS).parquet(f"{data_dir}/meter_readings.parquet")
+    return run_horizon(readings, scratch_path(spark, "horizon"))

@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlab.models.groups import Batches, Columns, map_groups, matrix
@@ -27,7 +27,9 @@ from meterlab.operators.features import (
     feature_matrix,
     latest_history,
 )
-from meterlab.operators.series import Rows
+from meterlab.operators.series import Rows, Series
+from meterlab.runtime import max_group_rows, task_count
+from meterlab.schemas import WEATHER
 
 # Singular values at or below this share of the largest count as zero.
 SINGULAR_CUTOFF = 1e-6
@@ -120,13 +122,7 @@ def forecast_linear(cleaned: DataFrame, models: DataFrame, steps: int = 24) -> D
         return F.timestamp_add("SECOND", F.col("interval_seconds") * step, F.col("last_ts"))
 
     def extend(past: Column, step: Column) -> Column:
-        values = {"temperature": latest[1], "humidity": latest[2], "humidity_temp": latest[2] * latest[1]}
-        values |= calendar_parts(time_of(step)) | {f"lag_{lag}": F.element_at(past, -lag) for lag in LAGS}
-        for size in ROLLING_SIZES:
-            recent = [F.element_at(past, -lag) for lag in range(1, size + 1)]
-            values[f"rolling_mean_{size}"] = mean = sum(recent) / size
-            values[f"rolling_std_{size}"] = F.sqrt(sum((energy - mean) ** 2 for energy in recent) / (size - 1))
-        return F.array_append(past, _prediction([values[name] for name in LINEAR_FEATURES]))
+        return _with_next_energy(past, time_of(step), latest[1], latest[2])
 
     ahead, step = F.sequence(F.lit(1), F.lit(steps)), F.col("step")
     extended = F.aggregate(ahead, F.transform("history", lambda measures: measures[0]), extend)
@@ -145,6 +141,65 @@ def forecast_linear(cleaned: DataFrame, models: DataFrame, steps: int = 24) -> D
     )
 
 
+def forecast_holdout(samples: Series, models: DataFrame, steps: int = 24) -> DataFrame:
+    """Start a forecast at every test row of ``samples``, for that row and up to ``steps`` - 1 further ones.
+
+    A forecast feeds its own predictions back in, knows the times of the rows ahead, and keeps the weather of the
+    row before its start. There is one row per ``home_id``, start (``sample_no``) and ``step``, with ``actual``,
+    ``predicted``, the actual row's ``lag_24``, and ``cum_error``: the forecast's errors summed through that step.
+
+    The starts are cut into stretches that borrow a few rows at either end, so no home is held by one task.
+    """
+    if steps < 1:
+        raise ValueError("A forecast needs at least one step.")
+    spark, place = samples.sparkSession, F.col("sample_no") - F.col("n_train")
+    length = max(HISTORY + steps, max_group_rows(spark) // (4 * steps))
+    served = F.sequence(F.floor(F.greatest(place - steps + 1, F.lit(0)) / length), F.floor((place + HISTORY) / length))
+    needed = samples.where(place >= -HISTORY).join(_aligned(models, LINEAR_FEATURES, PER_HOME), "home_id").rows
+
+    stretch = Window.partitionBy("home_id", "stretch").orderBy("sample_no")
+    known = {measure: F.lag(measure).over(stretch) for measure in WEATHER} | {
+        "past": F.collect_list("energy").over(stretch.rowsBetween(-HISTORY, -1)),
+        "ahead": F.collect_list(F.struct("ts", "energy", "lag_24")).over(stretch.rowsBetween(0, steps - 1)),
+    }
+    extended = F.aggregate(
+        "ahead.ts",
+        F.col("past").cast("array<double>"),
+        lambda past, ts: _with_next_energy(past, ts, *map(F.col, WEATHER)),
+    )
+    step, own = F.col("before") + 1, F.col("ahead")[F.col("before")]
+    return (
+        needed.withColumn("stretch", F.explode(served))
+        .repartition(task_count(spark), "home_id", "stretch")
+        .withColumns(known)
+        .where(F.floor(place / length) == F.col("stretch"))
+        .withColumn("path", F.slice(extended, HISTORY + 1, steps))
+        .withColumn("errors", F.zip_with("ahead.energy", "path", lambda actual, predicted: actual - predicted))
+        # For an inner explosion Spark would test each path for emptiness, and compute it a second time for that.
+        .select("*", F.posexplode_outer("path").alias("before", "predicted"))
+        .select(
+            "home_id",
+            "sample_no",
+            step.alias("step"),
+            own["energy"].alias("actual"),
+            "predicted",
+            own["lag_24"].alias("lag_24"),
+            F.aggregate(F.slice("errors", 1, step), F.lit(0.0), lambda total, kwh: total + kwh).alias("cum_error"),
+        )
+    )
+
+
+def _with_next_energy(past: Column, ts: Column, temperature: Column, humidity: Column) -> Column:
+    """The energies ``past``, followed by the prediction for the next reading."""
+    values = {"temperature": temperature, "humidity": humidity, "humidity_temp": humidity * temperature}
+    values |= calendar_parts(ts) | {f"lag_{lag}": F.element_at(past, -lag) for lag in LAGS}
+    for size in ROLLING_SIZES:
+        recent = [F.element_at(past, -lag) for lag in range(1, size + 1)]
+        values[f"rolling_mean_{size}"] = mean = sum(recent) / size
+        values[f"rolling_std_{size}"] = F.sqrt(sum((energy - mean) ** 2 for energy in recent) / (size - 1))
+    return F.array_append(past, _prediction([values[name] for name in LINEAR_FEATURES]))
+
+
 def _aligned(models: DataFrame, features: Sequence[str], on: Sequence[str]) -> DataFrame:
     """Put each model's coefficients in the order of ``features``, once per model rather than per row."""
 

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from meterlab.cli import JOBS, main
+from meterlab.jobs.comparison import model_selection_job
 from meterlab.jobs.forest import forest_causal_metrics, refit_forests
 from meterlab.jobs.lstm import SequenceStores
 from meterlab.jobs.preparation import typed_records
@@ -110,6 +111,22 @@ def test_refitting_replaces_all_trees_of_a_home_and_no_others(spark, tmp_path):
     assert sorted(row[:2] for row in as_deployed.collect()) == [("A", 0), ("A", 1), ("B", 0), ("B", 1), ("B", 2)]
     assert stored(tmp_path / "skipped_homes", "home_id", "n_rows") == [("gone", 0)]
 
+    readings.write.parquet(f"{tmp_path}/readings")
+    run("forest-score", tmp_path / "readings", tmp_path, "--homes", "A", "gone")
+    assert stored(tmp_path / "predictions", "home_id", "n_trees") == [("A", 2)] * 56
+
+
+def test_horizon_job_says_how_far_ahead_each_model_is_useful(spark, tmp_path):
+    records = [*raw_home("A", 200), *raw_home("brief", 74, 1, 200), *raw_home("short", 73, 2, 300)]
+    typed_records(frame(spark, records, "raw_readings")).write.parquet(f"{tmp_path}/readings")
+    run("horizon", tmp_path / "readings", tmp_path, "--steps", 12)
+    steps, wanted = stored(tmp_path / "horizon_errors", "home_id", "step", "rmse", "lag_24_rmse"), []
+    for home, tested in (("A", 12), ("brief", 10)):
+        wins = [rmse < naive for own, _, rmse, naive in steps if own == home]
+        wanted.append((home, [*wins, False].index(False), tested))
+    assert stored(tmp_path / "useful_horizons", "home_id", "useful_steps", "tested_steps") == wanted
+    assert stored(tmp_path / "skipped_homes", "home_id", "n_rows") == [("short", 73)]
+
 
 def test_sequence_job_keeps_other_homes_and_forecasts_from_the_store(spark, tmp_path):
     first = write(tmp_path, "first", [*raw_home("A", 124), *raw_home("short", 123, first_id=200)])
@@ -158,6 +175,7 @@ def test_selection_stores_each_homes_best_model(spark, tmp_path):
     assert set(stored(tmp_path / "models", "home_id", "model")) == winners
     assert len(stored(tmp_path / "predictions", "row_id")) == 3 * 26 + 12
     assert stored(tmp_path / "skipped_homes", "home_id", "n_rows") == [("short", 73)]
+    assert_same_rows(model_selection_job(spark, str(tmp_path)), Store.open(spark, f"{tmp_path}/metrics").read())
 
 
 def test_conformed_and_quarantined_rows_add_up_and_can_be_streamed(spark, tmp_path):

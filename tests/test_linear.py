@@ -6,7 +6,7 @@ import pytest
 from pytest import approx
 
 from meterlab.jobs import linear
-from meterlab.jobs.preparation import typed_records
+from meterlab.jobs.preparation import home_feature_table, typed_records
 from meterlab.models.linear import fit_linear, predict_linear
 from meterlab.operators.features import LINEAR_FEATURES
 from tests.helpers import errors, frame, pandas_of, raw_home
@@ -147,3 +147,35 @@ def test_a_fit_that_overflows_is_marked(spark):
     rows = [(home, scale * (-1) ** x, x) for home, scale in (("huge", 1.7e308), ("plain", 1.0)) for x in range(9)]
     models = fit_linear(frame(spark, rows, "home_id STRING, a DOUBLE, energy DOUBLE"), ["a"])
     assert {row.home_id: row.overflowed for row in models.collect()} == {"huge": True, "plain": False}
+
+
+def horizon_errors(rows):
+    """Each step's errors, with every forecast of a home worked out one reading at a time."""
+    coefficients, intercept = least_squares(rows[rows.split == "train"])
+    readings, found = rows.to_dict("records"), []
+    for start in np.flatnonzero(rows.split == "test"):
+        past, before, total = list(rows.energy[:start]), readings[start - 1], 0.0
+        for step, row in enumerate(readings[start : start + 24], 1):
+            values = row | {name: before[name] for name in ("temperature", "humidity", "humidity_temp")}
+            values |= {f"lag_{lag}": past[-lag] for lag in (1, 2, 3, 24)}
+            for n in (3, 7):
+                values |= {f"rolling_mean_{n}": np.mean(past[-n:]), f"rolling_std_{n}": np.std(past[-n:], ddof=1)}
+            past.append(intercept + coefficients @ [values[name] for name in FEATURES])
+            total += (error := row["energy"] - past[-1])
+            found.append((step, abs(error), error**2, abs(total), (row["energy"] - row["lag_24"]) ** 2))
+    steps = pd.DataFrame(found).groupby(0)
+    return np.column_stack([steps.size().index, steps.size(), steps.mean() ** [1, 0.5, 1, 0.5]])
+
+
+@pytest.mark.parametrize("limit", [250_000, 400])
+def test_forecasts_from_every_test_row(spark, data_dir, tmp_path, split_above, limit):
+    """The added home has enough test rows to fill several stretches once it is split."""
+    readings = spark.read.parquet(f"{data_dir}/meter_readings.parquet")
+    added = typed_records(frame(spark, raw_home("long", 700, first_id=-1000), "raw_readings")).select(readings.columns)
+    readings.union(added).write.parquet(f"{tmp_path}/meter_readings.parquet")
+    homes = homes_of(pandas_of(home_feature_table(spark, str(tmp_path))).query("split != 'small'"))
+    split_above(limit)
+    found = pandas_of(linear.forecast_horizon_job(spark, str(tmp_path)), "step")
+    assert set(found.home_id) == set(homes)
+    for home, steps in found.groupby("home_id"):
+        np.testing.assert_allclose(steps.drop(columns="home_id"), horizon_errors(homes[home]), rtol=1e-6, atol=1e-6)

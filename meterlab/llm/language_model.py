@@ -26,9 +26,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlab.llm import arrays
-from meterlab.llm.scale import checkpoint_and_release
 from meterlab.llm.texts import sized_batches, split_words
-from meterlab.runtime import ensure_checkpoint_dir, spread, task_count
+from meterlab.runtime import checkpoint_and_release, ensure_checkpoint_dir, spread, task_count
 
 SHARDS = "doc_ids array<bigint>, trains array<boolean>, lengths array<bigint>, codes binary, vocabulary binary"
 REQUESTS = "shard bigint, hash_range bigint, hashes binary, counts binary"

@@ -28,9 +28,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterlab.llm import arrays
-from meterlab.llm.scale import checkpoint_and_release
 from meterlab.llm.texts import NON_SPACE, sized_batches, split_words
-from meterlab.runtime import ensure_checkpoint_dir, scratch_path, spread
+from meterlab.runtime import checkpoint_and_release, ensure_checkpoint_dir, scratch_path, spread
 
 # Shingles are hashed into so many slots, on which the two permutations act.
 SLOTS = 1 << 20

@@ -28,9 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlab.llm import arrays
-from meterlab.llm.scale import checkpoint_and_release
 from meterlab.llm.texts import BATCH_BYTES, SPANS, annotate, sized_batches, span_lists
-from meterlab.runtime import broadcast_if_small, ensure_checkpoint_dir, spread, task_count
+from meterlab.runtime import broadcast_if_small, checkpoint_and_release, ensure_checkpoint_dir, spread, task_count
 
 # A document's place in the corpus: its id, and a hash of its text that orders rows with the same id.
 DOCUMENT = ["doc", "variant"]

@@ -1,4 +1,4 @@
-"""Ways to keep what one process holds, and what a job leaves on disk, within bounds."""
+"""Passing a query set of any size to the tasks in blocks of bounded size."""
 
 from __future__ import annotations
 
@@ -28,14 +28,3 @@ def query_blocks(queries: DataFrame, weight: Column, block_weight: int) -> Itera
     stored = spark.read.schema(dealt.schema).parquet(folder)
     for block in range(blocks):
         yield stored.where(F.col("block") == block).drop("block").toArrow()
-
-
-def checkpoint_and_release(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` in the shared folder, then have Spark drop the shuffle files that led to it.
-
-    Nothing can need those files again, but Spark would keep them until the driver next collects garbage.
-    A job that shuffles the corpus in several steps thus needs disk for the largest step, not for their sum.
-    """
-    stored = df.checkpoint()
-    df.rdd.cleanShuffleDependencies(blocking=True)
-    return stored

@@ -26,9 +26,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlab.llm import arrays
-from meterlab.llm.scale import checkpoint_and_release
 from meterlab.llm.texts import sized_batches
-from meterlab.runtime import ensure_checkpoint_dir, scratch_path, task_count
+from meterlab.runtime import checkpoint_and_release, ensure_checkpoint_dir, scratch_path, task_count
 
 LATIN_LETTER = r"[A-Za-zÀ-ÿ]"
 

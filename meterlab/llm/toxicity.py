@@ -25,9 +25,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlab.llm import arrays
-from meterlab.llm.scale import checkpoint_and_release
 from meterlab.llm.texts import ALPHANUMERIC, annotate, split_words
-from meterlab.runtime import ensure_checkpoint_dir, spread
+from meterlab.runtime import checkpoint_and_release, ensure_checkpoint_dir, spread
 
 # Common English abuse by kind. An entry is a whole word, or with a final * any word that begins so.
 LEXICONS = {

@@ -27,15 +27,13 @@ from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from meterlab.llm.scale import checkpoint_and_release
 from meterlab.llm.texts import sized_batches
-from meterlab.runtime import ensure_checkpoint_dir, scratch_path, spread, task_count
+from meterlab.runtime import checkpoint_and_release, ensure_checkpoint_dir, scratch_path, shared_filesystem, spread, task_count
 
 BUFFER_BYTES = 1 << 20
 RECORD_END = b"\r\n\r\n"
@@ -265,14 +263,14 @@ def _number(text: str | None) -> int | None:
 
 
 def _open(uri: str) -> io.BufferedReader:
-    filesystem, path = pyarrow.fs.FileSystem.from_uri(uri)
+    filesystem, path = shared_filesystem(uri)
     return io.BufferedReader(filesystem.open_input_file(path), BUFFER_BYTES)
 
 
 @contextlib.contextmanager
 def _create(uri: str) -> Iterator[BinaryIO]:
     """A new file, which gets its name only once it is complete."""
-    filesystem, path = pyarrow.fs.FileSystem.from_uri(uri)
+    filesystem, path = shared_filesystem(uri)
     folder, _, name = path.rpartition("/")
     filesystem.create_dir(folder)
     with filesystem.open_output_stream(f"{folder}/_{name}", compression=None, buffer_size=BUFFER_BYTES) as file:

@@ -48,6 +48,16 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return ordered[changes(ordered)]
 
 
+def stable_order(values: np.ndarray) -> np.ndarray:
+    """A stable ``argsort`` of non-negative longs that mostly differ in their high bits, at the speed of a sort.
+
+    Their positions ride along in the low bits, and a second pass mends the few that this left out of order.
+    """
+    low_bits = (1 << len(values).bit_length()) - 1
+    order = np.sort(values & ~low_bits | np.arange(len(values))) & low_bits
+    return order[np.argsort(values[order], kind="stable")]
+
+
 def merge_spans(starts: np.ndarray, ends: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Unite the half-open spans that overlap or touch within a row, and return them in order."""
     order = np.argsort(starts)
@@ -96,30 +106,31 @@ def flat_lists(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return lists.flatten().to_numpy(zero_copy_only=False), bounds_of(lists.value_lengths().fill_null(0).to_numpy())
 
 
-def suffix_array(symbols: np.ndarray) -> np.ndarray:
+def suffix_array(symbols: np.ndarray, bounds: np.ndarray | None = None) -> np.ndarray:
     """The start of every suffix of non-negative ``symbols``, in lexicographic order, by prefix doubling.
 
+    With ``bounds``, each row's suffixes are sorted among themselves; a row must then end in its only 0.
+
     The first sort compares as many symbols as fit in one integer. Each later one doubles that length, and
     takes only the suffixes that are still tied.
     """
     size = len(symbols)
+    keys = np.zeros(size, np.int64) if bounds is None else rows_of(bounds)
     bits = (int(symbols.max(initial=0)) + 1).bit_length()
-    known = 63 // bits
+    known, spare = divmod(63 - int(keys.max(initial=0)).bit_length(), bits)
     padded = np.concatenate([symbols.astype(np.int64) + 1, np.zeros(known, np.int64)])
-    keys = np.zeros(size, np.int64)
     for ahead in range(known):
         keys <<= bits
         keys |= padded[ahead : ahead + size]
 
     suffixes, slots = np.arange(size), np.arange(size)
-    ranks = np.zeros(size + 1, np.int64)
+    ranks, order = np.zeros(size + 1, np.int64), stable_order(keys << spare)
     while len(slots):
-        order = np.argsort(keys)
         tied = suffixes[slots] = suffixes[slots][order]
         first = changes(keys[order])
         ranks[tied] = np.maximum.accumulate(np.where(first, slots, 0)) + 1
         still = np.flatnonzero(~(first & np.append(first[1:], True)))
         slots, tied = slots[still], tied[still]
         keys = ranks[tied] << 32 | ranks[np.minimum(tied + known, size)]
-        known *= 2
+        order, known = np.argsort(keys, kind="stable"), 2 * known
     return suffixes

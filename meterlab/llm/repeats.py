@@ -1,18 +1,19 @@
 """Removing repeated passages from a corpus, exactly, by merging Burrows-Wheeler transforms.
 
 A *window* is a string of ``min_bytes`` bytes. The job finds the first occurrence of every window, and removes
-what the other occurrences cover. No task could hold a transform of the whole corpus, so the windows are first
-dealt into groups of bounded size in such a way that equal windows always share a group:
-
-1. A window's *anchor* is its substring of a third of its length with the smallest hash. Neighbouring windows
-   mostly have the same anchor, and together they form a *piece*. A piece whose anchor no other piece has
-   cannot hold a repeat, and its text is never moved.
-2. The other pieces are grouped by anchor, with identical ones combined before the shuffle. A crowded group is
-   divided by where in the window the anchor lies and by the text around it, until none is crowded.
-3. A task takes about 64 kilobytes of whole groups at a time. It builds a transform for each of a few shards
-   and merges these by refining their interleave (Holt and McMillan, 2014). When two neighbours part, the blocks
-   that they came from give their common prefix (Egidi and Manzini, 2017). An interval of suffixes that have
-   ``min_bytes`` in common holds the occurrences of one window, of which the earliest stays.
+what the other occurrences cover. No task could hold a transform of the whole corpus, so it first works out
+which transforms have to meet:
+
+1. A window's *anchor* is its substring of a third of its length with the smallest hash, and neighbouring
+   windows with the same anchor form a *piece*. A piece whose anchor no other piece has cannot hold a repeat.
+   Any other belongs to the *group* of the place where its anchor first occurs, so equal windows share a group.
+2. A document's consecutive pieces of one group are a *shard*. The task that has the document sorts each shard's
+   suffixes, and sends its transform to the group. No text is sent, and nothing has been compared so far.
+3. A group's transforms are merged by refining their interleave (Holt and McMillan, 2014). When two neighbours
+   part, the blocks that they came from give their common prefix (Egidi and Manzini, 2017). An interval of suffixes
+   that have ``min_bytes`` in common holds the occurrences of one window, of which the earliest stays.
+4. A crowded group is merged in parts. What is first in its part is grouped anew, by anchor and by the text
+   around that, until no group is crowded, and is then merged once more.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +37,7 @@ from meterlab.runtime import broadcast_if_small, checkpoint_and_release, ensure_
 DOCUMENT = ["doc", "variant"]
 # ``windows`` is a run of window starts in a document, packed as first << 32 | count.
 RUNS = "doc bigint, variant bigint, windows bigint"
-STRETCHES = "doc bigint, variant bigint, start bigint, text binary"
+SHARDS = "doc bigint, variant bigint, start bigint, group bigint, transform binary"
 PIECES = "doc bigint, variant bigint, start bigint, anchor_at int, piece binary"
 
 # The base of the anchors' polynomial hash: 2 ** 64 over the golden ratio, which carries every byte to the high bits.
@@ -43,10 +45,11 @@ HASH_BASE = 0x9E3779B97F4A7C15
 # Bytes that are hashed, and merged, at a time; few enough for the arrays to stay in the processor's cache.
 SCAN_BYTES = 1 << 15
 MERGE_BYTES = 1 << 16
-SHARDS_PER_MERGE = 4
+# Documents are divided at multiples of this, both into the places that name groups and into shards.
+SHARD_BYTES = 1 << 12
 # The most symbols by which one round refines the interleave.
-MAX_STRIDE = 16
-PIECES_PER_TASK = 50_000
+MAX_STRIDE = 64
+BYTES_PER_TASK = 8 << 20
 # How many parts a crowded group's range of anchor positions is divided into at a time.
 FAN_OUT = 8
 
@@ -77,12 +80,11 @@ def find_repeats(
     and text are one document, and all get its result. An empty table gives no rows. Other columns pass
     through, nulls included, unless they have the name of a result.
 
-    ``max_group_pieces`` bounds what must meet in one merge, and does not affect the result.
+    A merge takes about as much text as ``max_group_pieces`` windows at most, which does not affect the result.
     """
     if min_bytes < 1 or max_group_pieces < 1:
         raise ValueError("min_bytes and max_group_pieces must be at least 1.")
-    spark = docs.sparkSession
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(docs.sparkSession)
     keyed = docs.drop("n_bytes", "n_removed", "spans", "kept").select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc"),
         F.xxhash64("text").alias("variant"),
@@ -91,38 +93,62 @@ def find_repeats(
     text = F.make_valid_utf8("row.text")
     texts = keyed.select(*DOCUMENT, text.alias("text"))
 
-    # Where an anchor has just one piece, the minima describe that piece. Hot anchors are summed map-side.
-    unshared = checkpoint_and_release(
-        texts.mapInArrow(functools.partial(_list_anchors, min_bytes), f"{RUNS}, anchor bigint")
-        .groupBy("anchor")
-        .agg(F.count("*").alias("pieces"), *(F.min(name).alias(name) for name in [*DOCUMENT, "windows"]))
-        .where(F.col("pieces") == 1)
-        .groupBy(DOCUMENT)
-        .agg(F.collect_list("windows").alias("unshared"))
-    )
-    shared = checkpoint_and_release(
-        texts.join(unshared, DOCUMENT, "left").mapInArrow(functools.partial(_shared_stretches, min_bytes), STRETCHES)
-    )
-    pieces = shared.mapInArrow(functools.partial(_cut_pieces, min_bytes), PIECES)
-    groups, n_pieces = _bounded_groups(pieces, min_bytes, max_group_pieces)
-    earliest = checkpoint_and_release(
-        groups.repartition(max(task_count(spark), math.ceil(n_pieces / PIECES_PER_TASK)), "group")
-        .sortWithinPartitions("group")
-        .mapInArrow(functools.partial(_merge_groups, min_bytes), RUNS)
-        .groupBy(DOCUMENT)
-        .agg(F.collect_list("windows").alias("earliest"))
-    )
+    suspects = checkpoint_and_release(_suspect_pieces(texts, min_bytes))
+    with_suspects = texts.join(suspects, DOCUMENT).dropDuplicates(DOCUMENT)
+    shards = checkpoint_and_release(with_suspects.mapInArrow(functools.partial(_transform_shards, min_bytes), SHARDS))
+    firsts = _first_occurrences(shards, min_bytes, max_group_pieces)
+    earliest = checkpoint_and_release(firsts.groupBy(DOCUMENT).agg(F.collect_list("windows").alias("earliest")))
 
     cut = annotate(
-        keyed.join(unshared, DOCUMENT, "left").join(earliest, DOCUMENT, "left"),
-        {"text": text, "first_windows": F.flatten(F.array_compact(F.array("unshared", "earliest")))},
+        keyed.join(suspects, DOCUMENT, "left").join(earliest, DOCUMENT, "left"),
+        {"text": text, "suspect_windows": F.col("pieces.windows"), "first_windows": F.col("earliest")},
         f"n_bytes bigint, n_removed bigint, spans {SPANS}, kept binary",
         functools.partial(_remove_later_windows, min_bytes, whole_characters),
-        dropped=["unshared", "earliest"],
+        dropped=["pieces", "earliest"],
     )
     return cut.select("row.*", "n_bytes", "n_removed", "spans", "kept")
 
 
+def _suspect_pieces(texts: DataFrame, window: int) -> DataFrame:
+    """For each document that has any, the ``pieces`` whose anchor recurs: their ``windows`` and their ``group``."""
+    anchors = texts.mapInArrow(functools.partial(_list_anchors, window), f"{RUNS}, anchor bigint")
+    first_place = F.xxhash64(F.min("doc"), F.floor(F.shiftright(F.min_by("windows", "doc"), 32) / SHARD_BYTES))
+    # Hot anchors are summed map-side, and adaptive execution splits their part of the join.
+    recurring = checkpoint_and_release(
+        anchors.groupBy("anchor")
+        .agg(F.count("*").alias("pieces"), first_place.alias("group"))
+        .where(F.col("pieces") > 1)
+        .drop("pieces")
+    )
+    pieces = F.collect_list(F.struct("windows", "group")).alias("pieces")
+    return anchors.join(recurring.hint("shuffle_hash"), "anchor").repartition(*DOCUMENT).groupBy(DOCUMENT).agg(pieces)
+
+
+def _first_occurrences(shards: DataFrame, window: int, max_pieces: int) -> DataFrame:
+    """The ``RUNS`` of the windows in ``shards`` that occur nowhere earlier."""
+
+    def by_group(rows: DataFrame, n_bytes: int) -> DataFrame:
+        n_tasks = max(task_count(rows.sparkSession), math.ceil(n_bytes / BYTES_PER_TASK))
+        return rows.repartition(n_tasks, "group").sortWithinPartitions("group")
+
+    sizes = shards.groupBy("group").agg(F.sum(F.length("transform")).alias("bytes")).checkpoint()
+    n_parts = F.ceil(F.col("bytes") / (max_pieces * window))
+    crowded = broadcast_if_small(sizes.where(n_parts > 1).select("group", n_parts.alias("n_parts")))
+    part = F.pmod(F.xxhash64(*DOCUMENT, "start"), F.col("n_parts"))
+    parted = shards.join(crowded, "group", "left").select(
+        *DOCUMENT, "start", "transform", F.xxhash64("group", part).alias("group"), part.isNull().alias("is_whole")
+    )
+    parted = by_group(parted, sizes.agg(F.sum("bytes")).first()[0] or 0)
+    merged = checkpoint_and_release(parted.mapInArrow(functools.partial(_merge_shards, window), f"{RUNS}, text binary"))
+    settled = merged.where(F.col("text").isNull()).drop("text")
+    if crowded.isEmpty():
+        return settled
+
+    pieces = merged.dropna().mapInArrow(functools.partial(_cut_pieces, window), PIECES)
+    groups, n_pieces = _bounded_groups(pieces, window, max_pieces)
+    return settled.union(by_group(groups, n_pieces * window).mapInArrow(functools.partial(_merge_pieces, window), RUNS))
+
+
 def _bounded_groups(pieces: DataFrame, window: int, max_pieces: int) -> tuple[DataFrame, int]:
     """The earliest copy of each distinct piece, with a ``group`` of at most ``max_pieces``, and their number.
 
@@ -170,23 +196,40 @@ def _list_anchors(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa
             yield runs.append_column("anchor", anchors.view(np.int64))
 
 
-def _shared_stretches(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The ``STRETCHES`` of text that hold a document's windows, but for its ``unshared`` ones."""
+def _transform_shards(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ``SHARDS`` that the suspect ``pieces`` of each document make up."""
     for batch in sized_batches(batches):
         data, bounds = arrays.flat_bytes(batch["text"])
-        starts, ends = _other_windows(batch["unshared"], bounds, window)
-        rows, lengths = arrays.row_at(bounds, starts), ends - starts + window - 1
+        packed, groups = (field.to_numpy() for field in batch["pieces"].flatten().flatten())
+        packed = packed + (np.repeat(bounds[:-1], batch["pieces"].value_lengths().to_numpy()) << 32)
+        packed, first = np.unique(packed, return_index=True)
+        starts, ends, groups = packed >> 32, (packed >> 32) + (packed & 0xFFFFFFFF), groups[first]
+        rows = arrays.row_at(bounds, starts)
+        begins = arrays.changes(rows) | arrays.changes(groups) | arrays.changes((starts - bounds[rows]) // SHARD_BYTES)
+        begins[1:] |= starts[1:] != ends[:-1]
+
+        rows, starts, lengths = rows[begins], starts[begins], ends[np.roll(begins, -1)] - starts[begins] + window - 1
         text = arrays.binary_array(data[arrays.ranges(starts, lengths)], arrays.bounds_of(lengths))
-        stretches = batch.select(DOCUMENT).take(rows).append_column("start", starts - bounds[rows])
-        yield stretches.append_column("text", text)
+        columns = [*batch.select(DOCUMENT).take(rows).columns, starts - bounds[rows], groups[begins], text]
+        for shards in sized_batches([pa.record_batch(columns, [*DOCUMENT, "start", "group", "text"])], SCAN_BYTES):
+            yield shards.drop_columns("text").append_column("transform", transform(shards["text"]))
+
+
+def transform(texts: pa.Array) -> pa.Array:
+    """The Burrows-Wheeler transform of each text, with every byte raised by one and a 0 for the text's end."""
+    data, bounds = arrays.flat_bytes(texts)
+    # UTF-8 has no byte 255, which makes room for the 0.
+    symbols, bounds = np.insert(data + 1, bounds[1:], 0), bounds + np.arange(len(bounds))
+    return arrays.binary_array(symbols[arrays.suffix_array(symbols, bounds) - 1], bounds)
 
 
 def _cut_pieces(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The ``PIECES`` of each stretch."""
+    """The ``PIECES`` of each run of ``windows``, from its ``text``."""
     for batch in sized_batches(batches):
         data, bounds = arrays.flat_bytes(batch["text"])
         for rows, starts, counts, anchor_at, _ in _pieces(data, bounds, window):
-            lengths, in_document = counts + window - 1, batch["start"].to_numpy()[rows] + starts - bounds[rows]
+            lengths = counts + window - 1
+            in_document = (batch["windows"].to_numpy()[rows] >> 32) + starts - bounds[rows]
             text = arrays.binary_array(data[arrays.ranges(starts, lengths)], arrays.bounds_of(lengths))
             columns = [*batch.select(DOCUMENT).take(rows).columns, in_document, np.int32(anchor_at), text]
             yield pa.record_batch(columns, [*DOCUMENT, "start", "anchor_at", "piece"])
@@ -224,25 +267,34 @@ def _doubling_steps(length: int) -> Iterator[int]:
         covered += step
 
 
-def _merge_groups(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _merge_shards(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The first occurrences within each group, with their ``text`` unless the group ``is_whole``."""
+    for shards in _whole_groups(batches, MERGE_BYTES, "transform"):
+        runs = _merge(shards, window)
+        undecided = pc.if_else(runs["is_whole"], None, runs["text"])
+        yield runs.select([*DOCUMENT, "windows"]).append_column("text", undecided)
+
+
+def _merge_pieces(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The first occurrences among pieces that arrive in the order of their groups.
 
     A piece that is alone in its group has nothing to be merged with, and its windows all differ, because each
     has the anchor in another place.
     """
-    for batch in _whole_groups(batches, BATCH_BYTES):
+    for batch in _whole_groups(batches, BATCH_BYTES, "piece"):
         begins_group = arrays.changes(batch["group"].to_numpy())
         alone = begins_group & np.append(begins_group[1:], True)
         counts = np.diff(arrays.flat_bytes(batch["piece"])[1]) - window + 1
         yield batch.select(DOCUMENT).append_column("windows", batch["start"].to_numpy() << 32 | counts).filter(alone)
-        for groups in _whole_groups([batch.filter(~alone)], MERGE_BYTES):
-            yield _first_occurrences(groups, window)
+        for pieces in _whole_groups([batch.filter(~alone)], MERGE_BYTES, "piece"):
+            shards = pieces.drop_columns("piece").append_column("transform", transform(pieces["piece"]))
+            yield _merge(shards, window).select([*DOCUMENT, "windows"])
 
 
-def _whole_groups(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Regroup ordered pieces into batches of about ``size`` bytes, none of which ends within a group."""
+def _whole_groups(batches: Iterable[pa.RecordBatch], size: int, column: str) -> Iterator[pa.RecordBatch]:
+    """Regroup ordered rows into batches with about ``size`` bytes in ``column``, none of which ends within a group."""
     unfinished = []
-    for batch in sized_batches(batches, size, ["piece"]):
+    for batch in sized_batches(batches, size, [column]):
         batch = pa.concat_batches([*unfinished, batch])
         groups = batch["group"].to_numpy()
         complete = np.searchsorted(groups, groups[-1])
@@ -252,33 +304,34 @@ def _whole_groups(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.R
     yield from unfinished
 
 
-def _first_occurrences(pieces: pa.RecordBatch, window: int) -> pa.RecordBatch:
-    """The ``RUNS`` of windows that no earlier window among these pieces equals."""
-    pieces = pieces.sort_by([(name, "ascending") for name in [*DOCUMENT, "start"]])
-    data, bounds = arrays.flat_bytes(pieces["piece"])
-    # UTF-8 has no byte 255, which makes room for a 0 at the end of each piece.
-    symbols, bounds = np.insert(data + 1, bounds[1:], 0), bounds + np.arange(len(bounds))
+def _merge(shards: pa.RecordBatch, window: int) -> pa.RecordBatch:
+    """The runs of ``windows`` that equal no earlier one in these shards, with their ``text`` and their shard's row."""
+    shards = shards.sort_by([(name, "ascending") for name in [*DOCUMENT, "start"]])
+    last, bounds = arrays.flat_bytes(shards["transform"])
+    interleave, common_prefixes = merge_transforms(np.split(last, bounds[1:-1]), window)
+
+    # A suffix starts as many symbols into its shard as it takes steps back to reach the shard's beginning.
+    positions, hop = (last > 0).astype(np.int32), np.where(last > 0, _steps_back(last, bounds), np.arange(len(last)))
+    for _ in range(int(np.diff(bounds).max()).bit_length()):
+        positions, hop = positions + positions.take(hop, mode="clip"), hop.take(hop, mode="clip")
+    positions = positions + np.repeat(bounds[:-1], np.diff(bounds))
+    is_first, text = np.zeros(len(last), bool), np.empty_like(last)
+    is_first[np.minimum.reduceat(positions[interleave], np.flatnonzero(common_prefixes < window))] = True
+    text[positions - 1] = last - 1
 
-    transforms, positions = [], []
-    cuts = arrays.distinct(bounds[np.linspace(0, len(pieces), SHARDS_PER_MERGE + 1).astype(int)])
-    for start, end in itertools.pairwise(cuts):
-        shard = symbols[start:end]
-        # Ends of pieces sort among themselves by position, so that no comparison goes beyond a piece.
-        piece_ends = np.flatnonzero(shard == 0)
-        sortable = shard.astype(np.int32) + len(piece_ends)
-        sortable[piece_ends] = np.arange(len(piece_ends))
-        suffixes = arrays.suffix_array(sortable)
-        transforms.append(shard[suffixes - 1])
-        positions.append(suffixes + start)
-
-    interleave, common_prefixes = merge_transforms(transforms, window)
-    intervals = np.flatnonzero(common_prefixes < window)
-    is_first = np.zeros(len(symbols), bool)
-    is_first[np.minimum.reduceat(np.concatenate(positions)[interleave], intervals)] = True
     starts, ends = _runs(is_first & _window_starts(bounds, window + 1))
-    rows = arrays.row_at(bounds, starts)
-    windows = (pieces["start"].to_numpy()[rows] + starts - bounds[rows]) << 32 | (ends - starts)
-    return pieces.select(DOCUMENT).take(rows).append_column("windows", windows)
+    rows, lengths = arrays.row_at(bounds, starts), ends - starts + window - 1
+    windows = (shards["start"].to_numpy()[rows] + starts - bounds[rows]) << 32 | (ends - starts)
+    text = arrays.binary_array(text[arrays.ranges(starts, lengths)], arrays.bounds_of(lengths))
+    return shards.drop_columns("transform").take(rows).append_column("windows", windows).append_column("text", text)
+
+
+def _steps_back(last: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each row of some transforms, the row of the suffix that is one symbol longer: the last-to-first mapping."""
+    owners = np.repeat(np.arange(len(bounds) - 1, dtype=np.min_scalar_type(len(bounds))), np.diff(bounds))
+    by_symbol, back = np.argsort(last, kind="stable"), np.empty(len(last), np.int64)
+    back[by_symbol[np.argsort(owners[by_symbol], kind="stable")]] = np.arange(len(last))
+    return back
 
 
 def merge_transforms(transforms: Sequence[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -289,10 +342,9 @@ def merge_transforms(transforms: Sequence[np.ndarray], depth: int) -> tuple[np.n
     Only the transforms are read: no text is compared and no suffix is sorted again.
     """
     last = np.concatenate(transforms)
-    origins = arrays.bounds_of([len(transform) for transform in transforms])
-    following = np.concatenate([np.argsort(one, kind="stable") + origin for one, origin in zip(transforms, origins)])
-    back = np.empty_like(following)
-    back[following] = np.arange(len(last))
+    back = _steps_back(last, arrays.bounds_of(list(map(len, transforms))))
+    following = np.empty_like(back)
+    following[back] = np.arange(len(last))
 
     # The first two symbols of each suffix give the first interleave. Nothing follows the end of a string.
     take = functools.partial(np.take, mode="clip")
@@ -345,9 +397,9 @@ def _range_minima(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> n
 
 
 def _remove_later_windows(window: int, whole_characters: bool, batch: pa.RecordBatch) -> list:
-    """Cut from each text what its windows cover, apart from its ``first_windows``."""
+    """Cut from each text what its ``suspect_windows`` cover, apart from its ``first_windows``."""
     data, bounds = arrays.flat_bytes(batch["text"])
-    starts, ends = _other_windows(batch["first_windows"], bounds, window)
+    starts, ends = _runs(_listed(batch["suspect_windows"], bounds) & ~_listed(batch["first_windows"], bounds), bounds)
     starts, ends = arrays.merge_spans(starts, ends + window - 1, bounds)
     if whole_characters:
         continues = np.append(data & 0xC0 == 0x80, False)
@@ -364,12 +416,11 @@ def _window_starts(bounds: np.ndarray, window: int) -> np.ndarray:
     return _span_mask(bounds[:-1], np.maximum(bounds[1:] - window + 1, bounds[:-1]), bounds[-1])
 
 
-def _other_windows(runs: pa.Array, bounds: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """The starts and ends of the runs of windows that are not among each row's packed ``runs``."""
+def _listed(runs: pa.Array, bounds: np.ndarray) -> np.ndarray:
+    """True where a window starts that is among its row's packed ``runs``."""
     packed, run_bounds = arrays.flat_lists(runs)
     packed = np.sort(packed + (bounds[arrays.rows_of(run_bounds)] << 32))
-    listed = _span_mask(packed >> 32, (packed >> 32) + (packed & 0xFFFFFFFF), bounds[-1])
-    return _runs(_window_starts(bounds, window) & ~listed, bounds)
+    return _span_mask(packed >> 32, (packed >> 32) + (packed & 0xFFFFFFFF), bounds[-1])
 
 
 def _span_mask(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:

@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -59,6 +60,22 @@ def _suffixes(text):
     return np.array([text[start:] for start in range(len(text))], object)
 
 
+def test_each_text_gets_its_own_transform():
+    texts = [b"banana", b"", b"banana", b"ab" * 70, prose(1, 300).encode()]
+    ended = [bytes(byte + 1 for byte in text) + b"\0" for text in texts]
+    expected = [bytes(text[start - 1] for start in np.argsort(_suffixes(text))) for text in ended]
+    assert repeats.transform(pa.array(texts)).to_pylist() == expected
+
+
+def test_nothing_is_removed_unless_the_merge_finds_it(spark, monkeypatch):
+    def finding_nothing(transforms, depth):
+        return np.arange(size := sum(map(len, transforms))), np.zeros(size)
+
+    monkeypatch.setattr(repeats, "merge_transforms", finding_nothing)
+    texts = [prose(1, 900), prose(1, 900), f"{prose(2, 30)} {prose(1, 60)}", "z" * 300]
+    assert found_in(spark, texts) == [([], text.encode()) for text in texts]
+
+
 @pytest.mark.parametrize("max_group_pieces", [2048, 2])
 def test_copies_passages_and_loops(spark, max_group_pieces):
     passage, line, long = prose(1, 60), prose(2, 12), prose(3, 250_000, vocabulary=10**5)

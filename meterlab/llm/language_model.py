@@ -9,6 +9,9 @@ The counts grow with the corpus, so they are never gathered or broadcast. The co
 shards. Each shard sends its distinct n-grams, as hashes with its own counts, to the tasks that own
 their hash ranges; these add them up and answer with the totals. A frequent word thus costs one entry per
 shard, not one per occurrence, and entries travel as compressed arrays rather than as rows.
+
+A shard never sends more than a fixed number of requests. Where the corpus needs more ranges than that, a team
+of shards combines its requests for a coarse range, asks for the finer ranges within it, and relays the answers.
 """
 
 from __future__ import annotations
@@ -34,17 +37,20 @@ REQUESTS = "shard bigint, hash_range bigint, hashes binary, counts binary"
 ANSWERS = "shard bigint, hash_range bigint, totals binary, n_types bigint"
 SCORES = (
     "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
-    "base_score double, score double"
+    "base_score double, score double, unseen_score double"
 )
 
 MAX_ORDER = 6
 NGRAMS_PER_RANGE = 1 << 21
+# The most requests that a shard sends in a pass, or that a team makes of those for one range.
+FAN_OUT = 256
+SHARDS_PER_TASK = 2
 # The hash that stands for the end of a text.
 END = np.uint64(0)
 # Buckets per length of context, one for each power of two of the context's count.
 FREQUENCY_CLASSES = 64
-# Held-out tokens are tallied by the ratios of their estimates, in so many steps per factor of two.
-RATIO_STEPS, RATIO_LEVELS = 2, 128
+# Held-out tokens are tallied by the ratios of their estimates, which may span so many factors of two.
+RATIO_OCTAVES = 64
 EM_ROUNDS, EM_TOLERANCE = 500, 1e-7
 
 
@@ -55,7 +61,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_texts(
-    docs: DataFrame, held_out: Column, order: int = 3, shard_bytes: int = 4 << 20, passes: int = 3
+    docs: DataFrame, held_out: Column, order: int = 3, shard_bytes: int = 4 << 20, passes: int = 3, ratio_steps: int = 2
 ) -> DataFrame:
     """Train on the documents for which ``held_out`` is not true, and give the ``SCORES`` of all of them.
 
@@ -64,15 +70,21 @@ def score_texts(
     ``score`` is the model's log10 probability of the text, and ``base_score`` that of an add-one unigram
     model, the yardstick. Both treat all unknown words as one more type.
 
+    The model knows a training text by heart, so filter a corpus by ``unseen_score``: the ``score`` without the
+    text's own counts. It is comparable between all texts, and stands out for one that has a copy in training.
+
     A null or empty text is just the end token, and a text of any length is scored whole. Every row, repeated
     or with a null id, is counted and scored as a document of its own. Other columns are ignored. An empty
     table gives no rows; without training documents every token is unknown and all scores are 0.
 
     Counts are exchanged in ``passes``, each of which needs that share of the shuffle space. Neither
-    ``passes`` nor ``shard_bytes`` affects the result.
+    ``passes`` nor ``shard_bytes`` affects the result. To fit the weights, the ratios between a token's estimates
+    are rounded to ``ratio_steps`` steps per factor of two; more steps are more exact, and shuffle more.
     """
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"The order must be between 1 and {MAX_ORDER}.")
+    if not 0 < (order + 1) * FREQUENCY_CLASSES * (RATIO_OCTAVES * ratio_steps) ** (order + 1) < 2**63:
+        raise ValueError("There must be at least one ratio step, and few enough for a token's ratios to fit in a long.")
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     texts = docs.select(
@@ -83,24 +95,24 @@ def score_texts(
             functools.partial(_tokenise, shard_bytes), f"{SHARDS}, n_tokens bigint, n_train bigint"
         ).withColumn("shard", F.monotonically_increasing_id())
     )
-    sizes = shards.agg(F.sum("n_tokens"), F.sum("n_train"), F.sum(F.size(F.array_remove("trains", False)))).first()
-    n_tokens, train_tokens, train_docs = (size or 0 for size in sizes)
-
-    ranges_per_pass = max(task_count(spark), math.ceil(order * n_tokens / passes / NGRAMS_PER_RANGE))
+    n_training = F.size(F.array_remove("trains", False))
+    sizes = shards.agg(F.count("*"), F.sum("n_tokens"), F.sum("n_train"), F.sum(n_training)).first()
+    n_shards, n_tokens, train_tokens, train_docs = (size or 0 for size in sizes)
+
+    n_ranges = max(min(task_count(spark), FAN_OUT), math.ceil(order * n_tokens / passes / NGRAMS_PER_RANGE))
+    levels = next(level for level in itertools.count(1) if FAN_OUT**level >= n_ranges)
+    fan_out = next(size for size in itertools.count(1) if size**levels >= n_ranges)
+    span = (2**63 - 1) // (passes * fan_out**levels) * fan_out ** (levels - 1)
     answers = None
     for number in range(passes):
-        # The owner of a range reads its requests twice, to count and then to answer, so it holds only the sums.
-        answered = checkpoint_and_release(
-            shards.mapInArrow(functools.partial(_request_totals, order, ranges_per_pass, passes, number), REQUESTS)
-            .repartition(ranges_per_pass, "hash_range")
-            .withColumn("reading", F.explode(F.array(F.lit(1), F.lit(2))))
-            .sortWithinPartitions("hash_range", "reading")
-            .mapInArrow(_answer_requests, ANSWERS)
-        )
+        requests = shards.mapInArrow(functools.partial(_request_totals, order, span, passes, number), REQUESTS)
+        answered = _exchange(requests, span, fan_out, levels, fan_out**levels)
         answers = answered if answers is None else answers.unionByName(answered)
     n_types = answers.agg(F.sum("n_types")).first()[0] or 0
-    model = _Model(order, train_tokens, train_docs, n_types)
-    counted = shards.groupBy("shard").cogroup(answers.groupBy("shard"))
+    model = _Model(order, train_tokens, train_docs, n_types, ratio_steps)
+    n_tasks = max(task_count(spark), n_shards // SHARDS_PER_TASK)
+    shards, answers = (side.repartition(n_tasks, "shard").groupBy("shard") for side in (shards, answers))
+    counted = shards.cogroup(answers)
 
     # The tally has a bounded number of cells however large the corpus is, and each bucket is fitted by itself.
     weights = checkpoint_and_release(
@@ -114,6 +126,24 @@ def score_texts(
     return counted.applyInArrow(functools.partial(_score_shard, model), SCORES)
 
 
+def _exchange(requests: DataFrame, span: int, fan_out: int, levels: int, n_tasks: int) -> DataFrame:
+    """The checkpointed ``ANSWERS`` to requests for ranges of ``span`` hashes, which pass through so many ``levels``."""
+    requests = requests.withColumn("team", F.pmod(F.xxhash64("shard", F.lit(levels)), fan_out ** (levels - 1)))
+    owner, relayed = ["team", "hash_range"], None
+    if levels > 1:
+        requests, finer = checkpoint_and_release(requests), span // fan_out
+        by_team = requests.repartition(n_tasks, *owner).sortWithinPartitions(owner)
+        combined = by_team.mapInArrow(functools.partial(_combine_requests, finer), REQUESTS)
+        relayed = _exchange(combined, finer, fan_out, levels - 1, n_tasks).toDF("team", "part", "totals", "n_types")
+        relayed = relayed.withColumn("hash_range", F.floor(F.col("part") / fan_out))
+
+    # An owner reads its requests twice, to count and then to answer, so it holds only the sums.
+    arriving = requests if relayed is None else requests.unionByName(relayed, allowMissingColumns=True)
+    readings = F.when(F.col("shard").isNull(), F.lit([0])).otherwise(F.lit([1, 2]))
+    ordered = arriving.repartition(n_tasks, *owner).withColumn("reading", F.explode(readings))
+    return checkpoint_and_release(ordered.sortWithinPartitions(*owner, "reading").mapInArrow(_answer_requests, ANSWERS))
+
+
 def _tokenise(shard_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per shard, with its tokens as codes into its own vocabulary of hashes."""
     for batch in sized_batches(batches, shard_bytes):
@@ -150,7 +180,7 @@ class _Shard:
             hashes = arrays.chain(self.previous(hashes, context), tokens)
             self.ngrams.append((hashes >> 2 << 1).view(np.int64))
 
-    def previous(self, values: np.ndarray, at_start: int) -> np.ndarray:
+    def previous(self, values: np.ndarray, at_start: int | np.ndarray) -> np.ndarray:
         """The value of the token before each token, and ``at_start`` where a text begins."""
         shifted = np.roll(values, 1)
         shifted[self.bounds[:-1]] = at_start
@@ -158,10 +188,9 @@ class _Shard:
 
 
 def _request_totals(
-    order: int, ranges_per_pass: int, passes: int, number: int, batches: Iterable[pa.RecordBatch]
+    order: int, span: int, passes: int, number: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """For each hash range of one pass, a shard's sorted n-grams and how often its training texts have them."""
-    span = (2**63 - 1) // (ranges_per_pass * passes)
     for row in (batch.slice(place, 1) for batch in batches for place in range(len(batch))):
         shard = _Shard(row, order)
         # With the training flag as their lowest bit, one sort both groups the hashes and lines up the flags.
@@ -173,25 +202,48 @@ def _request_totals(
         first = np.flatnonzero(arrays.changes(flagged >> 1))
         hashes = (flagged[first] >> 1).view(np.int64)
         counts = np.diff(arrays.bounds_of(flagged & 1)[np.append(first, len(flagged))])
-        cuts = np.flatnonzero(arrays.changes(hashes // span))
-        if len(cuts):
-            yield pa.record_batch(
-                {
-                    "shard": np.full(len(cuts), row["shard"][0].as_py()),
-                    "hash_range": hashes[cuts] // span,
-                    "hashes": [_pack(np.diff(part, prepend=0)) for part in np.split(hashes, cuts[1:])],
-                    "counts": [_pack(part) for part in np.split(counts, cuts[1:])],
-                }
-            )
+        yield from _as_requests(row["shard"][0].as_py(), hashes, counts, span)
+
+
+def _combine_requests(span: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each team's requests for a range, added up and divided anew into ranges of ``span`` hashes."""
+    for (team, _), requests in itertools.groupby(_rows(batches), operator.itemgetter("team", "hash_range")):
+        yield from _as_requests(team, *_sum_counts(requests), span)
+
+
+def _as_requests(sender: int, hashes: np.ndarray, counts: np.ndarray, span: int) -> Iterator[pa.RecordBatch]:
+    cuts = np.flatnonzero(arrays.changes(hashes // span))
+    if len(cuts):
+        yield pa.record_batch(
+            {
+                "shard": np.full(len(cuts), sender),
+                "hash_range": hashes[cuts] // span,
+                "hashes": [_pack(np.diff(part, prepend=0)) for part in np.split(hashes, cuts[1:])],
+                "counts": [_pack(part) for part in np.split(counts, cuts[1:])],
+            }
+        )
+
+
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for batch in sized_batches(batches, columns=["hashes"]) for row in batch.to_pylist())
 
 
 def _answer_requests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The corpus count of every requested n-gram. A range's first answer also has its number of word types."""
-    requests = (row for batch in sized_batches(batches, columns=["hashes"]) for row in batch.to_pylist())
-    for (hash_range, reading), group in itertools.groupby(requests, operator.itemgetter("hash_range", "reading")):
+    """The corpus count of every requested n-gram. A range's first answer also has its number of word types.
+
+    An owner that speaks for only one team first reads the answers that the team got, and passes those on.
+    """
+    relayed, reading_of = [], operator.itemgetter("team", "hash_range", "reading")
+    for (_, hash_range, reading), group in itertools.groupby(_rows(batches), reading_of):
+        if reading == 0:
+            relayed = sorted(group, key=operator.itemgetter("part"))
+            continue
         if reading == 1:
             hashes, totals = _sum_counts(group)
             n_types = np.count_nonzero((hashes & 1) * totals)
+            if relayed:
+                totals = np.concatenate([_unpack(answer["totals"]) for answer in relayed])
+                n_types, relayed = sum(answer["n_types"] for answer in relayed), []
             continue
         for some in itertools.batched(group, 256):
             asked = (np.cumsum(_unpack(request["hashes"])) for request in some)
@@ -211,7 +263,7 @@ def _sum_counts(requests: Iterable[dict]) -> tuple[np.ndarray, np.ndarray]:
 
     def combined(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
         hashes, counts = map(np.concatenate, zip(*parts))
-        order = np.argsort(hashes)
+        order = arrays.stable_order(hashes)
         first = np.flatnonzero(arrays.changes(hashes[order]))
         return hashes[order[first]], np.diff(arrays.bounds_of(counts[order])[np.append(first, len(order))])
 
@@ -227,8 +279,9 @@ def _sum_counts(requests: Iterable[dict]) -> tuple[np.ndarray, np.ndarray]:
 class _Model:
     """The sizes of the training text and the mixture weights of every bucket."""
 
-    def __init__(self, order: int, train_tokens: int, train_docs: int, n_types: int):
+    def __init__(self, order: int, train_tokens: int, train_docs: int, n_types: int, ratio_steps: int):
         self.order, self.train_tokens, self.train_docs, self.n_types = order, train_tokens, train_docs, n_types
+        self.ratio_steps, self.ratio_levels = ratio_steps, RATIO_OCTAVES * ratio_steps
         # Until they are fitted, the estimates that exist in a bucket weigh the same.
         exists = np.tri(order + 1).repeat(FREQUENCY_CLASSES, axis=0)
         self.weights = exists / exists.sum(axis=1, keepdims=True)
@@ -244,19 +297,14 @@ class _Model:
 def _tally_held_out(model: _Model, row: pa.Table, answers: pa.Table) -> pa.Table:
     """Count the training tokens by bucket and by the estimates that they get without their own document."""
     shard = _Shard(row, model.order)
-    documents = arrays.rows_of(shard.bounds)
-    counts = []
-    for totals, codes in _look_up(shard, answers):
-        _, pairs, own = np.unique(documents << 32 | codes, return_inverse=True, return_counts=True)
-        counts.append((totals - own[pairs]) * shard.in_training)
-    other_tokens = model.train_tokens - shard.lengths[documents]
-    buckets, estimates = _estimate(model, shard, counts, other_tokens, model.train_docs - 1)
+    totals, own = _look_up(shard, answers)
+    buckets, estimates = _estimate(model, shard, totals - own, shard.in_training)
     cells, largest = buckets, estimates.max(axis=0)
     for estimate in estimates:
-        steps = np.rint(-RATIO_STEPS * np.log2(np.maximum(estimate / largest, 1e-300)))
-        cells = cells * RATIO_LEVELS + np.minimum(steps, RATIO_LEVELS - 1).astype(np.int64)
+        steps = np.rint(-model.ratio_steps * np.log2(np.maximum(estimate / largest, 1e-300)))
+        cells = cells * model.ratio_levels + np.minimum(steps, model.ratio_levels - 1).astype(np.int64)
     cells, tokens = np.unique(cells[shard.in_training], return_counts=True)
-    buckets, ratios = np.divmod(cells, RATIO_LEVELS ** len(estimates))
+    buckets, ratios = np.divmod(cells, model.ratio_levels ** len(estimates))
     return pa.table({"bucket": buckets, "ratios": ratios, "n": tokens})
 
 
@@ -264,8 +312,8 @@ def _fit_bucket(model: _Model, tally: pa.Table) -> pa.Table:
     """Expectation-maximisation for one bucket. One imaginary token per estimate keeps all weights positive."""
     tally = tally.sort_by("ratios")
     bucket, tokens = tally["bucket"][0].as_py(), tally["n"].to_numpy()
-    steps = np.unravel_index(tally["ratios"].to_numpy(), [RATIO_LEVELS] * (model.order + 1))
-    estimates = 2.0 ** (-np.array(steps) / RATIO_STEPS)
+    steps = np.unravel_index(tally["ratios"].to_numpy(), [model.ratio_levels] * (model.order + 1))
+    estimates = 2.0 ** (-np.array(steps) / model.ratio_steps)
     weights = model.weights[bucket]
     for _ in range(EM_ROUNDS):
         expected = weights * (estimates @ (tokens / (weights @ estimates))) + (weights > 0)
@@ -278,9 +326,13 @@ def _fit_bucket(model: _Model, tally: pa.Table) -> pa.Table:
 def _score_shard(model: _Model, row: pa.Table, answers: pa.Table) -> pa.Table:
     """The ``SCORES`` of a shard's documents."""
     shard = _Shard(row, model.order)
-    counts = [totals for totals, _ in _look_up(shard, answers)]
-    buckets, estimates = _estimate(model, shard, counts, model.train_tokens, model.train_docs)
-    mixed = sum(weights[buckets] * estimate for weights, estimate in zip(model.weights.T, estimates))
+    counts, own = _look_up(shard, answers)
+
+    def score(counts: np.ndarray, deleted: np.ndarray) -> np.ndarray:
+        buckets, estimates = _estimate(model, shard, counts, deleted)
+        mixed = sum(weights[buckets] * estimate for weights, estimate in zip(model.weights.T, estimates))
+        return arrays.row_sums(np.log10(mixed), shard.bounds)
+
     add_one = (counts[0] + 1) / (model.train_tokens + model.n_types + 1)
     return pa.table(
         {
@@ -290,29 +342,37 @@ def _score_shard(model: _Model, row: pa.Table, answers: pa.Table) -> pa.Table:
             "n_known": arrays.row_sums(counts[0] > 0, shard.bounds),
             "train_tokens": np.full(len(shard.lengths), model.train_tokens),
             "base_score": arrays.row_sums(np.log10(add_one), shard.bounds),
-            "score": arrays.row_sums(np.log10(mixed), shard.bounds),
+            "score": score(counts, np.zeros_like(shard.in_training)),
+            "unseen_score": score(counts - own, shard.in_training),
         }
     )
 
 
-def _look_up(shard: _Shard, answers: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Per order, the corpus count of the n-gram at each token and its code within the shard.
+def _look_up(shard: _Shard, answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """By order and token, the corpus count of the n-gram there, and how much of that is from the token's own text.
 
     In the order of their ranges, the answers line up with the shard's sorted distinct hashes.
     """
-    totals = np.concatenate([_unpack(part) for part in answers.sort_by("hash_range")["totals"].to_pylist()])
+    answered = np.concatenate([_unpack(part) for part in answers.sort_by("hash_range")["totals"].to_pylist()])
     hashes = np.concatenate(shard.ngrams)
-    order, codes = np.argsort(hashes), np.empty(len(hashes), np.int32)
-    codes[order] = np.cumsum(arrays.changes(hashes[order]), dtype=np.int32) - 1
-    return [(totals[own], own) for own in codes.reshape(len(shard.ngrams), -1)]
+    order = arrays.stable_order(hashes)
+    new_hash = arrays.changes(hashes[order])
+    new_text = arrays.changes(np.tile(arrays.rows_of(shard.bounds).astype(np.int32), len(shard.ngrams))[order])
+    in_shard, in_text = (np.diff(np.flatnonzero(new), append=len(order)) for new in (new_hash, new_hash | new_text))
+    totals, own = (np.empty((len(shard.ngrams), shard.bounds[-1]), dtype) for dtype in (np.int64, np.int32))
+    totals.ravel()[order], own.ravel()[order] = answered.repeat(in_shard), in_text.repeat(in_text)
+    return totals, own * shard.in_training
+
 
+def _estimate(model: _Model, shard: _Shard, counts: np.ndarray, deleted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each token's bucket, and its uniform and maximum-likelihood estimates; 0 after an unseen context.
 
-def _estimate(
-    model: _Model, shard: _Shard, counts: list[np.ndarray], n_tokens: int | np.ndarray, n_docs: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each token's bucket, and its uniform and maximum-likelihood estimates; 0 after an unseen context."""
+    ``deleted`` marks the tokens whose own text has been taken out of the ``counts``.
+    """
+    n_tokens = model.train_tokens - deleted * shard.lengths.repeat(shard.lengths)
+    n_docs = model.train_docs - deleted[shard.bounds[:-1]]
     # Every word is followed by a token, so a context occurs as often as the shorter n-gram that ends before.
-    contexts = [np.broadcast_to(n_tokens, counts[0].shape), *(shard.previous(one, n_docs) for one in counts[:-1])]
+    contexts = [n_tokens, *(shard.previous(one, n_docs) for one in counts[:-1])]
     buckets = np.zeros(len(counts[0]), np.int64)
     estimates = np.full((model.order + 1, len(buckets)), 1 / (model.n_types + 1))
     for length, (count, context) in enumerate(zip(counts, contexts), 1):

@@ -2,6 +2,7 @@
 
 import math
 import random
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -51,14 +52,19 @@ def brute_force(training, texts):
             expected = weights[bucket] * (estimates.T @ (1 / (estimates @ weights[bucket]))) + 1
             weights[bucket] = expected / expected.sum()
 
-    for text in texts:
-        known, score = [counts[(), event[2]] for event in events(text)], 0.0
+    def score(text, own):
+        total = 0.0
         for event in events(text):
-            bucket, estimates = estimate(event, Counter())
+            bucket, estimates = estimate(event, own)
             nearest = min((other for other in weights if other[0] == bucket[0]), key=lambda b: abs(b[1] - bucket[1]))
-            score += math.log10(weights[nearest] @ estimates)
+            total += math.log10(weights[nearest] @ estimates)
+        return total
+
+    for text, trains in texts:
+        known = [counts[(), event[2]] for event in events(text)]
         base = sum(math.log10((count + 1) / (counts[(), None] + types + 1)) for count in known)
-        yield len(known), sum(map(bool, known)), counts[(), None], base, score
+        unseen = score(text, counts_of([text] * trains))
+        yield len(known), sum(map(bool, known)), counts[(), None], base, score(text, Counter()), unseen
 
 
 def phrased(seed):
@@ -79,13 +85,47 @@ def scores(spark, corpus):
     return sorted(language_model.score_texts(docs, F.col("test")).collect())
 
 
-def test_scores_match_the_dictionary_model(corpus, scores):
-    expected = brute_force([text for _, text, test in corpus if not test], [text for _, text, _ in corpus])
-    for row, (doc_id, _, test), (*sizes, base, score) in zip(scores, corpus, expected, strict=True):
+@pytest.fixture(scope="module")
+def by_dictionaries(corpus):
+    training = [text for _, text, test in corpus if not test]
+    return list(brute_force(training, [(text, not test) for _, text, test in corpus]))
+
+
+def test_scores_match_the_dictionary_model(corpus, scores, by_dictionaries):
+    for row, (doc_id, _, test), (*sizes, base, score, unseen) in zip(scores, corpus, by_dictionaries, strict=True):
         assert row[:5] == (doc_id, bool(test), *sizes)
         assert row.base_score == pytest.approx(base, rel=1e-12)
         # The weights differ slightly, because the job tallies its held-out tokens by rounded ratios.
-        assert row.score == pytest.approx(score, abs=0.01 * row.n_tokens)
+        assert row[-2:] == pytest.approx((score, unseen), abs=0.01 * row.n_tokens)
+
+
+def test_finer_ratios_give_nearly_the_exact_weights(spark, corpus, by_dictionaries):
+    found = language_model.score_texts(spark.createDataFrame(corpus, ROWS), F.col("test"), passes=1, ratio_steps=128)
+    for row, expected in zip(sorted(found.collect()), by_dictionaries, strict=True):
+        assert row[-2:] == pytest.approx(expected[-2:], abs=0.0002 * row.n_tokens)
+
+
+def test_a_text_with_a_copy_stands_out_without_its_own_counts(spark):
+    texts = [prose(seed, 80) for seed in [*range(100), *range(5)]]
+    docs = spark.createDataFrame([(number, text, False) for number, text in enumerate(texts)], ROWS)
+    likeliest = language_model.score_texts(docs, F.col("test"), passes=1).orderBy(F.desc("unseen_score")).take(11)
+    assert {row.doc_id % 100 for row in likeliest[:10]} == set(range(5))
+    assert likeliest[9].unseen_score > 0.6 * likeliest[10].unseen_score
+
+
+def test_teams_relay_the_counts_of_more_ranges_than_a_shard_may_ask(spark, corpus, scores, monkeypatch):
+    monkeypatch.setattr(language_model, "FAN_OUT", 4)
+    monkeypatch.setattr(language_model, "NGRAMS_PER_RANGE", 1000)
+    n_requests, exchange = [], language_model._exchange
+
+    def counting_exchange(requests, span, fan_out, *rest):
+        sender = "shard", F.floor(F.col("hash_range") / fan_out) if n_requests else F.lit("all ranges")
+        n_requests.append(requests.groupBy(*sender).count().agg(F.max("count")).first()[0])
+        return exchange(requests, span, fan_out, *rest)
+
+    monkeypatch.setattr(language_model, "_exchange", counting_exchange)
+    found = language_model.score_texts(spark.createDataFrame(corpus, ROWS), F.col("test"), shard_bytes=2000, passes=1)
+    assert sorted(found.collect()) == scores and n_requests == [4, 4, 4]
 
 
 def test_context_helps_on_held_out_texts(scores):
@@ -100,7 +140,7 @@ def test_shards_and_passes_do_not_change_the_scores(spark, corpus, scores):
 
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(None, "two words", True)], ROWS)
-    assert language_model.score_texts(docs, F.col("test"), passes=1).collect() == [(None, True, 3, 0, 0, 0.0, 0.0)]
+    assert language_model.score_texts(docs, F.col("test"), passes=1).collect() == [(None, True, 3, 0, 0, 0, 0, 0)]
     assert language_model.score_texts(docs.limit(0), F.col("test"), passes=1).collect() == []
 
 
@@ -108,3 +148,4 @@ def test_the_query_beats_its_yardstick_on_held_out_documents(spark, data_dir):
     rows = language_model.language_model_scores(spark, data_dir).collect()
     assert rows[0].train_tokens == sum(row.n_tokens for row in rows if not row.held_out)
     assert sum(row.score - row.base_score for row in rows if row.held_out) > 0
+    assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 7 == 2) for row in rows)

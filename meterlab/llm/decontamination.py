@@ -2,26 +2,35 @@
 
 A task cuts its documents into shards and indexes each shard's words (Ferragina and Manzini, 2000). The
 benchmark's phrases are searched backwards through wavelet-tree ranks, their occurrences are located from
-sampled suffix positions, and these are merged into removal spans. The corpus is never shuffled: the
-benchmark travels to it in blocks of bounded size.
+sampled suffix positions, and these are merged into removal spans.
+
+Phrases with a common ending share their search. The benchmark's suffixes are sorted too, so an ending is one
+range on each side, and it is extended by the words that precede it on whichever side has fewer. The work for a
+shard is thus bounded by the shard's size, however many phrases a block of the benchmark has. The blocks are
+stored once in the shared folder, and the corpus is read once and never shuffled.
 """
 
 from __future__ import annotations
 
 import functools
+import math
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlab.llm import arrays
-from meterlab.llm.scale import query_blocks
-from meterlab.llm.texts import ALPHANUMERIC, BATCH_BYTES, SPANS, annotate, span_lists, split_words
-from meterlab.runtime import spread
+from meterlab.llm.texts import ALPHANUMERIC, BATCH_BYTES, SPANS, Words, annotate, span_lists, split_words
+from meterlab.runtime import scratch_path, shared_filesystem, spread
 
 FINDINGS = f"n_words bigint, n_hit bigint, spans {SPANS}, item_ids array<string>"
+BLOCK = "vocabulary array<binary>, item_ids array<string>, transform binary, items binary, whole binary"
+# A task keeps so many blocks of the benchmark in memory, and reads any others anew for each shard.
+RESIDENT_BLOCKS = 3
 # Every so many positions of a shard are stored; locating an occurrence walks back to the nearest one.
 SAMPLE_RATE = 16
 # The symbols of an index: the shard's end, a document's end, and from there on the words.
@@ -76,7 +85,7 @@ def find_contamination(
     phrase_words: int = 13,
     min_percent: int = 5,
     shard_bytes: int = BATCH_BYTES,
-    block_bytes: int = 8 << 20,
+    block_bytes: int = 12 << 20,
 ) -> DataFrame:
     """Add to each document what its ``text`` shares with the ``benchmark`` (``item_id``, ``text``).
 
@@ -91,68 +100,144 @@ def find_contamination(
     id causes hits but is not listed. With an empty benchmark all documents are clean. Other columns of
     ``docs`` pass through, nulls included, unless they have the name of a result.
 
-    The corpus is read once for every ``block_bytes`` of benchmark text. Neither size affects the result.
+    Each ``shard_bytes`` of the corpus are indexed once, and searched once for every ``block_bytes`` of benchmark
+    text. Neither size affects the result.
     """
     if phrase_words < 1:
         raise ValueError("A phrase needs at least one word.")
-    items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("binary"))
-    earlier = {"spans": F.array().cast(SPANS), "item_ids": F.array().cast("array<string>")}
-    for number, block in enumerate(query_blocks(items.dropna(subset="text"), F.length("text") + 64, block_bytes)):
-        if number:
-            docs, earlier = docs.checkpoint(), {name: F.col(name) for name in earlier}
-        search = functools.partial(_search_shard, _Phrases(block, phrase_words))
-        docs = annotate(docs, {"text": F.col("text").cast("binary")} | earlier, FINDINGS, search, (), shard_bytes)
+    search = functools.partial(_search_shard, _StoredBenchmark(benchmark, block_bytes), phrase_words)
+    docs = annotate(docs, {"text": F.col("text").cast("binary")}, FINDINGS, search, batch_bytes=shard_bytes)
     n_hit = F.col("n_hit")
     return docs.withColumn("contaminated", (n_hit > 0) & (100 * n_hit >= min_percent * F.col("n_words")))
 
 
-class _Phrases:
-    """The phrases of a block of benchmark items, as ranges of the block's words."""
+class _StoredBenchmark:
+    """A benchmark that Spark has indexed in blocks, one file each. Tasks iterate over the blocks."""
+
+    def __init__(self, benchmark: DataFrame, block_bytes: int):
+        spark = benchmark.sparkSession
+        folder = scratch_path(spark, "benchmark")
+        items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("binary")).dropna(subset="text")
+        n_blocks = math.ceil((items.agg(F.sum(F.length("text") + 64)).first()[0] or 1) / block_bytes)
+        blocks = items.repartition(n_blocks).mapInArrow(_index_block, BLOCK)
+        blocks.write.option("parquet.enable.dictionary", False).parquet(folder)
+        self._files, self._resident = spark.read.schema(BLOCK).parquet(folder).inputFiles(), {}
+
+    def __iter__(self) -> Iterator[_Block]:
+        for uri in self._files:
+            blocks = self._resident.get(uri)
+            if blocks is None:
+                filesystem, path = shared_filesystem(uri)
+                with filesystem.open_input_file(path) as file:
+                    blocks = list(map(_Block, pq.ParquetFile(file).iter_batches(1, use_threads=False)))
+                if len(self._resident) < RESIDENT_BLOCKS:
+                    self._resident[uri] = blocks
+            yield from blocks
 
-    def __init__(self, items: pa.Table, phrase_words: int):
-        words = split_words(items["text"].combine_chunks(), ALPHANUMERIC)
-        item_words = np.diff(words.bounds)
-        lengths = np.minimum(item_words, phrase_words)
-        counts = np.where(item_words > 0, item_words - lengths + 1, 0)
-        self.codes, self.vocabulary = words.codes, words.vocabulary
-        self.item_ids = items["item_id"].to_pylist()
-        self.items = np.repeat(np.arange(len(items), dtype=np.int32), counts)
-        self.starts = arrays.ranges(words.bounds[:-1], counts).astype(np.int32)
-        self.lengths = lengths[self.items].astype(np.int32)
 
+def _index_block(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One ``BLOCK`` of all the items in a partition.
 
-def _search_shard(phrases: _Phrases, shard: pa.RecordBatch) -> list:
-    """The ``FINDINGS`` of a shard's documents, joined with their ``spans`` and ``item_ids`` of earlier blocks."""
+    For each suffix in sorted order it has the symbol before it, its item, and its words if it is a ``whole`` item.
+    """
+    if batches := list(batches):
+        items = pa.concat_batches(batches)
+        words = split_words(items["text"], ALPHANUMERIC)
+        symbols, lengths = _symbols(words), np.diff(words.bounds)
+        suffixes, whole = arrays.suffix_array(symbols), np.zeros(len(symbols), np.int32)
+        whole[words.bounds[:-1] + np.arange(len(items))] = lengths
+        owners = np.append(np.repeat(np.arange(len(items)), lengths + 1), 0)
+        columns = {"transform": symbols[suffixes - 1], "items": owners[suffixes], "whole": whole[suffixes]}
+        lists = {"vocabulary": words.vocabulary.cast(pa.binary()), "item_ids": items["item_id"]}
+        yield pa.record_batch(
+            {name: arrays.list_array(values, [0, len(values)]) for name, values in lists.items()}
+            | {name: [values.astype(np.int32).tobytes()] for name, values in columns.items()}
+        )
+
+
+def _symbols(words: Words) -> np.ndarray:
+    return np.append(np.insert(words.codes + FIRST_WORD, words.bounds[1:], DOCUMENT_END), SHARD_END)
+
+
+class _Block:
+    """A row of ``BLOCK`` inside a task."""
+
+    def __init__(self, row: pa.RecordBatch):
+        self.vocabulary, self.item_ids = row["vocabulary"].flatten().cast(pa.large_binary()), row["item_ids"].flatten()
+        columns = (np.frombuffer(row[name][0].as_buffer(), np.int32) for name in ("transform", "items", "whole"))
+        self.transform, self.items, whole = columns
+        self._by_symbol = np.sort(self.transform.astype(np.int64) << 32 | np.arange(len(self.transform)))
+        self._by_length = np.sort(whole[whole > 0].astype(np.int64) << 32 | np.flatnonzero(whole))
+
+    def extend(self, ranges: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """As `FMIndex.extend`."""
+        return np.searchsorted(self._by_symbol, symbols << 32 | ranges)
+
+    def whole_items(self, ranges: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """As `_rows_within`, but only the suffixes that are a whole item of ``length`` words."""
+        owners, places = _rows_within(np.searchsorted(self._by_length, length << 32 | ranges))
+        return owners, self._by_length[places] & 0xFFFFFFFF
+
+
+def _common_phrases(
+    index: FMIndex, vocabulary: pa.Array, block: _Block, phrase_words: int
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The phrases of a block that occur in a shard, by length: their ranges in the index, once for each item.
+
+    ``ours`` and ``theirs`` are the ranges, in the shard and in the block, of the endings that both have.
+    """
+    our_symbol = pc.add(pc.index_in(block.vocabulary, vocabulary), FIRST_WORD).fill_null(0).to_numpy()
+    our_symbol = np.append(np.zeros(FIRST_WORD, np.int64), our_symbol)
+    their_symbol, shared = np.zeros(FIRST_WORD + len(vocabulary), np.int64), np.flatnonzero(our_symbol)
+    their_symbol[our_symbol[shared]] = shared
+
+    ours, theirs = (np.tile([[0], [len(side.transform)]], len(shared)) for side in (index, block))
+    for length in range(1, phrase_words + 1):
+        theirs = block.extend(theirs, shared)
+        occurs = theirs[0] < theirs[1]
+        ours, theirs = index.extend(ours[:, occurs], our_symbol[shared[occurs]]), theirs[:, occurs]
+        ours, theirs = ours[:, ours[0] < ours[1]], theirs[:, ours[0] < ours[1]]
+
+        endings, rows = _rows_within(theirs) if length == phrase_words else block.whole_items(theirs, length)
+        found = arrays.distinct(endings << 32 | block.items[rows])
+        yield length, ours[:, found >> 32], found & 0xFFFFFFFF
+
+        fewer_here = ours[1] - ours[0] < theirs[1] - theirs[0]
+        (here, our_rows), (there, their_rows) = _rows_within(ours * fewer_here), _rows_within(theirs * ~fewer_here)
+        before = np.append(their_symbol[index.transform[our_rows]], block.transform[their_rows])
+        longer = arrays.distinct((before << 32 | np.append(here, there))[our_symbol[before] > 0])
+        if not len(longer):
+            return
+        shared, ours, theirs = longer >> 32, ours[:, longer & 0xFFFFFFFF], theirs[:, longer & 0xFFFFFFFF]
+
+
+def _rows_within(ranges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every row in some half-open ranges, the number of its range and the row itself."""
+    sizes = ranges[1] - ranges[0]
+    return np.repeat(np.arange(len(sizes)), sizes), arrays.ranges(ranges[0], sizes)
+
+
+def _search_shard(benchmark: Iterable[_Block], phrase_words: int, shard: pa.RecordBatch) -> list:
+    """The ``FINDINGS`` of a shard's documents."""
     words = split_words(shard["text"], ALPHANUMERIC)
-    index = FMIndex(np.append(np.insert(words.codes + FIRST_WORD, words.bounds[1:], DOCUMENT_END), SHARD_END))
-    symbol_of = pc.add(pc.index_in(phrases.vocabulary, words.vocabulary), FIRST_WORD).fill_null(-1).to_numpy()
-    low, high = index.search(symbol_of[phrases.codes], phrases.starts, phrases.lengths)
-
-    # Items can share a phrase, whose occurrences are then located only once.
-    found = np.flatnonzero(low < high)
-    _, first, which = np.unique(low[found] << 32 | phrases.lengths[found], return_index=True, return_inverse=True)
-    distinct = found[first]
-    counts = (high - low)[distinct]
-    positions = index.locate(arrays.ranges(low[distinct], counts))
-    rows = arrays.row_at(words.bounds + np.arange(len(words.bounds)), positions)
-    starts = positions - rows
-    ends = starts + np.repeat(phrases.lengths[distinct], counts)
-
-    items_of_phrase = [set() for _ in distinct]
-    for phrase, item in zip(which.tolist(), phrases.items[found].tolist()):
-        items_of_phrase[phrase].add(phrases.item_ids[item])
-    item_ids = [set(earlier) for earlier in shard["item_ids"].to_pylist()]
-    for pair in arrays.distinct(rows << 32 | np.repeat(np.arange(len(distinct)), counts)).tolist():
-        item_ids[pair >> 32] |= items_of_phrase[pair & 0xFFFFFFFF]
-
-    text_bounds = arrays.flat_bytes(shard["text"])[1]
-    origins = np.repeat(text_bounds[:-1], shard["spans"].value_lengths().to_numpy())
-    earlier = [np.searchsorted(words.starts, edge.to_numpy() + origins) for edge in shard["spans"].flatten().flatten()]
-    starts, ends = arrays.merge_spans(np.append(starts, earlier[0]), np.append(ends, earlier[1]), words.bounds)
+    index, item_ids = FMIndex(_symbols(words)), [set() for _ in range(len(shard))]
+    starts = ends = np.zeros(0, np.int64)
+    for block in benchmark:
+        for length, ranges, items in _common_phrases(index, words.vocabulary, block, phrase_words):
+            # Items can share a phrase, whose occurrences are then located only once.
+            first = np.flatnonzero(arrays.changes(ranges[0]))
+            phrases, suffixes = _rows_within(ranges[:, first])
+            positions = index.locate(suffixes)
+            rows = arrays.row_at(words.bounds + np.arange(len(words.bounds)), positions)
+            starts, ends = np.append(starts, positions - rows), np.append(ends, positions - rows + length)
+            names, bounds = block.item_ids.take(items).to_pylist(), [*first.tolist(), len(items)]
+            for pair in arrays.distinct(phrases << 32 | rows).tolist():
+                item_ids[pair & 0xFFFFFFFF].update(names[bounds[pair >> 32] : bounds[(pair >> 32) + 1]])
+        starts, ends = arrays.merge_spans(starts, ends, words.bounds)
     return [
         np.diff(words.bounds),
         arrays.row_sums(ends - starts, np.searchsorted(starts, words.bounds)),
-        span_lists(words.starts[starts], words.ends[ends - 1], text_bounds),
+        span_lists(words.starts[starts], words.ends[ends - 1], arrays.flat_bytes(shard["text"])[1]),
         [sorted(ids - {None}) for ids in item_ids],
     ]
 
@@ -167,9 +252,8 @@ class FMIndex:
 
     def __init__(self, symbols: np.ndarray):
         suffixes = arrays.suffix_array(symbols)
-        self._size = len(symbols)
         self._levels = []
-        transform = symbols.astype(np.int32)[suffixes - 1]
+        self.transform = transform = symbols.astype(np.int32)[suffixes - 1]
         for level in range(int(symbols.max()).bit_length()):
             bits = (transform & (1 << level)) != 0
             self._levels.append(_BitVector(bits))
@@ -177,22 +261,14 @@ class FMIndex:
         sampled = suffixes % SAMPLE_RATE == 0
         self._sampled, self._samples = _BitVector(sampled), suffixes[sampled]
 
-    def search(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each phrase within ``symbols``, the range of sorted suffixes that begin with it.
+    def extend(self, ranges: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """One step of many backward searches, each with a column of ``ranges`` and one of ``symbols``.
 
-        A negative symbol matches nothing.
+        A range of the sorted suffixes that begin with some phrase becomes that of the symbol and then the phrase.
         """
-        found = np.stack([np.zeros(len(starts), np.int64), np.full(len(starts), self._size)])
-        going, matched = np.arange(len(starts)), 0
-        while len(going):
-            matched += 1
-            previous = symbols[starts[going] + lengths[going] - matched]
-            rows = found[:, going] * (previous >= 0)
-            for level, bits in enumerate(self._levels):
-                rows = bits.descend(rows, previous >> level & 1)
-            found[:, going] = rows
-            going = going[(rows[0] < rows[1]) & (lengths[going] > matched)]
-        return found[0], found[1]
+        for level, bits in enumerate(self._levels):
+            ranges = bits.descend(ranges, symbols >> level & 1)
+        return ranges
 
     def locate(self, rows: np.ndarray) -> np.ndarray:
         """Where the given sorted suffixes start."""

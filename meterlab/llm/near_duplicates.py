@@ -6,10 +6,13 @@ share a bucket. A bucket may hold a third of the corpus, so its pairs are never
 
 1. Every member is compared with its bucket's most central one. That connects a group of near copies with
    about one comparison per copy.
-2. In buckets that then still hold several components, the remaining links are found by an exact prefix
-   filter (Xiao and others, 2008), which pairs only nodes of different components that can reach the threshold.
-3. One link is enough to join two components. Where many nodes qualify, each therefore first meets only a few of
-   them, and then eight times as many in each further pass, until the components have joined or all have met.
+2. In buckets that then still hold several components, an exact prefix filter (Xiao and others, 2008) drops the
+   nodes that cannot have a further link, and divides the others into *circles* that no link leaves.
+3. Texts made from one template form a large circle with few links. Circles are therefore sifted in tiles, on
+   short bitmaps that bound the difference of two sets from below (Sandes, Teodoro and Melo, 2020). That is exact,
+   and lets little but true links pass, so that few texts have to move.
+4. One link is enough to join two components. In a large circle each node thus first meets only a few others,
+   and then eight times as many in each further pass, until the components have joined or all have met.
 
 Every link is confirmed on the two full sets of shingles, not on hashes.
 """
@@ -29,11 +32,16 @@ from pyspark.sql import functions as F
 
 from meterlab.llm import arrays
 from meterlab.llm.texts import NON_SPACE, sized_batches, split_words
+from meterlab.models.groups import Batches, Columns, map_blocks
 from meterlab.runtime import checkpoint_and_release, ensure_checkpoint_dir, scratch_path, spread
 
 # Shingles are hashed into so many slots, on which the two permutations act.
 SLOTS = 1 << 20
 SHINGLES_PER_STEP = 2048
+# The least bits of a bitmap per shingle. Two differing shingles that share a bit hide each other.
+PARITY_BITS = 8
+# Each side of a tile has the nodes of about so many shingles, and so many words of bitmaps are compared at a time.
+TILE_SHINGLES, WORDS_PER_STEP = 1 << 20, 1 << 17
 
 
 @dataclass(frozen=True)
@@ -135,7 +143,7 @@ def _group_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
     compared = nodes.join(members, "node", "left_semi").select("node", "digest")
     texts = checkpoint_and_release(corpus.join(compared, "digest").select("node", "text").dropDuplicates(["node"]))
     centres = members.groupBy("bucket").agg(F.max_by("node", F.struct("company", "node")).alias("other")).checkpoint()
-    spokes = members.join(centres, "bucket").where(F.col("node") != F.col("other")).select("node", "other").distinct()
+    spokes = checkpoint_and_release(_distinct_pairs(members.join(centres, "bucket")))
     components = connected_components(_confirm(spokes, texts, similarity))
 
     # A bucket of two has been compared in full, and so, in effect, has one that lies within a component.
@@ -147,8 +155,8 @@ def _group_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
         .where(F.col("divided"))
         .checkpoint()
     )
-    unsettled = texts.join(placed.join(divided, "bucket", "left_semi").drop("bucket").distinct(), "node")
-    components = _bridge_components(components, _contested_prefixes(unsettled, similarity), texts, similarity)
+    unsettled = checkpoint_and_release(placed.join(divided, "bucket", "left_semi"))
+    components = _bridge_components(components, unsettled, texts, similarity, compared=[spokes])
 
     own = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "digest")
     grouped = nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -195,53 +203,149 @@ def _contested_prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
+def _circles(members: DataFrame, prefixes: DataFrame) -> DataFrame | None:
+    """Each ``node`` with every ``circle`` that it is in, such that any two nodes yet to be linked share a circle.
+
+    Those two share a bucket and a shingle of their prefixes. Chains of such shingles make a neighbourhood, which
+    is divided by bucket unless its buckets overlap so much that they hold more pairs than it does.
+    """
+    hubs = (
+        prefixes.groupBy("shingle")
+        .agg(F.min("node").alias("other"), (F.min("component") < F.max("component")).alias("contested"))
+        .where(F.col("contested"))
+        .checkpoint()
+    )
+    if hubs.isEmpty():
+        return None
+    chains = checkpoint_and_release(prefixes.join(hubs, "shingle").select("node", "other").distinct())
+    neighbourhoods = connected_components(chains).toDF("node", "neighbourhood")
+    placed = checkpoint_and_release(members.join(neighbourhoods, "node").select("neighbourhood", "bucket", "node"))
+    pairs = F.when(F.col("bucket").isNull(), 1).otherwise(-1) * F.col("count") ** 2
+    savings = (
+        placed.unionByName(neighbourhoods, allowMissingColumns=True)
+        .groupBy("neighbourhood", "bucket")
+        .count()
+        .groupBy("neighbourhood")
+        .agg(F.sum(pairs).alias("pairs_saved"))
+        .checkpoint()
+    )
+    circle = F.xxhash64("neighbourhood", F.when(F.col("pairs_saved") > 0, F.col("bucket")))
+    return placed.join(savings, "neighbourhood").select(circle.alias("circle"), "node").distinct()
+
+
 def _bridge_components(
-    components: DataFrame, prefixes: DataFrame, texts: DataFrame, similarity: Similarity
+    components: DataFrame, members: DataFrame, texts: DataFrame, similarity: Similarity, compared: list[DataFrame]
 ) -> DataFrame:
-    """The ``components``, joined wherever two nodes that share a shingle of their ``prefixes`` are linked.
+    """The ``components``, joined wherever two ``members`` (``bucket``, ``node``, ``component``) of a bucket are linked.
 
-    The holders of a crowded shingle are dealt into rooms, and meet only within a room. The next pass has larger
-    rooms, and takes only the crowded shingles whose holders are then still in several components.
+    A large circle is dealt into rooms, and its nodes meet only within a room. The next pass unites eight rooms at a
+    time, in the circles that are then still in several components. No pair that was ``compared`` is confirmed again.
     """
-    spark, percent, partners = texts.sparkSession, similarity.min_percent, similarity.first_partners
-    folder = scratch_path(spark, "prefixes")
-    while not prefixes.isEmpty():
-        # Every pair has a node outside a shingle's main component, so that component is not joined with itself.
-        # Rooms come in powers of two, so that a node meets the same partners through all of its shingles.
-        halvings = F.ceil(F.log2(F.ceil(F.col("outsiders") / partners)))
-        holders = (
-            prefixes.groupBy("shingle", "component")
-            .agg(F.count("*").alias("nodes"))
-            .groupBy("shingle")
-            .agg(F.max_by("component", "nodes").alias("main"), (F.sum("nodes") - F.max("nodes")).alias("outsiders"))
-            .where(F.col("outsiders") > 0)
-            .select("shingle", "main", F.pow(2, halvings).cast("long").alias("rooms"))
-            .checkpoint()
-        )
-        room = F.pmod(F.xxhash64("node", F.lit(partners)), F.col("rooms"))
-        seated = checkpoint_and_release(prefixes.join(holders, "shingle").withColumn("room", room))
-        outsiders = seated.where(F.col("component") != F.col("main"))
-        can_link = (100 + percent) * F.least("a.left", "b.left") >= percent * (F.col("a.size") + F.col("b.size"))
-        once = (F.col("b.component") == F.col("b.main")) | (F.col("b.component") < F.col("a.component"))
-        pairs = (
-            outsiders.alias("a")
-            .join(seated.alias("b"), ["shingle", "room"])
-            .where(once & can_link)
-            .select("a.node", F.col("b.node").alias("other"))
-            .distinct()
+    spark, partners = texts.sparkSession, similarity.first_partners
+    circles = _circles(members, _contested_prefixes(texts.join(members.drop("bucket").distinct(), "node"), similarity))
+    if circles is None:
+        return components
+    circles = checkpoint_and_release(circles)
+    bitmaps = checkpoint_and_release(
+        texts.join(circles, "node", "left_semi").mapInArrow(
+            functools.partial(_list_parities, similarity), "node bigint, size bigint, parities binary"
         )
-        bridges = _confirm(pairs, texts, similarity)
+    )
+    folder, seats = scratch_path(spark, "circles"), circles.join(bitmaps.drop("parities"), "node")
+    while not seats.isEmpty():
+        seats = seats.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        seats.write.parquet(f"{folder}/{partners}")
+        seats = spark.read.schema(seats.schema).parquet(f"{folder}/{partners}")
+        seated = checkpoint_and_release(_seat(seats, partners))
+        pairs = _sift_rooms(seated.join(bitmaps.drop("size"), "node"), similarity.min_percent)
+        for earlier in compared:
+            pairs = pairs.join(earlier, ["node", "other"], "left_anti")
+        compared = [*compared, checkpoint_and_release(pairs)]
+        bridges = _confirm(compared[-1], texts, similarity)
         if not bridges.isEmpty():
             components = connected_components(components.withColumnRenamed("component", "other").unionByName(bridges))
-
-        crowded = seated.where(F.col("rooms") > 1).select("shingle", "node", "size", "left")
-        regrouped = crowded.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        regrouped.write.parquet(f"{folder}/{partners}")
-        prefixes = spark.read.schema(regrouped.schema).parquet(f"{folder}/{partners}")
-        partners *= 8
+        seats, partners = seated.where(F.col("rooms") > 1).select("circle", "node", "size"), 8 * partners
     return components
 
 
+def _seat(seats: DataFrame, partners: int) -> DataFrame:
+    """The members of the circles with several components, with how their circle is cut into ``rooms`` and tiles.
+
+    Every pair has a node outside a circle's ``main`` component, so a room has about ``partners`` such outsiders.
+    They are cut into ``blocks`` and all its members into ``lanes``, and each block and lane make a tile.
+    """
+    largest = F.max(F.struct("nodes", "shingles", "component"))
+    outsiders, rooms = F.col("outsiders"), F.col("rooms")
+    circles = (
+        seats.groupBy("circle", "component")
+        .agg(F.count("*").alias("nodes"), F.sum("size").alias("shingles"))
+        .groupBy("circle")
+        .agg(
+            largest["component"].alias("main"),
+            (F.sum("nodes") - largest["nodes"]).alias("outsiders"),
+            (F.sum("shingles") - largest["shingles"]).alias("blocks"),
+            F.sum("shingles").alias("lanes"),
+        )
+        .where(outsiders > 0)
+        .withColumn("rooms", F.pow(2, F.ceil(F.log2(F.ceil(outsiders / partners)))).cast("long"))
+        .withColumns({side: F.ceil(F.col(side) / rooms / TILE_SHINGLES) for side in ("blocks", "lanes")})
+    )
+    return seats.join(circles.checkpoint(), "circle")
+
+
+def _sift_rooms(seated: DataFrame, percent: int) -> DataFrame:
+    """The distinct pairs (``node``, ``other``) of one room and different components whose bitmaps allow a link."""
+
+    def tiled(nodes: DataFrame, own: str, across: str) -> DataFrame:
+        return nodes.select(
+            "circle",
+            F.pmod(F.xxhash64("node"), F.col("rooms")).alias("room"),
+            F.pmod(F.xxhash64("node", F.lit(own)), F.col(own)).alias(own),
+            F.explode(F.sequence(F.lit(0).cast("long"), F.col(across) - 1)).alias(across),
+            "node",
+            F.when(is_main, -1).otherwise(F.col("component")).alias("component"),
+            "size",
+            "parities",
+        )
+
+    is_main = F.col("component") == F.col("main")
+    sides = tiled(seated.where(~is_main), "blocks", "lanes"), tiled(seated, "lanes", "blocks")
+    sift = functools.partial(_sift_tile, percent)
+    return _distinct_pairs(map_blocks(*sides, ["circle", "room", "blocks", "lanes"], sift, "node bigint, other bigint"))
+
+
+def _distinct_pairs(pairs: DataFrame) -> DataFrame:
+    """Each pair of a ``node`` and a different ``other`` once, whichever way round it came."""
+    ordered = pairs.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
+    return ordered.where(F.col("node") != F.col("other")).distinct()
+
+
+def _sift_tile(percent: int, block: pa.RecordBatch, lane: Batches) -> Iterator[Columns]:
+    """Two sets differ in at least as many shingles as their bitmaps do in bits, even once those are folded."""
+    outsiders = list(_by_width(block))
+    for theirs in itertools.chain.from_iterable(map(_by_width, lane)):
+        for ours in outsiders:
+            width = min(ours["parities"].shape[1], theirs["parities"].shape[1])
+            folded = (side["parities"].reshape(len(side["node"]), -1, width) for side in (ours, theirs))
+            own, other = (np.bitwise_xor.reduce(words, axis=1) for words in folded)
+            step = max(1, WORDS_PER_STEP // other.size)
+            for rows in (slice(start, start + step) for start in range(0, len(own), step)):
+                size, bits = ours["size"][rows, None], np.bitwise_count(own[rows, None] ^ other)
+                differing = np.maximum(bits.sum(axis=2, dtype=np.int64), np.abs(size - theirs["size"]))
+                may_link = (100 + percent) * differing <= (100 - percent) * (size + theirs["size"])
+                first, second = np.nonzero(may_link & (theirs["component"] < ours["component"][rows, None]))
+                yield {"node": ours["node"][rows][first], "other": theirs["node"][second]}
+
+
+def _by_width(nodes: pa.RecordBatch) -> Iterator[dict[str, np.ndarray]]:
+    """The columns of the nodes whose bitmaps are equally long, with those as a matrix of words."""
+    data, bounds = arrays.flat_bytes(nodes["parities"])
+    for length in arrays.distinct(np.diff(bounds)):
+        rows = np.flatnonzero(np.diff(bounds) == length)
+        columns = {name: nodes[name].to_numpy()[rows] for name in ("node", "component", "size")}
+        yield columns | {"parities": sliding_window_view(data, length)[bounds[rows]].view(np.uint64)}
+
+
 def _confirm(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs (``node``, ``other``) whose full sets of shingles are similar enough."""
 
@@ -319,6 +423,17 @@ def _list_shingles(similarity: Similarity, batches: Iterable[pa.RecordBatch]) ->
         yield batch.select(["node", "component"]).append_column("shingles", listed)
 
 
+def _list_parities(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each node's bitmap, in which every shingle has flipped one bit. Its words are a power of two in number."""
+    for batch in sized_batches(batches):
+        shingles, bounds, hashes = _shingle_sets(batch["text"], similarity.shingle_words)
+        sizes, owners, hashes = np.diff(bounds), arrays.rows_of(bounds), hashes[shingles]
+        widths = np.int64(1) << np.frexp(sizes * PARITY_BITS // 64)[1]
+        starts, words = arrays.bounds_of(widths), np.zeros(widths.sum(), np.uint64)
+        np.bitwise_xor.at(words, starts[owners] + (hashes >> 6).view(np.int64) % widths[owners], 1 << (hashes & 63))
+        yield pa.record_batch({"node": batch["node"], "size": sizes, "parities": arrays.binary_array(words, starts)})
+
+
 def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each text's distinct shingles as exact codes within this batch, their bounds, and every code's hash."""
     words = split_words(texts)

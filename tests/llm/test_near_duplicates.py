@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from meterlab.llm import near_duplicates
@@ -51,27 +52,46 @@ def test_every_link_is_found_and_no_other(spark):
     assert Counter(map(tuple, found.drop("text", "digest", "row").collect())) == brute_force(docs, 4)
 
 
-def test_meeting_few_partners_at_first_loses_no_link(spark):
+def test_few_partners_at_first_and_small_tiles_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "TILE_SHINGLES", 1500)
     docs = tangled_corpus()
     found = near_duplicates.find_near_duplicates(spark.createDataFrame(docs, DOCUMENTS), Similarity(first_partners=1))
     assert Counter(map(tuple, found.drop("text").collect())) == brute_force(docs, 5)
 
 
-def test_two_large_linked_groups_join_without_comparing_all_their_pairs(spark, monkeypatch):
-    compared, confirm = [], near_duplicates._confirm
+@pytest.fixture
+def compared(monkeypatch):
+    """The pairs whose full sets get compared, as one list per step."""
+    seen, confirm = [], near_duplicates._confirm
 
-    def counting_confirm(pairs, *rest):
-        compared.append(pairs.count())
+    def recording_confirm(pairs, *rest):
+        seen.append(list(map(frozenset, pairs.collect())))
         return confirm(pairs, *rest)
 
-    monkeypatch.setattr(near_duplicates, "_confirm", counting_confirm)
-    passage, similarity = prose(7, 40), Similarity(first_partners=4)
-    rows = [(node, node % 2, f"{passage} own{node}".encode()) for node in range(2000)]
-    nodes = spark.createDataFrame(rows, "node bigint, component bigint, text binary")
-    prefixes = near_duplicates._contested_prefixes(nodes, similarity)
-    joined = near_duplicates._bridge_components(nodes.drop("text"), prefixes, nodes.drop("component"), similarity)
+    monkeypatch.setattr(near_duplicates, "_confirm", recording_confirm)
+    return seen
+
+
+def test_two_large_linked_groups_join_without_comparing_all_their_pairs(spark, compared):
+    passage = prose(7, 40)
+    rows = [(0, node, node % 2, f"{passage} own{node}".encode()) for node in range(2000)]
+    nodes = spark.createDataFrame(rows, "bucket bigint, node bigint, component bigint, text binary")
+    tables = nodes.select("node", "component"), nodes.drop("text"), nodes.select("node", "text")
+    joined = near_duplicates._bridge_components(*tables, Similarity(first_partners=4), compared=[])
     assert [row["count"] for row in joined.groupBy("component").count().collect()] == [2000]
-    assert sum(compared) < 10_000  # of a million pairs across the two groups
+    assert sum(map(len, compared)) < 10_000  # of a million pairs across the two groups
+
+
+def test_texts_from_one_template_are_compared_little_and_never_twice(spark, compared):
+    generator, docs = random.Random(0), []
+    for doc_id in range(600):
+        words = [f"w{place}-{generator.randrange(4) if place % 14 == 7 else ''}" for place in range(200)]
+        docs.append((doc_id, " ".join(words)))
+    found = near_duplicates.find_near_duplicates(spark.createDataFrame(docs, DOCUMENTS), Similarity(shingle_words=4))
+    assert Counter(map(tuple, found.drop("text").collect())) == brute_force(docs, 4)
+    with_centres, after_sifting = compared[0], sum(compared[1:], [])
+    assert len(with_centres) <= Similarity.bands * len(docs) and len(after_sifting) < len(docs)
+    assert max(Counter(with_centres + after_sifting).values()) == 1
 
 
 def test_the_threshold_is_inclusive_and_one_row_of_each_group_stays(spark):

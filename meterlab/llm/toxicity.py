@@ -13,7 +13,8 @@ their beginnings, which stand for the stems of inflected words.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import functools
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -52,11 +53,13 @@ HARMLESS_SHARE = 0.5
 # Mined words are dense if there is one among at most so many distinct words.
 DENSE_WORDS = 150
 
+# The lengths of the stems that are mined. A given one may have any length.
 STEM_LENGTHS = range(4, 10)
 # A text's terms take many times its own size, so they are listed for little text at a time.
 TERM_BATCH_BYTES = 1 << 18
-# The label model reads one count per combination of votes and label, so this bounds what it collects.
-MAX_VOTERS = 18
+# The label model reads one count per combination of votes and label. If these hold more votes than this, they
+# stay on the executors, and each round of fitting is a Spark job.
+MAX_COLLECTED_VOTES = 1 << 20
 # What the label model believes before it has seen data, and how many documents that belief is worth.
 PRIOR_ACCURACY, PRIOR_UNFLAGGED_TOXIC, PRIOR_DOCUMENTS = 0.85, 0.01, 10.0
 EM_ROUNDS = 30
@@ -98,14 +101,16 @@ def fit_toxicity(
     lexicons: Mapping[str, str] = LEXICONS,
     patterns: Mapping[str, str] = PATTERNS,
     max_examples: int = 12_000,
-    max_terms: int = 2_000,
 ) -> ToxicityModel:
     """Learn from the ``text`` of all ``docs``, and from ``labels`` (``doc_id``, ``toxic``) if there are any.
 
     The label model covers every document. Lexicons are mined from at most ``max_examples`` distinct labelled
-    texts, and the classifier is fitted on at most as many weakly labelled ones, chosen by their hashes; each
-    step keeps at most ``max_terms`` terms. Null labels and labels without an id are ignored, and conflicting
-    ones count as toxic. Other columns are ignored. With no documents, the model calls nothing toxic.
+    texts, and the classifier is fitted on at most as many weakly labelled ones, chosen by their hashes. Every
+    term that is mined from them is kept, and there may be any number of ``lexicons`` and ``patterns``.
+
+    A null or empty text gets no votes, a text of any length is read whole, and a repeated row counts each time
+    in the label model. Null labels and labels without an id are ignored, and conflicting ones count as toxic.
+    Other columns are ignored. With no documents, the model calls nothing toxic.
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
@@ -115,7 +120,7 @@ def fit_toxicity(
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("draw"))
 
     terms = {
-        name: [entry[:-1][: STEM_LENGTHS[-1]] if entry.endswith("*") else f"{entry} " for entry in entries.split()]
+        name: [entry[:-1] if entry.endswith("*") else f"{entry} " for entry in entries.lower().split()]
         for name, entries in lexicons.items()
     }
     labelled = texts.join(verdicts, "doc_id").groupBy("draw").agg(F.max("label").alias("toxic"))
@@ -129,31 +134,25 @@ def fit_toxicity(
     terms = {name: [term for term in members if term not in harmless] for name, members in terms.items()}
     listed = {"any_lexicon": [term for term in given if term not in harmless]}
     is_explained = F.arrays_overlap("signals", F.lit(listed["any_lexicon"]).cast("array<string>"))
-    mined = _telling_terms(checked.where(~is_explained), max_terms)
+    mined = _telling_terms(checked.where(~is_explained))
     for name, least in MINED_TIERS.items():
         terms[name] = [term for term, share in mined.items() if share >= least]
         mined = {term: share for term, share in mined.items() if share < least}
 
     voters = _SignalFinder(terms, patterns, []).names
-    if len(voters) > MAX_VOTERS:
-        raise ValueError(f"There can be at most {MAX_VOTERS} voters, not {len(voters)}.")
     votes = F.array(*(F.array_contains("signals", voter) for voter in voters)).alias("votes")
     voted = _with_signals(texts, terms, patterns, dropped=["text"]).select("doc_id", "draw", votes)
     voted = checkpoint_and_release(voted.join(verdicts, "doc_id", "left").fillna({"label": -1}))
-    tally = sorted(voted.groupBy("votes", "label").count().collect())
-    label_model = LabelModel(
-        np.array([row.votes for row in tally], bool).reshape(-1, len(voters)),
-        np.array([row.label for row in tally]),
-        np.array([row["count"] for row in tally]),
-    )
+    label_model = fit_label_model(voted, len(voters))
+
+    def weak_labels(batch: pa.RecordBatch) -> list:
+        ballots = arrays.flat_lists(batch["ballot"])[0].reshape(len(batch), -1)
+        return [label_model.posteriors(ballots[:, :-1] > 0, ballots[:, -1])]
 
-    posteriors = spark.createDataFrame(
-        [(row.votes, row.label, float(toxic)) for row, toxic in zip(tally, label_model.posteriors)],
-        "votes array<boolean>, label int, toxic double",
-    )
     distinct_texts = voted.groupBy("draw", "votes").agg(F.max("label").alias("label"))
-    examples = _examples(texts, distinct_texts, max_examples).join(posteriors, ["votes", "label"]).checkpoint()
-    features = sorted({*_telling_terms(examples, max_terms), *(term for members in terms.values() for term in members)})
+    ballot = {"ballot": F.array_append(F.col("votes").cast("array<int>"), F.col("label"))}
+    examples = _examples(texts, annotate(distinct_texts, ballot, "toxic double", weak_labels, ["votes"]), max_examples)
+    features = sorted({*_telling_terms(examples), *(term for members in terms.values() for term in members)})
     signalled = _with_signals(examples, terms | listed, patterns, features, dropped=["text"])
     weights, intercept = _fit_classifier(signalled, [*voters, "@any_lexicon"], features)
     return ToxicityModel(terms | listed, dict(patterns), label_model, weights, intercept)
@@ -184,7 +183,7 @@ def _examples(texts: DataFrame, candidates: DataFrame, max_examples: int) -> Dat
     return checkpoint_and_release(found.repartition(texts.sparkSession.sparkContext.defaultParallelism))
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:
+def _telling_terms(examples: DataFrame) -> dict[str, float]:
     """Terms that mark the ``toxic`` examples, each with the lower Wilson bound of its toxic share.
 
     Every toxic example names its most telling term. Terms that merely keep such a term company, as all words
@@ -192,7 +191,7 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:
     """
 
     def list_terms(batch: pa.RecordBatch) -> list:
-        documents, codes, forms = _word_forms(batch["text"])
+        documents, codes, forms = _word_forms(batch["text"], STEM_LENGTHS)
         terms = pa.concat_arrays(forms).dictionary_encode()
         numbers = terms.indices.to_numpy().reshape(len(forms), -1)[:, codes]
         # The stems of a short word are the whole word again.
@@ -221,8 +220,8 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:
         .count()
         .where(F.col("count") > 1)
     )
-    chosen = checkpoint_and_release(named).orderBy(F.desc("count"), "term").limit(max_terms)
-    return {row.term: row.share for row in chosen.collect()}
+    # It takes two examples to name a term, which bounds their number.
+    return {row.term: row.share for row in sorted(checkpoint_and_release(named).collect())}
 
 
 def _share_bound(toxic: Column, n: Column, z: float) -> Column:
@@ -252,49 +251,85 @@ def _fit_classifier(examples: DataFrame, votes: list[str], terms: list[str]) ->
     return dict(zip(votes + terms, (fitted.coefficients.toArray() * deviations).tolist())), fitted.intercept
 
 
+def fit_label_model(voted: DataFrame, n_voters: int) -> LabelModel:
+    """Fit the model to every row's ``votes`` and ``label``. The driver holds a bounded amount, however many differ."""
+
+    def expect(model: LabelModel, batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+        seen = np.zeros(8 * n_voters**2)
+        for batch in batches:
+            votes = arrays.flat_lists(batch["votes"])[0].reshape(-1, n_voters)
+            seen += model.expectations(votes, batch["label"].to_numpy(), batch["count"].to_numpy()).ravel()
+        return seen
+
+    def expect_in_task(model: LabelModel, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = expect(model, batches)
+        yield pa.record_batch({"cell": np.arange(len(seen)), "seen": seen})
+
+    def expect_on_executors(model: LabelModel) -> np.ndarray:
+        sums = tally.mapInArrow(functools.partial(expect_in_task, model), "cell bigint, seen double")
+        return sums.groupBy("cell").agg(F.sum("seen")).toArrow().sort_by("cell")[1].to_numpy()
+
+    tally = checkpoint_and_release(voted.groupBy("votes", "label").count())
+    if tally.count() * n_voters > MAX_COLLECTED_VOTES:
+        return LabelModel(n_voters, expect_on_executors)
+    collected = tally.orderBy("votes", "label").toArrow().combine_chunks()
+    return LabelModel(n_voters, lambda model: expect(model, collected.to_batches()))
+
+
 class LabelModel:
     """A generative model of votes: a hidden label, and a tree of voters that depend on it and on their parent.
 
-    It is fitted by expectation-maximisation to the ``counts`` of each combination of ``votes`` and ``labels``
-    (0, 1, or -1 for unknown). Every round also chooses the tree anew, as the maximum spanning tree of the
-    voters' mutual information given the label (Friedman, Geiger and Goldszmidt, 1997).
+    It is fitted by expectation-maximisation; in each round ``expect`` sums its `expectations` over all texts.
+    Every round also chooses the tree anew, as the maximum spanning tree of the voters' mutual information given
+    the label (Friedman, Geiger and Goldszmidt, 1997). A text's own label is 0, 1, or -1 for unknown.
 
     Attributes:
-        posteriors: The probability that each combination is toxic.
         accuracies: The probability that a text is toxic if a voter flags it.
         dependence: The mutual information, given the label, of every two voters.
         parents: The voter that each one is modelled as depending on; -1 for the root.
     """
 
-    def __init__(self, votes: np.ndarray, labels: np.ndarray, counts: np.ndarray):
-        n_voters = votes.shape[1]
-        states = np.stack([~votes, votes], axis=2).reshape(len(votes), 2 * n_voters).astype(float)
-        believed = np.where(votes.any(axis=1), 1 - (1 - PRIOR_ACCURACY) ** votes.sum(axis=1), PRIOR_UNFLAGGED_TOXIC)
-        self.posteriors = believed = np.where(labels < 0, believed, labels)
-        voters, cast = np.arange(n_voters), votes.astype(int)
-
+    def __init__(self, n_voters: int, expect: Callable[[LabelModel], np.ndarray]):
+        self.parents = None
         for _ in range(EM_ROUNDS):
-            # A few unlabelled texts would confirm any verdict on them, so rare combinations stay near the belief.
-            anchored = (counts * self.posteriors + PRIOR_DOCUMENTS * believed) / (counts + PRIOR_DOCUMENTS)
-            by_label = counts * np.stack([1 - anchored, anchored])
-            sizes = by_label.sum(axis=1) + PRIOR_DOCUMENTS
-            flags = by_label @ votes + PRIOR_DOCUMENTS / n_voters * np.array([[1 - PRIOR_ACCURACY], [PRIOR_ACCURACY]])
-            rates = flags / sizes[:, None]
-            alone = np.stack([1 - rates, rates], axis=2)
-
-            # together[label, i, a, j, b] is the share with vote a from voter i and vote b from voter j.
-            independent = alone[:, :, :, None, None] * alone[:, None, None]
-            seen = np.stack([states.T @ (states * weights[:, None]) for weights in by_label]).reshape(independent.shape)
-            together = (seen + PRIOR_DOCUMENTS * independent) / sizes[:, None, None, None, None]
-            self.dependence = np.einsum("l,liajb->ij", sizes / sizes.sum(), together * np.log(together / independent))
-            self.parents = self._spanning_tree(self.dependence)
-
-            given_parent = together / together.sum(axis=2, keepdims=True)
-            likelihoods = given_parent[:, voters, cast, self.parents, cast[:, self.parents]]
-            likelihoods[:, :, 0] = alone[:, 0, cast[:, 0]]
-            clean, toxic = np.log(sizes)[:, None] + np.log(likelihoods).sum(axis=2)
-            self.posteriors = np.where(labels < 0, np.exp(-np.logaddexp(0, clean - toxic)), labels)
-        self.accuracies = flags[1] / flags.sum(axis=0)
+            self._maximise(expect(self).reshape(2, n_voters, 2, n_voters, 2))
+
+    def posteriors(self, votes: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        """The probability that a text with each row of ``votes`` is toxic."""
+        if self.parents is None:
+            return self._belief(votes, labels)
+        cast = votes.astype(int)
+        likelihoods = self._given_parent[:, np.arange(len(self.parents)), cast, self.parents, cast[:, self.parents]]
+        likelihoods[:, :, 0] = self._alone[:, 0, cast[:, 0]]
+        clean, toxic = np.log(self._sizes)[:, None] + np.log(likelihoods).sum(axis=2)
+        return np.where(labels < 0, np.exp(-np.logaddexp(0, clean - toxic)), labels)
+
+    def expectations(self, votes: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """By label, the expected number of texts with every two votes of every two voters."""
+        # A few unlabelled texts would confirm any verdict on them, so rare combinations stay near the belief.
+        anchored = counts * self.posteriors(votes, labels) + PRIOR_DOCUMENTS * self._belief(votes, labels)
+        toxic = counts * anchored / (counts + PRIOR_DOCUMENTS)
+        states = np.stack([~votes, votes], axis=2).reshape(len(votes), 2 * votes.shape[1]).astype(float)
+        return np.stack([states.T @ (states * weights[:, None]) for weights in (counts - toxic, toxic)])
+
+    def _maximise(self, seen: np.ndarray) -> None:
+        singly = np.einsum("liaia->lia", seen)
+        self._sizes = sizes = singly[:, 0].sum(axis=1) + PRIOR_DOCUMENTS
+        flags = singly[:, :, 1] + PRIOR_DOCUMENTS / seen.shape[1] * np.array([[1 - PRIOR_ACCURACY], [PRIOR_ACCURACY]])
+        rates = flags / sizes[:, None]
+        self._alone, self.accuracies = np.stack([1 - rates, rates], axis=2), flags[1] / flags.sum(axis=0)
+
+        # together[label, i, a, j, b] is the share with vote a from voter i and vote b from voter j.
+        independent = self._alone[:, :, :, None, None] * self._alone[:, None, None]
+        together = (seen + PRIOR_DOCUMENTS * independent) / sizes[:, None, None, None, None]
+        self.dependence = np.einsum("l,liajb->ij", sizes / sizes.sum(), together * np.log(together / independent))
+        self.parents = self._spanning_tree(self.dependence)
+        self._given_parent = together / together.sum(axis=2, keepdims=True)
+
+    @staticmethod
+    def _belief(votes: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        believed = np.where(votes.any(axis=1), 1 - (1 - PRIOR_ACCURACY) ** votes.sum(axis=1), PRIOR_UNFLAGGED_TOXIC)
+        return np.where(labels < 0, believed, labels)
 
     @staticmethod
     def _spanning_tree(weights: np.ndarray) -> np.ndarray:
@@ -336,12 +371,13 @@ class _SignalFinder:
                 signals_of_term.setdefault(term, []).append(signal)
         mined = {term for name in MINED_TIERS for term in lexicons.get(name, ())}
         self._is_mined = np.array([term in mined for term in signals_of_term] + [False])
+        self._stem_lengths = sorted({len(term) for term in signals_of_term if not term.endswith(" ")})
         self._terms = pa.array(list(signals_of_term), pa.string())
         self._signals = pa.array(list(signals_of_term.values()), pa.list_(pa.int64()))
 
     def find(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The distinct signals of each text, and their bounds."""
-        documents, codes, forms = _word_forms(texts)
+        documents, codes, forms = _word_forms(texts, self._stem_lengths)
         found, is_mined = [], np.zeros(len(codes), bool)
         for form in forms:
             known = pc.index_in(form, self._terms).fill_null(-1).to_numpy()[codes]
@@ -357,10 +393,10 @@ class _SignalFinder:
         return found & 0xFFFFFFFF, np.searchsorted(found, np.arange(len(texts) + 1) << 32)
 
 
-def _word_forms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[pa.Array]]:
-    """The distinct pairs of a text and a word's code, and each code's whole term and its stem of every length."""
+def _word_forms(texts: pa.Array, lengths: Sequence[int]) -> tuple[np.ndarray, np.ndarray, list[pa.Array]]:
+    """The distinct pairs of a text and a word's code, and each code's whole term and its stems of these lengths."""
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7F\pL\pM\pN]", " ")
     words = split_words(plain, ALPHANUMERIC)
     pairs = arrays.distinct(arrays.rows_of(words.bounds) << 32 | words.codes)
     whole = pc.binary_join_element_wise(words.vocabulary.cast(pa.string()), " ", "")
-    return pairs >> 32, pairs & 0xFFFFFFFF, [whole, *(pc.utf8_slice_codeunits(whole, 0, n) for n in STEM_LENGTHS)]
+    return pairs >> 32, pairs & 0xFFFFFFFF, [whole, *(pc.utf8_slice_codeunits(whole, 0, n) for n in lengths)]

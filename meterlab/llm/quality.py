@@ -1,23 +1,44 @@
 """Scoring the quality of documents from their own text and from the sites that they come from.
 
-A logistic regression judges each text by a few measures of its shape. Its verdicts are then pooled by path
-and by host in a hierarchical model whose variances are estimated from the corpus itself (empirical Bayes):
-a path with few documents is shrunk toward its host, and a host with few toward the global prior. What the
-*other* documents of a site say becomes the prior of each document, which its own evidence then updates.
-Texts are read once and never shuffled; everything after that is grouped sums over narrow rows.
+Hashed words and byte trigrams are counted in the texts labelled good and in those labelled bad. A logistic
+regression judges each text by how its n-grams lean between the two, and by a few measures of its shape. The good
+counts also tell language from letters in random order, which a sample of bad texts might never show.
+
+The verdicts are then pooled by path and by host in a hierarchical model whose variances are estimated from the
+corpus itself (empirical Bayes): a path with few documents is shrunk toward its host, and a host with few toward
+the global prior. What the *other* documents of a site say becomes the prior of each document, which its own
+evidence then updates. Texts are never shuffled; everything after reading them is grouped sums over narrow rows.
 """
 
 from __future__ import annotations
 
+import functools
+import itertools
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterlab.llm import arrays
+from meterlab.llm.texts import annotate, sized_batches, split_words
 from meterlab.runtime import ensure_checkpoint_dir, spread
 
 # No verdict is taken as more certain than this, so that log-odds and precisions stay finite.
 EPSILON = 1e-6
+HASH_BITS = 18
+# Where the counts of single bytes, of pairs, of hashed triples and of hashed words begin, and how many there are.
+SINGLES, PAIRS, TRIPLES, WORDS, CELLS = itertools.accumulate([0, 1 << 8, 1 << 16, 1 << HASH_BITS, 1 << HASH_BITS])
+NGRAM_BATCH_BYTES = 1 << 17
+# A context is trusted over the shorter one once it has been seen so often.
+CONTEXT_WEIGHT = 20.0
+# So large a share of the bytes even of good text, such as names and numbers, owes nothing to its context.
+UNRULY_SHARE = 0.1
+# The log-odds that a text is language, before it is read.
+LANGUAGE_PRIOR = 9.0
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,8 +59,13 @@ def site_of(url: Column) -> tuple[Column, Column]:
     return host, F.regexp_extract(F.try_parse_url(url, F.lit("PATH")), "^/([^/]*)/", 1)
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, host: Column, path: Column, threshold: float = 0.5) -> DataFrame:
-    """Score each document's ``text`` and site, learning from all ``labels`` (``doc_id``, ``quality``).
+def score_quality(
+    docs: DataFrame, labels: DataFrame, host: Column, path: Column, threshold: float = 0.5, max_examples: int = 50_000
+) -> DataFrame:
+    """Score each document's ``text`` and site, learning from ``labels`` (``doc_id``, ``quality``).
+
+    The classifier is fitted on at most ``max_examples`` labelled ids, chosen by their hashes. Their good texts
+    should cover the corpus's languages, or one that shares their letters may be taken for gibberish.
 
     Returns ``doc_id``, ``host``, ``path``, the classifier's ``text_score``, the posterior means ``host_score``
     and ``path_score`` without the document itself, the combined ``score``, and ``kept``: whether that is at
@@ -47,8 +73,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, host: Column, path: Column
 
     A text of any length is measured whole; one that is null or has no words gets the lowest ``text_score``.
     A null host or path is the empty one. Every row, repeated or with a null id, is a document of its own.
-    Null labels are ignored, and conflicting ones count as good. Unless both labels occur, all texts with words
-    get the same ``text_score``. Other columns are ignored, and an empty table gives no rows.
+    Null labels are ignored, and conflicting ones count as good. Unless both labels occur, texts are only told
+    from gibberish. Other columns are ignored, and an empty table gives no rows.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     placed = docs.select(
@@ -57,12 +83,17 @@ def score_quality(docs: DataFrame, labels: DataFrame, host: Column, path: Column
         F.coalesce(path.cast("string"), F.lit("")).alias("path"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    judged = _classify(_measure(placed).checkpoint(), labels)
+    verdicts = labels.groupBy("doc_id").agg(F.max((F.col("quality").cast("int") != 0).cast("int")).alias("label"))
+    sample = verdicts.dropna().orderBy(F.xxhash64("doc_id")).limit(max_examples).checkpoint()
+    labelled = placed.join(F.broadcast(sample), "doc_id", "left").fillna({"label": -1})
+    weigh = functools.partial(_weigh_ngrams, _count_ngrams(labelled.where(F.col("label") >= 0)))
+    inputs, evidence = {"text": F.col("text"), "labels": F.array("label")}, "triples double, words double, order double"
+    judged = _classify(annotate(_measure(labelled), inputs, evidence, weigh, ["text"], NGRAM_BATCH_BYTES).checkpoint())
     return _pool_by_site(judged).withColumn("kept", F.col("score") >= threshold)
 
 
 def _measure(docs: DataFrame) -> DataFrame:
-    """Replace ``text`` by ``n_words`` and a struct of ``measures`` that tell prose from menus, spam and loops."""
+    """Add ``n_words`` and a struct of ``measures`` that tell prose from menus, spam and loops."""
     text, words, lines = F.col("text"), F.col("words"), F.col("lines")
     split = docs.withColumns(
         {"words": F.array_remove(F.split(text, r"\s+"), ""), "lines": F.array_remove(F.split(text, "\n"), "")}
@@ -82,16 +113,81 @@ def _measure(docs: DataFrame) -> DataFrame:
     # Roots and logarithms spread out the small values, among which the line between good and bad runs.
     measures = [F.sqrt(share).alias(name) for name, share in shares.items()]
     measures += [F.log(n_words).alias("length"), F.log(n_chars / n_words).alias("word_length")]
-    return split.select("doc_id", "host", "path", F.size(words).alias("n_words"), F.struct(*measures).alias("measures"))
+    return split.select(*docs.columns, F.size(words).alias("n_words"), F.struct(*measures).alias("measures"))
 
 
-def _classify(measured: DataFrame, labels: DataFrame) -> DataFrame:
-    """Each document's ``text_score``: the probability of a good label, given its measures alone."""
-    verdicts = labels.groupBy("doc_id").agg(F.max((F.col("quality").cast("int") != 0).cast("int")).alias("label"))
+class _NGrams:
+    """The cells of a batch's n-grams: three for every byte, for those that end there, and one for every word."""
+
+    def __init__(self, texts: pa.Array):
+        (data, self.bounds), words = arrays.flat_bytes(texts), split_words(texts)
+        pairs = self.previous(data.astype(np.int64)) << 8 | data
+        triples = arrays.mix((self.previous(pairs) << 8 | data).view(np.uint64))
+        self.singles, self.pairs = SINGLES + data.astype(np.int64), PAIRS + pairs
+        self.triples = TRIPLES + (triples >> 64 - HASH_BITS).view(np.int64)
+        self.words = WORDS + (words.vocabulary_hashes() >> 64 - HASH_BITS).view(np.int64)[words.codes]
+        self.word_bounds = words.bounds
+
+    def previous(self, values: np.ndarray) -> np.ndarray:
+        """The value at the byte before each byte, and 0 where a text begins."""
+        shifted = np.append(0, values)
+        shifted[self.bounds] = 0
+        return shifted[:-1]
+
+
+def _count_ngrams(examples: DataFrame) -> np.ndarray:
+    """How often each cell occurs in the bad texts, and how often in the good ones."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((2, CELLS), np.int64)
+        for batch in sized_batches(batches, NGRAM_BATCH_BYTES):
+            for label, own in enumerate(counts):
+                ngrams = _NGrams(batch["text"].filter(batch["label"].to_numpy() == label))
+                np.add.at(own, np.concatenate([ngrams.singles, ngrams.pairs, ngrams.triples, ngrams.words]), 1)
+        yield pa.record_batch({"cell": np.flatnonzero(counts), "n": counts[counts > 0]})
+
+    cells = examples.select("text", "label").mapInArrow(count, "cell bigint, n bigint")
+    cell, n = (column.to_numpy() for column in cells.groupBy("cell").sum("n").toArrow().columns)
+    return np.bincount(cell, n, 2 * CELLS).reshape(2, CELLS)
+
+
+def _weigh_ngrams(counts: np.ndarray, batch: pa.RecordBatch) -> list[np.ndarray]:
+    """How each text's triples and words lean toward the good counts, and what the order of its bytes says."""
+    ngrams, labels = _NGrams(batch["text"]), batch["labels"].flatten().to_numpy()
+    n_bytes, n_words = counts[:, SINGLES:PAIRS].sum(axis=1), counts[:, WORDS:].sum(axis=1)
+
+    # The log-likelihood of the text under an interpolated trigram model, less that of its bytes drawn one by one.
+    seen = counts[1].take(ngrams.singles)
+    in_context = alone = (seen + 1) / (n_bytes[1] + 256)
+    for cells in (ngrams.pairs, ngrams.triples):
+        context = ngrams.previous(seen)
+        seen = np.minimum(counts[1].take(cells), np.minimum(seen, context))
+        in_context = (seen + CONTEXT_WEIGHT * in_context) / (context + CONTEXT_WEIGHT)
+    return [
+        _leaning(counts, n_bytes, ngrams.triples, ngrams.bounds, labels),
+        _leaning(counts, n_words, ngrams.words, ngrams.word_bounds, labels),
+        arrays.row_sums(np.log(UNRULY_SHARE + (1 - UNRULY_SHARE) * in_context / alone), ngrams.bounds),
+    ]
+
+
+def _leaning(
+    counts: np.ndarray, totals: np.ndarray, cells: np.ndarray, bounds: np.ndarray, labels: np.ndarray
+) -> np.ndarray:
+    """Each text's mean log-ratio of its n-grams' shares among the good and the bad, both without the text itself."""
+    lengths, rows = np.diff(bounds), arrays.rows_of(bounds)
+    seen, counted = counts.take(cells, axis=1), np.flatnonzero(labels[rows] >= 0)
+    _, which, own = np.unique(rows[counted] << 32 | cells[counted], return_inverse=True, return_counts=True)
+    seen[labels[rows[counted]], counted] -= own[which]
+    one = 1 / np.maximum(totals[:, None] - lengths * (labels == np.arange(2)[:, None]), 1)
+    bad, good = seen * one.repeat(lengths, axis=1) + one.sum(axis=0).repeat(lengths)
+    return arrays.row_sums(np.log(good / bad), bounds) / np.maximum(lengths, 1)
+
+
+def _classify(measured: DataFrame) -> DataFrame:
+    """Each document's ``text_score``: the probability, given its text alone, that it is language and good."""
     examples = (
-        measured.where(F.col("n_words") > 0)
-        .join(verdicts.dropna(), "doc_id")
-        .select("measures.*", "label")
+        measured.where((F.col("n_words") > 0) & (F.col("label") >= 0))
+        .select("measures.*", "triples", "words", "label")
         .repartition(measured.sparkSession.sparkContext.defaultParallelism)
         .checkpoint()
     )
@@ -100,13 +196,14 @@ def _classify(measured: DataFrame, labels: DataFrame) -> DataFrame:
         names = examples.drop("label").columns
         vectors = VectorAssembler(inputCols=names, outputCol="features").transform(examples)
         fitted = LogisticRegression(regParam=0.3 / total).fit(vectors)
-        log_odds = sum(F.col("measures")[name] * float(weight) for name, weight in zip(names, fitted.coefficients))
+        log_odds = sum(F.col(name) * float(weight) for name, weight in zip(names, fitted.coefficients))
         probability = 1 / (1 + F.exp(-fitted.intercept - log_odds))
     else:
         probability = F.lit((good + 1) / (total + 1.5))
-    bounded = F.greatest(F.lit(EPSILON), F.least(F.lit(1 - EPSILON), probability))
+    is_language = 1 / (1 + F.exp(-LANGUAGE_PRIOR - F.col("order")))
+    bounded = F.greatest(F.lit(EPSILON), F.least(F.lit(1 - EPSILON), probability * is_language))
     text_score = F.when(F.col("n_words") > 0, bounded).otherwise(EPSILON)
-    return measured.select("doc_id", "host", "path", text_score.alias("text_score"))
+    return measured.select("*", "measures.*").select("doc_id", "host", "path", text_score.alias("text_score"))
 
 
 def _pool_by_site(judged: DataFrame) -> DataFrame:

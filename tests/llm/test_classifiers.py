@@ -1,6 +1,10 @@
-"""Toxicity and quality scores, by held-out accuracy. The insults and the junk are made up for the tests."""
+"""Toxicity and quality scores, by held-out accuracy and by hand. The insults and the junk are made up for the tests."""
 
+import math
 import random
+import re
+import zlib
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -24,11 +28,37 @@ def test_the_label_model_finds_accuracies_and_copied_voters_without_labels():
     votes = generator.random(rates.shape) < rates
     votes = np.column_stack([votes, votes[:, 4] & (generator.random(len(votes)) < 0.9)])
     patterns, counts = np.unique(votes, axis=0, return_counts=True)
-    model = toxicity.LabelModel(patterns, np.full(len(patterns), -1), counts)
+    model = toxicity.LabelModel(6, lambda so_far: so_far.expectations(patterns, np.full(len(patterns), -1), counts))
     assert model.accuracies == pytest.approx([toxic[flagged].mean() for flagged in votes.T], abs=0.1)
     assert model.parents[5] == 4 or model.parents[4] == 5
 
 
+def test_a_tally_too_large_to_collect_gives_the_same_label_model(spark, monkeypatch):
+    generator = np.random.default_rng(1)
+    votes = generator.random((3000, 30)) < np.where(generator.random((3000, 1)) < 0.3, 0.4, 0.02)
+    voted = spark.createDataFrame([(row, -1) for row in votes.tolist()], "votes array<boolean>, label int")
+    monkeypatch.setattr(toxicity, "EM_ROUNDS", 4)
+    collected = toxicity.fit_label_model(voted, 30)
+    monkeypatch.setattr(toxicity, "MAX_COLLECTED_VOTES", 1000)
+    on_executors, unknown = toxicity.fit_label_model(voted, 30), np.full(len(votes), -1)
+    assert on_executors.posteriors(votes, unknown) == pytest.approx(collected.posteriors(votes, unknown))
+
+
+def toxicity_by_hand(model, text):
+    """A model's score, from looking up every word of a text."""
+    words = {f"{word} " for word in re.findall(r"[^\W_]+", (text or "").lower())}
+
+    def having(terms):
+        return sum(word.startswith(tuple(terms)) for word in words)
+
+    n_mined = having(term for tier in toxicity.MINED_TIERS for term in model.lexicons[tier])
+    signals = {"@several": n_mined > 1, "@dense": toxicity.DENSE_WORDS * n_mined > len(words)}
+    signals |= {f"@{name}": re.search(pattern, text or "", re.ASCII) for name, pattern in model.patterns.items()}
+    signals |= {f"@{name}": having(terms) for name, terms in model.lexicons.items()}
+    present = (weight for name, weight in model.weights.items() if signals.get(name, having([name])))
+    return 1 / (1 + math.exp(-model.intercept - sum(present)))
+
+
 def test_some_labels_extend_and_correct_the_fixed_lexicons(spark):
     generator, endings = random.Random(1), ["o", "as", "ón", "ita", "ero"]
     abuse = {0: lambda: f"Grumzl{generator.choice(endings)},", 1: lambda: generator.choice(["idiot", "SCUM!"])}
@@ -45,7 +75,7 @@ def test_some_labels_extend_and_correct_the_fixed_lexicons(spark):
     unseen = spark.createDataFrame([(None, text) for text in toxic + clean], DOCUMENTS).withColumn("score", F.lit("x"))
     rows = toxicity.score_toxicity(unseen, model).collect()
     assert [row.predicted for row in rows] == [1] * len(toxic) + [0] * len(clean)
-    assert all(0 <= row.score <= 1 for row in rows)
+    assert [row.score for row in rows] == pytest.approx([toxicity_by_hand(model, text) for text in toxic + clean])
 
 
 def test_the_lexicons_alone_are_enough_to_learn_from(spark):
@@ -55,6 +85,72 @@ def test_the_lexicons_alone_are_enough_to_learn_from(spark):
     assert all(row.predicted == (row.doc_id % 8 == 0) for row in rows)
 
 
+def test_thirty_voters_with_wildcards_of_any_length(spark):
+    lexicons = toxicity.LEXICONS | {f"added{number}": "ZQ* grumzlgrumzlgrum*" for number in range(14)}
+    endings = {0: "zqo", 1: "Grumzlgrumzlgrumble", 2: "grumzlgrumzlgru", 3: "z"}
+    texts = [f"{prose(seed, 50)} {endings.get(seed % 8, '')}" for seed in range(160)]
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCUMENTS)
+    model = toxicity.fit_toxicity(docs, lexicons=lexicons)
+    assert len(model.label_model.accuracies) == 30
+    assert all(row.predicted == (row.doc_id % 8 < 2) for row in toxicity.score_toxicity(docs, model).collect())
+
+
+def shrinkage_by_hand(docs):
+    """For each host, path and verdict, the posterior means of host and path without it, and its score."""
+    hosts = defaultdict(lambda: defaultdict(list))
+    for host, path, verdict in docs:
+        hosts[host][path].append(verdict)
+    tables = [np.array([(len(own), np.mean(own), np.var(own)) for own in paths.values()]).T for paths in hosts.values()]
+    n_paths = sum(map(len, hosts.values()))
+    within = sum(n @ variance for n, _, variance in tables) / (len(docs) - n_paths)
+    scatter = sum(n @ (mean - np.average(mean, weights=n)) ** 2 for n, mean, _ in tables)
+    between_paths = (scatter - (n_paths - len(hosts)) * within) / sum(n.sum() - n @ n / n.sum() for n, _, _ in tables)
+
+    def pooled(paths):
+        weights = [1 / (between_paths + within / len(own)) for own in paths if own]
+        return sum(weights), np.average([np.mean(own) for own in paths if own], weights=weights) if weights else 0
+
+    weight, mean = np.array([pooled(paths.values()) for paths in hosts.values()]).T
+    scatter = weight @ (mean - np.average(mean, weights=weight)) ** 2
+    between_hosts = (scatter - len(hosts) + 1) / (weight.sum() - weight @ weight / weight.sum())
+    prior, base_rate = np.average(mean, weights=1 / (between_hosts + 1 / weight)), np.mean([doc[2] for doc in docs])
+    for host, path, verdict in docs:
+        others = [other for other in hosts[host][path] if other != verdict]
+        weight, mean = pooled((hosts[host] | {path: others}).values())
+        of_host = np.average([prior, mean], weights=[1 / between_hosts, weight])
+        of_path = (of_host / between_paths + sum(others) / within) / (1 / between_paths + len(others) / within)
+        odds = verdict / (1 - verdict) * of_path / (1 - of_path) * (1 - base_rate) / base_rate
+        yield of_host, of_path, odds / (1 + odds)
+
+
+def test_pooling_matches_the_shrinkage_formulas_and_overturns_doubtful_verdicts(spark):
+    generator, docs = np.random.default_rng(3), [("lone host", "lone path", 0.4)]
+    for host, path in np.ndindex(6, 3):
+        level = (host - 2.5) + generator.normal()
+        docs += [(f"h{host}", f"p{path}", 1 / (1 + math.exp(-generator.normal(level)))) for _ in range(1 + 9 * path)]
+    schema = "doc_id bigint, host string, path string, text_score double"
+    judged = spark.createDataFrame([(number, *doc) for number, doc in enumerate(docs)], schema)
+    rows = sorted(quality._pool_by_site(judged).collect())
+    np.testing.assert_allclose([row[-3:] for row in rows], list(shrinkage_by_hand(docs)))
+    assert any(row.text_score < 0.5 < row.score for row in rows)
+    assert any(row.score < 0.5 < row.text_score for row in rows)
+
+
+def test_words_tell_texts_of_one_shape_apart_and_scrambled_text_is_rejected(spark):
+    def spam(seed):
+        return prose(seed, 60).replace("lo", "xx").replace("mi", "yz")
+
+    def scrambled(text, letters):
+        return re.sub(r"\w", lambda _: generator.choice(letters), text)
+
+    generator, texts = random.Random(4), [(prose(seed, 60) if seed % 2 else spam(seed)) for seed in range(200)]
+    texts += [scrambled(text, letters) for text in texts[101::2] for letters in ("bcdfghjklmnp", text.replace(" ", ""))]
+    labels = spark.createDataFrame([(seed, seed % 2) for seed in range(100)], "doc_id bigint, quality int")
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCUMENTS)
+    rows = sorted(quality.score_quality(docs, labels, F.lit("host"), F.lit("path")).collect())
+    assert all(row.kept == row.doc_id % 2 for row in rows[:200]) and all(row.text_score < 0.01 for row in rows[200:])
+
+
 def test_sites_move_doubtful_documents_as_far_as_their_evidence_allows(spark):
     generator, docs, labels = random.Random(2), [], []
     sites = [("good.example/news", 0.97, 150), ("bad.example/ads", 0.03, 150), ("tiny.example/ads", 0.0, 1)]
@@ -100,11 +196,24 @@ def test_empty_tables(spark):
 
 
 @pytest.mark.parametrize(
-    ("query", "verdict", "label"),
-    [(toxicity.toxicity_scores, "predicted", "toxic"), (quality.quality_scores, "kept", "quality")],
+    ("query", "verdict", "label", "least"),
+    [
+        (toxicity.toxicity_scores, "predicted", "toxic", (0.95, 0.7)),
+        (quality.quality_scores, "kept", "quality", (0.9, 0.95)),
+    ],
 )
-def test_the_queries_agree_with_held_out_labels(spark, data_dir, query, verdict, label):
+def test_the_queries_predict_held_out_labels_unseen(spark, data_dir, tmp_path, query, verdict, label, least):
     larger = data_dir.replace("sf0.001", "sf0.01")
-    rows = query(spark, larger).join(spark.read.parquet(f"{larger}/labels.parquet"), "doc_id").collect()
+    labels = spark.read.parquet(f"{larger}/labels.parquet")
+    known, rows = {row.doc_id: row[label] for row in labels.collect()}, sorted(query(spark, larger).collect())
+    assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in rows)
     for value in (0, 1):
-        assert np.mean([row[verdict] == value for row in rows if row.held_out and row[label] == value]) > 0.7
+        hits = [row[verdict] == value for row in rows if row.held_out and known.get(row.doc_id) == value]
+        assert np.mean(hits) > least[value]
+
+    is_held_out = F.col("doc_id").isin([row.doc_id for row in rows if row.held_out])
+    flipped = labels.withColumn(label, F.when(is_held_out, 1 - F.col(label)).otherwise(F.col(label)))
+    flipped.write.parquet(f"{tmp_path}/labels.parquet")
+    (tmp_path / "documents.parquet").symlink_to(f"{larger}/documents.parquet")
+    again = sorted(query(spark, str(tmp_path)).collect())
+    assert [row.score for row in again] == pytest.approx([row.score for row in rows], abs=1e-4)

@@ -67,7 +67,8 @@ def write_archives(
     Among equal payloads of at least ``min_revisit_bytes``, the smallest ``page_id`` is a response and the others
     are revisits of it, which hold no payload. Null html is an empty payload and a null url an empty one. Rows
     that repeat the smallest id are all responses; a null id counts as the largest. Other columns are ignored,
-    and an empty table gives no archive. A new archive is begun after ``archive_bytes`` of records.
+    and an empty table gives no archive. A new archive is begun after ``archive_bytes`` of records, and a page
+    of any length is one whole record, even if it is longer than that.
     """
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     ensure_checkpoint_dir(pages.sparkSession)

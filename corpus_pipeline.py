@@ -1,7 +1,7 @@
 """From raw documents to token ids: drop toxic texts and near copies, cut repeats, drop benchmark leaks, encode.
 
 Each stage works on all that the one before it kept, and its result is written as Parquet and read back, so
-a lost executor never costs more than the current stage. Run it with
+neither a lost executor nor a stopped run costs more than the current stage. Run or resume it with
 
     spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <tables> <output>
 
@@ -22,12 +22,16 @@ from meterlab.llm.near_duplicates import Similarity, drop_near_duplicates
 from meterlab.llm.repeats import find_repeats
 from meterlab.llm.toxicity import fit_toxicity, score_toxicity
 from meterlab.runtime import scratch_path, spread
+from meterlab.sources.store import Store, publish
+
+INPUTS = ("documents", "labels", "benchmark")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model, trained on three quarters of them, scores 0.3 or more.
 
-    Null and empty texts stay, repeated rows share their fate, and all columns are unchanged.
+    Null and empty texts stay, a text of any length is judged whole, and repeated rows share their fate. All
+    columns are unchanged, whatever their names, and an empty table stays empty.
     """
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
@@ -40,7 +44,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group linked by 5-word shingles and a similarity of 0.8.
 
-    Of repeated rows one stays. Texts without words all stay, and all columns are unchanged.
+    Of repeated rows one stays, and a null id counts as the largest. Texts without words all stay, and a text of
+    any length is compared whole. All columns are unchanged, whatever their names, and an empty table stays empty.
     """
     return drop_near_duplicates(spread(docs), Similarity(shingle_words=5, min_percent=80))
 
@@ -48,21 +53,26 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every passage of 100 bytes or more that occurred before, and drop the documents that this empties.
 
-    ``n_chars`` follows the new text. Untouched texts, null and empty ones among them, stay as they are.
+    Untouched texts, null and empty ones among them, stay as they are, and a text of any length is searched whole.
+    Rows that repeat both id and text are one document and share their fate; different texts under one id are
+    ordered by their hashes, and a null id comes last. ``n_chars``, if there is one, follows the new text. The other
+    columns are unchanged, whatever their names, and an empty table stays empty.
     """
     found = find_repeats(_set_aside(spread(docs)), min_bytes=100, whole_characters=True)
     untouched, rest = F.col("n_removed") == 0, F.col("kept").cast("string")
     remaining = found.where(untouched | (F.col("n_removed") < F.col("n_bytes")))
-    n_chars = F.when(untouched, F.col("other.n_chars")).otherwise(F.length(rest))
-    text = F.when(untouched, F.col("text")).otherwise(rest)
-    shortened = remaining.withColumns({"text": text, "other": F.col("other").withField("n_chars", n_chars)})
+    shortened = remaining.withColumn("text", F.when(untouched, F.col("text")).otherwise(rest))
+    if "n_chars" in docs.columns:
+        n_chars = F.when(untouched, F.col("other.n_chars")).otherwise(F.length(rest))
+        shortened = shortened.withColumn("other", F.col("other").withField("n_chars", n_chars))
     return _restore(shortened, docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents of which at least 5% of the words lie in 13-word phrases of the benchmark.
 
-    Null and empty texts stay, repeated rows share their fate, and all columns are unchanged.
+    Null and empty texts stay, a text of any length is judged whole, and repeated rows share their fate. All
+    columns are unchanged, whatever their names, and an empty table stays empty.
     """
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     searched = find_contamination(_set_aside(spread(docs)), benchmark, phrase_words=13, min_percent=5)
@@ -72,7 +82,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Replace each text by ``token_ids`` and ``n_tokens``; ``round_trip`` says that the ids decode to that text.
 
-    A null text has no ids. Every row gives one row, and other columns stay unless they have one of these names.
+    A null or empty text has no ids, and a text of any length is encoded whole. Every row, repeated or not, gives
+    one row, and an empty table none. Other columns stay unless they have one of these names.
     """
     ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], bpe.RANKS_FILE)
     return bpe.encode(spread(docs), bpe.ByteVocabulary.load(ranks), round_trip=True)
@@ -90,17 +101,33 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply all stages to the folder's documents, and return the last stage's table.
 
-    Each stage's table is left in a new subfolder of ``output``, by default under ``spark.checkpoint.dir``.
-    An empty table of documents gives empty tables throughout.
+    Each stage's table is left in a subfolder of ``output``, by default a new one under ``spark.checkpoint.dir``.
+    A second run into the same ``output`` reuses the stages that finished, and is refused if an input file has
+    changed since. An empty table of documents gives empty tables throughout.
     """
+    if output:
+        _require_same_inputs(spark, sf_dir, output)
     output = output or scratch_path(spark, "corpus")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for number, (name, stage) in enumerate(STAGES, 1):
-        stage(spark, docs, sf_dir).write.parquet(f"{output}/{number}_{name}")
-        docs = spark.read.parquet(f"{output}/{number}_{name}")
+        path = f"{output}/{number}_{name}"
+        is_finished = bool(Store(spark, path, schema="").parts())
+        docs = Store.open(spark, path).read() if is_finished else publish(stage(spark, docs, sf_dir), path)
     return docs
 
 
+def _require_same_inputs(spark: SparkSession, sf_dir: str, output: str) -> None:
+    """Record a checksum of the names, sizes and times of each input's files, or compare it with the recorded one."""
+    file = F.xxhash64(*(f"_metadata.file_{detail}" for detail in ("path", "size", "modification_time"))).alias("file")
+    files = (spark.read.parquet(f"{sf_dir}/{name}.parquet").select(file).distinct() for name in INPUTS)
+    checksums = {name: own.agg(F.bit_xor("file")).first()[0] for name, own in zip(INPUTS, files)}
+    recorded = Store(spark, f"{output}/inputs", "name STRING, checksum BIGINT")
+    if not recorded.parts():
+        recorded.replace(spark.createDataFrame(list(checksums.items()), recorded.schema))
+    elif dict(recorded.read().collect()) != checksums:
+        raise ValueError(f"{output} holds the stages of other input files. Give this run a new folder.")
+
+
 def _set_aside(docs: DataFrame) -> DataFrame:
     """Move all but the text into the struct ``other``, where no operator's result can replace a column."""
     return docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("other"))
@@ -114,7 +141,7 @@ def _restore(docs: DataFrame, columns: list[str]) -> DataFrame:
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Clean, deduplicate, decontaminate and tokenise a corpus.")
     parser.add_argument("tables", help="the folder of documents.parquet, labels.parquet and benchmark.parquet")
-    parser.add_argument("output", help="a new folder for each stage's table")
+    parser.add_argument("output", help="a folder for each stage's table: a new one, or that of a run to resume")
     arguments = parser.parse_args()
     session = SparkSession.builder.appName("corpus pipeline").config("spark.ui.enabled", "false").getOrCreate()
     run(session, arguments.tables, arguments.output)

@@ -1,12 +1,14 @@
 """The corpus pipeline on a corpus with one planted case per stage. The insults are made up for the test."""
 
 import os
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from meterlab.llm import bpe
-from tests.llm.corpora import edited, prose
+from tests.llm.corpora import DOCUMENTS, edited, prose
 
 COLUMNS = "doc_id bigint, text string, lang string, source string, n_chars bigint, score int, kept int, other int"
 
@@ -32,7 +34,7 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pa
     result = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
     remaining = [doc_id for doc_id, _ in texts]
     for number, gone in enumerate([dict(toxic), [200, 201, 2], [301], [400]], 1):
-        stage = spark.read.parquet(f"{tmp_path}/out/{number}_{corpus_pipeline.STAGES[number - 1][0]}")
+        stage = spark.read.parquet(f"{tmp_path}/out/{number}_{corpus_pipeline.STAGES[number - 1][0]}/*")
         for doc_id in gone:
             remaining.remove(doc_id)
         assert stage.schema == spark.read.parquet(f"{tmp_path}/documents.parquet").schema
@@ -46,8 +48,43 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pa
     assert all(row.round_trip and row.n_tokens == len(row.token_ids) for row in rows)
 
 
-def test_an_empty_corpus_and_an_output_that_exists(spark, tmp_path):
+def test_an_empty_corpus(spark, tmp_path):
     write_tables(spark, tmp_path, [], {}, [])
     assert corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out").collect() == []
-    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+
+
+def test_a_stopped_run_resumes_unless_its_input_has_changed(spark, tmp_path, monkeypatch):
+    calls, texts = [], [F.upper("text"), F.raise_error("stopped").cast("string"), F.reverse("text")]
+
+    def stage(spark, docs, sf_dir):
+        calls.append(docs.first().text)
+        return docs.withColumn("text", texts[len(calls) - 1])
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", stage), ("second", stage)])
+    write_tables(spark, tmp_path, [(1, "ab")], {}, [])
+    with pytest.raises(Exception, match="stopped"):
         corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
+    for _ in range(2):
+        assert corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out").first().text == "BA"
+    assert calls == ["ab", "AB", "AB"]
+
+    spark.createDataFrame([(2, "new")], DOCUMENTS).write.mode("append").parquet(f"{tmp_path}/documents.parquet")
+    with pytest.raises(ValueError, match="other input files"):
+        corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_each_stage_alone_on_odd_rows_and_clashing_columns(spark, tmp_path, name, stage):
+    """The one repeated row is the only thing here that a stage has to act on."""
+    rows = [(1, None), (2, ""), (None, prose(3, 40)), (4, prose(4, 30_000)), (5, prose(5, 50)), (5, prose(6, 50))]
+    rows += [(7, prose(7, 60))] * 2
+    write_tables(spark, tmp_path, rows, {}, [(None, None), (1, prose(8, 20))])
+    clashing = ["spans", "contaminated", "token_ids", "round_trip", "kept", "score", "other", "row", "pieces"]
+    docs = spark.createDataFrame(rows, DOCUMENTS).withColumns({column: F.lit(column) for column in clashing})
+    result = stage(spark, docs.withColumn("source", F.lit(None).cast("string")), str(tmp_path)).collect()
+    if name == "bpe":
+        assert Counter((row.doc_id, bool(row.token_ids)) for row in result) == Counter((i, bool(t)) for i, t in rows)
+        assert all(row.round_trip is True and row.spans == "spans" for row in result)
+    else:
+        expected = rows[:-1] if name == "near_dedup" else rows
+        assert Counter(map(tuple, result)) == Counter((*row, *clashing, None) for row in expected)

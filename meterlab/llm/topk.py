@@ -16,7 +16,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterlab.llm import arrays
 from meterlab.llm.scale import query_blocks
 from meterlab.llm.vectors import LARGEST_LONG, padded, quantize
 from meterlab.runtime import ensure_checkpoint_dir

@@ -33,7 +33,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from meterlab.llm.texts import sized_batches
-from meterlab.runtime import checkpoint_and_release, ensure_checkpoint_dir, scratch_path, shared_filesystem, spread, task_count
+from meterlab.runtime import (
+    checkpoint_and_release,
+    ensure_checkpoint_dir,
+    scratch_path,
+    shared_filesystem,
+    spread,
+    task_count,
+)
 
 BUFFER_BYTES = 1 << 20
 RECORD_END = b"\r\n\r\n"

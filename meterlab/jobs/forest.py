@@ -131,11 +131,12 @@ def save_forests(trees: DataFrame, output: str) -> DataFrame:
 def load_forests(spark: SparkSession, output: str, homes: DataFrame | None = None) -> DataFrame:
     """What `save_forests` stored for ``homes``, or for all homes, ready to be scored or explained."""
     models = store.load_models(spark, f"{output}/models", homes).where(F.col("tree").isNotNull())
-    trees = models.select("home_id", "tree", "features", "nodes", F.lit(0).alias("branch"))
+    trees = models.select("home_id", "tree", "features", "nodes", F.lit(0).alias("branch"), "cuts")
     branches = store.Store(spark, f"{output}/branches", f"{DEPLOYED_TREES}, branch INT, branch_set BIGINT", BRANCH_KEY)
     if not branches.parts():
         return trees
-    return trees.unionByName(branches.read(matching=models.select(*BRANCH_KEY).dropna()).drop("branch_set"))
+    named = branches.read(matching=models.select(*BRANCH_KEY).dropna())
+    return trees.unionByName(named.drop("branch_set").withColumn("cuts", F.array()))
 
 
 def run_forest(

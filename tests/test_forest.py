@@ -272,9 +272,9 @@ def test_only_a_tree_too_large_for_a_row_has_branches(spark, split_above, monkey
     monkeypatch.setattr(large_forest, "NODES_PER_ROW", 1)
     fitted = fit_forest(train, NAMES, settings).checkpoint()
     models = forest.save_forests(fitted, str(tmp_path))
-    assert_same_rows(models.drop("nodes", "branch_set"), whole.drop("nodes", "branch", "branch_set"))
+    assert_same_rows(*(trees.drop("nodes", "branch", "cuts", "branch_set") for trees in (models, whole)))
     for tree in models.collect():
-        assert len(tree.nodes) <= 30 and (tree.branch_set is None) == (tree.home_id == "B")
+        assert len(tree.nodes) <= 30 and (tree.branch_set is None) == (not tree.cuts) == (tree.home_id == "B")
         assert all(node.value is not None and tuple(node).count(None) in (0, 5) for node in tree.nodes)
 
     # The branches of a later run that stopped before it wrote its trees must not count.

@@ -1,6 +1,6 @@
 """Finding credentials in texts, by their look and by their structure.
 
-Three kinds are reported on their look alone: the value given to a name such as ``password``, a cloud access key,
+Three kinds are reported on their look alone: an assignment to a name such as ``password``, a cloud access key,
 and a long run of hexadecimal digits. Other long runs of base64 or hex are mostly harmless: checksums, images,
 certificates. Such a candidate is therefore decoded, and reported only if it parses as a private key whose nested
 lengths all agree, as a signed token with a sound header, or as text that holds a secret in turn.
@@ -31,7 +31,7 @@ from meterlab.runtime import spread
 
 SECRETS = "array<struct<start: bigint, end: bigint, kind: string>>"
 
-# The kinds that need no confirmation: a pattern whose first group is the secret, and that secret's least length.
+# The kinds that need no confirmation: a pattern, and the least length of its group.
 PLAIN_KINDS = {
     "assign": (r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 6),
     "access": (r"(AKIA[A-Z0-9]{16,})", 20),
@@ -84,7 +84,7 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_secrets(docs: DataFrame) -> DataFrame:
     """Add each ``text``'s ``secrets``: their ``start`` and ``end`` in code points, and their ``kind``.
 
-    The plain kinds are ``assign`` (the value alone), ``access`` and ``hex``. The confirmed ones are ``rsa_key``,
+    The plain kinds are ``assign`` (name and value), ``access`` and ``hex``. The confirmed ones are ``rsa_key``,
     ``dsa_key``, ``ec_key``, ``pkcs8_key``, ``encrypted_key``, ``pkcs12_bundle``, ``openssh_key``, ``signed_token``
     and ``encoded``. Public keys, certificates, unsigned tokens and damaged keys are not reported. Secrets are in
     the order of their starts, and plain ones first where those tie. Different kinds may overlap.
@@ -132,7 +132,7 @@ def _suspects(texts: pa.Array) -> Iterator[tuple[int, str]]:
 def secrets_in(text: str) -> list[Secret]:
     """The secrets of one text, in order."""
     found = [
-        Secret(*match.span(1), kind)
+        Secret(*match.span(), kind)
         for kind, (pattern, least) in PLAIN_KINDS.items()
         for match in re.finditer(pattern, text, re.ASCII)
         if len(match[1]) >= least

@@ -80,7 +80,7 @@ def plain_secrets(text):
         ("hex", "[0-9a-f]+", 0, 24),
     ]
     found = [
-        (match.start(group), rank, match.end(group), kind)
+        (match.start(), rank, match.end(), kind)
         for rank, (kind, pattern, group, least) in enumerate(rules)
         for match in re.finditer(pattern, text or "", re.ASCII)
         if len(match[group]) >= least
@@ -134,7 +134,7 @@ def test_odd_rows_and_the_edges_of_the_plain_kinds(spark):
 def test_redaction_masks_overlapping_secrets_once(spark):
     texts = [None, "clean", f"{in_base64(RSA)} é token='{NOISE[:20].hex()}'!"]
     rows = redact_secrets(spark.createDataFrame(list(enumerate(texts)), DOCUMENTS), "#").collect()
-    assert rows == [(0, None, 0), (1, "clean", 0), (2, "# é token='#'!", 3)]
+    assert rows == [(0, None, 0), (1, "clean", 0), (2, "# é #'!", 3)]
 
 
 def test_the_query_covers_the_sample_documents(spark, data_dir):

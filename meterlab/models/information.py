@@ -64,7 +64,7 @@ def mutual_information(samples: Rows, features: Sequence[str], k: int = 3, seed:
     homes = homes.select("home_id", home_seed, "row_id", "x", "y")
     crowding = _crowding_in_memory(homes.short, len(features), k)
     if homes.long is not None:
-        by_slabs = functools.partial(_crowding_by_slabs, homes.long, homes.long_rows * len(features), k)
+        by_slabs = functools.partial(_crowding_by_slabs, homes.long, homes.long_rows, len(features), k)
         of_short, of_long = concurrently(homes.sparkSession, crowding.checkpoint, by_slabs)
         crowding = of_short.unionByName(of_long)
     estimate = _harmonic(F.col("n_rows") - 1) + _harmonic(F.lit(k - 1)) - F.col("crowding")
@@ -184,16 +184,17 @@ def _crowding_in_memory(samples: DataFrame, n_features: int, k: int) -> DataFram
     return map_groups(whole_groups(shares, keys), keys, estimate, schema, ["row_id"]).drop("first")
 
 
-def _crowding_by_slabs(samples: DataFrame, n_points: int, k: int) -> DataFrame:
-    """The same figure for the homes that are too large for a task, which have ``n_points`` rows times features."""
-    slab_rows = max(SAMPLES_PER_SLAB, max_group_rows(samples.sparkSession) // SLABS_PER_LIMIT)
+def _crowding_by_slabs(samples: DataFrame, n_rows: int, n_features: int, k: int) -> DataFrame:
+    """The same figure for the homes that are too large for a task, which have at most ``n_rows`` together."""
+    # Every slab carries the edges of all the others. From the square root on, those weigh less than its points.
+    slab_rows = max(max_group_rows(samples.sparkSession) // SLABS_PER_LIMIT, math.isqrt(n_rows), SAMPLES_PER_SLAB)
     schema = (
         "place INT, pair BIGINT, moments ARRAY<DOUBLE>, row_ids ARRAY<BIGINT>, points ARRAY<DOUBLE>, "
         "sampled_ids ARRAY<BIGINT>, sampled_points ARRAY<DOUBLE>"
     )
     summarize = functools.partial(_summarize_stretches, slab_rows // SAMPLES_PER_SLAB)
     stretches = map_groups(samples, ["home_id", "seed"], summarize, schema).checkpoint()
-    slabs = _searched_slabs(stretches, 2 * n_points / slab_rows <= MAX_BROADCAST_EDGES, k)
+    slabs = _searched_slabs(stretches, 2 * n_features * n_rows / slab_rows <= MAX_BROADCAST_EDGES, k)
 
     visits = slabs.select("pair", F.struct("axis", "slab").alias("origin"), F.inline("visits")).withColumns(
         {"axis": F.col("to_axis"), "slab": F.explode(F.sequence("first", "last"))}
@@ -211,16 +212,13 @@ def _crowding_by_slabs(samples: DataFrame, n_points: int, k: int) -> DataFrame:
     counts = map_blocks(lines, ends, SLAB, _rank_ends, "row_id BIGINT, rank BIGINT, units BIGINT")
 
     closer = F.greatest(F.sum("rank") - 1, F.lit(0))
-    totals = counts.groupBy("pair", "axis", "row_id").agg(
-        F.coalesce(F.sum(F.col("units").cast("decimal(20, 0)")), F.round(_harmonic(closer) / UNIT).cast("long"))
-    )
-    labels = stretches.select("pair", "home_id", "place", size.alias("n_rows"))
+    units = F.coalesce(F.sum(F.col("units").cast("decimal(20, 0)")), F.rint(_harmonic(closer) / UNIT).cast("long"))
     return (
-        labels.unionByName(totals.toDF("pair", "axis", "row_id", "units"), allowMissingColumns=True)
-        .groupBy("pair", "home_id", "place")
-        .agg(F.sum("n_rows").alias("n_rows"), F.sum("units").alias("units"))
-        .withColumn("total", F.max("units").over(Window.partitionBy("pair")).cast("double") * UNIT)
-        .where(F.col("place").isNotNull())
+        counts.groupBy("pair", "axis", "row_id")
+        .agg(units.alias("units"))
+        .groupBy("pair")
+        .agg((F.sum("units").cast("double") * UNIT).alias("total"))
+        .join(stretches.groupBy("pair", "home_id", "place").agg(F.sum(size).alias("n_rows")), "pair")
         .select("home_id", "place", "n_rows", (F.col("total") / F.col("n_rows")).alias("crowding"))
     )
 

@@ -78,7 +78,7 @@ def test_splitting_a_home_changes_nothing_where_values_tie_or_are_huge(spark, sp
 
 
 def test_radii_that_span_many_slabs_and_edges_too_many_to_broadcast(spark, split_above, monkeypatch):
-    """Slabs of about 16 points are far thinner than most radii, and the outliers reach all of them."""
+    """Slabs of a few dozen points are thinner than many radii, and the outliers reach all of them."""
     random = np.random.default_rng(5)
     y = np.append(random.standard_cauchy(1497), [1e9, -1e9, 0])
     features = {"wide": np.append(y[:-3] + random.normal(size=1497), [0, np.nan, 1e12]), "sign": np.sign(y)}

@@ -14,14 +14,14 @@ import bisect
 import functools
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlab.runtime import MAX_BROADCAST_ROWS, broadcast_if_small, ensure_checkpoint_dir
+from meterlab.runtime import MAX_BROADCAST_ROWS, ensure_checkpoint_dir
 
 # So many neighbouring parts of one size become one. A row is thus rewritten only a logarithmic number of times.
 MERGED_PARTS = 8
@@ -86,8 +86,8 @@ class Store:
         """The current rows or, if the last stream batch to be written was ``before``, those from just before it.
 
         With ``matching``, a table of some of the columns, only rows that agree with one of its rows are kept. Its
-        buckets and ranges of values reach the scan. The rows are not shuffled unless the matching or the replaced
-        keys are too many to broadcast. A new table is empty.
+        buckets and ranges of values reach the scan. Rows are shuffled only if the matching keys are too many to
+        broadcast, or the replaced keys and the surviving old ones both are. A new table is empty.
         """
         return self._load(self.parts(before), matching)
 
@@ -149,24 +149,35 @@ class Store:
         return target.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(target) or []
 
     def _load(self, parts: list[Part], matching: DataFrame | None = None) -> DataFrame:
+        narrow = self._narrowing(matching) if matching is not None and parts else lambda rows: rows
         reader = self.spark.read.format(self.format).options(**READ_OPTIONS[self.format])
-        if self.key and parts:
-            reader = reader.schema(f"{self.schema}, _version BIGINT, key_bucket INT")
-            rows = functools.reduce(lambda newer, part: newer.union(part), (reader.load(part.path) for part in parts))
-        else:
-            rows = reader.schema(self.schema).load([part.path for part in parts])
-        if matching is not None and parts:
-            rows = self._narrow(rows, matching)
-        if self.key and len(parts) > 1:
-            # Inside a struct, null keys match each other.
-            key, version = F.struct(*self.key), F.col("_version")
-            versions = rows.groupBy(*self.key).agg(F.min(version).alias("_oldest"), F.max(version).alias("_newest"))
-            replaced = versions.where(F.col("_oldest") < F.col("_newest")).select(key.alias("_key"), "_newest")
-            is_replaced = (key == F.col("_key")) & (version < F.col("_newest"))
-            rows = rows.join(broadcast_if_small(replaced), is_replaced, "left_anti")
-        return rows.drop("_version", "key_bucket") if self.key else rows
-
-    def _narrow(self, rows: DataFrame, matching: DataFrame) -> DataFrame:
+        if not self.key or not parts:
+            return narrow(reader.schema(self.schema).load([part.path for part in parts]))
+        rows, *older = (reader.schema(f"{self.schema}, _version BIGINT, key_bucket INT").load(p.path) for p in parts)
+        rows = narrow(rows)
+        if older:
+            rows = rows.union(self._surviving(narrow(functools.reduce(type(rows).union, older)), rows))
+        return rows.drop("_version", "key_bucket")
+
+    def _surviving(self, older: DataFrame, newest: DataFrame) -> DataFrame:
+        """The ``older`` rows that nothing has replaced. Their keys, or else the others, are mostly few."""
+        ensure_checkpoint_dir(self.spark)
+        # Inside a struct, null keys match each other.
+        entry, is_current = F.struct(*self.key, "_version"), F.col("_version") == F.col("_last")
+        versions = (
+            older.withColumn("_older", F.col("_version"))
+            .unionByName(newest, allowMissingColumns=True)
+            .groupBy(*self.key)
+            .agg(F.max("_version").alias("_last"), F.explode(F.collect_set("_older")).alias("_version"))
+            .select(entry.alias("_entry"), is_current.alias("_stays"))
+            .checkpoint()
+        )
+        n_staying, n_going = versions.agg(F.count_if("_stays"), F.count_if(~F.col("_stays"))).first()
+        fewer = versions.where(F.col("_stays") == (n_staying < n_going))
+        fewer = F.broadcast(fewer) if min(n_staying, n_going) <= MAX_BROADCAST_ROWS else fewer
+        return older.join(fewer, entry == F.col("_entry"), "left_semi" if n_staying < n_going else "left_anti")
+
+    def _narrowing(self, matching: DataFrame) -> Callable[[DataFrame], DataFrame]:
         ensure_checkpoint_dir(self.spark)
         wanted, names = matching.distinct().checkpoint(), matching.columns
         by_bucket = bool(self.key) and self.key[0] in names
@@ -175,12 +186,11 @@ class Store:
             F.collect_set(self._bucket() if by_bucket else F.lit(0)),
             *(F.array(F.min(name), F.max(name)).cast("array<string>") for name in names),
         ).first()
-        if by_bucket:
-            rows = rows.where(F.col("key_bucket").isin(buckets) | F.col("key_bucket").isNull())
+        within = F.col("key_bucket").isin(buckets) | F.col("key_bucket").isNull() if by_bucket else F.lit(True)
         for field, ends in zip(matching.schema, ranges):
-            rows = rows.where(F.col(field.name).between(*(F.lit(end).cast(field.dataType) for end in ends)))
+            within &= F.col(field.name).between(*(F.lit(end).cast(field.dataType) for end in ends))
         wanted = F.broadcast(wanted) if count <= MAX_BROADCAST_ROWS else wanted
-        return rows.join(wanted, names, "left_semi").select(rows.columns)
+        return lambda rows: rows.where(within).join(wanted, names, "left_semi").select(rows.columns)
 
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(F.col(self.key[0]).cast("string")), KEY_BUCKETS).cast("int")

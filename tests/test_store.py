@@ -4,7 +4,6 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from meterlab import runtime
 from meterlab.sources import store as stores
 from meterlab.sources.store import Store, load_models, publish, save_models, write_report
 from tests.helpers import frame, shuffles
@@ -111,9 +110,17 @@ def test_reading_one_home_opens_one_bucket_and_shuffles_no_trees(spark, data_dir
     assert len(others) > 10 and len(store.read(matching=home.select("home_id")).collect()) == 2
 
 
+def test_replacing_nearly_all_homes_leaves_few_keys_to_broadcast(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(stores, "MAX_BROADCAST_ROWS", 2)
+    for version, homes in enumerate(["abcdef", "bcdef", "cdefg"]):
+        stored = save_models(frame(spark, [(home, version) for home in homes], SCHEMA), str(tmp_path))
+    stored.explain("extended")
+    assert "strategy=broadcast" in capsys.readouterr().out and shuffles(stored) == []
+    assert rows(stored) == [("a", 0), ("b", 1), *((home, 2) for home in "cdefg")]
+
+
 def test_too_many_keys_to_broadcast_null_keys_and_empty_writes(spark, tmp_path, monkeypatch):
-    for module in (stores, runtime):
-        monkeypatch.setattr(module, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(stores, "MAX_BROADCAST_ROWS", 0)
     for written in ([("a", 1), (None, 1), ("b", 1)], [(None, 2), ("a", 2)], []):
         save_models(frame(spark, written, SCHEMA), str(tmp_path))
     assert sorted(load_models(spark, str(tmp_path)).collect(), key=str) == [("a", 2), ("b", 1), (None, 2)]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from meterlab.jobs import forest
-from meterlab.models import large_forest
+from meterlab.models import large_forest, tops
 from meterlab.models.blocks import COMPACT_ROWS, BlockReader, TrainingSet, deal_trees
 from meterlab.models.forest import SEARCH_SPACE, cross_validate, draw_settings, fit_forest, refine_grid, tune_forest
 from meterlab.models.forest_scoring import impurity_importance, permutation_importance, predict_forest, rank_features
@@ -165,7 +165,7 @@ def tied(n):
 
 def test_homes_too_large_for_a_task_get_the_same_trees(spark, split_above, monkeypatch):
     """The tasks of the homes with up to 240 rows gather those, and the larger homes' rows are sent to them."""
-    monkeypatch.setattr(large_forest, "MAX_GATHERED_LOADS", 2)
+    monkeypatch.setattr(tops, "MAX_GATHERED_LOADS", 2)
     homes = {
         "A": planted(260),
         "tied": tied(240),
@@ -199,7 +199,7 @@ def test_a_tree_with_many_levels_too_large_for_a_task(spark, split_above, monkey
 
 def test_homes_too_large_for_a_task_get_the_same_fold_scores(spark, split_above, monkeypatch):
     """The rows of the two larger homes are sent to their tasks, in several waves."""
-    monkeypatch.setattr(large_forest, "MAX_GATHERED_LOADS", 2.5)
+    monkeypatch.setattr(tops, "MAX_GATHERED_LOADS", 2.5)
     homes = {"A": planted(300), "tied": tied(300), "sent": planted(330, 1), "flat": (planted(310)[0], np.ones(310))}
     train, family = samples(spark, **homes), [(1, 4, None, 5), (2, 2, 1, 5), (3, 4, 4, 40), (4, 3, None, 500)]
     candidates = frame(spark, [(home, *row, 2, "sqrt", None) for home in homes for row in family], CANDIDATES)

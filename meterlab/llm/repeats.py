@@ -4,7 +4,7 @@ A *window* is a string of ``min_bytes`` bytes. The job finds the first occurrenc
 what the other occurrences cover. No task could hold a transform of the whole corpus, so it first works out
 which transforms have to meet:
 
-1. A window's *anchor* is its substring of a third of its length with the smallest hash, and neighbouring
+1. A window's *anchor* is the substring of a third of its length whose first bytes hash lowest, and neighbouring
    windows with the same anchor form a *piece*. A piece whose anchor no other piece has cannot hold a repeat.
    Any other belongs to the *group* of the place where its anchor first occurs, so equal windows share a group.
 2. A document's consecutive pieces of one group are a *shard*. The task that has the document sorts each shard's
@@ -40,8 +40,8 @@ RUNS = "doc bigint, variant bigint, windows bigint"
 SHARDS = "doc bigint, variant bigint, start bigint, group bigint, transform binary"
 PIECES = "doc bigint, variant bigint, start bigint, anchor_at int, piece binary"
 
-# The base of the anchors' polynomial hash: 2 ** 64 over the golden ratio, which carries every byte to the high bits.
-HASH_BASE = 0x9E3779B97F4A7C15
+# 2 ** 64 over the golden ratio, which carries every byte of a word to the high bits of their product.
+HASH_FACTOR = 0x9E3779B97F4A7C15
 # Bytes that are hashed, and merged, at a time; few enough for the arrays to stay in the processor's cache.
 SCAN_BYTES = 1 << 15
 MERGE_BYTES = 1 << 16
@@ -238,25 +238,26 @@ def _cut_pieces(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.R
 def _pieces(data: np.ndarray, bounds: np.ndarray, window: int) -> Iterator[tuple[np.ndarray, ...]]:
     """The runs of windows with one anchor: their row, start and count, and the anchor's offset and hash."""
     wanted = _window_starts(bounds, window)
-    anchor = _anchor_bytes(window)
+    anchor, place_bits = _anchor_bytes(window), (SCAN_BYTES + window).bit_length()
     for origin in range(0, len(data), SCAN_BYTES):
         starts = np.flatnonzero(wanted[origin : origin + SCAN_BYTES])
         if not len(starts):
             continue
-        hashes = data[origin : origin + starts[-1] + window].astype(np.uint64)
-        for level, step in enumerate(_doubling_steps(anchor)):
-            hashes = hashes[:-step] * np.uint64(pow(HASH_BASE, 1 << level, 1 << 64)) + hashes[step:]
-        hashes *= np.uint64(HASH_BASE)
+        stretch = np.append(data[origin : origin + starts[-1] + window], np.zeros(7, np.uint8))
+        heads = np.ndarray(len(stretch) - 7, "<u8", stretch, strides=1) << 8 * max(8 - anchor, 0)
 
         # With the position in the low bits, the minimum of a window also says where its leftmost anchor is.
-        smallest = hashes & np.uint64(0xFFFFFFFF << 32) | np.arange(len(hashes), dtype=np.uint64)
+        smallest = (heads * np.uint64(HASH_FACTOR) >> 32 + place_bits).astype(np.uint32) << place_bits
+        smallest |= np.arange(len(heads), dtype=np.uint32)
         for step in _doubling_steps(window - anchor + 1):
             smallest = np.minimum(smallest[:-step], smallest[step:])
-        anchors = smallest[starts].astype(np.uint32)
+        anchors = smallest.take(starts) & (1 << place_bits) - 1
         first = np.flatnonzero(arrays.changes(anchors))
         counts = np.diff(first, append=len(starts))
         starts, anchors = starts[first], anchors[first]
-        yield arrays.row_at(bounds, origin + starts), origin + starts, counts, anchors - starts, hashes[anchors]
+        parts = [heads[anchors + min(offset, max(anchor - 8, 0))] for offset in range(0, anchor, 8)]
+        hashes = functools.reduce(arrays.chain, parts)
+        yield arrays.row_at(bounds, origin + starts), origin + starts, counts, anchors - starts, hashes
 
 
 def _doubling_steps(length: int) -> Iterator[int]:

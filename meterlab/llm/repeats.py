@@ -47,8 +47,6 @@ SCAN_BYTES = 1 << 15
 MERGE_BYTES = 1 << 16
 # Documents are divided at multiples of this, both into the places that name groups and into shards.
 SHARD_BYTES = 1 << 12
-# The most symbols by which one round refines the interleave.
-MAX_STRIDE = 64
 BYTES_PER_TASK = 8 << 20
 # How many parts a crowded group's range of anchor positions is divided into at a time.
 FAN_OUT = 8
@@ -310,12 +308,7 @@ def _merge(shards: pa.RecordBatch, window: int) -> pa.RecordBatch:
     shards = shards.sort_by([(name, "ascending") for name in [*DOCUMENT, "start"]])
     last, bounds = arrays.flat_bytes(shards["transform"])
     interleave, common_prefixes = merge_transforms(np.split(last, bounds[1:-1]), window)
-
-    # A suffix starts as many symbols into its shard as it takes steps back to reach the shard's beginning.
-    positions, hop = (last > 0).astype(np.int32), np.where(last > 0, _steps_back(last, bounds), np.arange(len(last)))
-    for _ in range(int(np.diff(bounds).max()).bit_length()):
-        positions, hop = positions + positions.take(hop, mode="clip"), hop.take(hop, mode="clip")
-    positions = positions + np.repeat(bounds[:-1], np.diff(bounds))
+    positions = _suffix_starts(last, bounds)
     is_first, text = np.zeros(len(last), bool), np.empty_like(last)
     is_first[np.minimum.reduceat(positions[interleave], np.flatnonzero(common_prefixes < window))] = True
     text[positions - 1] = last - 1
@@ -327,6 +320,18 @@ def _merge(shards: pa.RecordBatch, window: int) -> pa.RecordBatch:
     return shards.drop_columns("transform").take(rows).append_column("windows", windows).append_column("text", text)
 
 
+def _suffix_starts(last: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Where the suffix of each row of some transforms starts, found by doubling strides back from their ends."""
+    rows, places, back, stride = bounds[:-1], np.diff(bounds) - 1, _steps_back(last, bounds), 1
+    while len(rows) < len(last):
+        going = np.flatnonzero(places >= stride)
+        rows, places = np.append(rows, back[rows[going]]), np.append(places, places[going] - stride)
+        back, stride = back.take(back, mode="clip"), 2 * stride
+    starts = np.repeat(bounds[:-1], np.diff(bounds))
+    starts[rows] += places
+    return starts
+
+
 def _steps_back(last: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """For each row of some transforms, the row of the suffix that is one symbol longer: the last-to-first mapping."""
     owners = np.repeat(np.arange(len(bounds) - 1, dtype=np.min_scalar_type(len(bounds))), np.diff(bounds))
@@ -353,37 +358,26 @@ def merge_transforms(transforms: Sequence[np.ndarray], depth: int) -> tuple[np.n
     leading = (first.astype(np.uint16) << 8 | take(first, following)) * (first > 0)
     interleave = np.argsort(leading, kind="stable")
     first, second = np.divmod(take(leading, interleave), 256)
-    common = np.full(len(last), depth, np.min_scalar_type(depth + MAX_STRIDE))
+    common = np.full(len(last), depth, np.min_scalar_type(2 * depth))
     common[arrays.changes(second) | (second == 0)] = 1
     common[arrays.changes(first) | (first == 0)] = 0
 
     # A block is a run of suffixes not yet told apart. Each round walks the interleave and deals the rows out by
-    # the ``stride`` symbols before them, which orders the blocks that they land in by so many symbols more.
-    known, stride, back = 2, 2, take(back, back)
-    sources = targets = np.arange(len(last))
-    while known < depth:
-        tied = take(common, targets) == depth
-        in_company = tied | np.append(tied[1:], False)
-        targets, tied = targets.compress(in_company), tied.compress(in_company)
-        if not len(targets):
-            break
-        block_of = np.zeros(len(last), np.min_scalar_type(np.count_nonzero(~tied)))
-        block_of[take(interleave, targets)] = np.cumsum(~tied, dtype=block_of.dtype)
-        rows, shared = take(back, take(interleave, sources)), take(common, sources)
-        order = np.argsort(take(block_of, rows), kind="stable")[len(sources) - len(targets) :]
-        interleave[targets] = take(rows, order)
-
-        # Neighbours part if they come from different blocks, ``stride`` symbols later than those blocks did.
-        parted = np.flatnonzero(tied & arrays.changes(take(np.cumsum(shared < depth, dtype=np.int32), order)))
-        between = _range_minima(shared, take(order, parted - 1) + 1, take(order, parted) + 1)
-        common[take(targets, parted)] = np.minimum(between + stride, depth)
-
-        known += stride
-        if stride < MAX_STRIDE:
-            stride, back = 2 * stride, take(back, back)
-        else:
-            # Rows that are still tied can only be reached from rows that were tied a stride earlier.
-            sources = targets
+    # the ``known`` symbols before them, which orders the blocks that they land in by twice as many symbols.
+    known = 2
+    while known < depth and (tied := common == depth).any():
+        back = take(back, back)
+        blocks = np.cumsum(~tied, dtype=np.uint16 if np.count_nonzero(~tied) < 1 << 16 else np.uint32)
+        block_of, rows = np.empty_like(blocks), take(back, interleave)
+        block_of[interleave] = blocks
+        # NumPy deals 16-bit keys in linear time.
+        order = np.lexsort(take(block_of, rows).view("<u2").reshape(len(rows), -1).T)
+        interleave = take(rows, order)
+
+        # Neighbours part if they come from different blocks, ``known`` symbols later than those blocks did.
+        parted = np.flatnonzero(tied & arrays.changes(take(blocks, order)))
+        between = _range_minima(common, take(order, parted - 1) + 1, take(order, parted) + 1)
+        common[parted], known = np.minimum(between + known, depth), 2 * known
     return interleave, common
 
 

@@ -89,6 +89,8 @@ class Store:
         buckets and ranges of values reach the scan. Rows are shuffled only if the matching keys are too many to
         broadcast, or the replaced keys and the surviving old ones both are. A new table is empty.
         """
+        if self.key and matching is not None and not set(matching.columns) <= set(self.key):
+            raise ValueError("A table with a key can only be matched on key columns, or replaced rows would reappear.")
         return self._load(self.parts(before), matching)
 
     def replace(self, rows: DataFrame) -> None:

@@ -91,6 +91,8 @@ def test_a_read_of_some_keys_hands_their_range_to_the_scan(spark, tmp_path, caps
     found.explain("formatted")
     assert "GreaterThanOrEqual(home_id,b), LessThanOrEqual(home_id,d)" in capsys.readouterr().out
     assert rows(found) == [("b", 1), ("d", 0)]
+    with pytest.raises(ValueError, match="key columns"):
+        store.read(matching=found)
 
 
 def test_reading_one_home_opens_one_bucket_and_shuffles_no_trees(spark, data_dir, tmp_path):

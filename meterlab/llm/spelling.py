@@ -27,12 +27,14 @@ from pyspark.sql import functions as F
 
 from meterlab.llm import arrays
 from meterlab.llm.texts import sized_batches
-from meterlab.runtime import checkpoint_and_release, ensure_checkpoint_dir, scratch_path, task_count
+from meterlab.runtime import checkpoint_and_release, ensure_checkpoint_dir, scratch_path
 
 LATIN_LETTER = r"[A-Za-zÀ-ÿ]"
 
 # With so many bits per word, about one absent word in four thousand passes a filter.
 BITS_PER_WORD = 24
+# So many tasks at most fill their own copies of a shard's filters, which are then united.
+FILTER_TASKS = 16
 # Few enough words at a time for the hashes of their edits to stay in the processor's cache.
 PROBE_BATCH_BYTES = 1 << 18
 # A word with the ``letter`` to put in ``place``, which counts from 0. An empty letter deletes.
@@ -147,20 +149,27 @@ def _likely_neighbours(vocabulary: DataFrame, max_filter_words: int) -> DataFram
 
 def _broadcast_filters(words: DataFrame) -> Broadcast:
     """For each length, the filter of the words that have it and the letters that they use."""
+    sizes = dict(words.groupBy(F.length("word")).count().collect())
 
     def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, letters = defaultdict(list), defaultdict(set)
+        filters, letters = {length: BloomFilter.empty(size) for length, size in sizes.items()}, defaultdict(set)
         for batch in sized_batches(batches, columns=["word"]):
             for length, _, codes in _by_length(batch["word"]):
-                hashes[length].append(codes @ _place_weights(length))
+                filters[length].add(codes @ _place_weights(length))
                 letters[length].update(arrays.distinct(codes.ravel()).tolist())
-        for length, own in hashes.items():
-            blocks = BloomFilter.of(np.concatenate(own)).blocks.tobytes()
-            yield pa.record_batch({"length": [length], "blocks": [blocks], "letters": [sorted(letters[length]) or [0]]})
+        for length, own in letters.items():
+            yield as_row(length, filters[length].blocks, np.int64(list(own)))
 
-    spark = words.sparkSession
-    by_length = words.select("word").repartitionById(task_count(spark), F.length("word"))
-    built = by_length.mapInArrow(build, "length bigint, blocks binary, letters array<bigint>").collect()
+    def unite(parts: pa.Table) -> pa.Table:
+        blocks = functools.reduce(np.bitwise_or, (BloomFilter(part.as_py()).blocks for part in parts["blocks"]))
+        return pa.table(as_row(parts["length"][0].as_py(), blocks, np.unique(pc.list_flatten(parts["letters"]))))
+
+    def as_row(length: int, blocks: np.ndarray, letters: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch({"length": [length], "blocks": [blocks.tobytes()], "letters": [letters]})
+
+    spark, schema = words.sparkSession, "length bigint, blocks binary, letters array<bigint>"
+    parts = words.select("word").coalesce(FILTER_TASKS).mapInArrow(build, schema)
+    built = parts.groupBy("length").applyInArrow(unite, schema).collect()
     return spark.sparkContext.broadcast({row.length: (bytes(row.blocks), row.letters) for row in built})
 
 
@@ -232,11 +241,12 @@ class BloomFilter:
         self.blocks = np.frombuffer(blocks, np.uint64)
 
     @classmethod
-    def of(cls, hashes: np.ndarray) -> BloomFilter:
-        bloom = cls(bytearray(8 * cls.LANES * math.ceil(len(hashes) * BITS_PER_WORD / (64 * cls.LANES))))
-        for lane in range(cls.LANES):
-            np.bitwise_or.at(bloom.blocks, *bloom._bits(hashes, lane))
-        return bloom
+    def empty(cls, n_hashes: int) -> BloomFilter:
+        return cls(bytearray(8 * cls.LANES * math.ceil(n_hashes * BITS_PER_WORD / (64 * cls.LANES))))
+
+    def add(self, hashes: np.ndarray) -> None:
+        for lane in range(self.LANES):
+            np.bitwise_or.at(self.blocks, *self._bits(hashes, lane))
 
     def passing(self, hashes: np.ndarray) -> np.ndarray:
         """The positions of the hashes that may be in the filter. Few get past the first lane."""

@@ -22,7 +22,7 @@ from meterlab.sources.feeds import (
     recorded_transport,
     validated,
 )
-from meterlab.sources.store import Store, publish
+from meterlab.sources.store import NarrowStore, Store, publish
 
 RECENCY = ("fetched_at", "response_id")
 READING_KEY = ["home_id", "ts"]
@@ -63,13 +63,13 @@ def merge_responses(responses: DataFrame, output: str) -> DataFrame:
     records = timed.withColumn("reason", reason).checkpoint()
 
     unplaced = records.where(F.col("reason").isNotNull()).select(*RECENCY, "record_no", *TEXT_COLUMNS, "reason")
-    Store.like(unplaced, f"{output}/quarantine", key=["response_id", "record_no"]).upsert(unplaced)
+    NarrowStore.like(unplaced, f"{output}/quarantine", key=["response_id", "record_no"]).upsert(unplaced)
 
     values = [*MEASURES, "status"]
     fetches = F.col("fetched_at").alias("first_fetched_at"), F.col("fetched_at").alias("last_fetched_at")
     placed = op.parse_measures(records.where(F.col("reason").isNull()))
     candidates = placed.select(*READING_KEY, *fetches, "response_id", "record_no", *values)
-    readings = Store.like(candidates, f"{output}/readings", key=READING_KEY)
+    readings = NarrowStore.like(candidates, f"{output}/readings", key=READING_KEY)
     readings.upsert(
         candidates.unionByName(readings.read(matching=candidates.select(READING_KEY)))
         .groupBy(READING_KEY)

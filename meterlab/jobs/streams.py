@@ -40,7 +40,7 @@ from meterlab.schemas import (
     WEATHER,
 )
 from meterlab.sources.feeds import validated
-from meterlab.sources.store import Store
+from meterlab.sources.store import NarrowStore, Store
 
 ROW = "row_id BIGINT, home_id STRING, ts TIMESTAMP_NTZ"
 RECENT = f"{ROW}, reading DOUBLE, temperature DOUBLE, humidity DOUBLE, energy DOUBLE"
@@ -115,7 +115,7 @@ def backfill(archive: DataFrame, order: str, build: Callable[[DataFrame, str], S
 def daily_consumption_job(readings: DataFrame, output: str) -> StreamJob:
     """Keep ``daily_consumption`` current; a late reading corrects its own day, from the sums stored with it."""
     # A batch has most homes but few days, so the day comes first and chooses the bucket.
-    days = Store(readings.sparkSession, f"{output}/daily_consumption", DAYS, ["day", "home_id"])
+    days = NarrowStore(readings.sparkSession, f"{output}/daily_consumption", DAYS, ["day", "home_id"])
 
     def write_batch(batch: DataFrame, name: str) -> None:
         arrived = op.usable_readings(batch).select(
@@ -147,7 +147,7 @@ def daily_consumption_job(readings: DataFrame, output: str) -> StreamJob:
 
 def home_state_job(readings: DataFrame, output: str) -> StreamJob:
     """Keep ``home_state``: each home's latest status, and its latest register that was not faulty."""
-    homes = Store(readings.sparkSession, f"{output}/home_state", HOME_STATE, ["home_id"])
+    homes = NarrowStore(readings.sparkSession, f"{output}/home_state", HOME_STATE, ["home_id"])
 
     def write_batch(batch: DataFrame, name: str) -> None:
         is_good = F.col("reading").isNotNull() & ~op.is_faulty()
@@ -176,7 +176,7 @@ def quality_monitor_job(raw: DataFrame, output: str, regions: DataFrame, run_tim
 
     Records with an unreadable date count on the day of ``run_time``, by default the day they are processed.
     """
-    quality = Store(raw.sparkSession, f"{output}/quality", QUALITY, ["region", "day"])
+    quality = NarrowStore(raw.sparkSession, f"{output}/quality", QUALITY, ["region", "day"])
 
     def write_batch(batch: DataFrame, name: str) -> None:
         parsed = op.parse_measures(op.parse_timestamps(op.conform(spread(batch)), run_time))
@@ -200,7 +200,7 @@ def feed_health_job(responses: DataFrame, output: str) -> StreamJob:
 
     A feed's health has the counts of its streamed responses, the ``newest`` of them and the ``newest_ok`` one.
     """
-    health = Store(responses.sparkSession, f"{output}/feed_health", FEED_HEALTH, ["feed_url"])
+    health = NarrowStore(responses.sparkSession, f"{output}/feed_health", FEED_HEALTH, ["feed_url"])
 
     def write_batch(batch: DataFrame, name: str) -> None:
         opened = validated(batch)
@@ -276,7 +276,7 @@ def _following_homes(
 
     The rows have ``is_new``, ``arrival`` and ``energy``. Missing weather takes the latest on-time value, or else 0.
     """
-    recent = Store(readings.sparkSession, f"{output}/recent", RECENT, ["home_id"])
+    recent = NarrowStore(readings.sparkSession, f"{output}/recent", RECENT, ["home_id"])
 
     def write_batch(batch: DataFrame, name: str) -> None:
         ts, is_new, last, on_time = F.col("ts"), F.col("is_new"), F.col("last"), F.col("arrival") == "on_time"

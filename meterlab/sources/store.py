@@ -5,29 +5,35 @@ put its ``_SUCCESS`` marker there. Nothing is overwritten or deleted, so readers
 until the new one is complete. A table has one writer at a time.
 
 A table with a key is written with ``partitionBy`` a bucket of its first key column, and sorted by key, so that
-a read of a few keys prunes folders and pages. Which rows are current is decided on the key columns alone.
+a read of a few keys prunes folders and pages. A larger part has more buckets, which keeps such a read small as
+the table grows. Which rows are current is decided on the key columns alone.
 """
 
 from __future__ import annotations
 
 import bisect
 import functools
+import math
 import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterlab.runtime import MAX_BROADCAST_ROWS, ensure_checkpoint_dir
+from meterlab.runtime import MAX_BROADCAST_ROWS, ensure_checkpoint_dir, task_count
 
 # So many neighbouring parts of one size become one. A row is thus rewritten only a logarithmic number of times.
 MERGED_PARTS = 8
-# Stored tables depend on this number.
-KEY_BUCKETS = 16
-PART_NAME = re.compile(r"(?P<version>\d+)-(?:(?P<full>full)|delta|since(?P<since>\d+))-[0-9a-f]+(?:-(?P<batch>.+))?")
+# The fewest buckets of a part, which it has if its name gives no number, and the most. All numbers are powers of two,
+# so a key's bucket among the most gives its bucket in every part.
+KEY_BUCKETS, MAX_BUCKETS = 16, 4096
+BUCKET_BYTES = 256 << 20
+PART_NAME = re.compile(
+    r"(\d+)-(?:(?P<full>full)|delta|since(?P<since>\d+))(?:-in(?P<buckets>\d+))?-[0-9a-f]+(?:-(?P<batch>.+))?"
+)
 
 # With these, any text survives a round trip: padding, quotes, line breaks, and empty as against null.
 CSV = {"header": "true", "escape": '"', "lineSep": "\n"}
@@ -46,6 +52,7 @@ class Part(NamedTuple):
     since: int
     path: str
     batch: str | None
+    buckets: int
 
 
 @dataclass(frozen=True)
@@ -95,7 +102,7 @@ class Store:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, self.next_version(), "full")
+        self._write(rows, self.next_version(), "full", self._buckets_like(self.parts()))
 
     def upsert(self, rows: DataFrame, batch: str | None = None) -> None:
         """Add ``rows`` in place of the stored rows with the same key; without a key, just add them.
@@ -115,10 +122,16 @@ class Store:
             span *= MERGED_PARTS
         merged = [part for part in parts if part.version > version - span]
         if not merged:
-            self._write(rows, version, "delta", batch)
+            writes = version - parts[0].since if parts else 1
+            self._write(rows, version, "delta", self._buckets_like(parts[:1], 1 / writes), batch)
             return
-        kept = self._load(merged).join(rows, list(self.key), "left_anti") if self.key else self._load(merged)
-        self._write(kept.unionByName(rows, allowMissingColumns=True), version, f"since{merged[-1].since}", batch)
+        kept = self._load(merged)
+        if self.key:
+            # Inside a struct, null keys match each other.
+            key = F.struct(*self.key)
+            kept = kept.join(rows.select(key.alias("_key")), key == F.col("_key"), "left_anti")
+        rows = kept.unionByName(rows, allowMissingColumns=True)
+        self._write(rows, version, f"since{merged[-1].since}", self._buckets_like(merged), batch)
 
     def next_version(self) -> int:
         """The number of the next write; the first is 0."""
@@ -143,28 +156,47 @@ class Store:
         for place in reversed(range(len(listing) if end is None else bisect.bisect(listing, f"{end:010d}", key=name))):
             m = PART_NAME.fullmatch(name(listing[place]))
             if m and self._entries(f"{m[0]}/_SUCCESS"):
-                yield Part(int(m[1]), 0 if m["full"] else int(m["since"] or m[1]), f"{self.path}/{m[0]}", m["batch"])
+                since = 0 if m["full"] else int(m["since"] or m[1])
+                yield Part(int(m[1]), since, f"{self.path}/{m[0]}", m["batch"], int(m["buckets"] or KEY_BUCKETS))
 
     def _entries(self, pattern: str = "[0-9]*") -> Sequence:
         """What Hadoop finds under the table's folder, sorted by name."""
         target = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{pattern}")
         return target.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(target) or []
 
+    def _bytes(self, part: Part) -> int:
+        target = self.spark._jvm.org.apache.hadoop.fs.Path(part.path)
+        return target.getFileSystem(self.spark._jsc.hadoopConfiguration()).getContentSummary(target).getLength()
+
+    def _buckets_like(self, parts: Sequence[Part], share: float = 1.0) -> int:
+        """The buckets for a write that is expected to be as large as a ``share`` of some ``parts``."""
+        needed = share * sum(map(self._bytes, parts)) / BUCKET_BYTES if self.key else 0
+        return min(MAX_BUCKETS, 2 ** math.ceil(math.log2(max(needed, self._fewest_buckets(is_first=not parts)))))
+
+    def _fewest_buckets(self, is_first: bool) -> int:
+        """Nothing tells the size of a first write but that of the cluster, so it gets a bucket for each task."""
+        return max(KEY_BUCKETS, task_count(self.spark) if is_first else 0)
+
     def _load(self, parts: list[Part], matching: DataFrame | None = None) -> DataFrame:
-        narrow = self._narrowing(matching) if matching is not None and parts else lambda rows: rows
+        narrow, buckets = self._narrowing(matching) if matching is not None and parts else (lambda rows: rows, [])
         reader = self.spark.read.format(self.format).options(**READ_OPTIONS[self.format])
         if not self.key or not parts:
             return narrow(reader.schema(self.schema).load([part.path for part in parts]))
-        rows, *older = (reader.schema(f"{self.schema}, _version BIGINT, key_bucket INT").load(p.path) for p in parts)
+
+        def scan(part: Part) -> DataFrame:
+            rows = reader.schema(f"{self.schema}, _version BIGINT, key_bucket INT").load(part.path)
+            wanted = ", ".join(sorted({str(bucket % part.buckets) for bucket in buckets}))
+            return rows.where(f"key_bucket IN ({wanted}) OR key_bucket IS NULL") if wanted else rows
+
+        rows, *older = map(scan, parts)
         rows = narrow(rows)
         if older:
-            rows = rows.union(self._surviving(narrow(functools.reduce(type(rows).union, older)), rows))
+            rows = self._resolved(narrow(functools.reduce(type(rows).union, older)), rows)
         return rows.drop("_version", "key_bucket")
 
-    def _surviving(self, older: DataFrame, newest: DataFrame) -> DataFrame:
-        """The ``older`` rows that nothing has replaced. Their keys, or else the others, are mostly few."""
+    def _resolved(self, older: DataFrame, newest: DataFrame) -> DataFrame:
+        """Add the ``older`` rows that nothing has replaced. Their keys, or else the others, are mostly few."""
         ensure_checkpoint_dir(self.spark)
-        # Inside a struct, null keys match each other.
         entry, is_current = F.struct(*self.key, "_version"), F.col("_version") == F.col("_last")
         versions = (
             older.withColumn("_older", F.col("_version"))
@@ -177,36 +209,41 @@ class Store:
         n_staying, n_going = versions.agg(F.count_if("_stays"), F.count_if(~F.col("_stays"))).first()
         fewer = versions.where(F.col("_stays") == (n_staying < n_going))
         fewer = F.broadcast(fewer) if min(n_staying, n_going) <= MAX_BROADCAST_ROWS else fewer
-        return older.join(fewer, entry == F.col("_entry"), "left_semi" if n_staying < n_going else "left_anti")
+        how = "left_semi" if n_staying < n_going else "left_anti"
+        return newest.union(older.join(fewer, entry == F.col("_entry"), how))
 
-    def _narrowing(self, matching: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    def _narrowing(self, matching: DataFrame) -> tuple[Callable[[DataFrame], DataFrame], list[int]]:
+        """A step that keeps the matching rows, and their buckets among ``MAX_BUCKETS``, if those are known."""
         ensure_checkpoint_dir(self.spark)
         wanted, names = matching.distinct().checkpoint(), matching.columns
         by_bucket = bool(self.key) and self.key[0] in names
         count, buckets, *ranges = wanted.agg(
             F.count("*"),
-            F.collect_set(self._bucket() if by_bucket else F.lit(0)),
+            F.collect_set(self._bucket(MAX_BUCKETS) if by_bucket else F.lit(None).cast("int")),
             *(F.array(F.min(name), F.max(name)).cast("array<string>") for name in names),
         ).first()
-        within = F.col("key_bucket").isin(buckets) | F.col("key_bucket").isNull() if by_bucket else F.lit(True)
+        within = F.lit(True)
         for field, ends in zip(matching.schema, ranges):
             within &= F.col(field.name).between(*(F.lit(end).cast(field.dataType) for end in ends))
         wanted = F.broadcast(wanted) if count <= MAX_BROADCAST_ROWS else wanted
-        return lambda rows: rows.where(within).join(wanted, names, "left_semi").select(rows.columns)
+        return lambda rows: rows.where(within).join(wanted, names, "left_semi").select(rows.columns), buckets
 
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(F.col(self.key[0]).cast("string")), KEY_BUCKETS).cast("int")
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.key[0]).cast("string")), buckets).cast("int")
 
-    def _write(self, rows: DataFrame, version: int, kind: str, batch: str | None = None) -> None:
-        name = f"{version:010d}-{kind}-{uuid.uuid4().hex[:8]}" + (f"-{batch}" if batch else "")
+    def _write(self, rows: DataFrame, version: int, kind: str, buckets: int, batch: str | None = None) -> None:
+        layout = f"{kind}-in{buckets}" if self.key else kind
+        name = f"{version:010d}-{layout}-{uuid.uuid4().hex[:8]}" + (f"-{batch}" if batch else "")
         folder = f"{self.path}/{name}"
         options = WRITE_OPTIONS[self.format] | {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
         if not self.key:
             rows.write.save(folder, self.format, **options)
             return
         rows = rows.select("*", F.lit(version).cast("long").alias("_version", metadata={"key": list(self.key)}))
-        # Rebalancing gives a small bucket a single file, and divides a large one among many tasks.
-        bucketed = rows.withColumn("key_bucket", self._bucket()).hint("rebalance", "key_bucket")
+        bucketed = rows.withColumn("key_bucket", self._bucket(buckets))
+        if buckets > 1:
+            # Rebalancing gives a small bucket a single file, and divides a large one among many tasks.
+            bucketed = bucketed.hint("rebalance", "key_bucket")
         writer = bucketed.sortWithinPartitions("key_bucket", *self.key).write.options(**options)
         writer.partitionBy("key_bucket").parquet(folder)
         if not self._entries(f"{name}/key_bucket=*"):
@@ -214,6 +251,21 @@ class Store:
             rows.limit(0).write.parquet(folder, mode="append")
 
 
+class NarrowStore(Store):
+    """A `Store` with only a few short rows per key, such as a stream's state. Its files have the same layout.
+
+    Its keys weigh nearly as much as its rows, so one shuffle of the rows finds the current ones more cheaply than
+    a pass over the keys. A small write is a single bucket, and is not shuffled at all.
+    """
+
+    def _fewest_buckets(self, is_first: bool) -> int:
+        return 1
+
+    def _resolved(self, older: DataFrame, newest: DataFrame) -> DataFrame:
+        age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
+        return newest.union(older).withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+
+
 def publish(df: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` by ``df`` and return the stored rows."""
     store = Store.like(df, path)

@@ -1,11 +1,14 @@
 """Stored tables: round trips, replacement by key, and recovery from interrupted writes."""
 
+from collections import Counter
+from pathlib import Path
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from meterlab.sources import store as stores
-from meterlab.sources.store import Store, load_models, publish, save_models, write_report
+from meterlab.sources.store import NarrowStore, Store, load_models, publish, save_models, write_report
 from tests.helpers import frame, shuffles
 
 SCHEMA = "home_id STRING, value DOUBLE"
@@ -129,6 +132,53 @@ def test_too_many_keys_to_broadcast_null_keys_and_empty_writes(spark, tmp_path,
     assert rows(load_models(spark, str(tmp_path), frame(spark, [("a", 0), ("c", 0)], SCHEMA))) == [("a", 2)]
 
 
+@pytest.mark.parametrize("kind", [Store, NarrowStore])
+def test_every_key_has_its_last_written_rows_before_and_after_a_merge(spark, tmp_path, monkeypatch, kind):
+    monkeypatch.setattr(stores, "MERGED_PARTS", 3)
+    store, last = kind(spark, str(tmp_path), SCHEMA, ["home_id"]), {}
+    for version, homes in enumerate([["a", "a", None, "b"], ["b", "b", "c"], [None, "c"], [], ["a", None, None]]):
+        store.upsert(frame(spark, [(home, version) for home in homes], SCHEMA))
+        last |= {home: [(home, version)] * homes.count(home) for home in homes}
+        assert Counter(map(tuple, store.read().collect())) == Counter(sum(last.values(), []))
+
+
+def test_buckets_grow_with_the_table_and_prune_parts_of_any_number(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stores, "MERGED_PARTS", 4)
+    store = NarrowStore(spark, str(tmp_path), SCHEMA, ["home_id"])
+    for version in range(6):
+        homes = spark.range(4000 * version, 4000 * version + 5000, numPartitions=1)
+        store.upsert(homes.select(F.col("id").cast("string").alias("home_id"), (version + F.rand(0)).alias("value")))
+        if version == 0:
+            assert store.parts()[0].buckets == 1
+        monkeypatch.setattr(stores, "BUCKET_BYTES", 20_000 if version < 4 else 1 << 30)
+    newest, single, merged = store.parts()
+    assert 1 == newest.buckets < single.buckets < merged.buckets
+
+    # Each part's other buckets are deliberately corrupted, which a read that opened them would notice.
+    wanted = frame(spark, [("7",), ("16500",), ("20500",)], "home_id STRING")
+    hashes = [row[0] for row in wanted.select(F.xxhash64("home_id")).collect()]
+    for part in (single, merged):
+        own = {f"key_bucket={value % part.buckets}" for value in hashes}
+        others = [file for file in Path(part.path).glob("*/*.parquet") if file.parent.name not in own]
+        assert others
+        for file in others:
+            file.write_text("not Parquet")
+    for table in (store, Store.open(spark, str(tmp_path))):
+        found = table.read(matching=wanted).withColumn("value", F.floor("value"))
+        assert rows(found) == [("16500", 4), ("20500", 5), ("7", 0)]
+
+
+def test_a_part_whose_name_gives_no_number_of_buckets_has_sixteen(spark, tmp_path):
+    bucket = F.pmod(F.xxhash64("home_id"), 16).cast("int")
+    written = frame(spark, [(key, 0) for key in ODD_KEYS], SCHEMA).withColumn("_version", F.lit(0).cast("long"))
+    written.withColumn("key_bucket", bucket).write.partitionBy("key_bucket").parquet(f"{tmp_path}/0000000000-delta-0a")
+    store = NarrowStore(spark, str(tmp_path), SCHEMA, ["home_id"])
+    store.upsert(frame(spark, [("a", 1)], SCHEMA))
+    assert [part.buckets for part in store.parts()] == [1, 16]
+    assert rows(store.read(matching=frame(spark, [("a",), ("A",)], "home_id STRING"))) == [("A", 0), ("a", 1)]
+    assert rows(store.read(matching=frame(spark, [], "home_id STRING"))) == []
+
+
 def test_a_report_survives_csv_exactly(spark, tmp_path):
     report = frame(spark, [(key, 0.1 + 1e-17 * 10**place) for place, key in enumerate(ODD_KEYS)], SCHEMA)
     assert rows(write_report(report, str(tmp_path))) == rows(report)

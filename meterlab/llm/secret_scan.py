@@ -41,7 +41,11 @@ PLAIN_KINDS = {
 MIN_DIGITS = 40
 # A JSON object in base64url begins with "ey" or "ew".
 TOKEN_HEADER = r"e[wy][\w-]{10,}"
-CANDIDATE = "|".join([*(p for p, _ in PLAIN_KINDS.values()), f"[A-Za-z0-9+/]{{{MIN_DIGITS}}}", rf"{TOKEN_HEADER}\."])
+# The member that every JSON web key has.
+KEY_TYPE = '"kty"'
+CANDIDATE = "|".join(
+    [*(p for p, _ in PLAIN_KINDS.values()), f"[A-Za-z0-9+/]{{{MIN_DIGITS}}}", rf"{TOKEN_HEADER}\.", KEY_TYPE]
+)
 
 # The bytes of a token's signature by algorithm (RFC 7518 and 8037). RSA signatures are as long as their key.
 SIGNATURE_BYTES = {
@@ -53,6 +57,23 @@ SIGNATURE_BYTES = {
 INTEGER, OCTETS, IDENTIFIER, SEQUENCE = 0x02, 0x04, 0x06, 0x30
 PKCS = bytes.fromhex("2a864886f70d01")
 OPENSSH_MAGIC = b"openssh-key-v1\0"
+# OpenPGP packet types (RFC 9580): secret keys and subkeys, and the signatures, trust marks, user ids, public
+# subkeys and attributes that are exported with them.
+PGP_SECRET_PACKETS, PGP_OTHER_PACKETS = (5, 7), (2, 12, 13, 14, 17)
+# The public and the secret fields of an OpenPGP key by algorithm: RSA, Elgamal, DSA, ECDH, ECDSA, EdDSA, X25519,
+# X448, Ed25519 and Ed448. A field begins with its length in bits or bytes, or has a fixed number of bytes.
+PGP_FIELDS = {
+    1: (["bits"] * 2, ["bits"] * 4),
+    16: (["bits"] * 3, ["bits"]),
+    17: (["bits"] * 4, ["bits"]),
+    18: (["bytes", "bits", "bytes"], ["bits"]),
+    19: (["bytes", "bits"], ["bits"]),
+    22: (["bytes", "bits"], ["bits"]),
+    25: ([32], [32]),
+    26: ([56], [56]),
+    27: ([32], [32]),
+    28: ([57], [57]),
+}
 
 
 class Secret(NamedTuple):
@@ -85,9 +106,10 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     """Add each ``text``'s ``secrets``: their ``start`` and ``end`` in code points, and their ``kind``.
 
     The plain kinds are ``assign`` (name and value), ``access`` and ``hex``. The confirmed ones are ``rsa_key``,
-    ``dsa_key``, ``ec_key``, ``pkcs8_key``, ``encrypted_key``, ``pkcs12_bundle``, ``openssh_key``, ``signed_token``
-    and ``encoded``. Public keys, certificates, unsigned tokens and damaged keys are not reported. Secrets are in
-    the order of their starts, and plain ones first where those tie. Different kinds may overlap.
+    ``dsa_key``, ``ec_key``, ``pkcs8_key``, ``encrypted_key``, ``pkcs12_bundle``, ``openssh_key``, ``openpgp_key``,
+    ``json_web_key``, ``signed_token`` and ``encoded``. Public keys, certificates, unsigned tokens and damaged keys
+    are not reported. Secrets are in the order of their starts, and plain ones first where those tie. Different
+    kinds may overlap.
 
     A null or empty text has none, a text of any length is scanned whole, and malformed UTF-8 is read as U+FFFD.
     Every row, repeated or with a null id, gives one row, and an empty table none. Other columns pass through,
@@ -143,9 +165,26 @@ def secrets_in(text: str) -> list[Secret]:
         with contextlib.suppress(ValueError, LookupError, TypeError, RecursionError):
             if len(_from_base64(token[2])) in SIGNATURE_BYTES[json.loads(_from_base64(token[1]))["alg"]]:
                 found.append(Secret(*token.span(), "signed_token"))
+    if KEY_TYPE in text:
+        objects = re.finditer(r"\{[^{}]*+\}", text)
+        found += [Secret(*match.span(), "json_web_key") for match in objects if _is_private_web_key(match[0])]
     return sorted(found, key=lambda secret: secret.start)
 
 
+def _is_private_web_key(spelled: str) -> bool:
+    """Whether a JSON object is a key (RFC 7518 and 8037) with a private member that fits its public ones."""
+    with contextlib.suppress(ValueError, LookupError, TypeError, RecursionError):
+        key = json.loads(spelled)
+        if key["kty"] == "oct":
+            return len(_from_base64(key["k"])) >= 16
+        if key["kty"] in ("EC", "OKP"):
+            return 32 <= len(_from_base64(key["d"])) == len(_from_base64(key["x"]))
+        number = {name: int.from_bytes(_from_base64(key[name])) for name in "ndpq" if name in key}
+        factors_agree = "p" not in number or number["p"] * number["q"] == number["n"]
+        return key["kty"] == "RSA" and 2**256 < number["d"] < number["n"] and factors_agree
+    return False
+
+
 def _from_base64(digits: str) -> bytes:
     """Either alphabet, without padding. A last digit that completes no byte is ignored."""
     return base64.urlsafe_b64decode(digits[: len(digits) - (len(digits) % 4 == 1)] + "==")
@@ -182,6 +221,8 @@ def _private_key(data: memoryview) -> tuple[str | None, int]:
         if data[0] == SEQUENCE:
             _, content, rest = _der_element(data)
             return _der_key_kind(*_der_elements(content)), len(data) - len(rest)
+        if _pgp_packet(data)[0] in PGP_SECRET_PACKETS:
+            return _pgp_key(data)
     return None, 0
 
 
@@ -252,3 +293,46 @@ def _openssh_size(data: memoryview) -> int:
     if not private or len(private) % 8 or (cipher == b"none" and private[:4] != private[4:8]):
         raise ValueError("The private part is damaged.")
     return len(data) - len(rest)
+
+
+def _pgp_packet(data: memoryview) -> tuple[int, memoryview, memoryview]:
+    """The type and the body of the first packet, in the old or the new framing, and what follows it."""
+    if data[0] >> 6 == 2 and data[0] & 3 < 3:
+        length, rest = _take(data[1:], 1 << (data[0] & 3))
+        return data[0] >> 2 & 15, *_take(rest, int.from_bytes(length))
+    if data[0] >> 6 != 3 or 224 <= data[1] < 255:
+        raise ValueError("This is no packet of a stated length.")
+    if data[1] < 192:
+        return data[0] & 63, *_take(data[2:], data[1])
+    if data[1] < 224:
+        return data[0] & 63, *_take(data[3:], (data[1] - 192) * 256 + data[2] + 192)
+    return data[0] & 63, *_take(data[6:], int.from_bytes(data[2:6]))
+
+
+def _pgp_key(data: memoryview) -> tuple[str | None, int]:
+    """An exported key reaches as far as its packets are sound, and is a secret if any of them holds one."""
+    rest, kind = data, None
+    with contextlib.suppress(ValueError, LookupError):
+        while (packet := _pgp_packet(rest))[0] in PGP_SECRET_PACKETS + PGP_OTHER_PACKETS:
+            if packet[0] in PGP_SECRET_PACKETS and _holds_pgp_secret(packet[1]):
+                kind = "openpgp_key"
+            rest = packet[2]
+    return kind, len(data) - len(rest)
+
+
+def _holds_pgp_secret(body: memoryview) -> bool:
+    """Whether a key packet's secret fields are there, in the clear or locked, and not just on a smart card."""
+
+    def after(fields: list[str | int], rest: memoryview) -> memoryview:
+        for field in fields:
+            stated = {"bits": 2 + (int.from_bytes(rest[:2]) + 7) // 8, "bytes": 1 + rest[0]}
+            _, rest = _take(rest, stated.get(field, field))
+        return rest
+
+    version, (public, secret) = body[0], PGP_FIELDS[body[5]]
+    (protection,), private = _take(after(public, body[{4: 6, 6: 10}[version] :]), 1)
+    if protection == 0:
+        return after(secret, private) == ((sum(private[:-2]) % 65536).to_bytes(2) if version == 4 else b"")
+    # The cipher, two lengths in version 6, and any authenticated mode precede the way of deriving the locking key.
+    derivation = 1 + 2 * (version == 6) + (protection == 253)
+    return protection >= 253 and private[derivation] in (0, 1, 3, 4) and len(private) > derivation + 32

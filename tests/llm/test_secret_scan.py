@@ -35,6 +35,26 @@ def openssh(private):
     return b"openssh-key-v1\0" + b"".join(fields[:3]) + (1).to_bytes(4) + b"".join(fields[3:])
 
 
+def packet(kind, body, framing="new"):
+    if framing == "old":
+        return bytes([0x80 | kind << 2 | 1]) + len(body).to_bytes(2) + body
+    length = bytes([len(body)]) if len(body) < 192 else (len(body) - 192 + (192 << 8)).to_bytes(2)
+    return bytes([0xC0 | kind]) + (b"\xff" + len(body).to_bytes(4) if framing == "long" else length) + body
+
+
+def with_bits(*numbers):
+    return b"".join(n.bit_length().to_bytes(2) + n.to_bytes((n.bit_length() + 7) // 8) for n in numbers)
+
+
+def in_the_clear(secret):
+    return b"\0" + secret + (sum(secret) % 65536).to_bytes(2)
+
+
+def web_key(kty, **members):
+    spelled = {name: base64.urlsafe_b64encode(value).decode().rstrip("=") for name, value in members.items()}
+    return json.dumps({"kty": kty, "key_ops": ["sign"], **spelled}, indent=1)
+
+
 def token(header, signature):
     parts = json.dumps(header).encode(), b'{"sub":"nobody"}', signature
     return ".".join(base64.urlsafe_b64encode(part).decode().rstrip("=") for part in parts)
@@ -50,6 +70,12 @@ def confirmed(text):
 
 FIRST, SECOND = int.from_bytes(NOISE[:64]), int.from_bytes(NOISE[64:128])
 RSA = der(0x30, integers(0, FIRST * SECOND, 65537, 3 * FIRST, FIRST, SECOND, 5, 6, 7))
+PGP_RSA = b"\4" + NOISE[:4] + b"\1" + with_bits(FIRST * SECOND, 65537)
+PGP_CLEAR = PGP_RSA + in_the_clear(with_bits(3 * FIRST, FIRST, SECOND, 5))
+PGP_ECDH = b"\4" + NOISE[:4] + b"\x12\x0a" + NOISE[:10] + with_bits(FIRST) + b"\3\1\x08\7"
+PGP_ED25519 = b"\6" + NOISE[:4] + b"\x1b" + (32).to_bytes(4) + NOISE[:32]
+PGP_OWNER = packet(13, b"Nobody <nobody@example.invalid>") + packet(2, NOISE[:140])
+ON_A_CARD = b"\xff\0\x65\0GNU\2\x10" + NOISE[:40]
 KEYS = {
     "rsa_key": RSA,
     "dsa_key": der(0x30, integers(0, FIRST * SECOND + 1, FIRST, 2, 3, 4)),
@@ -58,6 +84,7 @@ KEYS = {
     "encrypted_key": der(0x30, algorithm(5, 13), der(4, NOISE[:200])),
     "pkcs12_bundle": der(0x30, integers(3), algorithm(7, 1), der(0x30, der(4, NOISE[:40]))),
     "openssh_key": openssh(b"same" * 2 + NOISE[:128]),
+    "openpgp_key": packet(5, PGP_CLEAR) + PGP_OWNER + packet(7, PGP_ECDH + in_the_clear(with_bits(SECOND))),
 }
 LOOK_ALIKES = [
     der(0x30, algorithm(1, 1), der(3, b"\0", der(0x30, integers(FIRST * SECOND, 65537)))),
@@ -67,6 +94,11 @@ LOOK_ALIKES = [
     RSA[:-20],
     openssh(b"not same" + NOISE[:128]),
     KEYS["openssh_key"][:-9],
+    packet(6, PGP_RSA) + PGP_OWNER,
+    packet(5, PGP_RSA + ON_A_CARD) + PGP_OWNER,
+    packet(5, PGP_CLEAR[:-2] + b"\0\0"),
+    packet(5, PGP_CLEAR)[:-1],
+    packet(5, PGP_ED25519 + b"\0" + NOISE[:33]),
     b"nothing secret in this text, only a checksum: " + NOISE[:20].hex().encode(),
     NOISE,
 ]
@@ -106,6 +138,44 @@ def test_keys_are_found_among_other_lines_and_inside_other_encodings():
             assert confirmed(f"data: {spelled}.") == [("encoded", spelled)]
 
 
+@pytest.mark.parametrize("framing", ["old", "new", "long"])
+def test_openpgp_keys_are_found_locked_or_not_and_behind_a_primary_key_on_a_card(framing):
+    bodies = [
+        PGP_CLEAR,
+        PGP_RSA + b"\xfe\x09\3" + NOISE[:200],
+        PGP_ECDH + b"\xfd\x09\2\4" + NOISE[:80],
+        PGP_ED25519 + b"\0" + NOISE[32:64],
+        PGP_ED25519 + b"\xfd\x26\x09\2\x14\4" + NOISE[:82],
+    ]
+    for body in bodies:
+        on_card = packet(5, PGP_RSA + ON_A_CARD, framing) + PGP_OWNER
+        for key in (packet(5, body, framing) + PGP_OWNER, on_card + packet(7, body, framing)):
+            armoured = f"-----BEGIN-----\nComment: made up\n\n{in_base64(key)}\n=AbCd\n-----END-----"
+            assert confirmed(armoured) == [("openpgp_key", in_base64(key))]
+
+
+def test_a_web_key_needs_a_private_member_that_fits_its_public_ones(spark):
+    rsa = {"n": (FIRST * SECOND).to_bytes(128), "e": b"\1\0\1"}
+    private = [
+        web_key("RSA", **rsa, d=NOISE[:120]),
+        web_key("RSA", **rsa, d=NOISE[:120], p=NOISE[:64], q=NOISE[64:128]),
+        web_key("EC", x=NOISE[:32], y=NOISE[32:64], d=NOISE[64:96]),
+        web_key("OKP", x=NOISE[:57], d=NOISE[57:114]),
+        web_key("oct", k=NOISE[:16]),
+    ]
+    harmless = [
+        web_key("RSA", **rsa),
+        web_key("RSA", **rsa, d=NOISE[:120], p=NOISE[:64], q=NOISE[:64]),
+        web_key("EC", x=NOISE[:32], y=NOISE[32:64]),
+        web_key("EC", x=NOISE[:32], y=NOISE[32:64], d=b"..."),
+        *['{"kty": "oct", "k": 7}', '{"kty": "oct", "k": ["a"]}', '{"kty": "oct", "k": "é"}', '{"kty"}', "{" * 100_000],
+    ]
+    texts = [f'🙂 {{"keys": [{key}, {harmless[0]}]}}' for key in private + harmless] + [private[-1]]
+    rows = find_secrets(spark.createDataFrame(list(enumerate(texts)), DOCUMENTS)).collect()
+    found = [(kind, row.text[start:end]) for row in rows for start, end, kind in row.secrets]
+    assert found == [("json_web_key", key) for key in [*private, private[-1]]]
+
+
 def test_look_alikes_are_not_confirmed():
     for data in LOOK_ALIKES:
         assert confirmed(in_base64(data)) == confirmed(data.hex()) == []

@@ -165,7 +165,8 @@ def _run_on_raw_records(spark: SparkSession, args: argparse.Namespace) -> None:
         case "forest":
             regions = spark.read.schema(HOME_REGIONS).parquet(args.regions)
             options = ForestOptions(*(getattr(args, option[2:].replace("-", "_")) for option in FOREST))
-            forest.run_forest(raw, regions, args.output, _requested_homes(spark, args), args.run_time, options)
+            homes, memory = _requested_homes(spark, args), f"{args.output}/searches"
+            forest.run_forest(raw, regions, args.output, homes, args.run_time, options, memory)
         case "lstm":
             stores = lstm.SequenceStores.under(spark, args.output, args.models, args.scalers)
             lstm.train_networks(preparation.clean_for_lstm(raw, args.run_time), stores)
@@ -200,7 +201,7 @@ def _run_on_readings(spark: SparkSession, args: argparse.Namespace) -> None:
         case "forest-refit":
             forest.refit_forests(readings, settings, args.output)
         case "forest-retune":
-            forest.retune_forests(readings, settings, args.output)
+            forest.retune_forests(readings, settings, args.output, f"{args.output}/searches/retune")
         case "forest-score":
             forest.score_stored_forests(readings, args.output, _requested_homes(spark, args))
         case "select-models":

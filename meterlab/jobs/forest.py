@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterlab import operators as op
+from meterlab.jobs.feeds import deliveries
 from meterlab.jobs.preparation import (
     CAUSAL_FEATURES,
     MIN_ROWS,
@@ -146,17 +147,20 @@ def run_forest(
     homes: DataFrame | None = None,
     run_time: datetime | None = None,
     options: ForestOptions = ForestOptions(),
+    memory: str | None = None,
 ) -> DataFrame:
     """Tune a forest for each of ``homes`` and return its setting and hold-out errors.
 
     The store ``models`` gets each trained home's trees and setting in one write, and keeps those of
     other homes. ``metrics``, ``predictions``, ``tuning`` (the scores of both search rounds), ``skipped_homes``,
     ``run_report`` and the CSV report ``importances`` are replaced.
+
+    With the folder ``memory``, a rerun searches only the homes that changed or that a stopped run did not finish.
     """
     cleaned = clean_for_forest(raw, homes, run_time, options.fill_scope, options.zero_runs)
     samples, features = regional_samples(cleaned, regions, options)
     train, test = train_and_test(samples)
-    trees, scores = forest.tune_forest(train, features, options.space)
+    trees, scores = forest.tune_forest(train, features, options.space, memory=memory)
     winners = scores.where(F.col("is_best") & (F.col("search_round") == "grid")).select("home_id", *SETTING)
 
     def write_results() -> DataFrame:
@@ -197,11 +201,14 @@ def refit_forests(readings: DataFrame, settings: DataFrame, output: str) -> Data
     return save_forests(forest.fit_forest(train, CAUSAL_FEATURES, settings), output)
 
 
-def retune_forests(readings: DataFrame, settings: DataFrame, output: str) -> DataFrame:
-    """Score the grid around each home's setting, store the best forest in ``models``, and return the ``scores``."""
+def retune_forests(readings: DataFrame, settings: DataFrame, output: str, memory: str | None = None) -> DataFrame:
+    """Score the grid around each home's setting, store the best forest in ``models``, and return the ``scores``.
+
+    With the folder ``memory``, a rerun searches only the homes that changed or that a stopped run did not finish.
+    """
     train, _ = train_and_test(op.feature_matrix(home_samples(readings, settings), CAUSAL_FEATURES))
     training = TrainingSet.of(train)
-    scores = store.publish(forest.grid_search(training, CAUSAL_FEATURES, settings), f"{output}/scores")
+    scores = store.publish(forest.grid_search(training, CAUSAL_FEATURES, settings, memory=memory), f"{output}/scores")
     save_forests(forest.fit_forest(training, CAUSAL_FEATURES, scores.where(F.col("is_best"))), output)
     return scores
 
@@ -297,6 +304,16 @@ def forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("home_id", "candidate", "n_train", *SETTING, *folds, "mean_r2", "is_best")
 
 
+def forest_incremental_retune(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retune on the readings that arrived first and then on all, searching again only the homes that changed."""
+    readings = spark.read.schema(METER_READINGS).parquet(f"{data_dir}/meter_readings.parquet")
+    settings = spark.read.schema(FOREST_SETTINGS).parquet(f"{data_dir}/forest_settings.parquet")
+    output = scratch_path(spark, "forest-retune")
+    for arrived in (deliveries(readings, "row_id", 2)[0], readings):
+        scores = retune_forests(arrived, settings, output, memory=f"{output}/searches")
+    return scores.select("home_id", "candidate", "n_train", *SETTING, "mean_r2", "is_best", "is_reused")
+
+
 def forest_refit_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain and store each configured home's forest with its chosen setting; one row per stored tree."""
     readings = spark.read.schema(METER_READINGS).parquet(f"{data_dir}/meter_readings.parquet")

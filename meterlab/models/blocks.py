@@ -49,12 +49,14 @@ class TrainingSet:
             target's ``low``, ``high`` and ``variance``.
         block_rows: The rows of a full block.
         largest: The rows of the largest home.
+        checksums: Each home's ``n_train``, and a ``checksum`` of its rows exactly as trees see them.
     """
 
     blocks: DataFrame
     folds: DataFrame
     block_rows: int
     largest: int
+    checksums: DataFrame
 
     @classmethod
     def of(cls, train: DataFrame | TrainingSet) -> TrainingSet:
@@ -69,8 +71,9 @@ class TrainingSet:
         fold = F.col("fold").cast("int") if "fold" in train.columns else F.lit(1)
         rows = train.select("home_id", "sample_no", fold.alias("fold"), "x", "y")
         rows = whole_groups(rows.withColumn("block", F.floor(F.col("sample_no") / block_rows)), keys)
-        schema = "folds ARRAY<INT>, x_type STRING, x BINARY, y BINARY, fold BINARY"
+        schema = "n_rows BIGINT, folds ARRAY<INT>, x_type STRING, x BINARY, y BINARY, fold BINARY"
         packed = map_groups(rows, keys, _pack, schema, ["sample_no"])
+        packed = packed.withColumn("checksum", F.xxhash64("block", *Rows._fields))
 
         def summarize() -> tuple[DataFrame, int]:
             target = F.min("y").alias("low"), F.max("y").alias("high"), F.var_pop("y").alias("variance")
@@ -87,8 +90,10 @@ class TrainingSet:
             F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.row_index").alias("row"),
         )
-        blocks = spark.read.schema(packed.schema).parquet(folder).select(*keys, address.alias("address"))
-        return cls(blocks, folds, block_rows, largest)
+        stored = spark.read.schema(packed.schema).parquet(folder)
+        totals = F.sum("n_rows").alias("n_train"), F.bit_xor("checksum").alias("checksum")
+        blocks, checksums = stored.select(*keys, address.alias("address")), stored.groupBy("home_id").agg(*totals)
+        return cls(blocks, folds, block_rows, largest, checksums)
 
     def with_addresses(self, plans: DataFrame, max_rows: int) -> DataFrame:
         """Add the ``addresses`` of all blocks, in order, to rows about homes of at most ``max_rows`` rows."""
@@ -146,7 +151,7 @@ def _pack(batches: Batches) -> Iterator[Columns]:
     block = pa.concat_batches(list(batches))
     rows = Rows(single_precision(matrix(block["x"])), block["y"].to_numpy(), block["fold"].to_numpy())
     packed = {name: [values.tobytes()] for name, values in rows._asdict().items()}
-    yield {"folds": [np.unique(rows.fold)], "x_type": [rows.x.dtype.str]} | packed
+    yield {"n_rows": [len(block)], "folds": [np.unique(rows.fold)], "x_type": [rows.x.dtype.str]} | packed
 
 
 def deal_trees(plans: DataFrame, cost: Column, max_cost: int, order: Sequence[str]) -> DataFrame:

@@ -21,6 +21,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,7 +39,8 @@ SLABS_PER_LIMIT = 8
 SAMPLES_PER_SLAB = 16
 # The most edges of slabs, at 8 bytes each, that are broadcast.
 MAX_BROADCAST_EDGES = 1 << 21
-DISTANCES_PER_STEP = 1 << 16
+DISTANCES_PER_STEP = 1 << 15
+FIRST_WINDOW = 32
 # Harmonic numbers are added as whole multiples of this, which gives the same sum in any order.
 UNIT = 2.0**-40
 
@@ -79,30 +81,46 @@ def mutual_information(samples: Rows, features: Sequence[str], k: int = 3, seed:
 def nearest_distances(points: np.ndarray, queries: np.ndarray, count: int) -> np.ndarray:
     """The ``count`` smallest maximum-norm distances from each query to the points; both have two rows.
 
-    A query is compared with a window of its neighbours in each axis' sorted order. The window doubles
-    until nothing outside it can be closer, which takes about the square root of the points, not all.
+    With a further axis after the rows, that many separate sets of points are searched at once.
+
+    A query is compared with a window of its neighbours in the sorted order of one axis: that on which the window
+    reaches further, since the other could settle nothing more. The window doubles until nothing outside it can be
+    closer, which takes about the square root of the points, not all.
     """
-    n = points.shape[1]
-    fence = np.full((2, 1), np.inf)
-    lines = [np.hstack([-fence, points[:, np.argsort(points[axis])], fence]) for axis in (0, 1)]
-    centres = [np.searchsorted(lines[axis][axis], queries[axis]) for axis in (0, 1)]
-    nearest, pending = np.empty((queries.shape[1], count)), np.argsort(queries[0])
-    width = max(count, math.isqrt(n) // 2)
+    if points.ndim == 2:
+        return nearest_distances(points[:, None], queries[:, None], count)[0]
+    (_, n_sets, n_points), n = points.shape, max(points.shape[2], count)
+    # Each set is sorted along either axis, between infinite fences that also stand in for missing points.
+    lines, centres = np.full((2, 2, n_sets, n + 2), np.inf), np.empty(queries.shape, np.int64)
+    lines[..., 0] = -np.inf
+    for axis, orders in enumerate(np.argsort(points)):
+        lines[:, axis, :, 1 : n_points + 1] = points[:, np.arange(n_sets)[:, None], orders]
+        centres[axis] = [line[1:].searchsorted(values) for line, values in zip(lines[axis, axis], queries[axis])]
+    along, lines = np.append(lines[0, 0], lines[1, 1]), lines.reshape(2, -1)
+    fences = (n + 2) * np.arange(2 * n_sets).reshape(2, -1).repeat(queries.shape[2], axis=1)
+    nearest, centres, asked = np.empty((*queries.shape[1:], count)), centres.reshape(2, -1), queries.reshape(2, -1)
+
+    found, pending, width = nearest.reshape(-1, count), np.arange(asked.shape[1]), max(FIRST_WINDOW, count)
     while len(pending):
-        for axis in (0, 1):
-            unsettled, step = [pending[:0]], max(1, DISTANCES_PER_STEP // (2 * width))
-            for start in range(0, len(pending), step):
-                chunk = pending[start : start + step]
-                window = centres[axis][chunk, None] + np.arange(-width, width + 1)
-                along = np.abs(lines[axis][axis].take(window, mode="clip") - queries[axis, chunk, None])
-                across = np.abs(lines[axis][1 - axis].take(window, mode="clip") - queries[1 - axis, chunk, None])
-                nearest[chunk] = found = np.partition(np.maximum(along, across, out=across), count - 1)[:, :count]
-                unsettled.append(chunk[found[:, -1] > np.minimum(along[:, 0], along[:, -1])])
-            pending = np.concatenate(unsettled)
-        width *= 2
+        width, own = min(width, n), asked.take(pending, axis=1)
+        before = np.clip(centres.take(pending, axis=1) - width // 2, 0, n - width) + fences.take(pending, axis=1)
+        reach = np.minimum(own - along.take(before), along.take(before + width + 1) - own)
+        first, windows = np.where(reach[1] > reach[0], before[1], before[0]) + 1, sliding_window_view(lines, width, 1)
+        step = max(1, DISTANCES_PER_STEP // width)
+        for chunk in (slice(start, start + step) for start in range(0, len(pending), step)):
+            u, v = (_gaps(window[first[chunk]], values[chunk]) for window, values in zip(windows, own))
+            np.maximum(u, v, out=u).sort()
+            found[pending[chunk]] = u[:, :count]
+        pending, width = pending[found[pending, -1] > reach.max(axis=0)], 2 * width
     return nearest
 
 
+def _gaps(neighbours: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Turn each row of ``neighbours`` into its distances from one of ``values``."""
+    neighbours -= values[:, None]
+    return np.abs(neighbours, out=neighbours)
+
+
 def _harmonic(n: Column) -> Column:
     """1 + 1/2 + ... + 1/n, which stands in for the digamma function at whole numbers."""
     exact = F.lit([math.fsum(1 / i for i in range(1, m + 1)) for m in range(16)])
@@ -165,13 +183,16 @@ def _crowding_in_memory(samples: DataFrame, n_features: int, k: int) -> DataFram
         u = _jittered(x, *_deviation_and_size(_moments(x)[None]), *keys, 0)
         v = _jittered(y, *_deviation_and_size(_moments(y)[None]), *keys, 1)
         harmonic = np.append(0, np.cumsum(1 / np.arange(1, n)))
-        crowding = np.zeros(len(places))
-        for column, points in enumerate(np.stack([u, v], axis=1)):
-            radius = nearest_distances(points, points, k + 1)[:, k] * JUST_INSIDE
-            for values in points:
-                line = np.sort(values)
-                closer = np.searchsorted(line, values + radius) - np.searchsorted(line, values - radius, "right") - 1
-                crowding[column] += harmonic[np.maximum(closer, 0)].mean()
+        points = np.stack([u, v])
+        radius = nearest_distances(points, points, k + 1)[..., k] * JUST_INSIDE
+        orders = np.argsort(points)
+        lines, radius = np.take_along_axis(points, orders, 2), np.take_along_axis(radius[None], orders, 2)
+        ends = zip(*(values.reshape(-1, n) for values in (lines, lines - radius, lines + radius)))
+        closer = np.array([line.searchsorted(high) - line.searchsorted(low, "right") for line, low, high in ends])
+        # Adding in the order of the rows keeps the rounding independent of how the values were sorted.
+        counts = np.empty_like(orders)
+        np.put_along_axis(counts, orders, np.maximum(closer - 1, 0).reshape(orders.shape), 2)
+        crowding = harmonic[counts].mean(axis=2).sum(axis=0)
         yield {"place": places, "n_rows": np.full(len(places), n), "crowding": crowding}
 
     fitting = F.floor(POINTS_PER_TASK / F.count("*").over(Window.partitionBy("home_id")))

@@ -103,3 +103,13 @@ def test_the_fleet_query_is_within_the_noise_of_tie_breaking(spark, data_dir, ex
         typical = np.mean([all_pairs_estimate(u, v, random) for _ in range(20)])
         close.append(abs(row.mutual_info - typical) <= 0.01 + row.n_rows**-0.5)
     assert np.mean(close) >= 0.95
+
+
+@pytest.mark.parametrize("n", [2, 40, 300])
+def test_separate_sets_of_points_are_searched_at_once(n):
+    random = np.random.default_rng(6)
+    points = random.normal(size=(2, 3, n))
+    points[0, 1], points[:, 2] = points[0, 1].round(), points[:, 2].round()
+    distances = np.abs(points[..., None] - points[:, :, None]).max(axis=0)
+    padded = np.pad(np.sort(distances), ((0, 0), (0, 0), (0, 4)), constant_values=np.inf)
+    assert (np.sort(nearest_distances(points, points, 4)) == padded[..., :4]).all()

@@ -4,20 +4,21 @@ Each partition reduces its rows of a group to a count, a mean and the triangular
 centred rows. The factors merge exactly (tall-skinny QR; Demmel, Grigori, Hoemmen and Langou, 2012),
 so only a few kilobytes per group and partition are shuffled. Sums of products would merge too, but
 they square the condition number, and these features are linearly dependent by construction.
+Most groups are small, so all those of an Arrow batch are factored as one stack of matrices.
 """
 
 from __future__ import annotations
 
-import functools
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from meterlab.models.groups import Batches, Columns, map_groups, matrix
+from meterlab.models.groups import Batches, matrix, run_starts
 from meterlab.operators.features import (
     HISTORY,
     LAGS,
@@ -34,10 +35,14 @@ from meterlab.schemas import WEATHER
 # Singular values at or below this share of the largest count as zero.
 SINGULAR_CUTOFF = 1e-6
 PER_HOME = ("home_id",)
+# The most groups that are factored at once; each takes a few kilobytes.
+GROUPS_PER_STEP = 1024
 
 
-class _Summary(NamedTuple):
-    count: int
+class _Summaries(NamedTuple):
+    """A stack of summaries. Those of single rows have factors without any row."""
+
+    count: np.ndarray
     mean: np.ndarray
     factor: np.ndarray
 
@@ -51,43 +56,38 @@ def summarize(
     only one pass over the rows.
     """
 
-    def of_batch(batch: pa.RecordBatch) -> _Summary:
+    def of_batch(batch: pa.RecordBatch) -> _Summaries:
         points = np.column_stack([matrix(batch["x"]), batch["y"].to_numpy()])
-        return _pool(np.ones(len(points)), points, points[:0])
+        return _Summaries(np.ones(len(points), np.int64), points, np.empty((len(points), 0, points.shape[1])))
 
-    def reduce_group(batches: Batches) -> Iterator[Columns]:
-        total = functools.reduce(_merge, map(of_batch, batches))
-        yield {"count": [total.count], "mean": [total.mean], "factor": [total.factor.ravel()]}
+    def as_columns(totals: _Summaries) -> list[pa.Array]:
+        return [pa.array(totals.count), _lists(totals.mean), _lists(totals.factor)]
 
     points = feature_matrix(rows, features, target).where(F.col("y").isNotNull()).select(*by, "x", "y")
-    return map_groups(points, by, reduce_group, "count BIGINT, mean ARRAY<DOUBLE>, factor ARRAY<DOUBLE>")
+    return _reduce_groups(points, by, of_batch, as_columns, "count BIGINT, mean ARRAY<DOUBLE>, factor ARRAY<DOUBLE>")
 
 
 def solve(summaries: DataFrame, features: Sequence[str] = LINEAR_FEATURES, by: Sequence[str] = PER_HOME) -> DataFrame:
     """One model per group of summaries: ``n_train``, ``features``, ``coefficients``, ``intercept``, ``overflowed``."""
     names = list(features)
 
-    def of_batch(batch: pa.RecordBatch) -> _Summary:
-        factors = batch["factor"].flatten().to_numpy().reshape(-1, len(names) + 1)
-        return _pool(batch["count"].to_numpy(), matrix(batch["mean"]), factors)
-
-    def fit(batches: Batches) -> Iterator[Columns]:
-        count, mean, factor = functools.reduce(_merge, map(of_batch, batches))
-        varying = np.flatnonzero(factor[:, :-1].any(axis=0))
-        coefficients = np.zeros(len(names))
-        overflowed = not np.isfinite(factor).all()
-        if not overflowed:
-            coefficients[varying] = np.linalg.lstsq(factor[:, varying], factor[:, -1], rcond=SINGULAR_CUTOFF)[0]
-        yield {
-            "n_train": [count],
-            "features": [names],
-            "coefficients": [coefficients],
-            "intercept": [mean[-1] - coefficients @ np.nan_to_num(mean[:-1])],
-            "overflowed": [overflowed],
-        }
+    def of_batch(batch: pa.RecordBatch) -> _Summaries:
+        factors = matrix(batch["factor"]).reshape(len(batch), -1, len(names) + 1)
+        return _Summaries(batch["count"].to_numpy(), matrix(batch["mean"]), factors)
+
+    def fit(totals: _Summaries) -> list[pa.Array]:
+        count, mean, factor = totals
+        overflowed, coefficients = ~np.isfinite(factor).all(axis=(1, 2)), np.zeros((len(count), len(names)))
+        inputs, targets, is_varying = factor[..., :-1], factor[..., -1], factor[..., :-1].any(axis=1)
+        for group in np.flatnonzero(~overflowed):
+            own = is_varying[group]
+            coefficients[group, own] = np.linalg.lstsq(inputs[group][:, own], targets[group], rcond=SINGULAR_CUTOFF)[0]
+        intercepts = mean[:, -1] - np.vecdot(coefficients, np.nan_to_num(mean[:, :-1]))
+        listed = pa.repeat(pa.scalar(names, pa.list_(pa.string())), len(count))
+        return [pa.array(count), listed, _lists(coefficients), pa.array(intercepts), pa.array(overflowed)]
 
     schema = "n_train BIGINT, features ARRAY<STRING>, coefficients ARRAY<DOUBLE>, intercept DOUBLE, overflowed BOOLEAN"
-    return map_groups(summaries.repartition(*by), by, fit, schema)
+    return _reduce_groups(summaries.repartition(*by), by, of_batch, fit, schema)
 
 
 def fit_linear(
@@ -218,14 +218,67 @@ def _prediction(values: Sequence[Column]) -> Column:
     return total
 
 
-def _pool(counts: np.ndarray, means: np.ndarray, factors: np.ndarray) -> _Summary:
+def _reduce_groups(
+    df: DataFrame,
+    by: Sequence[str],
+    read: Callable[[pa.RecordBatch], _Summaries],
+    finish: Callable[[_Summaries], list[pa.Array]],
+    schema: str,
+) -> DataFrame:
+    """Pool what ``read`` makes of each group's rows within a partition; the keys precede the columns of ``finish``."""
+    keys = list(by)
+    result = StructType([*(StructField(key, df.schema[key].dataType) for key in keys), *StructType.fromDDL(schema)])
+    names = result.names
+
+    def pieces(batches: Batches) -> Batches:
+        for batch in filter(len, batches):
+            cuts = run_starts(batch, keys)[::GROUPS_PER_STEP]
+            yield from map(batch.slice, cuts, np.diff(cuts, append=len(batch)))
+
+    def run(batches: Batches) -> Batches:
+        # The last group of a batch may go on in the next, so it is held back.
+        held_keys = held = None
+        for batch in pieces(batches):
+            starts = run_starts(batch, keys)
+            labels, totals = batch.select(keys).take(starts), _pool(read(batch), starts)
+            if held is not None:
+                labels = pa.concat_batches([held_keys, labels])
+                starts, totals = run_starts(labels, keys), _Summaries(*map(np.concatenate, zip(held, totals)))
+                if len(starts) < len(labels):
+                    joined = _pool(_Summaries(*(part[:2] for part in totals)), starts[:1])
+                    totals = _Summaries(*(np.concatenate([new, old[2:]]) for new, old in zip(joined, totals)))
+                    labels = labels.take(starts)
+            if len(labels) > 1:
+                complete = _Summaries(*(part[:-1] for part in totals))
+                yield pa.record_batch([*labels[:-1].columns, *finish(complete)], names)
+            held_keys, held = labels.take([len(labels) - 1]), _Summaries(*(part[-1:] for part in totals))
+        if held is not None:
+            yield pa.record_batch([*held_keys.columns, *finish(held)], names)
+
+    return df.sortWithinPartitions(*keys).mapInArrow(run, result)
+
+
+def _pool(parts: _Summaries, starts: np.ndarray) -> _Summaries:
+    """One summary with a square factor for each run of ``parts``, which begin at ``starts``."""
+    sizes, (_, height, width) = np.diff(starts, append=len(parts.count)), parts.factor.shape
+    count, origin = np.add.reduceat(parts.count, starts), parts.mean[starts]
     # Measuring from the first mean keeps a constant column exactly zero.
-    offsets = means - means[0]
-    shift = counts @ offsets / counts.sum()
-    between = np.sqrt(counts)[:, None] * (offsets - shift)
-    return _Summary(int(counts.sum()), means[0] + shift, np.linalg.qr(np.vstack([factors, between]), mode="r"))
-
-
-def _merge(left: _Summary, right: _Summary) -> _Summary:
-    counts, means, factors = zip(left, right)
-    return _pool(np.array(counts), np.array(means), np.vstack(factors))
+    offsets = parts.mean - origin.repeat(sizes, axis=0)
+    shift = np.add.reduceat(parts.count[:, None] * offsets, starts) / count[:, None]
+    between = np.sqrt(parts.count)[:, None] * (offsets - shift.repeat(sizes, axis=0))
+
+    # Runs of similar length share a stack. The zero rows that fill it up change no factor.
+    rows = np.concatenate([np.concatenate([parts.factor, between[:, None]], axis=1), np.zeros((1, height + 1, width))])
+    factor, classes = np.zeros((len(starts), width, width)), np.ceil(2 * np.log2(sizes))
+    for size_class in np.unique(classes):
+        own = np.flatnonzero(classes == size_class)
+        places = np.arange(sizes[own].max())
+        stack = rows[np.where(places < sizes[own, None], starts[own, None] + places, -1)]
+        triangles = np.linalg.qr(stack.reshape(len(own), -1, width), mode="r")
+        factor[own, : triangles.shape[1]] = triangles
+    return _Summaries(count, origin + shift, factor)
+
+
+def _lists(values: np.ndarray) -> pa.Array:
+    """One flat array of numbers for each entry along the first axis."""
+    return pa.ListArray.from_arrays(np.arange(len(values) + 1, dtype=np.int32) * values[0].size, values.ravel())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from meterlab import operators as op
 from meterlab.jobs.preparation import RUN_TIME, clean_by_home, clean_for_daily, typed_records
 from meterlab.operators.features import SECONDS
-from meterlab.runtime import concurrently, ensure_checkpoint_dir, scratch_path
+from meterlab.runtime import concurrently, ensure_checkpoint_dir, max_group_rows, scratch_path, task_count
 from meterlab.schemas import HOME_REQUESTS, MEASURES, METER_READINGS, RAW_READINGS, ROW_KEYS, WEATHER
 from meterlab.sources.store import publish
 
@@ -72,19 +73,38 @@ def run_hourly(readings: DataFrame, output: str) -> DataFrame:
     start, end, hour = F.coalesce("previous.second", "second"), F.col("second"), F.col("hour")
     overlap = F.least(end, ((hour + 1) * HOUR).cast(SECONDS)) - F.greatest(start, (hour * HOUR).cast(SECONDS))
     share = F.when(start == end, 1.0).otherwise(overlap.cast("double") / (end - start).cast("double"))
-    ends_here = end < (hour + 1) * HOUR
-    weather = [F.when(ends_here, F.col(name)).otherwise(F.col("previous")[name]).alias(name) for name in WEATHER]
-    hours = (
-        intervals.withColumn("hour", F.explode(F.sequence(*(F.floor(at / HOUR).cast("long") for at in (start, end)))))
+    first, last = (F.floor(at / HOUR).cast("long") for at in (start, end))
+    ends_here, gap = hour == F.col("last"), F.col("last") - F.col("first") - 1
+    crosses = ends_here & (gap > 0)
+    # Only the hours at an interval's two ends are shared with other intervals, so only those are aggregated.
+    # They are sorted for that, in partitions sized by their number rather than by their compressed bytes.
+    spark = readings.sparkSession
+    partitions = max(task_count(spark), math.ceil(2 * readings.count() / max_group_rows(spark)))
+    shared = (
+        intervals.withColumns({"first": first, "last": last})
+        .withColumn("hour", F.explode(F.array_distinct(F.array("first", "last"))))
+        .repartition(partitions, "home_id", "hour")
         .groupBy("home_id", "hour")
         .agg(
             F.count_if(ends_here).alias("n_readings"),
             F.sum(share * F.col("energy")).alias("energy"),
-            F.max_by(F.struct(*weather), F.struct("ts", "row_id")).alias("weather"),
+            F.max(F.when(ends_here, F.struct("ts", "row_id", *WEATHER))).alias("latest"),
+            F.max(F.when(crosses, gap)).alias("n_idle"),
+            F.max(F.when(crosses, HOUR / (end - start).cast("double") * F.col("energy"))).alias("idle_energy"),
+            *(F.max(F.when(crosses, F.col("previous")[name])).alias(f"idle_{name}") for name in WEATHER),
         )
     )
-    hour_start = F.timestamp_add("HOUR", hour, origin).alias("hour_start")
-    return publish(hours.select("home_id", hour_start, "n_readings", "energy", "weather.*"), f"{output}/hourly")
+
+    # The hours without a reading lie inside one interval, and stream out of the hour in which it ends.
+    is_idle = F.col("back") > 0
+    hours = shared.withColumn("back", F.explode(F.sequence(F.coalesce("n_idle", F.lit(0)), F.lit(0)))).select(
+        "home_id",
+        F.timestamp_add("HOUR", hour - F.col("back"), origin).alias("hour_start"),
+        F.when(is_idle, 0).otherwise(F.col("n_readings")).alias("n_readings"),
+        F.when(is_idle, F.col("idle_energy")).otherwise(F.col("energy")).alias("energy"),
+        *(F.when(is_idle, F.col(f"idle_{name}")).otherwise(F.col("latest")[name]).alias(name) for name in WEATHER),
+    )
+    return publish(hours, f"{output}/hourly")
 
 
 def daily_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:

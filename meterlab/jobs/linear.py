@@ -52,7 +52,10 @@ def run_linear(raw: DataFrame, output: str, run_time: datetime | None = None, fi
     An overflowed home has values too large to fit, and its model predicts its mean.
     """
     samples = training_samples(clean_for_linear(raw, run_time, fill_scope))
-    models, predictions = holdout_linear(samples.where(F.col("split") != "small").checkpoint())
+    inputs = samples.where(F.col("split") != "small").select(*ROW_KEYS, "n_train", "split", "energy", *LINEAR_FEATURES)
+    models, scored = holdout_linear(inputs.checkpoint())
+    # Two tables are made of the predictions, and each would otherwise read all samples and score them again.
+    predictions = scored.checkpoint()
     report = models.agg(F.count("*").alias("homes_trained"), F.count_if("overflowed").alias("homes_overflowed"))
     return concurrently(
         raw.sparkSession,

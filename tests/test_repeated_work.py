@@ -1,7 +1,9 @@
 """Work that fitting and scoring must not do twice, or at all."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
+from meterlab.jobs import linear
 from meterlab.models import trees
 from meterlab.models.trees import Block, Rule, bootstrap, in_stored_order
 
@@ -34,3 +36,25 @@ def test_trees_do_not_depend_on_the_width_of_the_sort_keys(monkeypatch):
     narrow = grown()
     monkeypatch.setattr(trees, "DENSE_RANK_ROWS", 16)
     assert grown() == narrow
+
+
+def test_the_linear_job_scores_each_test_row_once(spark, monkeypatch, tmp_path):
+    # The records are made up for the test: two homes that report every hour.
+    records = [
+        (200 * number + hour, home, f"{1 + hour // 24}/03/2023", f"{hour % 24}:00", f"{hour + hour % 7 / 9}")
+        for number, home in enumerate("AB")
+        for hour in range(124)
+    ]
+    schema = "row_id BIGINT, home_raw STRING, date_raw STRING, time_raw STRING, reading_raw STRING"
+    scored, predict = spark.sparkContext.accumulator(0), linear.predict_linear
+
+    def count(value):
+        scored.add(1)
+        return value
+
+    def counting(*args):
+        return predict(*args).withColumn("predicted", F.udf(count, "double")("predicted"))
+
+    monkeypatch.setattr(linear, "predict_linear", counting)
+    metrics = linear.run_linear(spark.createDataFrame(records, schema), str(tmp_path)).collect()
+    assert [row.n_test for row in metrics] == [20, 20] and scored.value == 40

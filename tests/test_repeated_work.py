@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 from meterlab.jobs import linear
 from meterlab.models import trees
-from meterlab.models.trees import Block, Rule, bootstrap, in_stored_order
+from meterlab.models.forest_scoring import predict_forest
+from meterlab.models.trees import NODE, Block, Rule, bootstrap, in_stored_order
+from meterlab.schemas import DEPLOYED_TREES
+from tests.helpers import frame
 
 
 def test_features_that_are_constant_in_a_home_are_not_searched(monkeypatch):
@@ -58,3 +61,23 @@ def test_the_linear_job_scores_each_test_row_once(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(linear, "predict_linear", counting)
     metrics = linear.run_linear(spark.createDataFrame(records, schema), str(tmp_path)).collect()
     assert [row.n_test for row in metrics] == [20, 20] and scored.value == 40
+
+
+def test_scoring_does_not_move_the_gains_of_the_trees(spark):
+    stump = [(0, 0.5, 1, 2, 2.0, 1.0), (None, None, None, None, 1.0, None), (None, None, None, None, 3.0, None)]
+    trees = frame(spark, [("A", 0, ["level"], stump)], DEPLOYED_TREES)
+    rows = frame(spark, [("A", 0, [0.0]), ("A", 1, [1.0])], "home_id STRING, sample_no BIGINT, x ARRAY<DOUBLE>")
+    scored = predict_forest(rows, trees, ["level"])
+    assert sorted((row.sample_no, row.predicted) for row in scored.collect()) == [(0, 1.0), (1, 3.0)]
+    sent = scored._jdf.queryExecution().analyzed()
+    while sent.nodeName() != "MapInArrow":
+        sent = sent.child()
+    assert "gain" not in sent.child().schema().simpleString()
+
+
+def test_nodes_are_stored_by_tree_then_level_then_key():
+    random, nodes = np.random.default_rng(4), np.zeros(3000, NODE)
+    nodes["key"], nodes["depth"] = random.integers(-(2**63), 2**63, 3000), random.integers(0, 40, 3000)
+    for n_trees in (1, 6, 7, 5000):
+        nodes["tree"] = 300 + random.integers(0, n_trees, 3000)
+        assert np.array_equal(in_stored_order(nodes), np.sort(nodes, order=["tree", "depth", "key"]))

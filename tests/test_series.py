@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from meterlab import runtime
 from meterlab.jobs import meters, preparation
 from meterlab.operators import Running, Series, exact_quantiles, fill_across_homes, meter_delta
-from tests.helpers import START, assert_same_rows, by_home, frame, hourly
+from tests.helpers import START, assert_same_rows, by_home, frame, hourly, shuffles
 
 
 @pytest.fixture
@@ -92,6 +92,16 @@ def test_ordinary_homes_are_cleaned_and_featurised_in_one_shuffle(spark, data_di
     assert "IsNotNull(home_id)" in plan
 
 
+@pytest.mark.parametrize("is_short_list", [True, False])
+def test_a_short_list_of_homes_keeps_the_other_rows_out_of_the_shuffle(spark, skewed, monkeypatch, is_short_list):
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", 10 if is_short_list else 1)
+    listed = frame(spark, [("home 3",), ("home 3",), ("home 4",), ("absent",), (None,)], "home_id STRING")
+    counted = Series.of(skewed, among=listed).totals(n=F.count("*")).rows.select("home_id", "row_id", "n")
+    assert sorted((row.home_id, row.n) for row in counted.collect()) == [("home 3", 5)] * 5 + [("home 4", 5)] * 5
+    if is_short_list:
+        assert [n_rows for _, n_rows in shuffles(counted)] == [10]
+
+
 def test_deltas_read_only_the_columns_they_need(spark, data_dir, capsys):
     meters.meter_deltas(spark, data_dir).explain("formatted")
     assert "ReadSchema: struct<row_id:bigint,home_id:string,ts:timestamp_ntz,reading:double>" in capsys.readouterr().out

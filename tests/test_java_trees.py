@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from meterlab.models import forest, java_trees
+from meterlab.models import forest, forest_scoring, java_trees, tops
 from meterlab.models.blocks import JAVA_TREE_ROWS, JAVA_TREES, TrainingSet
 from meterlab.schemas import FOREST_SETTING
 from tests.helpers import frame
@@ -66,6 +66,37 @@ def test_tuning_small_homes_grows_no_tree_in_python(spark, monkeypatch):
     assert len(winners) == 2 and sorted(trees.groupBy("home_id").count().collect()) == sorted(winners)
 
 
+def test_a_large_homes_subtrees_are_the_same_and_do_not_grow_in_python(spark, split_above, monkeypatch):
+    train, settings = tables(spark, home("tied", 5000) + home("huge", 5001, [1, *[0] * 6, -1e-40, 1e300]))
+
+    def digests():
+        trees = forest.fit_forest(train, NAMES, settings)
+        return sorted(trees.withColumn("nodes", F.md5(F.to_json("nodes"))).collect(), key=repr)
+
+    whole = digests()
+    split_above(1000)
+    monkeypatch.setattr(tops, "Block", None)
+    assert digests() == whole
+
+
+def test_small_forests_get_the_same_permutation_importance_without_python(spark, monkeypatch):
+    train, settings = tables(spark, home("small", 40) + home("larger", 400) + home("idle", 30, noise=0))
+    trees = forest.fit_forest(train, NAMES, settings.where("candidate = 1")).checkpoint()
+    # The rows lack one of the trees' features, have the others in another order, and have gaps.
+    names, gaps = ["unknown", *NAMES[:0:-1]], F.when(F.col("sample_no") % 2 == 0, np.nan)
+    x = F.transform(F.reverse("x"), lambda value, f: F.when(F.col("sample_no") % 11 == f, gaps).otherwise(value))
+    test = train.select("home_id", F.col("sample_no").alias("row_id"), x.alias("x"), "y").checkpoint()
+
+    def importances():
+        return forest_scoring.permutation_importance(test, trees, names, repeats=3)
+
+    assert "MapInArrow" not in importances()._jdf.queryExecution().analyzed().toString()
+    monkeypatch.setattr(forest_scoring, "NODES_PER_CALL", 1000)
+    found, wanted = with_and_without_java(spark, importances)
+    assert len(found) == 3 * len(names) and [row[:3] for row in found] == [row[:3] for row in wanted]
+    assert [row[3:] for row in found] == [pytest.approx(row[3:], abs=1e-12) for row in wanted]
+
+
 def test_a_home_with_a_target_that_is_not_finite_is_not_small(spark):
     ends = {"plain": 1.0, "nan": np.nan, "inf": np.inf, "-inf": -np.inf}
     rows = [(name, i, 1, [0.0], y) for name, end in ends.items() for i, y in enumerate((0.0, end))]
